@@ -1,0 +1,155 @@
+"""From uploaded CSV rosters to files, in one folder for each upload path."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sheetmill.execution import broadcast_if_small, join_skewed, materialize, spread
+from sheetmill.functions.paths import relative_path
+from sheetmill.operators.documents import (
+    MANIFEST_COLUMNS,
+    document_path,
+    fetch_documents,
+    render_sheets,
+    stored_nodes,
+)
+from sheetmill.operators.fields import field_maps
+from sheetmill.operators.placement import list_sheets, sheet_of
+from sheetmill.operators.requests import only_readable, skipped, with_obstacle
+from sheetmill.operators.upload_requests import place_uploads, ready_uploads
+from sheetmill.sinks.tables import Output
+from sheetmill.sources.tables import Tables
+from sheetmill.sources.templates import form_boxes, form_templates
+from sheetmill.sources.uploads import (
+    VERSION_ORDER,
+    is_valid,
+    newest_valid,
+    quarantined,
+    read_uploads,
+    upload_verdicts,
+)
+
+
+def csv_rosters_to_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    form_id: str | None = None,
+    host_id: int | None = None,
+) -> DataFrame:
+    """Turn the newest valid upload of each path into one named file per sheet.
+
+    Reads ``roster_files``, or the files in ``csv_dir`` as uploads by ``host_id`` for ``form_id``.
+    Writes ``documents/<path>/<file name>`` and replaces the tables ``manifest``, ``quarantine``
+    (unreadable uploads) and ``skipped`` (requests that cannot be served). Returns what the filled
+    boxes hold, as read back from the files.
+    """
+    tables = Tables(spark, data_dir)
+    output = Output(spark, output_dir)
+    folder = output.path("documents")
+    uploads = read_uploads(tables, csv_dir, form_id, host_id)
+    templates = form_templates(tables.forms, tables.templates)
+    verdicts = materialize(upload_verdicts(uploads).drop("n_records"))
+    newest = newest_valid(verdicts)
+
+    placed = place_uploads(only_readable(ready_uploads(newest, tables), templates), uploads)
+    sheets = field_maps(placed, tables, keep=["file_path"])
+    rendered = render_sheets(sheets.withColumn("path", document_path("file_path")), templates, folder)
+    output.publish(
+        manifest=rendered.select(
+            *MANIFEST_COLUMNS, "file_path", "path", F.col("fields.field_name").alias("field_names")
+        ),
+        quarantine=quarantined(verdicts),
+        skipped=skipped(with_obstacle(newest, tables, templates), "file_path", "file_id"),
+    )
+    return _filled_boxes(output.read("manifest"), folder, templates)
+
+
+def rerun_reuploaded_rosters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    form_id: str | None = None,
+    host_id: int | None = None,
+) -> DataFrame:
+    """Bring each path's folder up to date with its uploads, and tell current files from leftovers.
+
+    Every upload that can be printed is a run. A run replaces files by name and deletes none, so a
+    shorter roster leaves some behind; ``manifest`` says which. The table ``runs`` remembers what
+    was applied. Uploads may arrive in any order or twice: each file ends up as its newest run made
+    it, and only that version is rendered.
+    """
+    tables = Tables(spark, data_dir)
+    output = Output(spark, output_dir)
+    manifest, applied = output.table("manifest", key=["file_path"]), output.table("runs")
+    uploads = read_uploads(tables, csv_dir, form_id, host_id)
+    templates = form_templates(tables.forms, tables.templates)
+
+    runs = only_readable(ready_uploads(upload_verdicts(uploads).where(is_valid()), tables), templates)
+    old_runs = applied.read_or_empty(runs.schema)
+    new_runs = materialize(runs.join(old_runs, list(VERSION_ORDER), "left_anti"))
+    if applied.exists() and new_runs.isEmpty():
+        return manifest.read()
+    history = old_runs.join(new_runs.select("file_path").distinct(), "file_path", "left_semi")
+    files = materialize(
+        _files_after(
+            history.withColumn("is_new", F.lit(False)).unionByName(
+                new_runs.withColumn("is_new", F.lit(True))
+            )
+        )
+    )
+
+    due = files.where("is_new").select("file_id", "sheet_no")
+    placed = place_uploads(new_runs.join(due.select("file_id").distinct(), "file_id"), uploads)
+    sheets = field_maps(placed.join(due, due.columns, "left_semi"), tables, keep=["file_path"])
+    located = sheets.withColumn("path", relative_path("file_path", "file_name"))
+    rendered = render_sheets(located, templates, output.path("documents"))
+    # The runs are recorded last, so a job that stops before then is simply done again.
+    output.table("render_log").append(rendered.select(*MANIFEST_COLUMNS, "file_path", "path"))
+    manifest.upsert(files.drop("is_new"))
+    applied.append(new_runs)
+    return manifest.read()
+
+
+def _files_after(runs: DataFrame) -> DataFrame:
+    """The files that ``runs`` leave in each path's folder, each as its last writer made it."""
+    counted = runs.withColumn("roster_total", F.col("n_records").cast("bigint"))
+    sheets = list_sheets(counted.withColumn("n_sheets", sheet_of("roster_total")))
+    write = F.struct(*VERSION_ORDER, "sheet_no", "form_id", "n_candidates", "is_new")
+    files = sheets.groupBy("file_path", "file_name").agg(
+        F.max(write).alias("last_write"), F.count_distinct(*VERSION_ORDER).alias("n_runs")
+    )
+    last_runs = runs.groupBy("file_path").agg(F.max(F.struct(*VERSION_ORDER)).alias("last_run"))
+    return join_skewed(files, last_runs, ["file_path"]).selectExpr(
+        "file_path",
+        "file_name",
+        "last_write.file_id",
+        "last_write.form_id",
+        "last_write.sheet_no",
+        "last_write.n_candidates",
+        "n_runs",
+        "last_write.file_id = last_run.file_id AS is_current",
+        "last_write.is_new",
+    )
+
+
+def _filled_boxes(manifest: DataFrame, folder: str, templates: DataFrame) -> DataFrame:
+    written = manifest.where("status = 'written'").select(
+        "form_id", "file_path", "sheet_no", "file_name", "path", "field_names"
+    )
+    documents = fetch_documents(spread(written, "path"), folder).withColumn("nodes", stored_nodes())
+    return (
+        documents.withColumn("field_name", F.explode("field_names"))
+        .join(broadcast_if_small(form_boxes(templates)), ["form_id", "field_name"])
+        .selectExpr(
+            "file_path",
+            "sheet_no",
+            "node_no",
+            "file_name",
+            "nodes[node_no].page AS page_no",
+            "field_name",
+            "nodes[node_no].value AS value",
+        )
+        .where("page_no IS NOT NULL")
+    )

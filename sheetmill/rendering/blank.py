@@ -1,0 +1,23 @@
+"""What a document format has to provide."""
+
+from collections.abc import Callable, Mapping
+from typing import NamedTuple, Protocol
+
+
+class Options(NamedTuple):
+    """How a document differs from its template, apart from the values."""
+
+    drop_front_page: bool
+    need_appearances: bool
+    keep_layers: bool
+
+
+class Blank(Protocol):
+    """A template that was opened once and can be filled any number of times."""
+
+    def fill(self, values: Mapping[str, str]) -> bytes:
+        """A copy in which every box whose full name is among ``values`` holds that value."""
+
+
+# Opens a template's bytes, given the full name of each box by its node number.
+OpenBlank = Callable[[bytes, Mapping[int, str], Options], Blank]
