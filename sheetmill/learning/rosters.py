@@ -1,0 +1,71 @@
+"""Learning which form a roster needs."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sheetmill.execution import broadcast_if_small, materialize
+from sheetmill.functions.dates import birth_date, utc_month
+from sheetmill.functions.text import cell
+from sheetmill.learning.classifier import (
+    HELD_OUT_FROM,
+    clue,
+    is_recent,
+    load_model,
+    predict,
+    size_class,
+    train_and_score,
+    word_clues,
+)
+from sheetmill.operators.candidates import distinct_candidates
+from sheetmill.sinks.tables import Output
+from sheetmill.sources.tables import Tables
+
+_PLAUSIBLE_AGES = (3, 90)
+
+
+def learn_roster_form(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    held_out_from: date = HELD_OUT_FROM,
+) -> DataFrame:
+    """Learn from past rosters which form a roster needs, so that exports naming none get routed.
+
+    The ``label`` is the main form that a roster asked for. Trains on the rosters exported before
+    ``held_out_from``, and stores the model and its ``accuracy`` per form on the later ones.
+    """
+    tables = Tables(spark, data_dir)
+    known = broadcast_if_small(tables.forms.selectExpr("form_id AS label"))
+    labelled = tables.rosters.join(known, F.get("form_ids", 0) == F.col("label"), "left").select(
+        "roster_id", "label", is_recent("exported_at", held_out_from).alias("is_recent")
+    )
+    items = materialize(labelled.join(describe_rosters(tables.roster_rows), "roster_id"))
+    scored = train_and_score(items, Output(spark, output_dir))
+    return scored.select("roster_id", "label", "is_held_out", "predicted", "confidence")
+
+
+def route_rosters(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
+    """Choose a form for every roster with the model that ``learn_roster_form`` stored."""
+    items = describe_rosters(Tables(spark, data_dir).roster_rows)
+    return predict(load_model(Output(spark, model_dir)), items)
+
+
+def describe_rosters(roster_rows: DataFrame) -> DataFrame:
+    """Each roster's ``clues``: the words of its commonest course title, and its mean age."""
+    candidates = distinct_candidates(
+        roster_rows,
+        cell("calendar_name").alias("title"),
+        (F.year(utc_month("loaded_at")) - F.year(birth_date("date_of_birth"))).alias("age"),
+    )
+    age = F.when(F.col("age").between(*_PLAUSIBLE_AGES), F.col("age"))
+    titles = candidates.groupBy("roster_id", "title").agg(
+        F.count("*").alias("n_lines"), F.sum(age).alias("years"), F.count(age).alias("n_ages")
+    )
+    rosters = titles.groupBy("roster_id").agg(
+        F.expr("max(struct(title != '', n_lines, title)).title AS title"),
+        F.expr("try_divide(sum(years), sum(n_ages)) AS mean_age"),
+    )
+    clues = F.concat(word_clues("title", "title"), clue("age", size_class(F.col("mean_age"), 5)))
+    return rosters.select("roster_id", clues.alias("clues"))

@@ -12,7 +12,7 @@ from sheetmill.execution import broadcast_if_small
 from sheetmill.functions.paths import path_segment, relative_path
 from sheetmill.rendering.batches import RENDERED, TEMPLATE_COLUMNS, fetch_batches, render_batches
 from sheetmill.rendering.blank import OpenBlank
-from sheetmill.rendering.json_form import JsonForm
+from sheetmill.rendering.formats import same_as_template
 from sheetmill.sources.templates import boxes
 
 # What a manifest says about each sheet, and about the document made from it.
@@ -48,7 +48,7 @@ def render_sheets(
     sheets: DataFrame,
     templates_of_forms: DataFrame,
     folder: str | None = None,
-    open_blank: OpenBlank = JsonForm,
+    open_blank: OpenBlank = same_as_template,
 ) -> DataFrame:
     """Make each sheet's document, and add its ``status`` and measures.
 
@@ -71,7 +71,7 @@ def render_sheets(
 
 
 def fill_blanks(
-    jobs: DataFrame, folder: str | None = None, open_blank: OpenBlank = JsonForm
+    jobs: DataFrame, folder: str | None = None, open_blank: OpenBlank = same_as_template
 ) -> DataFrame:
     """Run the renderer on rows that bring their own ``template_columns``, options and ``fields``."""
     uri = folder and storage.to_uri(jobs.sparkSession, folder)

@@ -1,0 +1,110 @@
+"""A fillable PDF drawn from a template's JSON description: its pages, boxes and layers."""
+
+from collections.abc import Iterable, Mapping
+from itertools import accumulate
+
+from sheetmill.rendering.blank import Options
+from sheetmill.rendering.json_form import describe_document
+
+_HEADER = "%PDF-1.5\n"
+_PAGE_WIDTH, _PAGE_HEIGHT = 612, 792
+_FONT = "/DA(/Helv 0 Tf 0 g)/DR<</Font<</Helv<</Type/Font/Subtype/Type1/BaseFont/Helvetica" \
+    "/Encoding/WinAnsiEncoding>>/ZaDb<</Type/Font/Subtype/Type1/BaseFont/ZapfDingbats>>>>>>"
+_CATALOG, _PAGE_TREE = 1, 2
+TICKED = "/Yes"
+
+
+class DrawnPdf:
+    """Lays the form out once as numbered PDF dictionaries; filling only adds each field's value.
+
+    The boxes carry no appearances, so viewers are always asked to draw them in the form's font.
+    """
+
+    def __init__(self, content: bytes, box_names: Mapping[int, str], options: Options) -> None:
+        form = describe_document(content, options)
+        self._objects = {_CATALOG: "", _PAGE_TREE: ""}
+        self._fields: dict[str, int] = {}
+        self._kids: dict[int | None, list[int]] = {None: []}
+        pages = [self._add("") for _ in range(form["pages"])]
+        widgets = {page: [] for page in pages}
+        self._inputs = {}
+        for node_no, name in box_names.items():
+            box, field = form["nodes"][node_no], self._field(name)
+            widget = self._add(_widget(box, field))
+            widgets[pages[box["page"] - 1]].append(widget)
+            self._kids[field].append(widget)
+            self._inputs.setdefault(name, (box, []))[1].append(widget)
+
+        for field in self._fields.values():
+            self._objects[field] += f"/Kids{_links(self._kids[field])}"
+        for page in pages:
+            self._objects[page] = f"/Type/Page/Parent {_PAGE_TREE} 0 R/Annots{_links(widgets[page])}"
+        self._objects[_PAGE_TREE] = (
+            f"/Type/Pages/Count {len(pages)}/Kids{_links(pages)}"
+            f"/MediaBox[0 0 {_PAGE_WIDTH} {_PAGE_HEIGHT}]/Resources<<>>"
+        )
+        layers = [self._add(f"/Type/OCG/Name{_text(name)}") for name in form["hidden_layers"]]
+        self._objects[_CATALOG] = (
+            f"/Type/Catalog/Pages {_PAGE_TREE} 0 R"
+            f"/AcroForm<</Fields{_links(self._kids[None])}/NeedAppearances true{_FONT}>>"
+        )
+        if layers:
+            hidden = _links(layers)
+            self._objects[_CATALOG] += f"/OCProperties<</OCGs{hidden}/D<</OFF{hidden}>>>>"
+
+    def fill(self, values: Mapping[str, str]) -> bytes:
+        objects = self._objects.copy()
+        for name, (box, widgets) in self._inputs.items():
+            value = values.get(name, box.get("value") or "")
+            if box["type"] == "check":
+                state = TICKED if value == TICKED else "/Off"
+                objects[self._fields[name]] += f"/FT/Btn/V{state}"
+                for widget in widgets:
+                    objects[widget] += f"/AS{state}"
+            else:
+                objects[self._fields[name]] += f"/FT/Tx/V{_text(value)}"
+        return _assemble(objects)
+
+    def _add(self, entries: str) -> int:
+        number = len(self._objects) + 1
+        self._objects[number] = entries
+        return number
+
+    def _field(self, full_name: str) -> int:
+        """The field of that name, made along with any field above it that is still lacking."""
+        parts = full_name.split(".")
+        parent = None
+        for part, name in zip(parts, accumulate(parts, "{}.{}".format)):
+            if name not in self._fields:
+                field = self._add(f"/T{_text(part)}" + (f"/Parent {parent} 0 R" if parent else ""))
+                self._fields[name], self._kids[field] = field, []
+                self._kids[parent].append(field)
+            parent = self._fields[name]
+        return parent
+
+
+def _widget(box: dict, field: int) -> str:
+    left, top, width, height = box["rect"]
+    rect = f"{left} {_PAGE_HEIGHT - top - height} {left + width} {_PAGE_HEIGHT - top}"
+    look = "/MK<</BC[0]/CA(4)>>/DA(/ZaDb 0 Tf 0 g)" if box["type"] == "check" else "/MK<</BC[0]>>"
+    return f"/Subtype/Widget/F 4/Parent {field} 0 R/Rect[{rect}]{look}"
+
+
+def _links(numbers: Iterable[int]) -> str:
+    return f"[{' '.join(f'{number} 0 R' for number in numbers)}]"
+
+
+def _text(text: str) -> str:
+    return f"<FEFF{text.encode('utf-16-be').hex()}>"
+
+
+def _assemble(objects: dict[int, str]) -> bytes:
+    """The file: all objects, then the table of their offsets. Every character is ASCII."""
+    bodies = [f"{number} 0 obj\n<<{entries}>>\nendobj\n" for number, entries in objects.items()]
+    *offsets, table_offset = accumulate(map(len, bodies), initial=len(_HEADER))
+    table = "".join(f"{offset:010d} 00000 n \n" for offset in offsets)
+    size = len(objects) + 1
+    return (
+        f"{_HEADER}{''.join(bodies)}xref\n0 {size}\n0000000000 65535 f \n{table}"
+        f"trailer\n<</Size {size}/Root {_CATALOG} 0 R>>\nstartxref\n{table_offset}\n%%EOF\n"
+    ).encode("ascii")

@@ -1,0 +1,93 @@
+"""Templates that are PDF files themselves. Needs the optional package ``pypdf`` on the executors."""
+
+import json
+from collections.abc import Iterator, Mapping
+from io import BytesIO
+
+from sheetmill.rendering.blank import Options
+
+try:
+    import pypdf
+except ImportError:
+    pypdf = None
+
+PDF_MAGIC = b"%PDF-"
+
+
+def is_available() -> bool:
+    return pypdf is not None
+
+
+class PdfTemplate:
+    def __init__(self, content: bytes, box_names: Mapping[int, str], options: Options) -> None:
+        self._reader = pypdf.PdfReader(BytesIO(content))
+        self._box_names = set(box_names.values())
+        self._options = options
+
+    def fill(self, values: Mapping[str, str]) -> bytes:
+        document = pypdf.PdfWriter(clone_from=self._reader)
+        if self._options.drop_front_page:
+            document.remove_page(0)
+        if not self._options.keep_layers:
+            document.root_object.pop("/OCProperties", None)
+        if shown := {name: values[name] for name in self._box_names & values.keys()}:
+            document.update_page_form_field_values(
+                None, shown, auto_regenerate=self._options.need_appearances
+            )
+        content = BytesIO()
+        document.write(content)
+        return content.getvalue()
+
+
+def describe(content: bytes) -> bytes:
+    """A PDF's JSON description, with a root node for each widget. Other bytes stay as they are."""
+    if not content.startswith(PDF_MAGIC):
+        return content
+    try:
+        reader = pypdf.PdfReader(BytesIO(content))
+        hidden = _lookup(reader.root_object, "/OCProperties", "/D", "/OFF") or []
+        description = {
+            "pages": len(reader.pages),
+            "hidden_layers": [_lookup(layer, "/Name") for layer in hidden],
+            "nodes": [
+                _box(widget.get_object(), page_no, float(page.mediabox.top))
+                for page_no, page in enumerate(reader.pages, 1)
+                for widget in page.annotations or []
+                if _lookup(widget, "/Subtype") == "/Widget"
+            ],
+        }
+        return json.dumps(description).encode()
+    except (pypdf.errors.PyPdfError, ValueError, TypeError, LookupError):
+        return content
+
+
+def _box(widget: dict, page_no: int, page_top: float) -> dict:
+    fields = list(_with_parents(widget))
+    inherited = {key: field[key] for field in reversed(fields) for key in field}
+    left, bottom, right, top = map(float, widget["/Rect"])
+    return {
+        "name": ".".join(field["/T"] for field in reversed(fields) if "/T" in field),
+        "parent": None,
+        "page": page_no,
+        "type": "check" if inherited.get("/FT") == "/Btn" else "text",
+        "rect": [int(edge) for edge in (left, page_top - top, right - left, top - bottom)],
+        "max_len": inherited.get("/MaxLen"),
+        "tip": inherited.get("/TU"),
+    }
+
+
+def _with_parents(field: dict | None) -> Iterator[dict]:
+    seen = set()
+    while field is not None and id(field) not in seen:
+        seen.add(id(field))
+        yield field
+        field = _lookup(field, "/Parent")
+
+
+def _lookup(entry, *keys: str):
+    for key in keys:
+        entry = entry.get_object()
+        if key not in entry:
+            return None
+        entry = entry[key]
+    return entry

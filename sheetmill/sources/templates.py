@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.execution import broadcast_if_small, compute_once, is_small, materialize, spread
 from sheetmill.functions.trees import node_ancestors, node_states
+from sheetmill.rendering import pdf_template
 from sheetmill.sources.folders import read_folder
 from sheetmill.sources.tables import Tables
 
@@ -37,15 +38,20 @@ def read_template_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A file called ``<number>.<ending>`` has that number as its id; any other gets one from its
     path. The files of one subfolder are the revisions of one series, in order of modification.
+    PDF files are described by ``pypdf``, and count as corrupt where it is not installed.
     """
     number = F.regexp_extract("file_path", r"^([0-9]+)\.[^/]*$", 1).try_cast("bigint")
-    return read_folder(spark, folder).select(
+    templates = read_folder(spark, folder).select(
         F.coalesce(number, F.xxhash64("file_path")).alias("template_id"),
         F.regexp_replace("file_path", "/[^/]*$", "").alias("series"),
         F.col("modified_at").alias("published_at"),
         "content",
         "file_path",
     )
+    if not pdf_template.is_available():
+        return templates
+    describe = F.udf(pdf_template.describe, "binary", useArrow=True)
+    return templates.withColumn("description", describe("content"))
 
 
 def read_templates(tables: Tables, folder: str | None) -> DataFrame:
