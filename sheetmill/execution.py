@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,17 +22,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def is_small(frame: DataFrame, limit_bytes: int | None = None) -> bool:
-    """Whether all the files behind ``frame`` together stay within the limit.
+    """Whether all the sources behind ``frame`` together stay within the limit.
 
-    A frame that does not come from files has no known size, and so is not small.
+    Files count with their size on disk. A source of unknown size is never small.
     """
-    remaining = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
-    files = frame.inputFiles()
-    for uri in files:
-        remaining -= storage.file_size(frame.sparkSession, unquote(uri))
-        if remaining < 0:
-            return False
-    return bool(files)
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(sources.apply(no).stats().sizeInBytes()) for no in range(sources.size()))
+    return n_bytes <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -55,7 +50,7 @@ def join_skewed(
     """
     key_hash = F.hash(*keys)
     joined = rows.withColumn("key_hash", key_hash).join(
-        summary.withColumn("key_hash", key_hash), [*keys, "key_hash"], how
+        summary.withColumn("key_hash", key_hash), ["key_hash", *keys], how
     )
     return joined.drop("key_hash")
 

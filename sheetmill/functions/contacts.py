@@ -20,7 +20,7 @@ def email_key(email: Column) -> Column:
 
 def phone_key(phone: Column) -> Column:
     """The number's digits; null if they are too few to dial."""
-    digits = F.regexp_replace(phone, "[^0-9]+", "")
+    digits = F.array_join(F.regexp_extract_all(phone, F.lit("[0-9]+"), 0), "")
     return F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
 
 

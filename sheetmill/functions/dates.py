@@ -1,8 +1,4 @@
-"""Birth dates: reading the spellings that exports use, and cutting them into printed pieces.
-
-Spellings are recognised by regular expressions. Spark's date parser would raise and catch an
-exception for every spelling that a value does not have, which costs far more.
-"""
+"""Birth dates: reading the spellings that exports use, and cutting them into printed pieces."""
 
 import re
 from collections.abc import Sequence
@@ -12,28 +8,32 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.text import trimmed
 
-# Accepted spellings, most preferred first: d day, M month number, N month name, y four-digit year.
-SPELLINGS = ("d/M/y", "M/d/y", "d-M-y", "M-d-y", "d.M.y", "y-M-d", "y/M/d", "d N y", "N d, y")
-
-MONTH_NAMES = (
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
+# The accepted spellings as Spark date patterns, most preferred first.
+SPELLINGS = (
+    "d/M/yyyy", "M/d/yyyy", "d-M-yyyy", "M-d-yyyy", "d.M.yyyy", "yyyy-M-d", "yyyy/M/d",
+    "d MMM yyyy", "d MMMM yyyy", "MMM d, yyyy", "MMMM d, yyyy",
 )
-_SHORT_NAMES = tuple(name[:3] for name in MONTH_NAMES)
 
-_PART_PATTERNS = {
-    "d": "(?<day>[0-9]{1,2})",
-    "M": "(?<month>0?[1-9]|1[0-2])",
-    "N": f"(?<month>(?i:{'|'.join(MONTH_NAMES + _SHORT_NAMES)}))",
-    "y": "(?<year>(?!0000)[0-9]{4})",
+# What each part of a spelling looks like.
+_PART_SHAPES = {
+    "d": "(?:0?[1-9]|[12][0-9]|3[01])",
+    "M": "(?:0?[1-9]|1[0-2])",
+    "MMM": "[A-Za-z]{3}",
+    "MMMM": "[A-Za-z]{3,9}",
+    "yyyy": "(?!0000)[0-9]{4}",
 }
-_TWO_NUMBERS_THEN_YEAR = r"\A([0-9]{1,2})([/-])([0-9]{1,2})\2[0-9]{4}\z"
+_TWO_NUMBERS_THEN_YEAR = r"\A([0-9]{1,2})([/-])[0-9]{1,2}\2[0-9]{4}\z"
 
 
 def birth_date(written: Column | str, spellings: Sequence[str] = SPELLINGS) -> Column:
-    """The date in the first spelling that gives a real one; null, never an error, if none does."""
+    """The date in the first spelling that gives a real one; null, never an error, if none does.
+
+    The parser sees only text of the right shape, because each failure costs it an exception.
+    """
     text = trimmed(written)
-    return F.coalesce(*(_read_spelling(text, spelling) for spelling in spellings))
+    return F.coalesce(
+        *(F.when(text.rlike(_shape(spelling)), F.try_to_date(text, spelling)) for spelling in spellings)
+    )
 
 
 def date_pieces(date: Column) -> dict[str, Column]:
@@ -79,13 +79,7 @@ def hours_after(timestamp: Column | str, hours: int) -> Column:
     return F.timestamp_micros(F.unix_micros(timestamp) + hours * 3_600_000_000)
 
 
-def _read_spelling(text: Column, spelling: str) -> Column:
-    parts = "".join(_PART_PATTERNS.get(symbol, re.escape(symbol)) for symbol in spelling)
-    pattern = rf"\A{parts}\z"
-    if "N" in spelling:
-        name = F.lower(F.substring(F.regexp_replace(text, pattern, "${month}"), 1, 3))
-        month = F.find_in_set(name, F.lit(",".join(_SHORT_NAMES))).cast("string")
-        iso = F.replace(F.regexp_replace(text, pattern, "${year}-N-${day}"), F.lit("N"), month)
-    else:
-        iso = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-    return F.when(text.rlike(pattern), iso.try_cast("date"))
+def _shape(spelling: str) -> str:
+    parts = re.findall("d+|M+|y+|.", spelling)
+    shapes = (_PART_SHAPES[part] if part.isalpha() else re.escape(part) for part in parts)
+    return rf"\A{''.join(shapes)}\z"

@@ -14,13 +14,13 @@ def display_name(name: Column) -> Column:
 
 def last_name(name: Column) -> Column:
     """What precedes the first comma, or else the last word."""
-    return F.when(name.contains(","), _before_comma(name)).otherwise(_last_word(trimmed(name)))
+    last_word = F.substring_index(trimmed(name), " ", -1)
+    return F.when(name.contains(","), _before_comma(name)).otherwise(last_word)
 
 
 def first_name(name: Column) -> Column:
     """What follows the first comma, or else all but the last word."""
-    words = trimmed(name)
-    leading_words = F.left(words, F.length(words) - F.length(_last_word(words)) - 1)
+    leading_words = F.regexp_extract(trimmed(name), r"(?s)\A(.*) ", 1)
     return F.when(name.contains(","), _after_comma(name)).otherwise(leading_words)
 
 
@@ -36,7 +36,3 @@ def _before_comma(name: Column) -> Column:
 def _after_comma(name: Column) -> Column:
     """Up to a second comma, so that a suffix such as ", Jr" is left out."""
     return trimmed(F.substring_index(F.substring_index(name, ",", 2), ",", -1))
-
-
-def _last_word(words: Column) -> Column:
-    return F.substring_index(words, " ", -1)

@@ -22,10 +22,16 @@ WHITE_SPACE = "".join(
 )
 
 
+def is_missing_marker(name: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """Whether the column ``name`` holds exactly one of the markers; null where it is null."""
+    # One expression, because a call into the JVM for each marker of each column adds up.
+    literals = ", ".join(repr(marker) for marker in markers)
+    return F.expr(f"`{name}` IN ({literals})")
+
+
 def cell(name: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The stored column ``name`` as forms see it: ``''`` for null and for a missing marker."""
-    value = F.col(name)
-    return F.when(~value.isin(*markers), value).otherwise("")
+    return F.when(~is_missing_marker(name, markers), F.col(name)).otherwise("")
 
 
 def trimmed(text: Column | str) -> Column:
@@ -35,7 +41,7 @@ def trimmed(text: Column | str) -> Column:
 
 def single_spaced(text: Column | str) -> Column:
     """``text`` trimmed, with each run of white space inside it made one plain space."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, r"[\p{IsWhite_Space}\x1c-\x1f]+", " "))
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Walking a forest that is stored as an array of parent positions.
 
-Both walks use pointer doubling: every pass makes each node look twice as far up, so about
-log2(n) passes reach any depth, need no recursion, and end even where parents form a loop.
+Both walks use pointer doubling: every pass makes each node look twice as far up. So about log2(n)
+passes reach any depth without recursion, and end even where parents form a loop.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 _AT_ROOT = -1
 _NO_SUCH_NODE = -2
+_LAST_POSITION = 2**31 - 1
 
 
 def node_states(parents: Column) -> Column:
@@ -19,43 +20,52 @@ def node_states(parents: Column) -> Column:
     ``rooted``: to a node without a parent. ``dangling``: to a position outside the array.
     ``cyclic``: into a loop.
     """
-    last = F.size(parents) - 1
-    first_steps = F.transform(
-        parents,
-        lambda parent: F.when(parent.isNull(), _AT_ROOT)
-        .when(parent.between(0, last), parent.cast("int"))
-        .otherwise(_NO_SUCH_NODE),
-    )
-    ends = _double(parents, first_steps, lambda ends, end: F.coalesce(F.get(ends, end), end))
-    return F.transform(
-        ends,
-        lambda end: F.when(end == _AT_ROOT, "rooted")
-        .when(end == _NO_SUCH_NODE, "dangling")
-        .otherwise("cyclic"),
-    )
-
-
-def node_ancestors(parents: Column, states: Column) -> Column:
-    """For each rooted node, the positions from its root down to its parent; null for the others."""
-    first_steps = F.zip_with(
-        parents,
-        states,
-        lambda parent, state: F.when(parent.isNull(), F.array().cast("array<int>")).when(
-            state == "rooted", F.array(parent.cast("int"))
-        ),
-    )
-    return _double(
-        parents,
-        first_steps,
-        lambda paths, path: F.coalesce(F.concat(F.get(paths, F.get(path, 0)), path), path),
-    )
-
-
-def _double(
-    parents: Column, first_steps: Column, extend: Callable[[Column, Column], Column]
+
+    def first_step(parent: Column) -> Column:
+        return (
+            F.when(parent.isNull(), _AT_ROOT)
+            .when(parent.between(0, _LAST_POSITION), parent.cast("int"))
+            .otherwise(_NO_SUCH_NODE)
+        )
+
+    def one_pass(ends: Column, _: Column) -> Column:
+        def further(end: Column) -> Column:
+            return F.coalesce(F.when(end < 0, end), F.get(ends, end), F.lit(_NO_SUCH_NODE))
+
+        return F.when(F.array_max(ends) < 0, ends).otherwise(F.transform(ends, further))
+
+    def state(end: Column) -> Column:
+        return F.when(end == _AT_ROOT, "rooted").when(end < 0, "dangling").otherwise("cyclic")
+
+    ends = F.aggregate(_passes(parents), F.transform(parents, first_step), one_pass)
+    return F.transform(ends, state)
+
+
+def node_paths(
+    parents: Column, states: Column, steps: Column, join: Callable[[Column, Column], Column]
 ) -> Column:
-    """Apply ``extend(all walks, one walk)`` to every walk until the longest possible has ended."""
-    passes = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size(parents) + 1)).cast("int"))
-    return F.aggregate(
-        passes, first_steps, lambda walks, _: F.transform(walks, lambda walk: extend(walks, walk))
-    )
+    """For each rooted node, the ``steps`` from its root down to it; null for the other nodes.
+
+    ``steps`` has a value for each node, and ``join(upper, lower)`` makes two stretches one.
+    """
+
+    def walk(above: Column, path: Column) -> Column:
+        return F.struct(above.alias("above"), path.alias("path"))
+
+    def one_pass(walks: Column, _: Column) -> Column:
+        def further(lower: Column) -> Column:
+            upper = walks[lower["above"]]
+            joined = walk(upper["above"], join(upper["path"], lower["path"]))
+            return F.when(F.isnull(lower["above"]), lower).otherwise(joined)
+
+        is_done = F.isnull(F.array_max(walks["above"]))
+        return F.when(is_done, walks).otherwise(F.transform(walks, further))
+
+    walks = F.zip_with(parents, steps, lambda parent, step: walk(parent.try_cast("int"), step))
+    rooted = F.zip_with(walks, states, lambda start, state: F.when(state == "rooted", start))
+    return F.aggregate(_passes(parents), rooted, one_pass)["path"]
+
+
+def _passes(parents: Column) -> Column:
+    """An array as long as the number of passes that the deepest possible tree needs."""
+    return F.array_repeat(F.lit(0), F.ceil(F.log2(F.size(parents) + 1)).cast("int"))

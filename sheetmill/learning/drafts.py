@@ -131,7 +131,8 @@ def _with_slots(entries: DataFrame) -> DataFrame:
 def _with_affixes(entries: DataFrame) -> DataFrame:
     """A slot's affixes are what its neighbouring names most often begin and end with alike.
 
-    A vote, unlike a comparison of all its names, is not spoilt by one that is misspelt.
+    A vote, unlike a comparison of all its names, is not spoilt by one that is misspelt. Two names
+    with nothing in common abstain.
     """
     slot = Window.partitionBy("template_id", "slot")
     paired = entries.withColumn("neighbour", F.lag("field_name").over(slot.orderBy("place")))
@@ -141,14 +142,16 @@ def _with_affixes(entries: DataFrame) -> DataFrame:
         n_alike = f"size(filter({lengths}, n -> {end}(field_name, n) = {end}(neighbour, n)))"
         return F.expr(f"if(neighbour != field_name, {end}(field_name, {n_alike}), NULL)")
 
-    votes = {
-        "prefix": F.regexp_replace(shared("left"), "[ ._]+$", ""),
-        "suffix": F.ltrim(shared("right")),
-    }
-    return paired.withColumns(
-        {end: F.coalesce(F.mode(vote, True).over(slot), F.lit("")) for end, vote in votes.items()}
+    votes = paired.withColumns(
+        {"prefix": F.regexp_replace(shared("left"), "[ ._]+$", ""), "suffix": F.ltrim(shared("right"))}
     )
 
+    def winner(affix: str) -> Column:
+        vote = F.expr(f"if(prefix || suffix = '', NULL, {affix})")
+        return F.coalesce(F.mode(vote, deterministic=True).over(slot), F.lit(""))
+
+    return votes.withColumns({affix: winner(affix) for affix in ("prefix", "suffix")})
+
 
 def _with_stems(entries: DataFrame) -> DataFrame:
     """An attr's stem is what its names most often have between their slots' affixes."""
@@ -160,7 +163,7 @@ def _with_stems(entries: DataFrame) -> DataFrame:
     )
     return entries.withColumns(
         {
-            "stem": F.coalesce(F.mode(between, True).over(attr), "attr"),
+            "stem": F.coalesce(F.mode(between, deterministic=True).over(attr), "attr"),
             "first_slot": F.min("slot").over(attr),
             "first_place": F.min("place").over(attr),
         }

@@ -37,7 +37,10 @@ ATTRIBUTES = (
 
 def distinct_candidates(roster_rows: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per candidate, with its key and only ``columns``, to keep the shuffle narrow."""
-    return roster_rows.select(*CANDIDATE_KEY, *columns).distinct()
+    # Saying that the key is never null keeps joins from adding such filters to only one use of the
+    # result, after which Spark would not see that all uses can share one shuffle.
+    keyed = roster_rows.where("roster_id IS NOT NULL AND line_no IS NOT NULL")
+    return keyed.select(*CANDIDATE_KEY, *columns).distinct()
 
 
 def printed_cells(roster_rows: DataFrame, *names: str, keep: Sequence[str] = ()) -> DataFrame:

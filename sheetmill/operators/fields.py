@@ -50,11 +50,11 @@ def field_maps(placed: DataFrame, settings: FormSettings, keep: Sequence[str] =
 
     ``keep`` names further columns that are the same for a whole sheet.
     """
-    in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "attributes")))
     sheets = (
         with_attributes(placed)
+        .withColumn("occupant", F.struct("slot", "attributes"))
         .groupBy(*SHEET_KEY, "host_id", "roster_total", *keep)
-        .agg(in_slot_order.alias("occupants"))
+        .agg(F.sort_array(F.collect_list("occupant")).alias("occupants"))
     )
     write = F.struct("field_name", "due_slot", "replaced_at", "host_key", "attr_no")
     by_start = write_plan(settings).groupBy("form_id", "first_slot")

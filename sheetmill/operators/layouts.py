@@ -64,23 +64,19 @@ def field_sources(settings: FormSettings) -> DataFrame:
 
     ``stage`` tells them apart. Only a host field has a ``host_key``, and only an entry a ``slot``.
     """
-    hosts = settings.host_fields.join(settings.forms, "form_id", "left_semi")
-    totals = settings.forms.where("total_field IS NOT NULL")
-    return (
-        live_entries(settings)
-        .selectExpr("* EXCEPT (is_override)", f"{CANDIDATE_STAGE} AS stage")
-        .unionByName(hosts.selectExpr("*", f"{HOST_STAGE} AS stage"), allowMissingColumns=True)
-        .unionByName(
-            totals.selectExpr("form_id", "total_field AS field_name", f"{TOTAL_STAGE} AS stage"),
-            allowMissingColumns=True,
-        )
+    hosts = settings.host_fields.selectExpr("*", f"{HOST_STAGE} AS stage")
+    totals = settings.forms.where("total_field IS NOT NULL").selectExpr(
+        "form_id", "total_field AS field_name", f"{TOTAL_STAGE} AS stage"
     )
+    entries = live_entries(settings).selectExpr("*", f"{CANDIDATE_STAGE} AS stage")
+    constants = hosts.unionByName(totals, allowMissingColumns=True)
+    return constants.unionByName(entries, allowMissingColumns=True)
 
 
 def form_fields(settings: FormSettings) -> DataFrame:
     """One row per form and field name that it writes, with its number of sources."""
-    by_field = field_sources(settings).groupBy("form_id", "field_name")
-    return by_field.agg(F.count("*").alias("n_sources"))
+    sources = field_sources(settings).join(settings.forms, "form_id", "left_semi")
+    return sources.groupBy("form_id", "field_name").agg(F.count("*").alias("n_sources"))
 
 
 def write_plan(settings: FormSettings) -> DataFrame:
@@ -98,7 +94,6 @@ def write_plan(settings: FormSettings) -> DataFrame:
         .join(starts, "form_id")
         .selectExpr("*", "coalesce(slot, first_slot) AS due_slot")
         .where("due_slot >= first_slot")
-        .repartition("form_id", "first_slot")
     )
     same_field = Window.partitionBy("form_id", "first_slot", "field_name")
     in_order = same_field.orderBy("stage", "slot", "seq", "attr")

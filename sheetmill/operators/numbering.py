@@ -35,8 +35,9 @@ def sum_of_earlier_blocks(count: Column | str) -> Column:
 def gather_blocks(rows: DataFrame) -> DataFrame:
     """One row per block, with its distinct rows in line order as ``lines``."""
     payload = [column for column in rows.columns if column not in ("roster_id", "line_no")]
-    lines = F.sort_array(F.collect_set(F.struct("line_no", *payload)))
-    return rows.groupBy("roster_id", block_of_line()).agg(lines.alias("lines"))
+    # Packed beforehand, a line is copied as one piece; inside the aggregate it goes cell by cell.
+    packed = rows.select("roster_id", block_of_line(), F.struct("line_no", *payload).alias("line"))
+    return packed.groupBy(*BLOCK_KEY).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def unpack_blocks(blocks: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def number_candidates(
         F.sum("n_lines").over(Window.partitionBy("roster_id")).alias("roster_total"),
     )
     if per_roster is not None:
-        offsets = offsets.join(per_roster, "roster_id", how)
+        offsets = offsets.join(per_roster.hint("merge"), "roster_id", how)
     lines = unpack_blocks(gather_blocks(rows).join(offsets.hint("shuffle_hash"), BLOCK_KEY))
     numbered = lines.withColumn("candidate_no", F.expr("n_before + place + 1"))
     return numbered.drop("block", "n_before", "place")

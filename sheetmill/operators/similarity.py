@@ -19,7 +19,7 @@ MAX_EDITS = 2
 
 def segments_for(group_size: Column) -> Column:
     """A number of segments that keeps partners few in a group of this many texts."""
-    return F.greatest(F.lit(MAX_EDITS + 1), F.ceil(F.log10(group_size)).cast("int"))
+    return F.greatest(F.lit(MAX_EDITS + 1), F.ceil(F.log(6.0, group_size)).cast("int"))
 
 
 def near_matches(left: DataFrame, right: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -50,7 +50,7 @@ def _join(
     """Matches in which the left text is longer than the right by one of ``growths``."""
     moves = [(g, shift) for g in growths for shift in (-1, 0, 1) if abs(g - shift) <= 1]
     probes = _signatures(left, group, moves, "left")
-    partners = probes.join(_signatures(right, group, [(0, 0)], "right"), [*group, "signature"])
+    partners = probes.join(_signatures(right, group, [(0, 0)], "right"), ["signature", *group])
     if condition is not None:
         partners = partners.where(condition)
     distance = F.levenshtein("left.text", "right.text")

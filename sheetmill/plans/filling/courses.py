@@ -12,9 +12,10 @@ from sheetmill.operators.fields import field_maps
 from sheetmill.operators.placement import narrow_to, place_printed
 from sheetmill.operators.requests import ready_requests, skipped, wanted_forms, with_obstacle
 from sheetmill.operators.upload_requests import place_uploads, ready_uploads
+from sheetmill.rendering.formats import always_pdf, same_as_template
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
-from sheetmill.sources.templates import form_templates
+from sheetmill.sources.templates import form_templates, read_templates
 from sheetmill.sources.uploads import is_valid, quarantined, read_upload_folder, upload_verdicts
 
 
@@ -26,11 +27,15 @@ def fill_form(
     form_id: str,
     csv_dir: str | None = None,
     host_id: int | None = None,
+    template_dir: str | None = None,
+    as_pdf: bool = False,
     as_table: bool = False,
 ) -> DataFrame:
     """Fill one form for every roster that asks for it, and return the values of every sheet.
 
     With ``csv_dir``, the rosters are instead the CSV files in that folder, all run by ``host_id``.
+    With ``template_dir``, the templates are the files in that folder. A document has its template's
+    format, unless ``as_pdf`` asks for a PDF of every one.
 
     Writes ``documents/<form>/<roster>/<file name>``, replacing files of the same name; the table
     ``manifest``, with each sheet's candidates, field map and outcome; ``skipped``, the requests
@@ -56,16 +61,17 @@ def fill_form(
         roster_name = F.col("file_path")
 
     output = Output(spark, output_dir)
-    templates = form_templates(tables.forms, tables.templates)
+    templates = form_templates(tables.forms, read_templates(tables, template_dir))
     sheets = field_maps(placed.withColumn("roster", roster_name), tables, keep=["roster"])
-    if as_table:
-        rendered, stored_as = render_sheets(sheets, templates), "content"
-    else:
-        located = sheets.withColumn("path", document_path("form_id", "roster"))
-        rendered, stored_as = render_sheets(located, templates, output.path("documents")), "path"
+    rendered = render_sheets(
+        sheets.withColumn("path", document_path("form_id", "roster")),
+        templates,
+        folder=None if as_table else output.path("documents"),
+        open_blank=always_pdf if as_pdf else same_as_template,
+    )
     checked = with_obstacle(wanted.withColumn("roster", roster_name), tables, templates)
     output.publish(
-        manifest=rendered.select(*MANIFEST_COLUMNS, "roster", stored_as, "fields"),
+        manifest=rendered.select(*MANIFEST_COLUMNS, "roster", "path", "fields", "content"),
         skipped=skipped(checked, "roster"),
         **reports,
     )

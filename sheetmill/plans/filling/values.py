@@ -5,18 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import materialize, run_together
+from sheetmill.execution import compute_once, materialize, run_together
 from sheetmill.functions.dates import hours_after
-from sheetmill.operators.candidates import printed_cells, with_default_province
+from sheetmill.operators.candidates import CANDIDATE_KEY
 from sheetmill.operators.fields import field_maps, field_values
 from sheetmill.operators.layouts import unserved_slots
 from sheetmill.operators.placement import SHEET_KEY, narrow_to, place_printed, place_rows
 from sheetmill.operators.requests import ready_requests, skipped, wanted_forms, with_obstacle
-from sheetmill.sinks.tables import Output, Table
+from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
 
-VALUE_COLUMNS = (*SHEET_KEY, "field_name", "value")
-
 
 def fill_requested_forms(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -29,7 +27,8 @@ def fill_requested_forms(
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
-    stored = _value_table(output)
+    stored = output.table("field_values", partition_by=["form_id"])
+    values = field_values(place_printed(tables.roster_rows, ready_requests(tables)), tables)
     unlisted = (
         tables.roster_rows.select("roster_id")
         .distinct()
@@ -40,7 +39,7 @@ def fill_requested_forms(
     unserved = skipped(with_obstacle(wanted_forms(tables.rosters), tables), "roster_id")
     run_together(
         spark,
-        partial(stored.replace, _all_values(tables, tables.roster_rows)),
+        partial(stored.replace, values.select(*SHEET_KEY, "field_name", "value")),
         partial(
             output.publish,
             quarantine=unserved.unionByName(unlisted, allowMissingColumns=True),
@@ -60,7 +59,7 @@ def sheet_field_maps(
     """
     tables = Tables(spark, data_dir)
     sheets = field_maps(place_printed(tables.roster_rows, ready_requests(tables)), tables)
-    export = Output(spark, output_dir).table("sheets", partition_by=["form_id"], format="json")
+    export = Output(spark, output_dir).table("sheets", partition_by=["form"], format="json")
     export.replace(
         sheets.select(
             *SHEET_KEY,
@@ -70,9 +69,11 @@ def sheet_field_maps(
             "keep_layers",
             "n_candidates",
             "fields",
+            # Spark leaves the column that names a folder out of the records, so that is a copy.
+            F.col("form_id").alias("form"),
         )
     )
-    return export.read()
+    return export.read().drop("form")
 
 
 def merge_late_rows(
@@ -81,52 +82,51 @@ def merge_late_rows(
     """Merge late roster lines into the stored field values, and list the sheets to reprint.
 
     A line is late if it was loaded more than ``late_after_hours`` after its export. It takes its
-    place by line number, which moves everyone behind it. If ``field_values`` does not exist yet,
-    it is first made from the punctual lines. Only rosters with late lines are filled again, and
-    only sheets that then differ are upserted, so merging twice changes nothing. The list is also
-    stored as ``reprints``.
+    place by line number, which moves everyone behind it. The table ``field_maps`` holds each
+    sheet's values; if there is none yet, it is first made from the punctual lines. Only rosters
+    with late lines are filled again, and only the sheets that then differ are stored as
+    ``reprints`` and upserted. So merging the same rows twice changes nothing.
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
-    stored = _value_table(output)
+    stored = output.table("field_maps", key=SHEET_KEY)
+    requests = ready_requests(tables)
     is_late = F.col("loaded_at") > hours_after("exported_at", late_after_hours)
-    exports = tables.rosters.select("roster_id", "exported_at")
+    timed = tables.roster_rows.join(tables.rosters.select("roster_id", "exported_at"), "roster_id")
     if not stored.exists():
-        stored.replace(_all_values(tables, tables.roster_rows.join(exports, "roster_id").where(~is_late)))
-
-    last_loads = tables.roster_rows.groupBy("roster_id").agg(F.max("loaded_at").alias("loaded_at"))
-    affected = materialize(last_loads.join(exports, "roster_id").where(is_late).select("roster_id"))
-    rows = printed_cells(narrow_to(tables.roster_rows, affected), keep=["loaded_at"])
-    requests = ready_requests(tables).join(affected, "roster_id", "left_semi")
-    values = field_values(with_default_province(place_rows(rows, requests)), tables)
-    fresh = materialize(values.select(*VALUE_COLUMNS))
-
-    placed_times = place_rows(rows.select("roster_id", "line_no", "loaded_at"), requests)
-    late_counts = placed_times.groupBy(*SHEET_KEY).agg(F.count_if(is_late).alias("n_late"))
-    changes = _changed_sheets(narrow_to(stored.read(), affected), fresh)
+        stored.replace(_sheet_values(timed.where(~is_late), requests, tables))
+
+    affected = materialize(timed.where(is_late).select("roster_id").distinct())
+    rows = narrow_to(tables.roster_rows, affected)
+    requests = requests.join(affected, "roster_id", "left_semi")
+    late_counts = (
+        place_rows(rows.select(*CANDIDATE_KEY, "loaded_at"), requests)
+        .groupBy(*SHEET_KEY)
+        .agg(F.count_if(is_late).alias("n_late"))
+    )
+    changes = _changed_sheets(narrow_to(stored.read(), affected), _sheet_values(rows, requests, tables))
     output.publish(reprints=changes.join(late_counts, SHEET_KEY))
     reprints = output.read("reprints")
     if not reprints.isEmpty():
-        stored.upsert(fresh.join(reprints, SHEET_KEY, "left_semi"))
-    return reprints
-
+        stored.upsert(reprints.select(*SHEET_KEY, "fields"))
+    return reprints.drop("fields")
 
-def _value_table(output: Output) -> Table:
-    return output.table("field_values", key=SHEET_KEY, partition_by=["form_id"])
 
-
-def _all_values(tables: Tables, roster_rows: DataFrame) -> DataFrame:
-    placed = place_printed(roster_rows, ready_requests(tables))
-    return field_values(placed, tables).select(*VALUE_COLUMNS)
+def _sheet_values(roster_rows: DataFrame, requests: DataFrame, tables: Tables) -> DataFrame:
+    return field_maps(place_printed(roster_rows, requests), tables).select(*SHEET_KEY, "fields")
 
 
 def _changed_sheets(before: DataFrame, after: DataFrame) -> DataFrame:
-    compared = after.join(
-        before.withColumnRenamed("value", "old_value"), [*SHEET_KEY, "field_name"], "left"
-    )
-    sheets = compared.groupBy(*SHEET_KEY).agg(
-        F.expr("if(count(old_value) = 0, 'inserted', 'updated') AS change"),
-        F.expr("count_if(old_value IS NULL) AS n_added"),
-        F.expr("count_if(old_value != value) AS n_changed"),
-    )
-    return sheets.where("n_added + n_changed > 0")
+    """The sheets of ``after`` that are new or differ, compared sheet by sheet, not value by value."""
+    old = before.withColumnRenamed("fields", "old_fields").hint("merge")
+    outcomes = """map_values(map_zip_with(
+        map_from_entries(coalesce(old_fields, array())), map_from_entries(fields),
+        (name, old, new) -> CASE WHEN old IS NULL THEN 'added' WHEN old != new THEN 'changed' END))"""
+    compared = after.join(old, SHEET_KEY, "left")
+    return compute_once(compared, outcomes=F.array_compact(F.expr(outcomes))).selectExpr(
+        *SHEET_KEY,
+        "fields",
+        "if(old_fields IS NULL, 'inserted', 'updated') AS change",
+        "bigint(size(array_remove(outcomes, 'changed'))) AS n_added",
+        "size(outcomes) - n_added AS n_changed",
+    ).where("change = 'inserted' OR n_added + n_changed > 0")

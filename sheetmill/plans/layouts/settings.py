@@ -1,14 +1,29 @@
-"""The form and host settings, spelt out and checked."""
+"""The form and host settings, installed, spelt out and checked."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.operators.layouts import form_fields, layout_entries, unserved_slots
 from sheetmill.operators.requests import all_requests
-from sheetmill.sources.tables import Tables
+from sheetmill.sources.presets import form_tables
+from sheetmill.sources.tables import SCHEMAS, Tables, table_path
 from sheetmill.sources.templates import box_names, form_templates
 
 
+def install_settings(spark: SparkSession, data_dir: str, *, hosts_csv: str) -> DataFrame:
+    """Start a data folder with the standard forms and your hosts' settings, and list the forms.
+
+    ``hosts_csv`` has the columns ``host_id``, ``host_key`` and ``host_value`` under a header. A
+    table that already exists is an error, and is left as it is.
+    """
+    hosts = spark.read.csv(
+        hosts_csv, SCHEMAS["host_settings"], header=True, escape='"', enforceSchema=False
+    )
+    for name, table in {**form_tables(spark), "host_settings": hosts}.items():
+        table.coalesce(1).write.parquet(table_path(data_dir, name))
+    return Tables(spark, data_dir).forms.select("form_id", "template_id", "file_pattern")
+
+
 def expand_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form's full table of field names, from its stems, slot affixes and overrides."""
     entries = layout_entries(Tables(spark, data_dir))

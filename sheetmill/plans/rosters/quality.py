@@ -7,7 +7,7 @@ from sheetmill.execution import compute_once, join_skewed
 from sheetmill.functions.contacts import address_line, email_key, phone_key
 from sheetmill.functions.dates import birth_date, date_reading
 from sheetmill.functions.names import display_name, first_name, last_name
-from sheetmill.functions.text import MISSING_MARKERS, cell, trimmed
+from sheetmill.functions.text import cell, is_missing_marker, trimmed
 from sheetmill.operators.candidates import (
     CANDIDATE_KEY,
     STORED_COLUMNS,
@@ -69,7 +69,7 @@ def cell_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         value = F.col(column)
         kind = (
             F.when(value.isNull(), null)
-            .when(value.isin(*MISSING_MARKERS), marker)
+            .when(is_missing_marker(column), marker)
             .when(trimmed(value) == "", blank)
             .when(trimmed(value) != value, padded)
             .otherwise(tidy)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.execution import compute_once, join_skewed, materialize, spread
+from sheetmill.functions.trees import node_paths
 from sheetmill.operators.documents import fetch_documents, fill_blanks, template_columns
-from sheetmill.operators.versions import version_pairs
+from sheetmill.operators.versions import comparison_roles, version_pairs
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.templates import (
@@ -85,17 +86,22 @@ def audit_field_trees(
     has its root, its depth, and the number of boxes at or below it.
     """
     templates = _decoded(spark, data_dir, template_dir)
-    nodes = templates.select("template_id", F.inline_outer("nodes")).where("node_no IS NOT NULL")
-    # Every node reports to itself, and a box also to each of its ancestors.
-    reports = nodes.selectExpr(
-        "*", "explode(array_append(if(page_no IS NULL, array(), ancestors), node_no)) AS receiver"
+    own_steps = F.transform("nodes.node_no", lambda node_no: F.array(node_no))
+    lineages = node_paths(F.col("nodes.parent"), F.col("nodes.state"), own_steps, F.concat)
+    traced = F.arrays_zip(F.col("nodes").alias("node"), lineages.alias("lineage"))
+    # Every node reports to itself, and a box also to each node above it.
+    reports = templates.select("template_id", F.inline(traced)).selectExpr(
+        "template_id",
+        "node.*",
+        "lineage[0] AS root_no",
+        "array_size(lineage) - 1 AS depth",
+        "explode(if(node.page_no IS NULL, array(node.node_no), lineage)) AS receiver",
     )
-    own = "FILTER (WHERE receiver = node_no)"
     tallies = reports.groupBy("template_id", "receiver").agg(
-        F.expr(f"any(state = 'cyclic') {own} AS is_cyclic"),
-        F.expr(f"max(array_append(ancestors, node_no)[0]) {own} AS root_no"),
-        F.expr(f"max(array_size(ancestors)) {own} AS depth"),
-        F.count("page_no").alias("n_reported"),
+        F.expr("any(state = 'cyclic') AS is_cyclic"),
+        F.expr("max(root_no) AS root_no"),
+        F.expr("min(depth) AS depth"),
+        F.expr("count(page_no) AS n_reported"),
     )
     return tallies.selectExpr(
         "template_id",
@@ -150,26 +156,21 @@ def template_revision_diff(
     Such changes break a layout without any error.
     """
     templates = _decoded(spark, data_dir, template_dir).where("is_readable")
-    places = F.transform(boxes(), lambda box: F.struct(box["field_name"], box["page_no"]))
+    places = F.arrays_zip(*(boxes()[part].alias(part) for part in ("field_name", "page_no")))
     revisions = materialize(
-        templates.select(
-            "template_id",
-            "series",
-            "published_at",
-            places.cast("array<struct<field_name: string, page_no: int>>").alias("new"),
-        )
+        templates.select("template_id", "series", "published_at", places.alias("places"))
     )
+    pairs = version_pairs(revisions, "series", "published_at", "template_id")
     compared = (
-        version_pairs(revisions, "series", "published_at", "template_id")
-        .join(revisions, "template_id")
-        .join(revisions.selectExpr("template_id AS previous_id", "new AS old"), "previous_id")
-        .selectExpr("template_id", "previous_id", "stack(2, false, old, true, new) AS (is_new, places)")
-        .selectExpr("* EXCEPT (places)", "inline(places)")
+        spread(revisions, "template_id")
+        .join(comparison_roles(pairs, "template_id"), "template_id")
+        .selectExpr("inline(roles)", "places")
+        .selectExpr("later_id AS template_id", "previous_id", "is_later", "inline(places)")
     )
     pages = "array_join(sort_array(collect_set(page_no) FILTER (WHERE {})), ',')"
     fields = compared.groupBy("template_id", "field_name", "previous_id").agg(
-        F.expr(pages.format("NOT is_new")).alias("old_pages"),
-        F.expr(pages.format("is_new")).alias("new_pages"),
+        F.expr(pages.format("NOT is_later")).alias("old_pages"),
+        F.expr(pages.format("is_later")).alias("new_pages"),
     )
     return fields.where("old_pages != new_pages").selectExpr(
         "template_id",

@@ -137,6 +137,8 @@ readable_templates AS (
             "type": "VARCHAR", "rect": ["BIGINT"], "max_len": "INT"}]') AS node_list
     FROM (SELECT *, try(decode(content)::JSON) AS form FROM templates)
     WHERE json_type(form, '$.pages') = 'UBIGINT' AND (form ->> 'pages') != '0'
+        -- DuckDB's parser lets a comma stand before a closing bracket; JSON does not.
+        AND NOT regexp_matches(regexp_replace(form, '"([^"\\]|\\.)*"', '0', 'g'), ',\s*[\]}]')
 ),
 nodes AS (
     SELECT template_id, (generate_subscripts(node_list, 1) - 1)::INT AS node_no,

@@ -5,6 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill import storage
+from sheetmill.execution import is_small
 
 SCHEMAS = {
     "roster_rows": """
@@ -37,7 +38,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 class _Table:
@@ -71,7 +72,10 @@ class FormSettings:
     def read(self, name: str) -> DataFrame:
         if name not in self._frames:
             reader = self.spark.read.schema(SCHEMAS[name])
-            self._frames[name] = reader.parquet(table_path(self.data_dir, name))
+            table = reader.parquet(table_path(self.data_dir, name))
+            # In a single partition, small settings are grouped and ranked without any shuffle.
+            is_lookup = hasattr(FormSettings, name) and is_small(table)
+            self._frames[name] = table.coalesce(1) if is_lookup else table
         return self._frames[name]
 
     def replace(self, **given: DataFrame) -> Self:

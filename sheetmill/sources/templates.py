@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.execution import broadcast_if_small, compute_once, is_small, materialize, spread
-from sheetmill.functions.trees import node_ancestors, node_states
+from sheetmill.functions.trees import node_paths, node_states
 from sheetmill.rendering import pdf_template
 from sheetmill.sources.folders import read_folder
 from sheetmill.sources.tables import Tables
@@ -20,18 +20,6 @@ _DESCRIPTION = """struct<pages: int, hidden_layers: array<string>, nodes: array<
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _MAX_PUSHED_IDS = 1000
 
-_RESOLVED_NODES = """transform(stored, (node, no) -> named_struct(
-    'node_no', no,
-    'state', states[no],
-    'ancestors', ancestors[no],
-    'field_name', array_join(transform(array_append(ancestors[no], no), n -> stored[n].name), '.'),
-    'page_no', if(states[no] = 'rooted' AND node.page >= 1 AND node.page <= n_pages, node.page, NULL),
-    'type', node.type,
-    'rect', node.rect,
-    'max_len', node.max_len,
-    'tip', node.tip,
-    'value', node.value))"""
-
 
 def read_template_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files below ``folder`` as a templates table.
@@ -62,9 +50,9 @@ def read_templates(tables: Tables, folder: str | None) -> DataFrame:
 def decode_templates(templates: DataFrame) -> DataFrame:
     """Add ``is_readable``, ``n_pages``, ``n_hidden_layers`` and ``nodes`` to rows with ``content``.
 
-    A corrupt template gets null counts and no nodes. Each node has its ``node_no``, ``state``,
-    ``ancestors`` and ``field_name``, and a ``page_no`` exactly if it is a box. A template is one
-    row, so all this takes no shuffle.
+    A corrupt template gets null counts and no nodes. Each node gains its ``node_no``, ``state``
+    and ``field_name``, and has a ``page_no`` exactly if it is a box. A template is one row, so all
+    this takes no shuffle.
     """
     source = "description" if "description" in templates.columns else "content"
     text = F.try_validate_utf8(F.col(source).cast("string"))
@@ -78,15 +66,22 @@ def decode_templates(templates: DataFrame) -> DataFrame:
         """if(is_readable, coalesce(array_size(parsed.template.hidden_layers), 0), NULL)
            AS n_hidden_layers""",
         "coalesce(if(is_readable, parsed.template.nodes, NULL), array()) AS stored",
-        "stored.parent AS parents",
     )
-    parents = F.col("parents")
-    return (
-        decoded.withColumn("states", node_states(parents))
-        .withColumn("ancestors", node_ancestors(parents, F.col("states")))
-        .withColumn("nodes", F.expr(_RESOLVED_NODES))
-        .drop("stored", "parents", "states", "ancestors")
+    stored, states = F.col("stored"), F.col("states")
+    full_names = node_paths(
+        stored["parent"], states, stored["name"], lambda upper, lower: F.concat_ws(".", upper, lower)
+    )
+    page_numbers = """zip_with(stored.page, states, (page, state) ->
+        if(state = 'rooted' AND page >= 1 AND page <= n_pages, page, NULL))"""
+    nodes = F.arrays_zip(
+        F.expr("transform(states, (state, no) -> no)").alias("node_no"),
+        states.alias("state"),
+        full_names.alias("field_name"),
+        F.expr(page_numbers).alias("page_no"),
+        *(stored[part].alias(part) for part in ("parent", "type", "rect", "max_len", "tip", "value")),
     )
+    walked = decoded.withColumn("states", node_states(stored["parent"]))
+    return walked.withColumn("nodes", nodes).drop("stored", "states")
 
 
 def decode_collection(templates: DataFrame) -> DataFrame:

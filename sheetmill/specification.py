@@ -18,7 +18,12 @@ def has_sql(job: Callable) -> bool:
 
 def sql_for(job: Callable) -> str:
     """A query over the input tables, as views under their names, that gives the job's result."""
-    return f"{_TERMS.read_text()}\nSELECT * FROM (\n{_sql_file(job).read_text()})"
+    return with_terms(_sql_file(job).read_text())
+
+
+def with_terms(statement: str) -> str:
+    """``statement`` with the common terms in scope."""
+    return f"{_TERMS.read_text()}\nSELECT * FROM (\n{statement})"
 
 
 def _sql_file(job: Callable) -> Path:

@@ -51,11 +51,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
-def file_size(spark: SparkSession, location: str) -> int:
-    file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).getLen()
-
-
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file, and the folders above it. An existing file is an error."""
     file_system, path = _resolve(spark, location)
