@@ -1,7 +1,8 @@
 """The few places where the jobs steer Spark: broadcasts, hot keys, lineage and parallelism."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for a block of code. A lost part is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def is_small(frame: DataFrame, limit_bytes: int | None = None) -> bool:
     """Whether all the sources behind ``frame`` together stay within the limit.
 
@@ -55,10 +65,16 @@ def join_skewed(
     return joined.drop("key_hash")
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Use every core for costly per-row work on an input too small to give each a file split."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if is_small(frame, cores * MIN_SPLIT_BYTES) else frame
+    return frame.repartition(cores, *keys) if is_small(frame, cores * MIN_SPLIT_BYTES) else frame
+
+
+def distribute(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by all of ``keys``, even if the rows are already grouped by a hot one among them."""
+    spread_out = spread(frame, *keys)
+    return frame.repartition(*keys) if spread_out is frame else spread_out
 
 
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:

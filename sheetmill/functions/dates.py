@@ -36,9 +36,13 @@ def birth_date(written: Column | str, spellings: Sequence[str] = SPELLINGS) -> C
     )
 
 
-def date_pieces(date: Column) -> dict[str, Column]:
-    """The printed pieces ``dd``, ``mm``, ``yyyy``, ``yy`` and ``dob``; each ``''`` without a date."""
-    iso = F.coalesce(date.cast("string"), F.lit(""))
+def iso_text(date: Column) -> Column:
+    """The date as ``yyyy-mm-dd``, or ``''`` if there is none."""
+    return F.coalesce(date.cast("string"), F.lit(""))
+
+
+def date_pieces(iso: Column) -> dict[str, Column]:
+    """The printed pieces of an ``iso_text``: ``dd``, ``mm``, ``yyyy``, ``yy`` and ``dob``."""
     return {
         "dd": F.substring(iso, 9, 2),
         "mm": F.substring(iso, 6, 2),

@@ -56,8 +56,8 @@ def describe_rosters(roster_rows: DataFrame) -> DataFrame:
     """Each roster's ``clues``: the words of its commonest course title, and its mean age."""
     candidates = distinct_candidates(
         roster_rows,
-        cell("calendar_name").alias("title"),
-        (F.year(utc_month("loaded_at")) - F.year(birth_date("date_of_birth"))).alias("age"),
+        title=cell("calendar_name"),
+        age=F.year(utc_month("loaded_at")) - F.year(birth_date("date_of_birth")),
     )
     age = F.when(F.col("age").between(*_PLAUSIBLE_AGES), F.col("age"))
     titles = candidates.groupBy("roster_id", "title").agg(

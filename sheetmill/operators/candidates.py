@@ -3,13 +3,15 @@
 A candidate is one line of one roster. Rows with the same roster and line are exact repeats.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.execution import compute_once, spread
 from sheetmill.functions.contacts import address_line
-from sheetmill.functions.dates import birth_date, date_pieces
+from sheetmill.functions.dates import birth_date, date_pieces, iso_text
 from sheetmill.functions.names import display_name, first_name, last_name
 from sheetmill.functions.text import cell
 
@@ -33,14 +35,19 @@ ATTRIBUTES = (
     "name_raw", "name", "last", "first", "street", "city", "prov", "postal", "address",
     "email", "phone", "dd", "mm", "yyyy", "yy", "dob", "number",
 )
+ATTRIBUTE_SOURCES = (
+    "candidate_no", "name_raw", "born", "street", "city", "prov", "postal", "email", "phone",
+)
 
 
-def distinct_candidates(roster_rows: DataFrame, *columns: Column | str) -> DataFrame:
+def distinct_candidates(roster_rows: DataFrame, **columns: Column) -> DataFrame:
     """One row per candidate, with its key and only ``columns``, to keep the shuffle narrow."""
     # Saying that the key is never null keeps joins from adding such filters to only one use of the
     # result, after which Spark would not see that all uses can share one shuffle.
     keyed = roster_rows.where("roster_id IS NOT NULL AND line_no IS NOT NULL")
-    return keyed.select(*CANDIDATE_KEY, *columns).distinct()
+    wanted = F.struct(*(column.alias(name) for name, column in columns.items()))
+    computed = compute_once(spread(keyed, *CANDIDATE_KEY), wanted=wanted)
+    return computed.select(*CANDIDATE_KEY, "wanted.*").distinct()
 
 
 def printed_cells(roster_rows: DataFrame, *names: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -55,22 +62,33 @@ def with_default_province(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("prov", province)
 
 
-def with_attributes(candidates: DataFrame) -> DataFrame:
-    """Add ``attributes`` to numbered candidates: their values in the order of ``ATTRIBUTES``."""
-    name = F.col("name_raw")
+def with_birth_text(candidates: DataFrame) -> DataFrame:
+    """Add ``born``, which ``attribute`` needs, so that the date is parsed once for all its pieces."""
+    return candidates.withColumn("born", _birth_text())
+
+
+def attribute(attr_no: Column, source: Callable[[str], Column] = F.col) -> Column:
+    """The attribute with that number, of the candidate whose ``ATTRIBUTE_SOURCES`` are at hand.
+
+    Only the attribute asked for is computed, and no form prints more than about half of them.
+    """
+    name = source("name_raw")
     derived = {
         "name": display_name(name),
         "last": last_name(name),
         "first": first_name(name),
-        "address": address_line("street", "city", "postal"),
-        "number": F.col("candidate_no").cast("string"),
-        **date_pieces(F.col("birth_date")),
+        "address": address_line(source("street"), source("city"), source("postal")),
+        "number": source("candidate_no").cast("string"),
+        **date_pieces(source("born")),
     }
-    values = F.array(*(derived.get(attr, attr) for attr in ATTRIBUTES))
-    dated = candidates.withColumn("birth_date", birth_date("dob_raw"))
-    return dated.withColumn("attributes", values)
+    return F.elt(attr_no, *(derived[attr] if attr in derived else source(attr) for attr in ATTRIBUTES))
+
+
+def attribute_no(attr: str) -> Column:
+    """Where the value of column ``attr`` stands in ``ATTRIBUTES``, from 1; null if nowhere."""
+    return F.expr(f"nullif(find_in_set({attr}, '{','.join(ATTRIBUTES)}'), 0)")
 
 
-def attribute_no(attr: Column | str) -> Column:
-    """Where ``attr`` stands in ``attributes``, from 0; null if it is no attribute."""
-    return F.nullif(F.array_position(F.lit(list(ATTRIBUTES)), F.col(attr)), F.lit(0)).cast("int") - 1
+@cache
+def _birth_text() -> Column:
+    return iso_text(birth_date("dob_raw"))

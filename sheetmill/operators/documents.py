@@ -1,6 +1,6 @@
 """Making documents from field maps, and reading values back out of them."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from sheetmill.functions.paths import path_segment, relative_path
 from sheetmill.rendering.batches import RENDERED, TEMPLATE_COLUMNS, fetch_batches, render_batches
 from sheetmill.rendering.blank import OpenBlank
 from sheetmill.rendering.formats import same_as_template
-from sheetmill.sources.templates import boxes
 
 # What a manifest says about each sheet, and about the document made from it.
 MANIFEST_COLUMNS = (
@@ -23,6 +22,7 @@ MANIFEST_COLUMNS = (
 )
 
 
+@cache
 def document_path(*folders: str) -> Column:
     """Where a sheet's file goes: a folder for each of the named columns, then its file name.
 
@@ -34,13 +34,9 @@ def document_path(*folders: str) -> Column:
 
 def template_columns() -> dict[str, Column]:
     """What the renderer needs of a decoded template."""
-    places = F.transform(
-        boxes(),
-        lambda box: F.struct(*(box[part].alias(part) for part in ("node_no", "field_name", "page_no"))),
-    )
     return {
-        "template_content": F.when(F.col("n_pages") > 0, F.col("content")),
-        "template_boxes": F.to_json(places),
+        "template_content": F.expr("if(n_pages > 0, content, NULL)"),
+        "template_nodes": F.to_json(F.struct("nodes.field_name", "nodes.page_no")),
     }
 
 

@@ -4,13 +4,14 @@ Values come as rows (``field_values``), which takes no shuffle, or as one list p
 (``field_maps``), which shuffles candidates but not the ten times as many values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.execution import broadcast_if_small
-from sheetmill.operators.candidates import with_attributes
+from sheetmill.execution import broadcast_if_small, distribute
+from sheetmill.operators.candidates import ATTRIBUTE_SOURCES, attribute, with_birth_text
 from sheetmill.operators.layouts import write_plan
 from sheetmill.operators.placement import SHEET_KEY, describe_sheets
 from sheetmill.operators.requests import host_values, with_form
@@ -28,13 +29,8 @@ def field_writes(placed: DataFrame, settings: FormSettings, plan: DataFrame) ->
     write = F.struct(*(column for column in plan.columns if column not in slot_key))
     by_slot = plan.groupBy(*slot_key).agg(F.collect_list(write).alias("writes"))
     bound = _with_host_values(placed, settings).join(broadcast_if_small(by_slot), slot_key)
-    writes = with_attributes(bound).select("*", F.explode("writes").alias("write"))
-    return writes.select(
-        *placed.columns,
-        "write.*",
-        _value(F.col("write"), F.col("attributes")).alias("value"),
-        _is_kept(F.col("write")).alias("is_kept"),
-    )
+    writes = with_birth_text(bound).selectExpr("*", "explode(writes) AS write")
+    return writes.select(F.expr("* EXCEPT (write, writes)"), "write.*", *_outcome_of_write())
 
 
 def field_values(
@@ -50,40 +46,48 @@ def field_maps(placed: DataFrame, settings: FormSettings, keep: Sequence[str] =
 
     ``keep`` names further columns that are the same for a whole sheet.
     """
-    sheets = (
-        with_attributes(placed)
-        .withColumn("occupant", F.struct("slot", "attributes"))
-        .groupBy(*SHEET_KEY, "host_id", "roster_total", *keep)
-        .agg(F.sort_array(F.collect_list("occupant")).alias("occupants"))
-    )
+    sheet = ["roster_id", "sheet_no", "form_id", "host_id", "roster_total", *keep]
+    seats = with_birth_text(placed).select(*sheet, F.struct(*ATTRIBUTE_SOURCES).alias("occupant"))
+    in_slot_order = F.sort_array(F.collect_list("occupant")).alias("occupants")
+    sheets = distribute(seats, *SHEET_KEY).groupBy(*sheet).agg(in_slot_order)
     write = F.struct("field_name", "due_slot", "replaced_at", "host_key", "attr_no")
     by_start = write_plan(settings).groupBy("form_id", "first_slot")
     planned = by_start.agg(F.sort_array(F.collect_list(write)).alias("writes"))
-    described = _with_host_values(describe_sheets(with_form(sheets, settings.forms)), settings)
+    return (
+        _with_host_values(describe_sheets(with_form(sheets, settings.forms)), settings)
+        .join(broadcast_if_small(planned), ["form_id", "first_slot"], "left")
+        .select(F.expr("* EXCEPT (occupants, writes, host_values)"), _fields_of_sheet())
+    )
+
+
+def _with_host_values(rows: DataFrame, settings: FormSettings) -> DataFrame:
+    return rows.join(broadcast_if_small(host_values(settings.host_settings)), "host_id", "left")
+
 
+@cache
+def _outcome_of_write() -> tuple[Column, Column]:
+    write = F.col("write")
+    return _value(write, F.col).alias("value"), _is_kept(write).alias("is_kept")
+
+
+@cache
+def _fields_of_sheet() -> Column:
     def field(write: Column) -> Column:
         occupant = F.col("occupants")[write["due_slot"] - F.col("first_slot")]
-        value = _value(write, occupant["attributes"])
+        value = _value(write, occupant.getField)
         return F.struct(write["field_name"].alias("field_name"), value.alias("value"))
 
     kept = F.filter(
         F.coalesce("writes", F.array()),
         lambda write: (write["due_slot"] <= F.col("last_slot")) & _is_kept(write),
     )
-    return (
-        described.join(broadcast_if_small(planned), ["form_id", "first_slot"], "left")
-        .withColumn("fields", F.transform(kept, field))
-        .drop("occupants", "writes", "host_values")
-    )
-
-
-def _with_host_values(rows: DataFrame, settings: FormSettings) -> DataFrame:
-    return rows.join(broadcast_if_small(host_values(settings.host_settings)), "host_id", "left")
+    return F.transform(kept, field).alias("fields")
 
 
-def _value(write: Column, attributes: Column) -> Column:
+def _value(write: Column, candidate: Callable[[str], Column]) -> Column:
+    """A write names an attribute or a host key; one that names neither is the total."""
     return F.coalesce(
-        attributes[write["attr_no"]],
+        attribute(write["attr_no"], candidate),
         F.col("host_values")[write["host_key"]],
         F.col("roster_total").cast("string"),
     )

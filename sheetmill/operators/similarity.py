@@ -50,7 +50,9 @@ def _join(
     """Matches in which the left text is longer than the right by one of ``growths``."""
     moves = [(g, shift) for g in growths for shift in (-1, 0, 1) if abs(g - shift) <= 1]
     probes = _signatures(left, group, moves, "left")
-    partners = probes.join(_signatures(right, group, [(0, 0)], "right"), ["signature", *group])
+    # Spark's size estimate overlooks how many signatures a text has, and might broadcast them.
+    index = _signatures(right, group, [(0, 0)], "right").hint("merge")
+    partners = probes.join(index, ["signature", *group])
     if condition is not None:
         partners = partners.where(condition)
     distance = F.levenshtein("left.text", "right.text")

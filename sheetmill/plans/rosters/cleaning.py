@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions.contacts import address_line
-from sheetmill.functions.dates import birth_date, date_pieces
+from sheetmill.functions.dates import birth_date, date_pieces, iso_text
 from sheetmill.functions.names import display_name, first_name, last_name
 from sheetmill.functions.text import cell
 from sheetmill.operators.candidates import (
@@ -40,8 +40,8 @@ def clean_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's name in print order, and split into last and first name."""
     name = F.col("name_raw")
-    candidates = printed_cells(Tables(spark, data_dir).roster_rows, "name_raw").distinct()
-    return candidates.select(
+    rows = Tables(spark, data_dir).roster_rows
+    return distinct_candidates(rows, name_raw=cell("attendee_name")).select(
         *CANDIDATE_KEY,
         display_name(name).alias("display_name"),
         last_name(name).alias("last_name"),
@@ -51,10 +51,9 @@ def candidate_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's birth date, read day first, with the pieces that forms print."""
-    candidates = distinct_candidates(
-        Tables(spark, data_dir).roster_rows, birth_date("date_of_birth").alias("birth_date")
-    )
-    return candidates.withColumns(date_pieces(F.col("birth_date")))
+    rows = Tables(spark, data_dir).roster_rows
+    candidates = distinct_candidates(rows, birth_date=birth_date("date_of_birth"))
+    return candidates.withColumns(date_pieces(iso_text(F.col("birth_date"))))
 
 
 def slice_rosters(spark: SparkSession, data_dir: str, start: int = 9, stop: int = 15) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import compute_once, join_skewed, materialize
+from sheetmill.execution import join_skewed, materialize
 from sheetmill.functions.contacts import email_key, phone_key, postal_key
 from sheetmill.functions.dates import birth_date
 from sheetmill.functions.names import name_key
@@ -31,10 +31,8 @@ def duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     phone and street also equal those on the person's first line.
     """
     person = ["roster_id", "name_key", "birth_date"]
-    contact = F.array(cell("email"), cell("attendee_phone"), cell("street")).alias("contact")
-    lines = distinct_candidates(
-        _with_name_and_birth(Tables(spark, data_dir).roster_rows), *person[1:], contact
-    )
+    contact = F.array(cell("email"), cell("attendee_phone"), cell("street"))
+    lines = _identifiable(Tables(spark, data_dir).roster_rows, contact=contact)
     people = lines.groupBy(*person).agg(
         F.min("line_no").alias("first_line_no"),
         F.count("*").alias("n_lines"),
@@ -55,12 +53,10 @@ def misspelt_names(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_a`` and ``n_b`` count the candidates with each spelling, which hints at the right one.
     """
     household = ["birth_date", "postal_key"]
-    rows = _with_name_and_birth(
-        Tables(spark, data_dir).roster_rows, postal_key=postal_key(cell("postal_code"))
-    )
+    rows = Tables(spark, data_dir).roster_rows
     spellings = materialize(
-        distinct_candidates(rows, *household, F.col("name_key").alias("text"))
-        .groupBy(*household, "text")
+        _identifiable(rows, postal_key=postal_key(cell("postal_code")))
+        .groupBy(*household, F.col("name_key").alias("text"))
         .agg(F.count("*").alias("n"))
     )
     sizes = spellings.groupBy(*household).count().where("count > 1")
@@ -88,7 +84,7 @@ def link_returning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         email_key(cell("email")),
         phone_key(cell("attendee_phone")),
     )
-    candidates = distinct_candidates(rows, *(key.alias(name) for name, key in zip(IDENTITY, keys)))
+    candidates = distinct_candidates(rows, **dict(zip(IDENTITY, keys)))
     # Storing the candidates fixes their node numbers for all later steps.
     nodes = materialize(candidates.withColumn("node", F.monotonically_increasing_id()))
     members = nodes.join(connected_components(_links(nodes)), "node", "left").selectExpr(
@@ -136,14 +132,10 @@ def approx_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_name_and_birth(roster_rows: DataFrame, **more_keys: Column) -> DataFrame:
-    """The rows whose ``name_key``, ``birth_date`` and further keys are all known."""
-    keys = {
-        "name_key": name_key(cell("attendee_name")),
-        "birth_date": birth_date("date_of_birth"),
-        **more_keys,
-    }
-    return compute_once(roster_rows, **keys).dropna(subset=list(keys))
+def _identifiable(roster_rows: DataFrame, **more: Column) -> DataFrame:
+    """The candidates whose ``name_key``, ``birth_date`` and further columns are all known."""
+    name, born = name_key(cell("attendee_name")), birth_date("date_of_birth")
+    return distinct_candidates(roster_rows, name_key=name, birth_date=born, **more).dropna()
 
 
 def _links(nodes: DataFrame) -> DataFrame:

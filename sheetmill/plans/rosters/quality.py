@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetmill.execution import compute_once, join_skewed
+from sheetmill.execution import join_skewed
 from sheetmill.functions.contacts import address_line, email_key, phone_key
 from sheetmill.functions.dates import birth_date, date_reading
 from sheetmill.functions.names import display_name, first_name, last_name
-from sheetmill.functions.text import cell, is_missing_marker, trimmed
+from sheetmill.functions.text import ascii_lower, cell, is_missing_marker, trimmed
 from sheetmill.operators.candidates import (
     CANDIDATE_KEY,
     STORED_COLUMNS,
@@ -27,19 +27,19 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     A name is ``read`` by forms, a ``near_miss`` if it has the same letters as one that is, or
     ``unused``. ``meant`` is the name that forms read.
     """
-    names = Tables(spark, data_dir).rosters.selectExpr(
-        "host_id",
-        "exported_at",
-        """inline(transform(array_distinct(array_compact(header_names)), name -> named_struct(
-            'header_name', name,
-            'is_repeated', size(header_names) - size(array_remove(header_names, name)) > 1)))""",
-    )
-    usage = names.groupBy("host_id", "header_name").agg(
+    headers = Tables(spark, data_dir).rosters.groupBy("host_id", "header_names").agg(
         F.count("*").alias("n_rosters"),
-        F.count_if("is_repeated").alias("n_repeating"),
         F.min("exported_at").alias("first_seen"),
         F.max("exported_at").alias("last_seen"),
     )
+    names = headers.selectExpr("*", "explode(array_distinct(header_names)) AS header_name")
+    is_repeated = "size(header_names) - size(array_remove(header_names, header_name)) > 1"
+    usage = names.where("header_name IS NOT NULL").groupBy("host_id", "header_name").agg(
+        F.sum("n_rosters").alias("n_rosters"),
+        F.expr(f"sum(if({is_repeated}, n_rosters, 0))").alias("n_repeating"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
     name = F.col("header_name")
     alike = F.filter(F.lit(list(HEADER_NAMES.values())), lambda read: _letters(read) == _letters(name))
     return usage.withColumn("meant", F.get(alike, 0)).selectExpr(
@@ -74,9 +74,9 @@ def cell_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
             .when(trimmed(value) != value, padded)
             .otherwise(tidy)
         )
-        return F.struct(kind.alias("kind"), F.length(value).alias("n_chars")).alias(column)
+        return F.struct(kind.alias("kind"), F.length(value).alias("n_chars"))
 
-    candidates = distinct_candidates(tables.roster_rows, *map(measures, columns))
+    candidates = distinct_candidates(tables.roster_rows, **{name: measures(name) for name in columns})
     hosted = candidates.join(tables.rosters.select("roster_id", "host_id"), "roster_id")
     cells = hosted.unpivot("host_id", columns, "column_name", "cell")
     kind = F.col("cell.kind")
@@ -135,7 +135,7 @@ def approx_value_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     lengths = distinct_candidates(
         printed_cells(Tables(spark, data_dir).roster_rows),
-        *(F.length(value).alias(attr) for attr, value in values.items()),
+        **{attr: F.length(value) for attr, value in values.items()},
     )
     histogram = lengths.unpivot([], list(values), "attr", "n_chars").groupBy("attr", "n_chars").count()
     by_attr = Window.partitionBy("attr")
@@ -167,9 +167,7 @@ def frequent_contact_values(
         "phone": phone_key(cell("attendee_phone")),
         "birth_date": birth_date("date_of_birth").cast("string"),
     }
-    candidates = distinct_candidates(
-        Tables(spark, data_dir).roster_rows, *(key.alias(kind) for kind, key in keys.items())
-    )
+    candidates = distinct_candidates(Tables(spark, data_dir).roster_rows, **keys)
     values = candidates.unpivot([], list(keys), "kind", "value").where("value IS NOT NULL")
     counts = values.groupBy("kind", "value").agg(F.count("*").alias("n_estimated"))
     one_row_per_kind = values.groupBy("kind").agg(F.count("*").alias("n_known"))
@@ -182,10 +180,11 @@ def frequent_contact_values(
 
 
 def _letters(name: Column) -> Column:
-    return F.lower(F.regexp_replace(name, "[^A-Za-z]+", ""))
+    return ascii_lower(F.regexp_replace(name, "[^A-Za-z]+", ""))
 
 
 def _date_readings(roster_rows: DataFrame) -> DataFrame:
-    dated = compute_once(printed_cells(roster_rows, "dob_raw"), birth_date=birth_date("dob_raw"))
-    reading = date_reading(F.col("dob_raw"), F.col("birth_date"))
-    return distinct_candidates(dated, "birth_date", reading.alias("reading"))
+    dated = distinct_candidates(
+        roster_rows, written=cell("date_of_birth"), birth_date=birth_date("date_of_birth")
+    )
+    return dated.withColumn("reading", date_reading(F.col("written"), F.col("birth_date")))

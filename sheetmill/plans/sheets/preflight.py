@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from sheetmill.execution import broadcast_if_small, compute_once
 from sheetmill.functions.text import ascii_lower, cell, trimmed
-from sheetmill.operators.candidates import CANDIDATE_KEY, printed_cells, with_attributes
-from sheetmill.operators.layouts import slot_attributes
+from sheetmill.operators.candidates import CANDIDATE_KEY, attribute, printed_cells, with_birth_text
+from sheetmill.operators.layouts import slot_attributes, unserved_slots
 from sheetmill.operators.numbering import roster_totals
-from sheetmill.operators.placement import SHEET_KEY, place, place_printed, place_rows
+from sheetmill.operators.placement import SHEET_KEY, narrow_to, place, place_printed, place_rows
 from sheetmill.operators.requests import all_requests, wanted_forms, with_obstacle
 from sheetmill.operators.sections import number_sections
 from sheetmill.sources.tables import Tables
@@ -42,7 +42,9 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidates_without_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates who would be left off their sheet because its capacity exceeds its layout."""
     tables = Tables(spark, data_dir)
-    placed = place_rows(printed_cells(tables.roster_rows, "name_raw"), all_requests(tables))
+    overfull = broadcast_if_small(unserved_slots(tables).where("n_unserved_slots > 0"))
+    requests = all_requests(tables).join(overfull, "form_id", "left_semi")
+    placed = place_rows(printed_cells(narrow_to(tables.roster_rows, requests), "name_raw"), requests)
     unserved = placed.join(broadcast_if_small(slot_attributes(tables)), _SLOT_KEY, "left_anti")
     return unserved.select("form_id", *CANDIDATE_KEY, "candidate_no", "sheet_no", "slot", "name_raw")
 
@@ -51,8 +53,8 @@ def incomplete_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates to chase before the exam: whose sheet will have blank boxes, and which."""
     tables = Tables(spark, data_dir)
     placed = place_printed(tables.roster_rows, all_requests(tables))
-    printed = with_attributes(placed.join(broadcast_if_small(slot_attributes(tables)), _SLOT_KEY))
-    blank = F.filter("printed", lambda entry: trimmed(F.col("attributes")[entry["attr_no"]]) == "")
+    printed = with_birth_text(placed.join(broadcast_if_small(slot_attributes(tables)), _SLOT_KEY))
+    blank = F.filter("printed", lambda entry: trimmed(attribute(entry["attr_no"])) == "")
     return (
         compute_once(printed, blank_attrs=blank["attr"])
         .selectExpr(
@@ -74,14 +76,15 @@ def province_default_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Most exports hold the province under a misspelt header that no form reads.
     """
     tables = Tables(spark, data_dir)
-    rows = tables.roster_rows.select(
+    slots = broadcast_if_small(slot_attributes(tables).where("array_contains(printed.attr, 'prov')"))
+    requests = all_requests(tables).where("NOT has_province").join(slots, "form_id", "left_semi")
+    rows = narrow_to(tables.roster_rows, requests).select(
         *CANDIDATE_KEY, trimmed(cell("state_provicne")).alias("stated_province")
     )
-    defaulted = place_rows(rows, all_requests(tables).where("NOT has_province"))
-    slots = slot_attributes(tables).where("array_contains(printed.attr, 'prov')")
     return (
-        defaulted.where(~ascii_lower("stated_province").isin("", *DEFAULT_PROVINCE_NAMES))
-        .join(broadcast_if_small(slots), _SLOT_KEY, "left_semi")
+        place_rows(rows, requests)
+        .where(~ascii_lower("stated_province").isin("", *DEFAULT_PROVINCE_NAMES))
+        .join(slots, _SLOT_KEY, "left_semi")
         .select("form_id", *CANDIDATE_KEY, "sheet_no", "slot", "stated_province")
     )
 

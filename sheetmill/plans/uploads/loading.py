@@ -1,18 +1,21 @@
 """Checking, loading and comparing uploaded CSV rosters.
 
-Each job reads the table ``roster_files``, or with ``csv_dir`` the CSV files in that folder.
+Uploads are the rows of ``roster_files``, or with ``csv_dir`` the CSV files in that folder.
 """
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmill import storage
 from sheetmill.execution import materialize, run_together
 from sheetmill.functions import csv_text
 from sheetmill.operators.versions import comparison_roles, version_pairs
 from sheetmill.sinks.tables import Output
-from sheetmill.sources.tables import Tables
+from sheetmill.sources.exports import as_roster_rows, scan_export
+from sheetmill.sources.tables import SCHEMAS, Tables, table_path
 from sheetmill.sources.uploads import (
     HEADER_NAMES,
     inspect_uploads,
@@ -70,6 +73,34 @@ def ingest_roster_files(
     return candidates.read()
 
 
+def load_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_file: str,
+    roster_id: int,
+    host_id: int,
+    form_ids: str,
+    has_line_breaks: bool = False,
+) -> DataFrame:
+    """Add one CSV export of any size to the tables ``roster_rows`` and ``rosters``.
+
+    ``form_ids`` are the forms wanted, joined by commas. The roster is listed only once its rows
+    are stored, and an id that already has rows is refused. Returns the new row of ``rosters``.
+    """
+    records = scan_export(spark, csv_file, has_line_breaks)
+    tables = Tables(spark, data_dir)
+    for name in ("rosters", "roster_rows"):
+        is_stored = storage.exists(spark, table_path(data_dir, name))
+        if is_stored and not tables.read(name).where(F.col("roster_id") == roster_id).isEmpty():
+            raise ValueError(f"{name} already holds roster {roster_id}")
+    row = (roster_id, host_id, form_ids.split(","), records.columns, datetime.now(UTC))
+    listing = spark.createDataFrame([row], SCHEMAS["rosters"]).coalesce(1)
+    as_roster_rows(records, roster_id).write.parquet(table_path(data_dir, "roster_rows"), "append")
+    listing.write.parquet(table_path(data_dir, "rosters"), "append")
+    return listing
+
+
 def reupload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each re-uploaded roster with its previous valid version.
 

@@ -10,7 +10,7 @@ from sheetmill.rendering.blank import OpenBlank, Options
 from sheetmill.rendering.files import Folder
 
 # The columns that ``render_batches`` consumes, and those it adds in their place.
-TEMPLATE_COLUMNS = ["template_content", "template_boxes"]
+TEMPLATE_COLUMNS = ["template_content", "template_nodes"]
 RENDERED = pa.schema(
     {"content": pa.binary(), "n_filled": pa.int64(), "n_chars": pa.int64(), "error": pa.string()}
 )
@@ -29,29 +29,29 @@ def render_batches(
     folder = folder_uri and Folder(folder_uri)
 
     @lru_cache(_OPEN_BLANKS)
-    def prepared(content: bytes, boxes: str, options: Options):
+    def prepared(content: bytes, nodes: str, options: Options):
         first_page = 2 if options.drop_front_page else 1
-        kept = (box for box in json.loads(boxes) if box["page_no"] >= first_page)
-        box_names = {box["node_no"]: box["field_name"] for box in kept}
+        names, pages = json.loads(nodes).values()
+        box_names = {no: names[no] for no, page in enumerate(pages) if page and page >= first_page}
         return open_blank(content, box_names, options), list(box_names.values())
 
-    def render(content: bytes | None, boxes: str, options: Options, values: dict) -> dict:
+    def render(content: bytes | None, nodes: str, options: Options, values: dict) -> dict:
         if content is None:
             return {}
         try:
-            blank, box_names = prepared(content, boxes, options)
+            blank, box_names = prepared(content, nodes, options)
             document = blank.fill(values)
-        except (ValueError, TypeError, LookupError) as error:
+        except Exception as error:
             return {"error": repr(error)}
         shown = [values[name] for name in box_names if name in values]
         return {"content": document, "n_filled": len(shown), "n_chars": sum(map(len, shown))}
 
     for batch in batches:
-        contents, boxes, *flags = (
+        contents, nodes, *flags = (
             _to_list(batch[name])
             for name in (*TEMPLATE_COLUMNS, "is_continuation", "need_appearances", "keep_layers")
         )
-        results = list(map(render, contents, boxes, map(Options, *flags), _maps(batch["fields"])))
+        results = list(map(render, contents, nodes, map(Options, *flags), _maps(batch["fields"])))
         if folder:
             for path, result in zip(_to_list(batch["path"]), results):
                 if "content" in result:

@@ -5,6 +5,8 @@ has a ``name`` and the position of its ``parent``. Its full name joins the names
 with dots. A node with a full name is a box if it stands on a page, and otherwise a group.
 """
 
+from functools import cache, partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,21 +69,8 @@ def decode_templates(templates: DataFrame) -> DataFrame:
            AS n_hidden_layers""",
         "coalesce(if(is_readable, parsed.template.nodes, NULL), array()) AS stored",
     )
-    stored, states = F.col("stored"), F.col("states")
-    full_names = node_paths(
-        stored["parent"], states, stored["name"], lambda upper, lower: F.concat_ws(".", upper, lower)
-    )
-    page_numbers = """zip_with(stored.page, states, (page, state) ->
-        if(state = 'rooted' AND page >= 1 AND page <= n_pages, page, NULL))"""
-    nodes = F.arrays_zip(
-        F.expr("transform(states, (state, no) -> no)").alias("node_no"),
-        states.alias("state"),
-        full_names.alias("field_name"),
-        F.expr(page_numbers).alias("page_no"),
-        *(stored[part].alias(part) for part in ("parent", "type", "rect", "max_len", "tip", "value")),
-    )
-    walked = decoded.withColumn("states", node_states(stored["parent"]))
-    return walked.withColumn("nodes", nodes).drop("stored", "states")
+    states, nodes = _walk_stored_nodes()
+    return decoded.select("*", states).select(F.expr("* EXCEPT (stored, states)"), nodes)
 
 
 def decode_collection(templates: DataFrame) -> DataFrame:
@@ -135,3 +124,20 @@ def form_nodes(templates_of_forms: DataFrame) -> DataFrame:
 def form_boxes(templates_of_forms: DataFrame) -> DataFrame:
     """One row per form and box of its template."""
     return form_nodes(templates_of_forms).where("page_no IS NOT NULL")
+
+
+@cache
+def _walk_stored_nodes() -> tuple[Column, Column]:
+    """``states`` from the ``stored`` nodes, and then ``nodes`` from both."""
+    stored, states = F.col("stored"), F.col("states")
+    full_names = node_paths(stored["parent"], states, stored["name"], partial(F.concat_ws, "."))
+    page_numbers = """zip_with(stored.page, states, (page, state) ->
+        if(state = 'rooted' AND page >= 1 AND page <= n_pages, page, NULL))"""
+    nodes = F.arrays_zip(
+        F.expr("transform(states, (state, no) -> no)").alias("node_no"),
+        states.alias("state"),
+        full_names.alias("field_name"),
+        F.expr(page_numbers).alias("page_no"),
+        *(stored[key].alias(key) for key in ("parent", "type", "rect", "max_len", "tip", "value")),
+    )
+    return node_states(stored["parent"]).alias("states"), nodes.alias("nodes")

@@ -3,24 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import compute_once, spread
+from sheetmill.execution import broadcast_if_small, compute_once, distribute, spread
 from sheetmill.functions import csv_text
 from sheetmill.functions.text import cell
-from sheetmill.operators.candidates import with_default_province
+from sheetmill.operators.candidates import STORED_COLUMNS, with_default_province
+from sheetmill.sources.exports import EXPORT_HEADER
 from sheetmill.sources.folders import read_folder
 from sheetmill.sources.tables import Tables
 
-# The header name under which an export holds each cell that forms print.
-HEADER_NAMES = {
-    "name_raw": "AttendeeName",
-    "dob_raw": "DateOfBirth",
-    "street": "Street",
-    "city": "City",
-    "prov": "Province",
-    "postal": "PostalCode",
-    "email": "E-mail",
-    "phone": "AttendeePhone",
-}
+HEADER_NAMES = {name: EXPORT_HEADER[stored] for name, stored in STORED_COLUMNS.items()}
+RECORDS_PER_CHUNK = 1024
 VERSION_ORDER = ("uploaded_at", "file_id")
 
 
@@ -95,39 +87,42 @@ def newest_valid(verdicts: DataFrame) -> DataFrame:
 
 def with_content(chosen: DataFrame, uploads: DataFrame) -> DataFrame:
     """Fetch the ``content`` of the uploads that ``chosen`` names by ``file_id``."""
-    return spread(uploads.select("file_id", "content"), "file_id").join(chosen, "file_id")
+    contents = spread(uploads.select("file_id", "content"), "file_id")
+    return contents.join(broadcast_if_small(chosen), "file_id")
 
 
 def upload_candidates(valid: DataFrame) -> DataFrame:
     """One row per record in the ``content`` of valid uploads, with the upload's other columns.
 
-    Adds the printed cells, ``candidate_no`` and ``roster_total``. A record's number is its place
-    in the file, so numbering needs no shuffle.
+    Adds the printed cells, ``candidate_no`` and ``roster_total``. A record's number is its place in
+    the file, so it needs no ranking. The task that holds an upload only finds where its records
+    end; they are dealt out in chunks for all further work, so a large upload holds up no task.
     """
     kept = [column for column in valid.columns if column != "content"]
-    places = {
-        column: F.array_position("header", name).cast("int") - 1
-        for column, name in HEADER_NAMES.items()
-    }
-    files = compute_once(_opened(valid), records=_records()).select(
+    places = {column: f"{column}_at" for column in HEADER_NAMES}
+    files = compute_once(_opened(valid), records=_records()).selectExpr(
         *kept,
         "records",
-        F.size("records").cast("bigint").alias("roster_total"),
-        (places["prov"] >= 0).alias("has_province"),
-        *(place.alias(f"{column}_at") for column, place in places.items()),
+        "bigint(size(records)) AS roster_total",
+        *(
+            f"int(array_position(header, '{name}')) - 1 AS {places[column]}"
+            for column, name in HEADER_NAMES.items()
+        ),
     )
-    records = files.select("*", F.posexplode("records").alias("place", "record")).withColumns(
-        {
-            "candidate_no": (F.col("place") + 1).cast("bigint"),
-            "values": csv_text.raw_values(F.col("record")),
-        }
+    chunks = files.selectExpr(
+        "*", f"explode(sequence(0, size(records), {RECORDS_PER_CHUNK})) AS n_before"
+    ).withColumn("records", F.slice("records", F.col("n_before") + 1, RECORDS_PER_CHUNK))
+    records = (
+        distribute(chunks, "file_id", "n_before")
+        .selectExpr("*", "posexplode(records) AS (place, record)")
+        .withColumn("values", csv_text.raw_values(F.col("record")))
     )
     stored = records.select(
         *kept,
-        "candidate_no",
+        F.expr("bigint(n_before) + place + 1 AS candidate_no"),
         "roster_total",
-        "has_province",
-        *(csv_text.unquoted(F.get("values", f"{column}_at")).alias(column) for column in places),
+        (F.col(places["prov"]) >= 0).alias("has_province"),
+        *(csv_text.unquoted(F.get("values", at)).alias(column) for column, at in places.items()),
     )
     return with_default_province(stored.withColumns({column: cell(column) for column in places}))
 

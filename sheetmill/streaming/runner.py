@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.execution import join_skewed
+from sheetmill.execution import cached, join_skewed
 from sheetmill.sinks.tables import Output, Table
 
 MAX_BATCH_BYTES = 256 << 30
@@ -28,11 +28,8 @@ def run_stream(
     """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             apply_batch(batch)
-        finally:
-            batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     if every_seconds is None:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import materialize
+from sheetmill.execution import cached
 from sheetmill.operators.fields import field_values
 from sheetmill.operators.upload_requests import place_uploads, ready_uploads
-from sheetmill.sinks.tables import Output
+from sheetmill.sinks.tables import Output, Table
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.uploads import VERSION_ORDER, newest_valid, quarantined, upload_verdicts
 from sheetmill.streaming.runner import MAX_BATCH_BYTES, run_stream
@@ -33,24 +33,25 @@ def stream_uploads_to_sheets(
     versions = output.table("versions", key=["file_path"])
     quarantine = output.table("quarantine", key=["file_id"])
 
-    def apply_batch(uploads: DataFrame) -> None:
-        verdicts = materialize(upload_verdicts(uploads).drop("n_records"))
-        newest = newest_valid(verdicts)
-        if versions.exists():
-            newest = _not_superseded(newest, versions.read())
+    def fill(newest: DataFrame, uploads: DataFrame) -> None:
         filled = field_values(place_uploads(ready_uploads(newest, tables), uploads), tables)
-        values.upsert(
-            filled.select("file_path", "sheet_no", "field_name", "file_id", "form_id", "value"),
-            clear=newest,
-        )
+        rows = filled.select("file_path", "sheet_no", "field_name", "file_id", "form_id", "value")
+        values.upsert(rows, clear=newest)
         versions.upsert(newest)
-        quarantine.upsert(quarantined(verdicts))
+
+    def apply_batch(uploads: DataFrame) -> None:
+        with cached(upload_verdicts(uploads).drop("n_records")) as verdicts:
+            quarantine.upsert(quarantined(verdicts))
+            fill(_not_superseded(newest_valid(verdicts), versions), uploads)
 
     run_stream(tables.stream("roster_files", MAX_BATCH_BYTES), apply_batch, output, every_seconds)
     return values.read_or_empty(VALUES_SCHEMA)
 
 
-def _not_superseded(newest: DataFrame, stored: DataFrame) -> DataFrame:
+def _not_superseded(newest: DataFrame, versions: Table) -> DataFrame:
+    if not versions.exists():
+        return newest
     version = F.struct(*VERSION_ORDER)
-    compared = newest.join(stored.select("file_path", version.alias("stored")), "file_path", "left")
-    return compared.where(F.col("stored").isNull() | (version >= F.col("stored"))).drop("stored")
+    stored = versions.read().select("file_path", version.alias("stored"))
+    compared = newest.join(stored, "file_path", "left")
+    return compared.where(F.isnull("stored") | (version >= F.col("stored"))).drop("stored")

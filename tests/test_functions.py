@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetmill.functions.contacts import address_line, email_key, phone_key, postal_key
-from sheetmill.functions.dates import birth_date, date_pieces, date_reading
+from sheetmill.functions.dates import birth_date, date_pieces, date_reading, iso_text
 from sheetmill.functions.names import display_name, first_name, last_name, name_key
 from sheetmill.functions.paths import path_segment
 from sheetmill.functions.text import MISSING_MARKERS, cell, single_spaced, trimmed
@@ -121,7 +121,7 @@ def test_birth_dates_agree_with_trying_each_spelling(apply):
 
 def test_date_pieces_are_padded_or_blank(apply):
     dates = [date(2007, 6, 3), date(9, 1, 1), None]
-    assert apply(lambda x: F.array(*date_pieces(x).values()), dates, pa.date32()) == [
+    assert apply(lambda x: F.array(*date_pieces(iso_text(x)).values()), dates, pa.date32()) == [
         ["03", "06", "2007", "07", "07/06/03"],
         ["01", "01", "0009", "09", "09/01/01"],
         [""] * 5,
