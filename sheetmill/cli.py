@@ -54,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         if "output_dir" not in parameters:
             command.add_argument(
-                "--output-dir", dest="report_dir", help="store the result here instead of showing it"
+                "--output-dir", dest="report_dir", help="store the result instead of showing it"
             )
         command.add_argument("--master", help="where to run, if spark-submit does not say")
     return parser

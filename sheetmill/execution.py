@@ -12,6 +12,7 @@ from sheetmill import storage
 
 BROADCAST_LIMIT_BYTES = 10 << 20
 MIN_SPLIT_BYTES = 4 << 20
+MAX_SALTS = 256
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -50,6 +51,20 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+def join_bulky(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str]) -> DataFrame:
+    """Join rows to a lookup of few keys but large values, such as the forms' templates.
+
+    If it is too large to broadcast, a plain join would leave only one task per key. So each key's
+    rows are salted by the columns ``salt_by``, and the lookup is copied for every salt.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key)
+    n_salts = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SALTS)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*salt_by), n_salts).cast("int"))
+    return salted.join(copies.hint("shuffle_hash"), [key, "salt"]).drop("salt")
+
+
 def join_skewed(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -32,7 +32,10 @@ def birth_date(written: Column | str, spellings: Sequence[str] = SPELLINGS) -> C
     """
     text = trimmed(written)
     return F.coalesce(
-        *(F.when(text.rlike(_shape(spelling)), F.try_to_date(text, spelling)) for spelling in spellings)
+        *(
+            F.when(text.rlike(_shape(spelling)), F.try_to_date(text, spelling))
+            for spelling in spellings
+        )
     )
 
 

@@ -39,6 +39,11 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_blank(text: Column) -> Column:
+    """Whether ``text`` is empty or only white space."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+
+
 def single_spaced(text: Column | str) -> Column:
     """``text`` trimmed, with each run of white space inside it made one plain space."""
     return F.trim(F.regexp_replace(text, r"[\p{IsWhite_Space}\x1c-\x1f]+", " "))

@@ -1,4 +1,4 @@
-"""All jobs by name. A job is a public function whose first arguments are a session and a data folder."""
+"""All jobs by name: the public functions that take a session and a data folder."""
 
 import inspect
 from collections.abc import Callable

@@ -53,7 +53,9 @@ def score_templates(
 ) -> DataFrame:
     """Label the boxes of templates with the model that ``learn_box_attributes`` stored."""
     items = describe_boxes(read_templates(Tables(spark, data_dir), template_dir))
-    return predict(load_model(Output(spark, model_dir)), items.select(*BOX_KEY, "field_name", "clues"))
+    return predict(
+        load_model(Output(spark, model_dir)), items.select(*BOX_KEY, "field_name", "clues")
+    )
 
 
 def labelled_boxes(templates: DataFrame, field_labels: DataFrame) -> DataFrame:

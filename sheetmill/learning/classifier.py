@@ -58,7 +58,7 @@ def train(examples: DataFrame) -> PipelineModel | None:
 
 
 def predict(model: PipelineModel | None, items: DataFrame) -> DataFrame:
-    """Exchange ``clues`` for the ``predicted`` label and its ``confidence``; null without a model."""
+    """Exchange ``clues`` for a ``predicted`` label and ``confidence``; null without a model."""
     kept = [column for column in items.columns if column != "clues"]
     if model is None:
         return items.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
@@ -106,4 +106,6 @@ def _store(model: PipelineModel | None, output: Output) -> None:
     if model is not None:
         path = f"models/{uuid.uuid4().hex}"
         model.save(output.path(path))
-        output.publish(model=output.spark.range(1, numPartitions=1).select(F.lit(path).alias("path")))
+        output.publish(
+            model=output.spark.range(1, numPartitions=1).select(F.lit(path).alias("path"))
+        )

@@ -52,8 +52,8 @@ def draft_layouts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def layouts_from_boxes(boxes: DataFrame) -> DataFrame:
-    """One draft per template, from described boxes with a ``predicted`` label and ``confidence``."""
-    entries = boxes.where("predicted NOT IN ('host', 'other')").withColumnRenamed("predicted", "attr")
+    """A draft per template, from described boxes with ``predicted`` and ``confidence``."""
+    entries = boxes.withColumnRenamed("predicted", "attr").where("attr NOT IN ('host', 'other')")
     explained = _with_stems(_with_affixes(_with_slots(entries.repartition("template_id"))))
     layouts = explained.groupBy("template_id").agg(
         F.max("slot").alias("capacity"),
@@ -86,7 +86,7 @@ def layouts_from_boxes(boxes: DataFrame) -> DataFrame:
 
 
 def as_form_tables(drafts: DataFrame) -> dict[str, DataFrame]:
-    """Approved drafts as rows for the four form tables, each under the id ``draft_<template id>``."""
+    """Approved drafts as rows for the four form tables, with ids ``draft_<template id>``."""
     named = drafts.withColumn("form_id", F.format_string("draft_%d", "template_id"))
     forms = named.selectExpr(
         "form_id",
@@ -106,7 +106,9 @@ def as_form_tables(drafts: DataFrame) -> dict[str, DataFrame]:
         "forms": forms,
         "form_stems": named.select("form_id", F.inline("stems")),
         "field_overrides": named.select("form_id", F.inline("overrides")),
-        "host_fields": hosts.groupBy("form_id", "field_name").agg(F.min("host_key").alias("host_key")),
+        "host_fields": hosts.groupBy("form_id", "field_name").agg(
+            F.min("host_key").alias("host_key")
+        ),
     }
 
 
@@ -124,7 +126,10 @@ def _with_slots(entries: DataFrame) -> DataFrame:
         "opens_line AND 2 * size(array_intersect(line_attrs, first_attrs)) > size(first_attrs)"
     )
     return lined.withColumns(
-        {"slot": F.count_if(opens_slot).over(reading).cast("int"), "place": F.row_number().over(reading)}
+        {
+            "slot": F.count_if(opens_slot).over(reading).cast("int"),
+            "place": F.row_number().over(reading),
+        }
     )
 
 
@@ -143,7 +148,10 @@ def _with_affixes(entries: DataFrame) -> DataFrame:
         return F.expr(f"if(neighbour != field_name, {end}(field_name, {n_alike}), NULL)")
 
     votes = paired.withColumns(
-        {"prefix": F.regexp_replace(shared("left"), "[ ._]+$", ""), "suffix": F.ltrim(shared("right"))}
+        {
+            "prefix": F.regexp_replace(shared("left"), "[ ._]+$", ""),
+            "suffix": F.ltrim(shared("right")),
+        }
     )
 
     def winner(affix: str) -> Column:

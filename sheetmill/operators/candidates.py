@@ -3,7 +3,7 @@
 A candidate is one line of one roster. Rows with the same roster and line are exact repeats.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,8 @@ STORED_COLUMNS = {
     "email": "email",
     "phone": "attendee_phone",
 }
+# Those that every export should have and fill; the province has a default.
+PERSONAL_COLUMNS = [stored for name, stored in STORED_COLUMNS.items() if name != "prov"]
 
 # What a layout can print. It may declare more, such as "apt", which is then never written.
 ATTRIBUTES = (
@@ -40,20 +42,26 @@ ATTRIBUTE_SOURCES = (
 )
 
 
+def keyed(rows: DataFrame) -> DataFrame:
+    """Tell Spark that the candidate key is never null.
+
+    Joins would otherwise add such filters to only one use of a result, after which Spark no longer
+    sees that all its uses can share one shuffle.
+    """
+    return rows.where("roster_id IS NOT NULL AND line_no IS NOT NULL")
+
+
 def distinct_candidates(roster_rows: DataFrame, **columns: Column) -> DataFrame:
     """One row per candidate, with its key and only ``columns``, to keep the shuffle narrow."""
-    # Saying that the key is never null keeps joins from adding such filters to only one use of the
-    # result, after which Spark would not see that all uses can share one shuffle.
-    keyed = roster_rows.where("roster_id IS NOT NULL AND line_no IS NOT NULL")
     wanted = F.struct(*(column.alias(name) for name, column in columns.items()))
-    computed = compute_once(spread(keyed, *CANDIDATE_KEY), wanted=wanted)
+    computed = compute_once(spread(keyed(roster_rows), *CANDIDATE_KEY), wanted=wanted)
     return computed.select(*CANDIDATE_KEY, "wanted.*").distinct()
 
 
-def printed_cells(roster_rows: DataFrame, *names: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Each row's key, the named cells (all if none is named), and the columns in ``keep``."""
+def printed_cells(roster_rows: DataFrame, *names: str) -> DataFrame:
+    """Each row's key and the named cells; all printed cells if none is named."""
     cells = (cell(STORED_COLUMNS[name]).alias(name) for name in names or STORED_COLUMNS)
-    return roster_rows.select(*CANDIDATE_KEY, *cells, *keep)
+    return roster_rows.select(*CANDIDATE_KEY, *cells)
 
 
 def with_default_province(candidates: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def with_default_province(candidates: DataFrame) -> DataFrame:
 
 
 def with_birth_text(candidates: DataFrame) -> DataFrame:
-    """Add ``born``, which ``attribute`` needs, so that the date is parsed once for all its pieces."""
+    """Add ``born``, from which ``attribute`` cuts all date pieces without parsing again."""
     return candidates.withColumn("born", _birth_text())
 
 
@@ -81,7 +89,9 @@ def attribute(attr_no: Column, source: Callable[[str], Column] = F.col) -> Colum
         "number": source("candidate_no").cast("string"),
         **date_pieces(source("born")),
     }
-    return F.elt(attr_no, *(derived[attr] if attr in derived else source(attr) for attr in ATTRIBUTES))
+    return F.elt(
+        attr_no, *(derived[attr] if attr in derived else source(attr) for attr in ATTRIBUTES)
+    )
 
 
 def attribute_no(attr: str) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from sheetmill import storage
-from sheetmill.execution import broadcast_if_small
+from sheetmill.execution import join_bulky
 from sheetmill.functions.paths import path_segment, relative_path
+from sheetmill.operators.placement import SHEET_KEY
 from sheetmill.rendering.batches import RENDERED, TEMPLATE_COLUMNS, fetch_batches, render_batches
 from sheetmill.rendering.blank import OpenBlank
 from sheetmill.rendering.formats import same_as_template
@@ -53,7 +54,7 @@ def render_sheets(
     ``missing_template``, ``corrupt_template`` or ``failed``; the measures are null unless written.
     """
     blanks = templates_of_forms.withColumns(template_columns()).drop("nodes", "content")
-    rendered = fill_blanks(sheets.join(broadcast_if_small(blanks), "form_id"), folder, open_blank)
+    rendered = fill_blanks(join_bulky(sheets, blanks, "form_id", SHEET_KEY), folder, open_blank)
     status = """CASE WHEN template_status != 'readable' THEN template_status || '_template'
                      WHEN error IS NULL THEN 'written' ELSE 'failed' END"""
     measures = {
@@ -69,7 +70,7 @@ def render_sheets(
 def fill_blanks(
     jobs: DataFrame, folder: str | None = None, open_blank: OpenBlank = same_as_template
 ) -> DataFrame:
-    """Run the renderer on rows that bring their own ``template_columns``, options and ``fields``."""
+    """Render rows that bring their own ``template_columns``, options and ``fields``."""
     uri = folder and storage.to_uri(jobs.sparkSession, folder)
     schema = StructType([*jobs.drop(*TEMPLATE_COLUMNS).schema, *from_arrow_schema(RENDERED)])
     return jobs.mapInArrow(partial(render_batches, open_blank=open_blank, folder_uri=uri), schema)

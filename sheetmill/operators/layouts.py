@@ -51,8 +51,8 @@ def unserved_slots(settings: FormSettings) -> DataFrame:
     forms = settings.forms.join(served, "form_id", "left").selectExpr(
         "form_id",
         "bigint(next_first_slot) + next_capacity - 1 AS next_last_slot",
-        "greatest(next_last_slot - greatest(first_capacity, next_first_slot - 1), 0) AS n_only_later",
-        "first_capacity + n_only_later AS n_in_use",
+        "next_last_slot - greatest(first_capacity, next_first_slot - 1) AS n_only_later",
+        "first_capacity + greatest(n_only_later, 0) AS n_in_use",
         """filter(coalesce(served, array()), slot -> slot <= first_capacity
                OR (slot >= next_first_slot AND slot <= next_last_slot)) AS served_in_use""",
     )

@@ -25,7 +25,9 @@ def count_lines() -> Column:
 
 def earlier_blocks() -> WindowSpec:
     """The blocks of the same roster before the current one."""
-    return Window.partitionBy("roster_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy("roster_id").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
 
 
 def sum_of_earlier_blocks(count: Column | str) -> Column:

@@ -43,7 +43,8 @@ def describe_sheets(rows: DataFrame) -> DataFrame:
         "drop_front_page AND sheet_no > 1 AS is_continuation",
         "CASE WHEN is_continuation THEN 'Continuation' WHEN drop_front_page THEN 'Master'"
         " ELSE 'Sheet' END AS sheet_kind",
-        "replace(replace(file_pattern, '{n}', string(sheet_no)), '{kind}', sheet_kind) AS file_name",
+        "replace(replace(file_pattern, '{n}', string(sheet_no)), '{kind}', sheet_kind)"
+        " AS file_name",
     )
 
 

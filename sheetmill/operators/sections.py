@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.text import trimmed
+from sheetmill.operators.candidates import CANDIDATE_KEY, keyed
 from sheetmill.operators.numbering import (
     BLOCK_KEY,
     earlier_blocks,
@@ -21,12 +22,12 @@ from sheetmill.operators.numbering import (
 def number_sections(
     roster_rows: DataFrame, *columns: Column | str, per_roster: DataFrame | None = None
 ) -> DataFrame:
-    """One row per candidate with ``columns``, ``section_no``, ``candidate_no`` and ``roster_total``.
+    """Like ``number_candidates`` for the given ``columns``, and also with a ``section_no``.
 
     ``per_roster`` is joined by ``roster_id``, to the blocks' summaries rather than to the lines.
     """
     counter = F.regexp_extract(trimmed("service_row_number"), r"\A[0-9]{1,9}\z", 0).try_cast("int")
-    rows = roster_rows.select("roster_id", "line_no", counter.alias("counter"), *columns)
+    rows = keyed(roster_rows).select(*CANDIDATE_KEY, counter.alias("counter"), *columns)
 
     in_block = Window.partitionBy(*BLOCK_KEY).orderBy("place")
     earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
@@ -41,7 +42,9 @@ def number_sections(
     numbered = lines.join(carried.hint("shuffle_hash"), BLOCK_KEY).withColumns(
         {
             "candidate_no": F.expr("n_before + place + 1"),
-            "section_no": F.expr("1 + restarts_before + n_restarts + if(place >= restart_at, 1, 0)"),
+            "section_no": F.expr(
+                "1 + restarts_before + n_restarts + if(place >= restart_at, 1, 0)"
+            ),
         }
     )
     return numbered.drop(

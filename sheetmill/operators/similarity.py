@@ -33,7 +33,7 @@ def near_matches(left: DataFrame, right: DataFrame, group: Sequence[str]) -> Dat
 
 
 def near_pairs(texts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Like ``near_matches`` of a table with itself, giving each pair once, the smaller text left."""
+    """The ``near_matches`` within one table: each pair once, with the smaller text left."""
     pairs = _join(texts, texts, group, range(MAX_EDITS + 1), F.expr("left.text != right.text"))
     return pairs.selectExpr(
         *group, "least(left, right) AS left", "greatest(left, right) AS right", "distance"
@@ -55,9 +55,9 @@ def _join(
     partners = probes.join(index, ["signature", *group])
     if condition is not None:
         partners = partners.where(condition)
-    distance = F.levenshtein("left.text", "right.text")
+    distance = F.levenshtein("left.text", "right.text", MAX_EDITS)
     measured = partners.select(*group, "left", "right", distance.alias("distance"))
-    return measured.where(F.col("distance") <= MAX_EDITS)
+    return measured.where("distance >= 0")
 
 
 def _signatures(

@@ -16,7 +16,7 @@ from sheetmill.rendering.formats import always_pdf, same_as_template
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.templates import form_templates, read_templates
-from sheetmill.sources.uploads import is_valid, quarantined, read_upload_folder, upload_verdicts
+from sheetmill.sources.uploads import is_valid, quarantined, upload_verdicts, uploads_to_fill
 
 
 def fill_form(
@@ -50,10 +50,8 @@ def fill_form(
         wanted = wanted_forms(tables.rosters).where(F.col("form_id") == form_id)
         placed = place_printed(narrow_to(tables.roster_rows, wanted), ready_requests(tables))
         roster_name = F.col("roster_id").cast("string")
-    elif host_id is None:
-        raise ValueError("CSV files don't say who runs the class; pass host_id with csv_dir")
     else:
-        uploads = read_upload_folder(spark, csv_dir, form_id, host_id)
+        uploads = uploads_to_fill(tables, csv_dir, form_id, host_id)
         verdicts = materialize(upload_verdicts(uploads))
         reports["quarantine"] = quarantined(verdicts)
         wanted = verdicts.where(is_valid())

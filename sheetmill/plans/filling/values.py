@@ -104,7 +104,9 @@ def merge_late_rows(
         .groupBy(*SHEET_KEY)
         .agg(F.count_if(is_late).alias("n_late"))
     )
-    changes = _changed_sheets(narrow_to(stored.read(), affected), _sheet_values(rows, requests, tables))
+    changes = _changed_sheets(
+        narrow_to(stored.read(), affected), _sheet_values(rows, requests, tables)
+    )
     output.publish(reprints=changes.join(late_counts, SHEET_KEY))
     reprints = output.read("reprints")
     if not reprints.isEmpty():
@@ -117,11 +119,12 @@ def _sheet_values(roster_rows: DataFrame, requests: DataFrame, tables: Tables) -
 
 
 def _changed_sheets(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The sheets of ``after`` that are new or differ, compared sheet by sheet, not value by value."""
+    """The sheets of ``after`` that are new or differ. Whole sheets are joined, not values."""
     old = before.withColumnRenamed("fields", "old_fields").hint("merge")
     outcomes = """map_values(map_zip_with(
         map_from_entries(coalesce(old_fields, array())), map_from_entries(fields),
-        (name, old, new) -> CASE WHEN old IS NULL THEN 'added' WHEN old != new THEN 'changed' END))"""
+        (name, old, new) ->
+            CASE WHEN old IS NULL THEN 'added' WHEN old != new THEN 'changed' END))"""
     compared = after.join(old, SHEET_KEY, "left")
     return compute_once(compared, outcomes=F.array_compact(F.expr(outcomes))).selectExpr(
         *SHEET_KEY,

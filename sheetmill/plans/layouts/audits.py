@@ -1,12 +1,13 @@
 """What becomes of the values that layouts write: overwritten, unseen, cut off or changed.
 
-Each audit first narrows the write plan to the fields in question, so that only their values are
-ever produced.
+Where an audit is about certain fields, it narrows the write plan to them first, so that no other
+value is ever produced.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetmill.execution import broadcast_if_small
 from sheetmill.operators.fields import field_values, field_writes
 from sheetmill.operators.layouts import write_plan
 from sheetmill.operators.placement import SHEET_KEY, narrow_to, place_printed, with_totals
@@ -24,7 +25,7 @@ def field_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     contested = write_plan(tables).where("write_no > 1 OR replaced_at IS NOT NULL")
-    requests = ready_requests(tables).join(contested, "form_id", "left_semi")
+    requests = ready_requests(tables).join(broadcast_if_small(contested), "form_id", "left_semi")
     placed = place_printed(narrow_to(tables.roster_rows, requests), requests)
     write = F.expr("struct(write_no, value, if(attr_no IS NULL, NULL, slot) AS slot)")
     fields = (
@@ -60,7 +61,9 @@ def unmatched_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     readable = templates.where("template_status = 'readable'").select("form_id")
     doubtful = (
         write_plan(tables)
-        .join(tables.forms.select("form_id", "drop_front_page").join(readable, "form_id"), "form_id")
+        .join(
+            tables.forms.select("form_id", "drop_front_page").join(readable, "form_id"), "form_id"
+        )
         .join(names, _FIELD_KEY, "left")
         .withColumn("reason", F.expr(reason))
         .where("reason != 'dropped_page' OR (reason = 'dropped_page' AND drop_front_page)")
@@ -78,8 +81,9 @@ def unmatched_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def overflowing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that are too long for their box, with the text that would be cut off."""
     tables = Tables(spark, data_dir)
-    limited = form_boxes(form_templates(tables.forms, tables.templates)).where("max_len IS NOT NULL")
-    values = field_values(_place_ready(tables), tables, write_plan(tables).join(limited, _FIELD_KEY))
+    boxes = form_boxes(form_templates(tables.forms, tables.templates))
+    limited = write_plan(tables).join(boxes.where("max_len IS NOT NULL"), _FIELD_KEY)
+    values = field_values(_place_ready(tables), tables, limited)
     shown = values.where("page_no > 1 OR NOT is_continuation")
     return shown.where("length(value) > max_len").selectExpr(
         *SHEET_KEY,

@@ -1,19 +1,4 @@
-WITH RECURSIVE trios AS (
-    SELECT [roster_id, line_no] AS candidate, unnest([
-        ['a', name_key, birth_date::VARCHAR, email_key], ['b', name_key, birth_date::VARCHAR, phone_key],
-        ['c', name_key, email_key, phone_key], ['d', birth_date::VARCHAR, email_key, phone_key]]) AS trio
-    FROM loaded_people
-),
-links AS (
-    SELECT DISTINCT a.candidate, b.candidate AS partner
-    FROM trios a JOIN trios b USING (trio) WHERE list_count(trio) = 4
-),
-reach AS (
-    SELECT roster_id, line_no, [roster_id, line_no] AS candidate FROM loaded_people
-    UNION
-    SELECT roster_id, line_no, partner FROM reach JOIN links USING (candidate)
-)
 SELECT roster_id, line_no, person[1] AS person_roster_id, person[2] AS person_line_no,
     count(*) OVER (PARTITION BY person) AS n_candidates,
     count(DISTINCT roster_id) OVER (PARTITION BY person) AS n_rosters
-FROM (SELECT roster_id, line_no, min(candidate) AS person FROM reach GROUP BY ALL)
+FROM persons

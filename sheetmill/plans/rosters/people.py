@@ -1,17 +1,15 @@
 """Recognising people, who have no id, by their names, birth dates and contact details."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.execution import join_skewed, materialize
-from sheetmill.functions.contacts import email_key, phone_key, postal_key
+from sheetmill.functions.contacts import postal_key
 from sheetmill.functions.dates import birth_date
 from sheetmill.functions.names import name_key
-from sheetmill.functions.text import cell
-from sheetmill.operators.candidates import CANDIDATE_KEY, distinct_candidates
-from sheetmill.operators.components import connected_components
+from sheetmill.functions.text import cell, is_blank
+from sheetmill.operators.candidates import CANDIDATE_KEY, PERSONAL_COLUMNS, distinct_candidates
+from sheetmill.operators.linking import link_people
 from sheetmill.operators.numbering import block_of_line, count_lines
 from sheetmill.operators.requests import all_requests
 from sheetmill.operators.similarity import near_pairs, segments_for
@@ -20,8 +18,6 @@ from sheetmill.sources.tables import Tables
 ALL_FORMS = "*"
 # 2^14 registers give a standard error of 0.8%, and nearly exact counts up to about 1,500.
 SKETCH_PRECISION = 14
-IDENTITY = ("name_key", "birth_date", "email_key", "phone_key")
-KEYS_FOR_A_LINK = 3
 
 
 def duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +73,7 @@ def link_returning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     Candidates are linked if three of name, birth date, e-mail and phone are known and equal, and
     a person is everyone whom links connect. Each is named by their least candidate.
     """
-    rows = Tables(spark, data_dir).roster_rows
-    keys = (
-        name_key(cell("attendee_name")),
-        birth_date("date_of_birth").cast("string"),
-        email_key(cell("email")),
-        phone_key(cell("attendee_phone")),
-    )
-    candidates = distinct_candidates(rows, **dict(zip(IDENTITY, keys)))
-    # Storing the candidates fixes their node numbers for all later steps.
-    nodes = materialize(candidates.withColumn("node", F.monotonically_increasing_id()))
-    members = nodes.join(connected_components(_links(nodes)), "node", "left").selectExpr(
-        *CANDIDATE_KEY, "coalesce(component, node) AS person"
-    )
+    members = link_people(Tables(spark, data_dir).roster_rows)
     in_rosters = members.groupBy("person", "roster_id").agg(
         F.min("line_no").alias("line_no"), F.count("*").alias("n_lines")
     )
@@ -102,6 +86,32 @@ def link_returning_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_skewed(members, people, ["person"]).drop("person")
 
 
+def suggest_missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each blank cell, the value that the same person gave for another course.
+
+    People are linked as in ``link_returning_candidates``. The ``suggestion`` comes from the
+    person's most recently loaded line with that cell filled, which is named so staff can check it.
+    """
+    rows = Tables(spark, data_dir).roster_rows
+    details = distinct_candidates(
+        rows, loaded_at=F.col("loaded_at"), **{column: cell(column) for column in PERSONAL_COLUMNS}
+    )
+    cells = details.join(link_people(rows), list(CANDIDATE_KEY)).unpivot(
+        ["person", "loaded_at", *CANDIDATE_KEY], PERSONAL_COLUMNS, "column_name", "value"
+    )
+    blank = is_blank(F.col("value"))
+    detail = ["person", "column_name"]
+    latest = F.max(F.struct("loaded_at", *CANDIDATE_KEY, "value")).alias("latest")
+    known = cells.where(~blank).groupBy(*detail).agg(latest)
+    return join_skewed(cells.where(blank), known, detail).selectExpr(
+        *CANDIDATE_KEY,
+        "column_name",
+        "latest.value AS suggestion",
+        "latest.roster_id AS source_roster_id",
+        "latest.line_no AS source_line_no",
+    )
+
+
 def approx_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people each host enters for each form, and for all forms (``*``).
 
@@ -110,7 +120,9 @@ def approx_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     person = F.concat(birth_date("date_of_birth").cast("string"), name_key(cell("attendee_name")))
-    merged = (F.sum("n_candidates").alias("n_candidates"), F.hll_union_agg("people").alias("people"))
+    merged = (
+        F.sum("n_candidates").alias("n_candidates"), F.hll_union_agg("people").alias("people")
+    )
     rosters = (
         tables.roster_rows.select(*CANDIDATE_KEY, person.alias("person"))
         .groupBy("roster_id", block_of_line())
@@ -122,13 +134,17 @@ def approx_distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*merged)
     )
     counted_under = F.array_append(F.collect_list("form_id"), ALL_FORMS).alias("form_ids")
-    requests = all_requests(tables).groupBy("roster_id").agg(F.max("host_id").alias("host_id"), counted_under)
+    requests = all_requests(tables).groupBy("roster_id").agg(
+        F.max("host_id").alias("host_id"), counted_under
+    )
     return (
         rosters.join(requests, "roster_id")
         .withColumn("form_id", F.explode("form_ids"))
         .groupBy("host_id", "form_id")
         .agg(*merged)
-        .select("host_id", "form_id", "n_candidates", F.hll_sketch_estimate("people").alias("n_people"))
+        .select(
+            "host_id", "form_id", "n_candidates", F.hll_sketch_estimate("people").alias("n_people")
+        )
     )
 
 
@@ -136,16 +152,3 @@ def _identifiable(roster_rows: DataFrame, **more: Column) -> DataFrame:
     """The candidates whose ``name_key``, ``birth_date`` and further columns are all known."""
     name, born = name_key(cell("attendee_name")), birth_date("date_of_birth")
     return distinct_candidates(roster_rows, name_key=name, birth_date=born, **more).dropna()
-
-
-def _links(nodes: DataFrame) -> DataFrame:
-    """Edges that connect all nodes sharing three keys: a star around the least, not all pairs."""
-    trios = (
-        F.struct(F.lit(number).alias("trio"), *(F.col(key).alias(f"key_{i}") for i, key in enumerate(keys)))
-        for number, keys in enumerate(combinations(IDENTITY, KEYS_FOR_A_LINK))
-    )
-    memberships = nodes.select("node", F.inline(F.array(*trios))).dropna()
-    group = [column for column in memberships.columns if column != "node"]
-    hubs = memberships.groupBy(*group).agg(F.min("node").alias("low"), F.count("*").alias("n"))
-    spokes = join_skewed(memberships, hubs.where("n > 1"), group).where("node > low")
-    return spokes.selectExpr("node AS high", "low")

@@ -7,10 +7,10 @@ from sheetmill.execution import join_skewed
 from sheetmill.functions.contacts import address_line, email_key, phone_key
 from sheetmill.functions.dates import birth_date, date_reading
 from sheetmill.functions.names import display_name, first_name, last_name
-from sheetmill.functions.text import ascii_lower, cell, is_missing_marker, trimmed
+from sheetmill.functions.text import ascii_lower, cell, is_blank, is_missing_marker, trimmed
 from sheetmill.operators.candidates import (
     CANDIDATE_KEY,
-    STORED_COLUMNS,
+    PERSONAL_COLUMNS,
     distinct_candidates,
     printed_cells,
 )
@@ -41,7 +41,9 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
     )
     name = F.col("header_name")
-    alike = F.filter(F.lit(list(HEADER_NAMES.values())), lambda read: _letters(read) == _letters(name))
+    alike = F.filter(
+        F.lit(list(HEADER_NAMES.values())), lambda read: _letters(read) == _letters(name)
+    )
     return usage.withColumn("meant", F.get(alike, 0)).selectExpr(
         "host_id",
         "header_name",
@@ -61,7 +63,6 @@ def cell_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     Also counts the filled values with padding, and gives the longest one's length.
     """
     tables = Tables(spark, data_dir)
-    columns = [stored for name, stored in STORED_COLUMNS.items() if name != "prov"]
     # Each text is reduced to two small numbers before repeated rows are shuffled together.
     null, marker, blank, padded, tidy = range(5)
 
@@ -70,15 +71,17 @@ def cell_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         kind = (
             F.when(value.isNull(), null)
             .when(is_missing_marker(column), marker)
-            .when(trimmed(value) == "", blank)
+            .when(is_blank(value), blank)
             .when(trimmed(value) != value, padded)
             .otherwise(tidy)
         )
         return F.struct(kind.alias("kind"), F.length(value).alias("n_chars"))
 
-    candidates = distinct_candidates(tables.roster_rows, **{name: measures(name) for name in columns})
+    candidates = distinct_candidates(
+        tables.roster_rows, **{name: measures(name) for name in PERSONAL_COLUMNS}
+    )
     hosted = candidates.join(tables.rosters.select("roster_id", "host_id"), "roster_id")
-    cells = hosted.unpivot("host_id", columns, "column_name", "cell")
+    cells = hosted.unpivot("host_id", PERSONAL_COLUMNS, "column_name", "cell")
     kind = F.col("cell.kind")
     is_filled = kind.isin(padded, tidy)
     return cells.groupBy("host_id", "column_name").agg(
@@ -108,7 +111,9 @@ def swapped_birth_dates(spark: SparkSession, data_dir: str, min_evidence: int =
         F.expr("count_if(reading = 'month_first') AS n_month_first"),
         F.expr("count_if(reading = 'day_first') AS n_day_first"),
     )
-    month_first = evidence.where(f"n_month_first >= {min_evidence:d} AND n_month_first > n_day_first")
+    month_first = evidence.where(
+        f"n_month_first >= {min_evidence:d} AND n_month_first > n_day_first"
+    )
     suspects = join_skewed(dates.where("reading = 'ambiguous'"), month_first, ["roster_id"])
     return suspects.selectExpr(
         *CANDIDATE_KEY,
@@ -137,7 +142,8 @@ def approx_value_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
         printed_cells(Tables(spark, data_dir).roster_rows),
         **{attr: F.length(value) for attr, value in values.items()},
     )
-    histogram = lengths.unpivot([], list(values), "attr", "n_chars").groupBy("attr", "n_chars").count()
+    measured = lengths.unpivot([], list(values), "attr", "n_chars")
+    histogram = measured.groupBy("attr", "n_chars").count()
     by_attr = Window.partitionBy("attr")
     cumulative = histogram.where("n_chars > 0").withColumns(
         {

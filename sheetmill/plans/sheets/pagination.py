@@ -9,12 +9,14 @@ from sheetmill.operators.candidates import CANDIDATE_KEY
 from sheetmill.operators.placement import (
     SHEET_KEY,
     list_sheets,
+    place,
     place_rows,
     sheet_of,
     total_capacity,
     with_totals,
 )
 from sheetmill.operators.requests import all_requests, only_readable, ready_requests
+from sheetmill.operators.sections import number_sections
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.templates import form_templates
@@ -29,6 +31,32 @@ def place_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def place_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place candidates so that every class inside an export starts on a sheet of its own.
+
+    Cutting by position alone mixes classes on a sheet. Here each section is treated as a roster:
+    ``candidate_no`` and ``sheet_no`` count within it, and ``class_total`` is its size.
+    """
+    tables = Tables(spark, data_dir)
+    section = ["roster_id", "section_no"]
+    candidates = number_sections(tables.roster_rows).drop("roster_total")
+    classes = candidates.groupBy(*section).agg(
+        F.min("candidate_no").alias("opening_no"), F.count("*").alias("roster_total")
+    )
+    requested = join_skewed(candidates, classes.join(all_requests(tables), "roster_id"), section)
+    placed = place(requested.withColumn("candidate_no", F.expr("candidate_no - opening_no + 1")))
+    return placed.selectExpr(
+        "form_id",
+        *CANDIDATE_KEY,
+        "section_no",
+        "candidate_no",
+        "sheet_no",
+        "sheet_kind",
+        "slot",
+        "roster_total AS class_total",
+    )
+
+
 def count_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, its candidates, the sheets they need and the slots left empty."""
     tables = Tables(spark, data_dir)
@@ -84,7 +112,7 @@ def sheet_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def print_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates, sheets and pages printed per host, form and month, and the share of slots used."""
+    """Candidates, sheets and pages per host, form and month, and the share of slots used."""
     tables = Tables(spark, data_dir)
     requests = only_readable(ready_requests(tables), form_templates(tables.forms, tables.templates))
     printed = with_totals(requests, tables.roster_rows).where("roster_total > 0")

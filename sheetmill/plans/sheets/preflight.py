@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.execution import broadcast_if_small, compute_once
-from sheetmill.functions.text import ascii_lower, cell, trimmed
+from sheetmill.functions.text import ascii_lower, cell, is_blank, trimmed
 from sheetmill.operators.candidates import CANDIDATE_KEY, attribute, printed_cells, with_birth_text
 from sheetmill.operators.layouts import slot_attributes, unserved_slots
 from sheetmill.operators.numbering import roster_totals
@@ -44,9 +44,13 @@ def candidates_without_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     overfull = broadcast_if_small(unserved_slots(tables).where("n_unserved_slots > 0"))
     requests = all_requests(tables).join(overfull, "form_id", "left_semi")
-    placed = place_rows(printed_cells(narrow_to(tables.roster_rows, requests), "name_raw"), requests)
+    placed = place_rows(
+        printed_cells(narrow_to(tables.roster_rows, requests), "name_raw"), requests
+    )
     unserved = placed.join(broadcast_if_small(slot_attributes(tables)), _SLOT_KEY, "left_anti")
-    return unserved.select("form_id", *CANDIDATE_KEY, "candidate_no", "sheet_no", "slot", "name_raw")
+    return unserved.select(
+        "form_id", *CANDIDATE_KEY, "candidate_no", "sheet_no", "slot", "name_raw"
+    )
 
 
 def incomplete_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def incomplete_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     placed = place_printed(tables.roster_rows, all_requests(tables))
     printed = with_birth_text(placed.join(broadcast_if_small(slot_attributes(tables)), _SLOT_KEY))
-    blank = F.filter("printed", lambda entry: trimmed(attribute(entry["attr_no"])) == "")
+    blank = F.filter("printed", lambda entry: is_blank(attribute(entry["attr_no"])))
     return (
         compute_once(printed, blank_attrs=blank["attr"])
         .selectExpr(
@@ -76,7 +80,9 @@ def province_default_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Most exports hold the province under a misspelt header that no form reads.
     """
     tables = Tables(spark, data_dir)
-    slots = broadcast_if_small(slot_attributes(tables).where("array_contains(printed.attr, 'prov')"))
+    slots = broadcast_if_small(
+        slot_attributes(tables).where("array_contains(printed.attr, 'prov')")
+    )
     requests = all_requests(tables).where("NOT has_province").join(slots, "form_id", "left_semi")
     rows = narrow_to(tables.roster_rows, requests).select(
         *CANDIDATE_KEY, trimmed(cell("state_provicne")).alias("stated_province")
@@ -106,6 +112,6 @@ def sheets_mixing_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         *SHEET_KEY,
         "first_section_no",
         "array_max(sections) - first_section_no + 1 AS n_sections",
-        "first_slot + size(sections) - size(array_remove(sections, first_section_no)) AS break_slot",
+        "first_slot + size(filter(sections, no -> no = first_section_no)) AS break_slot",
         "bigint(size(titles)) AS n_titles",
     ).where("n_sections > 1")

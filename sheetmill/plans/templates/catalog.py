@@ -176,7 +176,8 @@ def template_revision_diff(
         "template_id",
         "field_name",
         "previous_id",
-        "CASE '' WHEN old_pages THEN 'added' WHEN new_pages THEN 'removed' ELSE 'moved' END AS change",
+        """CASE WHEN old_pages = '' THEN 'added' WHEN new_pages = '' THEN 'removed'
+           ELSE 'moved' END AS change""",
         "old_pages",
         "new_pages",
     )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from sheetmill.execution import broadcast_if_small, materialize
 from sheetmill.functions.text import ascii_lower
-from sheetmill.operators.layouts import form_fields
+from sheetmill.operators.layouts import form_fields, live_entries
 from sheetmill.operators.similarity import near_matches, segments_for
 from sheetmill.sources.tables import Tables
-from sheetmill.sources.templates import box_names, decode_collection, read_templates
+from sheetmill.sources.templates import box_names, boxes, decode_collection, read_templates
 
 
 def match_templates_to_forms(
@@ -48,12 +48,7 @@ def suggest_field_names(
     tables = Tables(spark, data_dir)
     fields = form_fields(tables)
     templates = materialize(_box_names(read_templates(tables, template_dir)))
-    best_first = Window.partitionBy("template_id").orderBy(F.desc("n_shared"), "form_id")
-    fits = (
-        _overlaps(templates, fields)
-        .withColumn("place", F.row_number().over(best_first))
-        .where("place = 1 AND n_shared * 2 > n_fields AND n_shared < n_fields")
-    )
+    fits = _fitting_forms(templates, fields).where("n_shared < n_fields")
     expected = fields.groupBy("form_id").agg(F.collect_list("field_name").alias("expected"))
     gaps = materialize(
         fits.select("template_id", "form_id")
@@ -78,6 +73,45 @@ def suggest_field_names(
     )
 
 
+def check_layouts_against_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each layout entry against what people saw when they labelled proof sheets.
+
+    A layout made by guessing may fill a box that exists but is meant for something else. The
+    evidence is every labelled box of that name on all templates that belong to the form, as in
+    ``suggest_field_names``. ``is_doubted`` if most labels give another attr or slot.
+    """
+    tables = Tables(spark, data_dir)
+    labelled_ids = tables.field_labels.select("template_id").distinct()
+    decoded = decode_collection(tables.templates.join(labelled_ids, "template_id", "left_semi"))
+    templates = materialize(
+        decoded.select("template_id", box_names().alias("names"), boxes().alias("boxes"))
+    )
+    labels = (
+        templates.select("template_id", F.inline("boxes"))
+        .join(tables.field_labels, ["template_id", "node_no"])
+        .join(_fitting_forms(templates, form_fields(tables)), "template_id")
+        .groupBy("form_id", "field_name", "label", F.col("slot").alias("labelled_slot"))
+        .agg(F.count("*").alias("n"))
+    )
+    return (
+        live_entries(tables)
+        .join(labels, ["form_id", "field_name"])
+        .groupBy("form_id", "slot", "attr", "field_name")
+        .agg(
+            F.expr("sum(n) AS n_labels"),
+            F.expr("sum(if(label = attr AND labelled_slot = slot, n, 0)) AS n_agreeing"),
+        )
+        .withColumn("is_doubted", F.expr("n_agreeing * 2 < n_labels"))
+    )
+
+
+def _fitting_forms(templates: DataFrame, fields: DataFrame) -> DataFrame:
+    """For each template the form sharing most names, if they are over half of the form's fields."""
+    best_first = Window.partitionBy("template_id").orderBy(F.desc("n_shared"), "form_id")
+    ranked = _overlaps(templates, fields).withColumn("place", F.row_number().over(best_first))
+    return ranked.where("place = 1 AND n_shared * 2 > n_fields")
+
+
 def _box_names(templates: DataFrame) -> DataFrame:
     return decode_collection(templates).select("template_id", box_names().alias("names"))
 

@@ -1,14 +1,11 @@
-WITH fits AS (
-    SELECT template_id, form_id FROM name_overlaps
-    QUALIFY row_number() OVER (PARTITION BY template_id ORDER BY n_shared DESC, form_id) = 1
-        AND n_shared * 2 > n_fields
-),
-lacking AS (
-    FROM fits JOIN form_fields USING (form_id) ANTI JOIN box_names USING (template_id, field_name)
+WITH lacking AS (
+    FROM fitting_forms JOIN form_fields USING (form_id)
+    ANTI JOIN box_names USING (template_id, field_name)
 ),
 choices AS (
     SELECT template_id, field_name AS choice
-    FROM fits JOIN box_names USING (template_id) ANTI JOIN form_fields USING (form_id, field_name)
+    FROM fitting_forms JOIN box_names USING (template_id)
+    ANTI JOIN form_fields USING (form_id, field_name)
 ),
 spelt AS (
     SELECT template_id, field_name, choice,

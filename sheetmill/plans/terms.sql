@@ -123,6 +123,22 @@ sections AS (
         FROM counters
     )
 ),
+trios AS (
+    SELECT [roster_id, line_no] AS candidate, unnest([
+        ['a', name_key, birth_date::VARCHAR, email_key], ['b', name_key, birth_date::VARCHAR, phone_key],
+        ['c', name_key, email_key, phone_key], ['d', birth_date::VARCHAR, email_key, phone_key]]) AS trio
+    FROM loaded_people
+),
+links AS (
+    SELECT DISTINCT a.candidate, b.candidate AS partner
+    FROM trios a JOIN trios b USING (trio) WHERE list_count(trio) = 4
+),
+reach AS (
+    SELECT roster_id, line_no, [roster_id, line_no] AS candidate FROM loaded_people
+    UNION
+    SELECT roster_id, line_no, partner FROM reach JOIN links USING (candidate)
+),
+persons AS (SELECT roster_id, line_no, min(candidate) AS person FROM reach GROUP BY ALL),
 roster_sizes AS (
     SELECT roster_id, count(DISTINCT line_no) AS roster_total, max(loaded_at) AS last_loaded_at
     FROM roster_rows GROUP BY ALL
@@ -190,6 +206,11 @@ name_overlaps AS (
     FROM box_names JOIN form_fields USING (field_name)
     GROUP BY template_id, form_id
 ),
+fitting_forms AS (
+    SELECT template_id, form_id FROM name_overlaps
+    QUALIFY row_number() OVER (PARTITION BY template_id ORDER BY n_shared DESC, form_id) = 1
+        AND n_shared * 2 > n_fields
+),
 
 -- Requests, sheets and what is written on them ----------------------------------------------------
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from sheetmill import storage
 from sheetmill.execution import materialize, run_together
 from sheetmill.functions import csv_text
+from sheetmill.operators.candidates import PERSONAL_COLUMNS
 from sheetmill.operators.versions import comparison_roles, version_pairs
 from sheetmill.sinks.tables import Output
-from sheetmill.sources.exports import as_roster_rows, scan_export
+from sheetmill.sources.exports import EXPORT_HEADER, as_roster_rows, scan_export
 from sheetmill.sources.tables import SCHEMAS, Tables, table_path
 from sheetmill.sources.uploads import (
     HEADER_NAMES,
@@ -27,7 +28,7 @@ from sheetmill.sources.uploads import (
     with_content,
 )
 
-NEEDED_HEADER_NAMES = [name for column, name in HEADER_NAMES.items() if column != "prov"]
+NEEDED_HEADER_NAMES = [EXPORT_HEADER[column] for column in PERSONAL_COLUMNS]
 
 
 def validate_roster_files(
@@ -38,7 +39,9 @@ def validate_roster_files(
     For a valid upload, also counts its records and those with fewer values than the header.
     """
     inspected = inspect_uploads(read_uploads(Tables(spark, data_dir), csv_dir))
-    short = F.filter("records", lambda record: F.size(csv_text.raw_values(record)) < F.size("header"))
+    short = F.filter(
+        "records", lambda record: F.size(csv_text.raw_values(record)) < F.size("header")
+    )
     missing = F.array_join(F.array_except(F.lit(NEEDED_HEADER_NAMES), "header"), ",")
     return inspected.select(
         "file_id",
@@ -62,7 +65,9 @@ def ingest_roster_files(
     uploads = read_uploads(Tables(spark, data_dir), csv_dir)
     for table in (candidates, quarantine):
         if table.exists():
-            uploads = uploads.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+            uploads = uploads.join(
+                table.read().select("file_id").distinct(), "file_id", "left_anti"
+            )
     inspected = inspect_uploads(uploads)
     records = upload_candidates(inspected.where(is_valid()).select("file_id", "content"))
     run_together(

@@ -24,8 +24,8 @@ from sheetmill.sources.uploads import (
     is_valid,
     newest_valid,
     quarantined,
-    read_uploads,
     upload_verdicts,
+    uploads_to_fill,
 )
 
 
@@ -47,14 +47,16 @@ def csv_rosters_to_documents(
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     folder = output.path("documents")
-    uploads = read_uploads(tables, csv_dir, form_id, host_id)
+    uploads = uploads_to_fill(tables, csv_dir, form_id, host_id)
     templates = form_templates(tables.forms, tables.templates)
     verdicts = materialize(upload_verdicts(uploads).drop("n_records"))
     newest = newest_valid(verdicts)
 
     placed = place_uploads(only_readable(ready_uploads(newest, tables), templates), uploads)
     sheets = field_maps(placed, tables, keep=["file_path"])
-    rendered = render_sheets(sheets.withColumn("path", document_path("file_path")), templates, folder)
+    rendered = render_sheets(
+        sheets.withColumn("path", document_path("file_path")), templates, folder
+    )
     output.publish(
         manifest=rendered.select(
             *MANIFEST_COLUMNS, "file_path", "path", F.col("fields.field_name").alias("field_names")
@@ -83,22 +85,19 @@ def rerun_reuploaded_rosters(
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     manifest, applied = output.table("manifest", key=["file_path"]), output.table("runs")
-    uploads = read_uploads(tables, csv_dir, form_id, host_id)
+    uploads = uploads_to_fill(tables, csv_dir, form_id, host_id)
     templates = form_templates(tables.forms, tables.templates)
 
-    runs = only_readable(ready_uploads(upload_verdicts(uploads).where(is_valid()), tables), templates)
+    runs = only_readable(
+        ready_uploads(upload_verdicts(uploads).where(is_valid()), tables), templates
+    )
     old_runs = applied.read_or_empty(runs.schema)
     new_runs = materialize(runs.join(old_runs, list(VERSION_ORDER), "left_anti"))
     if applied.exists() and new_runs.isEmpty():
         return manifest.read()
-    history = old_runs.join(new_runs.select("file_path").distinct(), "file_path", "left_semi")
-    files = materialize(
-        _files_after(
-            history.withColumn("is_new", F.lit(False)).unionByName(
-                new_runs.withColumn("is_new", F.lit(True))
-            )
-        )
-    )
+    touched = new_runs.select("file_path").distinct()
+    history = join_skewed(old_runs, touched, ["file_path"], "left_semi")
+    files = materialize(_files_after(history, new_runs))
 
     due = files.where("is_new").select("file_id", "sheet_no")
     placed = place_uploads(new_runs.join(due.select("file_id").distinct(), "file_id"), uploads)
@@ -112,8 +111,11 @@ def rerun_reuploaded_rosters(
     return manifest.read()
 
 
-def _files_after(runs: DataFrame) -> DataFrame:
-    """The files that ``runs`` leave in each path's folder, each as its last writer made it."""
+def _files_after(old_runs: DataFrame, new_runs: DataFrame) -> DataFrame:
+    """The files that all runs leave in each folder, and whether their last writer ``is_new``."""
+    runs = old_runs.selectExpr("*", "false AS is_new").unionByName(
+        new_runs.selectExpr("*", "true AS is_new")
+    )
     counted = runs.withColumn("roster_total", F.col("n_records").cast("bigint"))
     sheets = list_sheets(counted.withColumn("n_sheets", sheet_of("roster_total")))
     write = F.struct(*VERSION_ORDER, "sheet_no", "form_id", "n_candidates", "is_new")

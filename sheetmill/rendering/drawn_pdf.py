@@ -8,8 +8,11 @@ from sheetmill.rendering.json_form import describe_document
 
 _HEADER = "%PDF-1.5\n"
 _PAGE_WIDTH, _PAGE_HEIGHT = 612, 792
-_FONT = "/DA(/Helv 0 Tf 0 g)/DR<</Font<</Helv<</Type/Font/Subtype/Type1/BaseFont/Helvetica" \
-    "/Encoding/WinAnsiEncoding>>/ZaDb<</Type/Font/Subtype/Type1/BaseFont/ZapfDingbats>>>>>>"
+_FONT = (
+    "/DA(/Helv 0 Tf 0 g)/DR<</Font<<"
+    "/Helv<</Type/Font/Subtype/Type1/BaseFont/Helvetica/Encoding/WinAnsiEncoding>>"
+    "/ZaDb<</Type/Font/Subtype/Type1/BaseFont/ZapfDingbats>>>>>>"
+)
 _CATALOG, _PAGE_TREE = 1, 2
 TICKED = "/Yes"
 
@@ -37,8 +40,8 @@ class DrawnPdf:
 
         for field in self._fields.values():
             self._objects[field] += f"/Kids{_links(self._kids[field])}"
-        for page in pages:
-            self._objects[page] = f"/Type/Page/Parent {_PAGE_TREE} 0 R/Annots{_links(widgets[page])}"
+        for page, on_page in widgets.items():
+            self._objects[page] = f"/Type/Page/Parent {_PAGE_TREE} 0 R/Annots{_links(on_page)}"
         self._objects[_PAGE_TREE] = (
             f"/Type/Pages/Count {len(pages)}/Kids{_links(pages)}"
             f"/MediaBox[0 0 {_PAGE_WIDTH} {_PAGE_HEIGHT}]/Resources<<>>"

@@ -1,4 +1,4 @@
-"""Templates that are PDF files themselves. Needs the optional package ``pypdf`` on the executors."""
+"""Templates that are PDF files themselves. Needs the optional ``pypdf`` on the executors."""
 
 import json
 from collections.abc import Iterator, Mapping

@@ -158,5 +158,7 @@ def _read_write(spark: SparkSession, write: _Write) -> tuple[DataFrame, list[str
     metadata = json.loads(storage.read_text(spark, f"{write.folder}/{_METADATA_FILE}"))
     schema = StructType.fromJson(metadata["schema"])
     rows = spark.read.load(write.folder, format=metadata["format"], schema=schema)
-    marks = [f"{write.number} AS _write"] + ([] if write.kind == "changed" else ["false AS _removed"])
+    marks = [f"{write.number} AS _write"] + (
+        [] if write.kind == "changed" else ["false AS _removed"]
+    )
     return rows.selectExpr(*(f"`{name}`" for name in schema.names), *marks), metadata["key"]

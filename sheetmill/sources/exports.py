@@ -1,6 +1,6 @@
 """One CSV export of any size, read in parallel by Spark's own CSV source.
 
-An upload is a single value, which limits it to 2 GB. A consolidated export is read this way instead.
+An upload is a single value, which limits it to 2 GB. A larger export is read this way instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession

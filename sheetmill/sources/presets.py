@@ -1,6 +1,6 @@
 """The standard lifesaving and first aid forms, as rows for the four form tables.
 
-The field names are those of the forms' fillable templates, with their case, spaces and misspellings.
+The field names are those of the forms' templates, with their case, spaces and misspellings.
 """
 
 from dataclasses import dataclass, field

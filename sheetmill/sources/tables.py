@@ -1,4 +1,4 @@
-"""The input tables. Each is a Parquet file or folder called ``<name>.parquet`` in one data folder."""
+"""The input tables: Parquet files or folders called ``<name>.parquet`` in one data folder."""
 
 from typing import Self
 

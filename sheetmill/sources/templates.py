@@ -21,6 +21,7 @@ _DESCRIPTION = """struct<pages: int, hidden_layers: array<string>, nodes: array<
     tip: string, value: string>>>"""
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _MAX_PUSHED_IDS = 1000
+_RESCANNED_BYTES = 1 << 20
 
 
 def read_template_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +97,7 @@ def form_templates(forms: DataFrame, templates: DataFrame) -> DataFrame:
     """
     wanted = forms.select("form_id", "template_id")
     used = templates.join(broadcast_if_small(wanted), "template_id", "left_semi")
-    if not is_small(templates):
+    if not is_small(templates, _RESCANNED_BYTES):
         ids = [form.template_id for form in wanted.take(_MAX_PUSHED_IDS + 1)]
         if len(ids) <= _MAX_PUSHED_IDS:
             used = templates.where(F.col("template_id").isin(ids))

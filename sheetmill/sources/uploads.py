@@ -33,12 +33,19 @@ def read_upload_folder(
     )
 
 
-def read_uploads(
-    tables: Tables, folder: str | None, form_id: str | None = None, host_id: int | None = None
-) -> DataFrame:
+def read_uploads(tables: Tables, folder: str | None) -> DataFrame:
     """The CSV files in ``folder`` if one is given, and else the table ``roster_files``."""
+    return tables.roster_files if folder is None else read_upload_folder(tables.spark, folder)
+
+
+def uploads_to_fill(
+    tables: Tables, folder: str | None, form_id: str | None, host_id: int | None
+) -> DataFrame:
+    """Like ``read_uploads``, for jobs that must also know each upload's form and host."""
     if folder is None:
         return tables.roster_files
+    if form_id is None or host_id is None:
+        raise ValueError("a CSV file names no form or host; give form_id and host_id with csv_dir")
     return read_upload_folder(tables.spark, folder, form_id, host_id)
 
 

@@ -66,7 +66,7 @@ def stream_overdue_requests(
     )
 
     def apply_batch(arrived: DataFrame) -> None:
-        events = recall(seen, arrived, touched=arrived)
+        events = recall(seen, arrived)
         periods = (
             events.where("log_id IS NULL")
             .select(*_REQUEST_KEY, "host_id", "exported_at")

@@ -40,7 +40,9 @@ def stream_roster_totals(
     def apply_batch(changed: DataFrame) -> None:
         n_sheets = sheet_of("n_candidates").alias("n_sheets")
         asked = changed.join(requests, "roster_id")
-        totals.upsert(asked.select("form_id", "roster_id", "n_candidates", n_sheets, "last_loaded_at"))
+        totals.upsert(
+            asked.select("form_id", "roster_id", "n_candidates", n_sheets, "last_loaded_at")
+        )
 
     run_stream(counts, apply_batch, output, every_seconds)
     return totals.read_or_empty(TOTALS_SCHEMA)
@@ -68,7 +70,7 @@ def stream_sheet_assembly(
 
     def apply_batch(arrived: DataFrame) -> None:
         touched = arrived.groupBy("roster_id").agg(F.min("line_no").alias("first_arrived"))
-        placed = place_rows(recall(seen, arrived, touched), requests.join(touched, "roster_id"))
+        placed = place_rows(recall(seen, arrived), requests.join(touched, "roster_id"))
         assembled = placed.groupBy(*SHEET_KEY, "first_arrived").agg(
             F.sort_array(F.collect_list(F.struct("slot", "name")))["name"].alias("names"),
             F.min("line_no").alias("first_line_no"),

@@ -6,14 +6,17 @@ or doubled. No job sets a watermark, because a row counts however late it is.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.execution import cached, join_skewed
 from sheetmill.sinks.tables import Output, Table
 
 MAX_BATCH_BYTES = 256 << 30
+_ID_RANGES = 32
 
 
 def run_stream(
@@ -39,19 +42,25 @@ def run_stream(
     writer.start(checkpointLocation=output.path("checkpoint")).awaitTermination()
 
 
-def recall(history: Table, batch: DataFrame, touched: DataFrame) -> DataFrame:
-    """The batch, together with the earlier rows of the rosters in ``touched``.
-
-    The range of their ids reaches the Parquet scan, which then skips most of a long history.
-    """
+def recall(history: Table, batch: DataFrame) -> DataFrame:
+    """The batch, together with the earlier rows of the rosters in it."""
     if not history.exists():
         return batch
-    low, high = touched.agg(F.min("roster_id"), F.max("roster_id")).first()
-    in_range = history.read().where(F.col("roster_id").between(low, high))
-    earlier = join_skewed(in_range, touched.select("roster_id").distinct(), ["roster_id"], "left_semi")
-    return batch.unionByName(earlier)
+    touched = batch.select("roster_id").distinct()
+    nearby = history.read().where(_around(touched))
+    return batch.unionByName(join_skewed(nearby, touched, ["roster_id"], "left_semi"))
 
 
 def remember(history: Table, batch: DataFrame) -> None:
     """Add a batch to the history, ordered so that ``recall`` can skip what it does not need."""
     history.append(batch.sortWithinPartitions("roster_id"))
+
+
+def _around(rosters: DataFrame) -> Column:
+    """A few ranges of ids that hold all the rosters, by which a Parquet scan can skip the rest."""
+    bounds = F.min("roster_id"), F.max("roster_id")
+    low, high = rosters.agg(*bounds).first()
+    bucket = F.width_bucket("roster_id", F.lit(low), F.lit(high), _ID_RANGES)
+    ranges = rosters.groupBy(bucket).agg(*bounds).collect()
+    within = (F.col("roster_id").between(first, last) for _, first, last in ranges)
+    return reduce(or_, within, F.lit(False))

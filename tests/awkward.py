@@ -12,19 +12,24 @@ from tests.support import add_rows, at, box, form, log_entry, roster, stems, tem
 _MISSING = [None, "", " ", "N/A", "N/A ", "none", "\N{NO-BREAK SPACE}\t"]
 CELLS = {
     "attendee_name": [
-        "Okafor, Ada", " ada  OKAFOR ", "Ada Okafr", "Adda Okafo", "Okafor,\tAda, Jr", ",", "Okafor,",
+        "Okafor, Ada", " ada  OKAFOR ", "Ada Okafr", "Adda Okafo", "Okafor,\tAda, Jr",
+        ",", "Okafor,",
         "Zo\N{LATIN SMALL LETTER E WITH DIAERESIS} Li", "Zoe\N{COMBINING DIAERESIS} Li",
         "Zoe Li \N{WATER WAVE}", 'Bo "B" Ek', "Bo\nEk", "Bo\\Ek", "Cy", "W" * 300,
     ],
     "date_of_birth": [
-        *["2/1/2008", "02-01-2008", " 2008-1-2 ", "2 JAN 2008", "January 2, 2008"] * 2, "06/13/2007",
+        *[
+            "2/1/2008", "02-01-2008", " 2008-1-2 ", "2 JAN 2008", "January 2, 2008"
+        ] * 2, "06/13/2007",
         "6-14-2007", "7/25/2007", "13/06/2007", "5/5/2005", "13.6.2007", "6.13.2007", "29/02/2007",
         "1/1/0000", "1/2/0001", "10/10/1582", "13/06/07", "1/2/2008 10:30", "3 Sept 2008",
     ],
     "street": ["1 Elm St", ", 2 Oak Rd ,", "3 Long Winding Country Lane\r\nUnit 4"],
     "city": ["Ajax", "Example"],
     "postal_code": ["A1A 1A1", "a1a-1a1", "a1a1a1", "00123", "--"],
-    "email": ["ada@example.org", " ADA@example.org", "bo@example.org", "cy@example.org", "see parent"],
+    "email": [
+        "ada@example.org", " ADA@example.org", "bo@example.org", "cy@example.org", "see parent"
+    ],
     "attendee_phone": ["555-0100", "(555) 0100", "555 0101", "555-0102 x3", "12345"],
     "province": ["QC", "ON"],
     "state_provicne": ["ON", " ontario ", "QC", "on?"],
@@ -52,7 +57,9 @@ def _cells(dice: random.Random) -> dict:
 
 
 def _settings() -> dict:
-    continued = {"drop_front_page": True, "file_pattern": "{kind}/{n} of {n}.pdf", "keep_layers": True}
+    continued = {
+        "drop_front_page": True, "file_pattern": "{kind}/{n} of {n}.pdf", "keep_layers": True
+    }
     overrides = {
         ("sfa", 2, "name"): ["Host", "Host", "N1"],
         ("sfa", 3, "street"): [],
@@ -68,7 +75,9 @@ def _settings() -> dict:
         "efa": {"Host": "name"},
         "retired": {"Host": "area"},
     }
-    settings = {(1, "name"): "Town", (1, "facility"): "", (2, "name"): "Club", (2, "facility"): None}
+    settings = {
+        (1, "name"): "Town", (1, "facility"): "", (2, "name"): "Club", (2, "facility"): None
+    }
     return {
         "forms": [
             form("sfa", 1, 3),
@@ -79,7 +88,15 @@ def _settings() -> dict:
             form("bronze_cross", 1, 4, total_field="Total"),
             form("bronze_cross_draft", 1, 3, file_pattern="same.pdf"),
             form("national_lifeguard", 1, 2, need_appearances=True),
-            form("leadership", 1, 4, next_capacity=2, next_first_slot=3, total_field="Total", **continued),
+            form(
+                "leadership",
+                1,
+                4,
+                next_capacity=2,
+                next_first_slot=3,
+                total_field="Total",
+                **continued,
+            ),
             form("mute", 1, 2, n_slots=0),
         ],
         "form_stems": [
@@ -127,13 +144,19 @@ def _rosters(dice: random.Random) -> dict:
         )
         for roster_id in range(1, 40)
     ]
-    # Roster 0 has lines on both sides of many block boundaries, and rosters from 40 on are unlisted.
-    near_edges = [edge * BLOCK_LINES + step for edge in (-1, 0, 1, 2, 9, 2**40) for step in range(-9, 9)]
+    # Roster 0 has lines on both sides of many block boundaries. Those from 40 on are unlisted.
+    near_edges = [
+        edge * BLOCK_LINES + step for edge in (-1, 0, 1, 2, 9, 2**40) for step in range(-9, 9)
+    ]
     line_numbers = {0: dice.sample(near_edges, 80)} | {
         roster_id: dice.sample(range(40), dice.randrange(13)) for roster_id in range(1, 44)
     }
     rows = [
-        {"roster_id": roster_id, "line_no": no, "loaded_at": at(dice.choice([1] * 9 + [24, 24.5, 900]))}
+        {
+            "roster_id": roster_id,
+            "line_no": no,
+            "loaded_at": at(dice.choice([1] * 9 + [24, 24.5, 900])),
+        }
         | _cells(dice)
         for roster_id, numbers in line_numbers.items()
         for no in numbers
@@ -149,7 +172,9 @@ def _rosters(dice: random.Random) -> dict:
         )
         for log_id in range(600)
     ]
-    return {"rosters": rosters, "roster_rows": _repeated(rows, dice), "render_log": _repeated(log, dice)}
+    return {
+        "rosters": rosters, "roster_rows": _repeated(rows, dice), "render_log": _repeated(log, dice)
+    }
 
 
 def _repeated(rows: list[dict], dice: random.Random) -> list[dict]:
@@ -165,7 +190,8 @@ def _uploads(dice: random.Random) -> list[dict]:
     people = [_cells(dice) for _ in range(5)]
     # Deliberately damaged or unusual files.
     odd = [
-        None, b"", b" \t\r\n", b"\xef\xbb\xbf", b"City\n\xff", b'City\n"open', b"City\na,b", b"City",
+        None, b"", b" \t\r\n", b"\xef\xbb\xbf", b"City\n\xff", b'City\n"open',
+        b"City\na,b", b"City",
         b'\n\n"AttendeeName",City,City\r"a"b"c,x"y,z\r,\r  \r""\r"N/A"',
     ]
 
@@ -174,16 +200,30 @@ def _uploads(dice: random.Random) -> list[dict]:
         text = io.StringIO()
         writer = csv.writer(text, quoting=dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
         records = dice.choices(people, k=dice.randrange(9)) if dice.random() < 0.6 else people
-        writer.writerows([header, *([person[columns[name]] for name in header] for person in records)])
+        writer.writerows(
+            [header, *([person[columns[name]] for name in header] for person in records)]
+        )
         return text.getvalue().encode(dice.choice(["utf-8", "utf-8-sig"]))
 
-    paths = ["../up.csv", "/abs/a.csv", "", "..", "a b#1%.csv", "a+b#1%.csv", "_x", "y" * 400, *"pqrstuvw"]
+    paths = [
+        "../up.csv",
+        "/abs/a.csv",
+        "",
+        "..",
+        "a b#1%.csv",
+        "a+b#1%.csv",
+        "_x",
+        "y" * 400,
+        *"pqrstuvw",
+    ]
     return [
         {
             "file_id": file_id,
             "host_id": dice.choice([1, 1, 1, 2, 3]),
             "file_path": dice.choice(paths),
-            "form_id": dice.choice([*FORM_IDS, *["leadership", "bronze_cross_draft"] * 3, None, "SFA"]),
+            "form_id": dice.choice(
+                [*FORM_IDS, *["leadership", "bronze_cross_draft"] * 3, None, "SFA"]
+            ),
             "uploaded_at": at(dice.randrange(4)),
             "content": content,
         }
@@ -216,8 +256,9 @@ def _templates(dice: random.Random) -> dict:
     chain = [box("d", parent=no + 1 if no < 69 else None) for no in range(70)]
     # Deliberately corrupt content.
     corrupt = [
-        b'{"pages":2,"nodes":[{"name":"a', None, None, b"", b"\xff\xfe", b'{"pages":0}', b'{"pages":"2"}',
-        b'{"pages":1.5}', b'{"pages":true}', b'[{"pages":1}]', b'{"pages":1} x', b"{'pages':1}", b"null",
+        b'{"pages":2,"nodes":[{"name":"a', None, None, b"", b"\xff\xfe", b'{"pages":0}',
+        b'{"pages":"2"}', b'{"pages":1.5}', b'{"pages":true}', b'[{"pages":1}]',
+        b'{"pages":1} x', b"{'pages':1}", b"null",
         b'{"pages":1,"hidden_layers":["\xff"]}', b'{"pages":1}}', b'{"pages":-1}', b'{"pages":1,}',
     ]
     templates = [
@@ -228,8 +269,18 @@ def _templates(dice: random.Random) -> dict:
         template(50, chain),
         template(51, chain),
         *(
-            template(100 + no, tangle(), 10, series=f"t{no % 3}", published_at=at(dice.randrange(3)))
+            template(
+                100 + no, tangle(), 10, series=f"t{no % 3}", published_at=at(dice.randrange(3))
+            )
             for no in range(15)
         ),
     ]
-    return {"templates": templates, "field_labels": []}
+    labels = {
+        (1, 0): ("name", 1), (1, 1): ("name", 1), (1, 2): ("name", 1), (1, 5): ("street", None),
+        (1, 16): ("other", None), (1, 999): ("name", 1), (4, 0): ("dd", 1), (404, 0): ("dd", 1),
+    }
+    field_labels = [
+        {"template_id": template_id, "node_no": node_no, "label": label, "slot": slot}
+        for (template_id, node_no), (label, slot) in labels.items()
+    ]
+    return {"templates": templates, "field_labels": field_labels}

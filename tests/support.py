@@ -96,13 +96,15 @@ def upload(file_id: int, path: str, names: str, hours: float = 0, **rest) -> dic
     return row | {"uploaded_at": at(hours), "content": content} | rest
 
 
-def log_entry(log_id: int, roster_id: int, sheet_no: int, status: str, hours: float, **rest) -> dict:
+def log_entry(
+    log_id: int, roster_id: int, sheet_no: int, status: str, hours: float, **rest
+) -> dict:
     row = {"log_id": log_id, "roster_id": roster_id, "form_id": "card", "sheet_no": sheet_no}
     return row | {"status": status, "logged_at": at(hours)} | rest
 
 
 def card_settings() -> dict[str, list[dict]]:
-    """A form for two names, and forms whose template is missing or corrupt. Only host 1 is ready."""
+    """A form for two names, and two with a missing or corrupt template. Only host 1 is ready."""
     blank = [box("Name 1"), box("Name 2", value="unused"), box("Host"), box("Note", value="keep")]
     return {
         "forms": [
@@ -110,7 +112,9 @@ def card_settings() -> dict[str, list[dict]]:
             form("lost", 2, 2),
             form("torn", 3, 2),
         ],
-        "form_stems": [row for name in ("card", "lost", "torn") for row in stems(name, name="Name ")],
+        "form_stems": [
+            row for name in ("card", "lost", "torn") for row in stems(name, name="Name ")
+        ],
         "field_overrides": [],
         "host_fields": [{"form_id": "card", "field_name": "Host", "host_key": "name"}],
         "host_settings": [{"host_id": 1, "host_key": "name", "host_value": "Town of Example"}],
@@ -141,7 +145,9 @@ def files_in(folder: Path) -> list[str]:
 def shown(document: Path | bytes) -> dict[str, str | None]:
     """What each box of a JSON document holds, by the box's own name."""
     content = document.read_bytes() if isinstance(document, Path) else document
-    return {node["name"]: node.get("value") for node in json.loads(content)["nodes"] if "page" in node}
+    return {
+        node["name"]: node.get("value") for node in json.loads(content)["nodes"] if "page" in node
+    }
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -160,6 +166,8 @@ def assert_matches_sql(result: pa.Table, job, data_dir: str) -> None:
     db.register("result", result)
     db.register("expected", expected)
     describe = "SELECT column_name, column_type FROM (DESCRIBE {})"
-    assert db.sql(describe.format("result")).fetchall() == db.sql(describe.format("expected")).fetchall()
+    assert db.sql(describe.format("result")).fetchall() == db.sql(
+        describe.format("expected")
+    ).fetchall()
     assert db.sql("FROM result EXCEPT ALL FROM expected").fetchall() == []
     assert db.sql("FROM expected EXCEPT ALL FROM result").fetchall() == []

@@ -14,7 +14,9 @@ def run(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
     def run_job(job: str, **options) -> int:
-        return cli.main([job, *(f"--{key.replace('_', '-')}={value}" for key, value in options.items())])
+        return cli.main(
+            [job, *(f"--{key.replace('_', '-')}={value}" for key, value in options.items())]
+        )
 
     return run_job
 
@@ -49,7 +51,9 @@ def test_a_report_is_stored_under_its_name(run, spark, awkward_dir, out):
     assert set(rows_of(read_table(spark, out / "slice_rosters"), "candidate_no")) == {(2,)}
 
 
-@pytest.mark.parametrize("job", ["fill_airway", "csv_rosters_to_documents", "stream_render_progress"])
+@pytest.mark.parametrize(
+    "job", ["fill_airway", "csv_rosters_to_documents", "stream_render_progress"]
+)
 def test_a_missing_input_is_an_error(run, data_dir, out, capsys, job):
     assert run(job, data_dir=data_dir, output_dir=out) == 1
     assert "missing input" in capsys.readouterr().err

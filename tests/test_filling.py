@@ -30,7 +30,9 @@ def classes(data_dir) -> str:
     return add_rows(
         data_dir,
         **card_settings(),
-        rosters=[roster(1, "card", "lost", "torn", "other"), roster(2, "card", host_id=2), roster(3)],
+        rosters=[
+            roster(1, "card", "lost", "torn", "other"), roster(2, "card", host_id=2), roster(3)
+        ],
         roster_rows=lines(1, NAMES) + lines(2, {1: "Di"}) + lines(9, {1: "Ed"}),
     )
 
@@ -54,15 +56,21 @@ def test_fill_writes_documents_a_manifest_and_what_it_skipped(spark, classes, sh
         ("card/1/card_1.pdf", 2, "written"),
         ("card/1/card_2.pdf", 1, "written"),
     ]
-    assert rows_of(read_table(spark, out / "skipped")) == [("2", "card", 2, "host_incomplete", "name")]
+    assert rows_of(read_table(spark, out / "skipped")) == [
+        ("2", "card", 2, "host_incomplete", "name")
+    ]
 
     assert len(fill_form(spark, shrunk, out, form_id="card").collect()) == 2
     assert shown(first)["Name 1"] == "Flo"
     assert rows_of(read_table(spark, out / "manifest"), "path") == [("card/1/card_1.pdf",)]
 
 
-@pytest.mark.parametrize(("form_id", "reason"), [("lost", "missing_template"), ("torn", "corrupt_template")])
-def test_fill_reports_a_bad_template_and_still_gives_the_values(spark, classes, out, form_id, reason):
+@pytest.mark.parametrize(
+    ("form_id", "reason"), [("lost", "missing_template"), ("torn", "corrupt_template")]
+)
+def test_fill_reports_a_bad_template_and_still_gives_the_values(
+    spark, classes, out, form_id, reason
+):
     assert fill_form(spark, classes, out, form_id=form_id).count() == 3
     assert not (out / "documents").exists()
     assert rows_of(read_table(spark, out / "manifest"), "status") == [(reason,)] * 2
@@ -87,7 +95,9 @@ def test_requested_forms_reports_all_that_it_cannot_fill(spark, classes, data_di
     assert folders == {"form_id=card", "form_id=lost", "form_id=torn"}
 
 
-@pytest.mark.parametrize("job", [fill_requested_forms, sheet_field_maps, run_manifest, render_documents])
+@pytest.mark.parametrize(
+    "job", [fill_requested_forms, sheet_field_maps, run_manifest, render_documents]
+)
 def test_a_rerun_leaves_no_sheet_of_a_roster_that_shrank(spark, classes, shrunk, out, job):
     assert len(set(rows_of(job(spark, classes, out), "form_id", "sheet_no"))) == 6
     assert set(rows_of(job(spark, shrunk, out), "form_id", "sheet_no")) == {("card", 1)}

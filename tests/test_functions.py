@@ -68,7 +68,8 @@ def test_names_are_reordered_and_split(apply):
 
 
 def test_keys_ignore_what_does_not_tell_people_apart(apply):
-    assert apply(name_key, ["Okafor,  ADA", " ada\xa0okafor", ",", ""]) == ["ada okafor"] * 2 + [None] * 2
+    assert apply(name_key, ["Okafor,  ADA", " ada\xa0okafor"]) == ["ada okafor"] * 2
+    assert apply(name_key, [",", ""]) == [None] * 2
     assert apply(email_key, [" Ada@Example.org", "see parent"]) == ["ada@example.org", None]
     assert apply(phone_key, ["(555) 0100", "555-010"]) == ["5550100", None]
     assert apply(postal_key, ["a1a-1a1 ", "--"]) == ["A1A1A1", None]
@@ -130,8 +131,9 @@ def test_date_pieces_are_padded_or_blank(apply):
 
 def test_date_readings(apply):
     cases = {
-        " ": "blank", "31/02/2000": "unreadable", "13/1/2000": "day_first", "1-13-2000": "month_first",
-        "1/2/2000": "ambiguous", "02/2/2000": "plain", "1.2.2000": "plain", "2000-1-2": "plain",
+        " ": "blank", "31/02/2000": "unreadable", "13/1/2000": "day_first",
+        "1-13-2000": "month_first", "1/2/2000": "ambiguous", "02/2/2000": "plain",
+        "1.2.2000": "plain", "2000-1-2": "plain",
     }
     assert apply(lambda x: date_reading(x, birth_date(x)), cases) == list(cases.values())
 
@@ -172,4 +174,6 @@ def test_tree_walks_agree_with_following_parents(apply):
         return F.arrays_zip(states, node_paths(parents, states, own_steps, F.concat))
 
     for parents, found in zip(forests, apply(walk, forests, pa.list_(pa.int64()))):
-        assert [tuple(node.values()) for node in found] == [follow(parents, n) for n in range(len(parents))]
+        assert [tuple(node.values()) for node in found] == [
+            follow(parents, n) for n in range(len(parents))
+        ]

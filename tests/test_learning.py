@@ -15,7 +15,7 @@ from sheetmill.plans.rosters.people import approx_distinct_people
 from sheetmill.sinks.tables import read_table
 from sheetmill.sources.tables import Tables
 from sheetmill.specification import with_terms
-from tests.support import add_rows, form, lines, roster, rows_of, run_sql
+from tests.support import add_rows, box, form, lines, roster, rows_of, run_sql, template
 
 CUT_OFF = datetime(2025, 7, 1, tzinfo=UTC)
 
@@ -25,7 +25,9 @@ def sample_rows(sample_dir: str, name: str) -> list[dict]:
 
 
 def overall_accuracy(spark, out: Path) -> float:
-    return read_table(spark, out / "accuracy").selectExpr("sum(n_correct) / sum(n_held_out)").first()[0]
+    return read_table(spark, out / "accuracy").selectExpr(
+        "sum(n_correct) / sum(n_held_out)"
+    ).first()[0]
 
 
 def test_box_labels_are_learnt_without_the_held_out_ones(spark, sample_dir, data_dir, out):
@@ -45,17 +47,30 @@ def test_box_labels_are_learnt_without_the_held_out_ones(spark, sample_dir, data
     assert rows_of(learn_box_attributes(spark, relabelled), *columns) == predictions
 
 
-def test_without_labels_nothing_is_predicted(spark, awkward_dir):
-    found = rows_of(learn_box_attributes(spark, awkward_dir), "is_held_out", "predicted", "confidence")
+def test_without_labels_nothing_is_predicted(spark, data_dir):
+    stray = {"template_id": 1, "node_no": 99, "label": "name"}
+    data = add_rows(data_dir, templates=[template(1, [box("a")])], field_labels=[stray])
+    found = rows_of(
+        learn_box_attributes(spark, data), "is_held_out", "predicted", "confidence"
+    )
     assert set(found) == {(False, None, None)}
-    assert draft_layouts(spark, awkward_dir).isEmpty()
+    assert draft_layouts(spark, data).isEmpty()
+
+
+def test_tangled_templates_are_labelled_and_drafted(spark, awkward_dir):
+    predicted = set(rows_of(learn_box_attributes(spark, awkward_dir), "predicted"))
+    assert predicted <= {("name",), ("street",), ("other",)}
+    drafts = draft_layouts(spark, awkward_dir).collect()
+    assert drafts and all(draft.capacity == len(draft.slots) for draft in drafts)
 
 
 def test_forms_are_learnt_without_the_held_out_ones(spark, sample_dir, data_dir, out):
     columns = ("roster_id", "predicted", "confidence")
     predictions = rows_of(learn_roster_form(spark, sample_dir, out), *columns)
     assert overall_accuracy(spark, out) >= 0.85
-    assert set(predictions) <= set(rows_of(route_rosters(spark, sample_dir, model_dir=out), *columns))
+    assert set(predictions) <= set(
+        rows_of(route_rosters(spark, sample_dir, model_dir=out), *columns)
+    )
 
     tables = {name: sample_rows(sample_dir, name) for name in ("rosters", "roster_rows", "forms")}
     tables["rosters"] = [
@@ -70,7 +85,9 @@ def test_one_example_routes_rosters_with_any_title(spark, data_dir):
         data_dir,
         forms=[form("card", 1, 2)],
         rosters=[roster(1, "card"), roster(2), roster(3, None, "card"), roster(4, "card")],
-        roster_rows=lines(1, {1: "a"}) + lines(2, {1: "b"}) + lines(3, {1: "c"}, calendar_name="New"),
+        roster_rows=lines(1, {1: "a"}) + lines(2, {1: "b"}) + lines(
+            3, {1: "c"}, calendar_name="New"
+        ),
     )
     assert rows_of(learn_roster_form(spark, data), "roster_id", "label", "predicted") == [
         (1, "card", "card"), (2, None, "card"), (3, None, "card"),
@@ -128,7 +145,8 @@ def test_people_are_estimated_closely(spark, request, data):
         folder,
         with_terms(
             """SELECT host_id, form_id, count(*), count(DISTINCT birth_date || name_key)
-               FROM (SELECT DISTINCT host_id, roster_id, unnest([form_id, '*']) AS form_id FROM requests)
+               FROM (SELECT DISTINCT host_id, roster_id, unnest([form_id, '*']) AS form_id
+                     FROM requests)
                JOIN loaded_people USING (roster_id) GROUP BY ALL ORDER BY ALL"""
         ),
     )

@@ -83,7 +83,8 @@ def test_sheets_are_listed_once_across_chunks(spark):
     n_sheets = 2 * SHEETS_PER_CHUNK + 1
     request = spark.sql(
         f"""SELECT 1L roster_id, {2 * n_sheets - 1}L roster_total, {n_sheets}L n_sheets,
-            2 first_capacity, 2 next_capacity, 1 next_first_slot, false drop_front_page, '' file_pattern"""
+            2 first_capacity, 2 next_capacity, 1 next_first_slot, false drop_front_page,
+            '' file_pattern"""
     )
     expected = [(no, 2) for no in range(1, n_sheets)] + [(n_sheets, 1)]
     assert sorted(rows_of(list_sheets(request), "sheet_no", "n_candidates")) == expected
@@ -125,7 +126,8 @@ def words() -> list[str]:
             word = list(base)
             for _ in range(dice.randrange(3)):
                 place = dice.randrange(len(word) + 1)
-                word[place : place + dice.randrange(2)] = dice.choices(alphabet, k=dice.randrange(2))
+                inserted = dice.choices(alphabet, k=dice.randrange(2))
+                word[place : place + dice.randrange(2)] = inserted
             found.add("".join(word))
     return sorted(found)
 
@@ -142,7 +144,9 @@ def test_near_pairs_misses_none(spark, words, n_segments):
 def test_near_matches_misses_none(spark, words):
     sides = (words[::2], words[::3])
     left, right = (
-        spark.createDataFrame([(0, word, 4) for word in side], "place int, text string, n_segments int")
+        spark.createDataFrame(
+            [(0, word, 4) for word in side], "place int, text string, n_segments int"
+        )
         for side in sides
     )
     expected = [(a, b, n) for a, b in product(*sides) if (n := edit_distance(a, b)) <= 2]

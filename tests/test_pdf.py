@@ -12,7 +12,9 @@ from sheetmill.rendering.blank import Options
 from sheetmill.rendering.drawn_pdf import DrawnPdf
 from tests.support import box, files_in, template
 
-NODES = [box("Name"), box("0", page=2, parent=0), box("Paid", page=2, type="check"), box("Name", page=2)]
+NODES = [
+    box("Name"), box("0", page=2, parent=0), box("Paid", page=2, type="check"), box("Name", page=2)
+]
 BOX_NAMES = {0: "Name", 1: "Name.0", 2: "Paid", 3: "Name"}
 BLANK = template(1, NODES, pages=2, layers=["French"])["content"]
 
@@ -56,9 +58,13 @@ def test_a_drawn_pdf_holds_its_values_and_hides_its_layers():
     blank = DrawnPdf(BLANK, BOX_NAMES, Options(False, True, True))
     name = "Zo\xeb (Li)\\ \N{WATER WAVE}"
     document = Pdf(blank.fill({"Name": name, "Paid": "/Yes", "Elsewhere": "x"}))
-    assert document.boxes() == [(1, "Name", name), (2, "Name.0", ""), (2, "Paid", "/Yes"), (2, "Name", name)]
+    assert document.boxes() == [
+        (1, "Name", name), (2, "Name.0", ""), (2, "Paid", "/Yes"), (2, "Name", name)
+    ]
     assert "/NeedAppearances true" in document.catalog
-    assert [Pdf.value(layer, "Name") for layer in document.linked(document.catalog, "OFF")] == ["French"]
+    assert [
+        Pdf.value(layer, "Name") for layer in document.linked(document.catalog, "OFF")
+    ] == ["French"]
     assert [value for _, _, value in Pdf(blank.fill({})).boxes()] == ["", "", "/Off", ""]
 
 
@@ -66,7 +72,9 @@ def test_every_pdf_file_shows_its_sheets_field_map(spark, awkward_dir, out):
     key = ["form_id", "roster_id", "sheet_no"]
     maps = sheet_field_maps(spark, awkward_dir).select(*key, "fields")
     manifest = fill_pdf_files(spark, awkward_dir, out).join(maps, key, "full").collect()
-    assert {sheet.status for sheet in manifest} == {"written", "missing_template", "corrupt_template"}
+    assert {sheet.status for sheet in manifest} == {
+        "written", "missing_template", "corrupt_template"
+    }
     written = [sheet for sheet in manifest if sheet.status == "written"]
     assert sorted(sheet.path for sheet in written) == files_in(out / "documents")
     for sheet in written:
@@ -82,7 +90,7 @@ def test_a_pdf_template_is_described_and_filled(tmp_path):
     names = {0: "Name", 1: "City"}
     blank = DrawnPdf(template(1, [box("Name"), box("City")])["content"], names, options).fill({})
     description = json.loads(pdf_template.describe(blank))
-    assert [(node["name"], node["page"]) for node in description["nodes"]] == [("Name", 1), ("City", 1)]
+    assert {node["name"]: node["page"] for node in description["nodes"]} == {"Name": 1, "City": 1}
     filled = tmp_path / "filled.pdf"
     filled.write_bytes(pdf_template.PdfTemplate(blank, names, options).fill({"Name": "Ada"}))
     assert pypdf.PdfReader(filled).get_fields()["Name"]["/V"] == "Ada"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sheetmill import execution, storage
 from sheetmill.execution import is_small, join_skewed, materialize
 from sheetmill.jobs import JOBS
+from sheetmill.sources import templates
 from sheetmill.sources.tables import Tables
 from sheetmill.specification import has_sql
 from tests.support import assert_matches_sql, settings_changed
@@ -38,13 +39,20 @@ def test_reports_use_no_python_no_cross_join_and_no_single_task(spark, awkward_d
 
 
 def test_placing_reads_only_the_key_of_the_rows(spark, sample_dir, plan):
-    scans = re.findall("ReadSchema: (.*line_no.*)", plan(JOBS["place_candidates"](spark, sample_dir), "formatted"))
+    scans = re.findall(
+        "ReadSchema: (.*line_no.*)", plan(JOBS["place_candidates"](spark, sample_dir), "formatted")
+    )
     assert set(scans) == {"struct<roster_id:bigint,line_no:bigint>"}
 
 
-@pytest.mark.parametrize("name", ["fill_leadership", "overflowing_values", "csv_rosters_to_documents"])
-def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch, plan, name):
+@pytest.mark.parametrize(
+    "name", ["fill_leadership", "overflowing_values", "csv_rosters_to_documents"]
+)
+def test_results_are_the_same_when_nothing_may_be_broadcast(
+    spark, awkward_dir, monkeypatch, plan, name
+):
     monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(templates, "_RESCANNED_BYTES", -1)
     with settings_changed(spark, NO_AUTOMATIC_BROADCAST):
         result = JOBS[name](spark, awkward_dir)
         assert "Broadcast" not in plan(result)
@@ -66,9 +74,10 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark, plan):
         "spark.sql.shuffle.partitions": "64",
     }
     with settings_changed(spark, NO_AUTOMATIC_BROADCAST | small_limits):
-        joined = join_skewed(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.sum("id"))
-        assert joined.collect() == [(100_000, sum(range(300_000)))]
-        assert "skew=true" in plan(joined)
+        joined = join_skewed(rows, rows.groupBy("key").count(), ["key"])
+        totals = joined.agg(F.max("count"), F.sum("id"))
+        assert totals.collect() == [(100_000, sum(range(300_000)))]
+        assert "skew=true" in plan(totals)
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):

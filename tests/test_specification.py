@@ -13,14 +13,16 @@ SPECIFIED = [name for name, job in JOBS.items() if has_sql(job)]
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, awkward_dir):
-    """All selected comparisons, started together: on small tables one job leaves most cores idle."""
+    """All selected comparisons, started together, as one small job leaves most cores idle."""
     folders = {"sample": sample_dir, "awkward": awkward_dir}
 
     def compare(name: str, data: str) -> None:
         job = JOBS[name]
         assert_matches_sql(job(spark, folders[data]).toArrow(), job, folders[data])
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    selected = [
+        item.callspec.params for item in request.session.items if item.parent is request.node
+    ]
     pool = ThreadPoolExecutor(5)
     yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -41,7 +41,9 @@ def values(spark, tmp_path_factory) -> dict:
     )
     tables = Tables(spark, data_dir, **form_tables(spark))
     filled = field_values(place_printed(tables.roster_rows, ready_requests(tables)), tables)
-    return {row[:3]: row[3] for row in rows_of(filled, "form_id", "sheet_no", "field_name", "value")}
+    return {
+        row[:3]: row[3] for row in rows_of(filled, "form_id", "sheet_no", "field_name", "value")
+    }
 
 
 def test_fields_per_sheet(values):

@@ -32,8 +32,12 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_shuffled_arrivals_and_a_stop_change_nothing(spark, awkward_dir, data_dir, out, monkeypatch, job):
-    rows = {name: pq.read_table(Path(awkward_dir) / f"{name}.parquet").to_pylist() for name in SCHEMAS}
+def test_shuffled_arrivals_and_a_stop_change_nothing(
+    spark, awkward_dir, data_dir, out, monkeypatch, job
+):
+    rows = {
+        name: pq.read_table(Path(awkward_dir) / f"{name}.parquet").to_pylist() for name in SCHEMAS
+    }
     arriving = {name: rows.pop(name) for name in STREAMED_TABLES[job]}
     for table in arriving.values():
         random.Random(9).shuffle(table)
@@ -50,7 +54,9 @@ def test_shuffled_arrivals_and_a_stop_change_nothing(spark, awkward_dir, data_di
         raise RuntimeError("stopped before the batch was recorded")
 
     arrive(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="stopped before"
+    ):
         patch.setattr(Table, "upsert", upsert_then_stop)
         arrive(1)
     assert_matches_sql(arrive(2).toArrow(), job, awkward_dir)

@@ -4,7 +4,11 @@ import json
 
 import pytest
 
-from sheetmill.plans.templates.catalog import catalog_template_fields, proof_sheets, template_inventory
+from sheetmill.plans.templates.catalog import (
+    catalog_template_fields,
+    proof_sheets,
+    template_inventory,
+)
 from sheetmill.sinks.tables import read_table
 from tests.support import add_rows, box, files_in, form, rows_of, shown, template
 
@@ -30,7 +34,8 @@ def test_catalog_reads_a_folder_and_reports_corrupt_files(spark, data_dir, folde
 
 def test_inventory_reads_a_folder(spark, data_dir, folder):
     inventory = template_inventory(spark, add_rows(data_dir, forms=[form("a", 7, 1)]), str(folder))
-    assert rows_of(inventory, "template_id", "status", "n_forms") == [(7, "fillable", 1), (8, "corrupt", 0)]
+    found = rows_of(inventory, "template_id", "status", "n_forms")
+    assert found == [(7, "fillable", 1), (8, "corrupt", 0)]
 
 
 def test_proofs_show_each_name_and_are_overwritten(spark, data_dir, folder, out):

@@ -36,7 +36,9 @@ def test_records_agree_with_pythons_csv_reader(spark, data_dir):
         for _ in range(1500)
     ]
     data = add_rows(
-        data_dir, roster_files=[upload(no, "a", "", content=text.encode()) for no, text in enumerate(texts)]
+        data_dir, roster_files=[
+            upload(no, "a", "", content=text.encode()) for no, text in enumerate(texts)
+        ]
     )
     statuses, candidates = [], []
     for file_id, records in enumerate(map(read_plainly, texts)):
@@ -44,9 +46,13 @@ def test_records_agree_with_pythons_csv_reader(spark, data_dir):
             statuses.append((file_id, "open_quote" if records is None else "surplus_values"))
             continue
         statuses.append((file_id, "valid"))
-        candidates += [(file_id, no, *[*record, "", ""][:3]) for no, record in enumerate(records[1:], 1)]
+        candidates += [
+            (file_id, no, *[*record, "", ""][:3]) for no, record in enumerate(records[1:], 1)
+        ]
     assert sorted(rows_of(validate_roster_files(spark, data), "file_id", "status")) == statuses
-    found = rows_of(ingest_roster_files(spark, data), "file_id", "candidate_no", "name_raw", "street", "city")
+    found = rows_of(
+        ingest_roster_files(spark, data), "file_id", "candidate_no", "name_raw", "street", "city"
+    )
     assert sorted(found) == candidates
 
 
@@ -63,7 +69,9 @@ def test_large_files_and_values_are_read_whole(spark, data_dir):
 def test_a_folder_is_loaded_by_each_files_header_and_only_once(spark, tmp_path, out):
     folder = tmp_path / "week #3 100%"
     (folder / "pool").mkdir(parents=True)
-    (folder / "a.csv").write_bytes(b"\xef\xbb\xbfAttendeeName,PostalCode\r\nAda,00123\r\nAda,00123\r\n")
+    (folder / "a.csv").write_bytes(
+        b"\xef\xbb\xbfAttendeeName,PostalCode\r\nAda,00123\r\nAda,00123\r\n"
+    )
     (folder / "pool/b.CSV").write_text("PostalCode,Province,AttendeeName\nN/A,,Bo\n")
     (folder / "pool/cut off.csv").write_text('AttendeeName\n"Cy')
     (folder / "notes.txt").write_text("not a roster")
@@ -82,12 +90,16 @@ def test_a_folder_is_loaded_by_each_files_header_and_only_once(spark, tmp_path,
 
 def test_a_large_export_keeps_its_order_across_file_splits(spark, tmp_path, data_dir):
     export = tmp_path / "all classes.csv"
-    export.write_text("City,AttendeeName\n" + "".join(f'"A, ""B""",{k:05d}\n' for k in range(1, 20_001)))
+    export.write_text(
+        "City,AttendeeName\n" + "".join(f'"A, ""B""",{k:05d}\n' for k in range(1, 20_001))
+    )
     arguments = {"csv_file": export, "roster_id": 7, "host_id": 1, "form_ids": "sfa,efa"}
     with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "30k"}):
         assert scan_export(spark, export).rdd.getNumPartitions() > 8
         listing = load_export(spark, data_dir, **arguments)
-    assert rows_of(listing, "form_ids", "header_names") == [(["sfa", "efa"], ["City", "AttendeeName"])]
+    assert rows_of(listing, "form_ids", "header_names") == [
+        (["sfa", "efa"], ["City", "AttendeeName"])
+    ]
     candidates = clean_candidates(spark, data_dir)
     assert candidates.where("name_raw = lpad(candidate_no, 5, '0')").count() == 20_000
     assert rows_of(candidates.select("city", "street", "prov").distinct()) == [('A, "B"', "", "ON")]
@@ -103,13 +115,17 @@ def test_documents_stay_inside_the_output_folder(spark, data_dir, out):
         upload(4, "unready.csv", "e", host_id=2),
         upload(5, "lost.csv", "f", form_id="lost"),
     ]
-    csv_rosters_to_documents(spark, add_rows(data_dir, **card_settings(), roster_files=uploads), out)
+    csv_rosters_to_documents(
+        spark, add_rows(data_dir, **card_settings(), roster_files=uploads), out
+    )
     assert files_in(out / "documents") == [
         "%2E.%2F..%2Fup.csv/card_1.pdf", "%2E.%2F..%2Fup.csv/card_2.pdf", "%2E./card_1.pdf",
     ]
     manifest = read_table(spark, out / "manifest")
     assert sorted(row.path for row in manifest.collect()) == files_in(out / "documents")
-    assert rows_of(read_table(spark, out / "quarantine"), "file_id", "reason") == [(2, "bad_encoding")]
+    assert rows_of(
+        read_table(spark, out / "quarantine"), "file_id", "reason"
+    ) == [(2, "bad_encoding")]
     assert rows_of(read_table(spark, out / "skipped"), "file_id", "reason") == [
         (4, "host_incomplete"), (5, "missing_template"),
     ]
