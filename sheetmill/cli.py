@@ -15,10 +15,11 @@ from sheetmill.session import build_session
 from sheetmill.sinks.tables import Output
 
 _PREVIEW_ROWS = 20
+_PREVIEW_CHARS = 40
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name. A missing input gives exit status 1."""
+    """Run the job that the arguments name. A missing or unusable input gives exit status 1."""
     options = vars(build_parser().parse_args(arguments))
     name, master, report_dir = (options.pop(key, None) for key in ("job", "master", "report_dir"))
     spark = build_session(master)
@@ -29,10 +30,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
             raise
         print(f"missing input: {error}", file=sys.stderr)
         return 1
+    except ValueError as error:
+        print(f"cannot run {name}: {error}", file=sys.stderr)
+        return 1
+
     if report_dir:
         Output(spark, report_dir).publish(**{name: result})
-    elif "output_dir" not in options:
-        result.show(_PREVIEW_ROWS)
+    if folder := options.get("output_dir", report_dir):
+        for table in Output(spark, folder).tables():
+            print(f"{table.path}: {table.read().count()} rows")
+    else:
+        result.show(_PREVIEW_ROWS, _PREVIEW_CHARS)
     return 0
 
 
@@ -41,15 +49,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sheetmill", description="Fill test sheets from rosters.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+        description, parameters = _interface(job)
         command = commands.add_parser(
             name,
             help=description.splitlines()[0],
-            description=description,
+            description=description.replace("``", ""),
             formatter_class=argparse.RawDescriptionHelpFormatter,
             argument_default=argparse.SUPPRESS,
         )
-        parameters = _parameters(job)
         for parameter in parameters.values():
             _add_option(command, parameter)
         if "output_dir" not in parameters:
@@ -60,13 +67,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
-    parameters = dict(inspect.signature(job).parameters)
+def _interface(job: Callable) -> tuple[str, dict[str, inspect.Parameter]]:
+    """A job's description and parameters. A course's job passes its options on to ``fill_form``."""
+    description, parameters = inspect.getdoc(job), dict(inspect.signature(job).parameters)
     if "options" in parameters:
-        parameters = dict(inspect.signature(fill_form).parameters)
+        details, parameters = _interface(fill_form)
         del parameters["form_id"]
+        return f"{description}\n\n{details}", parameters
     del parameters["spark"]
-    return parameters
+    return description, parameters
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -92,11 +92,14 @@ def merge_late_rows(
     stored = output.table("field_maps", key=SHEET_KEY)
     requests = ready_requests(tables)
     is_late = F.col("loaded_at") > hours_after("exported_at", late_after_hours)
-    timed = tables.roster_rows.join(tables.rosters.select("roster_id", "exported_at"), "roster_id")
+    exports = tables.rosters.select("roster_id", "exported_at")
+    timed = join_skewed(tables.roster_rows, exports, ["roster_id"])
+    late = materialize(timed.where(is_late).select(*CANDIDATE_KEY).distinct())
     if not stored.exists():
-        stored.replace(_sheet_values(timed.where(~is_late), requests, tables))
+        punctual = tables.roster_rows.join(broadcast_if_small(late), late.columns, "left_anti")
+        stored.replace(_sheet_values(punctual, requests, tables))
 
-    affected = materialize(timed.where(is_late).select("roster_id").distinct())
+    affected = late.select("roster_id").distinct()
     rows = narrow_to(tables.roster_rows, affected)
     requests = requests.join(affected, "roster_id", "left_semi")
     late_counts = (

@@ -7,6 +7,7 @@ an upsert costs what it changes, and nothing is ever deleted. One job writes to
 """
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,7 +22,9 @@ from sheetmill import storage
 from sheetmill.execution import join_skewed, run_together
 
 MAX_AMENDMENTS = 24
-_METADATA_FILE = "_table.json"
+_WRITE_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|added|changed)-\w+")
+_METADATA_FILE = "_write.json"
+_MARKER_FILE = "_TABLE"
 _COMPRESSION = {"parquet": "zstd", "json": "none"}
 
 
@@ -97,6 +100,8 @@ class Table:
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, kind: str) -> None:
+        if not storage.exists(self.spark, f"{self.path}/{_MARKER_FILE}"):
+            storage.write_text(self.spark, f"{self.path}/{_MARKER_FILE}", "")
         number = 1 + max((write.number for write in _all_writes(self.spark, self.path)), default=0)
         folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         metadata = {"format": self.format, "key": list(self.key), "schema": rows.schema.jsonValue()}
@@ -124,6 +129,11 @@ class Output:
     def table(self, name: str, **layout) -> Table:
         return Table(self.spark, self.path(name), **layout)
 
+    def tables(self) -> list[Table]:
+        """The tables that have been written here."""
+        found = map(self.table, storage.list_names(self.spark, self.folder))
+        return [table for table in found if table.exists()]
+
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name))
 
@@ -134,12 +144,10 @@ class Output:
 
 
 def _all_writes(spark: SparkSession, path: str) -> list[_Write]:
-    names = (name.split("-") for name in storage.list_names(spark, path))
-    return [
-        _Write(int(parts[0]), parts[1], f"{path}/{'-'.join(parts)}")
-        for parts in names
-        if len(parts) == 3 and parts[0].isdigit()
-    ]
+    if not storage.exists(spark, f"{path}/{_MARKER_FILE}"):
+        return []
+    names = filter(None, map(_WRITE_NAME.fullmatch, storage.list_names(spark, path)))
+    return [_Write(int(name["number"]), name["kind"], f"{path}/{name[0]}") for name in names]
 
 
 def _current_writes(spark: SparkSession, path: str) -> list[_Write]:

@@ -1,7 +1,8 @@
 """Loose files as rows."""
 
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +12,26 @@ from sheetmill import storage
 def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """``file_path`` (below ``folder``), ``modified_at`` and ``content`` of files at any depth.
 
-    A missing folder is an error. Spark passes over files of no bytes, and over those whose name
-    starts with a dot or an underscore.
+    A missing folder is an error. Names that start with a dot or an underscore count as hidden.
     """
-    root = unquote(urlparse(storage.to_uri(spark, folder)).path).rstrip("/")
-    files = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
+    scan = spark.read.load(
+        str(folder), format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
     )
-    absolute = F.regexp_replace("path", "^[^/]*(//[^/]*)?", "")
-    below_root = F.nullif(F.substr(absolute, F.lit(len(root) + 2)), F.lit(""))
-    return files.select(
-        F.coalesce(below_root, F.substring_index("path", "/", -1)).alias("file_path"),
+    files = scan.select(
+        F.regexp_replace("path", "^[^/]*(//[^/]*)?", "").alias("path"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
+    # Spark lists a file of no bytes but gives no row for it, which would leave it unreported.
+    listed = pa.table({"path": pa.array(map(_path_of, scan.inputFiles()), pa.string())})
+    empty = spark.createDataFrame(listed).join(files, "path", "left_anti")
+    files = files.union(empty.selectExpr("path", "timestamp_seconds(0)", "X''"))
+
+    root = _path_of(storage.to_uri(spark, str(folder))).rstrip("/")
+    below_root = F.nullif(F.substr("path", F.lit(len(root) + 2)), F.lit(""))
+    file_path = F.coalesce(below_root, F.substring_index("path", "/", -1))
+    return files.select(file_path.alias("file_path"), "modified_at", "content")
+
+
+def _path_of(uri: str) -> str:
+    return unquote(urlsplit(uri).path)

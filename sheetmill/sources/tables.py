@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetmill import storage
 from sheetmill.execution import is_small
 
+MAX_BATCH_BYTES = 256 << 30
+
 SCHEMAS = {
     "roster_rows": """
         roster_id bigint, line_no bigint, calendar_name string, supervisor string,
@@ -93,7 +95,7 @@ class Tables(FormSettings):
     templates = _Table()
     field_labels = _Table()
 
-    def stream(self, name: str, max_batch_bytes: int) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, present and future."""
         path = table_path(self.data_dir, name)
         if not storage.exists(self.spark, path):
@@ -101,4 +103,4 @@ class Tables(FormSettings):
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # A stream refuses a single file, but accepts a pattern that matches a file or a folder.
         pattern = table_path(self.data_dir, f"{{{name}}}")
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)

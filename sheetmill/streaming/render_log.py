@@ -8,7 +8,7 @@ from sheetmill.functions.dates import hours_after
 from sheetmill.operators.requests import wanted_forms, with_form
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
-from sheetmill.streaming.runner import MAX_BATCH_BYTES, recall, remember, run_stream
+from sheetmill.streaming.runner import recall, remember, run_stream
 
 PROGRESS_SCHEMA = """form_id string, hour_start timestamp, n_written bigint, n_failed bigint,
     n_rosters bigint"""
@@ -28,7 +28,7 @@ def stream_render_progress(
     progress = output.table("progress", key=["form_id", "hour_start"])
     # A stream cannot count distinct values. So each entry states two facts, its outcome and its
     # roster, and one deduplication lets through only those that are new for the form and hour.
-    facts = Tables(spark, data_dir).stream("render_log", MAX_BATCH_BYTES).selectExpr(
+    facts = Tables(spark, data_dir).stream("render_log").selectExpr(
         "form_id",
         "timestamp_seconds(floor(unix_seconds(logged_at) / 3600) * 3600) AS hour_start",
         """stack(2, if(status = 'written', 'written', 'failed'), log_id, 'roster', roster_id)
@@ -59,9 +59,9 @@ def stream_overdue_requests(
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     alerts, seen = output.table("alerts", key=_REQUEST_KEY), output.table("events")
-    wanted = wanted_forms(tables.stream("rosters", MAX_BATCH_BYTES))
+    wanted = wanted_forms(tables.stream("rosters"))
     requests = with_form(wanted, tables.forms).select(*_REQUEST_KEY, "host_id", "exported_at")
-    entries = tables.stream("render_log", MAX_BATCH_BYTES).selectExpr(
+    entries = tables.stream("render_log").selectExpr(
         *_REQUEST_KEY, "log_id", "logged_at", "status = 'written' AS is_written"
     )
 

@@ -10,7 +10,7 @@ from sheetmill.operators.placement import SHEET_KEY, place_rows, sheet_of
 from sheetmill.operators.requests import all_requests
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
-from sheetmill.streaming.runner import MAX_BATCH_BYTES, recall, remember, run_stream
+from sheetmill.streaming.runner import recall, remember, run_stream
 
 TOTALS_SCHEMA = """form_id string, roster_id bigint, n_candidates bigint, n_sheets bigint,
     last_loaded_at timestamp"""
@@ -30,7 +30,7 @@ def stream_roster_totals(
     totals = output.table("totals", key=["form_id", "roster_id"])
     requests = all_requests(tables)
     counts = (
-        tables.stream("roster_rows", MAX_BATCH_BYTES)
+        tables.stream("roster_rows")
         .select(*CANDIDATE_KEY, "loaded_at")
         .dropDuplicates(list(CANDIDATE_KEY))
         .groupBy("roster_id")
@@ -64,7 +64,7 @@ def stream_sheet_assembly(
     output = Output(spark, output_dir)
     sheets, seen = output.table("sheets", key=SHEET_KEY), output.table("lines")
     requests = all_requests(tables)
-    lines = tables.stream("roster_rows", MAX_BATCH_BYTES).select(
+    lines = tables.stream("roster_rows").select(
         *CANDIDATE_KEY, display_name(cell("attendee_name")).alias("name")
     )
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from sheetmill.execution import cached, join_skewed
 from sheetmill.sinks.tables import Output, Table
 
-MAX_BATCH_BYTES = 256 << 30
 _ID_RANGES = 32
 
 

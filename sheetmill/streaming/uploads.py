@@ -9,7 +9,7 @@ from sheetmill.operators.upload_requests import place_uploads, ready_uploads
 from sheetmill.sinks.tables import Output, Table
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.uploads import VERSION_ORDER, newest_valid, quarantined, upload_verdicts
-from sheetmill.streaming.runner import MAX_BATCH_BYTES, run_stream
+from sheetmill.streaming.runner import run_stream
 
 VALUES_SCHEMA = """file_path string, sheet_no bigint, field_name string, file_id bigint,
     form_id string, value string"""
@@ -44,7 +44,7 @@ def stream_uploads_to_sheets(
             quarantine.upsert(quarantined(verdicts))
             fill(_not_superseded(newest_valid(verdicts), versions), uploads)
 
-    run_stream(tables.stream("roster_files", MAX_BATCH_BYTES), apply_batch, output, every_seconds)
+    run_stream(tables.stream("roster_files"), apply_batch, output, every_seconds)
     return values.read_or_empty(VALUES_SCHEMA)
 
 

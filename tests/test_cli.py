@@ -46,9 +46,15 @@ def test_from_csv_files_to_leadership_sheets(run, spark, tmp_path, data_dir, out
     assert rows_of(read_table(spark, out / "quarantine"), "file_path") == [("broken.csv",)]
 
 
-def test_a_report_is_stored_under_its_name(run, spark, awkward_dir, out):
+def test_csv_files_need_a_host(run, awkward_dir, tmp_path, out, capsys):
+    assert run("fill_airway", data_dir=awkward_dir, output_dir=out, csv_dir=tmp_path) == 1
+    assert "host_id" in capsys.readouterr().err
+
+
+def test_a_report_is_stored_under_its_name(run, spark, awkward_dir, out, capsys):
     assert run("slice_rosters", data_dir=awkward_dir, output_dir=out, start=1, stop=2) == 0
     assert set(rows_of(read_table(spark, out / "slice_rosters"), "candidate_no")) == {(2,)}
+    assert capsys.readouterr().out.startswith(f"{out}/slice_rosters: ")
 
 
 @pytest.mark.parametrize(

@@ -74,6 +74,7 @@ def test_a_folder_is_loaded_by_each_files_header_and_only_once(spark, tmp_path,
     )
     (folder / "pool/b.CSV").write_text("PostalCode,Province,AttendeeName\nN/A,,Bo\n")
     (folder / "pool/cut off.csv").write_text('AttendeeName\n"Cy')
+    (folder / "pool/z\xe9ro; 1%.csv").touch()
     (folder / "notes.txt").write_text("not a roster")
 
     def ingest() -> list[tuple]:
@@ -85,7 +86,7 @@ def test_a_folder_is_loaded_by_each_files_header_and_only_once(spark, tmp_path,
     (folder / "c.csv").write_text("AttendeeName\nDi\n")
     assert ingest() == [*expected, ("Di", 1, "", "ON")]
     quarantine = rows_of(read_table(spark, out / "quarantine"), "file_path", "reason")
-    assert quarantine == [("pool/cut off.csv", "open_quote")]
+    assert quarantine == [("pool/cut off.csv", "open_quote"), ("pool/z\xe9ro; 1%.csv", "empty")]
 
 
 def test_a_large_export_keeps_its_order_across_file_splits(spark, tmp_path, data_dir):
