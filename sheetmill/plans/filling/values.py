@@ -5,7 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import compute_once, materialize, run_together
+from sheetmill.execution import (
+    broadcast_if_small,
+    compute_once,
+    join_skewed,
+    materialize,
+    run_together,
+)
 from sheetmill.functions.dates import hours_after
 from sheetmill.operators.candidates import CANDIDATE_KEY
 from sheetmill.operators.fields import field_maps, field_values
