@@ -15,11 +15,11 @@ MIN_SPLIT_BYTES = 4 << 20
 MAX_SALTS = 256
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once, into the shared folder, where it outlives any executor."""
     spark = frame.sparkSession
     folder = storage.new_scratch_folder(spark)
-    frame.write.mode("append").parquet(folder)
+    frame.write.parquet(folder, mode="append", partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -81,7 +81,10 @@ def join_skewed(
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Use every core for costly per-row work on an input too small to give each a file split."""
+    """Use every core for costly per-row work on an input too small to give each a file split.
+
+    Without ``keys``, the rows are dealt out evenly.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores, *keys) if is_small(frame, cores * MIN_SPLIT_BYTES) else frame
 

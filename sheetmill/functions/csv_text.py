@@ -5,39 +5,35 @@ Exports each have their own header, may arrive as table cells, and must be refus
 damaged, so they are cut by these expressions instead.
 
 Commas end values, and LF, CRLF or CR end lines. A quote at a value's start runs to the next single
-quote, with two standing for one; any other quote is plain text. Blank lines are skipped.
+quote, with two standing for one; any other quote is plain text. Blank lines and a byte order mark
+are skipped.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = chr(0xFEFF)
-
 # Possessive quantifiers never backtrack, so matching takes linear time and constant stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _VALUE = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
 _BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
-_NEXT_RECORD = rf"\G{_BLANK_LINES}(?![ \t]*+\z)({_VALUE}(?:,{_VALUE})*+)(?:[\r\n]|\z)"
-
-
-def decoded(content: Column) -> Column:
-    """UTF-8 bytes as text without a byte order mark; null if they are not UTF-8."""
-    text = F.try_validate_utf8(content.cast("string"))
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
+_NEXT_RECORD = (
+    rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}(?![ \t]*+\z)({_VALUE}(?:,{_VALUE})*+)(?:[\r\n]|\z)"
+)
 
 
-def is_blank(text: Column) -> Column:
-    return text.rlike(r"\A[ \t\r\n]*+\z")
+def has_no_record(text: Column) -> Column:
+    return text.rlike(_whole(r"[ \t\r\n]*+"))
 
 
 def closes_all_quotes(text: Column) -> Column:
-    return text.rlike(rf"\A{_VALUE}(?:[,\r\n]{_VALUE})*+\z")
+    return text.rlike(_whole(rf"{_VALUE}(?:[,\r\n]{_VALUE})*+"))
 
 
 def fits_width(text: Column, n_values: Column) -> Column:
     """Whether all quotes close and no record has more than ``n_values`` values."""
     record = rf"{_VALUE}(?:,{_VALUE}){{0,%1$d}}+"
-    return F.rlike(text, F.format_string(rf"\A{record}(?:[\r\n]{record})*+\z", n_values - 1))
+    return F.rlike(text, F.format_string(_whole(rf"{record}(?:[\r\n]{record})*+"), n_values - 1))
 
 
 def records(text: Column) -> Column:
@@ -60,3 +56,7 @@ def unquoted(value: Column) -> Column:
     inside = F.replace(F.regexp_extract(value, parts, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(value, parts, 2)
     return F.when(value.startswith('"'), F.concat(inside, after)).otherwise(value)
+
+
+def _whole(pattern: str) -> str:
+    return rf"\A{_BYTE_ORDER_MARK}{pattern}\z"

@@ -4,7 +4,7 @@ import inspect
 from collections.abc import Callable
 
 from sheetmill.learning import boxes, drafts, routing
-from sheetmill.plans.filling import bulk, courses, values
+from sheetmill.plans.filling import bulk, courses, resuming, values
 from sheetmill.plans.layouts import audits, settings
 from sheetmill.plans.rosters import cleaning, people, quality
 from sheetmill.plans.sheets import pagination, preflight
@@ -13,8 +13,10 @@ from sheetmill.plans.uploads import loading, printing
 from sheetmill.streaming import render_log, rosters, uploads
 
 _MODULES = (
-    courses, values, bulk, loading, printing, cleaning, pagination, preflight, settings, audits,
-    quality, people, catalog, matching, boxes, drafts, routing, rosters, uploads, render_log,
+    courses, values, bulk, resuming, loading, printing,
+    cleaning, pagination, preflight, settings, audits, quality, people, catalog, matching,
+    boxes, drafts, routing,
+    rosters, uploads, render_log,
 )
 
 JOBS: dict[str, Callable] = {

@@ -54,7 +54,7 @@ def keyed(rows: DataFrame) -> DataFrame:
 def distinct_candidates(roster_rows: DataFrame, **columns: Column) -> DataFrame:
     """One row per candidate, with its key and only ``columns``, to keep the shuffle narrow."""
     wanted = F.struct(*(column.alias(name) for name, column in columns.items()))
-    computed = compute_once(spread(keyed(roster_rows), *CANDIDATE_KEY), wanted=wanted)
+    computed = compute_once(spread(keyed(roster_rows)), wanted=wanted)
     return computed.select(*CANDIDATE_KEY, "wanted.*").distinct()
 
 

@@ -19,6 +19,7 @@ from sheetmill.sources.exports import EXPORT_HEADER, as_roster_rows, scan_export
 from sheetmill.sources.tables import SCHEMAS, Tables, table_path
 from sheetmill.sources.uploads import (
     HEADER_NAMES,
+    in_chunks,
     inspect_uploads,
     is_valid,
     quarantined,
@@ -43,13 +44,12 @@ def validate_roster_files(
         "records", lambda record: F.size(csv_text.raw_values(record)) < F.size("header")
     )
     missing = F.array_join(F.array_except(F.lit(NEEDED_HEADER_NAMES), "header"), ",")
-    return inspected.select(
-        "file_id",
-        "status",
-        F.array_size("records").cast("bigint").alias("n_records"),
-        F.array_size(short).cast("bigint").alias("n_short"),
-        F.when(is_valid(), missing).alias("missing_columns"),
+    verdict = ["file_id", "status", F.when(is_valid(), missing).alias("missing_columns")]
+    counted = in_chunks(inspected).groupBy(*verdict).agg(
+        F.sum(F.array_size("records")).alias("n_records"),
+        F.sum(F.array_size(short)).alias("n_short"),
     )
+    return counted.select("file_id", "status", "n_records", "n_short", "missing_columns")
 
 
 def ingest_roster_files(

@@ -54,9 +54,8 @@ def csv_rosters_to_documents(
 
     placed = place_uploads(only_readable(ready_uploads(newest, tables), templates), uploads)
     sheets = field_maps(placed, tables, keep=["file_path"])
-    rendered = render_sheets(
-        sheets.withColumn("path", document_path("file_path")), templates, folder
-    )
+    located = sheets.withColumn("path", document_path("file_path"))
+    rendered = render_sheets(located, templates, folder)
     output.publish(
         manifest=rendered.select(
             *MANIFEST_COLUMNS, "file_path", "path", F.col("fields.field_name").alias("field_names")
@@ -80,7 +79,7 @@ def rerun_reuploaded_rosters(
     Every upload that can be printed is a run. A run replaces files by name and deletes none, so a
     shorter roster leaves some behind; ``manifest`` says which. The table ``runs`` remembers what
     was applied. Uploads may arrive in any order or twice: each file ends up as its newest run made
-    it, and only that version is rendered.
+    it, and only that version is rendered. How that went is added to ``outcomes``.
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
@@ -88,9 +87,8 @@ def rerun_reuploaded_rosters(
     uploads = uploads_to_fill(tables, csv_dir, form_id, host_id)
     templates = form_templates(tables.forms, tables.templates)
 
-    runs = only_readable(
-        ready_uploads(upload_verdicts(uploads).where(is_valid()), tables), templates
-    )
+    valid = upload_verdicts(uploads).where(is_valid())
+    runs = only_readable(ready_uploads(valid, tables), templates)
     old_runs = applied.read_or_empty(runs.schema)
     new_runs = materialize(runs.join(old_runs, list(VERSION_ORDER), "left_anti"))
     if applied.exists() and new_runs.isEmpty():
@@ -105,7 +103,7 @@ def rerun_reuploaded_rosters(
     located = sheets.withColumn("path", relative_path("file_path", "file_name"))
     rendered = render_sheets(located, templates, output.path("documents"))
     # The runs are recorded last, so a job that stops before then is simply done again.
-    output.table("render_log").append(rendered.select(*MANIFEST_COLUMNS, "file_path", "path"))
+    output.table("outcomes").append(rendered.select(*MANIFEST_COLUMNS, "file_path", "path"))
     manifest.upsert(files.drop("is_new"))
     applied.append(new_runs)
     return manifest.read()
@@ -149,9 +147,9 @@ def _filled_boxes(manifest: DataFrame, folder: str, templates: DataFrame) -> Dat
             "sheet_no",
             "node_no",
             "file_name",
-            "nodes[node_no].page AS page_no",
+            "get(nodes, node_no).page AS page_no",
             "field_name",
-            "nodes[node_no].value AS value",
+            "get(nodes, node_no).value AS value",
         )
         .where("page_no IS NOT NULL")
     )

@@ -55,17 +55,17 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
     The status is ``valid``, or names the first fault among ``bad_encoding``, ``empty``,
     ``open_quote`` and ``surplus_values``. A valid upload is recognised in one pass over its text.
     """
-    text = F.col("text")
+    text = _text()
     status = (
         F.when(F.col("content").isNull(), "empty")
-        .when(text.isNull(), "bad_encoding")
-        .when(csv_text.is_blank(text), "empty")
+        .when(~F.is_valid_utf8(text), "bad_encoding")
+        .when(csv_text.has_no_record(text), "empty")
         .when(csv_text.fits_width(text, F.size("header")), "valid")
         .when(csv_text.closes_all_quotes(text), "surplus_values")
         .otherwise("open_quote")
     )
-    inspected = compute_once(_opened(spread(uploads, "file_id")), status=status)
-    return inspected.withColumn("records", F.when(is_valid(), _records())).drop("text")
+    inspected = compute_once(_with_header(spread(uploads, "file_id")), status=status)
+    return inspected.withColumn("records", F.when(is_valid(), _records()))
 
 
 def upload_verdicts(uploads: DataFrame) -> DataFrame:
@@ -98,16 +98,26 @@ def with_content(chosen: DataFrame, uploads: DataFrame) -> DataFrame:
     return contents.join(broadcast_if_small(chosen), "file_id")
 
 
+def in_chunks(uploads: DataFrame) -> DataFrame:
+    """Deal out each upload's ``records`` in one or more chunks, each with ``n_before`` it.
+
+    The task that holds a large upload then only has to find where its records end.
+    """
+    starts = f"explode_outer(sequence(0, array_size(records), {RECORDS_PER_CHUNK})) AS n_before"
+    chunk = F.slice("records", F.col("n_before") + 1, RECORDS_PER_CHUNK)
+    chunks = uploads.selectExpr("*", starts).withColumn("records", chunk)
+    return distribute(chunks, "file_id", "n_before")
+
+
 def upload_candidates(valid: DataFrame) -> DataFrame:
     """One row per record in the ``content`` of valid uploads, with the upload's other columns.
 
     Adds the printed cells, ``candidate_no`` and ``roster_total``. A record's number is its place in
-    the file, so it needs no ranking. The task that holds an upload only finds where its records
-    end; they are dealt out in chunks for all further work, so a large upload holds up no task.
+    the file, so it needs no ranking.
     """
     kept = [column for column in valid.columns if column != "content"]
     places = {column: f"{column}_at" for column in HEADER_NAMES}
-    files = compute_once(_opened(valid), records=_records()).selectExpr(
+    files = compute_once(_with_header(valid), records=_records()).selectExpr(
         *kept,
         "records",
         "bigint(size(records)) AS roster_total",
@@ -116,11 +126,8 @@ def upload_candidates(valid: DataFrame) -> DataFrame:
             for column, name in HEADER_NAMES.items()
         ),
     )
-    chunks = files.selectExpr(
-        "*", f"explode(sequence(0, size(records), {RECORDS_PER_CHUNK})) AS n_before"
-    ).withColumn("records", F.slice("records", F.col("n_before") + 1, RECORDS_PER_CHUNK))
     records = (
-        distribute(chunks, "file_id", "n_before")
+        in_chunks(files)
         .selectExpr("*", "posexplode(records) AS (place, record)")
         .withColumn("values", csv_text.raw_values(F.col("record")))
     )
@@ -134,10 +141,13 @@ def upload_candidates(valid: DataFrame) -> DataFrame:
     return with_default_province(stored.withColumns({column: cell(column) for column in places}))
 
 
-def _opened(uploads: DataFrame) -> DataFrame:
-    decoded = compute_once(uploads, text=csv_text.decoded(F.col("content")))
-    return decoded.withColumn("header", csv_text.header_names(F.col("text")))
+def _text() -> Column:
+    return F.col("content").cast("string")
+
+
+def _with_header(uploads: DataFrame) -> DataFrame:
+    return uploads.withColumn("header", csv_text.header_names(_text()))
 
 
 def _records() -> Column:
-    return F.filter(csv_text.records(F.col("text")), lambda _, place: place > 0)
+    return F.filter(csv_text.records(_text()), lambda _, place: place > 0)

@@ -191,7 +191,7 @@ def _uploads(dice: random.Random) -> list[dict]:
     # Deliberately damaged or unusual files.
     odd = [
         None, b"", b" \t\r\n", b"\xef\xbb\xbf", b"City\n\xff", b'City\n"open',
-        b"City\na,b", b"City",
+        b"City\na,b", b"City", b'\xef\xbb\xbf"a,b",City\n\xef\xbb\xbf,x', b"City\n\xed\xa0\x80",
         b'\n\n"AttendeeName",City,City\r"a"b"c,x"y,z\r,\r  \r""\r"N/A"',
     ]
 

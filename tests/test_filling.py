@@ -4,11 +4,12 @@ import json
 
 import pytest
 
-from sheetmill.plans.filling.bulk import read_back_documents, render_documents, resume_stopped_run
+from sheetmill.plans.filling.bulk import read_back_documents, render_documents
 from sheetmill.plans.filling.courses import fill_form
+from sheetmill.plans.filling.resuming import resume_stopped_run
 from sheetmill.plans.filling.values import fill_requested_forms, merge_late_rows, sheet_field_maps
 from sheetmill.plans.sheets.pagination import run_manifest
-from sheetmill.sinks.tables import read_table
+from sheetmill.sinks.tables import Table, read_table
 from tests.support import (
     add_rows,
     at,
@@ -165,3 +166,24 @@ def test_resuming_renders_only_what_is_left_and_nothing_twice(spark, data_dir, o
     assert resume_stopped_run(spark, data, out).isEmpty()
     assert {path: path.stat().st_mtime_ns for path in out.glob("documents/*/*/*")} == written
     assert rows_of(read_table(spark, out / "render_log"), "status") == [("written",)] * 3
+
+
+def test_a_resumed_run_that_stops_keeps_its_finished_waves(spark, data_dir, out, monkeypatch):
+    rows = {"rosters": [roster(1, "card")], "roster_rows": lines(1, dict.fromkeys(range(40), "a"))}
+    data = add_rows(data_dir, **card_settings(), **rows, render_log=[])
+    append = Table.append
+
+    def append_then_stop(table, entries):
+        append(table, entries)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", append_then_stop)
+        resume_stopped_run(spark, data, out, sheets_per_wave=7)
+    n_finished = len(files_in(out / "documents"))
+    assert 0 < n_finished < 20
+
+    assert resume_stopped_run(spark, data, out, sheets_per_wave=7).count() == 20 - n_finished
+    logged = rows_of(read_table(spark, out / "render_log"), "sheet_no")
+    assert sorted(logged) == [(sheet_no,) for sheet_no in range(1, 21)]
+    assert len(files_in(out / "documents")) == 20
