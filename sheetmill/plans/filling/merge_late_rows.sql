@@ -11,7 +11,8 @@ punctual AS (
 seats AS (
     SELECT *,
         if(k <= first_capacity, 1, 2 + (k - first_capacity - 1) // next_capacity) AS sheet_no,
-        if(k <= first_capacity, k, next_first_slot + (k - first_capacity - 1) % next_capacity) AS slot
+        if(k <= first_capacity, k, next_first_slot + (k - first_capacity - 1) % next_capacity)
+            AS slot
     FROM punctual JOIN requests USING (source, roster_id) WHERE is_ready
 ),
 old_values AS (
@@ -21,10 +22,12 @@ old_values AS (
         SELECT form_id, roster_id, sheet_no, field_name, host_value AS value, 0 AS stage
         FROM seats JOIN host_fields USING (form_id) JOIN host_settings USING (host_id, host_key)
         UNION ALL BY NAME
-        SELECT form_id, roster_id, sheet_no, total_field AS field_name, n::VARCHAR AS value, 1 AS stage
+        SELECT form_id, roster_id, sheet_no, total_field AS field_name, n::VARCHAR AS value,
+            1 AS stage
         FROM seats WHERE total_field IS NOT NULL
         UNION ALL BY NAME
-        SELECT form_id, roster_id, sheet_no, field_name, if(attr = 'number', k::VARCHAR, value) AS value,
+        SELECT form_id, roster_id, sheet_no, field_name,
+            if(attr = 'number', k::VARCHAR, value) AS value,
             2 AS stage, slot, seq, attr
         FROM seats JOIN live_entries USING (form_id, slot)
         JOIN attributes USING (source, roster_id, line_no, attr)
@@ -36,7 +39,8 @@ late_counts AS (
     FROM placements SEMI JOIN late USING (roster_id, line_no) GROUP BY ALL
 )
 SELECT form_id, roster_id, sheet_no,
-    if(EXISTS (FROM seats WHERE (form_id, roster_id, sheet_no) = (now.form_id, now.roster_id, now.sheet_no)),
+    if(EXISTS (FROM seats WHERE (form_id, roster_id, sheet_no) = (now.form_id, now.roster_id,
+        now.sheet_no)),
        'updated', 'inserted') AS change,
     count(value) FILTER (old_value IS NULL) AS n_added,
     count(*) FILTER (old_value != value) AS n_changed,

@@ -3,12 +3,14 @@ WITH movers AS (
     WHERE form_id = 'bronze_cross_draft' AND is_ready AND NOT EXISTS (
         FROM host_fields
         WHERE form_id = 'bronze_cross' AND host_key NOT IN (
-            SELECT host_key FROM host_settings WHERE host_id = request.host_id AND host_value IS NOT NULL))
+            SELECT host_key FROM host_settings WHERE host_id = request.host_id
+                AND host_value IS NOT NULL))
         AND 'bronze_cross' IN (SELECT form_id FROM forms)
 ),
 seats AS (
     SELECT *,
-        if(candidate_no <= first_capacity, 1, 2 + (candidate_no - first_capacity - 1) // next_capacity)
+        if(candidate_no <= first_capacity, 1,
+            2 + (candidate_no - first_capacity - 1) // next_capacity)
             AS sheet_no,
         if(candidate_no <= first_capacity, candidate_no,
            next_first_slot + (candidate_no - first_capacity - 1) % next_capacity) AS slot
@@ -20,7 +22,8 @@ new_values AS (
         SELECT roster_id, sheet_no, field_name, host_value AS value, 0 AS stage
         FROM seats JOIN host_fields USING (form_id) JOIN host_settings USING (host_id, host_key)
         UNION ALL BY NAME
-        SELECT roster_id, sheet_no, total_field AS field_name, roster_total::VARCHAR AS value, 1 AS stage
+        SELECT roster_id, sheet_no, total_field AS field_name, roster_total::VARCHAR AS value,
+            1 AS stage
         FROM seats WHERE total_field IS NOT NULL
         UNION ALL BY NAME
         SELECT roster_id, sheet_no, field_name, value, 2 AS stage, slot, seq, attr
@@ -34,7 +37,8 @@ old_values AS (
     FROM field_values SEMI JOIN movers USING (roster_id) WHERE form_id = 'bronze_cross_draft'
 )
 SELECT roster_id, sheet_no, field_name,
-    CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END
+    CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed'
+        ELSE 'changed' END
         AS change,
     old_value, new_value
 FROM old_values FULL JOIN new_values USING (roster_id, sheet_no, field_name)

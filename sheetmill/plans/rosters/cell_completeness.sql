@@ -2,7 +2,8 @@ WITH stored_values AS (
     SELECT host_id,
         unnest(['attendee_name', 'date_of_birth', 'street', 'city', 'postal_code', 'email',
             'attendee_phone']) AS column_name,
-        unnest([attendee_name, date_of_birth, street, city, postal_code, email, attendee_phone]) AS value
+        unnest([attendee_name, date_of_birth, street, city, postal_code, email, attendee_phone])
+            AS value
     FROM (SELECT DISTINCT * FROM roster_rows) JOIN rosters USING (roster_id)
 ),
 classed AS (

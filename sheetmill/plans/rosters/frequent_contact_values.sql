@@ -1,4 +1,5 @@
-SELECT kind, value, (sum(count(*)) OVER (PARTITION BY kind))::BIGINT AS n_known, count(*) AS n_estimated
+SELECT kind, value, (sum(count(*)) OVER (PARTITION BY kind))::BIGINT AS n_known,
+    count(*) AS n_estimated
 FROM (
     SELECT unnest(['email', 'phone', 'birth_date']) AS kind,
         unnest([email_key, phone_key, birth_date::VARCHAR]) AS value

@@ -8,7 +8,8 @@ read_names AS (
         'E-mail', 'AttendeePhone']) AS meant
 )
 SELECT host_id, header_name,
-    CASE WHEN meant = header_name THEN 'read' WHEN meant IS NULL THEN 'unused' ELSE 'near_miss' END AS kind,
+    CASE WHEN meant = header_name THEN 'read' WHEN meant IS NULL THEN 'unused'
+        ELSE 'near_miss' END AS kind,
     meant, count(*) AS n_rosters, count(*) FILTER (n > 1) AS n_repeating,
     min(exported_at) AS first_seen, max(exported_at) AS last_seen
 FROM occurrences LEFT JOIN read_names

@@ -1,10 +1,12 @@
 WITH spellings AS (
-    SELECT birth_date, upper(regexp_replace(postal, '[^A-Za-z0-9]', '', 'g')) AS postal_key, name_key,
+    SELECT birth_date, upper(regexp_replace(postal, '[^A-Za-z0-9]', '', 'g')) AS postal_key,
+        name_key,
         count(*) AS n
     FROM loaded_people WHERE postal_key != '' GROUP BY ALL
 ),
 pairs AS (
-    SELECT birth_date, postal_key, a.name_key AS name_a, b.name_key AS name_b, a.n AS n_a, b.n AS n_b,
+    SELECT birth_date, postal_key, a.name_key AS name_a, b.name_key AS name_b, a.n AS n_a,
+        b.n AS n_b,
         list_distinct(string_split(name_a || name_b, '')) AS alphabet
     FROM spellings a JOIN spellings b USING (birth_date, postal_key)
     WHERE a.name_key < b.name_key

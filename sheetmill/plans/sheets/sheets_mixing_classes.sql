@@ -5,5 +5,6 @@ WITH seats AS (
     FROM placements JOIN sections USING (roster_id, line_no)
 )
 SELECT form_id, roster_id, sheet_no, first_section_no, count(DISTINCT section_no) AS n_sections,
-    min(slot) FILTER (section_no > first_section_no) AS break_slot, count(DISTINCT title) AS n_titles
+    min(slot) FILTER (section_no > first_section_no) AS break_slot,
+    count(DISTINCT title) AS n_titles
 FROM seats GROUP BY ALL HAVING n_sections > 1

@@ -10,7 +10,8 @@ WITH verdicts AS (
     UNION ALL
     SELECT roster_id, '', 'no_form', '' FROM rosters WHERE coalesce(list_count(form_ids), 0) = 0
     UNION ALL
-    SELECT roster_id, '', 'unlisted_roster', '' FROM roster_sizes ANTI JOIN rosters USING (roster_id)
+    SELECT roster_id, '', 'unlisted_roster', '' FROM roster_sizes
+    ANTI JOIN rosters USING (roster_id)
 )
 SELECT roster_id, form_id, status, if(status = 'host_incomplete', missing_keys, '') AS missing_keys,
     coalesce(roster_total, 0) AS n_candidates

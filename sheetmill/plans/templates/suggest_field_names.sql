@@ -9,7 +9,8 @@ choices AS (
 ),
 spelt AS (
     SELECT template_id, field_name, choice,
-        [[if(c BETWEEN 'A' AND 'Z', lower(c), c) FOR c IN string_split(name, '') IF c NOT IN ('', ' ')]
+        [[if(c BETWEEN 'A' AND 'Z', lower(c), c) FOR c IN string_split(name, '')
+            IF c NOT IN ('', ' ')]
          FOR name IN [field_name, choice]] AS letters
     FROM lacking JOIN choices USING (template_id)
 ),

@@ -1,6 +1,7 @@
 WITH revisions AS (
     SELECT template_id,
-        lag(template_id) OVER (PARTITION BY series ORDER BY published_at, template_id) AS previous_id
+        lag(template_id) OVER (PARTITION BY series ORDER BY published_at, template_id)
+            AS previous_id
     FROM readable_templates QUALIFY previous_id IS NOT NULL
 ),
 places AS (

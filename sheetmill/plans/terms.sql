@@ -31,7 +31,8 @@ upload_lines AS (
     FROM upload_texts, constants
 ),
 uploads AS (
-    SELECT file_id, host_id, file_path, form_id, uploaded_at, lines[1] AS header, lines[2:] AS records,
+    SELECT file_id, host_id, file_path, form_id, uploaded_at, lines[1] AS header,
+        lines[2:] AS records,
         CASE WHEN content IS NOT NULL AND text IS NULL THEN 'bad_encoding'
              WHEN content IS NULL OR regexp_full_match(text, '[ \t\r\n]*') THEN 'empty'
              WHEN NOT quotes_close THEN 'open_quote'
@@ -47,7 +48,8 @@ valid_uploads AS (
     WINDOW versions AS (PARTITION BY file_path ORDER BY uploaded_at, file_id)
 ),
 upload_records AS (
-    SELECT file_id, header, generate_subscripts(records, 1) AS candidate_no, unnest(records) AS record
+    SELECT file_id, header, generate_subscripts(records, 1) AS candidate_no,
+        unnest(records) AS record
     FROM valid_uploads
 ),
 
@@ -74,12 +76,14 @@ candidates AS NOT MATERIALIZED (
         cells[8] AS phone, cells[9] AS calendar_name, cells[10] AS state_provicne,
         cells[11] AS service_row_number
     FROM (
-        SELECT *, [if(list_contains(markers, value), '', coalesce(value, '')) FOR value IN stored] AS cells
+        SELECT *, [if(list_contains(markers, value), '', coalesce(value, '')) FOR value IN stored]
+            AS cells
         FROM stored_candidates, constants
     )
 ),
 date_texts AS NOT MATERIALIZED (
-    SELECT candidates.*, white_space, trim(dob_raw, white_space) AS dob_text FROM candidates, constants
+    SELECT candidates.*, white_space, trim(dob_raw, white_space) AS dob_text
+    FROM candidates, constants
 ),
 people AS NOT MATERIALIZED (
     SELECT *,
@@ -90,43 +94,53 @@ people AS NOT MATERIALIZED (
         if(contains(name_raw, ','), first_name || ' ' || last_name, name_raw) AS display_name,
         trim(street || ', ' || city || ' ' || postal, ', ') AS address,
         CASE WHEN regexp_full_match(dob_text,
-                '\d\d?[-/.]\d\d?[-/.]\d{4}|\d{4}[-/]\d\d?[-/]\d\d?|\d\d? [A-Za-z]+ \d{4}|[A-Za-z]+ \d\d?, \d{4}')
+                '\d\d?[-/.]\d\d?[-/.]\d{4}|\d{4}[-/]\d\d?[-/]\d\d?|'
+                || '\d\d? [A-Za-z]+ \d{4}|[A-Za-z]+ \d\d?, \d{4}')
               AND NOT contains(dob_text, '0000')
-             THEN try_strptime(dob_text, ['%d/%m/%Y', '%m/%d/%Y', '%d-%m-%Y', '%m-%d-%Y', '%d.%m.%Y',
+             THEN try_strptime(dob_text,
+                 ['%d/%m/%Y', '%m/%d/%Y', '%d-%m-%Y', '%m-%d-%Y', '%d.%m.%Y',
                  '%Y-%m-%d', '%Y/%m/%d', '%d %b %Y', '%d %B %Y', '%b %d, %Y', '%B %d, %Y'])::DATE
         END AS birth_date,
-        if(birth_date IS NULL, NULL, try_cast(regexp_extract(dob_text, '^(\d\d?)[-/]', 1) AS INT)) AS a,
+        if(birth_date IS NULL, NULL, try_cast(regexp_extract(dob_text, '^(\d\d?)[-/]', 1) AS INT))
+            AS a,
         if(a IS NULL, NULL, try_cast(regexp_extract(dob_text, '[-/](\d+)', 1) AS INT)) AS b,
-        nullif(lower(regexp_replace(trim(display_name, white_space), '[' || white_space || ']+', ' ', 'g')), '')
-            AS name_key,
+        nullif(lower(regexp_replace(
+            trim(display_name, white_space), '[' || white_space || ']+', ' ', 'g')),
+            '') AS name_key,
         if(contains(email, '@'), lower(trim(email, white_space)), NULL) AS email_key,
-        if(regexp_matches(phone, '(?s)(\d.*){7}'), regexp_replace(phone, '\D', '', 'g'), NULL) AS phone_key
+        if(regexp_matches(phone, '(?s)(\d.*){7}'), regexp_replace(phone, '\D', '', 'g'), NULL)
+            AS phone_key
     FROM date_texts
 ),
 attributes AS NOT MATERIALIZED (
     SELECT source, roster_id, line_no, unnest(attribute_names) AS attr,
         coalesce(unnest([name_raw, display_name, last_name, first_name, street, city, prov, postal,
             address, email, phone, strftime(birth_date, '%d'), strftime(birth_date, '%m'),
-            strftime(birth_date, '%Y'), strftime(birth_date, '%y'), strftime(birth_date, '%y/%m/%d'),
-            candidate_no::VARCHAR]), '') AS value
+            strftime(birth_date, '%Y'), strftime(birth_date, '%y'),
+            strftime(birth_date, '%y/%m/%d'), candidate_no::VARCHAR]), '') AS value
     FROM people, constants
 ),
 loaded_people AS (FROM people WHERE source = 'rows'),
 counters AS (
-    SELECT *, try_cast(regexp_extract(trim(service_row_number, white_space), '^\d{1,9}$') AS INT) AS counter
+    SELECT *, try_cast(regexp_extract(trim(service_row_number, white_space), '^\d{1,9}$') AS INT)
+        AS counter
     FROM loaded_people
 ),
 sections AS (
-    SELECT *, 1 + count(*) FILTER (restarts) OVER (PARTITION BY roster_id ORDER BY line_no) AS section_no
+    SELECT *, 1 + count(*) FILTER (restarts)
+        OVER (PARTITION BY roster_id ORDER BY line_no) AS section_no
     FROM (
-        SELECT *, counter <= lag(counter IGNORE NULLS) OVER (PARTITION BY roster_id ORDER BY line_no) AS restarts
+        SELECT *, counter <= lag(counter IGNORE NULLS)
+            OVER (PARTITION BY roster_id ORDER BY line_no) AS restarts
         FROM counters
     )
 ),
 trios AS (
     SELECT [roster_id, line_no] AS candidate, unnest([
-        ['a', name_key, birth_date::VARCHAR, email_key], ['b', name_key, birth_date::VARCHAR, phone_key],
-        ['c', name_key, email_key, phone_key], ['d', birth_date::VARCHAR, email_key, phone_key]]) AS trio
+        ['a', name_key, birth_date::VARCHAR, email_key],
+        ['b', name_key, birth_date::VARCHAR, phone_key],
+        ['c', name_key, email_key, phone_key], ['d', birth_date::VARCHAR, email_key, phone_key]])
+            AS trio
     FROM loaded_people
 ),
 links AS (
@@ -182,9 +196,11 @@ form_states AS (
 ),
 entries AS (
     SELECT form_id, slot, attr,
-        unnest(coalesce(list_distinct(targets), [affixes.prefix || stem || affixes.suffix])) AS field_name,
+        unnest(coalesce(list_distinct(targets), [affixes.prefix || stem || affixes.suffix]))
+            AS field_name,
         seq, targets IS NOT NULL AS is_override, list_contains(attribute_names, attr) AS is_live
-    FROM (SELECT form_id, generate_subscripts(slots, 1)::INT AS slot, unnest(slots) AS affixes FROM forms)
+    FROM (SELECT form_id, generate_subscripts(slots, 1)::INT AS slot, unnest(slots) AS affixes
+        FROM forms)
     JOIN form_stems USING (form_id)
     LEFT JOIN field_overrides USING (form_id, slot, attr), constants
     WHERE slot >= first_slot
@@ -201,7 +217,8 @@ form_fields AS (
 ),
 name_overlaps AS (
     SELECT template_id, form_id, count(*) AS n_shared,
-        (SELECT count(*) FROM box_names own WHERE own.template_id = box_names.template_id) AS n_names,
+        (SELECT count(*) FROM box_names own WHERE own.template_id = box_names.template_id)
+            AS n_names,
         (SELECT count(*) FROM form_fields own WHERE own.form_id = form_fields.form_id) AS n_fields
     FROM box_names JOIN form_fields USING (field_name)
     GROUP BY template_id, form_id
@@ -218,25 +235,30 @@ wishes AS NOT MATERIALIZED (
     SELECT *, coalesce((
         SELECT string_agg(DISTINCT host_key, ',' ORDER BY host_key) FROM host_fields needed
         WHERE needed.form_id = wished.form_id AND host_key NOT IN (
-            SELECT host_key FROM host_settings WHERE host_id = wished.host_id AND host_value IS NOT NULL)
+            SELECT host_key FROM host_settings WHERE host_id = wished.host_id
+                AND host_value IS NOT NULL)
         ), '') AS missing_keys
     FROM (
-        SELECT 'rows' AS source, roster_id, host_id, exported_at, unnest(list_distinct(form_ids)) AS form_id
+        SELECT 'rows' AS source, roster_id, host_id, exported_at,
+            unnest(list_distinct(form_ids)) AS form_id
         FROM rosters
         UNION ALL
         SELECT 'files', file_id, host_id, uploaded_at, form_id FROM valid_uploads
     ) wished
 ),
 any_requests AS NOT MATERIALIZED (
-    SELECT * EXCLUDE (slots), missing_keys = '' AS is_ready FROM wishes JOIN form_states USING (form_id)
+    SELECT * EXCLUDE (slots), missing_keys = '' AS is_ready
+    FROM wishes JOIN form_states USING (form_id)
 ),
 any_placements AS NOT MATERIALIZED (
     SELECT *,
-        if(candidate_no <= first_capacity, 1, 2 + (candidate_no - first_capacity - 1) // next_capacity)
+        if(candidate_no <= first_capacity, 1,
+            2 + (candidate_no - first_capacity - 1) // next_capacity)
             AS sheet_no,
         if(candidate_no <= first_capacity, candidate_no,
            next_first_slot + (candidate_no - first_capacity - 1) % next_capacity)::INT AS slot,
-        CASE WHEN NOT drop_front_page THEN 'Sheet' WHEN sheet_no = 1 THEN 'Master' ELSE 'Continuation' END
+        CASE WHEN NOT drop_front_page THEN 'Sheet' WHEN sheet_no = 1 THEN 'Master'
+            ELSE 'Continuation' END
             AS sheet_kind,
         replace(replace(file_pattern, '{n}', sheet_no::VARCHAR), '{kind}', sheet_kind) AS file_name
     FROM candidates JOIN any_requests USING (source, roster_id)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from sheetmill.execution import join_skewed
 from sheetmill.functions.dates import hours_after
+from sheetmill.operators.numbering import BLOCK_BITS
 from sheetmill.operators.requests import wanted_forms, with_form
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
-from sheetmill.streaming.runner import recall, remember, run_stream
+from sheetmill.streaming.history import History
+from sheetmill.streaming.runner import run_stream
 
 PROGRESS_SCHEMA = """form_id string, hour_start timestamp, n_written bigint, n_failed bigint,
     n_rosters bigint"""
@@ -23,23 +25,36 @@ def stream_render_progress(
     output_dir: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the sheets written and failed per form and UTC hour in the table ``progress``."""
+    """Keep the sheets written and failed per form and UTC hour in the table ``progress``.
+
+    All three figures count distinct ids: of written entries, of failed ones, and of rosters. The
+    state is the set of ids seen in each block of ids. So repeats fall together before the shuffle,
+    and no key's state outgrows a block. The blocks' sizes are kept in ``blocks``.
+    """
     output = Output(spark, output_dir)
     progress = output.table("progress", key=["form_id", "hour_start"])
-    # A stream cannot count distinct values. So each entry states two facts, its outcome and its
-    # roster, and one deduplication lets through only those that are new for the form and hour.
-    facts = Tables(spark, data_dir).stream("render_log").selectExpr(
+    sizes = History(output.table("blocks"), key="hour_no")
+    ids = Tables(spark, data_dir).stream("render_log").selectExpr(
         "form_id",
-        "timestamp_seconds(floor(unix_seconds(logged_at) / 3600) * 3600) AS hour_start",
-        """stack(2, if(status = 'written', 'written', 'failed'), log_id, 'roster', roster_id)
-           AS (fact, id)""",
-    )
-    counts = facts.dropDuplicates().groupBy("form_id", "hour_start").agg(
-        F.expr("count_if(fact = 'written') AS n_written"),
-        F.expr("count_if(fact = 'failed') AS n_failed"),
-        F.expr("count_if(fact = 'roster') AS n_rosters"),
+        "floor(unix_seconds(logged_at) / 3600) AS hour_no",
+        """stack(2, if(status = 'written', 'written', 'failed'), log_id, 'rosters', roster_id)
+           AS (figure, id)""",
     )
-    run_stream(counts, progress.upsert, output, every_seconds)
+    block = ["hour_no", "form_id", "figure", "block"]
+    by_block = ids.withColumn("block", F.shiftright("id", BLOCK_BITS)).groupBy(*block)
+    counts = by_block.agg(F.size(F.collect_set("id")).alias("n_ids"))
+
+    def apply_batch(changed: DataFrame) -> None:
+        latest = sizes.recall(changed).groupBy(*block).agg(F.max("n_ids").alias("n_ids"))
+        hours = latest.groupBy("form_id", F.expr("timestamp_seconds(hour_no * 3600) AS hour_start"))
+        figures = (
+            F.expr(f"sum(if(figure = '{figure}', n_ids, 0)) AS n_{figure}")
+            for figure in ("written", "failed", "rosters")
+        )
+        progress.upsert(hours.agg(*figures))
+        sizes.remember(changed)
+
+    run_stream(counts, apply_batch, output, every_seconds)
     return progress.read_or_empty(PROGRESS_SCHEMA)
 
 
@@ -58,7 +73,8 @@ def stream_overdue_requests(
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
-    alerts, seen = output.table("alerts", key=_REQUEST_KEY), output.table("events")
+    alerts = output.table("alerts", key=_REQUEST_KEY)
+    seen = History(output.table("events"), key="roster_id")
     wanted = wanted_forms(tables.stream("rosters"))
     requests = with_form(wanted, tables.forms).select(*_REQUEST_KEY, "host_id", "exported_at")
     entries = tables.stream("render_log").selectExpr(
@@ -66,7 +82,7 @@ def stream_overdue_requests(
     )
 
     def apply_batch(arrived: DataFrame) -> None:
-        events = recall(seen, arrived)
+        events = seen.recall(arrived)
         periods = (
             events.where("log_id IS NULL")
             .select(*_REQUEST_KEY, "host_id", "exported_at")
@@ -74,7 +90,7 @@ def stream_overdue_requests(
             .withColumn("due_at", hours_after("exported_at", due_after_hours))
         )
         alerts.upsert(_unserved(periods, events.where("log_id IS NOT NULL")), clear=periods)
-        remember(seen, arrived)
+        seen.remember(arrived)
 
     events = requests.unionByName(entries, allowMissingColumns=True)
     run_stream(events, apply_batch, output, every_seconds)

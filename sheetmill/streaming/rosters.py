@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from sheetmill.functions.names import display_name
 from sheetmill.functions.text import cell
 from sheetmill.operators.candidates import CANDIDATE_KEY
+from sheetmill.operators.numbering import BLOCK_KEY, block_of_line, count_lines
 from sheetmill.operators.placement import SHEET_KEY, place_rows, sheet_of
 from sheetmill.operators.requests import all_requests
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
-from sheetmill.streaming.runner import recall, remember, run_stream
+from sheetmill.streaming.history import History
+from sheetmill.streaming.runner import run_stream
 
 TOTALS_SCHEMA = """form_id string, roster_id bigint, n_candidates bigint, n_sheets bigint,
     last_loaded_at timestamp"""
@@ -24,25 +26,30 @@ def stream_roster_totals(
     output_dir: str | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each request's number of candidates and sheets up to date in the table ``totals``."""
+    """Keep each request's number of candidates and sheets up to date in the table ``totals``.
+
+    The state is the set of lines seen in each block of a roster. So repeats fall together before
+    the shuffle, and no key's state outgrows a block. The blocks' sizes are kept in ``blocks``.
+    """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     totals = output.table("totals", key=["form_id", "roster_id"])
+    sizes = History(output.table("blocks"), key="roster_id")
     requests = all_requests(tables)
-    counts = (
-        tables.stream("roster_rows")
-        .select(*CANDIDATE_KEY, "loaded_at")
-        .dropDuplicates(list(CANDIDATE_KEY))
-        .groupBy("roster_id")
-        .agg(F.count("*").alias("n_candidates"), F.max("loaded_at").alias("last_loaded_at"))
-    )
+    by_block = tables.stream("roster_rows").groupBy("roster_id", block_of_line())
+    counts = by_block.agg(count_lines().alias("n_lines"), F.max("loaded_at").alias("loaded_at"))
 
     def apply_batch(changed: DataFrame) -> None:
-        n_sheets = sheet_of("n_candidates").alias("n_sheets")
-        asked = changed.join(requests, "roster_id")
-        totals.upsert(
-            asked.select("form_id", "roster_id", "n_candidates", n_sheets, "last_loaded_at")
+        rosters = (
+            sizes.recall(changed)
+            .groupBy(*BLOCK_KEY)
+            .agg(F.max("n_lines").alias("n_lines"), F.max("loaded_at").alias("loaded_at"))
+            .groupBy("roster_id")
+            .agg(F.sum("n_lines").alias("n_candidates"), F.max("loaded_at").alias("last_loaded_at"))
         )
+        asked = rosters.join(requests, "roster_id").withColumn("n_sheets", sheet_of("n_candidates"))
+        totals.upsert(asked.select(*totals.key, "n_candidates", "n_sheets", "last_loaded_at"))
+        sizes.remember(changed)
 
     run_stream(counts, apply_batch, output, every_seconds)
     return totals.read_or_empty(TOTALS_SCHEMA)
@@ -62,7 +69,8 @@ def stream_sheet_assembly(
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
-    sheets, seen = output.table("sheets", key=SHEET_KEY), output.table("lines")
+    sheets = output.table("sheets", key=SHEET_KEY)
+    seen = History(output.table("lines"), key="roster_id")
     requests = all_requests(tables)
     lines = tables.stream("roster_rows").select(
         *CANDIDATE_KEY, display_name(cell("attendee_name")).alias("name")
@@ -70,7 +78,7 @@ def stream_sheet_assembly(
 
     def apply_batch(arrived: DataFrame) -> None:
         touched = arrived.groupBy("roster_id").agg(F.min("line_no").alias("first_arrived"))
-        placed = place_rows(recall(seen, arrived), requests.join(touched, "roster_id"))
+        placed = place_rows(seen.recall(arrived), requests.join(touched, "roster_id"))
         assembled = placed.groupBy(*SHEET_KEY, "first_arrived").agg(
             F.sort_array(F.collect_list(F.struct("slot", "name")))["name"].alias("names"),
             F.min("line_no").alias("first_line_no"),
@@ -78,7 +86,7 @@ def stream_sheet_assembly(
             (F.count("*") == F.max("capacity")).alias("is_full"),
         )
         sheets.upsert(assembled.where("last_line_no >= first_arrived").drop("first_arrived"))
-        remember(seen, arrived)
+        seen.remember(arrived)
 
     run_stream(lines, apply_batch, output, every_seconds)
     return sheets.read_or_empty(SHEETS_SCHEMA)

@@ -39,7 +39,9 @@ def add_rows(data_dir: Path, **tables: list[dict]) -> str:
         schema = pa.schema({c: _ARROW_TYPES[kind] for c, kind in map(str.split, ddl.split(","))})
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{uuid.uuid4().hex}.parquet")
+        # Hidden until it is complete, as a running stream may be watching the folder.
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 

@@ -1,6 +1,8 @@
 """Streams end with the batch answer, whatever the order of arrival and wherever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -78,6 +80,22 @@ def test_an_invalid_upload_is_quarantined_and_displaces_nothing(spark, data_dir,
     assert rows_of(read_table(spark, out / "quarantine"), "file_id", "reason") == [(2, "empty")]
 
 
+def test_a_running_stream_takes_up_new_and_empty_files(spark, data_dir, out):
+    data = add_rows(data_dir, render_log=[log_entry(1, 1, 1, "written", 0)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_render_progress, spark, data, out, every_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for rows in ([], [], [log_entry(2, 1, 2, "failed", 0)]):
+                add_rows(data_dir, render_log=rows)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "n_written", "n_failed", "n_rosters") == [(1, 1, 1)]
+
+
 def test_a_stream_may_be_empty_but_not_missing(spark, data_dir, out):
     with pytest.raises(FileNotFoundError):
         stream_render_progress(spark, data_dir, out)
