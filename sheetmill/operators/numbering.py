@@ -6,9 +6,11 @@ blocks' sizes meet to be summed up. Repeated rows fall together before the shuff
 holds at most ``BLOCK_LINES`` lines however often they were loaded.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.operators.carrying import carry_over_blocks
+
 BLOCK_BITS = 12
 BLOCK_LINES = 1 << BLOCK_BITS
 BLOCK_KEY = ["roster_id", "block"]
@@ -23,17 +25,6 @@ def count_lines() -> Column:
     return F.size(F.collect_set("line_no"))
 
 
-def earlier_blocks() -> WindowSpec:
-    """The blocks of the same roster before the current one."""
-    return Window.partitionBy("roster_id").orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-
-
-def sum_of_earlier_blocks(count: Column | str) -> Column:
-    return F.coalesce(F.sum(count).over(earlier_blocks()), F.lit(0))
-
-
 def gather_blocks(rows: DataFrame) -> DataFrame:
     """One row per block, with its distinct rows in line order as ``lines``."""
     payload = [column for column in rows.columns if column not in ("roster_id", "line_no")]
@@ -58,16 +49,22 @@ def number_candidates(
     by ``roster_id``, but to the blocks' sizes rather than to the lines. So the lines are shuffled
     once in all, and the join is not skewed by a huge roster.
     """
-    offsets = _block_sizes(rows).select(
-        *BLOCK_KEY,
-        sum_of_earlier_blocks("n_lines").alias("n_before"),
-        F.sum("n_lines").over(Window.partitionBy("roster_id")).alias("roster_total"),
+    offsets = carry_over_blocks(_block_sizes(rows), ["n_lines"], per_roster=per_roster, how=how)
+    return with_numbers(unpack_blocks(join_offsets(gather_blocks(rows), offsets)))
+
+
+def join_offsets(by_block: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Bring each block its small row of offsets, without sorting the lines again."""
+    return by_block.join(offsets.hint("shuffle_hash"), BLOCK_KEY)
+
+
+def with_numbers(lines: DataFrame) -> DataFrame:
+    """Turn each line's place and its block's offsets into ``candidate_no`` and ``roster_total``."""
+    return lines.selectExpr(
+        "* EXCEPT (block, place, n_lines, n_lines_before, n_lines_in_roster)",
+        "n_lines_before + place + 1 AS candidate_no",
+        "n_lines_in_roster AS roster_total",
     )
-    if per_roster is not None:
-        offsets = offsets.join(per_roster.hint("merge"), "roster_id", how)
-    lines = unpack_blocks(gather_blocks(rows).join(offsets.hint("shuffle_hash"), BLOCK_KEY))
-    numbered = lines.withColumn("candidate_no", F.expr("n_before + place + 1"))
-    return numbered.drop("block", "n_before", "place")
 
 
 def roster_totals(roster_rows: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.text import trimmed
 from sheetmill.operators.candidates import CANDIDATE_KEY, keyed
+from sheetmill.operators.carrying import carry_over_blocks
 from sheetmill.operators.numbering import (
     BLOCK_KEY,
-    earlier_blocks,
     gather_blocks,
-    sum_of_earlier_blocks,
+    join_offsets,
     unpack_blocks,
+    with_numbers,
 )
 
 
@@ -34,42 +35,34 @@ def number_sections(
     lines = (
         unpack_blocks(gather_blocks(rows))
         .withColumn("previous", F.last("counter", ignorenulls=True).over(earlier_lines))
-        .withColumn("n_restarts", F.count_if(F.expr("counter <= previous")).over(in_block))
+        .withColumn("restarts_so_far", F.count_if(F.expr("counter <= previous")).over(in_block))
     )
-    carried = _carried_into_blocks(lines)
-    if per_roster is not None:
-        carried = carried.join(per_roster, "roster_id")
-    numbered = lines.join(carried.hint("shuffle_hash"), BLOCK_KEY).withColumns(
-        {
-            "candidate_no": F.expr("n_before + place + 1"),
-            "section_no": F.expr(
-                "1 + restarts_before + n_restarts + if(place >= restart_at, 1, 0)"
-            ),
-        }
-    )
-    return numbered.drop(
-        "block", "place", "counter", "previous", "n_restarts", "n_before", "restarts_before",
-        "restart_at",
+    offsets = carry_over_blocks(_summaries(lines), ["n_lines", "n_restarts"], per_roster=per_roster)
+    sectioned = join_offsets(lines, offsets).selectExpr(
+        "* EXCEPT (counter, previous, restarts_so_far, n_restarts, n_restarts_before, restart_at)",
+        "1 + n_restarts_before + restarts_so_far + if(place >= restart_at, 1, 0) AS section_no",
     )
+    return with_numbers(sectioned).drop("n_restarts_in_roster")
+
 
+def _summaries(lines: DataFrame) -> DataFrame:
+    """Each block's ``n_lines`` and ``n_restarts``.
 
-def _carried_into_blocks(lines: DataFrame) -> DataFrame:
-    """What a block cannot know alone: what precedes it, and if its first counter is a restart."""
+    A block cannot tell alone whether its first counter is a restart. If it is, ``restart_at`` is
+    that counter's place.
+    """
     counted_place = F.expr("if(counter IS NULL, NULL, place)")
-    summaries = lines.groupBy(*BLOCK_KEY).agg(
+    blocks = lines.groupBy(*BLOCK_KEY).agg(
         F.count("*").alias("n_lines"),
         F.count_if(F.expr("counter <= previous")).alias("n_inner_restarts"),
-        F.min(counted_place).alias("first_counted_place"),
+        F.min(counted_place).alias("first_place"),
         F.min_by("counter", counted_place).alias("first_counter"),
         F.max_by("counter", counted_place).alias("last_counter"),
     )
-    counter_before = F.last("last_counter", ignorenulls=True).over(earlier_blocks())
-    restart_at = F.when(F.col("first_counter") <= counter_before, F.col("first_counted_place"))
-    n_restarts = F.expr("n_inner_restarts + if(restart_at IS NULL, 0, 1)")
-    return summaries.withColumn("restart_at", restart_at).select(
+    ending = F.when(F.isnotnull("last_counter"), F.struct("block", "last_counter"))
+    return carry_over_blocks(blocks.withColumn("ending", ending), maxima=["ending"]).selectExpr(
         *BLOCK_KEY,
-        "restart_at",
-        sum_of_earlier_blocks("n_lines").alias("n_before"),
-        sum_of_earlier_blocks(n_restarts).alias("restarts_before"),
-        F.sum("n_lines").over(Window.partitionBy("roster_id")).alias("roster_total"),
+        "n_lines",
+        "if(first_counter <= ending_before.last_counter, first_place, NULL) AS restart_at",
+        "n_inner_restarts + if(restart_at IS NULL, 0, 1) AS n_restarts",
     )

@@ -6,6 +6,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from sheetmill.operators import carrying
 from sheetmill.operators.components import connected_components
 from sheetmill.operators.numbering import BLOCK_LINES, gather_blocks, number_candidates
 from sheetmill.operators.placement import SHEETS_PER_CHUNK, list_sheets, sheet_of
@@ -24,9 +25,17 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
+@pytest.fixture(params=["one window", "bands"])
+def either_way(request, monkeypatch):
+    """Carry figures over blocks as for a modest input, and as for a large one."""
+    monkeypatch.setattr(carrying, "is_small", lambda *_: request.param == "one window")
+
+
+@pytest.mark.usefixtures("either_way")
 def test_numbering_is_the_rank_among_distinct_lines(spark):
     dice = random.Random(2)
     pool = [-(2**63), -1, 0, 2**63 - 1, *range(BLOCK_LINES - 40, BLOCK_LINES + 40)]
+    pool += [step << shift for step in (-2, 1, 2, 3) for shift in (13, 29, 30, 40, 47, 48, 60)]
     rows = [(dice.randrange(3), dice.choice(pool)) for _ in range(600)]
     expected = []
     for roster_id in range(3):
@@ -44,12 +53,14 @@ def test_a_huge_roster_and_a_much_repeated_line_stay_in_small_groups(spark):
     assert right.count() == 60_000
 
 
+@pytest.mark.usefixtures("either_way")
 def test_sections_carry_over_block_boundaries(spark):
     dice = random.Random(3)
     rows, expected = [], []
     for roster_id in range(40):
         section, previous = 1, None
-        for rank, line_no in enumerate(sorted(dice.sample(range(8 * BLOCK_LINES), 20)), 1):
+        gap = dice.choice([1, 1, 2**18, 2**36])
+        for rank, line_no in enumerate(sorted(dice.sample(range(8 * BLOCK_LINES * gap), 20)), 1):
             written = dice.choice(["1", "02", " 3", "4", None, None, "x", "3.0"])
             if written and written.strip().isdigit():
                 section += previous is not None and int(written) <= previous

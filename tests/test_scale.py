@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sheetmill import execution, storage
 from sheetmill.execution import is_small, join_skewed, materialize
 from sheetmill.jobs import JOBS
+from sheetmill.operators import carrying
 from sheetmill.sources import templates
 from sheetmill.sources.tables import Tables
 from sheetmill.specification import has_sql
@@ -46,13 +47,15 @@ def test_placing_reads_only_the_key_of_the_rows(spark, sample_dir, plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["fill_leadership", "overflowing_values", "csv_rosters_to_documents"]
+    "name",
+    ["clean_candidates", "fill_leadership", "overflowing_values", "csv_rosters_to_documents"],
 )
-def test_results_are_the_same_when_nothing_may_be_broadcast(
+def test_results_are_the_same_when_every_input_counts_as_large(
     spark, awkward_dir, monkeypatch, plan, name
 ):
     monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(templates, "_RESCANNED_BYTES", -1)
+    monkeypatch.setattr(carrying, "ONE_WINDOW_BYTES", -1)
     with settings_changed(spark, NO_AUTOMATIC_BROADCAST):
         result = JOBS[name](spark, awkward_dir)
         assert "Broadcast" not in plan(result)
