@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 
@@ -15,7 +16,7 @@ RENDERED = pa.schema(
     {"content": pa.binary(), "n_filled": pa.int64(), "n_chars": pa.int64(), "error": pa.string()}
 )
 _OPEN_BLANKS = 64
-_FILES_PER_BATCH = 64
+_DOCUMENTS_PER_SLICE = 64
 
 
 def render_batches(
@@ -46,7 +47,7 @@ def render_batches(
         shown = [values[name] for name in box_names if name in values]
         return {"content": document, "n_filled": len(shown), "n_chars": sum(map(len, shown))}
 
-    for batch in batches:
+    for batch in _in_slices(batches):
         contents, nodes, *flags = (
             _to_list(batch[name])
             for name in (*TEMPLATE_COLUMNS, "is_continuation", "need_appearances", "keep_layers")
@@ -63,18 +64,21 @@ def render_batches(
 def fetch_batches(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
     """Add the ``content`` of the file at each row's ``path``."""
     folder = Folder(folder_uri)
+    for batch in _in_slices(batches):
+        contents = [folder.read(path) for path in _to_list(batch["path"])]
+        yield batch.append_column("content", pa.array(contents, pa.binary()))
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few documents at a time, so that their memory is reused rather than mapped afresh."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-            part = batch.slice(start, _FILES_PER_BATCH)
-            contents = [folder.read(path) for path in _to_list(part["path"])]
-            yield part.append_column("content", pa.array(contents, pa.binary()))
+        for start in range(0, batch.num_rows, _DOCUMENTS_PER_SLICE):
+            yield batch.slice(start, _DOCUMENTS_PER_SLICE)
 
 
 def _maps(fields: pa.ListArray) -> Iterator[dict[str, str]]:
-    names, values = (_to_list(column) for column in fields.values.flatten())
-    bounds = _to_list(fields.offsets)
-    for start, stop in zip(bounds, bounds[1:]):
-        yield dict(zip(names[start:stop], values[start:stop]))
+    entries = zip(*(_to_list(column) for column in fields.flatten().flatten()))
+    return (dict(islice(entries, size)) for size in _to_list(fields.value_lengths()))
 
 
 def _to_list(column: pa.Array) -> list:
