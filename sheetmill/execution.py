@@ -13,6 +13,8 @@ from sheetmill import storage
 BROADCAST_LIMIT_BYTES = 10 << 20
 MIN_SPLIT_BYTES = 4 << 20
 MAX_SALTS = 256
+BITMAP_BLOCK_BITS = 1 << 15
+MAX_BITMAP_BLOCKS = 1 << 13
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -32,14 +34,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def is_small(frame: DataFrame, limit_bytes: int | None = None) -> bool:
-    """Whether all the sources behind ``frame`` together stay within the limit.
-
-    Files count with their size on disk. A source of unknown size is never small.
-    """
+def source_bytes(frame: DataFrame) -> int:
+    """The size on disk of all the sources behind ``frame``. One of unknown size counts as 2^63."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(sources.apply(no).stats().sizeInBytes()) for no in range(sources.size()))
-    return n_bytes <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
+    return sum(int(sources.apply(no).stats().sizeInBytes()) for no in range(sources.size()))
+
+
+def is_small(frame: DataFrame, limit_bytes: int | None = None) -> bool:
+    """Whether all the sources behind ``frame`` together stay within the limit."""
+    return source_bytes(frame) <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -80,6 +83,27 @@ def join_skewed(
     return joined.drop("key_hash")
 
 
+def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose ``key`` is not in ``wanted`` where they are read, ahead of any shuffle.
+
+    The wanted keys are hashed into a bitmap of at most 32 MiB, which every task gets. No wanted row
+    is lost, but a few others pass, so an exact join must follow. The keys must be of one type.
+    """
+    n_blocks = min(1 + 4 * source_bytes(wanted) // BITMAP_BLOCK_BITS, MAX_BITMAP_BLOCKS)
+    bit = F.pmod(F.xxhash64(key), n_blocks * BITMAP_BLOCK_BITS)
+    marks = wanted.select(F.floor(bit / BITMAP_BLOCK_BITS), bit % BITMAP_BLOCK_BITS)
+    blocks = (
+        rows.sparkSession.range(n_blocks, numPartitions=1)
+        .selectExpr("id AS block", "bigint(NULL) AS bit")
+        .union(marks)
+        .groupBy("block")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+    bitmap = blocks.selectExpr("listagg(bits) WITHIN GROUP (ORDER BY block)").scalar()
+    byte = F.substr(bitmap, (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))
+    return rows.where(F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Use every core for costly per-row work on an input too small to give each a file split.
 
