@@ -13,8 +13,8 @@ from sheetmill import storage
 BROADCAST_LIMIT_BYTES = 10 << 20
 MIN_SPLIT_BYTES = 4 << 20
 MAX_SALTS = 256
-BITMAP_BLOCK_BITS = 1 << 15
-MAX_BITMAP_BLOCKS = 1 << 13
+MAX_BITMAP_BITS = 1 << 28
+_BITMAP_ROW_WORDS = 8
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -86,22 +86,23 @@ def join_skewed(
 def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop most rows whose ``key`` is not in ``wanted`` where they are read, ahead of any shuffle.
 
-    The wanted keys are hashed into a bitmap of at most 32 MiB, which every task gets. No wanted row
-    is lost, but a few others pass, so an exact join must follow. The keys must be of one type.
+    The wanted keys are hashed into a bitmap of at most 32 MiB, which is broadcast. No wanted row is
+    lost, but a few others pass, so an exact join must follow. The keys must be of one type.
     """
-    n_blocks = min(1 + 4 * source_bytes(wanted) // BITMAP_BLOCK_BITS, MAX_BITMAP_BLOCKS)
-    bit = F.pmod(F.xxhash64(key), n_blocks * BITMAP_BLOCK_BITS)
-    marks = wanted.select(F.floor(bit / BITMAP_BLOCK_BITS), bit % BITMAP_BLOCK_BITS)
-    blocks = (
-        rows.sparkSession.range(n_blocks, numPartitions=1)
-        .selectExpr("id AS block", "bigint(NULL) AS bit")
-        .union(marks)
-        .groupBy("block")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+    row_bits = 64 * _BITMAP_ROW_WORDS
+    bit = F.pmod(F.xxhash64(key), min(row_bits + 8 * source_bytes(wanted), MAX_BITMAP_BITS))
+    words = (
+        F.expr(f"bit_or(if(bit % {row_bits} DIV 64 = {no}, shiftleft(1L, int(bit % 64)), 0))")
+        for no in range(_BITMAP_ROW_WORDS)
     )
-    bitmap = blocks.selectExpr("listagg(bits) WITHIN GROUP (ORDER BY block)").scalar()
-    byte = F.substr(bitmap, (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))
-    return rows.where(F.bit_get(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1)
+    bitmap = (
+        wanted.select(bit.alias("bit"))
+        .groupBy(F.expr(f"bit DIV {row_bits}").alias("bitmap_row"))
+        .agg(F.array(*words).alias("bitmap_words"))
+    )
+    word = bitmap["bitmap_words"][(bit % row_bits / 64).cast("int")]
+    is_set = (bitmap["bitmap_row"] == F.floor(bit / row_bits)) & (F.bit_get(word, bit % 64) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
