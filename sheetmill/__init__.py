@@ -1,3 +1,10 @@
 """Turn class rosters into filled test sheets on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code is sent along with each task, so that executors need not have this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

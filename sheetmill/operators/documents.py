@@ -5,15 +5,16 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from sheetmill import storage
 from sheetmill.execution import join_bulky
 from sheetmill.functions.paths import path_segment, relative_path
 from sheetmill.operators.placement import SHEET_KEY
-from sheetmill.rendering.batches import RENDERED, TEMPLATE_COLUMNS, fetch_batches, render_batches
+from sheetmill.rendering.batches import RENDERED, TEMPLATE_COLUMNS, render_batches
 from sheetmill.rendering.blank import OpenBlank
 from sheetmill.rendering.formats import same_as_template
+from sheetmill.sources.folders import fetch_files
 
 # What a manifest says about each sheet, and about the document made from it.
 MANIFEST_COLUMNS = (
@@ -79,8 +80,7 @@ def fill_blanks(
 def fetch_documents(manifest: DataFrame, folder: str) -> DataFrame:
     """Add the ``content`` of each row's ``path``. Executors open the files; nothing lists them."""
     uri = storage.to_uri(manifest.sparkSession, folder)
-    schema = StructType([*manifest.schema, StructField("content", BinaryType())])
-    return manifest.mapInArrow(partial(fetch_batches, folder_uri=uri), schema)
+    return fetch_files(manifest.withColumn("folder", F.lit(uri)), "path").drop("folder")
 
 
 def stored_nodes() -> Column:

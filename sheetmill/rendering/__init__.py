@@ -1,8 +1 @@
-"""The only code that runs in Python on executors: making a document's bytes, and storing them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Sent along with each task, so that executors need not have this library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""Making a document's bytes and storing them, which executors do in Python."""

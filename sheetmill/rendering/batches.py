@@ -1,4 +1,4 @@
-"""Rendering, storing and fetching documents one Arrow batch at a time."""
+"""Rendering and storing documents one Arrow batch at a time."""
 
 import json
 from collections.abc import Iterator
@@ -61,14 +61,6 @@ def render_batches(
         yield _side_by_side(batch.drop_columns(TEMPLATE_COLUMNS), added)
 
 
-def fetch_batches(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    """Add the ``content`` of the file at each row's ``path``."""
-    folder = Folder(folder_uri)
-    for batch in _in_slices(batches):
-        contents = [folder.read(path) for path in _to_list(batch["path"])]
-        yield batch.append_column("content", pa.array(contents, pa.binary()))
-
-
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A few documents at a time, so that their memory is reused rather than mapped afresh."""
     for batch in batches:

@@ -1,21 +1,35 @@
-"""Documents as named files, on any file system that Arrow can reach."""
+"""Named files, as executors see them, on any file system that Arrow can reach."""
 
+import io
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from typing import BinaryIO
 
 from pyarrow import fs
 
 _OBJECT_STORES = ("s3", "gcs", "abfs")
+_BUFFER_BYTES = 1 << 20
 
 
 class Folder:
     """A folder, given by its URI, in which a file is either complete or absent."""
 
     def __init__(self, uri: str) -> None:
-        self._system, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        self._system, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        self._root = root.rstrip("/")
         self._last_made = None
 
+    def entries(self, subfolder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+        """The path and the details of everything directly inside a subfolder, hidden or not."""
+        for entry in self._system.get_file_info(fs.FileSelector(f"{self._root}/{subfolder}")):
+            yield posixpath.join(subfolder, entry.base_name), entry
+
+    def open(self, path: str) -> BinaryIO:
+        """A file to read at any offset."""
+        return io.BufferedReader(self._system.open_input_file(f"{self._root}/{path}"), _BUFFER_BYTES)
+
     def read(self, path: str) -> bytes:
         with self._system.open_input_stream(f"{self._root}/{path}", compression=None) as stream:
             return stream.read()

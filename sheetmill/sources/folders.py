@@ -1,37 +1,92 @@
-"""Loose files as rows."""
+"""Loose files as rows.
 
-from urllib.parse import unquote, urlsplit
+Executors list and open the files themselves. Spark's own file sources would pass over empty files
+and every name that starts with a dot or an underscore, and hold all the names in one process.
+"""
+
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from sheetmill import storage
+from sheetmill.execution import materialize
+from sheetmill.rendering.files import Folder
+
+TASK_BYTES = 128 << 20
+BATCH_BYTES = 2 << 20
+_ENTRY = pa.schema(
+    {
+        "file_path": pa.string(),
+        "n_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "is_folder": pa.bool_(),
+    }
+)
 
 
-def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """``file_path`` (below ``folder``), ``modified_at`` and ``content`` of files at any depth.
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """``folder``, ``file_path`` below it, ``n_bytes`` and ``modified_at`` of files at any depth.
 
-    A missing folder is an error. Names that start with a dot or an underscore count as hidden.
+    ``location`` is a folder or a single file. A missing one is an error.
     """
-    scan = spark.read.load(
-        str(folder), format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
-    )
-    files = scan.select(
-        F.regexp_replace("path", "^[^/]*(//[^/]*)?", "").alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
-    # Spark lists a file of no bytes but gives no row for it, which would leave it unreported.
-    listed = pa.table({"path": pa.array(map(_path_of, scan.inputFiles()), pa.string())})
-    empty = spark.createDataFrame(listed).join(files, "path", "left_anti")
-    files = files.union(empty.selectExpr("path", "timestamp_seconds(0)", "X''"))
-
-    root = _path_of(storage.to_uri(spark, str(folder))).rstrip("/")
-    below_root = F.nullif(F.substr("path", F.lit(len(root) + 2)), F.lit(""))
-    file_path = F.coalesce(below_root, F.substring_index("path", "/", -1))
-    return files.select(file_path.alias("file_path"), "modified_at", "content")
-
-
-def _path_of(uri: str) -> str:
-    return unquote(urlsplit(uri).path)
+    if not storage.exists(spark, str(location)):
+        raise FileNotFoundError(location)
+    uri = storage.to_uri(spark, str(location))
+    top = spark.range(1, numPartitions=1).select(F.lit(""))
+    if storage.is_file(spark, str(location)):
+        uri, _, name = uri.rpartition("/")
+        found = _list_folders(top, uri).where(F.col("file_path") == unquote(name))
+    else:
+        found = level = _list_folders(top, uri)
+        while not (subfolders := level.where("is_folder").select("file_path")).isEmpty():
+            level = _list_folders(subfolders.repartition(spark.sparkContext.defaultParallelism), uri)
+            found = found.union(level)
+    return found.where("NOT is_folder").drop("is_folder").withColumn("folder", F.lit(uri))
+
+
+def read_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
+    """``file_path``, ``modified_at`` and ``content`` of the files with an ending, in any case."""
+    files = list_files(spark, folder).where(F.lower("file_path").endswith(ending))
+    n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
+    n_tasks = max(n_bytes // TASK_BYTES, spark.sparkContext.defaultParallelism)
+    fetched = fetch_files(files.repartition(n_tasks, "file_path"), "file_path")
+    # Stored, the files are read once, and every step of a job sees the same bytes.
+    return materialize(fetched.select("file_path", "modified_at", "content"))
+
+
+def fetch_files(files: DataFrame, path: str) -> DataFrame:
+    """Add the ``content`` of the file that each row's column ``path`` names in its ``folder``."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folders = {uri: Folder(uri) for uri in batch["folder"].unique().to_pylist()}
+            contents, n_bytes = [], 0
+            for end, row in enumerate(batch.select(["folder", path]).to_pylist(), 1):
+                contents.append(folders[row["folder"]].read(row[path]))
+                n_bytes += len(contents[-1])
+                if n_bytes >= BATCH_BYTES or end == len(batch):
+                    rows = batch[end - len(contents) : end]
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
+
+    return files.mapInArrow(fetch, StructType([*files.schema, StructField("content", BinaryType())]))
+
+
+def _list_folders(subfolders: DataFrame, uri: str) -> DataFrame:
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(uri)
+        for subfolder in (path for batch in batches for path in batch[0].to_pylist()):
+            entries = [
+                (path, entry.size, entry.mtime, entry.type == FileType.Directory)
+                for path, entry in folder.entries(subfolder)
+            ]
+            if entries:
+                yield pa.record_batch(list(map(list, zip(*entries))), schema=_ENTRY)
+
+    return materialize(subfolders.mapInArrow(list_entries, from_arrow_schema(_ENTRY)))

@@ -23,7 +23,7 @@ def read_upload_folder(
 
     ``file_id`` follows from a file's path and bytes, so the same file always gets the same id.
     """
-    return read_folder(spark, folder, "*.[cC][sS][vV]").select(
+    return read_folder(spark, folder, ".csv").select(
         F.xxhash64("file_path", "content").alias("file_id"),
         F.lit(host_id).cast("bigint").alias("host_id"),
         "file_path",

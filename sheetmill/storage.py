@@ -43,6 +43,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names inside ``folder``, sorted; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
