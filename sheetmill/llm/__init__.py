@@ -2,10 +2,3 @@
 
 The operators take and return DataFrames. ``jobs`` applies each of them to a data folder.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Sent along with each task, so that executors need not have this library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,9 +13,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from sheetmill.llm.arrays import offsets_of, ranges
 
-CHUNK, STRIDE = 256, 240
+CHUNK, STRIDE = 128, 120
 WIDTH, N_FILTERS, N_HIDDEN = 4, 16, 16
-CHUNKS_PER_STEP = 32
+CHUNKS_PER_STEP = 64
 # This byte never occurs in UTF-8.
 _PADDING = b"\xff"
 

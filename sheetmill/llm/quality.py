@@ -19,7 +19,7 @@ def train_quality(
     labels: DataFrame,
     max_rows: int = 4_000,
     max_bytes: int = 32 << 20,
-    n_steps: int = 400,
+    n_steps: int = 800,
     batch_size: int = 16,
     seed: int = 0,
 ) -> ByteCnn:
