@@ -11,6 +11,8 @@ from sheetmill.llm.decontamination import mark_contaminated
 from sheetmill.llm.exact_dedup import mark_copies
 from sheetmill.llm.jaccard_join import near_copy_groups
 from sheetmill.llm.labelled import in_fold
+from sheetmill.llm.licenses import scan_licenses
+from sheetmill.llm.line_templates import drop_recurring_lines
 from sheetmill.llm.mixing import DIMENSIONS, mix_sources, with_topic_and_tokens
 from sheetmill.llm.quality import quality_score, train_quality
 from sheetmill.llm.token_counts import count_tokens, load_vocabulary
@@ -24,6 +26,11 @@ QUALITY_HELD_OUT = (5, 0)
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 
+def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return drop_recurring_lines(_documents(spark, data_dir))
+
+
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity ``score``, whether it is ``predicted`` toxic, and ``held_out``."""
     docs = _documents(spark, data_dir)
@@ -44,6 +51,11 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, quality_score(network), GOOD_FROM, held_out)
 
 
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the licences that it states and how restrictive they are."""
+    return scan_licenses(spread(_documents(spark, data_dir)))
+
+
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the items of the benchmark that it holds."""
     items = read_corpus_table(spark, data_dir, "benchmark")
