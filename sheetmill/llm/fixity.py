@@ -137,7 +137,7 @@ def locate_corruption(trees: Trees, replicas: Sequence[str]) -> DataFrame:
         ),
         "record_id",
         "target_uri",
-        F.element_at(names, F.col("first").cast("int")).alias("repair_from"),
+        F.get(names, F.col("first").cast("int") - 1).alias("repair_from"),
     )
 
 
