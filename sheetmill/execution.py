@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill import storage
@@ -54,6 +54,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+def collect_if_small(lookup: DataFrame) -> list[Row] | None:
+    """The rows of a table of texts or bytes, if these are few enough, unpacked, to broadcast."""
+    n_bytes = sum(F.zeroifnull(F.sum(F.octet_length(name))) for name in lookup.columns)
+    is_light = is_small(lookup) and lookup.coalesce(1).agg(n_bytes).first()[0] <= BROADCAST_LIMIT_BYTES
+    return lookup.collect() if is_light else None
+
+
 def join_bulky(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str]) -> DataFrame:
     """Join rows to a lookup of few keys but large values, such as the forms' templates.
 
@@ -105,6 +112,12 @@ def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``others``. Only keys and the rows that stay are shuffled."""
+    lacking = rows.select(key).join(others.select(key).distinct(), key, "left_anti")
+    return screen(rows, lacking, key).join(lacking, key, "left_semi")
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Use every core for costly per-row work on an input too small to give each a file split.
 

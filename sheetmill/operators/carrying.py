@@ -1,22 +1,17 @@
 """Running figures over the blocks of each roster, such as the number of lines before a block.
 
-There is one small row per block, so a window over the roster is enough for a modest input. But a
-huge roster with wide gaps has nearly as many blocks as lines. So for a large input, blocks are
-summed up in bands and those in wider bands, and no window holds more than 2^18 rows whatever the
-line numbers are.
+There is one small row per block. But a huge roster with wide gaps has nearly as many blocks as
+lines, so no window spans a roster's blocks. They are summed up in bands, and only the bands meet.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.execution import is_small, join_skewed, materialize
-
-ONE_WINDOW_BYTES = 256 << 20
-# Two levels of bands leave 16 of a block number's 52 bits for the window over the roster.
-_BAND_BITS = 18
-_BAND_LEVELS = 2
+# Half of a block number's 52 bits, so that no window exceeds 2^26 rows whatever the line numbers.
+_BAND_BITS = 26
+_BAND_KEY = ["roster_id", "band"]
 
 
 def carry_over_blocks(
@@ -29,36 +24,31 @@ def carry_over_blocks(
     """Add ``<name>_before`` for each named column: its sum or maximum over the earlier blocks.
 
     Each of ``sums`` also gets its ``<name>_in_roster``. ``per_roster`` is joined by ``roster_id``.
+    ``blocks`` is read twice, so it should come straight from a shuffle or a stored table.
     """
-    if is_small(blocks, ONE_WINDOW_BYTES):
-        carried = _carry(blocks, sums, maxima, n_levels=0)
-        if per_roster is not None:
-            return carried.join(per_roster.hint("merge"), "roster_id", how)
-    else:
-        carried = _carry(materialize(blocks), sums, maxima, _BAND_LEVELS)
-        if per_roster is not None:
-            return join_skewed(carried, per_roster, ["roster_id"], how)
-    return carried
-
 
-def _carry(
-    parts: DataFrame, sums: Sequence[str], maxima: Sequence[str], n_levels: int
-) -> DataFrame:
-    """Work within each band, and take what precedes the band from the same work on the bands."""
-    scope = ["roster_id", "band"] if n_levels else ["roster_id"]
-    whole = Window.partitionBy(*scope)
-    earlier = whole.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    summed = {f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in sums}
-    greatest = {f"{name}_before": F.max(name).over(earlier) for name in maxima}
-    if not n_levels:
-        totals = {f"{name}_in_roster": F.sum(name).over(whole) for name in sums}
-        return parts.withColumns(summed | greatest | totals)
+    def running(scope: Sequence[str], order: str) -> dict[str, Column]:
+        earlier = Window.partitionBy(*scope).orderBy(order)
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        summed = {f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in sums}
+        return summed | {f"{name}_before": F.max(name).over(earlier) for name in maxima}
 
-    banded = parts.withColumn("band", F.shiftright("block", _BAND_BITS))
-    bands = banded.groupBy("roster_id", F.col("band").alias("block")).agg(
+    banded = blocks.withColumn("band", F.shiftright("block", _BAND_BITS))
+    bands = banded.groupBy(*_BAND_KEY).agg(
         *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)
     )
-    outside = _carry(bands, sums, maxima, n_levels - 1).withColumnRenamed("block", "band")
-    merged = {name: inside + F.col(name) for name, inside in summed.items()}
-    merged |= {name: F.greatest(inside, name) for name, inside in greatest.items()}
-    return banded.join(outside.drop(*sums, *maxima), scope).withColumns(merged).drop("band")
+    whole = Window.partitionBy("roster_id")
+    totals = {f"{name}_in_roster": F.sum(name).over(whole) for name in sums}
+    outside = bands.withColumns(running(["roster_id"], "band") | totals).drop(*sums, *maxima)
+    if per_roster is not None:
+        outside = outside.join(per_roster.hint("merge"), "roster_id", how)
+
+    inside = running(_BAND_KEY, "block")
+    ranked = banded.withColumns({f"{name}_inside": value for name, value in inside.items()})
+    merged = [f"{name}_before + {name}_before_inside" for name in sums]
+    merged += [f"greatest({name}_before, {name}_before_inside)" for name in maxima]
+    return (
+        ranked.join(outside.hint("merge"), _BAND_KEY)
+        .withColumns(dict(zip(inside, map(F.expr, merged))))
+        .drop("band", *(f"{name}_inside" for name in inside))
+    )

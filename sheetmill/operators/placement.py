@@ -8,7 +8,7 @@ arithmetic from its number and its roster's total, and needs no grouping.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.execution import is_small
+from sheetmill.execution import screen
 from sheetmill.operators.candidates import printed_cells, with_default_province
 from sheetmill.operators.numbering import number_candidates, roster_totals
 
@@ -65,12 +65,11 @@ def place_printed(roster_rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def narrow_to(rows: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Drop the rows of other rosters early, if the wanted ones are few enough to broadcast.
+    """Drop nearly all rows of other rosters before they are shuffled.
 
-    Otherwise the rows stay, and fall away when they are joined to their requests.
+    The few that stay fall away when they are joined to their requests.
     """
-    ids = rosters.select("roster_id")
-    return rows.join(F.broadcast(ids), "roster_id", "left_semi") if is_small(ids) else rows
+    return screen(rows, rosters, "roster_id")
 
 
 def with_totals(requests: DataFrame, roster_rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ summary of it meets the other blocks of its roster.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetmill.execution import materialize
 from sheetmill.functions.text import trimmed
 from sheetmill.operators.candidates import CANDIDATE_KEY, keyed
 from sheetmill.operators.carrying import carry_over_blocks
@@ -60,7 +61,8 @@ def _summaries(lines: DataFrame) -> DataFrame:
         F.max_by("counter", counted_place).alias("last_counter"),
     )
     ending = F.when(F.isnotnull("last_counter"), F.struct("block", "last_counter"))
-    return carry_over_blocks(blocks.withColumn("ending", ending), maxima=["ending"]).selectExpr(
+    stored = materialize(blocks).withColumn("ending", ending)
+    return carry_over_blocks(stored, maxima=["ending"]).selectExpr(
         *BLOCK_KEY,
         "n_lines",
         "if(first_counter <= ending_before.last_counter, first_place, NULL) AS restart_at",

@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetmill import execution, storage
-from sheetmill.execution import is_small, join_skewed, materialize
+from sheetmill.execution import is_small, join_skewed, materialize, screen
 from sheetmill.jobs import JOBS
-from sheetmill.operators import carrying
-from sheetmill.sources import templates
+from sheetmill.operators import numbering
 from sheetmill.sources.tables import Tables
 from sheetmill.specification import has_sql
 from tests.support import assert_matches_sql, settings_changed
@@ -54,14 +53,36 @@ def test_results_are_the_same_when_every_input_counts_as_large(
     spark, awkward_dir, monkeypatch, plan, name
 ):
     monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(templates, "_RESCANNED_BYTES", -1)
-    monkeypatch.setattr(carrying, "ONE_WINDOW_BYTES", -1)
     with settings_changed(spark, NO_AUTOMATIC_BROADCAST):
         result = JOBS[name](spark, awkward_dir)
         assert "Broadcast" not in plan(result)
         assert_matches_sql(result.toArrow(), JOBS[name], awkward_dir)
 
 
+def test_a_course_drops_other_rosters_rows_before_its_wide_shuffle(spark, sample_dir, monkeypatch):
+    gather, n_shuffled = numbering.gather_blocks, []
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(
+        numbering, "gather_blocks", lambda rows: n_shuffled.append(rows.count()) or gather(rows)
+    )
+    with settings_changed(spark, NO_AUTOMATIC_BROADCAST):
+        JOBS["fill_airway"](spark, sample_dir)
+    tables = Tables(spark, sample_dir)
+    asking = tables.rosters.where("array_contains(form_ids, 'airway')")
+    n_wanted = tables.roster_rows.join(asking, "roster_id").count()
+    assert n_wanted <= n_shuffled[0] <= 1.2 * n_wanted < tables.roster_rows.count() / 2
+
+
+@pytest.mark.parametrize("n_bits", [1000, execution.MAX_BITMAP_BITS])
+def test_screening_loses_no_wanted_row_however_full_the_bitmap(spark, monkeypatch, n_bits):
+    monkeypatch.setattr(execution, "MAX_BITMAP_BITS", n_bits)
+    rows = spark.range(-5000, 5000).selectExpr("nullif(id, 7) AS key")
+    is_wanted = "key % 9 = 0 OR key IS NULL"
+    passed = screen(rows, rows.where(is_wanted), "key")
+    assert passed.where(is_wanted).count() == rows.where(is_wanted).count()
+    assert passed.count() < (8000 if n_bits == 1000 else 1200)
+
+
 def test_size_is_judged_by_all_sources(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     assert is_small(tables.forms.join(tables.form_stems, "form_id"), 100_000)
