@@ -7,6 +7,8 @@ and only texts that share one are compared. No pair is missed, and the number of
 not depend on the texts' length.
 
 More segments give more signatures, but each keeps more of the text and so has fewer partners.
+Texts that differ only inside two segments still crowd into one signature. There the text that was
+left out is cut again, more finely, and a crowd that remains is salted over many tasks.
 """
 
 from collections.abc import Sequence
@@ -14,7 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.execution import materialize, spread
+
 MAX_EDITS = 2
+# More texts than this with one signature are a crowd.
+CROWD = 64
+_MAX_FINER_SEGMENTS = 8
+_GAPS = ["start_1", "end_1", "start_2", "end_2"]
 
 
 def segments_for(group_size: Column) -> Column:
@@ -48,11 +56,33 @@ def _join(
     condition: Column | None = None,
 ) -> DataFrame:
     """Matches in which the left text is longer than the right by one of ``growths``."""
-    moves = [(g, shift) for g in growths for shift in (-1, 0, 1) if abs(g - shift) <= 1]
-    probes = _signatures(left, group, moves, "left")
+    probes = _signatures(_cut(left, group, growths), group, shifts=(-1, 0, 1))
+    index = _signatures(_cut(right, group, range(1)), group, shifts=(0,))
+    crowds = _crowds(index)
+    if crowds.isEmpty():
+        return _compare(probes, index, group, condition)
+    uncrowded = _compare(probes, index.join(crowds, "signature", "left_anti"), group, condition)
+
+    probes = _signatures(_cut_again(probes, crowds), group, shifts=(-1, 0, 1))
+    index = _signatures(_cut_again(index, crowds), group, shifts=(0,))
+    salts = _crowds(index).selectExpr("signature", f"int(ceil(n_texts / {CROWD})) AS n_salts")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        chosen = side.join(salts, "signature", "left").fillna({"n_salts": 1}).selectExpr("*", salt)
+        return chosen.withColumn("signature", F.xxhash64("signature", "salt"))
+
+    probes = salted(probes, "explode(sequence(0, n_salts - 1)) AS salt")
+    index = salted(index, "pmod(hash(item), n_salts) AS salt")
+    return uncrowded.union(_compare(probes, index, group, condition))
+
+
+def _compare(
+    probes: DataFrame, index: DataFrame, group: Sequence[str], condition: Column | None
+) -> DataFrame:
+    key = ["signature", *group]
     # Spark's size estimate overlooks how many signatures a text has, and might broadcast them.
-    index = _signatures(right, group, [(0, 0)], "right").hint("merge")
-    partners = probes.join(index, ["signature", *group])
+    right = index.selectExpr(*key, "item AS right").hint("merge")
+    partners = probes.selectExpr(*key, "item AS left").join(right, key)
     if condition is not None:
         partners = partners.where(condition)
     distance = F.levenshtein("left.text", "right.text", MAX_EDITS)
@@ -60,34 +90,68 @@ def _join(
     return measured.where("distance >= 0")
 
 
-def _signatures(
-    texts: DataFrame, group: Sequence[str], moves: list[tuple[int, int]], side: str
-) -> DataFrame:
-    """The signatures that a partner would have which is ``growth`` shorter than the text.
+def _crowds(index: DataFrame) -> DataFrame:
+    sizes = index.groupBy("signature").agg(F.count("*").alias("n_texts"))
+    return materialize(sizes.where(F.col("n_texts") > CROWD))
 
-    ``shift`` is how far the part between the two left-out segments has moved. Neighbouring
-    segments have nothing between them, so one shift for each growth is enough there.
-    """
+
+def _cut(texts: DataFrame, group: Sequence[str], growths: range) -> DataFrame:
+    """For each partner that is ``growth`` shorter, one stretch of segments that spans all of it."""
     others = [name for name in texts.columns if name not in (*group, "text", "n_segments")]
-    unshifted = sorted({(growth, 0) for growth, _ in moves})
-    choices = (
-        texts.withColumn(side, F.struct("text", *others))
-        .selectExpr("*", "explode(sequence(1, n_segments - 1)) AS j", "length(text) AS n_chars")
-        .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
-        .selectExpr("*", f"inline(if(j = i + 1, {_moves(unshifted)}, {_moves(moves)}))")
-        .selectExpr("*", "n_chars - growth AS partner_chars")
+    return (
+        spread(texts)
+        .withColumn("item", F.struct("text", *others))
+        .withColumn("growth", F.explode(F.lit(list(growths))))
+        .selectExpr(
+            *group,
+            "item",
+            "growth",
+            "0 AS start_1",
+            "length(text) - growth AS end_1",
+            "n_segments AS n_1",
+            "0 AS start_2",
+            "0 AS end_2",
+            "0 AS n_2",
+        )
     )
 
-    def cut(segment: str) -> str:
-        return f"int(({segment}) * bigint(partner_chars) DIV n_segments)"
 
-    before = f"left(text, {cut('i')})"
-    between = f"substr(text, {cut('i + 1')} + shift + 1, {cut('j')} - {cut('i + 1')})"
-    after = f"right(text, partner_chars - {cut('j + 1')})"
-    signature = f"xxhash64(partner_chars, i, j, {before}, {between}, {after}) AS signature"
-    return choices.selectExpr(*group, side, signature)
+def _cut_again(signed: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The two stretches that each crowded signature leaves out, in finer segments."""
+    crowded = signed.join(crowds, "signature", "left_semi").drop("signature").distinct()
+    return spread(materialize(crowded)).selectExpr(
+        "*",
+        *(
+            f"greatest(1, least(end_{no} - start_{no}, {_MAX_FINER_SEGMENTS})) AS n_{no}"
+            for no in (1, 2)
+        ),
+    )
+
+
+def _signatures(cuts: DataFrame, group: Sequence[str], shifts: Sequence[int]) -> DataFrame:
+    """A partner's signature for each two segments left out, and the ``_GAPS`` that they leave.
+
+    The segments divide two stretches of the partner into ``n_1`` and ``n_2``. ``shift`` is how far
+    the part between the gaps has moved. If there is no such part, one shift is enough.
+    """
 
+    def edge(segment: str, end: int) -> str:
+        first = f"start_1 + ({segment} + {end}) * bigint(end_1 - start_1) DIV n_1"
+        second = f"start_2 + ({segment} - n_1 + {end}) * bigint(end_2 - start_2) DIV n_2"
+        return f"int(if({segment} < n_1, {first}, {second}))"
 
-def _moves(moves: list[tuple[int, int]]) -> str:
-    rows = (f"struct({growth} AS growth, {shift} AS shift)" for growth, shift in moves)
-    return f"array({', '.join(rows)})"
+    edges = (edge(segment, end) for segment in "ij" for end in (0, 1))
+    choices = (
+        cuts.selectExpr("*", "explode(sequence(1, n_1 + n_2 - 1)) AS j")
+        .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
+        .selectExpr(*group, "item", "growth", *map("{} AS {}".format, edges, _GAPS))
+        .withColumn("shift", F.explode(F.lit(list(shifts))))
+        .where("if(end_1 = start_2, shift = 0, abs(growth - shift) <= 1)")
+    )
+    kept = (
+        "left(item.text, start_1)",
+        "substr(item.text, end_1 + shift + 1, start_2 - end_1)",
+        "right(item.text, length(item.text) - growth - end_2)",
+    )
+    signature = F.xxhash64(*group, *_GAPS, *map(F.expr, kept)).alias("signature")
+    return choices.select(*group, "item", "growth", *_GAPS, signature)

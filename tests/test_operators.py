@@ -1,12 +1,13 @@
 """The distributed algorithms, against brute force."""
 
+import math
 import random
 from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from sheetmill.operators import carrying
+from sheetmill.operators import similarity
 from sheetmill.operators.components import connected_components
 from sheetmill.operators.numbering import BLOCK_LINES, gather_blocks, number_candidates
 from sheetmill.operators.placement import SHEETS_PER_CHUNK, list_sheets, sheet_of
@@ -25,17 +26,10 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-@pytest.fixture(params=["one window", "bands"])
-def either_way(request, monkeypatch):
-    """Carry figures over blocks as for a modest input, and as for a large one."""
-    monkeypatch.setattr(carrying, "is_small", lambda *_: request.param == "one window")
-
-
-@pytest.mark.usefixtures("either_way")
 def test_numbering_is_the_rank_among_distinct_lines(spark):
     dice = random.Random(2)
     pool = [-(2**63), -1, 0, 2**63 - 1, *range(BLOCK_LINES - 40, BLOCK_LINES + 40)]
-    pool += [step << shift for step in (-2, 1, 2, 3) for shift in (13, 29, 30, 40, 47, 48, 60)]
+    pool += [step << shift for step in (-2, 1, 2, 3) for shift in (13, 29, 30, 37, 38, 40, 47, 48, 60)]
     rows = [(dice.randrange(3), dice.choice(pool)) for _ in range(600)]
     expected = []
     for roster_id in range(3):
@@ -53,7 +47,6 @@ def test_a_huge_roster_and_a_much_repeated_line_stay_in_small_groups(spark):
     assert right.count() == 60_000
 
 
-@pytest.mark.usefixtures("either_way")
 def test_sections_carry_over_block_boundaries(spark):
     dice = random.Random(3)
     rows, expected = [], []
@@ -152,7 +145,9 @@ def test_near_pairs_misses_none(spark, words, n_segments):
     assert sorted(found) == expected
 
 
-def test_near_matches_misses_none(spark, words):
+@pytest.mark.parametrize("crowd", [2, 64])
+def test_near_matches_misses_none(spark, words, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
     sides = (words[::2], words[::3])
     left, right = (
         spark.createDataFrame(
@@ -163,3 +158,23 @@ def test_near_matches_misses_none(spark, words):
     expected = [(a, b, n) for a, b in product(*sides) if (n := edit_distance(a, b)) <= 2]
     found = rows_of(near_matches(left, right, ["place"]), "left.text", "right.text", "distance")
     assert sorted(found) == expected
+
+
+def test_names_that_differ_in_one_stretch_are_not_all_compared(spark, monkeypatch):
+    dice = random.Random(7)
+    given = sorted({"".join(dice.choices("abcdefgh", k=dice.choice([5, 6, 6]))) for _ in range(500)})
+    rows = [(0, f"{name} van der berghe", 4) for name in given]
+    texts = spark.createDataFrame(rows, "place int, text string, n_segments int")
+    compare, compared = similarity._compare, set()
+
+    def count_and_compare(probes, index, *rest):
+        met = probes.join(index.selectExpr("signature", "item.text AS other"), "signature")
+        compared.update(map(frozenset, met.select("item.text", "other").distinct().collect()))
+        return compare(probes, index, *rest)
+
+    monkeypatch.setattr(similarity, "_compare", count_and_compare)
+    found = rows_of(near_pairs(texts, ["place"]), "left.text", "right.text", "distance")
+    assert sorted((a.split()[0], b.split()[0], n) for a, b, n in found) == [
+        (a, b, n) for a, b in combinations(given, 2) if (n := edit_distance(a, b)) <= 2
+    ]
+    assert len(compared) < math.comb(len(given), 2) / 5
