@@ -1,19 +1,24 @@
 """Result tables on plain Parquet or JSON that can be replaced and upserted safely.
 
-Every write goes to a new numbered folder inside the table's own, and counts only once Spark has
-marked it ``_SUCCESS``. A ``full`` folder holds the whole table; ``added`` and ``changed`` folders
-after it amend that. So readers never see half a write, a stopped job leaves the table as it was,
-an upsert costs what it changes, and nothing is ever deleted. One job writes to a table at a time.
+Every write goes to a new numbered folder inside the table's own, and counts only once the file
+``_CURRENT`` names it. A ``full`` folder holds the whole table; an ``added`` or ``changed`` one lists
+the folders that it amends. So readers never see half a write, a stopped job leaves the table as it
+was, an upsert costs what it changes, and nothing is ever deleted. One job writes at a time.
+
+Every ``FOLD_WIDTH`` amendments are folded into one, and as many of those into one again. A row is
+thus rewritten only a logarithmic number of times, and the ``full`` folder never.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,51 +26,49 @@ from pyspark.sql.types import StructType
 from sheetmill import storage
 from sheetmill.execution import join_skewed, run_together
 
-MAX_AMENDMENTS = 24
-_WRITE_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|added|changed)-\w+")
+FOLD_WIDTH = 8
+_SORTED_PAGE_ROWS = 2000
+_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|added|changed)-[0-9a-f]{8}")
 _METADATA_FILE = "_write.json"
 _MARKER_FILE = "_TABLE"
+_POINTER_FILE = "_CURRENT"
 _COMPRESSION = {"parquet": "zstd", "json": "none"}
 
 
-class _Write(NamedTuple):
+class _Version(NamedTuple):
+    """The table after one write. ``parts`` are its folders, each with how often it was folded."""
+
     number: int
-    kind: str
-    folder: str
+    format: str
+    key: list[str]
+    schema: dict
+    parts: list[tuple[str, int]]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that a job wrote."""
-    writes = _current_writes(spark, str(path))
-    if not writes:
+    version = _current_version(spark, str(path))
+    if not version:
         raise FileNotFoundError(f"no finished table at {path}")
-    parts = [_read_write(spark, write) for write in writes]
-    rows = reduce(DataFrame.unionByName, (part for part, _ in parts))
-    changes = [part for write, part in zip(writes, parts) if write.kind == "changed"]
-    if changes:
-        key = changes[-1][1]
-        changed = reduce(DataFrame.unionByName, (part for part, _ in changes))
-        last_change = changed.groupBy(*key).agg(F.max("_write").alias("_last_change"))
-        rows = (
-            join_skewed(rows, last_change, key, "left")
-            .where("_write >= coalesce(_last_change, 0) AND NOT _removed")
-            .select(rows.columns)
-        )
-    return rows.drop("_write", "_removed")
+    return _read_parts(spark, str(path), version).where("_removed IS NOT TRUE").drop("_removed")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table to write. ``key`` names the groups of rows that an upsert exchanges."""
+    """A table to write. ``key`` names the groups of rows that an upsert exchanges.
+
+    Files are sorted by ``sort_by`` and cut into small pages, so that a filter on it reads little.
+    """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     format: str = "parquet"
 
     def exists(self) -> bool:
-        return bool(_current_writes(self.spark, self.path))
+        return _current_version(self.spark, self.path) is not None
 
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path)
@@ -75,7 +78,7 @@ class Table:
         return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "full")
+        self._write(rows, "full", [], _current_version(self.spark, self.path))
 
     def append(self, rows: DataFrame) -> None:
         if self.exists():
@@ -95,25 +98,43 @@ class Table:
         self._amend(changes, "changed")
 
     def _amend(self, rows: DataFrame, kind: str) -> None:
-        self._write(rows, kind)
-        if len(_current_writes(self.spark, self.path)) > MAX_AMENDMENTS:
-            self.replace(self.read())
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        if not storage.exists(self.spark, f"{self.path}/{_MARKER_FILE}"):
+        version = _current_version(self.spark, self.path)
+        version = self._write(rows, kind, version.parts, version)
+        while len(version.parts) > FOLD_WIDTH:
+            older, newest = version.parts[:-FOLD_WIDTH], version.parts[-FOLD_WIDTH:]
+            names, n_folds = zip(*newest)
+            if n_folds[0] > n_folds[-1]:
+                break
+            folded = _read_parts(self.spark, self.path, version._replace(parts=newest))
+            kind = "changed" if any(map(_is_change, names)) else "added"
+            version = self._write(folded.hint("rebalance"), kind, older, version, n_folds[0] + 1)
+
+    def _write(
+        self, rows: DataFrame, kind: str, amended: list, last: _Version | None, n_folds: int = 0
+    ) -> _Version:
+        if not last:
             storage.write_text(self.spark, f"{self.path}/{_MARKER_FILE}", "")
-        number = 1 + max((write.number for write in _all_writes(self.spark, self.path)), default=0)
-        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        metadata = {"format": self.format, "key": list(self.key), "schema": rows.schema.jsonValue()}
-        storage.write_text(self.spark, f"{folder}/{_METADATA_FILE}", json.dumps(metadata))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(
-            folder,
+        number = last.number + 1 if last else 1
+        name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        key = list(self.key or (last.key if amended else ()))
+        schema = rows.drop("_removed").schema.jsonValue()
+        version = _Version(number, self.format, key, schema, [*amended, (name, n_folds)])
+        metadata = json.dumps(version._asdict())
+        storage.write_text(self.spark, f"{self.path}/{name}/{_METADATA_FILE}", metadata)
+
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+            options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
+        rows.write.options(**options).save(
+            f"{self.path}/{name}",
             format=self.format,
             mode="append",
             partitionBy=list(self.partition_by),
             compression=_COMPRESSION[self.format],
         )
+        storage.write_text(self.spark, f"{self.path}/{_POINTER_FILE}", name)
+        return version
 
 
 class Output:
@@ -143,30 +164,40 @@ class Output:
         run_together(self.spark, *writes)
 
 
-def _all_writes(spark: SparkSession, path: str) -> list[_Write]:
-    if not storage.exists(spark, f"{path}/{_MARKER_FILE}"):
-        return []
-    names = filter(None, map(_WRITE_NAME.fullmatch, storage.list_names(spark, path)))
-    return [_Write(int(name["number"]), name["kind"], f"{path}/{name[0]}") for name in names]
+def _current_version(spark: SparkSession, path: str) -> _Version | None:
+    if not storage.exists(spark, f"{path}/{_MARKER_FILE}") or not (name := _newest(spark, path)):
+        return None
+    return _Version(**json.loads(storage.read_text(spark, f"{path}/{name}/{_METADATA_FILE}")))
 
 
-def _current_writes(spark: SparkSession, path: str) -> list[_Write]:
-    """The last finished full write, and the finished amendments after it."""
-    current = []
-    for write in reversed(_all_writes(spark, path)):
-        if storage.exists(spark, f"{write.folder}/_SUCCESS"):
-            current.insert(0, write)
-            if write.kind == "full":
-                break
-    return current
-
-
-def _read_write(spark: SparkSession, write: _Write) -> tuple[DataFrame, list[str]]:
-    """The rows of one write, and the key that it was made with."""
-    metadata = json.loads(storage.read_text(spark, f"{write.folder}/{_METADATA_FILE}"))
-    schema = StructType.fromJson(metadata["schema"])
-    rows = spark.read.load(write.folder, format=metadata["format"], schema=schema)
-    marks = [f"{write.number} AS _write"] + (
-        [] if write.kind == "changed" else ["false AS _removed"]
-    )
-    return rows.selectExpr(*(f"`{name}`" for name in schema.names), *marks), metadata["key"]
+def _newest(spark: SparkSession, path: str) -> str | None:
+    """The last finished write. The folder is listed only if the pointer is absent or half written."""
+    with suppress(Py4JJavaError):
+        if _WRITE_NAME.fullmatch(name := storage.read_text(spark, f"{path}/{_POINTER_FILE}")):
+            return name
+    names = filter(_WRITE_NAME.fullmatch, reversed(storage.list_names(spark, path)))
+    return next((name for name in names if storage.exists(spark, f"{path}/{name}/_SUCCESS")), None)
+
+
+def _read_parts(spark: SparkSession, path: str, version: _Version) -> DataFrame:
+    """The rows that no later part displaces.
+
+    ``_removed`` is true for the mark of a cleared key, false for an upserted row and else null.
+    """
+    schema = StructType.fromJson(version.schema).add("_removed", "boolean")
+    columns = [f"`{name}`" for name in schema.names]
+    reader = spark.read.format(version.format).schema(schema)
+    parts = {
+        name: reader.load(f"{path}/{name}").selectExpr(*columns, f"{no} AS _part")
+        for no, (name, _) in enumerate(version.parts)
+    }
+    rows = reduce(DataFrame.union, parts.values())
+    if changes := [part for name, part in parts.items() if _is_change(name)]:
+        changed = reduce(DataFrame.union, changes).where("_removed IS NOT NULL")
+        last = changed.groupBy(*version.key).agg(F.max("_part").alias("_last_change"))
+        rows = join_skewed(rows, last, version.key, "left").where("_part >= nvl(_last_change, 0)")
+    return rows.selectExpr(*columns)
+
+
+def _is_change(name: str) -> bool:
+    return _WRITE_NAME.fullmatch(name)["kind"] == "changed"

@@ -57,9 +57,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small file, and the folders above it. An existing file is an error."""
+    """Create or rewrite a small file, and make the folders above it."""
     file_system, path = _resolve(spark, location)
-    stream = file_system.create(path, False)
+    stream = file_system.create(path, True)
     try:
         stream.write(text.encode())
     finally:

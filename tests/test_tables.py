@@ -44,13 +44,32 @@ def test_a_write_that_fails_changes_nothing(table, frame):
 
 
 def test_many_amendments_are_folded_into_one_write(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_AMENDMENTS", 2)
+    monkeypatch.setattr(tables, "FOLD_WIDTH", 2)
     for value in range(5):
         table.upsert(frame(("a", value), (f"k{value}", value)))
     assert rows_of(table.read()) == [("a", 4), *((f"k{value}", value) for value in range(5))]
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
 
 
+def test_folding_keeps_removals_and_additions_and_spares_the_full_write(table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_WIDTH", 2)
+    table.replace(frame(("a", 1), ("b", 1), ("c", 1)))
+    table.upsert(frame(), clear=frame(("a", 0)))
+    table.append(frame(("b", 2)))
+    table.upsert(frame(("c", 2)))
+    table.append(frame(("c", 3)))
+    assert rows_of(table.read()) == [("b", 1), ("b", 2), ("c", 2), ("c", 3)]
+    folders = {path.split("/")[-2][:13] for path in table.read().inputFiles()}
+    assert folders == {"00000001-full", "00000008-chan"}
+
+
+def test_a_half_written_pointer_loses_nothing(table, frame, out):
+    table.replace(frame(("a", 1)))
+    table.upsert(frame(("a", 2)))
+    (out / "_CURRENT").write_text("0000")
+    assert rows_of(table.read()) == [("a", 2)]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_partitioned_tables_keep_their_schema(spark, out, frame, file_format):
     table = Table(spark, str(out), partition_by=["key"], format=file_format)
