@@ -1,8 +1,8 @@
-"""What a stream has seen, kept in a table because it is more than one key's state could hold."""
+"""Looking up a batch's keys in what a stream has seen, without reading the rest of it.
 
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+Earlier batches are kept in tables sorted by key, as they are more than one key's state could hold.
+A batch that runs again is added again, so readers must not mind repeated rows.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,35 +10,39 @@ from pyspark.sql import functions as F
 from sheetmill.execution import join_skewed
 from sheetmill.sinks.tables import Table
 
+MAX_NAMED_KEYS = 256
 _KEY_RANGES = 32
 
 
-@dataclass(frozen=True)
-class History:
-    """Earlier batches, looked up by the numeric column ``key``.
+def recall(history: Table, batch: DataFrame, touched: Column | None = None) -> DataFrame:
+    """The batch, together with the earlier rows of its keys. ``touched`` is ``near`` those keys."""
+    if not history.exists():
+        return batch
+    keys = batch.select(history.sort_by[0]).distinct()
+    nearby = history.read().where(near(keys) if touched is None else touched)
+    return batch.unionByName(join_skewed(nearby, keys, keys.columns, "left_semi"))
 
-    A batch that runs again is added again, so readers must not mind repeated rows.
-    """
 
-    table: Table
-    key: str
-
-    def recall(self, batch: DataFrame) -> DataFrame:
-        """The batch, together with the earlier rows of the keys in it."""
-        if not self.table.exists():
-            return batch
-        touched = batch.select(self.key).distinct()
-        nearby = self.table.read().where(self._around(touched))
-        return batch.unionByName(join_skewed(nearby, touched, [self.key], "left_semi"))
-
-    def remember(self, batch: DataFrame) -> None:
-        self.table.append(batch.sortWithinPartitions(self.key))
-
-    def _around(self, touched: DataFrame) -> Column:
-        """A few ranges that hold all touched keys, by which a Parquet scan can skip the rest."""
-        bounds = F.min(self.key), F.max(self.key)
-        low, high = touched.agg(*bounds).first()
-        bucket = F.width_bucket(self.key, F.lit(low), F.lit(high), _KEY_RANGES)
-        ranges = touched.groupBy(bucket).agg(*bounds).collect()
-        within = (F.col(self.key).between(first, last) for _, first, last in ranges)
-        return reduce(or_, within, F.lit(False))
+def near(wanted: DataFrame) -> Column:
+    """A filter that passes all wanted rows, and by which a Parquet scan can skip most others.
+
+    The first column of ``wanted`` holds distinct keys, and any further ones lower bounds. A few keys
+    are named one by one, however scattered they are. More are covered by a few ranges.
+    """
+    key, *bounded = wanted.columns
+    spans = wanted.select(key, "*").take(MAX_NAMED_KEYS + 1)
+    if len(spans) > MAX_NAMED_KEYS:
+        ranges = wanted.repartitionByRange(_KEY_RANGES, key).groupBy(F.spark_partition_id())
+        found = ranges.agg(F.min(key), F.max(key), *map(F.min, bounded)).collect()
+        spans = [row[1:] for row in found]
+
+    def within(spans: list) -> Column:
+        if len(spans) > 1:
+            return within(spans[::2]) | within(spans[1::2])
+        low, high, *bounds = spans[0]
+        condition = F.col(key).between(low, high)
+        for name, bound in zip(bounded, bounds):
+            condition &= F.col(name) >= bound
+        return condition
+
+    return within(spans) if spans else F.lit(False)

@@ -9,7 +9,7 @@ from sheetmill.operators.numbering import BLOCK_BITS
 from sheetmill.operators.requests import wanted_forms, with_form
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
-from sheetmill.streaming.history import History
+from sheetmill.streaming.history import recall
 from sheetmill.streaming.runner import run_stream
 
 PROGRESS_SCHEMA = """form_id string, hour_start timestamp, n_written bigint, n_failed bigint,
@@ -33,7 +33,7 @@ def stream_render_progress(
     """
     output = Output(spark, output_dir)
     progress = output.table("progress", key=["form_id", "hour_start"])
-    sizes = History(output.table("blocks"), key="hour_no")
+    sizes = output.table("blocks", sort_by=["hour_no"])
     ids = Tables(spark, data_dir).stream("render_log").selectExpr(
         "form_id",
         "floor(unix_seconds(logged_at) / 3600) AS hour_no",
@@ -45,14 +45,14 @@ def stream_render_progress(
     counts = by_block.agg(F.size(F.collect_set("id")).alias("n_ids"))
 
     def apply_batch(changed: DataFrame) -> None:
-        latest = sizes.recall(changed).groupBy(*block).agg(F.max("n_ids").alias("n_ids"))
+        latest = recall(sizes, changed).groupBy(*block).agg(F.max("n_ids").alias("n_ids"))
         hours = latest.groupBy("form_id", F.expr("timestamp_seconds(hour_no * 3600) AS hour_start"))
         figures = (
             F.expr(f"sum(if(figure = '{figure}', n_ids, 0)) AS n_{figure}")
             for figure in ("written", "failed", "rosters")
         )
         progress.upsert(hours.agg(*figures))
-        sizes.remember(changed)
+        sizes.append(changed)
 
     run_stream(counts, apply_batch, output, every_seconds)
     return progress.read_or_empty(PROGRESS_SCHEMA)
@@ -74,7 +74,7 @@ def stream_overdue_requests(
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     alerts = output.table("alerts", key=_REQUEST_KEY)
-    seen = History(output.table("events"), key="roster_id")
+    seen = output.table("events", sort_by=["roster_id"])
     wanted = wanted_forms(tables.stream("rosters"))
     requests = with_form(wanted, tables.forms).select(*_REQUEST_KEY, "host_id", "exported_at")
     entries = tables.stream("render_log").selectExpr(
@@ -82,7 +82,7 @@ def stream_overdue_requests(
     )
 
     def apply_batch(arrived: DataFrame) -> None:
-        events = seen.recall(arrived)
+        events = recall(seen, arrived)
         periods = (
             events.where("log_id IS NULL")
             .select(*_REQUEST_KEY, "host_id", "exported_at")
@@ -90,7 +90,7 @@ def stream_overdue_requests(
             .withColumn("due_at", hours_after("exported_at", due_after_hours))
         )
         alerts.upsert(_unserved(periods, events.where("log_id IS NOT NULL")), clear=periods)
-        seen.remember(arrived)
+        seen.append(arrived)
 
     events = requests.unionByName(entries, allowMissingColumns=True)
     run_stream(events, apply_batch, output, every_seconds)

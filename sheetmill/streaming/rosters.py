@@ -3,21 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmill.execution import cached, join_skewed
 from sheetmill.functions.names import display_name
 from sheetmill.functions.text import cell
 from sheetmill.operators.candidates import CANDIDATE_KEY
-from sheetmill.operators.numbering import BLOCK_KEY, block_of_line, count_lines
-from sheetmill.operators.placement import SHEET_KEY, place_rows, sheet_of
+from sheetmill.operators.carrying import carry_over_blocks
+from sheetmill.operators.numbering import (
+    BLOCK_BITS,
+    BLOCK_KEY,
+    block_of_line,
+    count_lines,
+    number_candidates,
+)
+from sheetmill.operators.placement import SHEET_KEY, place, sheet_of
 from sheetmill.operators.requests import all_requests
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
-from sheetmill.streaming.history import History
+from sheetmill.streaming.history import near, recall
 from sheetmill.streaming.runner import run_stream
 
 TOTALS_SCHEMA = """form_id string, roster_id bigint, n_candidates bigint, n_sheets bigint,
     last_loaded_at timestamp"""
 SHEETS_SCHEMA = """form_id string, roster_id bigint, sheet_no bigint, names array<string>,
     first_line_no bigint, last_line_no bigint, is_full boolean"""
+_SIZES_SCHEMA = "roster_id bigint, block bigint, n_lines int"
 
 
 def stream_roster_totals(
@@ -34,22 +43,24 @@ def stream_roster_totals(
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     totals = output.table("totals", key=["form_id", "roster_id"])
-    sizes = History(output.table("blocks"), key="roster_id")
+    sizes = output.table("blocks", sort_by=BLOCK_KEY)
     requests = all_requests(tables)
     by_block = tables.stream("roster_rows").groupBy("roster_id", block_of_line())
     counts = by_block.agg(count_lines().alias("n_lines"), F.max("loaded_at").alias("loaded_at"))
 
     def apply_batch(changed: DataFrame) -> None:
+        touched = near(changed.select("roster_id").distinct()) if sizes.exists() else F.lit(True)
         rosters = (
-            sizes.recall(changed)
+            recall(sizes, changed, touched)
             .groupBy(*BLOCK_KEY)
             .agg(F.max("n_lines").alias("n_lines"), F.max("loaded_at").alias("loaded_at"))
             .groupBy("roster_id")
             .agg(F.sum("n_lines").alias("n_candidates"), F.max("loaded_at").alias("last_loaded_at"))
         )
-        asked = rosters.join(requests, "roster_id").withColumn("n_sheets", sheet_of("n_candidates"))
-        totals.upsert(asked.select(*totals.key, "n_candidates", "n_sheets", "last_loaded_at"))
-        sizes.remember(changed)
+        asked = rosters.join(requests.where(touched), "roster_id")
+        n_sheets = sheet_of("n_candidates").alias("n_sheets")
+        totals.upsert(asked.select(*totals.key, "n_candidates", n_sheets, "last_loaded_at"))
+        sizes.append(changed)
 
     run_stream(counts, apply_batch, output, every_seconds)
     return totals.read_or_empty(TOTALS_SCHEMA)
@@ -64,29 +75,71 @@ def stream_sheet_assembly(
     """Assemble sheets from arriving lines into the table ``sheets``, correcting shifted ones.
 
     A late line moves everyone behind it, which in a consolidated export is more than one task's
-    state could hold. So the lines seen are kept in the table ``lines``. Each batch renumbers the
-    rosters that it touches, and upserts their sheets from its first line on.
+    state could hold. So the lines seen are kept in the table ``lines``, and their blocks' sizes in
+    ``blocks``. Each batch upserts the sheets of the rosters that it touches from its first line on,
+    and of the blocks before those sheets it reads only the sizes.
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     sheets = output.table("sheets", key=SHEET_KEY)
-    seen = History(output.table("lines"), key="roster_id")
+    seen = output.table("lines", sort_by=CANDIDATE_KEY)
+    sizes = output.table("blocks", sort_by=BLOCK_KEY)
     requests = all_requests(tables)
     lines = tables.stream("roster_rows").select(
         *CANDIDATE_KEY, display_name(cell("attendee_name")).alias("name")
     )
+    capacity = tables.forms.selectExpr("max(greatest(first_capacity, next_capacity))").first()[0]
 
     def apply_batch(arrived: DataFrame) -> None:
-        touched = arrived.groupBy("roster_id").agg(F.min("line_no").alias("first_arrived"))
-        placed = place_rows(seen.recall(arrived), requests.join(touched, "roster_id"))
-        assembled = placed.groupBy(*SHEET_KEY, "first_arrived").agg(
-            F.sort_array(F.collect_list(F.struct("slot", "name")))["name"].alias("names"),
-            F.min("line_no").alias("first_line_no"),
-            F.max("line_no").alias("last_line_no"),
-            (F.count("*") == F.max("capacity")).alias("is_full"),
-        )
-        sheets.upsert(assembled.where("last_line_no >= first_arrived").drop("first_arrived"))
-        seen.remember(arrived)
+        firsts = arrived.groupBy("roster_id").agg(F.min("line_no").alias("first_arrived"))
+        touched = near(firsts.select("roster_id"))
+        known = sizes.read_or_empty(_SIZES_SCHEMA).where(touched)
+        with cached(_starting_points(firsts, known, capacity or 0)) as starts:
+            wanted = near(starts.selectExpr("roster_id", "from_line AS line_no"))
+            nearby = seen.read_or_empty(arrived.schema).where(wanted)
+            earlier = join_skewed(nearby, starts, ["roster_id"]).where("line_no >= from_line")
+            with cached(arrived.union(earlier.select(arrived.columns))) as rows:
+                sheets.upsert(_assemble(rows, requests.where(touched).join(starts, "roster_id")))
+                by_block = rows.groupBy("roster_id", block_of_line())
+                sizes.append(by_block.agg(count_lines().alias("n_lines")))
+        seen.append(arrived)
 
     run_stream(lines, apply_batch, output, every_seconds)
     return sheets.read_or_empty(SHEETS_SCHEMA)
+
+
+def _starting_points(firsts: DataFrame, sizes: DataFrame, capacity: int) -> DataFrame:
+    """Add ``from_line``, where assembly must start, and the ``n_skipped`` candidates before it.
+
+    A block is skipped if a whole sheet's worth of lines lies between it and the first arrival.
+    """
+    earlier = (
+        join_skewed(sizes, firsts, ["roster_id"])
+        .where(f"block < shiftright(first_arrived, {BLOCK_BITS})")
+        .groupBy(*BLOCK_KEY)
+        .agg(F.max("n_lines").alias("n_lines"))
+    )
+    skipped = (
+        carry_over_blocks(earlier, ["n_lines"])
+        .where(f"n_lines_in_roster - n_lines_before - n_lines >= {capacity}")
+        .groupBy("roster_id")
+        .agg(F.sum("n_lines").alias("n_lines"), F.max("block").alias("block"))
+    )
+    return firsts.join(skipped, "roster_id", "left").selectExpr(
+        *firsts.columns,
+        "coalesce(n_lines, 0) AS n_skipped",
+        f"coalesce(shiftleft(block + 1, {BLOCK_BITS}), {-(2**63)}L) AS from_line",
+    )
+
+
+def _assemble(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    numbered = number_candidates(lines, requests).withColumns(
+        {name: F.col(name) + F.col("n_skipped") for name in ("candidate_no", "roster_total")}
+    )
+    assembled = place(numbered).groupBy(*SHEET_KEY, "first_arrived").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "name")))["name"].alias("names"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+        (F.count("*") == F.max("capacity")).alias("is_full"),
+    )
+    return assembled.where("last_line_no >= first_arrived").drop("first_arrived")

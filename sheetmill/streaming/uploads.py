@@ -9,6 +9,7 @@ from sheetmill.operators.upload_requests import place_uploads, ready_uploads
 from sheetmill.sinks.tables import Output, Table
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.uploads import VERSION_ORDER, newest_valid, quarantined, upload_verdicts
+from sheetmill.streaming.history import near
 from sheetmill.streaming.runner import run_stream
 
 VALUES_SCHEMA = """file_path string, sheet_no bigint, field_name string, file_id bigint,
@@ -30,7 +31,7 @@ def stream_uploads_to_sheets(
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     values = output.table("field_values", key=["file_path"])
-    versions = output.table("versions", key=["file_path"])
+    versions = output.table("versions", key=["file_path"], sort_by=["file_path"])
     quarantine = output.table("quarantine", key=["file_id"])
 
     def fill(newest: DataFrame, uploads: DataFrame) -> None:
@@ -52,6 +53,7 @@ def _not_superseded(newest: DataFrame, versions: Table) -> DataFrame:
     if not versions.exists():
         return newest
     version = F.struct(*VERSION_ORDER)
-    stored = versions.read().select("file_path", version.alias("stored"))
+    nearby = versions.read().where(near(newest.select("file_path")))
+    stored = nearby.select("file_path", version.alias("stored"))
     compared = newest.join(stored, "file_path", "left")
     return compared.where(F.isnull("stored") | (version >= F.col("stored"))).drop("stored")

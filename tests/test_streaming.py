@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sheetmill.operators.numbering import BLOCK_LINES
 from sheetmill.sinks.tables import Table, read_table
 from sheetmill.sources.tables import SCHEMAS
+from sheetmill.streaming import history, rosters
 from sheetmill.streaming.render_log import stream_overdue_requests, stream_render_progress
 from sheetmill.streaming.rosters import stream_roster_totals, stream_sheet_assembly
 from sheetmill.streaming.uploads import stream_uploads_to_sheets
@@ -18,6 +20,7 @@ from tests.support import (
     add_rows,
     assert_matches_sql,
     card_settings,
+    lines,
     log_entry,
     roster,
     rows_of,
@@ -101,3 +104,33 @@ def test_a_stream_may_be_empty_but_not_missing(spark, data_dir, out):
         stream_render_progress(spark, data_dir, out)
     (data_dir / "render_log.parquet").mkdir(parents=True)
     assert stream_render_progress(spark, data_dir, out).isEmpty()
+
+
+def test_a_batch_assembles_a_long_roster_only_from_near_its_first_line(
+    spark, data_dir, out, monkeypatch
+):
+    names = {no * 1500: str(no) for no in range(301)}
+    rows = {"rosters": [roster(1, "card")], "roster_rows": lines(1, names)}
+    data = add_rows(data_dir, **card_settings(), **rows)
+    stream_sheet_assembly(spark, data, out)
+
+    assemble, n_lines = rosters._assemble, []
+    monkeypatch.setattr(
+        rosters, "_assemble", lambda rows, rest: n_lines.append(rows.count()) or assemble(rows, rest)
+    )
+    for line_no in (105 * BLOCK_LINES, 10**12):
+        names[line_no] = "late"
+        add_rows(data_dir, roster_rows=lines(1, {line_no: "late"}))
+        sheets = sorted(rows_of(stream_sheet_assembly(spark, data, out), "sheet_no", "names"))
+        in_order = [names[no] for no in sorted(names)]
+        assert sheets == [(no // 2 + 1, in_order[no : no + 2]) for no in range(0, len(names), 2)]
+    assert max(n_lines) < 25
+
+
+@pytest.mark.parametrize("max_named_keys", [10, 1000])
+def test_a_filter_near_scattered_keys_passes_them_all(spark, monkeypatch, max_named_keys):
+    monkeypatch.setattr(history, "MAX_NAMED_KEYS", max_named_keys)
+    rows = spark.range(20_000).selectExpr("string(id DIV 2) AS key", "id AS line")
+    passed = rows.where(history.near(rows.where("line % 202 = 1")))
+    assert passed.where("line % 202 = 1").count() == 100
+    assert passed.count() == 100 or max_named_keys < 100
