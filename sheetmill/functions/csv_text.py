@@ -41,8 +41,13 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_NEXT_RECORD))
 
 
+def first_record(text: Column) -> Column:
+    """The text of the first record, or ``''`` if there is none or its quote stays open."""
+    return F.regexp_extract(text, _NEXT_RECORD, 1)
+
+
 def header_names(text: Column) -> Column:
-    return F.transform(raw_values(F.regexp_extract(text, _NEXT_RECORD, 1)), unquoted)
+    return F.transform(raw_values(first_record(text)), unquoted)
 
 
 def raw_values(record: Column) -> Column:

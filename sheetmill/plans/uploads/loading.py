@@ -3,20 +3,16 @@
 Uploads are the rows of ``roster_files``, or with ``csv_dir`` the CSV files in that folder.
 """
 
-from datetime import UTC, datetime
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill import storage
-from sheetmill.execution import materialize, run_together
+from sheetmill.execution import materialize, not_in
 from sheetmill.functions import csv_text
 from sheetmill.operators.candidates import PERSONAL_COLUMNS
 from sheetmill.operators.versions import comparison_roles, version_pairs
 from sheetmill.sinks.tables import Output
-from sheetmill.sources.exports import EXPORT_HEADER, as_roster_rows, scan_export
-from sheetmill.sources.tables import SCHEMAS, Tables, table_path
+from sheetmill.sources.headers import EXPORT_HEADER, HeaderNames
+from sheetmill.sources.tables import Tables
 from sheetmill.sources.uploads import (
     HEADER_NAMES,
     in_chunks,
@@ -53,7 +49,11 @@ def validate_roster_files(
 
 
 def ingest_roster_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    header_names: HeaderNames | None = None,
 ) -> DataFrame:
     """Load uploads with differing headers into one ordered table, setting bad files aside.
 
@@ -65,45 +65,15 @@ def ingest_roster_files(
     uploads = read_uploads(Tables(spark, data_dir), csv_dir)
     for table in (candidates, quarantine):
         if table.exists():
-            uploads = uploads.join(
-                table.read().select("file_id").distinct(), "file_id", "left_anti"
-            )
-    inspected = inspect_uploads(uploads)
-    records = upload_candidates(inspected.where(is_valid()).select("file_id", "content"))
-    run_together(
-        spark,
-        partial(candidates.append, records.select("file_id", "candidate_no", *HEADER_NAMES)),
-        partial(quarantine.append, quarantined(inspected)),
-    )
-    return candidates.read()
-
-
-def load_export(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    csv_file: str,
-    roster_id: int,
-    host_id: int,
-    form_ids: str,
-    has_line_breaks: bool = False,
-) -> DataFrame:
-    """Add one CSV export of any size to the tables ``roster_rows`` and ``rosters``.
-
-    ``form_ids`` are the forms wanted, joined by commas. The roster is listed only once its rows
-    are stored, and an id that already has rows is refused. Returns the new row of ``rosters``.
-    """
-    records = scan_export(spark, csv_file, has_line_breaks)
-    tables = Tables(spark, data_dir)
-    for name in ("rosters", "roster_rows"):
-        is_stored = storage.exists(spark, table_path(data_dir, name))
-        if is_stored and not tables.read(name).where(F.col("roster_id") == roster_id).isEmpty():
-            raise ValueError(f"{name} already holds roster {roster_id}")
-    row = (roster_id, host_id, form_ids.split(","), records.columns, datetime.now(UTC))
-    listing = spark.createDataFrame([row], SCHEMAS["rosters"]).coalesce(1)
-    as_roster_rows(records, roster_id).write.parquet(table_path(data_dir, "roster_rows"), "append")
-    listing.write.parquet(table_path(data_dir, "rosters"), "append")
-    return listing
+            uploads = not_in(uploads, table.read(), "file_id")
+    valid = inspect_uploads(uploads).where(is_valid()).select("file_id", "content")
+    records = upload_candidates(valid, header_names)
+    candidates.append(records.select("file_id", "candidate_no", *HEADER_NAMES))
+    # Only the few uploads that gave no candidate are looked at a second time, for the reason.
+    loaded = candidates.read()
+    fruitless = not_in(uploads, loaded.where("candidate_no = 1"), "file_id")
+    quarantine.append(quarantined(inspect_uploads(fruitless)))
+    return loaded
 
 
 def reupload_changes(spark: SparkSession, data_dir: str) -> DataFrame:

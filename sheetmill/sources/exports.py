@@ -1,58 +1,170 @@
-"""One CSV export of any size, read in parallel by Spark's own CSV source.
+"""CSV exports of any size, read in parallel by the same rules as uploads.
 
-An upload is a single value, which limits it to 2 GB. A larger export is read this way instead.
+An upload is a single value, which limits it to 2 GB. An export is cut into splits instead, at line
+breaks. Such a break may lie inside a quoted value, which a split cannot tell alone. So each split
+first works out what would follow in either case. Chained up, these say where a record starts in
+each split, and the text between those places is then cut into records like any upload.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# The header name under which an export holds each text column of roster_rows.
-EXPORT_HEADER = {
-    "calendar_name": "CalendarName",
-    "supervisor": "Supervisor",
-    "event_status": "EventStatus",
-    "text_box4": "textBox4",
-    "text_box12": "textBox12",
-    "alert": "Alert",
-    "service_row_number": "ServiceRowNumber",
-    "attendee_name": "AttendeeName",
-    "attendee_phone": "AttendeePhone",
-    "date_of_birth": "DateOfBirth",
-    "email": "E-mail",
-    "street": "Street",
-    "city": "City",
-    "state_provicne": "State/Provicne",
-    "postal_code": "PostalCode",
-    "province": "Province",
-}
-_ROW_IN_TASK = (1 << 33) - 1
-
-
-def scan_export(spark: SparkSession, path: str, has_line_breaks: bool = False) -> DataFrame:
-    """The file's records as text, under its header names.
-
-    Set ``has_line_breaks`` if quoted values span lines; such a file can only be read by one task.
+from sheetmill.execution import compute_once, materialize
+from sheetmill.functions import csv_text
+from sheetmill.rendering.files import Folder
+from sheetmill.sources.headers import EXPORT_HEADER, HeaderNames, header_place
+
+SPLIT_BYTES = 16 << 20
+_LINE_BREAK = re.compile(rb"[\r\n]")
+_PEEK_BYTES = 1 << 12
+
+
+class Exports(NamedTuple):
+    """``files`` have an ``export_no``, ``status``, ``header``, ``n_records`` and ``digest``.
+
+    The status is that of an upload. The digest follows from the records, however they were split.
     """
-    records = spark.read.csv(str(path), header=True, escape='"', multiLine=has_line_breaks)
-    if len(records.inputFiles()) != 1:
-        raise ValueError(f"{path} is not a single file")
-    return records
+
+    files: DataFrame
+    chunks: DataFrame
 
 
-def as_roster_rows(records: DataFrame, roster_id: int) -> DataFrame:
-    """Freshly scanned records as rows of ``roster_rows``; an absent column is null.
+def scan_exports(listed: DataFrame, split_bytes: int = SPLIT_BYTES) -> Exports:
+    """Check and cut the files that ``list_files`` gives. They keep any further columns."""
+    files = materialize(listed.withColumn("export_no", F.monotonically_increasing_id()))
+    n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
+    n_tasks = max(n_bytes // (4 * SPLIT_BYTES), files.sparkSession.sparkContext.defaultParallelism)
+    splits = files.selectExpr(
+        "export_no",
+        "folder",
+        "file_path",
+        "n_bytes",
+        f"explode(sequence(0, greatest(n_bytes - 1, 0), {split_bytes})) AS start",
+    ).selectExpr("*", f"least(start + {split_bytes}, n_bytes) AS end")
+    traced = materialize(_trace_quotes(_fetch_lines(splits, n_tasks)))
+    ranges = traced.where("record_start IS NOT NULL").withColumns(
+        {
+            "start": F.col("record_start"),
+            "end": F.coalesce(F.lead("record_start").over(_in_file()), "n_bytes"),
+        }
+    )
+    cut = _fetch_lines(ranges.select(splits.columns), n_tasks)
+    stored = materialize(cut.select("export_no", "start", csv_text.records(cut.text).alias("records")))
 
-    ``line_no`` is the byte offset of a record's file split plus its place in that split. It rises
-    in file order, with gaps between splits, and takes no shuffle to assign.
+    sizes = stored.selectExpr("export_no", "start", "size(records) AS n").where("n > 0")
+    offsets = sizes.withColumn("n_before", F.sum("n").over(_in_file()) - F.col("n")).drop("n")
+    chunks = stored.join(offsets, ["export_no", "start"])
+    return Exports(materialize(_with_verdicts(files, traced, chunks)), chunks)
+
+
+def export_rows(
+    exports: Exports, valid: DataFrame, header_names: HeaderNames | None = None
+) -> DataFrame:
+    """The records of the ``valid`` files, which have a ``roster_id``, as rows of ``roster_rows``.
+
+    ``line_no`` counts a file's records from 1. An absent column or value is null.
     """
-    place_in_split = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    places = [header_place(name, header_names) for name in EXPORT_HEADER.values()]
+    located = valid.select("export_no", "roster_id", F.array(*places).alias("places"))
+    records = (
+        exports.chunks.join(located, "export_no")
+        .selectExpr("roster_id", "places", "n_before", "posexplode(records) AS (no, record)")
+        .selectExpr("*", "n_before + no AS line_no")
+        .where("line_no > 0")
+    )
     cells = (
-        (F.col(name) if name in records.columns else F.lit(None).cast("string")).alias(column)
-        for column, name in EXPORT_HEADER.items()
+        csv_text.unquoted(F.get("values", F.col("places")[no])).alias(column)
+        for no, column in enumerate(EXPORT_HEADER)
+    )
+    split = compute_once(records, values=csv_text.raw_values(F.col("record")))
+    return split.select("roster_id", "line_no", *cells)
+
+
+def _in_file() -> WindowSpec:
+    """Over the one small row that each split of a file has."""
+    return Window.partitionBy("export_no").orderBy("start")
+
+
+def _fetch_lines(ranges: DataFrame, n_tasks: int) -> DataFrame:
+    """The ``text`` of the lines that start in each range, if any, and the ``start`` of the first."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = batch.schema.append(pa.field("content", pa.binary()))
+            for row in batch.to_pylist():
+                with Folder(row["folder"]).open(row["file_path"]) as stream:
+                    start, end = (_line_start(stream, row[edge]) for edge in ("start", "end"))
+                    stream.seek(start)
+                    content = stream.read(end - start)
+                if content:
+                    lines = row | {"start": start, "content": content}
+                    yield pa.RecordBatch.from_pylist([lines], schema)
+
+    schema = ranges.withColumn("content", F.lit(None).cast("binary")).schema
+    fetched = ranges.repartition(n_tasks, "export_no", "start").mapInArrow(fetch, schema)
+    # Behind a blank line, no text can be taken for the file's byte order mark.
+    return fetched.selectExpr("*", "if(start = 0, '', '\\n') || string(content) AS text")
+
+
+def _line_start(stream: BinaryIO, offset: int) -> int:
+    """The first offset from this one on at which a line starts, or the end of the file."""
+    if offset == 0:
+        return 0
+    stream.seek(offset - 1)
+    while peeked := stream.read(_PEEK_BYTES):
+        if found := _LINE_BREAK.search(peeked):
+            return stream.tell() - len(peeked) + found.end()
+    return stream.tell()
+
+
+def _trace_quotes(splits: DataFrame) -> DataFrame:
+    """Whether each split ``is_utf8`` and ``ends_in_quotes``, and its first ``record_start``."""
+    text = F.try_validate_utf8("text")
+    continued = F.concat(F.lit('"'), text)
+    cases = compute_once(
+        splits,
+        from_outside=~csv_text.closes_all_quotes(text),
+        from_inside=~csv_text.closes_all_quotes(continued),
+        n_continued=F.octet_length(csv_text.first_record(continued)),
+    ).drop("content", "text")
+    # A split keeps the state that it starts in, flips it, or ends in one state whatever came before.
+    n_flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(_in_file())
+    settled = F.expr("if(from_outside = from_inside, int(from_inside) - n_flips, NULL)")
+    state = F.zeroifnull(F.last(settled, ignorenulls=True).over(_in_file())) + F.col("n_flips")
+    # The continued record is measured with the added quote and blank line, but not its line break.
+    record_start = """CASE WHEN NOT starts_in_quotes THEN start
+                           WHEN n_continued > 0 THEN least(start + n_continued - 1, n_bytes) END"""
+    return (
+        cases.withColumn("n_flips", n_flips)
+        .withColumn("ends_in_quotes", F.pmod(state, 2) == 1)
+        .withColumn("starts_in_quotes", F.lag("ends_in_quotes", 1, False).over(_in_file()))
+        .selectExpr("*", "from_inside IS NOT NULL AS is_utf8", f"{record_start} AS record_start")
+    )
+
+
+def _with_verdicts(files: DataFrame, traced: DataFrame, chunks: DataFrame) -> DataFrame:
+    texts = traced.groupBy("export_no").agg(
+        F.expr("every(is_utf8) AS is_utf8"), F.expr("max_by(ends_in_quotes, start) AS is_open")
     )
-    return records.select(
-        F.lit(roster_id).cast("bigint").alias("roster_id"),
-        (F.col("_metadata.file_block_start") + place_in_split).alias("line_no"),
-        *cells,
-        F.now().alias("loaded_at"),
+    contents = (
+        chunks.selectExpr("export_no", "n_before", "posexplode(records) AS (no, record)")
+        .groupBy("export_no")
+        .agg(
+            F.expr("count(*) - 1 AS n_records"),
+            F.expr("bit_xor(xxhash64(n_before + no, record)) AS digest"),
+            F.max(F.size(csv_text.raw_values(F.col("record")))).alias("width"),
+        )
     )
+    header = F.transform(csv_text.raw_values(F.get("records", 0)), csv_text.unquoted)
+    headers = chunks.where("n_before = 0").select("export_no", header.alias("header"))
+    status = """CASE WHEN NOT is_utf8 THEN 'bad_encoding' WHEN is_open THEN 'open_quote'
+                     WHEN header IS NULL THEN 'empty' WHEN width > size(header) THEN 'surplus_values'
+                     ELSE 'valid' END AS status"""
+    for facts in texts, contents, headers:
+        files = files.join(facts, "export_no", "left")
+    return files.selectExpr("* EXCEPT (is_utf8, is_open, width)", status)

@@ -7,8 +7,8 @@ from sheetmill.execution import broadcast_if_small, compute_once, distribute, sp
 from sheetmill.functions import csv_text
 from sheetmill.functions.text import cell
 from sheetmill.operators.candidates import STORED_COLUMNS, with_default_province
-from sheetmill.sources.exports import EXPORT_HEADER
 from sheetmill.sources.folders import read_folder
+from sheetmill.sources.headers import EXPORT_HEADER, HeaderNames, header_place
 from sheetmill.sources.tables import Tables
 
 HEADER_NAMES = {name: EXPORT_HEADER[stored] for name, stored in STORED_COLUMNS.items()}
@@ -109,7 +109,7 @@ def in_chunks(uploads: DataFrame) -> DataFrame:
     return distribute(chunks, "file_id", "n_before")
 
 
-def upload_candidates(valid: DataFrame) -> DataFrame:
+def upload_candidates(valid: DataFrame, header_names: HeaderNames | None = None) -> DataFrame:
     """One row per record in the ``content`` of valid uploads, with the upload's other columns.
 
     Adds the printed cells, ``candidate_no`` and ``roster_total``. A record's number is its place in
@@ -117,12 +117,12 @@ def upload_candidates(valid: DataFrame) -> DataFrame:
     """
     kept = [column for column in valid.columns if column != "content"]
     places = {column: f"{column}_at" for column in HEADER_NAMES}
-    files = compute_once(_with_header(valid), records=_records()).selectExpr(
+    files = compute_once(_with_header(valid), records=_records()).select(
         *kept,
         "records",
-        "bigint(size(records)) AS roster_total",
+        F.expr("bigint(size(records)) AS roster_total"),
         *(
-            f"int(array_position(header, '{name}')) - 1 AS {places[column]}"
+            header_place(name, header_names).alias(places[column])
             for column, name in HEADER_NAMES.items()
         ),
     )

@@ -6,20 +6,10 @@ import random
 
 import pytest
 
-from sheetmill.plans.rosters.cleaning import clean_candidates
-from sheetmill.plans.uploads.loading import ingest_roster_files, load_export, validate_roster_files
+from sheetmill.plans.uploads.loading import ingest_roster_files, validate_roster_files
 from sheetmill.plans.uploads.printing import csv_rosters_to_documents, rerun_reuploaded_rosters
 from sheetmill.sinks.tables import read_table
-from sheetmill.sources.exports import scan_export
-from tests.support import (
-    add_rows,
-    card_settings,
-    files_in,
-    rows_of,
-    settings_changed,
-    shown,
-    upload,
-)
+from tests.support import add_rows, card_settings, files_in, rows_of, shown, upload
 
 
 def read_plainly(text: str) -> list[list[str]] | None:
@@ -89,23 +79,13 @@ def test_a_folder_is_loaded_by_each_files_header_and_only_once(spark, tmp_path,
     assert quarantine == [("pool/cut off.csv", "open_quote"), ("pool/z\xe9ro; 1%.csv", "empty")]
 
 
-def test_a_large_export_keeps_its_order_across_file_splits(spark, tmp_path, data_dir):
-    export = tmp_path / "all classes.csv"
-    export.write_text(
-        "City,AttendeeName\n" + "".join(f'"A, ""B""",{k:05d}\n' for k in range(1, 20_001))
-    )
-    arguments = {"csv_file": export, "roster_id": 7, "host_id": 1, "form_ids": "sfa,efa"}
-    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "30k"}):
-        assert scan_export(spark, export).rdd.getNumPartitions() > 8
-        listing = load_export(spark, data_dir, **arguments)
-    assert rows_of(listing, "form_ids", "header_names") == [
-        (["sfa", "efa"], ["City", "AttendeeName"])
-    ]
-    candidates = clean_candidates(spark, data_dir)
-    assert candidates.where("name_raw = lpad(candidate_no, 5, '0')").count() == 20_000
-    assert rows_of(candidates.select("city", "street", "prov").distinct()) == [('A, "B"', "", "ON")]
-    with pytest.raises(ValueError, match="already holds"):
-        load_export(spark, data_dir, **arguments)
+def test_no_file_is_passed_over_for_its_name(spark, tmp_path):
+    names = ["_2026/b.csv", "_march.csv", ".hidden.csv", "a[1]*.csv"]
+    (tmp_path / "_2026").mkdir()
+    for name in names:
+        (tmp_path / name).write_text(f"AttendeeName\n{name}")
+    loaded = ingest_roster_files(spark, str(tmp_path), csv_dir=str(tmp_path))
+    assert rows_of(loaded, "name_raw") == [(name,) for name in sorted(names)]
 
 
 def test_documents_stay_inside_the_output_folder(spark, data_dir, out):
