@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from typing import get_args
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.errors import AnalysisException
 
@@ -80,14 +82,22 @@ def _interface(job: Callable) -> tuple[str, dict[str, inspect.Parameter]]:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
-    kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+    kind = parameter.annotation
+    if isinstance(kind, UnionType):
+        kind = get_args(kind)[0]
     if kind is bool:
         command.add_argument(flag, action="store_true")
         return
+    if get_origin(kind) is Sequence:
+        reading = {"nargs": "+"}
+    elif get_origin(kind) is Mapping:
+        reading = {"type": json.loads, "metavar": "JSON_OBJECT"}
+    else:
+        reading = {"type": date.fromisoformat if kind is date else kind}
     has_default = parameter.default is not parameter.empty
     command.add_argument(
         flag,
-        type=date.fromisoformat if kind is date else kind,
         required=parameter.name == "output_dir" or not has_default,
         help=f"default: {parameter.default}" if has_default and parameter.default else None,
+        **reading,
     )

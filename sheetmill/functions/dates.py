@@ -8,19 +8,28 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.text import trimmed
 
-# The accepted spellings as Spark date patterns, most preferred first.
+# The standard spellings, most preferred first.
 SPELLINGS = (
     "d/M/yyyy", "M/d/yyyy", "d-M-yyyy", "M-d-yyyy", "d.M.yyyy", "yyyy-M-d", "yyyy/M/d",
     "d MMM yyyy", "d MMMM yyyy", "MMM d, yyyy", "MMMM d, yyyy",
 )
 
-# What each part of a spelling looks like.
+# What each part of a spelling looks like. A time of day is checked and then ignored.
 _PART_SHAPES = {
-    "d": "(?:0?[1-9]|[12][0-9]|3[01])",
-    "M": "(?:0?[1-9]|1[0-2])",
-    "MMM": "[A-Za-z]{3}",
-    "MMMM": "[A-Za-z]{3,9}",
-    "yyyy": "(?!0000)[0-9]{4}",
+    "d": "(?<day>0?[1-9]|[12][0-9]|3[01])",
+    "dd": "(?<day>0[1-9]|[12][0-9]|3[01])",
+    "M": "(?<month>0?[1-9]|1[0-2])",
+    "MM": "(?<month>0[1-9]|1[0-2])",
+    "MMM": "(?<month>[A-Za-z]{3})",
+    "MMMM": "(?<month>[A-Za-z]{3,9})",
+    "y": "(?<year>(?!0000)[0-9]{4})",
+    "yy": "(?<year>[0-9]{2})",
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "H": "(?:[01]?[0-9]|2[0-3])",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+    "T": "T",
 }
 _TWO_NUMBERS_THEN_YEAR = r"\A([0-9]{1,2})([/-])[0-9]{1,2}\2[0-9]{4}\z"
 
@@ -28,15 +37,12 @@ _TWO_NUMBERS_THEN_YEAR = r"\A([0-9]{1,2})([/-])[0-9]{1,2}\2[0-9]{4}\z"
 def birth_date(written: Column | str, spellings: Sequence[str] = SPELLINGS) -> Column:
     """The date in the first spelling that gives a real one; null, never an error, if none does.
 
-    The parser sees only text of the right shape, because each failure costs it an exception.
+    A spelling has one day (``d``, ``dd``), month (``M`` to ``MMMM``) and year (``y``, ``yyyy``, or
+    ``yy`` for 1930 to 2029), and may have a time (``H``, ``HH``, ``mm``, ``ss``). Any other is
+    refused. The parser sees only text of the right shape, as each failure costs it an exception.
     """
     text = trimmed(written)
-    return F.coalesce(
-        *(
-            F.when(text.rlike(_shape(spelling)), F.try_to_date(text, spelling))
-            for spelling in spellings
-        )
-    )
+    return F.coalesce(*(_read(text, spelling) for spelling in spellings))
 
 
 def iso_text(date: Column) -> Column:
@@ -86,7 +92,18 @@ def hours_after(timestamp: Column | str, hours: int) -> Column:
     return F.timestamp_micros(F.unix_micros(timestamp) + hours * 3_600_000_000)
 
 
-def _shape(spelling: str) -> str:
-    parts = re.findall("d+|M+|y+|.", spelling)
-    shapes = (_PART_SHAPES[part] if part.isalpha() else re.escape(part) for part in parts)
-    return rf"\A{''.join(shapes)}\z"
+def _read(text: Column, spelling: str) -> Column:
+    parts = [run[0] for run in re.finditer(r"(?s)([A-Za-z])\1*|.", spelling)]
+    named = [part for part in parts if part.isascii() and part.isalpha()]
+    date_parts = sorted(part for part in named if part[0] in "Mdy")
+    if not _PART_SHAPES.keys() >= set(named) or [part[0] for part in date_parts] != list("Mdy"):
+        raise ValueError(f"{spelling!r} is no usable date spelling")
+    shape = rf"\A{''.join(_PART_SHAPES.get(part, re.escape(part)) for part in parts)}\z"
+    if spelling in SPELLINGS:
+        return F.when(text.rlike(shape), F.try_to_date(text, spelling))
+
+    month, _, year = date_parts
+    plain = F.regexp_replace(text, shape, "${year} ${month} ${day}")
+    if year == "yy":
+        plain = F.concat(F.when(plain < "30", "20").otherwise("19"), plain)
+    return F.when(text.rlike(shape), F.try_to_date(plain, f"yyyy {month} d"))

@@ -8,13 +8,13 @@ from sheetmill.plans.filling import bulk, courses, resuming, values
 from sheetmill.plans.layouts import audits, settings
 from sheetmill.plans.rosters import cleaning, people, quality
 from sheetmill.plans.sheets import pagination, preflight
-from sheetmill.plans.templates import catalog, matching
-from sheetmill.plans.uploads import loading, printing
+from sheetmill.plans.templates import catalog, matching, tracing
+from sheetmill.plans.uploads import consolidated, loading, printing
 from sheetmill.streaming import render_log, rosters, uploads
 
 _MODULES = (
-    courses, values, bulk, resuming, loading, printing,
-    cleaning, pagination, preflight, settings, audits, quality, people, catalog, matching,
+    courses, values, bulk, resuming, loading, consolidated, printing,
+    cleaning, pagination, preflight, settings, audits, quality, people, catalog, matching, tracing,
     boxes, drafts, routing,
     rosters, uploads, render_log,
 )

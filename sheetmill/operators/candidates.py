@@ -3,7 +3,7 @@
 A candidate is one line of one roster. Rows with the same roster and line are exact repeats.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.execution import compute_once, spread
 from sheetmill.functions.contacts import address_line
-from sheetmill.functions.dates import birth_date, date_pieces, iso_text
+from sheetmill.functions.dates import SPELLINGS, birth_date, date_pieces, iso_text
 from sheetmill.functions.names import display_name, first_name, last_name
 from sheetmill.functions.text import cell
 
@@ -71,8 +71,13 @@ def with_default_province(candidates: DataFrame) -> DataFrame:
 
 
 def with_birth_text(candidates: DataFrame) -> DataFrame:
-    """Add ``born``, from which ``attribute`` cuts all date pieces without parsing again."""
-    return candidates.withColumn("born", _birth_text())
+    """Add the standard ``birth_text`` as ``born``, unless the candidates bring their own."""
+    return candidates if "born" in candidates.columns else candidates.withColumn("born", birth_text())
+
+
+def birth_text(more_spellings: Sequence[str] = ()) -> Column:
+    """The text that ``attribute`` cuts date pieces from. Standard spellings are tried first."""
+    return _birth_text((*SPELLINGS, *more_spellings))
 
 
 def attribute(attr_no: Column, source: Callable[[str], Column] = F.col) -> Column:
@@ -100,5 +105,5 @@ def attribute_no(attr: str) -> Column:
 
 
 @cache
-def _birth_text() -> Column:
-    return iso_text(birth_date("dob_raw"))
+def _birth_text(spellings: tuple[str, ...]) -> Column:
+    return iso_text(birth_date("dob_raw", spellings))

@@ -2,18 +2,17 @@
 
 from functools import cache, partial
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from sheetmill import storage
-from sheetmill.execution import join_bulky
+from sheetmill.execution import broadcast_if_small, collect_if_small, join_bulky
 from sheetmill.functions.paths import path_segment, relative_path
 from sheetmill.operators.placement import SHEET_KEY
 from sheetmill.rendering.batches import RENDERED, TEMPLATE_COLUMNS, render_batches
-from sheetmill.rendering.blank import OpenBlank
-from sheetmill.rendering.formats import same_as_template
 from sheetmill.sources.folders import fetch_files
 
 # What a manifest says about each sheet, and about the document made from it.
@@ -43,19 +42,23 @@ def template_columns() -> dict[str, Column]:
 
 
 def render_sheets(
-    sheets: DataFrame,
-    templates_of_forms: DataFrame,
-    folder: str | None = None,
-    open_blank: OpenBlank = same_as_template,
+    sheets: DataFrame, templates_of_forms: DataFrame, folder: str | None = None
 ) -> DataFrame:
     """Make each sheet's document, and add its ``status`` and measures.
 
     With a ``folder``, each document becomes a file at the sheet's ``path`` inside it when the
     result is computed. Without one, its bytes are in ``content``. The status is ``written``,
     ``missing_template``, ``corrupt_template`` or ``failed``; the measures are null unless written.
+
+    Each Python worker gets the templates once, unless they are too large to broadcast.
     """
     blanks = templates_of_forms.withColumns(template_columns()).drop("nodes", "content")
-    rendered = fill_blanks(join_bulky(sheets, blanks, "form_id", SHEET_KEY), folder, open_blank)
+    if listed := collect_if_small(blanks.select("form_id", *TEMPLATE_COLUMNS)):
+        by_form = sheets.sparkSession.sparkContext.broadcast({row[0]: row[1:] for row in listed})
+        described = sheets.join(broadcast_if_small(blanks.drop(*TEMPLATE_COLUMNS)), "form_id")
+        rendered = fill_blanks(described, folder, by_form)
+    else:
+        rendered = fill_blanks(join_bulky(sheets, blanks, "form_id", SHEET_KEY), folder)
     status = """CASE WHEN template_status != 'readable' THEN template_status || '_template'
                      WHEN error IS NULL THEN 'written' ELSE 'failed' END"""
     measures = {
@@ -69,12 +72,12 @@ def render_sheets(
 
 
 def fill_blanks(
-    jobs: DataFrame, folder: str | None = None, open_blank: OpenBlank = same_as_template
+    jobs: DataFrame, folder: str | None = None, by_form: Broadcast | None = None
 ) -> DataFrame:
-    """Render rows that bring their own ``template_columns``, options and ``fields``."""
+    """Render rows with options, ``fields`` and, unless ``by_form`` has them, ``template_columns``."""
     uri = folder and storage.to_uri(jobs.sparkSession, folder)
     schema = StructType([*jobs.drop(*TEMPLATE_COLUMNS).schema, *from_arrow_schema(RENDERED)])
-    return jobs.mapInArrow(partial(render_batches, open_blank=open_blank, folder_uri=uri), schema)
+    return jobs.mapInArrow(partial(render_batches, folder_uri=uri, by_form=by_form), schema)
 
 
 def fetch_documents(manifest: DataFrame, folder: str) -> DataFrame:

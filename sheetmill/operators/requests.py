@@ -23,7 +23,7 @@ def wanted_forms(rosters: DataFrame) -> DataFrame:
 
 def with_form(wanted: DataFrame, forms: DataFrame) -> DataFrame:
     """Keep the rows whose ``form_id`` is known, and add that form's settings."""
-    return wanted.join(broadcast_if_small(forms.drop("slots")), "form_id")
+    return wanted.join(broadcast_if_small(forms.drop("slots", "template_file")), "form_id")
 
 
 def all_requests(tables: Tables) -> DataFrame:

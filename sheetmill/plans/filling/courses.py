@@ -3,19 +3,22 @@
 All forms go through ``fill_form``; what differs between them is data in the form tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.execution import materialize
+from sheetmill.operators.candidates import birth_text
 from sheetmill.operators.documents import MANIFEST_COLUMNS, document_path, render_sheets
 from sheetmill.operators.fields import field_maps
 from sheetmill.operators.placement import narrow_to, place_printed
 from sheetmill.operators.requests import ready_requests, skipped, wanted_forms, with_obstacle
 from sheetmill.operators.upload_requests import place_uploads, ready_uploads
-from sheetmill.rendering.formats import always_pdf, same_as_template
 from sheetmill.sinks.tables import Output
+from sheetmill.sources.headers import HeaderNames, with_header_names
 from sheetmill.sources.tables import Tables
-from sheetmill.sources.templates import form_templates, read_templates
+from sheetmill.sources.templates import form_templates
 from sheetmill.sources.uploads import is_valid, quarantined, upload_verdicts, uploads_to_fill
 
 
@@ -28,14 +31,16 @@ def fill_form(
     csv_dir: str | None = None,
     host_id: int | None = None,
     template_dir: str | None = None,
-    as_pdf: bool = False,
+    header_names: HeaderNames | None = None,
+    date_spellings: Sequence[str] = (),
     as_table: bool = False,
 ) -> DataFrame:
     """Fill one form for every roster that asks for it, and return the values of every sheet.
 
     With ``csv_dir``, the rosters are instead the CSV files in that folder, all run by ``host_id``.
     With ``template_dir``, the templates are the files in that folder. A document has its template's
-    format, unless ``as_pdf`` asks for a PDF of every one.
+    format. ``header_names`` maps standard header names to the ones that exports use instead, and
+    ``date_spellings``, such as ``d/M/yy`` or ``d/M/y HH:mm``, are tried after the standard ones.
 
     Writes ``documents/<form>/<roster>/<file name>``, replacing files of the same name; the table
     ``manifest``, with each sheet's candidates, field map and outcome; ``skipped``, the requests
@@ -45,8 +50,9 @@ def fill_form(
     """
     tables = Tables(spark, data_dir)
     tables = tables.replace(forms=tables.forms.where(F.col("form_id") == form_id))
-    reports = {}
+    born, reports = birth_text(date_spellings), {}
     if csv_dir is None:
+        tables = with_header_names(tables, header_names)
         wanted = wanted_forms(tables.rosters).where(F.col("form_id") == form_id)
         placed = place_printed(narrow_to(tables.roster_rows, wanted), ready_requests(tables))
         roster_name = F.col("roster_id").cast("string")
@@ -55,17 +61,16 @@ def fill_form(
         verdicts = materialize(upload_verdicts(uploads))
         reports["quarantine"] = quarantined(verdicts)
         wanted = verdicts.where(is_valid())
-        placed = place_uploads(ready_uploads(wanted, tables), uploads)
+        placed = place_uploads(ready_uploads(wanted, tables), uploads, header_names)
         roster_name = F.col("file_path")
 
     output = Output(spark, output_dir)
-    templates = form_templates(tables.forms, read_templates(tables, template_dir))
-    sheets = field_maps(placed.withColumn("roster", roster_name), tables, keep=["roster"])
+    templates = form_templates(tables, template_dir)
+    sheets = field_maps(placed.withColumns({"roster": roster_name, "born": born}), tables, ["roster"])
     rendered = render_sheets(
         sheets.withColumn("path", document_path("form_id", "roster")),
         templates,
         folder=None if as_table else output.path("documents"),
-        open_blank=always_pdf if as_pdf else same_as_template,
     )
     checked = with_obstacle(wanted.withColumn("roster", roster_name), tables, templates)
     output.publish(

@@ -5,18 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import (
-    broadcast_if_small,
-    compute_once,
-    join_skewed,
-    materialize,
-    run_together,
-)
+from sheetmill.execution import compute_once, join_skewed, materialize, run_together
 from sheetmill.functions.dates import hours_after
 from sheetmill.operators.candidates import CANDIDATE_KEY
 from sheetmill.operators.fields import field_maps, field_values
 from sheetmill.operators.layouts import unserved_slots
-from sheetmill.operators.placement import SHEET_KEY, narrow_to, place_printed, place_rows
+from sheetmill.operators.placement import (
+    SHEET_KEY,
+    narrow_to,
+    place_printed,
+    place_rows,
+    with_totals,
+)
 from sheetmill.operators.requests import ready_requests, skipped, wanted_forms, with_obstacle
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
@@ -61,7 +61,8 @@ def sheet_field_maps(
     """Export one self-contained record per sheet for an outside renderer.
 
     Replaces ``sheets``: JSON lines in a folder per form, each with the sheet's file name,
-    template, viewer options and whole field map.
+    template, viewer options and whole field map. The file ``sheets/_CURRENT`` names the folder
+    that holds the newest finished export.
     """
     tables = Tables(spark, data_dir)
     sheets = field_maps(place_printed(tables.roster_rows, ready_requests(tables)), tables)
@@ -89,37 +90,50 @@ def merge_late_rows(
 
     A line is late if it was loaded more than ``late_after_hours`` after its export. It takes its
     place by line number, which moves everyone behind it. The table ``field_maps`` holds each
-    sheet's values; if there is none yet, it is first made from the punctual lines. Only rosters
-    with late lines are filled again, and only the sheets that then differ are stored as
-    ``reprints`` and upserted. So merging the same rows twice changes nothing.
+    sheet's values; if there is none yet, it is first made from the punctual lines. ``merged``
+    notes each request's total and last load time, and only rosters in which these have changed
+    since are filled again. The sheets that then differ are upserted, returned, and added to
+    ``reprints``. So merging the same rows twice changes nothing.
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
-    stored = output.table("field_maps", key=SHEET_KEY)
+    stored, merged = output.table("field_maps", key=SHEET_KEY), output.table("merged")
     requests = ready_requests(tables)
+    state = materialize(
+        with_totals(requests, tables.roster_rows).select(
+            "form_id", "roster_id", "roster_total", "n_sheets", "last_loaded_at"
+        )
+    )
     is_late = F.col("loaded_at") > hours_after("exported_at", late_after_hours)
-    exports = tables.rosters.select("roster_id", "exported_at")
-    timed = join_skewed(tables.roster_rows, exports, ["roster_id"])
-    late = materialize(timed.where(is_late).select(*CANDIDATE_KEY).distinct())
-    if not stored.exists():
-        punctual = tables.roster_rows.join(broadcast_if_small(late), late.columns, "left_anti")
+    if stored.exists():
+        before = merged.read_or_empty(state.schema)
+        outdated = state.subtract(before).union(before.subtract(state))
+    else:
+        exports = tables.rosters.select("roster_id", "exported_at")
+        timed = join_skewed(tables.roster_rows, exports, ["roster_id"])
+        outdated = materialize(timed.where(is_late).select(*CANDIDATE_KEY).distinct())
+        punctual = tables.roster_rows.join(outdated, list(CANDIDATE_KEY), "left_anti")
         stored.replace(_sheet_values(punctual, requests, tables))
 
-    affected = late.select("roster_id").distinct()
-    rows = narrow_to(tables.roster_rows, affected)
+    affected = materialize(outdated.select("roster_id").distinct())
+    rows, old = narrow_to(tables.roster_rows, affected), narrow_to(stored.read(), affected)
     requests = requests.join(affected, "roster_id", "left_semi")
     late_counts = (
         place_rows(rows.select(*CANDIDATE_KEY, "loaded_at"), requests)
         .groupBy(*SHEET_KEY)
         .agg(F.count_if(is_late).alias("n_late"))
     )
-    changes = _changed_sheets(
-        narrow_to(stored.read(), affected), _sheet_values(rows, requests, tables)
-    )
-    output.publish(reprints=changes.join(late_counts, SHEET_KEY))
-    reprints = output.read("reprints")
-    if not reprints.isEmpty():
-        stored.upsert(reprints.select(*SHEET_KEY, "fields"))
+    changes = _changed_sheets(old, _sheet_values(rows, requests, tables))
+    reprints = materialize(changes.join(late_counts, SHEET_KEY))
+    has_changed = not affected.isEmpty()
+    if has_changed:
+        counted = old.select(*SHEET_KEY).join(state, ["form_id", "roster_id"], "left")
+        gone = counted.where("sheet_no > coalesce(n_sheets, 0)")
+        output.table("reprints").append(reprints.withColumn("merged_at", F.now()))
+        stored.upsert(reprints.select(*SHEET_KEY, "fields"), clear=gone)
+    # This is written last, so a job that stops before then is simply done again.
+    if has_changed or not merged.exists():
+        merged.replace(state)
     return reprints.drop("fields")
 
 

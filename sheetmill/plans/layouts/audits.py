@@ -45,14 +45,16 @@ def field_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unmatched_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_fields(
+    spark: SparkSession, data_dir: str, template_dir: str | None = None
+) -> DataFrame:
     """Fields that are written but never show, because the document has no box of that name.
 
     The ``reason`` is ``dropped_page`` if continuation sheets lose the box, ``group`` if the name
     only groups other fields, and else ``absent``.
     """
     tables = Tables(spark, data_dir)
-    templates = form_templates(tables.forms, tables.templates)
+    templates = form_templates(tables, template_dir)
     names = form_nodes(templates).groupBy(*_FIELD_KEY).agg(
         F.coalesce(F.max("page_no"), F.lit(0)).alias("last_page")
     )
@@ -78,10 +80,12 @@ def unmatched_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overflowing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def overflowing_values(
+    spark: SparkSession, data_dir: str, template_dir: str | None = None
+) -> DataFrame:
     """Values that are too long for their box, with the text that would be cut off."""
     tables = Tables(spark, data_dir)
-    boxes = form_boxes(form_templates(tables.forms, tables.templates))
+    boxes = form_boxes(form_templates(tables, template_dir))
     limited = write_plan(tables).join(boxes.where("max_len IS NOT NULL"), _FIELD_KEY)
     values = field_values(_place_ready(tables), tables, limited)
     shown = values.where("page_no > 1 OR NOT is_continuation")
@@ -96,7 +100,9 @@ def overflowing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def box_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_fill_rates(
+    spark: SparkSession, data_dir: str, template_dir: str | None = None
+) -> DataFrame:
     """For every box of every form, how often it gets text, gets a blank, or is not written."""
     tables = Tables(spark, data_dir)
     values = field_values(_place_ready(tables), tables)
@@ -109,7 +115,7 @@ def box_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sum(if(drop_front_page, least(n_sheets, 1), n_sheets)) AS n_front_pages"),
     )
     boxes = (
-        form_boxes(form_templates(tables.forms, tables.templates))
+        form_boxes(form_templates(tables, template_dir))
         .join(documents, "form_id", "left")
         .selectExpr("*", "coalesce(if(page_no = 1, n_front_pages, n_sheets), 0) AS n_documents")
     )

@@ -49,7 +49,9 @@ def resolve_host_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_forms(
+    spark: SparkSession, data_dir: str, template_dir: str | None = None
+) -> DataFrame:
     """Check each form before a run, so that a bad layout doesn't lose or overwrite candidates.
 
     Counts the slots that candidates can land on but no entry serves, the fields with several
@@ -60,7 +62,7 @@ def validate_forms(spark: SparkSession, data_dir: str) -> DataFrame:
         F.collect_list("field_name").alias("names"),
         F.count_if(F.col("n_sources") > 1).alias("n_shared"),
     )
-    templates = form_templates(tables.forms, tables.templates).select(
+    templates = form_templates(tables, template_dir).select(
         "form_id", "template_status", box_names().alias("box_names")
     )
     unknown = "array_except(coalesce(names, array()), box_names)"

@@ -90,13 +90,15 @@ def run_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return output.read("manifest")
 
 
-def sheet_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_page_plan(
+    spark: SparkSession, data_dir: str, template_dir: str | None = None
+) -> DataFrame:
     """Every page to print. Continuation sheets leave out the template's front page.
 
     ``page_no`` counts within a document, and ``packet_page`` through all of a request's documents.
     """
     tables = Tables(spark, data_dir)
-    requests = only_readable(all_requests(tables), form_templates(tables.forms, tables.templates))
+    requests = only_readable(all_requests(tables), form_templates(tables, template_dir))
     pages = list_sheets(with_totals(requests, tables.roster_rows)).selectExpr(
         "*",
         "explode(sequence(1, template_pages)) AS template_page",
@@ -111,10 +113,12 @@ def sheet_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("page_no > 0")
 
 
-def print_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def print_volume(
+    spark: SparkSession, data_dir: str, template_dir: str | None = None
+) -> DataFrame:
     """Candidates, sheets and pages per host, form and month, and the share of slots used."""
     tables = Tables(spark, data_dir)
-    requests = only_readable(ready_requests(tables), form_templates(tables.forms, tables.templates))
+    requests = only_readable(ready_requests(tables), form_templates(tables, template_dir))
     printed = with_totals(requests, tables.roster_rows).where("roster_total > 0")
     n_pages = F.expr("n_sheets * template_pages - if(drop_front_page, n_sheets - 1, 0)")
     return printed.groupBy("host_id", "form_id", utc_month("exported_at").alias("month")).agg(

@@ -19,14 +19,16 @@ DEFAULT_PROVINCE_NAMES = ("on", "ontario")
 _SLOT_KEY = ["form_id", "slot"]
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_requests(
+    spark: SparkSession, data_dir: str, template_dir: str | None = None
+) -> DataFrame:
     """For every roster and form asked for, whether documents will come out, and if not, why.
 
     ``status`` is ``ok`` or the first of ``unlisted_roster``, ``no_form``, ``unknown_form``,
     ``host_incomplete``, ``missing_template``, ``corrupt_template`` and ``empty_roster``.
     """
     tables = Tables(spark, data_dir)
-    templates = form_templates(tables.forms, tables.templates)
+    templates = form_templates(tables, template_dir)
     checked = with_obstacle(wanted_forms(tables.rosters), tables, templates)
     return checked.join(roster_totals(tables.roster_rows), "roster_id", "full").selectExpr(
         "roster_id",

@@ -4,13 +4,14 @@ Each job reads the table ``templates``, or with ``template_dir`` the files in th
 template never stops one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import compute_once, join_skewed, materialize, spread
+from sheetmill.execution import compute_once, join_skewed, materialize, not_in, spread
 from sheetmill.functions.trees import node_paths
 from sheetmill.operators.documents import fetch_documents, fill_blanks, template_columns
 from sheetmill.operators.versions import comparison_roles, version_pairs
+from sheetmill.rendering.pdf_template import PDF_MAGIC
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.templates import (
@@ -19,6 +20,7 @@ from sheetmill.sources.templates import (
     decode_collection,
     decode_templates,
     read_templates,
+    with_description,
 )
 
 
@@ -32,7 +34,8 @@ def catalog_template_fields(
 
     Replaces the tables ``catalog`` and ``corrupt_templates``.
     """
-    templates = _decoded(spark, data_dir, template_dir)
+    collection = read_templates(Tables(spark, data_dir), template_dir)
+    templates = decode_collection(collection)
     named = templates.select("template_id", F.inline_outer("nodes")).where("state = 'rooted'")
     catalog = named.selectExpr(
         "template_id",
@@ -43,8 +46,12 @@ def catalog_template_fields(
         "if(page_no IS NULL, NULL, max_len) AS max_len",
     )
     output = Output(spark, output_dir)
-    output.publish(catalog=catalog, corrupt_templates=_corrupt(templates))
-    return output.read("catalog")
+    output.publish(catalog=catalog)
+    # Only the few templates that gave no name are decoded a second time, for the reason.
+    catalog = output.read("catalog")
+    nameless = decode_templates(not_in(collection, catalog, "template_id"))
+    output.publish(corrupt_templates=_corrupt(nameless.withColumn("reason", _fault())))
+    return catalog
 
 
 def template_inventory(
@@ -122,7 +129,7 @@ def proof_sheets(
 ) -> DataFrame:
     """A proof of every template, each box showing its own name, so people see which is where.
 
-    Writes ``proofs/<template id>.json`` and replaces the tables ``manifest`` and
+    Writes ``proofs/<template id>.json``, or ``.pdf``, and replaces the tables ``manifest`` and
     ``corrupt_templates``. Returns each page's labels in reading order, as read back from the files.
     """
     output = Output(spark, output_dir)
@@ -131,21 +138,24 @@ def proof_sheets(
     own_names = F.transform(
         box_names(), lambda name: F.struct(name.alias("field_name"), name.alias("value"))
     )
-    proofs = templates.where("is_readable").select(
+    ending = F.when(F.startswith("content", F.lit(PDF_MAGIC)), "pdf").otherwise("json")
+    proofs = templates.select(
         "template_id",
-        F.format_string("%d.json", "template_id").alias("path"),
+        "series",
+        _fault().alias("reason"),
+        F.when(F.col("is_readable"), F.format_string("%d.%s", "template_id", ending)).alias("path"),
         own_names.alias("fields"),
         F.lit(False).alias("is_continuation"),
         F.lit(True).alias("need_appearances"),
         F.lit(False).alias("keep_layers"),
         *(column.alias(name) for name, column in template_columns().items()),
     )
-    output.publish(
-        manifest=fill_blanks(proofs, folder).select("template_id", "path", "n_filled", "error"),
-        corrupt_templates=_corrupt(templates),
-    )
-    written = spread(output.read("manifest").where("error IS NULL"), "template_id")
-    return _labels_by_page(decode_templates(fetch_documents(written, folder)))
+    outcomes = ["template_id", "series", "reason", "path", "n_filled", "error"]
+    output.publish(manifest=fill_blanks(proofs, folder).select(outcomes))
+    manifest = output.read("manifest")
+    output.publish(corrupt_templates=_corrupt(manifest))
+    written = spread(manifest.where("n_filled IS NOT NULL"), "template_id")
+    return _labels_by_page(decode_templates(with_description(fetch_documents(written, folder))))
 
 
 def template_revision_diff(
@@ -187,11 +197,17 @@ def _decoded(spark: SparkSession, data_dir: str, template_dir: str | None) -> Da
     return decode_collection(read_templates(Tables(spark, data_dir), template_dir))
 
 
-def _corrupt(templates: DataFrame) -> DataFrame:
-    reason = """CASE WHEN coalesce(length(content), 0) = 0 THEN 'empty'
-                     WHEN NOT is_valid_utf8(string(content)) THEN 'bad_encoding'
-                     ELSE 'not_a_template' END AS reason"""
-    return templates.where("NOT is_readable").selectExpr("template_id", "series", reason)
+def _fault() -> Column:
+    """Why a decoded template is corrupt; null if it is not."""
+    return F.expr(
+        """CASE WHEN is_readable THEN NULL WHEN coalesce(length(content), 0) = 0 THEN 'empty'
+                WHEN NOT is_valid_utf8(string(content)) THEN 'bad_encoding'
+                ELSE 'not_a_template' END"""
+    )
+
+
+def _corrupt(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NOT NULL").select("template_id", "series", "reason")
 
 
 def _labels_by_page(proofs: DataFrame) -> DataFrame:

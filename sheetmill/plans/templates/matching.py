@@ -20,7 +20,7 @@ def match_templates_to_forms(
     common. Only pairs with a name in common are ever formed.
     """
     tables = Tables(spark, data_dir)
-    overlaps = _overlaps(_box_names(read_templates(tables, template_dir)), form_fields(tables))
+    overlaps = name_overlaps(_box_names(read_templates(tables, template_dir)), form_fields(tables))
     best_first = Window.partitionBy("template_id").orderBy(F.desc("similarity"), "form_id")
     return (
         overlaps.selectExpr("*", "n_shared / (n_names + n_fields - n_shared) AS similarity")
@@ -108,7 +108,7 @@ def check_layouts_against_labels(spark: SparkSession, data_dir: str) -> DataFram
 def _fitting_forms(templates: DataFrame, fields: DataFrame) -> DataFrame:
     """For each template the form sharing most names, if they are over half of the form's fields."""
     best_first = Window.partitionBy("template_id").orderBy(F.desc("n_shared"), "form_id")
-    ranked = _overlaps(templates, fields).withColumn("place", F.row_number().over(best_first))
+    ranked = name_overlaps(templates, fields).withColumn("place", F.row_number().over(best_first))
     return ranked.where("place = 1 AND n_shared * 2 > n_fields")
 
 
@@ -116,7 +116,7 @@ def _box_names(templates: DataFrame) -> DataFrame:
     return decode_collection(templates).select("template_id", box_names().alias("names"))
 
 
-def _overlaps(templates: DataFrame, fields: DataFrame) -> DataFrame:
+def name_overlaps(templates: DataFrame, fields: DataFrame) -> DataFrame:
     """``n_shared`` names for each template (of ``n_names``) and form (of ``n_fields``)."""
     sized = fields.withColumn("n_fields", F.count("*").over(Window.partitionBy("form_id")))
     names = templates.selectExpr("template_id", "names", "size(names) AS n_names").select(

@@ -1,10 +1,13 @@
 """From uploaded CSV rosters to files, in one folder for each upload path."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.execution import broadcast_if_small, join_skewed, materialize, spread
 from sheetmill.functions.paths import relative_path
+from sheetmill.operators.candidates import birth_text
 from sheetmill.operators.documents import (
     MANIFEST_COLUMNS,
     document_path,
@@ -13,10 +16,11 @@ from sheetmill.operators.documents import (
     stored_nodes,
 )
 from sheetmill.operators.fields import field_maps
-from sheetmill.operators.placement import list_sheets, sheet_of
+from sheetmill.operators.placement import SHEET_KEY, list_sheets, sheet_of
 from sheetmill.operators.requests import only_readable, skipped, with_obstacle
 from sheetmill.operators.upload_requests import place_uploads, ready_uploads
 from sheetmill.sinks.tables import Output
+from sheetmill.sources.headers import HeaderNames
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.templates import form_boxes, form_templates
 from sheetmill.sources.uploads import (
@@ -28,6 +32,12 @@ from sheetmill.sources.uploads import (
     uploads_to_fill,
 )
 
+# The names and spellings that exports most often use in place of the standard ones.
+COMMON_HEADER_NAMES = {
+    "Province": "State/Provicne", "E-mail": "Email", "City": " City", "PostalCode": "postal code",
+}
+COMMON_DATE_SPELLINGS = ("d/M/y HH:mm", "d/M/yy")
+
 
 def csv_rosters_to_documents(
     spark: SparkSession,
@@ -36,23 +46,27 @@ def csv_rosters_to_documents(
     csv_dir: str | None = None,
     form_id: str | None = None,
     host_id: int | None = None,
+    template_dir: str | None = None,
+    header_names: HeaderNames | None = None,
+    date_spellings: Sequence[str] = (),
 ) -> DataFrame:
     """Turn the newest valid upload of each path into one named file per sheet.
 
     Reads ``roster_files``, or the files in ``csv_dir`` as uploads by ``host_id`` for ``form_id``.
     Writes ``documents/<path>/<file name>`` and replaces the tables ``manifest``, ``quarantine``
     (unreadable uploads) and ``skipped`` (requests that cannot be served). Returns what the filled
-    boxes hold, as read back from the files.
+    boxes hold, as read back from the files. The further options are those of ``fill_form``.
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     folder = output.path("documents")
     uploads = uploads_to_fill(tables, csv_dir, form_id, host_id)
-    templates = form_templates(tables.forms, tables.templates)
+    born, templates = birth_text(date_spellings), form_templates(tables, template_dir)
     verdicts = materialize(upload_verdicts(uploads).drop("n_records"))
     newest = newest_valid(verdicts)
 
-    placed = place_uploads(only_readable(ready_uploads(newest, tables), templates), uploads)
+    requests = only_readable(ready_uploads(newest, tables), templates)
+    placed = place_uploads(requests, uploads, header_names).withColumn("born", born)
     sheets = field_maps(placed, tables, keep=["file_path"])
     located = sheets.withColumn("path", document_path("file_path"))
     rendered = render_sheets(located, templates, folder)
@@ -73,6 +87,9 @@ def rerun_reuploaded_rosters(
     csv_dir: str | None = None,
     form_id: str | None = None,
     host_id: int | None = None,
+    template_dir: str | None = None,
+    header_names: HeaderNames | None = None,
+    date_spellings: Sequence[str] = (),
 ) -> DataFrame:
     """Bring each path's folder up to date with its uploads, and tell current files from leftovers.
 
@@ -85,7 +102,7 @@ def rerun_reuploaded_rosters(
     output = Output(spark, output_dir)
     manifest, applied = output.table("manifest", key=["file_path"]), output.table("runs")
     uploads = uploads_to_fill(tables, csv_dir, form_id, host_id)
-    templates = form_templates(tables.forms, tables.templates)
+    born, templates = birth_text(date_spellings), form_templates(tables, template_dir)
 
     valid = upload_verdicts(uploads).where(is_valid())
     runs = only_readable(ready_uploads(valid, tables), templates)
@@ -98,7 +115,8 @@ def rerun_reuploaded_rosters(
     files = materialize(_files_after(history, new_runs))
 
     due = files.where("is_new").select("file_id", "sheet_no")
-    placed = place_uploads(new_runs.join(due.select("file_id").distinct(), "file_id"), uploads)
+    requests = new_runs.join(due.select("file_id").distinct(), "file_id")
+    placed = place_uploads(requests, uploads, header_names).withColumn("born", born)
     sheets = field_maps(placed.join(due, due.columns, "left_semi"), tables, keep=["file_path"])
     located = sheets.withColumn("path", relative_path("file_path", "file_name"))
     rendered = render_sheets(located, templates, output.path("documents"))
@@ -109,6 +127,58 @@ def rerun_reuploaded_rosters(
     return manifest.read()
 
 
+def mend_misread_rosters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    form_id: str | None = None,
+    host_id: int | None = None,
+    template_dir: str | None = None,
+    header_names: HeaderNames | None = COMMON_HEADER_NAMES,
+    date_spellings: Sequence[str] = COMMON_DATE_SPELLINGS,
+) -> DataFrame:
+    """Reprint the sheets that come out differently with further header names and date spellings.
+
+    Fills each path's newest valid upload by the standard rules and with these options, and returns
+    the fields whose ``old_value`` and ``new_value`` differ. With both options empty, none does.
+    Only the documents of changed sheets are written, to the places that ``csv_rosters_to_documents``
+    gives them. Replaces the tables ``mended``, with their outcomes, ``quarantine`` and ``skipped``.
+    """
+    tables = Tables(spark, data_dir)
+    output = Output(spark, output_dir)
+    born, templates = birth_text(date_spellings), form_templates(tables, template_dir)
+    uploads = uploads_to_fill(tables, csv_dir, form_id, host_id)
+    verdicts = materialize(upload_verdicts(uploads).drop("n_records"))
+    newest = newest_valid(verdicts)
+    requests = ready_uploads(newest, tables)
+
+    standard = field_maps(place_uploads(requests, uploads), tables)
+    old = standard.selectExpr(*SHEET_KEY, "fields.value AS old_values").hint("merge")
+    placed = place_uploads(requests, uploads, header_names).withColumn("born", born)
+    compared = field_maps(placed, tables, keep=["file_path"]).join(old, SHEET_KEY)
+    changed = materialize(compared.where("fields.value != old_values"))
+
+    located = spread(changed, *SHEET_KEY).withColumn("path", document_path("file_path"))
+    rendered = render_sheets(located, templates, output.path("documents"))
+    output.publish(
+        mended=rendered.select(*MANIFEST_COLUMNS, "file_path", "path"),
+        quarantine=quarantined(verdicts),
+        skipped=skipped(with_obstacle(newest, tables, templates), "file_path", "file_id"),
+    )
+    # No candidate changes place, so both field maps have the same names in the same order.
+    fields = changed.selectExpr("*", "posexplode(fields) AS (no, field)")
+    return fields.selectExpr(
+        "file_path",
+        "sheet_no",
+        "field.field_name",
+        "roster_id AS file_id",
+        "form_id",
+        "old_values[no] AS old_value",
+        "field.value AS new_value",
+    ).where("old_value != new_value")
+
+
 def _files_after(old_runs: DataFrame, new_runs: DataFrame) -> DataFrame:
     """The files that all runs leave in each folder, and whether their last writer ``is_new``."""
     runs = old_runs.selectExpr("*", "false AS is_new").unionByName(

@@ -6,26 +6,30 @@ from functools import lru_cache
 from itertools import islice
 
 import pyarrow as pa
+from pyspark import Broadcast
 
-from sheetmill.rendering.blank import OpenBlank, Options
+from sheetmill.rendering.blank import Options
 from sheetmill.rendering.files import Folder
+from sheetmill.rendering.formats import open_blank
 
 # The columns that ``render_batches`` consumes, and those it adds in their place.
 TEMPLATE_COLUMNS = ["template_content", "template_nodes"]
 RENDERED = pa.schema(
     {"content": pa.binary(), "n_filled": pa.int64(), "n_chars": pa.int64(), "error": pa.string()}
 )
+_OPTION_COLUMNS = ("is_continuation", "need_appearances", "keep_layers")
 _OPEN_BLANKS = 64
 _DOCUMENTS_PER_SLICE = 64
 
 
 def render_batches(
-    batches: Iterator[pa.RecordBatch], open_blank: OpenBlank, folder_uri: str | None
+    batches: Iterator[pa.RecordBatch], folder_uri: str | None, by_form: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
     """Render each sheet that has a template. With a folder, its bytes go there, to its ``path``.
 
-    A document that cannot be made gets an ``error``. One that cannot be stored fails the task,
-    so that Spark tries again.
+    A sheet's ``TEMPLATE_COLUMNS`` are looked up in ``by_form``, or else it brings its own. A
+    document that cannot be made gets an ``error``. One that cannot be stored fails the task, so
+    that Spark tries again.
     """
     folder = folder_uri and Folder(folder_uri)
 
@@ -36,7 +40,8 @@ def render_batches(
         box_names = {no: names[no] for no, page in enumerate(pages) if page and page >= first_page}
         return open_blank(content, box_names, options), list(box_names.values())
 
-    def render(content: bytes | None, nodes: str, options: Options, values: dict) -> dict:
+    def render(template: tuple[bytes | None, str], options: Options, values: dict) -> dict:
+        content, nodes = template
         if content is None:
             return {}
         try:
@@ -48,17 +53,19 @@ def render_batches(
         return {"content": document, "n_filled": len(shown), "n_chars": sum(map(len, shown))}
 
     for batch in _in_slices(batches):
-        contents, nodes, *flags = (
-            _to_list(batch[name])
-            for name in (*TEMPLATE_COLUMNS, "is_continuation", "need_appearances", "keep_layers")
-        )
-        results = list(map(render, contents, nodes, map(Options, *flags), _maps(batch["fields"])))
+        if by_form:
+            templates = map(by_form.value.get, _to_list(batch["form_id"]))
+        else:
+            templates = zip(*(_to_list(batch[name]) for name in TEMPLATE_COLUMNS))
+            batch = batch.drop_columns(TEMPLATE_COLUMNS)
+        options = map(Options, *(_to_list(batch[name]) for name in _OPTION_COLUMNS))
+        results = list(map(render, templates, options, _maps(batch["fields"])))
         if folder:
             for path, result in zip(_to_list(batch["path"]), results):
                 if "content" in result:
                     folder.write(path, result.pop("content"))
         added = pa.RecordBatch.from_pylist(results, RENDERED)
-        yield _side_by_side(batch.drop_columns(TEMPLATE_COLUMNS), added)
+        yield _side_by_side(batch, added)
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

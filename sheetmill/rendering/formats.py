@@ -3,18 +3,11 @@
 from collections.abc import Mapping
 
 from sheetmill.rendering.blank import Blank, Options
-from sheetmill.rendering.drawn_pdf import DrawnPdf
 from sheetmill.rendering.json_form import JsonForm
 from sheetmill.rendering.pdf_template import PDF_MAGIC, PdfTemplate
 
 
-def same_as_template(content: bytes, box_names: Mapping[int, str], options: Options) -> Blank:
-    """A PDF template gives PDF documents, and a JSON template JSON ones."""
+def open_blank(content: bytes, box_names: Mapping[int, str], options: Options) -> Blank:
+    """Open a template, given each box's full name by node number. Documents keep its format."""
     kind = PdfTemplate if content.startswith(PDF_MAGIC) else JsonForm
     return kind(content, box_names, options)
-
-
-def always_pdf(content: bytes, box_names: Mapping[int, str], options: Options) -> Blank:
-    """Every template gives PDF documents; a JSON one is drawn."""
-    kind = PdfTemplate if content.startswith(PDF_MAGIC) else DrawnPdf
-    return kind(content, box_names, options)

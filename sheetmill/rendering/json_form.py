@@ -7,7 +7,7 @@ from json.encoder import encode_basestring
 from sheetmill.rendering.blank import Options
 
 
-def describe_document(content: bytes, options: Options) -> dict:
+def _describe_document(content: bytes, options: Options) -> dict:
     """The template's description as it is for a document with these options, still unfilled.
 
     A box on a dropped page stays behind as a bare name. So all nodes keep their numbers, and the
@@ -27,7 +27,7 @@ class JsonForm:
     """Keeps the blank document as pieces of text, so that filling only exchanges some of them."""
 
     def __init__(self, content: bytes, box_names: Mapping[int, str], options: Options) -> None:
-        document = describe_document(content, options)
+        document = _describe_document(content, options)
         nodes = document.pop("nodes")
         self._head = _dump(document)[:-1] + ',"nodes":['
         self._nodes = [_dump(node) for node in nodes]

@@ -56,6 +56,18 @@ _CROSS_SLOTS = _CROSS_FRONT + [
     (str(slot), suffix) for slot, (_, suffix) in enumerate([*_CROSS_FRONT, _CROSS_FRONT[-1]], 7)
 ]
 
+# The names under which the blank templates are published, by template id.
+TEMPLATE_FILES = {
+    1: "95on_sfa_test_sheet-20231121-fillable.pdf",
+    2: "95efa_on2014.pdf",
+    3: "95airwaymanagement2022-fillable.pdf",
+    4: "95tsbronzemedallion2020_fillable.pdf",
+    5: "95tsbronzestar2020_fillable.pdf",
+    6: "95tsbronzecross2020_fillable.pdf",
+    7: "95nlpool 2022_tsfillable 20250819 x.pdf",
+    8: "leadershipmastersheet_on_20250219_fillable.pdf",
+}
+
 STANDARD_FORMS = (
     Form(
         "sfa",
@@ -236,4 +248,5 @@ def _form_row(form: Form) -> dict:
         "need_appearances": form.has_viewer_fixes,
         "keep_layers": form.has_viewer_fixes,
         "slots": form.slots,
+        "template_file": TEMPLATE_FILES.get(form.template_id),
     }

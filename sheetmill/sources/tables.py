@@ -29,13 +29,14 @@ SCHEMAS = {
         form_id string, template_id bigint, first_capacity int, next_capacity int,
         next_first_slot int, file_pattern string, total_field string, drop_front_page boolean,
         need_appearances boolean, keep_layers boolean,
-        slots array<struct<prefix: string, suffix: string>>""",
+        slots array<struct<prefix: string, suffix: string>>, template_file string""",
     "form_stems": "form_id string, attr string, stem string, first_slot int, seq int",
     "field_overrides": "form_id string, slot int, attr string, targets array<string>",
     "host_fields": "form_id string, field_name string, host_key string",
     "host_settings": "host_id bigint, host_key string, host_value string",
     "templates": "template_id bigint, series string, published_at timestamp, content binary",
     "field_labels": "template_id bigint, node_no int, label string, slot int",
+    "host_labels": "template_id bigint, node_no int, host_key string",
 }
 
 
@@ -94,6 +95,7 @@ class Tables(FormSettings):
     render_log = _Table()
     templates = _Table()
     field_labels = _Table()
+    host_labels = _Table()
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, present and future."""

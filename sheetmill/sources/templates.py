@@ -10,7 +10,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import broadcast_if_small, compute_once, is_small, materialize, spread
+from sheetmill.execution import broadcast_if_small, compute_once, materialize, spread
 from sheetmill.functions.trees import node_paths, node_states
 from sheetmill.rendering import pdf_template
 from sheetmill.sources.folders import read_folder
@@ -18,10 +18,9 @@ from sheetmill.sources.tables import Tables
 
 _DESCRIPTION = """struct<pages: int, hidden_layers: array<string>, nodes: array<struct<
     name: string, parent: bigint, page: int, type: string, rect: array<bigint>, max_len: int,
-    tip: string, value: string>>>"""
+    tip: string, value: string>>, end_mark: bigint>"""
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _MAX_PUSHED_IDS = 1000
-_RESCANNED_BYTES = 1 << 20
 
 
 def read_template_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +38,11 @@ def read_template_folder(spark: SparkSession, folder: str) -> DataFrame:
         "content",
         "file_path",
     )
+    return with_description(templates)
+
+
+def with_description(templates: DataFrame) -> DataFrame:
+    """Where ``pypdf`` is installed, add the JSON ``description`` that is decoded for a PDF."""
     if not pdf_template.is_available():
         return templates
     describe = F.udf(pdf_template.describe, "binary", useArrow=True)
@@ -59,16 +63,19 @@ def decode_templates(templates: DataFrame) -> DataFrame:
     """
     source = "description" if "description" in templates.columns else "content"
     text = F.try_validate_utf8(F.col(source).cast("string"))
-    # The parser forgives text that is cut off or goes on after the object; the end mark doesn't.
-    wrapped = F.concat(F.lit('{"template":'), text, F.lit(',"end":true}'))
-    parsed = F.from_json(wrapped, f"template {_DESCRIPTION}, end boolean", _STRICT_JSON)
-    decoded = compute_once(templates, parsed=parsed).selectExpr(
-        "* EXCEPT (parsed)",
-        "coalesce(parsed.end AND parsed.template.pages > 0, false) AS is_readable",
-        "if(is_readable, parsed.template.pages, NULL) AS n_pages",
-        """if(is_readable, coalesce(array_size(parsed.template.hidden_layers), 0), NULL)
+    # The parser forgives text that is cut off or goes on after the object. So the object must be
+    # followed directly by a mark, which the text cannot forge because it is the text's own hash.
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.format_string(',{"end_mark":%d}]', mark))
+    parsed = F.from_json(wrapped, f"array<{_DESCRIPTION}>", _STRICT_JSON)
+    decoded = compute_once(templates, parsed=parsed, mark=mark).selectExpr(
+        "* EXCEPT (parsed, mark)",
+        """coalesce(get(parsed, 1).end_mark = mark AND get(parsed, 0).pages > 0, false)
+           AS is_readable""",
+        "if(is_readable, get(parsed, 0).pages, NULL) AS n_pages",
+        """if(is_readable, coalesce(array_size(get(parsed, 0).hidden_layers), 0), NULL)
            AS n_hidden_layers""",
-        "coalesce(if(is_readable, parsed.template.nodes, NULL), array()) AS stored",
+        "coalesce(if(is_readable, get(parsed, 0).nodes, NULL), array()) AS stored",
     )
     states, nodes = _walk_stored_nodes()
     return decoded.select("*", states).select(F.expr("* EXCEPT (stored, states)"), nodes)
@@ -89,31 +96,40 @@ def box_names() -> Column:
     return F.array_distinct(boxes()["field_name"])
 
 
-def form_templates(forms: DataFrame, templates: DataFrame) -> DataFrame:
+def form_templates(tables: Tables, folder: str | None = None) -> DataFrame:
     """Each form's decoded template, with a ``template_status``: readable, corrupt or missing.
 
-    The few templates in use are copied out of a large collection first, so that the collection is
-    searched once and the size of what is used can be measured before it is broadcast.
+    The templates are the files in ``folder`` if one is given. The few in use are copied out of the
+    collection and decoded once, so that their size can be measured before they are broadcast.
     """
-    wanted = forms.select("form_id", "template_id")
-    used = templates.join(broadcast_if_small(wanted), "template_id", "left_semi")
-    if not is_small(templates, _RESCANNED_BYTES):
-        ids = [form.template_id for form in wanted.take(_MAX_PUSHED_IDS + 1)]
-        if len(ids) <= _MAX_PUSHED_IDS:
-            used = templates.where(F.col("template_id").isin(ids))
-        used = materialize(used)
-    found = wanted.join(used.withColumn("is_found", F.lit(True)), "template_id", "left")
-    return decode_templates(found).selectExpr(
-        "form_id",
-        """CASE WHEN is_readable THEN 'readable' WHEN is_found THEN 'corrupt' ELSE 'missing' END
-           AS template_status""",
-        "n_pages",
-        "n_hidden_layers",
-        "nodes",
-        "content",
+    templates = read_templates(tables, folder)
+    wanted = template_choices(tables.forms, templates)
+    ids = [form.template_id for form in wanted.take(_MAX_PUSHED_IDS + 1)]
+    if len(ids) <= _MAX_PUSHED_IDS:
+        templates = templates.where(F.col("template_id").isin(ids))
+    used = templates.withColumn("is_found", F.lit(True)).hint("merge")
+    return materialize(
+        decode_templates(wanted.join(used, "template_id", "left")).selectExpr(
+            "form_id",
+            """CASE WHEN is_readable THEN 'readable' WHEN is_found THEN 'corrupt' ELSE 'missing' END
+               AS template_status""",
+            "n_pages",
+            "n_hidden_layers",
+            "nodes",
+            "content",
+        )
     )
 
 
+def template_choices(forms: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each form's ``template_id``. Among files, it is that of its ``template_file``, if found."""
+    if "file_path" not in templates.columns:
+        return forms.select("form_id", "template_id")
+    files = templates.selectExpr("file_path AS template_file", "template_id AS file_id")
+    named = forms.join(files, "template_file", "left")
+    return named.selectExpr("form_id", "coalesce(file_id, template_id) AS template_id")
+
+
 def form_nodes(templates_of_forms: DataFrame) -> DataFrame:
     """One row per form and named node of its template. Boxes are those with a ``page_no``."""
     nodes = templates_of_forms.select("form_id", F.inline_outer("nodes"))

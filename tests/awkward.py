@@ -260,6 +260,7 @@ def _templates(dice: random.Random) -> dict:
         b'{"pages":"2"}', b'{"pages":1.5}', b'{"pages":true}', b'[{"pages":1}]',
         b'{"pages":1} x', b"{'pages':1}", b"null",
         b'{"pages":1,"hidden_layers":["\xff"]}', b'{"pages":1}}', b'{"pages":-1}', b'{"pages":1,}',
+        b'{"pages":1,"nodes":[]},"x":{}', b'{"pages":1},{"end_mark":1}]', b'{"pages":1}{"pages":1}',
     ]
     templates = [
         template(1, main, pages=3, layers=["French", "Notes"]),
@@ -283,4 +284,5 @@ def _templates(dice: random.Random) -> dict:
         {"template_id": template_id, "node_no": node_no, "label": label, "slot": slot}
         for (template_id, node_no), (label, slot) in labels.items()
     ]
-    return {"templates": templates, "field_labels": field_labels}
+    host_labels = [{"template_id": 404, "node_no": 1, "host_key": "name"}]
+    return {"templates": templates, "field_labels": field_labels, "host_labels": host_labels}

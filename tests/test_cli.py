@@ -68,3 +68,14 @@ def test_a_missing_input_is_an_error(run, data_dir, out, capsys, job):
 
 def test_help_lists_every_job():
     assert all(name in cli.build_parser().format_help() for name in JOBS)
+
+
+def test_options_may_be_lists_and_mappings():
+    options = cli.build_parser().parse_args(
+        [
+            "fill_airway", "--data-dir=in", "--output-dir=out",
+            "--date-spellings", "d/M/yy", "d/M/y HH:mm", "--header-names", '{"E-mail": "Email"}',
+        ]
+    )
+    assert options.date_spellings == ["d/M/yy", "d/M/y HH:mm"]
+    assert options.header_names == {"E-mail": "Email"}

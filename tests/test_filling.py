@@ -1,15 +1,18 @@
 """What the fill jobs leave in their output folder, on a first run and on later ones."""
 
 import json
+import time
 
 import pytest
+from pyspark.errors import PythonException
 
+from sheetmill.plans.filling import resuming
 from sheetmill.plans.filling.bulk import read_back_documents, render_documents
 from sheetmill.plans.filling.courses import fill_form
 from sheetmill.plans.filling.resuming import resume_stopped_run
 from sheetmill.plans.filling.values import fill_requested_forms, merge_late_rows, sheet_field_maps
 from sheetmill.plans.sheets.pagination import run_manifest
-from sheetmill.sinks.tables import Table, read_table
+from sheetmill.sinks.tables import read_table
 from tests.support import (
     add_rows,
     at,
@@ -104,9 +107,12 @@ def test_a_rerun_leaves_no_sheet_of_a_roster_that_shrank(spark, classes, shrunk,
     assert set(rows_of(job(spark, shrunk, out), "form_id", "sheet_no")) == {("card", 1)}
 
 
-def test_field_maps_are_exported_as_json_lines(spark, classes, out):
-    sheet_field_maps(spark, classes, out)
-    text = "".join(path.read_text() for path in out.glob("sheets/*/*=card/*.json"))
+def test_a_plain_reader_finds_exactly_the_current_export(spark, classes, shrunk, out):
+    for data in (shrunk, classes):
+        sheet_field_maps(spark, data, out)
+    current = out / "sheets" / (out / "sheets/_CURRENT").read_text()
+    text = "".join(path.read_text() for path in current.glob("form=card/*.json"))
+    assert len(text.splitlines()) == 2
     first = min(map(json.loads, text.splitlines()), key=lambda record: record["sheet_no"])
     assert first["form_id"] == "card"
     assert first["fields"][-1] == {"field_name": "Name 2", "value": NAMES[20]}
@@ -114,11 +120,14 @@ def test_field_maps_are_exported_as_json_lines(spark, classes, out):
 
 def test_read_back_notices_documents_that_differ_from_the_roster(spark, classes, shrunk, out):
     assert read_back_documents(spark, classes, out).isEmpty()
-    found = rows_of(read_back_documents(spark, shrunk, out), "attr", "expected", "found")
-    assert found == [("name", "Flo", "Ada Okafor")]
+    stale = read_back_documents(spark, shrunk, out, use_stored=True)
+    assert rows_of(stale, "attr", "expected", "found") == [("name", "Flo", "Ada Okafor")]
+    assert read_back_documents(spark, shrunk, out).isEmpty()
 
 
-def test_merging_late_rows_equals_a_full_run_and_can_be_repeated(spark, classes, data_dir, out):
+def test_merging_late_rows_equals_a_full_run_and_can_be_repeated(
+    spark, classes, shrunk, data_dir, out
+):
     columns = ("form_id", "roster_id", "sheet_no", "fields")
 
     def merge() -> list[tuple]:
@@ -133,8 +142,13 @@ def test_merging_late_rows_equals_a_full_run_and_can_be_repeated(spark, classes,
 
     add_rows(data_dir, roster_rows=lines(1, {40: "Later"}, loaded_at=at(99)))
     assert merge() == [(3, "inserted", 2, 0, 1)]
-    full_run = sheet_field_maps(spark, classes)
-    assert rows_of(read_table(spark, out / "field_maps"), *columns) == rows_of(full_run, *columns)
+    add_rows(data_dir, rosters=[roster(5, "card")], roster_rows=lines(5, {1: "Punctual"}))
+    assert merge() == [(1, "inserted", 2, 0, 0)]
+    assert read_table(spark, out / "reprints").where("form_id = 'card'").count() == 3
+    for data in (classes, shrunk):
+        merge_late_rows(spark, data, out)
+        merged = read_table(spark, out / "field_maps")
+        assert rows_of(merged, *columns) == rows_of(sheet_field_maps(spark, data), *columns)
 
 
 def test_resuming_renders_only_what_is_left_and_nothing_twice(spark, data_dir, out):
@@ -165,25 +179,34 @@ def test_resuming_renders_only_what_is_left_and_nothing_twice(spark, data_dir, o
 
     assert resume_stopped_run(spark, data, out).isEmpty()
     assert {path: path.stat().st_mtime_ns for path in out.glob("documents/*/*/*")} == written
-    assert rows_of(read_table(spark, out / "render_log"), "status") == [("written",)] * 3
+    assert rows_of(spark.read.parquet(f"{out}/render_log"), "status") == [("written",)] * 3
 
 
-def test_a_resumed_run_that_stops_keeps_its_finished_waves(spark, data_dir, out, monkeypatch):
+def test_a_resumed_run_that_stops_repeats_no_finished_task(spark, data_dir, out, monkeypatch):
     rows = {"rosters": [roster(1, "card")], "roster_rows": lines(1, dict.fromkeys(range(40), "a"))}
     data = add_rows(data_dir, **card_settings(), **rows, render_log=[])
-    append = Table.append
-
-    def append_then_stop(table, entries):
-        append(table, entries)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "append", append_then_stop)
-        resume_stopped_run(spark, data, out, sheets_per_wave=7)
+    render = resuming.render_sheets
+
+    def stop_after_the_first_task(batches):
+        for batch in batches:
+            if 1 not in batch["sheet_no"].to_pylist():
+                deadline = time.monotonic() + 60
+                while not any(out.glob("render_log/*.parquet")) and time.monotonic() < deadline:
+                    time.sleep(0.05)
+                raise InterruptedError
+            yield batch
+
+    def render_in_two_tasks(sheets, *rest):
+        halves = sheets.repartitionByRange(2, "sheet_no")
+        return render(halves.mapInArrow(stop_after_the_first_task, sheets.schema), *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(PythonException, match="InterruptedError"):
+        patch.setattr(resuming, "render_sheets", render_in_two_tasks)
+        resume_stopped_run(spark, data, out)
     n_finished = len(files_in(out / "documents"))
     assert 0 < n_finished < 20
 
-    assert resume_stopped_run(spark, data, out, sheets_per_wave=7).count() == 20 - n_finished
-    logged = rows_of(read_table(spark, out / "render_log"), "sheet_no")
+    assert resume_stopped_run(spark, data, out).count() == 20 - n_finished
+    logged = rows_of(spark.read.parquet(f"{out}/render_log"), "sheet_no")
     assert sorted(logged) == [(sheet_no,) for sheet_no in range(1, 21)]
     assert len(files_in(out / "documents")) == 20

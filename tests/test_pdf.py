@@ -1,96 +1,32 @@
-"""PDF documents, read back by following their cross-reference table as a viewer would."""
+"""PDF templates, where the optional ``pypdf`` is installed."""
 
+import io
 import json
-import re
 
 import pytest
 
-from sheetmill.plans.filling.bulk import fill_pdf_files
-from sheetmill.plans.filling.values import sheet_field_maps
 from sheetmill.rendering import pdf_template
 from sheetmill.rendering.blank import Options
-from sheetmill.rendering.drawn_pdf import DrawnPdf
-from tests.support import box, files_in, template
 
-NODES = [
-    box("Name"), box("0", page=2, parent=0), box("Paid", page=2, type="check"), box("Name", page=2)
-]
-BOX_NAMES = {0: "Name", 1: "Name.0", 2: "Paid", 3: "Name"}
-BLANK = template(1, NODES, pages=2, layers=["French"])["content"]
-
-
-class Pdf:
-    def __init__(self, content: bytes) -> None:
-        text = content.decode("ascii")
-        assert text.startswith("%PDF-")
-        table = text[int(re.search(r"startxref\n(\d+)\n%%EOF\n$", text)[1]) :]
-        assert table.startswith("xref\n")
-        offsets = re.findall(r"(\d{10}) 00000 n \n", table)
-        self.objects = {
-            number: re.compile(rf"{number} 0 obj\n<<(.*)>>\nendobj").match(text, int(offset))[1]
-            for number, offset in enumerate(offsets, 1)
-        }
-        (self.catalog,) = self.linked(table, "Root")
-        self.pages = self.linked(self.linked(self.catalog, "Pages")[0], "Kids")
-
-    def linked(self, entries: str, key: str) -> list[str]:
-        links = re.search(rf"/{key}\[?((?: ?\d+ 0 R)*)", entries)
-        return [self.objects[int(no)] for no in re.findall(r"(\d+) 0 R", links[1] if links else "")]
-
-    def boxes(self) -> list[tuple[int, str, str]]:
-        found = []
-        for page_no, page in enumerate(self.pages, 1):
-            for widget in self.linked(page, "Annots"):
-                fields = self.linked(widget, "Parent")
-                while parents := self.linked(fields[0], "Parent"):
-                    fields = parents + fields
-                name = ".".join(self.value(field, "T") for field in fields)
-                found.append((page_no, name, self.value(fields[-1], "V")))
-        return found
-
-    @staticmethod
-    def value(entries: str, key: str) -> str:
-        text, name = re.search(rf"/{key}(?:<FEFF(\w*)>|(/\w+))", entries).groups()
-        return name or bytes.fromhex(text).decode("utf-16-be")
-
-
-def test_a_drawn_pdf_holds_its_values_and_hides_its_layers():
-    blank = DrawnPdf(BLANK, BOX_NAMES, Options(False, True, True))
-    name = "Zo\xeb (Li)\\ \N{WATER WAVE}"
-    document = Pdf(blank.fill({"Name": name, "Paid": "/Yes", "Elsewhere": "x"}))
-    assert document.boxes() == [
-        (1, "Name", name), (2, "Name.0", ""), (2, "Paid", "/Yes"), (2, "Name", name)
-    ]
-    assert "/NeedAppearances true" in document.catalog
-    assert [
-        Pdf.value(layer, "Name") for layer in document.linked(document.catalog, "OFF")
-    ] == ["French"]
-    assert [value for _, _, value in Pdf(blank.fill({})).boxes()] == ["", "", "/Off", ""]
-
-
-def test_every_pdf_file_shows_its_sheets_field_map(spark, awkward_dir, out):
-    key = ["form_id", "roster_id", "sheet_no"]
-    maps = sheet_field_maps(spark, awkward_dir).select(*key, "fields")
-    manifest = fill_pdf_files(spark, awkward_dir, out).join(maps, key, "full").collect()
-    assert {sheet.status for sheet in manifest} == {
-        "written", "missing_template", "corrupt_template"
-    }
-    written = [sheet for sheet in manifest if sheet.status == "written"]
-    assert sorted(sheet.path for sheet in written) == files_in(out / "documents")
-    for sheet in written:
-        document, fields = Pdf((out / "documents" / sheet.path).read_bytes()), dict(sheet.fields)
-        filled = [(name, value) for _, name, value in document.boxes() if name in fields]
-        assert (len(document.pages), len(filled)) == (sheet.n_pages, sheet.n_filled)
-        assert all(fields[name] == value for name, value in filled)
-
-
-def test_a_pdf_template_is_described_and_filled(tmp_path):
-    pypdf = pytest.importorskip("pypdf")
-    options = Options(False, True, True)
-    names = {0: "Name", 1: "City"}
-    blank = DrawnPdf(template(1, [box("Name"), box("City")])["content"], names, options).fill({})
-    description = json.loads(pdf_template.describe(blank))
-    assert {node["name"]: node["page"] for node in description["nodes"]} == {"Name": 1, "City": 1}
-    filled = tmp_path / "filled.pdf"
-    filled.write_bytes(pdf_template.PdfTemplate(blank, names, options).fill({"Name": "Ada"}))
-    assert pypdf.PdfReader(filled).get_fields()["Name"]["/V"] == "Ada"
+pypdf = pytest.importorskip("pypdf")
+
+# One page with one text box. It has no cross-reference table, which readers rebuild.
+BLANK = b"""%PDF-1.7
+1 0 obj <</Type/Catalog/Pages 2 0 R/AcroForm<</Fields[4 0 R]/DR<</Font<</Helv 5 0 R>>>>>>>> endobj
+2 0 obj <</Type/Pages/Kids[3 0 R]/Count 1>> endobj
+3 0 obj <</Type/Page/Parent 2 0 R/MediaBox[0 0 612 792]/Annots[4 0 R]>> endobj
+4 0 obj <</Type/Annot/Subtype/Widget/FT/Tx/T(Name)/Rect[10 700 99 714]/DA(/Helv 9 Tf 0 g)>> endobj
+5 0 obj <</Type/Font/Subtype/Type1/BaseFont/Helvetica>> endobj
+trailer <</Root 1 0 R/Size 6>>
+startxref
+1
+%%EOF
+"""
+
+
+def test_a_pdf_template_is_described_and_filled():
+    description = json.loads(pdf_template.describe(BLANK))
+    assert {node["name"]: node["page"] for node in description["nodes"]} == {"Name": 1}
+    blank = pdf_template.PdfTemplate(BLANK, {0: "Name"}, Options(False, True, True))
+    filled = pypdf.PdfReader(io.BytesIO(blank.fill({"Name": "Ada"})))
+    assert filled.get_fields()["Name"]["/V"] == "Ada"

@@ -4,11 +4,11 @@ import json
 
 import pytest
 
-from sheetmill.plans.filling.bulk import fill_pdf_files
+from sheetmill.plans.filling.bulk import render_documents
 from sheetmill.rendering.blank import Options
 from sheetmill.rendering.files import Folder
 from sheetmill.rendering.json_form import JsonForm
-from tests.support import add_rows, box, card_settings, files_in, lines, roster, rows_of, template
+from tests.support import add_rows, box, card_settings, lines, roster, rows_of, template
 
 
 def test_a_continuation_loses_its_front_page_but_no_name():
@@ -47,8 +47,8 @@ def test_an_interrupted_write_leaves_the_earlier_file_whole(tmp_path, monkeypatc
 
 
 def test_a_document_that_cannot_be_made_does_not_stop_the_others(spark, data_dir, out):
-    add_rows(data_dir, templates=[template(2, [box("Name 1", rect=None)])])
+    # Deliberately broken: it has pages, so it is readable, but its nodes are no list.
+    add_rows(data_dir, templates=[template(2, 5)])
     rows = {"rosters": [roster(1, "card", "lost")], "roster_rows": lines(1, {1: "Ada"})}
-    manifest = fill_pdf_files(spark, add_rows(data_dir, **card_settings(), **rows), out)
+    manifest = render_documents(spark, add_rows(data_dir, **card_settings(), **rows), out)
     assert rows_of(manifest, "form_id", "status") == [("card", "written"), ("lost", "failed")]
-    assert files_in(out / "documents") == ["card/1/card_1.pdf"]

@@ -90,7 +90,7 @@ def test_built_in_forms_equal_those_of_the_sample_tables(spark, sample_dir):
     built_in = sample.replace(**form_tables(spark))
     for view in (
         lambda tables: layout_entries(tables).drop("seq"),
-        lambda tables: tables.forms.drop("template_id"),
+        lambda tables: tables.forms.drop("template_id", "template_file"),
         lambda tables: tables.host_fields,
     ):
         expected = [row for row in rows_of(view(sample)) if row[0] in FIELDS_PER_SHEET]
