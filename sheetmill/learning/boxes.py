@@ -37,7 +37,7 @@ def learn_box_attributes(
     Stores the model, and its ``accuracy`` per label on the later templates.
     """
     tables = Tables(spark, data_dir)
-    items = labelled_boxes(tables.templates, tables.field_labels).select(
+    items = describe_boxes(tables.templates).join(tables.field_labels, BOX_KEY, "left").select(
         *BOX_KEY,
         "field_name",
         "clues",
@@ -58,11 +58,6 @@ def score_templates(
     )
 
 
-def labelled_boxes(templates: DataFrame, field_labels: DataFrame) -> DataFrame:
-    """Described boxes with their hand-given ``label``, null where there is none."""
-    return describe_boxes(templates).join(field_labels.select(*BOX_KEY, "label"), BOX_KEY, "left")
-
-
 def describe_boxes(templates: DataFrame) -> DataFrame:
     """One row per box, with its place and its ``clues``.
 

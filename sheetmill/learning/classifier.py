@@ -1,7 +1,8 @@
 """A classifier over lists of clues, shared by the learning jobs.
 
 It is naive Bayes: trained in one pass by counting, the same on any partitioning, and little
-disturbed by a few wrong labels. The model's size is bounded by its vocabulary, not by the data.
+disturbed by a few wrong labels. Clues are hashed into buckets, so every clue counts and the model's
+size is bounded all the same.
 """
 
 import uuid
@@ -9,7 +10,7 @@ from datetime import UTC, date, datetime, time
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from sheetmill.execution import run_together
 from sheetmill.sinks.tables import Output
 
 HELD_OUT_FROM = date(2025, 7, 1)
-VOCABULARY_SIZE = 1 << 16
+N_BUCKETS = 1 << 20
 SMOOTHING = 0.3
 
 
@@ -44,13 +45,19 @@ def size_class(size: Column, steps: int = 4) -> Column:
     return F.round(F.ln(size) * steps).cast("int")
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Learn ``label`` from ``clues``. Without any example there is no model."""
+def train(examples: DataFrame, n_buckets: int = N_BUCKETS) -> PipelineModel | None:
+    """Learn ``label`` from ``clues``. Without any example there is no model.
+
+    Clues that fall into the same one of ``n_buckets`` share their weights.
+    """
     examples = examples.select("clues", "label").where("label IS NOT NULL")
     if examples.isEmpty():
         return None
+    buckets = f"transform(clues, clue -> string(pmod(xxhash64(clue), {n_buckets})))"
     stages = [
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        SQLTransformer(statement=f"SELECT *, {buckets} AS buckets FROM __THIS__"),
+        # Only the buckets in use become features, as smoothing over empty ones would drown them.
+        CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=n_buckets),
         StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
         NaiveBayes(labelCol="label_no", smoothing=SMOOTHING),
     ]
@@ -64,7 +71,7 @@ def predict(model: PipelineModel | None, items: DataFrame) -> DataFrame:
         return items.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
     # Only the clues are in sight of the model, so that no label can reach a prediction.
     scored = model.transform(items.select(F.struct(*kept).alias("item"), "clues"))
-    labels = F.lit(model.stages[1].labels)
+    labels = F.lit(model.stages[-2].labels)
     return scored.select(
         "item.*",
         labels[F.col("prediction").cast("int")].alias("predicted"),

@@ -1,29 +1,18 @@
 """Drafting a layout from a blank template alone."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetmill.execution import materialize
-from sheetmill.learning.boxes import labelled_boxes
-from sheetmill.learning.classifier import predict, train
+from sheetmill.execution import broadcast_if_small, materialize, not_in
+from sheetmill.learning.boxes import BOX_KEY, describe_boxes
+from sheetmill.learning.classifier import HELD_OUT_FROM, clue, is_recent, predict, train
 from sheetmill.sinks.tables import Output
-from sheetmill.sources.tables import Tables
-
-# What a host box's caption or name says when it takes each setting. The first match counts.
-HOST_KEY_PATTERNS = {
-    "fees_attached": "fees",
-    "phone_joined": "joined",
-    "phone_dashed": "dashed",
-    "phone_no_ext": "no.ext",
-    "area": "area",
-    "phone": "phone|number",
-    "postal": "post|zip",
-    "street": "street|address",
-    "city": "city|town",
-    "prov": "prov",
-    "facility": "facility|venue",
-    "name": "name|organiser",
-}
+from sheetmill.sources.tables import Tables, table_path
+from sheetmill.sources.templates import box_names, decode_templates
+
+FORM_TABLES = ("form_stems", "field_overrides", "host_fields", "forms")
 DOUBTFUL_BELOW = 0.9
 
 _READING_ORDER = ("page_no", "y", "x", "node_no")
@@ -36,39 +25,87 @@ _OVERRIDES = """flatten(transform(slots, (affixes, place) -> filter(
         AND override.targets != array(affixes.prefix || stems[no].stem || affixes.suffix))))"""
 
 
-def draft_layouts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Draft a complete layout for every template with candidate boxes, for a person to approve.
+def draft_layouts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    held_out_from: date = HELD_OUT_FROM,
+) -> DataFrame:
+    """Draft a complete layout for every template that no form uses, for a person to approve.
 
-    Learns from all hand labels what each box is for, finds the slots from how the boxes repeat down
-    the pages, and explains their names as ``slots``, ``stems`` and ``overrides``. ``host_fields``
-    has a null key where the box does not say which setting it takes, and ``n_doubtful`` counts the
-    boxes to look at first. Replaces the table ``drafts``.
+    Learns what each box is for, and which setting a host box takes, from the hand labels of the
+    templates published before ``held_out_from``. Finds the slots from how the boxes repeat down the
+    pages, and explains their names by prefixes, stems, suffixes and overrides. Returns one row for
+    each name that a draft assigns, to a slot and attr or to a ``host_key``.
+
+    Replaces ``drafts``, in which ``n_doubtful`` counts the boxes to look at first; the four form
+    tables, for ``adopt_draft``; ``undrafted``, the other unmapped templates with a reason; and
+    ``recovery``, the share of the held-out labels that the drafts contain.
     """
     tables = Tables(spark, data_dir)
-    boxes = materialize(labelled_boxes(tables.templates, tables.field_labels))
-    output = Output(spark, output_dir)
-    output.publish(drafts=layouts_from_boxes(materialize(predict(train(boxes), boxes))))
-    return output.read("drafts")
+    labelled = materialize(
+        describe_boxes(tables.templates)
+        .join(tables.field_labels, BOX_KEY, "left")
+        .join(tables.host_labels, BOX_KEY, "left")
+        .withColumn("is_held_out", is_recent("published_at", held_out_from))
+    )
+    mapped = broadcast_if_small(tables.forms.select("template_id"))
+    unlabelled = labelled.drop("label", "slot", "host_key").join(mapped, "template_id", "left_anti")
+    drafts = materialize(layouts_from_boxes(_assign(unlabelled, labelled.where("NOT is_held_out"))))
+    fields = _assigned_fields(drafts)
+
+    unmapped = tables.templates.join(mapped, "template_id", "left_anti")
+    Output(spark, output_dir).publish(
+        drafts=drafts,
+        undrafted=_with_reason(decode_templates(not_in(unmapped, drafts, "template_id"))),
+        recovery=_recovery(labelled.where("is_held_out"), fields),
+        **as_form_tables(drafts),
+    )
+    return fields
+
+
+def adopt_draft(
+    spark: SparkSession, data_dir: str, *, drafts_dir: str, template_id: int
+) -> DataFrame:
+    """Add an approved draft from the output of ``draft_layouts`` to the forms, and return its form.
+
+    It can then be filled as ``draft_<template id>``. Adopting it again changes nothing.
+    """
+    drafts, is_chosen = Output(spark, drafts_dir), F.col("form_id") == f"draft_{template_id}"
+    form = drafts.read("forms").where(is_chosen)
+    if form.isEmpty():
+        raise ValueError(f"template {template_id} has no draft")
+    for name in FORM_TABLES:
+        if Tables(spark, data_dir).read(name).where(is_chosen).isEmpty():
+            rows = drafts.read(name).where(is_chosen).repartition(1)
+            rows.write.parquet(table_path(data_dir, name), "append")
+    return form
 
 
 def layouts_from_boxes(boxes: DataFrame) -> DataFrame:
-    """A draft per template, from described boxes with ``predicted`` and ``confidence``."""
-    entries = boxes.withColumnRenamed("predicted", "attr").where("attr NOT IN ('host', 'other')")
-    explained = _with_stems(_with_affixes(_with_slots(entries.repartition("template_id"))))
+    """A draft per template, from described boxes with ``predicted``, ``confidence`` and ``host_key``.
+
+    Of boxes that share a name, the first in reading order decides what the name is for.
+    """
+    namesakes = Window.partitionBy("template_id", "field_name").orderBy(*_READING_ORDER)
+    assigned = boxes.where("predicted NOT IN ('host', 'other') OR host_key IS NOT NULL")
+    ranked = assigned.repartition("template_id").withColumn("turn", F.row_number().over(namesakes))
+    boxes = ranked.where("turn = 1")
+    entries = boxes.withColumnRenamed("predicted", "attr").where("attr != 'host'")
+    explained = _with_stems(_with_affixes(_with_slots(entries)))
     layouts = explained.groupBy("template_id").agg(
         F.max("slot").alias("capacity"),
         _sorted_set("slot", "prefix", "suffix").alias("affixes"),
         _sorted_set("first_place", "attr", "stem", "first_slot").alias("attrs"),
         _sorted_set("slot", "attr", "field_name").alias("entries"),
     )
-    host_field = F.when(
-        F.col("predicted") == "host", F.struct("field_name", _host_key().alias("host_key"))
-    )
+    host_field = F.when(F.col("predicted") == "host", F.struct("field_name", "host_key"))
     rest = boxes.groupBy("template_id").agg(
         F.sort_array(F.collect_set(host_field)).alias("host_fields"),
         F.count_if(F.col("confidence") < DOUBTFUL_BELOW).alias("n_doubtful"),
     )
-    shaped = layouts.join(rest, "template_id").selectExpr(
+    blanks = {name: F.coalesce(name, F.array()) for name in ("affixes", "attrs", "entries")}
+    shaped = rest.join(layouts, "template_id", "left").withColumns(blanks).selectExpr(
         "*",
         "transform(affixes, a -> named_struct('prefix', a.prefix, 'suffix', a.suffix)) AS slots",
         """transform(attrs, (a, no) -> named_struct(
@@ -76,9 +113,10 @@ def layouts_from_boxes(boxes: DataFrame) -> DataFrame:
     )
     return shaped.selectExpr(
         "template_id",
-        "capacity",
+        "coalesce(capacity, 0) AS capacity",
         "slots",
         "stems",
+        "entries",
         f"{_OVERRIDES} AS overrides",
         "host_fields",
         "n_doubtful",
@@ -86,13 +124,13 @@ def layouts_from_boxes(boxes: DataFrame) -> DataFrame:
 
 
 def as_form_tables(drafts: DataFrame) -> dict[str, DataFrame]:
-    """Approved drafts as rows for the four form tables, with ids ``draft_<template id>``."""
+    """Drafts as rows for the four form tables, with ids ``draft_<template id>``."""
     named = drafts.withColumn("form_id", F.format_string("draft_%d", "template_id"))
     forms = named.selectExpr(
         "form_id",
         "template_id",
-        "capacity AS first_capacity",
-        "capacity AS next_capacity",
+        "greatest(capacity, 1) AS first_capacity",
+        "greatest(capacity, 1) AS next_capacity",
         "1 AS next_first_slot",
         "'Sheet_{n}.pdf' AS file_pattern",
         "string(NULL) AS total_field",
@@ -101,17 +139,63 @@ def as_form_tables(drafts: DataFrame) -> dict[str, DataFrame]:
         "true AS keep_layers",
         "slots",
     )
-    hosts = named.select("form_id", F.inline("host_fields")).where("host_key IS NOT NULL")
     return {
         "forms": forms,
         "form_stems": named.select("form_id", F.inline("stems")),
         "field_overrides": named.select("form_id", F.inline("overrides")),
-        "host_fields": hosts.groupBy("form_id", "field_name").agg(
-            F.min("host_key").alias("host_key")
-        ),
+        "host_fields": named.select("form_id", F.inline("host_fields")),
     }
 
 
+def _assign(boxes: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add each box's ``predicted`` label and ``confidence``, and a host box's ``host_key``."""
+    # Host boxes stand alone, so even a meaningless name such as Text19 tells which one it is.
+    host_clues = F.concat("clues", clue("full_name", "field_name"))
+    purposes = materialize(predict(train(examples), boxes.withColumn("host_clues", host_clues)))
+    keys = predict(
+        train(examples.select(host_clues.alias("clues"), F.col("host_key").alias("label"))),
+        purposes.where("predicted = 'host'").selectExpr(*BOX_KEY, "host_clues AS clues"),
+    )
+    return purposes.join(keys.selectExpr(*BOX_KEY, "predicted AS host_key"), BOX_KEY, "left")
+
+
+def _assigned_fields(drafts: DataFrame) -> DataFrame:
+    entries = drafts.selectExpr("*", "inline(entries)").selectExpr(
+        "template_id",
+        "field_name",
+        "capacity",
+        "slot",
+        "attr",
+        "slots[slot - 1].prefix AS prefix",
+        "stems[int(array_position(stems.attr, attr)) - 1].stem AS stem",
+        "slots[slot - 1].suffix AS suffix",
+        "prefix || stem || suffix != field_name AS is_override",
+    )
+    hosts = drafts.select("template_id", "capacity", F.inline("host_fields"))
+    return entries.unionByName(hosts, allowMissingColumns=True)
+
+
+def _with_reason(undrafted: DataFrame) -> DataFrame:
+    reason = F.when(~F.col("is_readable"), "corrupt").when(F.size(box_names()) == 0, "no_fields")
+    return undrafted.select("template_id", reason.otherwise("nothing_recognised").alias("reason"))
+
+
+def _recovery(labelled: DataFrame, fields: DataFrame) -> DataFrame:
+    """For entries and for host fields, how many were labelled, and the share that was drafted so."""
+    entries = labelled.where("slot IS NOT NULL AND label NOT IN ('host', 'other')")
+    kinds = {
+        "entries": entries.selectExpr("template_id", "field_name", "slot", "label AS attr"),
+        "host_fields": labelled.select("template_id", "field_name", "host_key").dropna(),
+    }
+    shares = (
+        labels.distinct()
+        .join(fields, labels.columns, "left")
+        .selectExpr(f"'{kind}' AS kind", "count(*) AS n_labelled", "count(capacity) AS n_recovered")
+        for kind, labels in kinds.items()
+    )
+    return DataFrame.union(*shares).withColumn("share", F.try_divide("n_recovered", "n_labelled"))
+
+
 def _with_slots(entries: DataFrame) -> DataFrame:
     """A slot starts on every line of boxes that repeats most attrs of the template's first line."""
     line = Window.partitionBy("template_id", "page_no", "y")
@@ -178,14 +262,5 @@ def _with_stems(entries: DataFrame) -> DataFrame:
     )
 
 
-def _host_key() -> Column:
-    matches = (
-        F.when(F.col(evidence).rlike(f"(?i){pattern}"), key)
-        for evidence in ("tip", "field_name")
-        for key, pattern in HOST_KEY_PATTERNS.items()
-    )
-    return F.coalesce(*matches)
-
-
 def _sorted_set(*columns: str) -> Column:
     return F.sort_array(F.collect_set(F.struct(*columns)))

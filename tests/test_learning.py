@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetmill.learning.boxes import learn_box_attributes, score_templates
-from sheetmill.learning.drafts import as_form_tables, draft_layouts, layouts_from_boxes
+from sheetmill.learning.drafts import FORM_TABLES, adopt_draft, draft_layouts, layouts_from_boxes
 from sheetmill.learning.routing import learn_roster_form, route_rosters
 from sheetmill.operators.layouts import layout_entries
 from sheetmill.plans.rosters.people import approx_distinct_people
@@ -49,6 +49,7 @@ def test_box_labels_are_learnt_without_the_held_out_ones(spark, sample_dir, data
 
 def test_without_labels_nothing_is_predicted(spark, data_dir):
     stray = {"template_id": 1, "node_no": 99, "label": "name"}
+    add_rows(data_dir, forms=[], host_labels=[])
     data = add_rows(data_dir, templates=[template(1, [box("a")])], field_labels=[stray])
     found = rows_of(
         learn_box_attributes(spark, data), "is_held_out", "predicted", "confidence"
@@ -57,11 +58,18 @@ def test_without_labels_nothing_is_predicted(spark, data_dir):
     assert draft_layouts(spark, data).isEmpty()
 
 
-def test_tangled_templates_are_labelled_and_drafted(spark, awkward_dir):
+def test_tangled_templates_are_labelled_and_drafted(spark, awkward_dir, out):
     predicted = set(rows_of(learn_box_attributes(spark, awkward_dir), "predicted"))
     assert predicted <= {("name",), ("street",), ("other",)}
-    drafts = draft_layouts(spark, awkward_dir).collect()
+    names = rows_of(draft_layouts(spark, awkward_dir, out), "template_id", "field_name")
+    drafts = read_table(spark, out / "drafts").collect()
     assert drafts and all(draft.capacity == len(draft.slots) for draft in drafts)
+    assert len(names) == len(set(names))
+
+    undrafted = dict(rows_of(read_table(spark, out / "undrafted")))
+    unmapped = {no for (no,) in rows_of(Tables(spark, awkward_dir).templates, "template_id") if no > 4}
+    assert sorted([*undrafted, *(draft.template_id for draft in drafts)]) == sorted(unmapped)
+    assert undrafted[5] == "corrupt"
 
 
 def test_forms_are_learnt_without_the_held_out_ones(spark, sample_dir, data_dir, out):
@@ -106,9 +114,9 @@ def test_a_draft_explains_regular_names_and_overrides_the_rest(spark):
         for slot, of_slot in enumerate(names)
         for no, name in enumerate(of_slot)
     ]
-    rows.append((1, 99, "Text9", "Organiser town", 1, 0, 700, "host", 0.5))
-    schema = """template_id long, node_no int, field_name string, tip string, page_no int, x long,
-        y long, predicted string, confidence double"""
+    rows.append((1, 99, "Text9", "city", 1, 0, 700, "host", 0.5))
+    schema = """template_id long, node_no int, field_name string, host_key string, page_no int,
+        x long, y long, predicted string, confidence double"""
     draft = layouts_from_boxes(spark.createDataFrame(rows, schema)).first()
     assert draft.slots == [("", "1"), ("", "2"), ("", "3")]
     assert [stem.stem for stem in draft.stems] == ["Name ", "Day ", "Rue ", "City ", "Tel "]
@@ -116,9 +124,11 @@ def test_a_draft_explains_regular_names_and_overrides_the_rest(spark):
     assert (draft.host_fields, draft.n_doubtful) == ([("Text9", "city")], 1)
 
 
-def test_drafts_recover_hand_made_layouts_and_labelled_slots(spark, sample_dir):
+def test_drafts_recover_hand_made_layouts_and_labelled_slots(spark, sample_dir, data_dir, out):
+    given = {name: sample_rows(sample_dir, name) for name in ("templates", "field_labels", "host_labels")}
+    fields = draft_layouts(spark, add_rows(data_dir, **given, **dict.fromkeys(FORM_TABLES, [])), out)
     tables = Tables(spark, sample_dir)
-    drafted = tables.replace(**as_form_tables(draft_layouts(spark, sample_dir)))
+    drafted = tables.replace(**{name: read_table(spark, out / name) for name in FORM_TABLES})
 
     def entries(settings) -> set:
         with_template = layout_entries(settings).join(settings.forms, "form_id")
@@ -136,6 +146,14 @@ def test_drafts_recover_hand_made_layouts_and_labelled_slots(spark, sample_dir):
     found = entries(drafted)
     for expected in (by_hand, {tuple(row.values()) for row in labelled.to_pylist()}):
         assert len(expected & found) >= 0.9 * len(expected)
+    assert found == set(rows_of(fields.dropna(subset="slot"), "template_id", "slot", "attr", "field_name"))
+    assert read_table(spark, out / "recovery").where("share >= 0.7").count() == 2
+
+    chosen = min(found)[0]
+    for _ in range(2):
+        adopt_draft(spark, data_dir, drafts_dir=out, template_id=chosen)
+    assert entries(Tables(spark, data_dir)) == {entry for entry in found if entry[0] == chosen}
+    assert Tables(spark, data_dir).forms.count() == 1
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
