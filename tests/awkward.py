@@ -7,7 +7,7 @@ from pathlib import Path
 
 from sheetmill.operators.numbering import BLOCK_LINES
 from sheetmill.sources.uploads import HEADER_NAMES
-from tests.support import add_rows, at, box, form, log_entry, roster, stems, template
+from tests.support import add_rows, at, box, form, log_entry, roster, stems, template, upload
 
 _MISSING = [None, "", " ", "N/A", "N/A ", "none", "\N{NO-BREAK SPACE}\t"]
 CELLS = {
@@ -45,7 +45,11 @@ FORM_IDS = (
 def write(folder: Path) -> str:
     dice = random.Random(7)
     return add_rows(
-        folder, **_settings(), **_rosters(dice), roster_files=_uploads(dice), **_templates(dice)
+        folder,
+        **_settings(),
+        **_rosters(dice),
+        roster_files=[*_uploads(dice), *_misread_uploads()],
+        **_templates(dice),
     )
 
 
@@ -231,6 +235,17 @@ def _uploads(dice: random.Random) -> list[dict]:
     ]
 
 
+def _misread_uploads() -> list[dict]:
+    content = b"""State/Provicne, City,postal code,PostalCode,DateOfBirth
+QC,Ajax,unused,A1A 1A1,29/2/00
+,N/A,,,29/2/01
+ON,,,,31/12/1999 23:59
+,,,,1/1/2000 0:00
+,Example,,,1/1/30"""
+    forms = ("leadership", "national_lifeguard")
+    return [upload(900 + no, name, "", form_id=name, content=content) for no, name in enumerate(forms)]
+
+
 def _templates(dice: random.Random) -> dict:
     main = [
         {"name": "Group", "parent": None},
