@@ -12,8 +12,8 @@ signature is spread over the cluster and pairs are never listed. The costly case
 that come close to each other without linking: each has to visit every tile of the crowd.
 """
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -29,6 +29,7 @@ from sheetmill.llm.shingles import count_shared, shingle_set
 from sheetmill.operators.components import connected_components
 
 TILE_SHINGLES = 1 << 18
+_LINKS_PER_BATCH = 1 << 16
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -39,6 +40,39 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     nothing. Rows with one id are one document, whose text is the one with the most shingles. Rows
     without an id are left out, and an empty table gives an empty result.
     """
+    counts, members, sets = _prepare(docs, width, percent)
+    stars = connected_components(_link_to_typical(sets, percent))
+    bridges = connected_components(_link_components(_merge(sets, stars), percent))
+    return counts.join(_merge(_merge(members, stars), bridges), "doc_id", "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"
+    )
+
+
+def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
+    """The whole join behind ``near_copy_groups``: the links between distinct sets, and who has which.
+
+    A set goes by the least id among its documents. Gives the links, as ``high`` and ``low`` set with
+    their ``similarity``, and each document's ``doc_id`` and ``set_id``. A group of n different near
+    copies can have n^2 / 2 links, so ask for the groups where they are enough.
+    """
+    counts, members, sets = _prepare(docs, width, percent)
+    offers = _offers(sets)
+    homes = offers.groupBy("signature", "tile").agg(F.min("node").alias("least"))
+    visits = join_skewed(offers.select("signature", "node"), homes, ["signature"])
+    membership = counts.join(members, "doc_id", "left").selectExpr(
+        "doc_id", "coalesce(component, doc_id) AS set_id"
+    )
+    return _compare(sets, visits.where("least < node"), percent, Tile.pairs), membership
+
+
+def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """The rows with the least id of each group, and those without an id, all unchanged."""
+    groups = near_copy_groups(docs, width, percent)
+    return without_ids(docs, materialize(groups.where("doc_id != component_id").select("doc_id")))
+
+
+def _prepare(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents' counts; of those that may link, their ``component`` so far, and its set."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent between 1 and 100")
     counts = materialize(count_shared(docs, width))
@@ -47,26 +81,14 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     nodes = materialize(
         sets.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("set").alias("set"))
     )
-
+    members = sets.select("doc_id", "digest").join(
+        nodes.selectExpr("digest", "node AS component"), "digest"
+    )
     signed = materialize(_sign(nodes, percent))
     n_shingles = signed.agg(F.sum("size")).first()[0] or 0
     n_tiles = max(n_shingles // TILE_SHINGLES, docs.sparkSession.sparkContext.defaultParallelism)
     tiled = signed.selectExpr("*", "node AS component", f"pmod(xxhash64(node), {n_tiles}) AS tile")
-    stars = connected_components(_link_to_typical(tiled, percent))
-    bridges = connected_components(_link_components(_merge(tiled, stars), percent))
-
-    members = sets.select("doc_id", "digest").join(
-        nodes.selectExpr("digest", "node AS component"), "digest"
-    )
-    return counts.join(_merge(_merge(members, stars), bridges), "doc_id", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"
-    )
-
-
-def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """The rows with the least id of each group, and those without an id, all unchanged."""
-    groups = near_copy_groups(docs, width, percent)
-    return without_ids(docs, materialize(groups.where("doc_id != component_id").select("doc_id")))
+    return counts, members, tiled
 
 
 def _shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -119,7 +141,7 @@ def _link_to_typical(sets: DataFrame, percent: int) -> DataFrame:
         .where("n_sets > 1")
     )
     visits = join_skewed(offers.select("signature", "tile"), typical, ["signature"])
-    return _compare(sets, visits, percent)
+    return _compare(sets, visits, percent, Tile.link)
 
 
 def _link_components(sets: DataFrame, percent: int) -> DataFrame:
@@ -135,15 +157,16 @@ def _link_components(sets: DataFrame, percent: int) -> DataFrame:
     outsiders = offers.where("component != largest").select("signature", "node")
     visits = join_skewed(outsiders, offers.select("signature", "tile").distinct(), ["signature"])
     involved = offers.select("node").distinct()
-    return _compare(materialize(screen(sets, involved, "node").join(involved, "node")), visits, percent)
+    concerned = materialize(screen(sets, involved, "node").join(involved, "node"))
+    return _compare(concerned, visits, percent, Tile.link)
 
 
 def _offers(sets: DataFrame) -> DataFrame:
     return sets.selectExpr("node", "component", "tile", "oddity", "explode(signatures) AS signature")
 
 
-def _compare(sets: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
-    """Links between components, from comparing each visit's ``node`` with the sets of its ``tile``."""
+def _compare(sets: DataFrame, visits: DataFrame, percent: int, meet: Callable) -> DataFrame:
+    """The links that come of letting each visit's ``node`` ``meet`` the sets of its ``tile``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, is_visitor), rows in groupby(_signed_sets(batches), itemgetter(0)):
@@ -151,9 +174,11 @@ def _compare(sets: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
             if not is_visitor:
                 tile = Tile(list(arrivals), percent)
                 continue
-            links = ((one.component, other) for one in arrivals for other in tile.link(one))
-            ends = np.fromiter(links, (np.int64, 2))
-            yield pa.record_batch({"high": ends.max(axis=1), "low": ends.min(axis=1)})
+            links = ((one.component, *found) for one in arrivals for found in meet(tile, one))
+            while some := list(islice(links, _LINKS_PER_BATCH)):
+                *ends, similarities = map(np.array, zip(*some))
+                columns = [np.maximum(*ends), np.minimum(*ends), similarities]
+                yield pa.record_batch(columns, ["high", "low", "similarity"])
 
     visitors = visits.select("node", "tile").distinct().join(sets.drop("tile"), "node")
     return (
@@ -162,7 +187,7 @@ def _compare(sets: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
         .select("tile", "is_visitor", *SignedSet._fields)
         .repartition("tile")
         .sortWithinPartitions("tile", "is_visitor")
-        .mapInArrow(link, "high bigint, low bigint")
+        .mapInArrow(link, "high bigint, low bigint, similarity double")
     )
 
 

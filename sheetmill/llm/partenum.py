@@ -14,14 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sheetmill.llm.arrays import distinct, find, offsets_of, ranges, scramble
+from sheetmill.llm.arrays import find, offsets_of, ranges, scramble
 
 PARTS = 3
 
 
-def is_similar(overlap, size, other_size, percent: int):
-    """Whether sets of these sizes, given as numbers, arrays or columns, reach the similarity."""
-    return 100 * overlap >= percent * (size + other_size - overlap)
+def is_similar(overlaps: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of several sets reach the similarity with one of ``size``, in exact arithmetic."""
+    return 100 * overlaps >= percent * (size + sizes - overlaps)
 
 
 def signatures(shared: np.ndarray, frequencies: np.ndarray, size: int, percent: int) -> np.ndarray:
@@ -93,24 +93,33 @@ class Tile:
         order = np.argsort(hashes)
         self._signatures, self._owners = hashes[order], owners[order]
 
-    def link(self, visitor: SignedSet) -> list[int]:
-        """The components that the visitor is similar to a set of, and not yet joined with.
+    def pairs(self, visitor: SignedSet) -> list[tuple[int, float]]:
+        """The component and the similarity of every similar set in a lower component."""
+        similar, similarities = self._similar(visitor, self._components < visitor.component)
+        return list(zip(self._components[similar], similarities))
+
+    def link(self, visitor: SignedSet) -> list[tuple[int, float]]:
+        """Like ``pairs``, but just one for each component that the visitor is not yet joined with.
 
         They count as one from then on, so a tile gives no more links than it sees sets.
         """
         member = self._member_of.get(visitor.component)
         own = visitor.component if member is None else self._components[member]
-        others = self._candidates(visitor)
-        others = others[self._components[others] != own]
-        if not len(others):
-            return []
-        overlaps = self._overlaps(visitor, others)
-        similar = others[is_similar(overlaps, visitor.size, self._sizes[others], self._percent)]
-        linked = distinct(self._components[similar])
+        similar, similarities = self._similar(visitor, self._components != own)
+        linked, firsts = np.unique(self._components[similar], return_index=True)
         if len(linked):
             self._components[find(linked, self._components) >= 0] = own
             self._member_of[visitor.component] = similar[0]
-        return linked.tolist()
+        return list(zip(linked, similarities[firsts]))
+
+    def _similar(self, visitor: SignedSet, is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        others = self._candidates(visitor)
+        others = others[is_wanted[others]]
+        if not len(others):
+            return others, np.empty(0)
+        overlaps, sizes = self._overlaps(visitor, others), self._sizes[others]
+        reaches = is_similar(overlaps, visitor.size, sizes, self._percent)
+        return others[reaches], (overlaps / (visitor.size + sizes - overlaps))[reaches]
 
     def _candidates(self, visitor: SignedSet) -> np.ndarray:
         """The sets that share a signature with the visitor, and enough elements with any set."""

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from sheetmill.llm import jaccard_join, shingles
-from sheetmill.llm.jaccard_join import near_copy_groups
+from sheetmill.llm.jaccard_join import near_copy_groups, similar_pairs
 from sheetmill.llm.partenum import SignedSet, Tile, signatures
 from tests.llm.support import corpus, in_order, prose, words
 from tests.support import rows_of
@@ -129,6 +129,21 @@ def test_groups_equal_those_from_all_pairs(spark, rows, monkeypatch, width, perc
     assert found == grouped_plainly(rows, width, percent)
 
 
+def test_the_pairs_are_all_links_between_distinct_sets(spark, rows, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 4000)
+    sets = {doc_id: frozenset(shingle_set(text, 5)) for doc_id, text in rows[:-4]}
+    least = {members: doc_id for doc_id, members in sorted(sets.items(), reverse=True) if members}
+    expected = [
+        (high, low, similarity)
+        for low, high in combinations(sorted(least.values()), 2)
+        if (overlap := len(sets[low] & sets[high]))
+        and (similarity := overlap / len(sets[low] | sets[high])) >= 0.75
+    ]
+    links, membership = similar_pairs(corpus(spark, rows[:-4]))
+    assert rows_of(links) == in_order(expected)
+    assert rows_of(membership) == in_order((no, least.get(sets[no], no)) for no in sets)
+
+
 def test_a_similarity_beyond_its_range_is_refused(spark):
     with pytest.raises(ValueError, match="percent"):
         near_copy_groups(corpus(spark, []), percent=0)
