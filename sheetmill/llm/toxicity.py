@@ -42,14 +42,14 @@ def train_toxicity(
     max_bytes: int = 256 << 20,
     smoothing: float = 30.0,
     min_ratio: float = 0.6,
-    regularization: float = 1e-2,
+    penalty: float = 8.0,
 ) -> ToxicityModel:
     """Fit a model to a sample of the documents that ``labels`` (``doc_id``, ``label``) covers.
 
     ``max_rows`` and ``max_bytes`` bound the sample. ``smoothing`` is the number of imagined texts
     that hold every n-gram, and n-grams whose ratio is closer to 0 than ``min_ratio`` get no weight.
-    Both classes weigh the same. Without examples of both there is nothing to learn, and every text
-    scores 0.5.
+    ``penalty`` holds the others back, less so with more examples. Both classes weigh the same.
+    Without examples of both there is nothing to learn, and every text scores 0.5.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     sample = training_sample(docs, labels, max_rows, max_bytes).repartition(cores)
@@ -59,10 +59,10 @@ def train_toxicity(
         if not is_telling.any():
             return ToxicityModel(features[:0], ratios[:0], 0.0)
         features, ratios = features[is_telling], ratios[is_telling]
-        toxic_share = examples.agg(F.avg("label")).first()[0]
+        n_examples, toxic_share = examples.agg(F.count("*"), F.avg("label")).first()
         vectors = _scaled_vectors(examples, features, ratios)
         fitted = LogisticRegression(
-            maxIter=30, regParam=regularization, standardization=False, weightCol="weight"
+            maxIter=30, regParam=penalty / n_examples, standardization=False, weightCol="weight"
         ).fit(vectors.withColumn("weight", F.abs(F.col("label") - toxic_share)))
     return ToxicityModel(features, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
