@@ -21,7 +21,7 @@ def install_settings(spark: SparkSession, data_dir: str, *, hosts_csv: str) -> D
     )
     for name, table in {**form_tables(spark), "host_settings": hosts}.items():
         table.coalesce(1).write.parquet(table_path(data_dir, name))
-    return Tables(spark, data_dir).forms.select("form_id", "template_id", "file_pattern")
+    return Tables(spark, data_dir).forms.select("form_id", "template_id", "template_file")
 
 
 def expand_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
