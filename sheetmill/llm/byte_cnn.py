@@ -5,7 +5,7 @@ filter slides over a chunk and keeps its strongest response. A hidden layer judg
 these, and the mean and the maximum over all chunks are combined into one probability.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -87,8 +87,8 @@ class ByteCnn(NamedTuple):
             d_logits.sum(keepdims=True),
         )
 
-    def _convolve(self, chunks: np.ndarray):
-        """Responses by position, chunk and filter, for as many chunks at a time as fit the cache."""
+    def _convolve(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
+        """Responses by position, chunk and filter, in steps that fit the processor's cache."""
         n_positions = CHUNK - WIDTH + 1
         for start in range(0, len(chunks), CHUNKS_PER_STEP):
             columns = chunks[start : start + CHUNKS_PER_STEP].T.astype(np.intp, order="C")
@@ -118,7 +118,7 @@ def fit(
     labels = np.repeat([0, 1], half)
     moments = [np.zeros((2, *layer.shape)) for layer in network]
     for step in range(1, n_steps + 1):
-        batch = [texts[no] for texts in (zeros, ones) for no in random.integers(0, len(texts), half)]
+        batch = [texts[no] for texts in (zeros, ones) for no in random.choice(len(texts), half)]
         rate = 0.02 * min(1, 2 * (1 - step / (n_steps + 1)))
         for layer, slope, (mean, square) in zip(network, network.gradient(batch, labels), moments):
             mean += 0.1 * (slope - mean)

@@ -48,7 +48,7 @@ def find_items(
 
 
 def mark_contaminated(docs: DataFrame, items: DataFrame, error_percent: int = 10) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, the ``item_ids`` and their ``least_distance``."""
+    """For every row: ``doc_id``, ``contaminated``, ``item_ids`` and ``least_distance``."""
     found = (
         find_items(docs, items, error_percent)
         .groupBy(F.struct("doc_id", "text_hash").alias("row"))

@@ -58,7 +58,10 @@ def list_archives(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
 def build_trees(
     archives: DataFrame, range_bytes: int = 64 << 10, fanout: int = 16, split_bytes: int = 64 << 20
 ) -> Trees:
-    """Hash the files that ``list_archives`` gives. Repeated rows count once; rows with nulls not."""
+    """Hash the files that ``list_archives`` gives.
+
+    Repeated rows count once, rows with a null are passed over, and no rows give empty trees.
+    """
     if fanout < 2 or min(range_bytes, split_bytes) < 1:
         raise ValueError("fanout must be at least 2, and the sizes positive")
     files = archives.select("replica", "folder", "archive", "n_bytes").dropna().distinct()
@@ -106,7 +109,8 @@ def locate_corruption(trees: Trees, replicas: Sequence[str]) -> DataFrame:
     names = F.lit(list(replicas))
 
     versions = held.groupBy(*record, "offset", "length", "digest", "target_uri").agg(
-        (-F.count("*")).alias("lack"), F.min(F.array_position(names, F.col("replica"))).alias("first")
+        (-F.count("*")).alias("lack"),
+        F.min(F.array_position(names, F.col("replica"))).alias("first"),
     )
     best = F.min(F.struct("lack", "first", "offset", "length", "digest", "target_uri"))
     right = versions.groupBy(*record).agg(best.alias("best")).select(*record, "best.*")

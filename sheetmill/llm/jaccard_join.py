@@ -48,12 +48,14 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     )
 
 
-def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> tuple[DataFrame, DataFrame]:
-    """The whole join behind ``near_copy_groups``: the links between distinct sets, and who has which.
-
-    A set goes by the least id among its documents. Gives the links, as ``high`` and ``low`` set with
-    their ``similarity``, and each document's ``doc_id`` and ``set_id``. A group of n different near
-    copies can have n^2 / 2 links, so ask for the groups where they are enough.
+def similar_pairs(
+    docs: DataFrame, width: int = 5, percent: int = 75
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join behind ``near_copy_groups``: all links between distinct sets.
+
+    A set goes by the least id among its documents. Gives the links, as ``high`` and ``low`` set
+    with their ``similarity``, and each document's ``doc_id`` and ``set_id``. A group of n different
+    near copies can have n^2 / 2 links, so ask for the groups where they are enough.
     """
     counts, members, sets = _prepare(docs, width, percent)
     offers = _offers(sets)
@@ -162,7 +164,8 @@ def _link_components(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _offers(sets: DataFrame) -> DataFrame:
-    return sets.selectExpr("node", "component", "tile", "oddity", "explode(signatures) AS signature")
+    signature = F.explode("signatures").alias("signature")
+    return sets.select("node", "component", "tile", "oddity", signature)
 
 
 def _compare(sets: DataFrame, visits: DataFrame, percent: int, meet: Callable) -> DataFrame:

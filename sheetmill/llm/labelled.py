@@ -16,9 +16,9 @@ def in_fold(n_folds: int, fold: int) -> Column:
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """``text`` and ``label`` of at most ``max_rows`` examples, with at most ``max_bytes`` of text.
 
-    Each class gets up to half of the rows, drawn by a hash of ``doc_id``, and texts are taken whole.
-    Labels other than 0 and 1, and rows without an id, are not used. An id counts once, with its
-    highest label and greatest text, and so do copies of one text.
+    Each class gets up to half of the rows, drawn by a hash of ``doc_id``, and texts are taken
+    whole. Labels other than 0 and 1, and rows without an id, are not used. An id counts once, with
+    its highest label and greatest text, and so do copies of one text.
     """
     known = (
         labels.where("label IN (0, 1)")

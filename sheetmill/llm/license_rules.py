@@ -13,7 +13,7 @@ CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "propriet
 
 
 class Rule(NamedTuple):
-    """``sentences`` are identifiers that must follow each other. A question mark makes one optional."""
+    """``sentences`` are identifiers that follow each other. A question mark makes one optional."""
 
     license: str
     category: str
@@ -82,7 +82,7 @@ def _version(number: str) -> str:
 
 
 def _named_licenses() -> list[tuple[str, str, str]]:
-    """Each licence, its category and a pattern of its name. A longer name comes before its prefix."""
+    """Each licence, its category and a pattern of its name. Longer names come first."""
     named = [
         ("MIT-0", "permissive", "mit (?:0|no attribution)"),
         ("MIT", "permissive", "mit"),
@@ -97,12 +97,14 @@ def _named_licenses() -> list[tuple[str, str, str]]:
         ("CC0-1.0", "public_domain", "(?:creative commons )?cc0"),
         ("Unlicense", "public_domain", "unlicense"),
     ]
+    publisher = "(?: as published by the free software foundation)?"
     later = r"(?: of the license)?(?:\+| or(?: at your option)?(?: any)? later)"
     for short, (full, *versions) in _GNU_NAMES.items():
-        name = f"(?:gnu )?(?:{full}|{short.lower()})(?: as published by the free software foundation)?"
+        name = f"(?:gnu )?(?:{full}|{short.lower()}){publisher}"
         for number in versions:
-            named.append((f"{short}-{number}-or-later", "copyleft", name + _version(number) + later))
-            named.append((f"{short}-{number}-only", "copyleft", name + _version(number)))
+            versioned = name + _version(number)
+            named.append((f"{short}-{number}-or-later", "copyleft", versioned + later))
+            named.append((f"{short}-{number}-only", "copyleft", versioned))
         named.append((short, "copyleft", name))
     for kind, category in _COMMONS_KINDS.items():
         name = " ".join(["(?:cc|creative commons)", *map(_COMMONS_TERMS.get, kind.split("-"))])

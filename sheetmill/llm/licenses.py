@@ -1,10 +1,10 @@
 """Recognising licences by their sentences.
 
-This follows German et al., "A Sentence-Matching Method for Automatic License Identification of Source
-Code Files" (2010). A text is cut into sentences. Those that speak of rights are normalised and mapped
-to the identifiers of known sentences, and the sequence of identifiers is matched against ordered
-rules. A licence with a clause added or moved thus matches no rule, and is reported as unknown rather
-than as its look-alike. All of it is column expressions, with no shuffle.
+This follows German et al., "A Sentence-Matching Method for Automatic License Identification of
+Source Code Files" (2010). A text is cut into sentences. Those that speak of rights are normalised
+and mapped to the identifiers of known sentences, and the sequence of identifiers is matched against
+ordered rules. A licence with a clause added or moved thus matches no rule, and is reported as
+unknown rather than as its look-alike. All of it is column expressions, with no shuffle.
 """
 
 import operator

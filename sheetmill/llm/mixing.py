@@ -84,7 +84,8 @@ def mix_sources(
     probability = F.coalesce(fitted["probability"], F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
     rows = docs.drop("probability", "kept")
-    return rows.join(broadcast_if_small(fitted), _cell_of(targets) == fitted["cell"], "left").select(
+    placed = rows.join(broadcast_if_small(fitted), _cell_of(targets) == fitted["cell"], "left")
+    return placed.select(
         rows["*"], probability.alias("probability"), (draw < probability).alias("kept")
     )
 

@@ -87,7 +87,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class TokenCounter:
-    """``known`` maps pre-tokens to their counts: the whole tokens, and a bounded number of others."""
+    """``known`` holds the counts of the whole tokens, and of a bounded number of merged ones."""
 
     def __init__(self, vocabulary: Vocabulary, known: dict[str, int]) -> None:
         self._vocabulary, self._known = vocabulary, known

@@ -166,16 +166,17 @@ def _read_record(stream: BinaryIO, size: int) -> dict[str, str]:
     n_bytes = int(fields["content-length"])
     if not 0 <= n_bytes <= size - stream.tell():
         raise ValueError("the block is cut off")
-    block = stream.read(n_bytes)
-    if stream.read(len(_END)) != _END or not _fits_digest(block, fields.get("warc-block-digest", "")):
+    block, end = stream.read(n_bytes), stream.read(len(_END))
+    if end != _END or not _fits_digest(block, fields.get("warc-block-digest", "")):
         raise ValueError("the block is damaged")
     return fields
 
 
 def _fits_digest(block: bytes, labelled: str) -> bool:
-    """Digests are written in base 16 or 32. One that is absent or of another kind is not checked."""
+    """Digests are written in base 16 or 32. One that is absent or of another kind passes."""
     algorithm, _, stated = labelled.lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    base32 = base64.b32encode(digest).decode().lower()
+    return stated.rstrip("=") in (digest.hex(), base32.rstrip("="))

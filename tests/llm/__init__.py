@@ -1 +1 @@
-"""Tests of the corpus operators. Every document, insult, notice and damaged file here is made up."""
+"""Tests of the corpus operators. Their documents, insults and damaged files are all made up."""

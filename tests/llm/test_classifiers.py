@@ -29,7 +29,7 @@ def scores_of(docs, score) -> list[float]:
     [(train_toxicity, toxicity_score, INSULT, 1), (train_quality, quality_score, JUNK, 0)],
     ids=["toxicity", "quality"],
 )
-def test_a_flaw_counts_wherever_it_stands_and_odd_rows_score(spark, train, score, flaw, flawed_label):
+def test_a_flaw_counts_anywhere_and_odd_rows_score(spark, train, score, flaw, flawed_label):
     dice = random.Random(6)
     texts = [prose(dice, dice.randint(5, 400)) + flaw * (no % 4 == 0) for no in range(240)]
     labels = [(no, flawed_label if no % 4 == 0 else 1 - flawed_label) for no in range(240)]
@@ -84,8 +84,8 @@ def test_held_out_labels_are_predicted_without_being_read(
     scored = job(spark, str(data_dir)).collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in scored)
     assert all(row.predicted == (row.score >= threshold) for row in scored)
-    hits = [row.predicted == truth[row.doc_id] for row in scored if row.held_out and row.doc_id in truth]
-    assert np.mean(hits) >= 0.93
+    tested = [row for row in scored if row.held_out and row.doc_id in truth]
+    assert np.mean([row.predicted == truth[row.doc_id] for row in tested]) >= 0.93
 
 
 def test_ngrams_are_found_across_the_steps_of_a_long_text(monkeypatch):
@@ -118,4 +118,5 @@ def test_the_gradient_agrees_with_finite_differences():
 
     for name, slope in network.gradient(texts, labels)._asdict().items():
         step = chance.normal(0, 1e-7, slope.shape)
-        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((slope * step).sum(), 1e-3)
+        measured = (loss(name, step) - loss(name, -step)) / 2
+        assert measured == pytest.approx((slope * step).sum(), 1e-3)

@@ -66,7 +66,8 @@ def case(spark):
     dice = random.Random(9)
     first, second = prose(dice, 30)[:99] + "x", prose(dice, 25)
     listed = [(1, first), (1, first), (2, second), (3, None), (4, ""), (5, "?!")]
-    items = spark.createDataFrame([*listed, (None, "an item without id")], "item_id long, text string")
+    listed.append((None, "an item without id"))
+    items = spark.createDataFrame(listed, "item_id long, text string")
     rows = [
         (1, f"{prose(dice, 150_000)} {first}"),
         (2, f"{second.upper().replace(' ', ',  ')}! {first[:40]}qq{first[40:]}"),

@@ -49,7 +49,8 @@ def test_pages_survive_a_round_trip_and_their_digests_guard_them(spark, out):
 
     content = b"".join(gzip.decompress((out / name).read_bytes()) for name, _ in written)
     spans = list(Archive(io.BytesIO(content), False).spans(0, len(content)))
-    blocks = [content[offset:][: length - 4].partition(b"\r\n\r\n")[2] for offset, length, *_ in spans]
+    bodies = (content[span.offset :][: span.length - 4] for span in spans)
+    blocks = [body.partition(b"\r\n\r\n")[2] for body in bodies]
     assert blocks == [(html or "").encode() for *_, html in rows]
     damaged = Archive(io.BytesIO(flipped(content, 5000)), False).spans(0, len(content))
     assert [bool(span.record_id) for span in damaged] == [True, False, True, True]

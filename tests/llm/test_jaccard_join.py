@@ -34,10 +34,10 @@ def elements(dice: random.Random, n_elements: int) -> list[int]:
 def test_similar_sets_always_share_a_signature(percent):
     dice, n_similar = random.Random(percent), 0
     for size in [*range(1, 40), 64, 75, 130, 300]:
-        base = elements(dice, size)
+        base, fewest = elements(dice, size), max(size * percent // 100, 1)
         sets = [
             {
-                *dice.sample(base, dice.choice([size, dice.randint(max(size * percent // 100, 1), size)])),
+                *dice.sample(base, dice.choice([size, dice.randint(fewest, size)])),
                 *elements(dice, dice.choice([0, 0, 1, size // 8])),
             }
             for _ in range(12)
@@ -112,8 +112,8 @@ def rows() -> list[tuple]:
         long[:20_000] + words(dice, 20_000),
     ]
     odd = [
-        None, None, "", " \n", "one two", "ONE\ttwo ", "two one", "É", "é", "a\xa0b", "a b", "x " * 50,
-        "x x x x x", "1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8", "2 3 4 5 6 7 8 9",
+        None, None, "", " \n", "one two", "ONE\ttwo ", "two one", "É", "é", "a\xa0b", "a b",
+        "x " * 50, "x x x x x", "1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8", "2 3 4 5 6 7 8 9",
     ]
     texts = [" ".join(sequence) for sequence in sequences] + odd
     dice.shuffle(texts)

@@ -9,20 +9,20 @@ from tests.llm.support import corpus, prose
 from tests.support import rows_of
 
 MIT = [
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, "
-    "to deal in the Software without restriction, subject to the following conditions:",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    "software, to deal in the Software without restriction, subject to the following conditions:",
     "The above copyright notice and this permission notice shall be included in all copies.",
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.',
     "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM.",
 ]
 BSD = [
     "Copyright (c) 2020 Example Inc. All rights reserved.",
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met:",
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met:",
     "1. Redistributions of source code must retain the above copyright notice.",
     "2. Redistributions in binary form must reproduce the above copyright notice.",
-    "3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or "
-    "promote products derived from this software without specific prior written permission.",
+    "3. Neither the name of Example Inc. nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without prior written permission.",
     'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS".',
 ]
 GPL_HEADER = """
@@ -75,7 +75,7 @@ CASES = {
     ),
     "said many times": ("Released under the ISC license. " * 3000, ["ISC"], "permissive", 0),
     "denied": ("This is not licensed under the MIT License.", [], "unknown", 1),
-    "no notice": ("She studied under a tree at MIT. The mitten is available under mitts.", [], "none", 0),
+    "no notice": ("Under a tree at MIT. Hats are available under mittens.", [], "none", 0),
     "empty": ("", [], "none", 0),
     "null": (None, [], "none", 0),
 }

@@ -17,7 +17,9 @@ from sheetmill.llm.token_counts import TokenCounter, count_merged, count_tokens,
 from tests.llm.support import corpus, in_order, prose
 from tests.support import rows_of
 
-PIECES = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "'LL", "the", "12", "<|endoftext|>", "<|"]
+PIECES = [
+    " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "'LL", "the", "12", "<|endoftext|>", "<|",
+]
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +49,7 @@ def test_any_text_counts_as_in_the_library(counter, count_plainly, text):
     assert counter.count(text) == count_plainly(text)
 
 
-def test_characters_of_every_plane_are_classed_as_in_the_library(counter, count_plainly, monkeypatch):
+def test_every_plane_is_classed_as_in_the_library(counter, count_plainly, monkeypatch):
     monkeypatch.setattr(token_counts, "MAX_REMEMBERED", 5000)
     for points in (range(0, 0xD800, 5), range(0xE000, sys.maxunicode, 53)):
         text = "".join(f"a{chr(point)}'s 1{chr(point)}  " for point in points)
@@ -72,7 +74,8 @@ def test_other_kinds_of_vocabulary_are_refused(folder):
 
 
 def test_odd_rows_are_counted(spark, vocabulary, count_plainly):
-    texts = [None, "", "<|endoftext|>", "ab" * 50_000, prose(random.Random(10), 100_000), "\0 \U0001f30a"]
+    long = prose(random.Random(10), 100_000)
+    texts = [None, "", "<|endoftext|>", "ab" * 50_000, long, "\0 \U0001f30a"]
     rows = [*enumerate(texts), *[(None, "twice")] * 2]
     expected = [(no, len((text or "").encode()), count_plainly(text)) for no, text in rows]
     assert rows_of(count_tokens(corpus(spark, rows), vocabulary)) == in_order(expected)
