@@ -57,8 +57,9 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def collect_if_small(lookup: DataFrame) -> list[Row] | None:
     """The rows of a table of texts or bytes, if these are few enough, unpacked, to broadcast."""
     n_bytes = sum(F.zeroifnull(F.sum(F.octet_length(name))) for name in lookup.columns)
-    is_light = is_small(lookup) and lookup.coalesce(1).agg(n_bytes).first()[0] <= BROADCAST_LIMIT_BYTES
-    return lookup.collect() if is_light else None
+    if is_small(lookup) and lookup.coalesce(1).agg(n_bytes).first()[0] <= BROADCAST_LIMIT_BYTES:
+        return lookup.collect()
+    return None
 
 
 def join_bulky(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Sequence[str]) -> DataFrame:
@@ -113,7 +114,7 @@ def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is not in ``others``. Only keys and the rows that stay are shuffled."""
+    """The rows whose ``key`` is not in ``others``. Of the rest, only keys are shuffled."""
     lacking = rows.select(key).join(others.select(key).distinct(), key, "left_anti")
     return screen(rows, lacking, key).join(lacking, key, "left_semi")
 

@@ -83,7 +83,7 @@ def adopt_draft(
 
 
 def layouts_from_boxes(boxes: DataFrame) -> DataFrame:
-    """A draft per template, from described boxes with ``predicted``, ``confidence`` and ``host_key``.
+    """A draft per template, from boxes with ``predicted``, ``confidence`` and ``host_key``.
 
     Of boxes that share a name, the first in reading order decides what the name is for.
     """
@@ -181,7 +181,7 @@ def _with_reason(undrafted: DataFrame) -> DataFrame:
 
 
 def _recovery(labelled: DataFrame, fields: DataFrame) -> DataFrame:
-    """For entries and for host fields, how many were labelled, and the share that was drafted so."""
+    """For entries and for host fields, how many were labelled, and the share drafted so."""
     entries = labelled.where("slot IS NOT NULL AND label NOT IN ('host', 'other')")
     kinds = {
         "entries": entries.selectExpr("template_id", "field_name", "slot", "label AS attr"),

@@ -72,7 +72,9 @@ def with_default_province(candidates: DataFrame) -> DataFrame:
 
 def with_birth_text(candidates: DataFrame) -> DataFrame:
     """Add the standard ``birth_text`` as ``born``, unless the candidates bring their own."""
-    return candidates if "born" in candidates.columns else candidates.withColumn("born", birth_text())
+    if "born" in candidates.columns:
+        return candidates
+    return candidates.withColumn("born", birth_text())
 
 
 def birth_text(more_spellings: Sequence[str] = ()) -> Column:

@@ -74,7 +74,7 @@ def render_sheets(
 def fill_blanks(
     jobs: DataFrame, folder: str | None = None, by_form: Broadcast | None = None
 ) -> DataFrame:
-    """Render rows with options, ``fields`` and, unless ``by_form`` has them, ``template_columns``."""
+    """Render rows with options, ``fields`` and, without ``by_form``, ``template_columns``."""
     uri = folder and storage.to_uri(jobs.sparkSession, folder)
     schema = StructType([*jobs.drop(*TEMPLATE_COLUMNS).schema, *from_arrow_schema(RENDERED)])
     return jobs.mapInArrow(partial(render_batches, folder_uri=uri, by_form=by_form), schema)

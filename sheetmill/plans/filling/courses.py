@@ -66,7 +66,8 @@ def fill_form(
 
     output = Output(spark, output_dir)
     templates = form_templates(tables, template_dir)
-    sheets = field_maps(placed.withColumns({"roster": roster_name, "born": born}), tables, ["roster"])
+    named = placed.withColumns({"roster": roster_name, "born": born})
+    sheets = field_maps(named, tables, keep=["roster"])
     rendered = render_sheets(
         sheets.withColumn("path", document_path("form_id", "roster")),
         templates,

@@ -98,5 +98,5 @@ def _unprinted(blanks: DataFrame, pairs: DataFrame) -> DataFrame:
     reason = """CASE WHEN is_readable IS NULL THEN 'missing' WHEN NOT is_readable THEN 'corrupt'
                      WHEN form_id IS NULL THEN 'no_form' END AS reason"""
     known = blanks.select("template_id", "template_file", "is_readable")
-    checked = known.join(pairs, "template_id", "full").selectExpr("template_file", "form_id", reason)
-    return checked.where("reason IS NOT NULL")
+    checked = known.join(pairs, "template_id", "full")
+    return checked.selectExpr("template_file", "form_id", reason).where("reason IS NOT NULL")

@@ -66,9 +66,8 @@ def load_files(
         F.now().alias("exported_at"),
     )
     _append_missing(listing, data_dir, "rosters", ["roster_id"], valid)
-    return verdicts.selectExpr(
-        "file_path", "host_id", "status", "roster_id", "nvl2(roster_id, n_records, NULL) AS n_records"
-    )
+    n_records = "if(status = 'valid', n_records, NULL) AS n_records"
+    return verdicts.selectExpr("file_path", "host_id", "status", "roster_id", n_records)
 
 
 def _append_missing(

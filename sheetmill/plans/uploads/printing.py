@@ -142,8 +142,9 @@ def mend_misread_rosters(
 
     Fills each path's newest valid upload by the standard rules and with these options, and returns
     the fields whose ``old_value`` and ``new_value`` differ. With both options empty, none does.
-    Only the documents of changed sheets are written, to the places that ``csv_rosters_to_documents``
-    gives them. Replaces the tables ``mended``, with their outcomes, ``quarantine`` and ``skipped``.
+    Only the documents of changed sheets are written, to the places that
+    ``csv_rosters_to_documents`` gives them. Replaces the tables ``mended``, with their outcomes,
+    ``quarantine`` and ``skipped``.
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)

@@ -28,7 +28,8 @@ class Folder:
 
     def open(self, path: str) -> BinaryIO:
         """A file to read at any offset."""
-        return io.BufferedReader(self._system.open_input_file(f"{self._root}/{path}"), _BUFFER_BYTES)
+        stream = self._system.open_input_file(f"{self._root}/{path}")
+        return io.BufferedReader(stream, _BUFFER_BYTES)
 
     def read(self, path: str) -> bytes:
         with self._system.open_input_stream(f"{self._root}/{path}", compression=None) as stream:

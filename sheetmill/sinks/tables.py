@@ -1,9 +1,9 @@
 """Result tables on plain Parquet or JSON that can be replaced and upserted safely.
 
 Every write goes to a new numbered folder inside the table's own, and counts only once the file
-``_CURRENT`` names it. A ``full`` folder holds the whole table; an ``added`` or ``changed`` one lists
-the folders that it amends. So readers never see half a write, a stopped job leaves the table as it
-was, an upsert costs what it changes, and nothing is ever deleted. One job writes at a time.
+``_CURRENT`` names it. A ``full`` folder holds the whole table; an ``added`` or ``changed`` one
+lists the folders that it amends. So readers never see half a write, a stopped job leaves the table
+as it was, an upsert costs what it changes, and nothing is ever deleted. One job writes at a time.
 
 Every ``FOLD_WIDTH`` amendments are folded into one, and as many of those into one again. A row is
 thus rewritten only a logarithmic number of times, and the ``full`` folder never.
@@ -171,7 +171,7 @@ def _current_version(spark: SparkSession, path: str) -> _Version | None:
 
 
 def _newest(spark: SparkSession, path: str) -> str | None:
-    """The last finished write. The folder is listed only if the pointer is absent or half written."""
+    """The last finished write. The folder is listed only if the pointer cannot be read."""
     with suppress(Py4JJavaError):
         if _WRITE_NAME.fullmatch(name := storage.read_text(spark, f"{path}/{_POINTER_FILE}")):
             return name

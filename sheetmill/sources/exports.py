@@ -54,7 +54,8 @@ def scan_exports(listed: DataFrame, split_bytes: int = SPLIT_BYTES) -> Exports:
         }
     )
     cut = _fetch_lines(ranges.select(splits.columns), n_tasks)
-    stored = materialize(cut.select("export_no", "start", csv_text.records(cut.text).alias("records")))
+    records = csv_text.records(F.col("text")).alias("records")
+    stored = materialize(cut.select("export_no", "start", records))
 
     sizes = stored.selectExpr("export_no", "start", "size(records) AS n").where("n > 0")
     offsets = sizes.withColumn("n_before", F.sum("n").over(_in_file()) - F.col("n")).drop("n")
@@ -91,7 +92,7 @@ def _in_file() -> WindowSpec:
 
 
 def _fetch_lines(ranges: DataFrame, n_tasks: int) -> DataFrame:
-    """The ``text`` of the lines that start in each range, if any, and the ``start`` of the first."""
+    """The ``text`` of the lines that start in each range, if any, and the first's ``start``."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +133,7 @@ def _trace_quotes(splits: DataFrame) -> DataFrame:
         from_inside=~csv_text.closes_all_quotes(continued),
         n_continued=F.octet_length(csv_text.first_record(continued)),
     ).drop("content", "text")
-    # A split keeps the state that it starts in, flips it, or ends in one state whatever came before.
+    # A split keeps the state that it starts in, flips it, or settles it whatever came before.
     n_flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(_in_file())
     settled = F.expr("if(from_outside = from_inside, int(from_inside) - n_flips, NULL)")
     state = F.zeroifnull(F.last(settled, ignorenulls=True).over(_in_file())) + F.col("n_flips")
@@ -163,7 +164,8 @@ def _with_verdicts(files: DataFrame, traced: DataFrame, chunks: DataFrame) -> Da
     header = F.transform(csv_text.raw_values(F.get("records", 0)), csv_text.unquoted)
     headers = chunks.where("n_before = 0").select("export_no", header.alias("header"))
     status = """CASE WHEN NOT is_utf8 THEN 'bad_encoding' WHEN is_open THEN 'open_quote'
-                     WHEN header IS NULL THEN 'empty' WHEN width > size(header) THEN 'surplus_values'
+                     WHEN header IS NULL THEN 'empty'
+                     WHEN width > size(header) THEN 'surplus_values'
                      ELSE 'valid' END AS status"""
     for facts in texts, contents, headers:
         files = files.join(facts, "export_no", "left")

@@ -44,8 +44,9 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
         found = _list_folders(top, uri).where(F.col("file_path") == unquote(name))
     else:
         found = level = _list_folders(top, uri)
+        n_tasks = spark.sparkContext.defaultParallelism
         while not (subfolders := level.where("is_folder").select("file_path")).isEmpty():
-            level = _list_folders(subfolders.repartition(spark.sparkContext.defaultParallelism), uri)
+            level = _list_folders(subfolders.repartition(n_tasks), uri)
             found = found.union(level)
     return found.where("NOT is_folder").drop("is_folder").withColumn("folder", F.lit(uri))
 
@@ -75,7 +76,8 @@ def fetch_files(files: DataFrame, path: str) -> DataFrame:
                     yield rows.append_column("content", pa.array(contents, pa.binary()))
                     contents, n_bytes = [], 0
 
-    return files.mapInArrow(fetch, StructType([*files.schema, StructField("content", BinaryType())]))
+    schema = StructType([*files.schema, StructField("content", BinaryType())])
+    return files.mapInArrow(fetch, schema)
 
 
 def _list_folders(subfolders: DataFrame, uri: str) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import broadcast_if_small, compute_once, materialize, spread
+from sheetmill.execution import compute_once, materialize, spread
 from sheetmill.functions.trees import node_paths, node_states
 from sheetmill.rendering import pdf_template
 from sheetmill.sources.folders import read_folder

@@ -26,8 +26,8 @@ def recall(history: Table, batch: DataFrame, touched: Column | None = None) -> D
 def near(wanted: DataFrame) -> Column:
     """A filter that passes all wanted rows, and by which a Parquet scan can skip most others.
 
-    The first column of ``wanted`` holds distinct keys, and any further ones lower bounds. A few keys
-    are named one by one, however scattered they are. More are covered by a few ranges.
+    The first column of ``wanted`` holds distinct keys, and any further ones lower bounds. A few
+    keys are named one by one, however scattered they are. More are covered by a few ranges.
     """
     key, *bounded = wanted.columns
     spans = wanted.select(key, "*").take(MAX_NAMED_KEYS + 1)

@@ -242,8 +242,8 @@ QC,Ajax,unused,A1A 1A1,29/2/00
 ON,,,,31/12/1999 23:59
 ,,,,1/1/2000 0:00
 ,Example,,,1/1/30"""
-    forms = ("leadership", "national_lifeguard")
-    return [upload(900 + no, name, "", form_id=name, content=content) for no, name in enumerate(forms)]
+    forms = enumerate(("leadership", "national_lifeguard"), 900)
+    return [upload(no, name, "", form_id=name, content=content) for no, name in forms]
 
 
 def _templates(dice: random.Random) -> dict:

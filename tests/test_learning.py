@@ -67,7 +67,8 @@ def test_tangled_templates_are_labelled_and_drafted(spark, awkward_dir, out):
     assert len(names) == len(set(names))
 
     undrafted = dict(rows_of(read_table(spark, out / "undrafted")))
-    unmapped = {no for (no,) in rows_of(Tables(spark, awkward_dir).templates, "template_id") if no > 4}
+    collected = rows_of(Tables(spark, awkward_dir).templates, "template_id")
+    unmapped = {no for (no,) in collected if no > 4}
     assert sorted([*undrafted, *(draft.template_id for draft in drafts)]) == sorted(unmapped)
     assert undrafted[5] == "corrupt"
 
@@ -125,8 +126,9 @@ def test_a_draft_explains_regular_names_and_overrides_the_rest(spark):
 
 
 def test_drafts_recover_hand_made_layouts_and_labelled_slots(spark, sample_dir, data_dir, out):
-    given = {name: sample_rows(sample_dir, name) for name in ("templates", "field_labels", "host_labels")}
-    fields = draft_layouts(spark, add_rows(data_dir, **given, **dict.fromkeys(FORM_TABLES, [])), out)
+    for name in ("templates", "field_labels", "host_labels"):
+        add_rows(data_dir, **{name: sample_rows(sample_dir, name)})
+    fields = draft_layouts(spark, add_rows(data_dir, **dict.fromkeys(FORM_TABLES, [])), out)
     tables = Tables(spark, sample_dir)
     drafted = tables.replace(**{name: read_table(spark, out / name) for name in FORM_TABLES})
 
@@ -146,7 +148,8 @@ def test_drafts_recover_hand_made_layouts_and_labelled_slots(spark, sample_dir,
     found = entries(drafted)
     for expected in (by_hand, {tuple(row.values()) for row in labelled.to_pylist()}):
         assert len(expected & found) >= 0.9 * len(expected)
-    assert found == set(rows_of(fields.dropna(subset="slot"), "template_id", "slot", "attr", "field_name"))
+    slotted = fields.where("slot IS NOT NULL")
+    assert found == set(rows_of(slotted, "template_id", "slot", "attr", "field_name"))
     assert read_table(spark, out / "recovery").where("share >= 0.7").count() == 2
 
     chosen = min(found)[0]

@@ -29,7 +29,8 @@ def edit_distance(a: str, b: str) -> int:
 def test_numbering_is_the_rank_among_distinct_lines(spark):
     dice = random.Random(2)
     pool = [-(2**63), -1, 0, 2**63 - 1, *range(BLOCK_LINES - 40, BLOCK_LINES + 40)]
-    pool += [step << shift for step in (-2, 1, 2, 3) for shift in (13, 29, 30, 37, 38, 40, 47, 48, 60)]
+    shifts = (13, 29, 30, 37, 38, 40, 47, 48, 60)
+    pool += [step << shift for step in (-2, 1, 2, 3) for shift in shifts]
     rows = [(dice.randrange(3), dice.choice(pool)) for _ in range(600)]
     expected = []
     for roster_id in range(3):
@@ -162,7 +163,8 @@ def test_near_matches_misses_none(spark, words, monkeypatch, crowd):
 
 def test_names_that_differ_in_one_stretch_are_not_all_compared(spark, monkeypatch):
     dice = random.Random(7)
-    given = sorted({"".join(dice.choices("abcdefgh", k=dice.choice([5, 6, 6]))) for _ in range(500)})
+    lengths = (dice.choice([5, 6, 6]) for _ in range(500))
+    given = sorted({"".join(dice.choices("abcdefgh", k=length)) for length in lengths})
     rows = [(0, f"{name} van der berghe", 4) for name in given]
     texts = spark.createDataFrame(rows, "place int, text string, n_segments int")
     compare, compared = similarity._compare, set()

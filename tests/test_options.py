@@ -134,5 +134,7 @@ def test_tracers_show_each_candidates_number_on_every_fitting_template(
     ]
     assert len(files_in(out / "documents")) == 22
     assert rows_of(read_table(spark, out / "unprinted")) == [
-        ("cut off.json", None, "corrupt"), ("unrelated", None, "no_form"), (None, "long", "missing"),
+        ("cut off.json", None, "corrupt"),
+        ("unrelated", None, "no_form"),
+        (None, "long", "missing"),
     ]

@@ -26,6 +26,7 @@ DUO = [
     box("N1"), box("S1", max_len=3), box("N2", page=2), box("Host"), box("Sign", page=2),
     {"name": "C1", "parent": None}, box("c 2", page=2),
 ]
+REVISED = [box("N1", page=2), *DUO[1:4], box("New")]
 TABLES = {
     "forms": [
         form("duo", 1, 2, next_capacity=1, next_first_slot=2, drop_front_page=True),
@@ -38,7 +39,7 @@ TABLES = {
     "host_settings": [{"host_id": 1, "host_key": "name", "host_value": "Town"}],
     "templates": [
         template(1, DUO, pages=2, series="duo"),
-        template(2, [box("N1", page=2), *DUO[1:4], box("New")], 2, series="duo", published_at=at(2)),
+        template(2, REVISED, pages=2, series="duo", published_at=at(2)),
         template(3, [], content=b'{"pages":1,"nodes":[]},"x":{}', series="duo", published_at=at(1)),
     ],
     "field_labels": [
@@ -165,8 +166,12 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def reports(spark, tmp_path_factory):
     data = add_rows(tmp_path_factory.mktemp("reports"), **TABLES)
+
+    def report(name: str) -> list[tuple]:
+        return rows_of(JOBS[name](spark, data))
+
     with ThreadPoolExecutor(5) as pool:
-        yield {name: pool.submit(lambda job: rows_of(job(spark, data)), JOBS[name]) for name in EXPECTED}
+        yield {name: pool.submit(report, name) for name in EXPECTED}
 
 
 @pytest.mark.parametrize("name", EXPECTED)

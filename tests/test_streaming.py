@@ -115,9 +115,12 @@ def test_a_batch_assembles_a_long_roster_only_from_near_its_first_line(
     stream_sheet_assembly(spark, data, out)
 
     assemble, n_lines = rosters._assemble, []
-    monkeypatch.setattr(
-        rosters, "_assemble", lambda rows, rest: n_lines.append(rows.count()) or assemble(rows, rest)
-    )
+
+    def count_and_assemble(recalled, requests):
+        n_lines.append(recalled.count())
+        return assemble(recalled, requests)
+
+    monkeypatch.setattr(rosters, "_assemble", count_and_assemble)
     for line_no in (105 * BLOCK_LINES, 10**12):
         names[line_no] = "late"
         add_rows(data_dir, roster_rows=lines(1, {line_no: "late"}))
