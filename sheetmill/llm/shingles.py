@@ -36,6 +36,7 @@ _PARCEL = pa.schema(
     {"keys": pa.list_(pa.int32()), "owners": pa.list_(pa.int64()), "n_keys": pa.list_(pa.int32())}
 )
 _MESSAGE = pa.schema([("bucket", pa.int64()), *_PARCEL, *_TALLY])
+_REPLY = pa.schema({"shard": pa.int64(), **dict.fromkeys(_TALLY.names, pa.list_(pa.int64()))})
 
 
 def shingle_set(text: Column, width: int) -> Column:
@@ -55,6 +56,7 @@ def count_shared(docs: DataFrame, width: int) -> DataFrame:
     This is the only step that shuffles every shingle, so they travel as 32-bit keys, packed into one
     parcel per slab of texts and hash bucket. Keys that collide can only raise ``n_shared``. A shingle
     that repeats within a slab is counted there and sent once, so a frequent one fills no bucket.
+    A bucket's findings are packed too, into one reply per shard of the documents.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     n_bytes = source_bytes(texts)
@@ -68,13 +70,16 @@ def count_shared(docs: DataFrame, width: int) -> DataFrame:
                 shingles, sizes = hash_shingles(batch["text"][rows], width)
                 yield from _messages(batch["doc_id"][rows].to_numpy(), shingles, sizes, n_buckets)
 
+    def reply(messages: pa.Table) -> pa.Table:
+        return _pack_by_shard(_tally_bucket(messages), n_buckets)
+
     return (
         spread(texts.where("doc_id IS NOT NULL"))
         .mapInArrow(send, from_arrow_schema(_MESSAGE))
         .groupBy("bucket")
-        .applyInArrow(_tally_bucket, from_arrow_schema(_TALLY))
-        .groupBy("doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.sum("n_shared").alias("n_shared"))
+        .applyInArrow(reply, from_arrow_schema(_REPLY))
+        .groupBy("shard")
+        .applyInArrow(_sum_replies, from_arrow_schema(_TALLY))
     )
 
 
@@ -160,3 +165,20 @@ def _tally_bucket(messages: pa.Table) -> pa.Table:
     found = pa.table([owners, pa.nulls(len(owners), pa.int64()), n_shared], schema=_TALLY)
     tallies = pa.concat_tables([found.filter(n_shared > 0), messages.select(_TALLY.names)])
     return tallies.filter(pc.is_valid(tallies["doc_id"]))
+
+
+def _pack_by_shard(tallies: pa.Table, n_shards: int) -> pa.Table:
+    hashes = scramble(tallies["doc_id"].to_numpy().view(np.uint64))
+    sharded = tallies.append_column("shard", pa.array((hashes % n_shards).astype(np.int64)))
+    packed = sharded.group_by("shard", use_threads=False).aggregate(
+        [(name, "list") for name in _TALLY.names]
+    )
+    return packed.rename_columns(_REPLY.names)
+
+
+def _sum_replies(replies: pa.Table) -> pa.Table:
+    tallies = pa.table({name: pc.list_flatten(replies[name]) for name in _TALLY.names})
+    totals = tallies.group_by("doc_id", use_threads=False).aggregate(
+        [("n_shingles", "max"), ("n_shared", "sum")]
+    )
+    return totals.rename_columns(_TALLY.names)
