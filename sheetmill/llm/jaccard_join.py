@@ -187,9 +187,10 @@ def _compare(sets: DataFrame, visits: DataFrame, percent: int, meet: Callable) -
     return (
         sets.withColumn("is_visitor", F.lit(False))
         .unionByName(visitors.withColumn("is_visitor", F.lit(True)))
-        .select("tile", "is_visitor", *SignedSet._fields)
+        .select("tile", "is_visitor", *SignedSet._fields, "node")
         .repartition("tile")
-        .sortWithinPartitions("tile", "is_visitor")
+        # Which links a tile gives depends on the order, so a task that runs again must keep it.
+        .sortWithinPartitions("tile", "is_visitor", "node")
         .mapInArrow(link, "high bigint, low bigint, similarity double")
     )
 
@@ -197,7 +198,7 @@ def _compare(sets: DataFrame, visits: DataFrame, percent: int, meet: Callable) -
 def _signed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, SignedSet]]:
     for batch in batches:
         tiles, roles, components, sizes = (column.to_pylist() for column in batch.columns[:4])
-        shared, offered = map(from_lists, batch.columns[4:])
+        shared, offered = map(from_lists, batch.columns[4:6])
         yield from zip(zip(tiles, roles), map(SignedSet, components, sizes, shared, offered))
 
 

@@ -53,10 +53,10 @@ def shingle_set(text: Column, width: int) -> Column:
 def count_shared(docs: DataFrame, width: int) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, and ``n_shared``, at least those that another row has too.
 
-    This is the only step that shuffles every shingle, so they travel as 32-bit keys, packed into one
-    parcel per slab of texts and hash bucket. Keys that collide can only raise ``n_shared``. A shingle
-    that repeats within a slab is counted there and sent once, so a frequent one fills no bucket.
-    A bucket's findings are packed too, into one reply per shard of the documents.
+    This is the only step that shuffles every shingle, so they travel as 32-bit keys, packed into
+    one parcel per slab of texts and hash bucket. Keys that collide can only raise ``n_shared``. A
+    shingle that repeats within a slab is counted there and sent once, so a frequent one fills no
+    bucket. A bucket's findings are packed too, into one reply per shard of the documents.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     n_bytes = source_bytes(texts)
@@ -75,6 +75,8 @@ def count_shared(docs: DataFrame, width: int) -> DataFrame:
 
     return (
         spread(texts.where("doc_id IS NOT NULL"))
+        # A task that runs again must cut the same slabs, as buckets may hear from either attempt.
+        .sortWithinPartitions("doc_id", "text")
         .mapInArrow(send, from_arrow_schema(_MESSAGE))
         .groupBy("bucket")
         .applyInArrow(reply, from_arrow_schema(_REPLY))
