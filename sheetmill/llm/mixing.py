@@ -26,7 +26,7 @@ MAX_WEIGHT = 1e9
 # Lower-case cues for a coarse topic, for corpora that come without one.
 TOPIC_CUES = {
     "legal": ("licens", "copyright", "rights reserved"),
-    "software": ("token =", "password", "_key", "function"),
+    "software": ("password", "token", "function", "compiler"),
     "web": ("http", "www."),
     "contact": ("@", "phone"),
     "science": ("theorem", "experiment"),
