@@ -7,11 +7,13 @@ import pytest
 
 from sheetmill.jobs import JOBS
 from tests.support import (
+    START,
     add_rows,
     at,
     box,
     form,
     lines,
+    log_entry,
     roster,
     rows_of,
     stems,
@@ -19,7 +21,13 @@ from tests.support import (
     upload,
 )
 
-ADA = {"date_of_birth": "2/1/2008", "email": "ada@example.org", "postal_code": "A1A 1A1"}
+ADA = {
+    "date_of_birth": "2/1/2008",
+    "email": "ada@example.org",
+    "postal_code": "A1A 1A1",
+    "state_provicne": " QC ",
+}
+LOCAL_START = START.astimezone().replace(tzinfo=None)
 # The form "duo" takes two candidates on its master sheet and one on each continuation, in slot 2.
 # That slot's street goes to slot 1's field, and the template has no box for the cities.
 DUO = [
@@ -33,7 +41,10 @@ TABLES = {
         form("tight", 404, 2, n_slots=1),
         form("torn", 3, 1),
     ],
-    "form_stems": stems("duo", name="N", street="S", city="C") + stems("tight", name="N"),
+    "form_stems": [
+        *stems("duo", name="N", street="S", city="C"),
+        *stems("tight", name="N", prov="P"),
+    ],
     "field_overrides": [{"form_id": "duo", "slot": 2, "attr": "street", "targets": ["S1"]}],
     "host_fields": [{"form_id": "duo", "field_name": "Host", "host_key": "name"}],
     "host_settings": [{"host_id": 1, "host_key": "name", "host_value": "Town"}],
@@ -51,15 +62,25 @@ TABLES = {
         roster(1, "duo", "tight", "torn", "Duo"),
         roster(2, "duo", host_id=2),
         roster(3, "duo"),
-        roster(4),
+        roster(4, header_names=["Email", "Email", "Notes"]),
     ],
     "roster_rows": [
         *lines(1, {10: "Okafor, Ada"}, street="Elm", service_row_number="1", **ADA) * 2,
         *lines(1, {20: "Bo"}, street="Oak Rd", city="Ajax", service_row_number="1"),
         *lines(1, {30: "Cy"}, street="N/A", service_row_number="2"),
         *lines(2, {1: "ada okafor"}, city="Whitby", **ADA),
+        *lines(8, {1: None}, date_of_birth="6/13/2007"),
+        *lines(8, {2: None}, date_of_birth="7-25-2007"),
+        *lines(8, {3: None}, date_of_birth="3/4/2007"),
+        *lines(8, {4: None}, date_of_birth="soon"),
         *lines(9, {1: "Ada Okafr", 2: "ADA OKAFR"}, **ADA),
     ],
+    "render_log": [
+        log_entry(1, 1, 2, "written", 0, form_id="duo"),
+        log_entry(2, 1, 3, "written", 0, form_id="duo"),
+        log_entry(3, 3, 1, "failed", 0, form_id="duo"),
+        log_entry(4, 4, 1, "written", 0, form_id="duo"),
+    ],
     "roster_files": [
         upload(1, "a.csv", "abb"),
         upload(2, "a.csv", "", hours=1, content=b""),
@@ -67,6 +88,10 @@ TABLES = {
         upload(4, "a.csv", "axby", hours=2),
     ],
 }
+OPTIONS = {
+    "layout_change_impact": {"old_form": "tight", "new_form": "duo"},
+    "frequent_contact_values": {"min_candidates": 4},
+}
 EXPECTED = {
     "field_collisions": [("duo", 1, 1, "S1", 2, "Elm", 1, "Oak Rd", 2, True)],
     "unmatched_fields": [
@@ -92,11 +117,12 @@ EXPECTED = {
         (2, "duo", "host_incomplete", "name", 1),
         (3, "duo", "empty_roster", "", 0),
         (4, "", "no_form", "", 0),
+        (8, "", "unlisted_roster", "", 4),
         (9, "", "unlisted_roster", "", 2),
     ],
     "validate_forms": [
         ("duo", 0, 6, 1, "readable", 2, True),
-        ("tight", 1, 1, 0, "missing", None, False),
+        ("tight", 1, 2, 0, "missing", None, False),
         ("torn", 1, 0, 0, "corrupt", None, False),
     ],
     "resolve_host_fields": [
@@ -160,6 +186,73 @@ EXPECTED = {
         ("duo", 1, "street", "S1", 1, 1, False),
         ("duo", 2, "street", "S1", 1, 0, True),
     ],
+    "match_templates_to_forms": [
+        (1, 1, "duo", 4, 2, 4 / 8), (1, 2, "tight", 1, 1, 1 / 7),
+        (2, 1, "duo", 4, 2, 4 / 7), (2, 2, "tight", 1, 1, 1 / 6),
+    ],
+    "expand_layouts": [
+        ("duo", 1, "name", "N1", 1, False, True),
+        ("duo", 1, "street", "S1", 2, False, True),
+        ("duo", 1, "city", "C1", 3, False, True),
+        ("duo", 2, "name", "N2", 1, False, True),
+        ("duo", 2, "street", "S1", 2, True, True),
+        ("duo", 2, "city", "C2", 3, False, True),
+        ("tight", 1, "name", "N1", 1, False, True),
+        ("tight", 1, "prov", "P1", 2, False, True),
+    ],
+    "layout_change_impact": [
+        (1, 1, "Host", "added", None, "Town"),
+        (1, 1, "S1", "added", None, "Oak Rd"),
+        (1, 1, "C1", "added", None, ""),
+        (1, 1, "N2", "added", None, "Bo"),
+        (1, 1, "C2", "added", None, "Ajax"),
+        (1, 1, "P1", "removed", "ON", None),
+        (1, 2, "Host", "added", None, "Town"),
+        (1, 2, "N1", "removed", "Cy", None),
+        (1, 2, "N2", "added", None, "Cy"),
+        (1, 2, "S1", "added", None, ""),
+        (1, 2, "C2", "added", None, ""),
+        (1, 2, "P1", "removed", "ON", None),
+    ],
+    "province_default_conflicts": [("tight", 1, 10, 1, 1, "QC")],
+    "stale_sheets": [
+        ("duo", 1, 3, "roster_shorter", 2, LOCAL_START),
+        ("duo", 4, 1, "no_request", 0, LOCAL_START),
+    ],
+    "header_drift": [
+        (1, "AttendeeName", "read", "AttendeeName", 2, 0, LOCAL_START, LOCAL_START),
+        (1, "Email", "near_miss", "E-mail", 1, 1, LOCAL_START, LOCAL_START),
+        (1, "Notes", "unused", None, 1, 0, LOCAL_START, LOCAL_START),
+        (2, "AttendeeName", "read", "AttendeeName", 1, 0, LOCAL_START, LOCAL_START),
+    ],
+    "cell_completeness": [
+        (1, "attendee_name", 0, 0, 0, 3, 0, 11), (2, "attendee_name", 0, 0, 0, 1, 0, 10),
+        (1, "date_of_birth", 2, 0, 0, 1, 0, 8), (2, "date_of_birth", 0, 0, 0, 1, 0, 8),
+        (1, "street", 0, 1, 0, 2, 0, 6), (2, "street", 1, 0, 0, 0, 0, None),
+        (1, "city", 2, 0, 0, 1, 0, 4), (2, "city", 0, 0, 0, 1, 0, 6),
+        (1, "postal_code", 2, 0, 0, 1, 0, 7), (2, "postal_code", 0, 0, 0, 1, 0, 7),
+        (1, "email", 2, 0, 0, 1, 0, 15), (2, "email", 0, 0, 0, 1, 0, 15),
+        (1, "attendee_phone", 3, 0, 0, 0, 0, None), (2, "attendee_phone", 1, 0, 0, 0, 0, None),
+    ],
+    "birth_date_audit": [
+        (1, 2, 0, 0, 0, 1, 0), (2, 0, 0, 0, 0, 1, 0), (8, 0, 1, 0, 2, 1, 0), (9, 0, 0, 0, 0, 2, 0),
+    ],
+    "swapped_birth_dates": [(8, 3, date(2007, 4, 3), date(2007, 3, 4), 2, 0)],
+    "frequent_contact_values": [
+        ("email", "ada@example.org", 4, 4), ("birth_date", "2008-01-02", 7, 4),
+    ],
+    "approx_value_lengths": [
+        (attr, per_mille, n_values, longest, median if per_mille == 500 else longest)
+        for attr, n_values, longest, median in [
+            ("name", 6, 10, 9), ("last", 6, 6, 5), ("first", 4, 3, 3), ("street", 2, 6, 3),
+            ("city", 2, 6, 4), ("postal", 4, 7, 7), ("email", 4, 15, 15), ("address", 5, 14, 12),
+        ]
+        for per_mille in (500, 900, 990, 999)
+    ],
+    "link_returning_candidates": [
+        (1, 10, 1, 10, 2, 2), (2, 1, 1, 10, 2, 2), (9, 1, 9, 1, 2, 1), (9, 2, 9, 1, 2, 1),
+        *((*alone, *alone, 1, 1) for alone in [(1, 20), (1, 30), (8, 1), (8, 2), (8, 3), (8, 4)]),
+    ],
 }
 
 
@@ -168,7 +261,7 @@ def reports(spark, tmp_path_factory):
     data = add_rows(tmp_path_factory.mktemp("reports"), **TABLES)
 
     def report(name: str) -> list[tuple]:
-        return rows_of(JOBS[name](spark, data))
+        return rows_of(JOBS[name](spark, data, **OPTIONS.get(name, {})))
 
     with ThreadPoolExecutor(5) as pool:
         yield {name: pool.submit(report, name) for name in EXPECTED}
