@@ -69,7 +69,7 @@ def recurring_lines(
 
     n_docs = F.count_distinct("doc").alias("n_docs")
     shapes = suspects.select("shape_id", "leaf", "shape").distinct()
-    weighed = shapes.join(suspects.groupBy("shape_id").agg(n_docs), "shape_id")
+    weighed = materialize(shapes.join(suspects.groupBy("shape_id").agg(n_docs), "shape_id"))
     templates = materialize(_generalize(weighed, constant_percent))
     uses = suspects.select("doc", "line_no", "shape_id").join(templates, "shape_id")
     recurring = uses.groupBy("template_id").agg(n_docs).where(F.col("n_docs") >= min_docs)
@@ -92,20 +92,28 @@ def _generalize(shapes: DataFrame, constant_percent: int) -> DataFrame:
     fields = shapes.selectExpr(
         "shape_id", "leaf", "n_docs", "posexplode(split(shape, ' ')) AS (place, token)"
     ).withColumn("field", F.xxhash64("leaf", "place", "token"))
-    support = fields.groupBy("field").agg(F.sum("n_docs").alias("support"))
+    counted = fields.groupBy("field").agg(F.sum("n_docs").alias("support"), F.count("*").alias("n"))
+    # Most tokens stand in one distinct line only. Their support is that line's own, without a join.
+    shared = materialize(counted.where("n > 1").drop("n"))
     gathered = (
-        join_skewed(fields, support, ["field"])
+        screen(fields, shared, "field")
+        .join(shared, "field")
         .groupBy("shape_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("fields"))
+        .agg(F.collect_list(F.struct("place", "support")).alias("shared"))
     )
-    n_constant = F.ceil(F.size("fields").cast("bigint") * constant_percent / 100).cast("int")
-    weakest = F.element_at(F.sort_array("fields.support", asc=False), n_constant)
-    tokens = F.transform(
-        "fields", lambda one: F.when(one.support >= F.col("needed"), one.token).otherwise(VARIABLE)
+    lines = shapes.join(gathered, "shape_id", "left").selectExpr(
+        "shape_id", "n_docs", "split(shape, ' ') AS tokens", "coalesce(shared, array()) AS shared"
     )
+    own = """transform(array_except(sequence(0, size(tokens) - 1), shared.place),
+        place -> named_struct('place', place, 'support', n_docs))"""
+    supported = compute_once(lines, supports=F.expr(f"sort_array(shared || {own}).support"))
+
+    n_constant = F.ceil(F.size("tokens").cast("bigint") * constant_percent / 100).cast("int")
+    weakest = F.element_at(F.sort_array("supports", asc=False), n_constant)
+    kept = f"zip_with(tokens, supports, (token, n) -> if(n >= needed, token, '{VARIABLE}'))"
     return (
-        compute_once(gathered, needed=weakest * _AS_CONSTANT)
-        .select("shape_id", F.array_join(tokens, " ").alias("template"))
+        compute_once(supported, needed=weakest * _AS_CONSTANT)
+        .selectExpr("shape_id", f"array_join({kept}, ' ') AS template")
         .withColumn("template_id", _id_of("template"))
     )
 
