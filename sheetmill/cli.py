@@ -20,13 +20,13 @@ _PREVIEW_ROWS = 20
 _PREVIEW_CHARS = 40
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run the job that the arguments name. A missing or unusable input gives exit status 1."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, master, report_dir = (options.pop(key, None) for key in ("job", "master", "report_dir"))
     spark = build_session(master)
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
     except (FileNotFoundError, AnalysisException) as error:
         if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -46,15 +46,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A subcommand for each job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="sheetmill", description="Fill test sheets from rosters.")
+    parser = argparse.ArgumentParser(prog="sheetmill", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description, parameters = _interface(job)
         command = commands.add_parser(
             name,
-            help=description.splitlines()[0],
+            help=description.splitlines()[0].replace("%", "%%"),
             description=description.replace("``", ""),
             formatter_class=argparse.RawDescriptionHelpFormatter,
             argument_default=argparse.SUPPRESS,

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from sheetmill.learning import boxes, drafts, routing
 from sheetmill.plans.filling import bulk, courses, resuming, values
@@ -12,18 +13,22 @@ from sheetmill.plans.templates import catalog, matching, tracing
 from sheetmill.plans.uploads import consolidated, loading, printing
 from sheetmill.streaming import render_log, rosters, uploads
 
-_MODULES = (
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_in(
     courses, values, bulk, resuming, loading, consolidated, printing,
     cleaning, pagination, preflight, settings, audits, quality, people, catalog, matching, tracing,
     boxes, drafts, routing,
     rosters, uploads, render_log,
 )
-
-JOBS: dict[str, Callable] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job)
-    and not name.startswith("_")
-    and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-}
