@@ -1,6 +1,8 @@
 """Each operator applied to the tables of a data folder, with the settings used in production."""
 
 import os
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from sheetmill.execution import materialize, spread
 from sheetmill.llm.corpus import read_corpus_table
 from sheetmill.llm.decontamination import mark_contaminated
 from sheetmill.llm.exact_dedup import mark_copies
+from sheetmill.llm.fixity import build_trees, list_archives, locate_corruption
 from sheetmill.llm.jaccard_join import near_copy_groups
 from sheetmill.llm.labelled import in_fold
 from sheetmill.llm.licenses import scan_licenses
@@ -17,6 +20,7 @@ from sheetmill.llm.mixing import DIMENSIONS, mix_sources, with_topic_and_tokens
 from sheetmill.llm.quality import quality_score, train_quality
 from sheetmill.llm.token_counts import count_tokens, load_vocabulary
 from sheetmill.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
+from sheetmill.llm.warc import resource_record, write_archives
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
@@ -73,6 +77,21 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copy_groups(_documents(spark, data_dir))
 
 
+def archive_pages(
+    spark: SparkSession, data_dir: str, *, archive_dir: str, crawled_on: date
+) -> DataFrame:
+    """Write every page into compressed WARC files in ``archive_dir``, and list those."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    record = resource_record(pages.page_id, pages.url, pages.html, F.lit(crawled_on.isoformat()))
+    return write_archives(pages.select(record.alias("record")), archive_dir)
+
+
+def audit_replicas(spark: SparkSession, data_dir: str, *, mirrors: Sequence[str]) -> DataFrame:
+    """Locate the corruption in a folder of WARC files and in its ``mirrors``."""
+    folders = {str(folder): folder for folder in (data_dir, *mirrors)}
+    return locate_corruption(build_trees(list_archives(spark, folders)), list(folders))
+
+
 def count_document_tokens(
     spark: SparkSession, data_dir: str, vocabulary_file: str | None = None, limit: int = 512
 ) -> DataFrame:

@@ -1,13 +1,13 @@
 """Dropping boilerplate lines, also those that differ in a name, a date or a number.
 
-Lines are parsed like log messages, with the fixed-depth tree of He et al., "Drain" (2017). The first
-level is a line's number of tokens and the next ones are its leading tokens, so only lines that end
-in one leaf can share a template. Tokens with a digit, an at sign or a URL are variable from the
-start. In each leaf, a line keeps the tokens that most documents have in the same place, and the
-others become variable too. What remains is its template.
+Lines are parsed like log messages, with the fixed-depth tree of He et al., "Drain" (2017). The
+first level is a line's number of tokens and the next ones are its leading tokens, so only lines
+that end in one leaf can share a template. Tokens with a digit, an at sign or a URL are variable
+from the start. In each leaf, a line keeps the tokens that most documents have in the same place,
+and the others become variable too. What remains is its template.
 
-Those places are counted rather than merged line by line. So the templates do not depend on the order
-of the lines, and a leaf of any size is spread over the cluster.
+Those places are counted rather than merged line by line. So the templates do not depend on the
+order of the lines, and a leaf of any size is spread over the cluster.
 
 Lines end at a line feed, and tokens at ASCII white space. Blank lines always stay. Rows with the
 same id and text count as one document, whether or not the id is null.
@@ -35,8 +35,8 @@ def drop_recurring_lines(
     found = recurring_lines(docs, min_docs, n_leading, constant_percent)
     dropped = found.groupBy("doc").agg(F.collect_set("line_no").alias("dropped"))
     # The outer transform gives the lines a name, so that the text is split only once.
-    rest = """transform(array(split(text, '\n')), lines -> array_join(
-        transform(array_except(sequence(0, size(lines) - 1), dropped), no -> lines[no]), '\n'))[0]"""
+    rest = """transform(array(split(text, '\n')), lines -> array_join(transform(
+        array_except(sequence(0, size(lines) - 1), dropped), no -> lines[no]), '\n'))[0]"""
     return docs.select(_doc(), "text").join(dropped, "doc", "left").selectExpr(
         "doc.doc_id",
         f"if(dropped IS NULL, text, {rest}) AS text",
@@ -49,9 +49,10 @@ def recurring_lines(
 ) -> DataFrame:
     """The lines whose ``template`` is in ``n_docs`` >= ``min_docs`` documents.
 
-    Each is named by its ``doc`` (``doc_id`` and a hash of the text) and its ``line_no``, from 0. The
-    tree has ``n_leading`` levels of tokens, and a template keeps ``constant_percent`` of the tokens
-    at least. A line of nothing but variables, such as a row of figures, is compared as it is.
+    Each is named by its ``doc`` (``doc_id`` and a hash of the text) and its ``line_no``, from 0.
+    The tree has ``n_leading`` levels of tokens, and a template keeps ``constant_percent`` of the
+    tokens at least. A line of nothing but variables, such as a row of figures, is compared as it
+    is.
     """
     if min_docs < 2 or n_leading < 0 or not 0 < constant_percent <= 100:
         raise ValueError("needs min_docs >= 2, n_leading >= 0 and constant_percent from 1 to 100")
@@ -73,7 +74,8 @@ def recurring_lines(
     templates = materialize(_generalize(weighed, constant_percent))
     uses = suspects.select("doc", "line_no", "shape_id").join(templates, "shape_id")
     recurring = uses.groupBy("template_id").agg(n_docs).where(F.col("n_docs") >= min_docs)
-    return join_skewed(uses, recurring, ["template_id"]).select("doc", "line_no", "template", "n_docs")
+    counted = join_skewed(uses, recurring, ["template_id"])
+    return counted.select("doc", "line_no", "template", "n_docs")
 
 
 def _parse(docs: DataFrame, n_leading: int) -> DataFrame:

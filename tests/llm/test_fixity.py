@@ -8,8 +8,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from sheetmill import cli
+from sheetmill.jobs import jobs_in
+from sheetmill.llm import jobs
 from sheetmill.llm.fixity import build_trees, list_archives, locate_corruption, mismatching_records
 from sheetmill.llm.warc import Archive, resource_record, write_archives
+from sheetmill.sinks.tables import read_table
 from tests.llm.support import in_order
 from tests.support import rows_of
 
@@ -111,3 +115,20 @@ def test_the_descent_reaches_only_the_ranges_that_differ(trees):
 def test_no_archives_have_no_faults(spark, tmp_path):
     archives = list_archives(spark, {"a": tmp_path})
     assert locate_corruption(build_trees(archives), ["a", "b"]).isEmpty()
+
+
+def test_the_command_line_finds_every_page_missing_from_an_empty_mirror(
+    spark, sample_dir, tmp_path, out, monkeypatch
+):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    primary, mirror = tmp_path / "primary", tmp_path / "mirror"
+    mirror.mkdir()
+    commands = [
+        ["archive_pages", sample_dir, f"--archive-dir={primary}", "--crawled-on=2025-03-08"],
+        ["audit_replicas", primary, f"--mirrors={mirror}", f"--output-dir={out}"],
+    ]
+    for job, folder, *options in commands:
+        assert cli.main([job, f"--data-dir={folder}", *options], jobs_in(jobs)) == 0
+    faults = read_table(spark, out / "audit_replicas").groupBy("replica", "fault").count()
+    n_pages = spark.read.parquet(f"{sample_dir}/pages.parquet").count()
+    assert rows_of(faults) == [(str(mirror), "missing", n_pages)]
