@@ -137,12 +137,22 @@ def _sign(nodes: DataFrame, percent: int) -> DataFrame:
 
 def _link_to_typical(sets: DataFrame, percent: int) -> DataFrame:
     offers = _offers(sets)
-    typical = (
-        offers.groupBy("signature")
-        .agg(F.min_by("node", "oddity").alias("node"), F.count("*").alias("n_sets"))
-        .where("n_sets > 1")
+    # Ties are broken alike for all signatures, so that of two equally odd sets only one travels.
+    rank = F.col("oddity") + F.hash("node") * 1e-18
+    meetings = offers.groupBy("signature").agg(
+        F.min_by("node", rank).alias("node"),
+        F.max_by("tile", rank).alias("tile"),
+        F.count("*").alias("n_sets"),
     )
-    visits = join_skewed(offers.select("signature", "tile"), typical, ["signature"])
+    # Most signatures are shared by two sets, and then the visit is known without a join.
+    found = materialize(
+        meetings.where("n_sets > 1")
+        .selectExpr("node", "tile", "if(n_sets > 2, signature, NULL) AS signature")
+        .distinct()
+    )
+    crowded = found.where("signature IS NOT NULL").drop("tile")
+    homes = screen(offers.select("signature", "tile"), crowded, "signature")
+    visits = found.unionByName(homes.join(crowded, "signature"))
     return _compare(sets, visits, percent, Tile.link)
 
 
