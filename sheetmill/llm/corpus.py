@@ -12,12 +12,22 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session names a size of its own.
+
+    Spark's default of 64 MB is held several times over by every task, all of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 << 20)
+
+
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sheetmill import storage
 from sheetmill.execution import spread
 from sheetmill.llm.arrays import code_points, slabs
-from sheetmill.llm.corpus import whole_text
+from sheetmill.llm.corpus import use_small_batches, whole_text
 from sheetmill.llm.edit_search import PatternIndex
 
 BLOCK_CHARS = 1 << 21
@@ -39,6 +39,7 @@ def find_items(
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be between 0 and 99")
     spark, folder = docs.sparkSession, storage.new_scratch_folder(docs.sparkSession)
+    use_small_batches(spark)
     texts = spread(_keyed(docs))
     for block in _blocks(items, block_chars):
         shared = spark.sparkContext.broadcast(block)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.execution import materialize
-from sheetmill.llm.corpus import whole_text
+from sheetmill.llm.corpus import use_small_batches, whole_text
 
 
 def in_fold(n_folds: int, fold: int) -> Column:
@@ -20,6 +20,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     whole. Labels other than 0 and 1, and rows without an id, are not used. An id counts once, with
     its highest label and greatest text, and so do copies of one text.
     """
+    use_small_batches(docs.sparkSession)
     known = (
         labels.where("label IN (0, 1)")
         .groupBy("doc_id")

@@ -25,9 +25,9 @@ from sheetmill.llm.arrays import (
     slabs,
     to_lists,
 )
-from sheetmill.llm.corpus import whole_text
+from sheetmill.llm.corpus import use_small_batches, whole_text
 
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 5 << 20
 BUCKET_BYTES = 8 << 20
 _UNKNOWN_BYTES = 1 << 62
 
@@ -58,6 +58,7 @@ def count_shared(docs: DataFrame, width: int) -> DataFrame:
     shingle that repeats within a slab is counted there and sent once, so a frequent one fills no
     bucket. A bucket's findings are packed too, into one reply per shard of the documents.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     n_bytes = source_bytes(texts)
     if n_bytes >= _UNKNOWN_BYTES:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from sheetmill.llm.arrays import code_points, run_starts
-from sheetmill.llm.corpus import whole_text
+from sheetmill.llm.corpus import use_small_batches, whole_text
 
 MAX_REMEMBERED = 1 << 19
 MAX_REMEMBERED_CHARS = 64
@@ -69,6 +69,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null text is empty. A special token written out in a text counts as one; none is added.
     """
+    use_small_batches(docs.sparkSession)
     # The last item is what a worker remembers of its merges, from one task to the next.
     shared = docs.sparkSession.sparkContext.broadcast((*vocabulary, {}))
 
