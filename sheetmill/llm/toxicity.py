@@ -2,7 +2,9 @@
 
 This is the model of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss. A
 feature says whether an n-gram occurs anywhere in the text, so one insult weighs the same in a long
-document as in a short one. N-grams are hashed, which bounds the model whatever the languages.
+document as in a short one. Only n-grams that point to toxicity are kept, since no amount of
+harmless text makes up for an insult. They are known by 32-bit hashes: with narrower ones, a very
+long text would gather the weight of n-grams that it does not hold.
 """
 
 from collections.abc import Iterator
@@ -10,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -17,18 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetmill.execution import cached
-from sheetmill.llm.arrays import code_points, distinct, offsets_of, to_lists
+from sheetmill.llm.arrays import code_points, distinct, find, offsets_of, slabs, to_lists
 from sheetmill.llm.corpus import whole_text
 from sheetmill.llm.labelled import training_sample
 
-NGRAM_SIZES = range(3, 6)
-HASH_BITS = 21
+NGRAM_SIZES = range(3, 7)
 CHARS_PER_STEP = 1 << 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class ToxicityModel(NamedTuple):
-    """The weight of each n-gram hash in ``features``, with its log-count ratio multiplied in."""
+    """Ascending n-gram hashes, and the weight of each with its log-count ratio multiplied in."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -40,29 +42,32 @@ def train_toxicity(
     labels: DataFrame,
     max_rows: int = 20_000,
     max_bytes: int = 256 << 20,
-    smoothing: float = 30.0,
-    min_ratio: float = 0.6,
-    penalty: float = 8.0,
+    smoothing: float = 20.0,
+    min_ratio: float = 0.9,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Fit a model to a sample of the documents that ``labels`` (``doc_id``, ``label``) covers.
 
-    ``max_rows`` and ``max_bytes`` bound the sample. ``smoothing`` is the number of imagined texts
-    that hold every n-gram, and n-grams whose ratio is closer to 0 than ``min_ratio`` get no weight.
-    ``penalty`` holds the others back, less so with more examples. Both classes weigh the same.
-    Without examples of both there is nothing to learn, and every text scores 0.5.
+    ``max_rows`` and ``max_bytes`` bound the sample, and with it the model. ``smoothing`` is the
+    number of imagined texts that hold every n-gram, and n-grams whose ratio is below ``min_ratio``
+    get no weight. ``penalty`` holds the others back, less so with more examples. Both classes weigh
+    the same. Without examples of both there is nothing to learn, and every text scores 0.5.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     sample = training_sample(docs, labels, max_rows, max_bytes).repartition(cores)
     with cached(sample) as examples:
-        features, ratios = _log_count_ratios(examples, smoothing)
-        is_telling = np.abs(ratios) >= min_ratio
-        if not is_telling.any():
-            return ToxicityModel(features[:0], ratios[:0], 0.0)
-        features, ratios = features[is_telling], ratios[is_telling]
+        features, ratios = _log_count_ratios(examples, smoothing, min_ratio)
+        if not len(features):
+            return ToxicityModel(features, ratios, 0.0)
         n_examples, toxic_share = examples.agg(F.count("*"), F.avg("label")).first()
         vectors = _scaled_vectors(examples, features, ratios)
+        # Overlapping n-grams make the fit slow to settle, and a half-done one misses short insults.
         fitted = LogisticRegression(
-            maxIter=30, regParam=penalty / n_examples, standardization=False, weightCol="weight"
+            maxIter=300,
+            tol=1e-3,
+            regParam=penalty / n_examples,
+            standardization=False,
+            weightCol="weight",
         ).fit(vectors.withColumn("weight", F.abs(F.col("label") - toxic_share)))
     return ToxicityModel(features, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
@@ -71,12 +76,9 @@ def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
     """The probability that a whole text is toxic. A null text scores like an empty one."""
 
     @F.arrow_udf("double")
-    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weights = np.zeros(1 << HASH_BITS, np.float32)
-        weights[model.features] = model.weights
-        for texts in batches:
-            sums = [weights[ngram_features(text.as_py())].sum(dtype=float) for text in texts]
-            yield pa.array(0.5 + 0.5 * np.tanh((model.intercept + np.array(sums)) / 2))
+    def toxicity(texts: pa.Array) -> pa.Array:
+        sums = [model.weights[_held(model.features, text.as_py())].sum() for text in texts]
+        return pa.array(0.5 + 0.5 * np.tanh((model.intercept + np.array(sums)) / 2))
 
     return toxicity(whole_text(column))
 
@@ -96,40 +98,50 @@ def ngram_features(text: str) -> np.ndarray:
         for size in range(2, NGRAM_SIZES.stop):
             hashes = (hashes[:-1] ^ step[size - 1 :]) * _MULTIPLIER
             if size in NGRAM_SIZES:
-                found.append(hashes >> (32 - HASH_BITS))
+                found.append(hashes)
         features = distinct(np.concatenate(found))
     return features
 
 
-def _log_count_ratios(examples: DataFrame, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
-    """The features seen, ascending, and how much likelier each is in toxic text, as a logarithm."""
+def _held(features: np.ndarray, text: str) -> np.ndarray:
+    """The places of the ``features`` that a text has."""
+    places = find(features, ngram_features(text))
+    return places[places >= 0].astype(np.int32)
+
+
+def _log_count_ratios(
+    examples: DataFrame, smoothing: float, min_ratio: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The telling features, ascending, and the logarithm of how much likelier they are if toxic."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << HASH_BITS), np.int32)
         for batch in batches:
-            for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                counts[label][ngram_features(text.as_py())] += 1
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"feature": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-    partial = examples.mapInArrow(count, "feature bigint, clean int, toxic int")
-    totals = partial.groupBy("feature").sum("clean", "toxic").toArrow().sort_by("feature")
-    features, clean, toxic = (column.to_numpy() for column in totals.columns)
-    if not clean.any() or not toxic.any():
-        return features[:0], np.empty(0)
-    prior = smoothing / (clean.sum() + toxic.sum())
-    return features, np.log((toxic / toxic.sum() + prior) / (clean / clean.sum() + prior))
+            for label in (0, 1):
+                texts = batch.filter(pc.equal(batch["label"], label))["text"].to_pylist()
+                for rows in slabs([len(text) for text in texts], CHARS_PER_STEP):
+                    found = np.concatenate([ngram_features(text) for text in texts[rows]])
+                    features, n_texts = np.unique(found, return_counts=True)
+                    columns = [features.astype(np.int64), n_texts * (1 - label), n_texts * label]
+                    yield pa.record_batch(columns, ["feature", "clean", "toxic"])
+
+    counts = examples.mapInArrow(count, "feature bigint, clean bigint, toxic bigint")
+    clean, toxic = F.sum("clean"), F.sum("toxic")
+    all_clean, all_toxic = counts.agg(clean, toxic).first()
+    if not all_clean or not all_toxic:
+        return np.empty(0, np.uint32), np.empty(0)
+    prior = smoothing / (all_clean + all_toxic)
+    ratio = F.log((toxic / all_toxic + prior) / (clean / all_clean + prior))
+    telling = counts.groupBy("feature").agg(ratio.alias("ratio")).where(F.col("ratio") >= min_ratio)
+    features, ratios = telling.toArrow().sort_by("feature").columns
+    return features.to_numpy().astype(np.uint32), ratios.to_numpy()
 
 
 def _scaled_vectors(examples: DataFrame, features: np.ndarray, ratios: np.ndarray) -> DataFrame:
     """Each example's ``label``, and a sparse vector of the ratios of the features that it has."""
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        column_of = np.full(1 << HASH_BITS, -1, np.int32)
-        column_of[features] = np.arange(len(features))
         for batch in batches:
-            found = (column_of[ngram_features(text.as_py())] for text in batch["text"])
-            rows = [columns[columns >= 0] for columns in found]
+            rows = [_held(features, text.as_py()) for text in batch["text"]]
             indices, offsets = np.concatenate(rows), offsets_of([len(row) for row in rows])
             vectors = {
                 "type": np.zeros(len(rows), np.int8),

@@ -55,6 +55,19 @@ def test_one_class_teaches_nothing(spark, train, score):
     assert scores_of(corpus(spark, []), score(model)) == []
 
 
+def test_an_insult_of_everyday_syllables_is_learned_and_length_alone_is_harmless(spark):
+    dice = random.Random(9)
+    # A made-up insult of which every five letters in a row also stand in a harmless word.
+    insult, harmless = "grumpw ", "grumpy trumpw grumpy"
+    texts = [f"{prose(dice, 40)} {insult * (no % 4 == 0)}{harmless}" for no in range(240)]
+    labels = labels_of(spark, [(no, int(no % 4 == 0)) for no in range(200)])
+    model = train_toxicity(corpus(spark, enumerate(texts)), labels)
+
+    varied = "".join(map(chr, dice.choices(range(0x4E00, 0x9FFF), k=1_000_000)))
+    scores = scores_of(corpus(spark, enumerate([*texts[200:], varied])), toxicity_score(model))
+    assert [score >= 0.7 for score in scores] == [*(no % 4 == 0 for no in range(40)), False]
+
+
 def test_the_sample_is_bounded_and_holds_whole_distinct_texts(spark):
     texts = ["x" * 5000, *["copy"] * 30, *(f"{no:0100d}" for no in range(60))]
     docs = corpus(spark, enumerate(texts))
