@@ -1,11 +1,14 @@
 """Walking a forest that is stored as an array of parent positions.
 
-Both walks use pointer doubling: every pass makes each node look twice as far up. So about log2(n)
+All walks use pointer doubling: every pass makes each node look twice as far up. So about log2(n)
 passes reach any depth without recursion, and end even where parents form a loop.
 """
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,8 +65,31 @@ def node_paths(
         return F.when(is_done, walks).otherwise(F.transform(walks, further))
 
     walks = F.zip_with(parents, steps, lambda parent, step: walk(parent.try_cast("int"), step))
-    rooted = F.zip_with(walks, states, lambda start, state: F.when(state == "rooted", start))
-    return F.aggregate(_passes(parents), rooted, one_pass)["path"]
+    return F.aggregate(_passes(parents), _if_rooted(walks, states), one_pass)["path"]
+
+
+def subtree_counts(parents: Column, states: Column, is_counted: Column) -> Column:
+    """For each rooted node, how many nodes at or below it are counted; null for the other nodes.
+
+    Each pass adds to places that the data picks, which no array expression does in linear time.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def add_up(forests: pa.Array, flags: pa.Array) -> pa.Array:
+        offsets = pc.subtract(forests.offsets, forests.offsets[0])
+        starts = np.repeat(offsets.to_numpy()[:-1], np.diff(offsets))
+        above = pc.add(forests.flatten(), starts).fill_null(_AT_ROOT).to_numpy().copy()
+        counts = flags.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        while len(climbing := np.flatnonzero(above != _AT_ROOT)):
+            np.add.at(counts, above[climbing], counts[climbing])
+            above[climbing] = above[above[climbing]]
+        return pa.ListArray.from_arrays(offsets, counts)
+
+    return _if_rooted(add_up(_if_rooted(parents, states), is_counted), states)
+
+
+def _if_rooted(values: Column, states: Column) -> Column:
+    return F.zip_with(values, states, lambda value, state: F.when(state == "rooted", value))
 
 
 def _passes(parents: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.execution import compute_once, join_skewed, materialize, not_in, spread
-from sheetmill.functions.trees import node_paths
+from sheetmill.functions.trees import node_paths, subtree_counts
 from sheetmill.operators.documents import fetch_documents, fill_blanks, template_columns
 from sheetmill.operators.versions import comparison_roles, version_pairs
 from sheetmill.rendering.pdf_template import PDF_MAGIC
@@ -92,33 +92,24 @@ def audit_field_trees(
     A node is ``rooted``, ``dangling`` (its parents lead nowhere) or ``cyclic``. A rooted one also
     has its root, its depth, and the number of boxes at or below it.
     """
-    templates = _decoded(spark, data_dir, template_dir)
-    own_steps = F.transform("nodes.node_no", lambda node_no: F.array(node_no))
-    lineages = node_paths(F.col("nodes.parent"), F.col("nodes.state"), own_steps, F.concat)
-    traced = F.arrays_zip(F.col("nodes").alias("node"), lineages.alias("lineage"))
-    # Every node reports to itself, and a box also to each node above it.
-    reports = templates.select("template_id", F.inline(traced)).selectExpr(
-        "template_id",
-        "node.*",
-        "lineage[0] AS root_no",
-        "array_size(lineage) - 1 AS depth",
-        "explode(if(node.page_no IS NULL, array(node.node_no), lineage)) AS receiver",
-    )
-    tallies = reports.groupBy("template_id", "receiver").agg(
-        F.expr("any(state = 'cyclic') AS is_cyclic"),
-        F.expr("max(root_no) AS root_no"),
-        F.expr("min(depth) AS depth"),
-        F.expr("count(page_no) AS n_reported"),
-    )
-    return tallies.selectExpr(
-        "template_id",
-        "receiver AS node_no",
-        "CASE WHEN is_cyclic THEN 'cyclic' WHEN depth IS NULL THEN 'dangling' ELSE 'rooted' END"
-        " AS state",
-        "root_no",
-        "depth",
-        "if(depth IS NULL, NULL, n_reported) AS n_boxes",
+
+    def stretch(root_no: Column, depth: Column) -> Column:
+        return F.struct(root_no.alias("root_no"), depth.alias("depth"))
+
+    def join(upper: Column, lower: Column) -> Column:
+        return stretch(upper["root_no"], upper["depth"] + 1 + lower["depth"])
+
+    parents, states = F.col("nodes.parent"), F.col("nodes.state")
+    own_steps = F.transform("nodes.node_no", lambda node_no: stretch(node_no, F.lit(0)))
+    is_box = F.transform("nodes.page_no", F.isnotnull)
+    traced = F.arrays_zip(
+        F.col("nodes").alias("node"),
+        node_paths(parents, states, own_steps, join).alias("path"),
+        subtree_counts(parents, states, is_box).alias("n_boxes"),
     )
+    collection = read_templates(Tables(spark, data_dir), template_dir)
+    nodes = decode_collection(collection, full_names=False).select("template_id", F.inline(traced))
+    return nodes.select("template_id", "node.node_no", "node.state", "path.*", "n_boxes")
 
 
 def proof_sheets(

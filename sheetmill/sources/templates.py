@@ -54,12 +54,13 @@ def read_templates(tables: Tables, folder: str | None) -> DataFrame:
     return tables.templates if folder is None else read_template_folder(tables.spark, folder)
 
 
-def decode_templates(templates: DataFrame) -> DataFrame:
+def decode_templates(templates: DataFrame, full_names: bool = True) -> DataFrame:
     """Add ``is_readable``, ``n_pages``, ``n_hidden_layers`` and ``nodes`` to rows with ``content``.
 
     A corrupt template gets null counts and no nodes. Each node gains its ``node_no``, ``state``
     and ``field_name``, and has a ``page_no`` exactly if it is a box. A template is one row, so all
-    this takes no shuffle.
+    this takes no shuffle. Full names grow with the square of a tree's depth; without
+    ``full_names``, a node's ``field_name`` is just its own name.
     """
     source = "description" if "description" in templates.columns else "content"
     text = F.try_validate_utf8(F.col(source).cast("string"))
@@ -77,13 +78,13 @@ def decode_templates(templates: DataFrame) -> DataFrame:
            AS n_hidden_layers""",
         "coalesce(if(is_readable, get(parsed, 0).nodes, NULL), array()) AS stored",
     )
-    states, nodes = _walk_stored_nodes()
+    states, nodes = _walk_stored_nodes(full_names)
     return decoded.select("*", states).select(F.expr("* EXCEPT (stored, states)"), nodes)
 
 
-def decode_collection(templates: DataFrame) -> DataFrame:
+def decode_collection(templates: DataFrame, full_names: bool = True) -> DataFrame:
     """Decode a whole templates table, using every core."""
-    return decode_templates(spread(templates, "template_id"))
+    return decode_templates(spread(templates, "template_id"), full_names)
 
 
 def boxes() -> Column:
@@ -144,16 +145,18 @@ def form_boxes(templates_of_forms: DataFrame) -> DataFrame:
 
 
 @cache
-def _walk_stored_nodes() -> tuple[Column, Column]:
+def _walk_stored_nodes(full_names: bool) -> tuple[Column, Column]:
     """``states`` from the ``stored`` nodes, and then ``nodes`` from both."""
     stored, states = F.col("stored"), F.col("states")
-    full_names = node_paths(stored["parent"], states, stored["name"], partial(F.concat_ws, "."))
+    names = stored["name"]
+    if full_names:
+        names = node_paths(stored["parent"], states, names, partial(F.concat_ws, "."))
     page_numbers = """zip_with(stored.page, states, (page, state) ->
         if(state = 'rooted' AND page >= 1 AND page <= n_pages, page, NULL))"""
     nodes = F.arrays_zip(
         F.expr("transform(states, (state, no) -> no)").alias("node_no"),
         states.alias("state"),
-        full_names.alias("field_name"),
+        names.alias("field_name"),
         F.expr(page_numbers).alias("page_no"),
         *(stored[key].alias(key) for key in ("parent", "type", "rect", "max_len", "tip", "value")),
     )

@@ -35,3 +35,11 @@ def test_deep_and_wide_field_trees_are_walked_whole(spark, data_dir):
     names = catalog_template_fields(spark, data).groupBy("template_id")
     measures = names.agg(F.count_distinct("field_name"), F.max(F.length("field_name")))
     assert rows_of(measures) == [(1, depth, 2 * depth - 1), (2, width + 1, len("root.49999"))]
+
+
+def test_auditing_a_long_chain_does_not_list_every_nodes_ancestors(spark, data_dir):
+    depth = 100_000
+    chain = [box("a"), *(box("a", parent=no) for no in range(depth - 1))]
+    nodes = audit_field_trees(spark, add_rows(data_dir, templates=[template(1, chain)]))
+    found = sorted(rows_of(nodes, "node_no", "root_no", "depth", "n_boxes"))
+    assert found == [(no, 0, no, depth - no) for no in range(depth)]
