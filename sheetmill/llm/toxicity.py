@@ -13,11 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sheetmill.execution import cached
 from sheetmill.llm.arrays import code_points, distinct, find, offsets_of, slabs, to_lists
@@ -26,6 +23,7 @@ from sheetmill.llm.labelled import training_sample
 
 NGRAM_SIZES = range(3, 7)
 CHARS_PER_STEP = 1 << 20
+FIT_STEPS = 800
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -52,6 +50,8 @@ def train_toxicity(
     number of imagined texts that hold every n-gram, and n-grams whose ratio is below ``min_ratio``
     get no weight. ``penalty`` holds the others back, less so with more examples. Both classes weigh
     the same. Without examples of both there is nothing to learn, and every text scores 0.5.
+
+    Spark counts the n-grams. Just the telling ones of each example are gathered for the fit.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     sample = training_sample(docs, labels, max_rows, max_bytes).repartition(cores)
@@ -59,17 +59,9 @@ def train_toxicity(
         features, ratios = _log_count_ratios(examples, smoothing, min_ratio)
         if not len(features):
             return ToxicityModel(features, ratios, 0.0)
-        n_examples, toxic_share = examples.agg(F.count("*"), F.avg("label")).first()
-        vectors = _scaled_vectors(examples, features, ratios)
-        # Overlapping n-grams make the fit slow to settle, and a half-done one misses short insults.
-        fitted = LogisticRegression(
-            maxIter=300,
-            tol=1e-3,
-            regParam=penalty / n_examples,
-            standardization=False,
-            weightCol="weight",
-        ).fit(vectors.withColumn("weight", F.abs(F.col("label") - toxic_share)))
-    return ToxicityModel(features, ratios * fitted.coefficients.toArray(), fitted.intercept)
+        held = _held_features(examples, features).toArrow()
+    coefficients, intercept = _fit(held, ratios, penalty)
+    return ToxicityModel(features, ratios * coefficients, intercept)
 
 
 def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
@@ -78,7 +70,7 @@ def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         sums = [model.weights[_held(model.features, text.as_py())].sum() for text in texts]
-        return pa.array(0.5 + 0.5 * np.tanh((model.intercept + np.array(sums)) / 2))
+        return pa.array(_logistic(model.intercept + np.array(sums)))
 
     return toxicity(whole_text(column))
 
@@ -136,20 +128,44 @@ def _log_count_ratios(
     return features.to_numpy().astype(np.uint32), ratios.to_numpy()
 
 
-def _scaled_vectors(examples: DataFrame, features: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Each example's ``label``, and a sparse vector of the ratios of the features that it has."""
+def _held_features(examples: DataFrame, features: np.ndarray) -> DataFrame:
+    """Each example's ``label``, and the ``places`` of the features that it has."""
 
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [_held(features, text.as_py()) for text in batch["text"]]
-            indices, offsets = np.concatenate(rows), offsets_of([len(row) for row in rows])
-            vectors = {
-                "type": np.zeros(len(rows), np.int8),
-                "size": np.full(len(rows), len(features), np.int32),
-                "indices": to_lists(indices, offsets),
-                "values": to_lists(ratios[indices], offsets),
-            }
-            yield batch.set_column(0, "features", pa.record_batch(vectors).to_struct_array())
-
-    schema = StructType().add("features", VectorUDT()).add("label", "integer")
-    return examples.mapInArrow(vectorize, schema)
+    @F.arrow_udf("array<int>")
+    def places(texts: pa.Array) -> pa.Array:
+        rows = [_held(features, text.as_py()) for text in texts]
+        return to_lists(np.concatenate(rows), offsets_of([len(row) for row in rows]))
+
+    return examples.select("label", places("text").alias("places"))
+
+
+def _fit(held: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """The coefficients and intercept of least logistic loss, by Nesterov's accelerated descent.
+
+    Overlapping n-grams take hundreds of steps to settle, too many to spend a Spark job on each.
+    """
+    labels, columns = held["label"].to_numpy(), pc.list_flatten(held["places"]).to_numpy()
+    rows = np.repeat(np.arange(len(labels)), pc.list_value_length(held["places"]).to_numpy())
+    shares = 0.5 / np.bincount(labels)[labels]
+    decay = penalty / len(labels)
+
+    def by_example(per_feature: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, (ratios * per_feature)[columns], len(labels))
+
+    def by_feature(per_example: np.ndarray) -> np.ndarray:
+        return ratios * np.bincount(columns, (shares * per_example)[rows], len(ratios))
+
+    # The loss curves by at most a quarter of these row sums, so no step overshoots.
+    reach = by_example(np.sign(ratios)) + 1
+    steps, intercept_step = 1 / (np.abs(by_feature(reach)) / 4 + decay), 4 / (shares @ reach)
+    fitted = ahead = np.zeros(len(ratios) + 1)
+    for no in range(FIT_STEPS):
+        errors = _logistic(by_example(ahead[:-1]) + ahead[-1]) - labels
+        slopes = by_feature(errors) + decay * ahead[:-1]
+        moved = ahead - np.append(steps * slopes, intercept_step * (shares @ errors))
+        fitted, ahead = moved, moved + no / (no + 3) * (moved - fitted)
+    return fitted[:-1], float(fitted[-1])
+
+
+def _logistic(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
