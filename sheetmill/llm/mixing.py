@@ -4,23 +4,25 @@ Documents are summed into cells, one per combination of values. Iterative propor
 (Deming and Stephan, 1940) then scales the cells' weights to each dimension's targets in turn, until
 all of them hold. A cell's weight, at most 1, is the probability that its documents are kept.
 
-Only the cells are shuffled, never the documents. Values that the targets do not name are pooled, so
-the fitted table is bounded by the targets and not by the corpus.
+Cells, targets and margins are all tables, so a dimension may have any number of values. The
+documents are shuffled only if the fitted cells are too many to broadcast.
 """
 
 import warnings
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import broadcast_if_small, materialize
+from sheetmill.execution import broadcast_if_small, join_skewed, materialize
 
-Targets = Mapping[str, Mapping[str | None, float]]
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
 
 DIMENSIONS = ("source", "lang", "topic")
-SWEEPS_PER_JOB = 8
+SWEEPS_PER_CHECK = 8
 MAX_WEIGHT = 1e9
 
 # Lower-case cues for a coarse topic, for corpora that come without one.
@@ -63,11 +65,12 @@ def mix_sources(
 ) -> DataFrame:
     """Every row, with its ``probability`` and whether it is ``kept`` in the mix.
 
-    ``targets`` gives, for each column, the relative weights of its values. The key None stands for
-    null and all values not named, which otherwise weigh 0. The default is ``tempered_targets``. The
-    mix is to hold ``token_share`` of the ``n_tokens`` of the rows whose values all have weight. A
-    value with too few tokens gives all it has, and the others make up for it. If the targets
-    contradict each other, the last column's hold best, and a warning says how far off the rest are.
+    ``targets`` gives, for each column, the relative weights of its values: a mapping, or a table
+    with one row per ``value`` and its ``weight``. The value None stands for null and all values not
+    named, which otherwise weigh 0. The default is ``tempered_targets``. The mix is to hold
+    ``token_share`` of the ``n_tokens`` of the rows whose values all have weight. A value with too
+    few tokens gives all it has, and the others make up for it. If the targets contradict each
+    other, the last column's hold best, and a warning says how far off the rest are.
 
     The draw depends on ``seed`` and ``doc_id`` only, so rows with one id, or none, draw alike. Null
     tokens count as 0. Columns called ``probability`` or ``kept`` are replaced, and an empty table
@@ -78,8 +81,8 @@ def mix_sources(
     tokens = F.sum(F.coalesce("n_tokens", F.lit(0))).alias("n_tokens")
     cells = materialize(docs.groupBy(*(targets or DIMENSIONS)).agg(tokens))
     targets = targets or tempered_targets(cells)
-    pooled = cells.groupBy(_cell_of(targets)).agg(tokens)
-    fitted = rake(pooled, targets, token_share, tolerance, max_sweeps)
+    keyed = cells.groupBy(_cell_of(targets)).agg(tokens)
+    fitted = rake(keyed, targets, token_share, tolerance, max_sweeps)
 
     probability = F.coalesce(fitted["probability"], F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
@@ -91,92 +94,111 @@ def mix_sources(
 
 
 def tempered_targets(
-    docs: DataFrame,
-    dimensions: Sequence[str] = DIMENSIONS,
-    exponent: float = 0.7,
-    max_values: int = 100,
+    docs: DataFrame, dimensions: Sequence[str] = DIMENSIONS, exponent: float = 0.7
 ) -> Targets:
     """Targets that weigh each value by a power of its ``n_tokens``, which evens out the mix.
 
-    The ``max_values`` largest values of a column are named. The rest, with null, weigh as one.
+    Each column gets a table of every ``value``, null included, with its ``weight``.
     """
-    targets = {}
-    n_tokens = docs.agg(F.sum("n_tokens")).first()[0] or 0
-    for name in dimensions:
-        sizes = docs.groupBy(F.col(name).cast("string").alias("value")).agg(
-            F.sum("n_tokens").alias("size")
-        )
-        named = dict(sizes.dropna().sort(F.desc("size"), "value").take(max_values))
-        named[None] = n_tokens - sum(named.values())
-        targets[name] = {value: max(size, 1) ** exponent for value, size in named.items()}
-    return targets
+    weight = F.pow(F.greatest(F.sum("n_tokens"), F.lit(1)), F.lit(exponent)).alias("weight")
+    return {
+        name: docs.groupBy(F.col(name).cast("string").alias("value")).agg(weight)
+        for name in dimensions
+    }
 
 
 def rake(
     cells: DataFrame, targets: Targets, token_share: float, tolerance: float, max_sweeps: int
 ) -> DataFrame:
-    """The ``probability`` of each pooled ``cell`` whose values all have weight."""
-    weights = {name: _by_place(weights) for name, weights in targets.items()}
-    for name, listed in weights.items():
-        cells = cells.where(_look_up(listed, name) > 0)
-    fitted = materialize(cells.withColumn("weight", F.lit(float(token_share))))
-    goals = {
-        name: _token_goals(fitted, name, listed, token_share) for name, listed in weights.items()
-    }
-    budget = max(sum(listed) for listed in goals.values())
-
-    probability = F.least("weight", F.lit(1.0))
-    margins = [
-        (
-            _look_up(listed, name),
-            F.sum(probability * F.col("n_tokens")).over(Window.partitionBy(F.col("cell")[name])),
-        )
-        for name, listed in goals.items()
-    ]
-    gap = reduce(F.greatest, (F.abs(goal - reached) for goal, reached in margins))
-    for _ in range(0, max_sweeps, SWEEPS_PER_JOB):
-        # In a single partition, the sweeps over this bounded table need no shuffle.
-        fitted = fitted.coalesce(1)
-        for goal, reached in margins * SWEEPS_PER_JOB:
-            scaled = F.col("weight") * F.coalesce(F.try_divide(goal, reached), F.lit(1.0))
-            fitted = fitted.withColumn("weight", F.least(scaled, F.lit(MAX_WEIGHT)))
-        fitted = materialize(fitted.withColumn("gap", gap))
-        widest = fitted.agg(F.max("gap")).first()[0] or 0
-        if widest <= tolerance * budget:
+    """The ``probability`` of each ``cell`` whose values all have weight."""
+    margins = {name: f"margin_{no}" for no, name in enumerate(targets)}
+    for name, margin in margins.items():
+        cells = _with_margin(cells, name, margin, _as_table(cells.sparkSession, targets[name]))
+    cells = materialize(cells)
+    fitted = cells.withColumn("weight", F.lit(float(token_share)))
+    for margin in margins.values():
+        goals = broadcast_if_small(_token_goals(cells, margin, token_share))
+        fitted = join_skewed(fitted, goals, [margin]).drop(f"{margin}_weight")
+    fitted = materialize(fitted)
+
+    for _ in range(0, max_sweeps, SWEEPS_PER_CHECK):
+        for margin in [*margins.values()] * SWEEPS_PER_CHECK:
+            # A step reads the table twice, so the plan would double each time if it were not cut.
+            fitted = materialize(_scale(fitted, margin))
+        missed = max(_missed_share(fitted, margin) for margin in margins.values())
+        if missed <= tolerance:
             break
     else:
-        warnings.warn(f"the mix misses a target by {widest / budget:.2%} of its tokens")
-    return fitted.select("cell", probability.alias("probability"))
+        warnings.warn(f"the mix misses a target by {missed:.2%} of its tokens")
+    return fitted.select("cell", _probability().alias("probability"))
 
 
 def _cell_of(targets: Targets) -> Column:
-    """Each column's value as its place among the named ones, from 1, or 0 for the rest."""
-    places = []
-    for name, weights in targets.items():
-        named = F.lit([str(value) for value in weights if value is not None]).cast("array<string>")
-        place = F.array_position(named, F.col(name).cast("string"))
-        places.append(F.coalesce(place, F.lit(0)).cast("int").alias(name))
-    return F.struct(*places).alias("cell")
-
-
-def _by_place(weights: Mapping[str | None, float]) -> list[float]:
-    named = (weight for value, weight in weights.items() if value is not None)
-    return [weights.get(None, 0), *named]
-
-
-def _look_up(by_place: Sequence[float], name: str) -> Column:
-    return F.lit([float(number) for number in by_place])[F.col("cell")[name]]
-
-
-def _token_goals(
-    cells: DataFrame, name: str, weights: Sequence[float], token_share: float
-) -> list[float]:
-    """Share the mix's tokens out by weight, asking of no value more than it has."""
-    supply = dict(cells.groupBy(F.col("cell")[name]).agg(F.sum("n_tokens")).collect())
-    waiting = sorted(supply, key=lambda place: supply[place] / weights[place])
-    goals, left = [0.0] * len(weights), token_share * sum(supply.values())
-    for no, place in enumerate(waiting):
-        share = weights[place] / sum(weights[other] for other in waiting[no:])
-        goals[place] = min(supply[place], left * share)
-        left -= goals[place]
-    return goals
+    return F.struct(*(F.col(name).cast("string").alias(name) for name in targets)).alias("cell")
+
+
+def _as_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    if isinstance(weights, DataFrame):
+        return weights.selectExpr("string(value) AS value", "double(weight) AS weight")
+    named = {None if value is None else str(value): float(w) for value, w in weights.items()}
+    schema = pa.schema({"value": pa.string(), "weight": pa.float64()})
+    return spark.createDataFrame(pa.table([list(named), list(named.values())], schema=schema))
+
+
+def _with_margin(cells: DataFrame, name: str, margin: str, weights: DataFrame) -> DataFrame:
+    """The cells whose value of ``name`` has weight, with the ``margin`` that they count towards.
+
+    That is the value, or null if it is not named, inside a struct so that nulls join as well.
+    """
+    named = broadcast_if_small(weights.selectExpr("value", "value AS named"))
+    placed = join_skewed(cells.withColumn("value", F.col("cell")[name]), named, ["value"], "left")
+    pooled = placed.select(*cells.columns, F.struct(F.col("named").alias("value")).alias(margin))
+    wanted = weights.where("weight > 0").select(
+        F.struct("value").alias(margin), F.col("weight").alias(f"{margin}_weight")
+    )
+    return join_skewed(pooled, broadcast_if_small(wanted), [margin])
+
+
+def _token_goals(cells: DataFrame, margin: str, token_share: float) -> DataFrame:
+    """Share the mix's tokens out by weight, asking of no value more than it has.
+
+    The tokens per unit of weight are raised until that exhausts no further value.
+    """
+    values = cells.groupBy(margin).agg(
+        F.sum("n_tokens").alias("supply"), F.max(f"{margin}_weight").alias("weight")
+    )
+    supply, weight = F.col("supply"), F.col("weight")
+    rate, n_open_before = 0.0, None
+    while True:
+        is_open = supply > rate * weight
+        n_open, open_weight, left = values.agg(
+            F.count_if(is_open),
+            F.sum(F.when(is_open, weight)),
+            token_share * F.sum(supply) - F.zeroifnull(F.sum(F.when(~is_open, supply))),
+        ).first()
+        if n_open in (0, n_open_before):
+            return values.select(margin, F.least(supply, rate * weight).alias(f"{margin}_goal"))
+        rate, n_open_before = max(rate, left / open_weight), n_open
+
+
+def _scale(fitted: DataFrame, margin: str) -> DataFrame:
+    """Scale the weights of each value's cells by how far the value is from its goal."""
+    factor = F.coalesce(F.try_divide("goal", "reached"), F.lit(1.0)).alias("factor")
+    factors = broadcast_if_small(_totals(fitted, margin).select(margin, factor))
+    scaled = F.least(F.col("weight") * F.col("factor"), F.lit(MAX_WEIGHT))
+    return join_skewed(fitted, factors, [margin]).withColumn("weight", scaled).drop("factor")
+
+
+def _missed_share(fitted: DataFrame, margin: str) -> float:
+    """The share of the mix that is lacking or in excess, summed so that small values count too."""
+    gap = "greatest(sum(greatest(goal - reached, 0)), sum(greatest(reached - goal, 0)))"
+    return _totals(fitted, margin).selectExpr(f"try_divide({gap}, sum(goal))").first()[0] or 0.0
+
+
+def _totals(fitted: DataFrame, margin: str) -> DataFrame:
+    reached = F.sum(_probability() * F.col("n_tokens")).alias("reached")
+    return fitted.groupBy(margin).agg(F.max(f"{margin}_goal").alias("goal"), reached)
+
+
+def _probability() -> Column:
+    return F.least("weight", F.lit(1.0))

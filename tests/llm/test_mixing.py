@@ -65,10 +65,30 @@ def test_targets_that_contradict_each_other_are_reported(docs):
     assert shares(mixed.toPandas(), "topic", "probability") == pytest.approx([0.8, 0.2])
 
 
-def test_small_values_are_pooled_with_null(docs):
-    targets = tempered_targets(docs.replace("2", None, "source"), ["source"], 1, max_values=1)
-    assert list(targets["source"]) == ["0", None]
-    assert targets["source"]["0"] == pytest.approx(targets["source"][None], 0.01)
+def test_every_value_and_null_has_a_tempered_target(spark):
+    docs = spark.range(300).selectExpr("string(nullif(id, 0)) AS source", "id + 1 AS n_tokens")
+    weights = dict(tempered_targets(docs, ["source"])["source"].collect())
+    assert weights == pytest.approx({str(no) if no else None: (no + 1) ** 0.7 for no in range(300)})
+
+
+def test_a_thousand_sources_are_each_evened_out(spark):
+    docs = spark.range(1000).selectExpr(
+        "id AS doc_id",
+        "string(id) AS source",
+        "'en' AS lang",
+        "'general' AS topic",
+        "if(id = 0, 4995, 10) AS n_tokens",
+    )
+    supply = np.array([4995, *[10] * 999])
+    goals = 0.6 * supply.sum() * supply**0.7 / (supply**0.7).sum()
+    mixed = mix_sources(docs).toPandas().sort_values("doc_id")
+    assert mixed["probability"].tolist() == pytest.approx((goals / supply).tolist())
+
+
+def test_values_that_given_targets_leave_out_are_pooled_with_null(docs):
+    mixed = mix_sources(docs.replace("2", None, "source"), {"source": {"0": 1, None: 3}}, 0.4)
+    found = dict(mixed.select("source", "probability").distinct().collect())
+    assert found == pytest.approx({"0": 0.2, "1": 0.6, None: 0.6}, abs=0.001)
 
 
 def test_odd_rows_are_all_kept_when_the_whole_corpus_is_asked_for(spark):
