@@ -25,14 +25,18 @@ _AS_CONSTANT = 0.9
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_docs: int = 5, n_leading: int = 2, constant_percent: int = 60
+    docs: DataFrame,
+    min_docs: int = 5,
+    n_leading: int = 2,
+    constant_percent: int = 60,
+    distinctive_tokens: int = 5,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``text`` without its ``recurring_lines``, and ``n_dropped``.
 
     The other lines stay as they are, in order. A null text stays null, one that loses every line
     becomes empty, and an empty table gives an empty result.
     """
-    found = recurring_lines(docs, min_docs, n_leading, constant_percent)
+    found = recurring_lines(docs, min_docs, n_leading, constant_percent, distinctive_tokens)
     dropped = found.groupBy("doc").agg(F.collect_set("line_no").alias("dropped"))
     # The outer transform gives the lines a name, so that the text is split only once.
     rest = """transform(array(split(text, '\n')), lines -> array_join(transform(
@@ -45,10 +49,18 @@ def drop_recurring_lines(
 
 
 def recurring_lines(
-    docs: DataFrame, min_docs: int = 5, n_leading: int = 2, constant_percent: int = 60
+    docs: DataFrame,
+    min_docs: int = 5,
+    n_leading: int = 2,
+    constant_percent: int = 60,
+    distinctive_tokens: int = 5,
 ) -> DataFrame:
     """The lines whose ``template`` is in ``n_docs`` >= ``min_docs`` documents.
 
+    Two different texts are enough for a distinctive template: one whose constant tokens number
+    ``distinctive_tokens`` and make up ``constant_percent`` of it, or more. Near copies are
+    different texts, so drop them first if one of them is to keep the lines that they share.
+
     Each is named by its ``doc`` (``doc_id`` and a hash of the text) and its ``line_no``, from 0.
     The tree has ``n_leading`` levels of tokens, and a template keeps ``constant_percent`` of the
     tokens at least. A line of nothing but variables, such as a row of figures, is compared as it
@@ -57,7 +69,9 @@ def recurring_lines(
     if min_docs < 2 or n_leading < 0 or not 0 < constant_percent <= 100:
         raise ValueError("needs min_docs >= 2, n_leading >= 0 and constant_percent from 1 to 100")
     lines = _parse(docs, n_leading)
-    leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= min_docs))
+    needed = F.when(F.size("tokens") >= distinctive_tokens, 2).otherwise(min_docs)
+    sized = lines.groupBy("leaf").agg((F.count("*") >= F.min(needed)).alias("is_busy"))
+    leaves = materialize(sized.where("is_busy"))
     spelled = F.array_join("tokens", " ")
     has_constant = F.btrim(F.replace(_masked(spelled), F.lit(VARIABLE))) != ""
     shape = F.when(has_constant, _masked(spelled)).otherwise(spelled)
@@ -71,9 +85,14 @@ def recurring_lines(
     n_docs = F.count_distinct("doc").alias("n_docs")
     shapes = suspects.select("shape_id", "leaf", "shape").distinct()
     weighed = materialize(shapes.join(suspects.groupBy("shape_id").agg(n_docs), "shape_id"))
-    templates = materialize(_generalize(weighed, constant_percent))
+    is_distinctive = _is_distinctive(distinctive_tokens, constant_percent).alias("is_distinctive")
+    templates = materialize(_generalize(weighed, constant_percent).select("*", is_distinctive))
     uses = suspects.select("doc", "line_no", "shape_id").join(templates, "shape_id")
-    recurring = uses.groupBy("template_id").agg(n_docs).where(F.col("n_docs") >= min_docs)
+    in_two_texts = F.min("doc.text_hash") != F.max("doc.text_hash")
+    tallied = uses.groupBy("template_id").agg(
+        n_docs, (F.bool_or("is_distinctive") & in_two_texts).alias("is_shared")
+    )
+    recurring = tallied.where((F.col("n_docs") >= min_docs) | F.col("is_shared"))
     counted = join_skewed(uses, recurring, ["template_id"])
     return counted.select("doc", "line_no", "template", "n_docs")
 
@@ -120,6 +139,12 @@ def _generalize(shapes: DataFrame, constant_percent: int) -> DataFrame:
     )
 
 
+def _is_distinctive(min_tokens: int, min_percent: int) -> Column:
+    tokens = F.split("template", " ")
+    n_constant = F.size(F.array_remove(tokens, VARIABLE))
+    return (n_constant >= min_tokens) & (n_constant * 100.0 / F.size(tokens) >= min_percent)
+
+
 def _doc() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
 

@@ -35,6 +35,18 @@ def test_templates_go_and_everything_else_stays(spark):
     )
 
 
+def test_a_distinctive_line_recurs_from_two_different_texts(spark):
+    dice = random.Random(12)
+    paragraph, sentence, copied = prose(dice, 60), prose(dice, 5), prose(dice, 60)
+    common = "Thanks for reading this\nfrom 1 2 to 3 4 at 5 6 by 7 8 of 9"
+    own = [f"{prose(dice, 8)}\n{common}" for _ in range(4)]
+    rows = [(no, f"{text}\n{paragraph if no < 2 else sentence}") for no, text in enumerate(own)]
+    copies = [(4, copied), (5, copied)]
+    assert rows_of(drop_recurring_lines(corpus(spark, [*rows, *copies]))) == in_order(
+        [*((no, text, 1) for no, text in enumerate(own)), *((*row, 0) for row in copies)]
+    )
+
+
 def found_plainly(rows: list[tuple], min_docs: int, n_leading: int, percent: int) -> list[tuple]:
     tree = defaultdict(list)
     for doc_id, text in rows:
@@ -52,10 +64,18 @@ def found_plainly(rows: list[tuple], min_docs: int, n_leading: int, percent: int
             needed = 0.9 * sorted(counts)[-math.ceil(n_tokens * percent / 100)]
             kept = (token if count >= needed else "<*>" for token, count in zip(shape, counts))
             uses[" ".join(kept)].append((doc_id, line_no))
+    texts = dict(rows)
+
+    def is_shared(template: str, lines: list[tuple]) -> bool:
+        constant = [token != "<*>" for token in template.split(" ")]
+        is_distinctive = sum(constant) >= 5 and 100 * sum(constant) >= percent * len(constant)
+        return is_distinctive and len({texts[doc_id] for doc_id, _ in lines}) > 1
+
     return in_order(
         (*line, template, n_docs)
         for template, lines in uses.items()
         if (n_docs := len({doc_id for doc_id, _ in lines})) >= min_docs
+        or is_shared(template, lines)
         for line in lines
     )
 
