@@ -1,7 +1,7 @@
 """Templates that are PDF files themselves. Needs the optional ``pypdf`` on the executors."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from io import BytesIO
 
 from sheetmill.rendering.blank import Options
@@ -40,7 +40,7 @@ class PdfTemplate:
 
 
 def describe(content: bytes) -> bytes:
-    """A PDF's JSON description, with a root node for each widget. Other bytes stay as they are."""
+    """A PDF's JSON description, with its field tree as stored. Other bytes stay as they are."""
     if not content.startswith(PDF_MAGIC):
         return content
     try:
@@ -49,39 +49,51 @@ def describe(content: bytes) -> bytes:
         description = {
             "pages": len(reader.pages),
             "hidden_layers": [_lookup(layer, "/Name") for layer in hidden],
-            "nodes": [
-                _box(widget.get_object(), page_no, float(page.mediabox.top))
-                for page_no, page in enumerate(reader.pages, 1)
-                for widget in page.annotations or []
-                if _lookup(widget, "/Subtype") == "/Widget"
-            ],
+            "nodes": _nodes(reader.pages),
         }
         return json.dumps(description).encode()
     except (pypdf.errors.PyPdfError, ValueError, TypeError, LookupError):
         return content
 
 
+def _nodes(pages: Iterable) -> list[dict]:
+    """The widgets and then the fields above them, each with its own name and its parent's place."""
+    placed = [
+        (widget.get_object(), _box(widget.get_object(), page_no, float(page.mediabox.top)))
+        for page_no, page in enumerate(pages, 1)
+        for widget in page.annotations or []
+        if _lookup(widget, "/Subtype") == "/Widget"
+    ]
+    places = {id(field): place for place, (field, _) in enumerate(placed)}
+    nodes = []
+    for field, box in placed:
+        parent = _lookup(field, "/Parent")
+        if parent is not None and id(parent) not in places:
+            places[id(parent)] = len(placed)
+            placed.append((parent, {}))
+        nodes.append({"name": _lookup(field, "/T"), "parent": places.get(id(parent)), **box})
+    return nodes
+
+
 def _box(widget: dict, page_no: int, page_top: float) -> dict:
-    fields = list(_with_parents(widget))
-    inherited = {key: field[key] for field in reversed(fields) for key in field}
     left, bottom, right, top = map(float, widget["/Rect"])
     return {
-        "name": ".".join(field["/T"] for field in reversed(fields) if "/T" in field),
-        "parent": None,
         "page": page_no,
-        "type": "check" if inherited.get("/FT") == "/Btn" else "text",
+        "type": "check" if _inherited(widget, "/FT") == "/Btn" else "text",
         "rect": [int(edge) for edge in (left, page_top - top, right - left, top - bottom)],
-        "max_len": inherited.get("/MaxLen"),
-        "tip": inherited.get("/TU"),
+        "max_len": _inherited(widget, "/MaxLen"),
+        "tip": _inherited(widget, "/TU"),
     }
 
 
-def _with_parents(field: dict | None) -> Iterator[dict]:
+def _inherited(field: dict | None, key: str):
     seen = set()
     while field is not None and id(field) not in seen:
+        if key in field:
+            return field[key]
         seen.add(id(field))
-        yield field
         field = _lookup(field, "/Parent")
+    return None
 
 
 def _lookup(entry, *keys: str):

@@ -1,0 +1,33 @@
+"""A PDF's field tree is handed on as it is stored, and named like any other template's."""
+
+import json
+from types import SimpleNamespace
+
+from sheetmill.rendering import pdf_template
+from sheetmill.sources.templates import boxes, decode_templates
+
+
+class Entry(dict):
+    def get_object(self) -> "Entry":
+        return self
+
+
+def test_fields_keep_their_own_names_until_they_are_decoded(spark, monkeypatch):
+    # The reader and its fields are made up for the test, which thus needs no PDF library.
+    group = Entry({"/T": "Candidate", "/MaxLen": 9})
+    passed = Entry({"/T": "Passed", "/FT": "/Btn", "/Parent": group})
+    widget = {"/Subtype": "/Widget", "/Rect": [10, 700, 99, 714]}
+    widgets = [
+        Entry(widget | {"/T": "Name", "/Parent": group}),
+        Entry(widget | {"/Parent": passed}),
+    ]
+    page = SimpleNamespace(annotations=widgets, mediabox=SimpleNamespace(top=792))
+    reader = SimpleNamespace(pages=[page], root_object=Entry())
+    monkeypatch.setattr(pdf_template, "pypdf", SimpleNamespace(PdfReader=lambda _: reader))
+
+    description = pdf_template.describe(pdf_template.PDF_MAGIC)
+    stored = [(node["name"], node["parent"]) for node in json.loads(description)["nodes"]]
+    assert stored == [("Name", 2), (None, 3), ("Candidate", None), ("Passed", 2)]
+    decoded = decode_templates(spark.createDataFrame([(description,)], "content binary"))
+    found = [(box.field_name, box.type, box.max_len) for box in decoded.select(boxes()).first()[0]]
+    assert found == [("Candidate.Name", "text", 9), ("Candidate.Passed", "check", 9)]
