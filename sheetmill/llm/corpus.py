@@ -1,5 +1,7 @@
 """The tables of a corpus, and picking documents out of them by id."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,20 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def item_batches(items: DataFrame, max_chars: int) -> Iterator[list[tuple[int, str]]]:
+    """The distinct items with a text, in lists of at most ``max_chars``, or of one longer item."""
+    listed = items.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
+    batch, n_chars = [], 0
+    for item_id, text in listed.where("text != ''").distinct().toLocalIterator():
+        if batch and n_chars + len(text) > max_chars:
+            yield batch
+            batch, n_chars = [], 0
+        batch.append((item_id, text))
+        n_chars += len(text)
+    if batch:
+        yield batch
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is among those of ``ids``. Null matches null."""
     return _join_ids(screen(docs, ids, "doc_id"), ids, "left_semi")

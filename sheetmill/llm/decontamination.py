@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sheetmill import storage
 from sheetmill.execution import spread
 from sheetmill.llm.arrays import code_points, slabs
-from sheetmill.llm.corpus import use_small_batches, whole_text
+from sheetmill.llm.corpus import item_batches, use_small_batches, whole_text
 from sheetmill.llm.edit_search import PatternIndex
 
 BLOCK_CHARS = 1 << 21
@@ -41,7 +41,7 @@ def find_items(
     spark, folder = docs.sparkSession, storage.new_scratch_folder(docs.sparkSession)
     use_small_batches(spark)
     texts = spread(_keyed(docs))
-    for block in _blocks(items, block_chars):
+    for block in item_batches(items, block_chars):
         shared = spark.sparkContext.broadcast(block)
         _search(texts, shared, error_percent).write.parquet(folder, mode="append")
         shared.destroy()
@@ -95,20 +95,6 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """Lists of items with at most ``block_chars`` characters, or of one longer item."""
-    listed = items.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
-    block, n_chars = [], 0
-    for item_id, text in listed.where("text != ''").distinct().toLocalIterator():
-        if block and n_chars + len(text) > block_chars:
-            yield block
-            block, n_chars = [], 0
-        block.append((item_id, text))
-        n_chars += len(text)
-    if block:
-        yield block
-
-
 def _search(texts: DataFrame, block: Broadcast, error_percent: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalize = _Normalizer()
