@@ -14,9 +14,13 @@ from sheetmill.llm.exact_dedup import mark_copies
 from sheetmill.llm.fixity import build_trees, list_archives, locate_corruption
 from sheetmill.llm.jaccard_join import near_copy_groups
 from sheetmill.llm.labelled import in_fold
+from sheetmill.llm.lexical_search import search
 from sheetmill.llm.licenses import scan_licenses
 from sheetmill.llm.line_templates import drop_recurring_lines
+from sheetmill.llm.manifest import build_manifest, inclusion_proofs, verify_rows
 from sheetmill.llm.mixing import DIMENSIONS, mix_sources, with_topic_and_tokens
+from sheetmill.llm.pii import personal_spans, redact, train_detector
+from sheetmill.llm.pii_examples import planted_examples
 from sheetmill.llm.quality import quality_score, train_quality
 from sheetmill.llm.token_counts import count_tokens, load_vocabulary
 from sheetmill.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
@@ -109,6 +113,51 @@ def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_copies(_documents(spark, data_dir))
 
 
+def search_benchmark_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` documents that rank highest by BM25 for each item of the benchmark."""
+    return search(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), k)
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of all documents, and for each the proof that it is one of them."""
+    return inclusion_proofs(build_manifest(_documents(spark, data_dir)))
+
+
+def verify_copy(spark: SparkSession, data_dir: str, *, copy_dir: str) -> DataFrame:
+    """For every document in ``copy_dir``, whether it folds to the root of the originals."""
+    return verify_rows(_documents(spark, copy_dir), build_manifest(_documents(spark, data_dir)))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ``spans`` of personal data, as ``kind:start:end`` joined by commas.
+
+    The strict matches among them are also counted by kind, and digested as ``base_sha256``.
+    """
+
+    def listed(spans: str) -> str:
+        parts = f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))"
+        return f"array_join({parts}, ',')"
+
+    docs = _documents(spark, data_dir)
+    spans = personal_spans(train_detector(planted_examples(docs)))
+    found = spread(docs).select("doc_id", spans.alias("found"))
+    return found.selectExpr("*", "filter(found, span -> span.is_strict) AS base").selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(base) - size(array_remove(base.kind, '{kind}'))) AS n_{kind}"
+            for kind in ("email", "ip", "card", "phone")
+        ),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('found')} AS spans",
+    )
+
+
+def redact_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with a tag in place of each span of personal data."""
+    docs = _documents(spark, data_dir)
+    return redact(spread(docs), train_detector(planted_examples(docs)))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 

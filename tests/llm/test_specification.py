@@ -3,14 +3,15 @@
 import duckdb
 import pytest
 
-from sheetmill.llm.jobs import group_exact_copies, group_near_copies
+from sheetmill.llm.jobs import group_exact_copies, group_near_copies, search_benchmark_items
 from sheetmill.specification import sql_for
 from tests.llm.support import in_order
 from tests.support import rows_of
 
 
-@pytest.mark.parametrize("job", [group_exact_copies, group_near_copies])
+@pytest.mark.parametrize("job", [group_exact_copies, group_near_copies, search_benchmark_items])
 def test_job_gives_what_its_sql_states(spark, sample_dir, job):
     db = duckdb.connect()
-    db.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+    for name in ("documents", "benchmark"):
+        db.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
     assert rows_of(job(spark, sample_dir)) == in_order(db.sql(sql_for(job)).fetchall())
