@@ -13,7 +13,7 @@ CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "propriet
 
 
 class Rule(NamedTuple):
-    """``sentences`` are identifiers that follow each other. A question mark makes one optional."""
+    """``sentences`` are identifiers that follow each other. One may be optional? or repeated+."""
 
     license: str
     category: str
@@ -36,9 +36,10 @@ _CLAUSES = {
     "zlib-origin": "the origin of this software must not be misrepresented",
     "zlib-altered": "altered source versions must be plainly marked as such.{0,60} software",
     "unlicense-release": "free and unencumbered software released into the public domain",
+    "dedication": "(?:dedicated to|(?:released|placed) in(?:to)?) the public domain",
     "apache-copy": "you may obtain a copy of the license at",
     "apache-as-is": "software distributed under the license is distributed on an as is basis",
-    "apache-see": "see the license for the specific language governing permissions",
+    "apache-see": "see the license for the specific language governing (?:permissions|rights)",
     "gnu-no-warranty": "distributed in the hope that it will be useful but without any warranty",
     "gnu-see": "see the gnu.{0,10} general public license for more details",
     "gnu-copy": "you should have received a copy of the gnu.{0,10} general public license",
@@ -68,10 +69,11 @@ _COMMONS_KINDS = {
 }
 _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
-# The words that put a work under a licence that is then named.
+# The words that put a work under a licence that is then named. An ampersand stands for them before
+# each further name of a list, and a bar for the "or" between two.
 GRANT = (
     "(?:(?:licensed|released|distributed|published|provided|available|modify it|to you) under"
-    "|is subject to|governed by|spdx license identifier)"
+    "|is subject to|governed by|spdx license identifier|&)"
     "(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 )
 
@@ -92,6 +94,7 @@ def _named_licenses() -> list[tuple[str, str, str]]:
         ("BSD", "permissive", "bsd"),
         ("Apache-2.0", "permissive", f"apache(?: license)?{_version('2.0')}"),
         ("BSL-1.0", "permissive", f"(?:boost software license|bsl){_version('1.0')}"),
+        ("MPL-1.1", "copyleft", f"(?:mozilla public license|mpl){_version('1.1')}"),
         ("MPL-2.0", "copyleft", f"(?:mozilla public license|mpl){_version('2.0')}"),
         ("EPL-2.0", "copyleft", f"(?:eclipse public license|epl){_version('2.0')}"),
         ("CC0-1.0", "public_domain", "(?:creative commons )?cc0"),
@@ -104,7 +107,7 @@ def _named_licenses() -> list[tuple[str, str, str]]:
         for number in versions:
             versioned = name + _version(number)
             named.append((f"{short}-{number}-or-later", "copyleft", versioned + later))
-            named.append((f"{short}-{number}-only", "copyleft", versioned))
+            named.append((f"{short}-{number}-only", "copyleft", versioned + "(?: only)?"))
         named.append((short, "copyleft", name))
     for kind, category in _COMMONS_KINDS.items():
         name = " ".join(["(?:cc|creative commons)", *map(_COMMONS_TERMS.get, kind.split("-"))])
@@ -113,14 +116,42 @@ def _named_licenses() -> list[tuple[str, str, str]]:
     return named
 
 
+NAMES = {name: pattern for name, _, pattern in _named_licenses()}
+
 # Where patterns match at the same place, the first one counts.
 SENTENCES = {
-    "denial": f"(?:not|never|no longer) {GRANT}",
+    "denial": f"(?:not|never|no longer|(?:is|are|was|were)n t) {GRANT}",
+    "or": r"\|",
     **_CLAUSES,
-    **{f"under-{name}": f"{GRANT} {pattern}" for name, _, pattern in _named_licenses()},
+    **{f"under-{name}": f"{GRANT} {pattern}" for name, pattern in NAMES.items()},
 }
 
+# Words that limit what a sentence grants.
+QUALIFIERS = (
+    "no", "not", "cannot", r"\w+n t", "never", "only", "solely", "exclusively", "except", "unless",
+    "until", "but", "must", "shall", "provided that", "subject to", r"restrict\w*", r"prohibit\w*",
+    r"forbid\w*", r"(?:non)?commercial\w*",
+)
+# Where the licences' own sentences use such words outside their telling parts.
+STOCK_WORDING = (
+    "without restriction",
+    "but not limited to",
+    "subject to the following (?:conditions|restrictions)",
+    "provided that the following conditions are met",
+    "the name of the author may not",
+    "must display the following acknowledge?ment",
+    "including commercial applications",
+    "you must not claim that you wrote",
+    "unless required by applicable law",
+    "you may not use this file except in compliance with the license",
+    "if not (?:see|write)",
+)
+# What may follow a licence's name: these words, and then a pointer or credit with any words at all.
+NEUTRAL_WORDS = ("the", "licenses?", "version", "international", "unported", "universal", "[0-9.]+")
+POINTERS = ("see", "by", "copyright", "https?", "as published", "(?:that|which) can be found")
+
 _BSD = "bsd-permission bsd-source bsd-binary"
+_APACHE = "apache-copy apache-as-is apache-see"
 # Where rules match at the same place, the first one counts.
 RULES = (
     Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd-advertising bsd-endorsement"),
@@ -132,8 +163,10 @@ RULES = (
     Rule("0BSD", "permissive", "0bsd-permission as-is?"),
     Rule("Zlib", "permissive", "as-is? no-liability? zlib-permission zlib-origin zlib-altered"),
     Rule("Unlicense", "public_domain", "unlicense-release"),
+    Rule("Public-Domain", "public_domain", "dedication"),
+    Rule("MPL-1.1", "copyleft", f"under-MPL-1.1 {_APACHE} rights-reserved"),
     *(Rule(name, category, f"under-{name}") for name, category, _ in _named_licenses()),
-    Rule("All-Rights-Reserved", "proprietary", "rights-reserved"),
+    Rule("All-Rights-Reserved", "proprietary", "rights-reserved+"),
 )
 
 # Sentences that any rule takes in: a reservation that its grant then lifts, and the small print.

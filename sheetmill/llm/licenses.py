@@ -3,8 +3,9 @@
 This follows German et al., "A Sentence-Matching Method for Automatic License Identification of
 Source Code Files" (2010). A text is cut into sentences. Those that speak of rights are normalised
 and mapped to the identifiers of known sentences, and the sequence of identifiers is matched against
-ordered rules. A licence with a clause added or moved thus matches no rule, and is reported as
-unknown rather than as its look-alike. All of it is column expressions, with no shuffle.
+ordered rules. A known sentence with words left over that qualify it also counts as an ``unknown``
+clause. A licence with a clause inserted or moved matches no rule, and one that an unknown clause
+adjoins loses its category. All of it is column expressions, with no shuffle.
 """
 
 import operator
@@ -16,18 +17,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.execution import compute_once
-from sheetmill.llm.license_rules import CATEGORIES, CLOSINGS, OPENINGS, RULES, SENTENCES, Rule
+from sheetmill.llm.license_rules import (
+    CATEGORIES,
+    CLOSINGS,
+    GRANT,
+    NAMES,
+    NEUTRAL_WORDS,
+    OPENINGS,
+    POINTERS,
+    QUALIFIERS,
+    RULES,
+    SENTENCES,
+    STOCK_WORDING,
+    Rule,
+)
 
-UNKNOWN = "unknown"
+# The identifiers of sentences that are not known: one that sets terms, and one that does not.
+UNKNOWN, MENTION = "unknown", "mention"
 # Every known sentence holds one of these, so texts and sentences without any are passed over.
 CUES = (
     "licen", "right", "permission", "distribut", "software", "warrant", "liable",
-    "under", "subject", "governed",
+    "under", "subject", "governed", "commercial", "domain",
 )
-_SETS_TERMS = (
-    r"\b(?:licen[sc]|redistribut|warrant[iy]|permission (?:is|to)|software (?:may|shall|must))"
+LEGAL_MATTER = (
+    r"\b(?:licens|redistribut|warrant[iy]|permission (?:is|to)|software (?:may|shall|must|cannot)"
+    r"|(?:non)?commercial (?:use|purposes)|used? commercially)"
 )
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n\s*\n"
+SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n\s*\n"
+# A tag ends with its line.
+TAG_LINE = r"spdx-license-identifier:[^\n]*"
 
 
 def scan_licenses(
@@ -39,8 +57,11 @@ def scan_licenses(
     """For every row: ``doc_id``, its ``licenses``, their ``category``, and the evidence.
 
     ``sentences`` lists the identifiers found, and ``n_unexplained`` counts those that no rule takes
-    in. The category is the most restrictive one among the licences. Without a licence it is
-    ``unknown`` if anything is unexplained, and else ``none``, as for a null or empty text.
+    in. The category is the most restrictive one among the licences, where of those joined by "or"
+    the mildest counts. It is ``unknown`` if an unknown clause adjoins a licence that would allow
+    commercial use, or if there is no licence but something unexplained. Otherwise it is ``none``,
+    as for a null or empty text. Each row is scanned alone and to its end, however long or often
+    repeated it is. Other columns are ignored, and an empty table gives an empty result.
     """
     identified = compute_once(docs.select("doc_id", "text"), sentences=_identify(sentences, cues))
     patterns = [_rule_pattern(rule) for rule in rules]
@@ -51,13 +72,19 @@ def scan_licenses(
     def of_rules(values: list) -> Column:
         return F.transform("numbers", lambda number: F.lit(values)[number])
 
-    strictest = F.array_max(of_rules([CATEGORIES.index(rule.category) for rule in rules]))
+    rank = _strictest(of_rules([CATEGORIES.index(rule.category) for rule in rules]))
     n_unexplained = F.size("sentences") - F.regexp_count(F.array_join("matches", ""), F.lit(" "))
-    unlicensed = F.when(n_unexplained > 0, UNKNOWN).otherwise("none")
+    around = F.regexp_replace(sequence, "|".join(patterns), " #")
+    is_qualified = around.rlike(f"# {UNKNOWN}|{UNKNOWN} #")
+    category = (
+        F.when(F.size("matches") == 0, F.when(n_unexplained > 0, UNKNOWN).otherwise("none"))
+        .when(is_qualified & (rank < CATEGORIES.index("restricted")), UNKNOWN)
+        .otherwise(F.get(F.lit(list(CATEGORIES)), rank))
+    )
     return compute_once(matched, numbers=numbers).select(
         "doc_id",
         F.array_distinct(of_rules([rule.license for rule in rules])).alias("licenses"),
-        F.coalesce(F.get(F.lit(list(CATEGORIES)), strictest), unlicensed).alias("category"),
+        category.alias("category"),
         "sentences",
         n_unexplained.alias("n_unexplained"),
     )
@@ -69,14 +96,24 @@ def _identify(sentences: Mapping[str, str], cues: Sequence[str]) -> Column:
     def has_cue(text: Column) -> Column:
         return reduce(operator.or_, map(text.contains, cues))
 
+    known, stock = _whole_words(sentences.values()), _whole_words(STOCK_WORDING)
+    neutral_end = f"#(?: |{_whole_words(NEUTRAL_WORDS)})*+(?:{_whole_words(POINTERS)}[^#]*+)?$"
+
     def identifiers(normal: Column) -> Column:
-        found = _find_all(normal, f"(?<![^ ])(?:{'|'.join(sentences.values())})")
-        known = F.transform(found, lambda words: _first_fit(words, sentences.items()))
-        unknown = F.when(normal.rlike(_SETS_TERMS), F.array(F.lit(UNKNOWN))).otherwise(F.array())
-        return F.when(F.size(found) > 0, known).otherwise(unknown)
+        found = _find_all(normal, known)
+        named = F.transform(found, lambda words: _first_fit(words, sentences.items()))
+        left = F.regexp_replace(F.regexp_replace(normal, known, "#"), stock, "")
+        is_qualified = left.rlike(_whole_words(QUALIFIERS))
+        goes_on = F.element_at(named, -1).startswith("under-") & ~left.rlike(neutral_end)
+        return (
+            F.when(F.size(found) == 0, _unknown(normal, is_qualified))
+            .when(is_qualified | goes_on, F.array_append(named, UNKNOWN))
+            .otherwise(named)
+        )
 
     def of_text(text: Column) -> Column:
-        legal = F.transform(F.filter(F.split(text, _SENTENCE_END), has_cue), _normalize)
+        cut = F.split(F.regexp_replace(text, TAG_LINE, "$0\n"), SENTENCE_END)
+        legal = F.transform(F.transform(F.filter(cut, has_cue), _normalize), _mark_lists)
         return F.flatten(F.transform(legal, identifiers))
 
     # As an array of one text or none, the text is lowered once, and a null one gives no sentences.
@@ -88,14 +125,50 @@ def _normalize(sentence: Column) -> Column:
     return F.trim(F.replace(words, F.lit("licenc"), F.lit("licens")))
 
 
+def _mark_lists(normal: Column) -> Column:
+    """Mark the further names in a sentence that grants several licences."""
+    before_name = f" (?:under )?(?:the )?(?={_whole_words(NAMES.values())})"
+    choices = F.regexp_replace(normal, f"(?: and)? or{before_name}", " | & ")
+    marked = F.regexp_replace(choices, f" and{before_name}", " & ")
+    return F.when(normal.rlike(GRANT), marked).otherwise(normal)
+
+
+def _unknown(normal: Column, is_qualified: Column) -> Column:
+    identifier = F.when(is_qualified, UNKNOWN).otherwise(MENTION)
+    return F.when(normal.rlike(LEGAL_MATTER), F.array(identifier)).otherwise(F.array())
+
+
+def _strictest(ranks: Column) -> Column:
+    """The highest rank of the ``matches``, after each choice among them has taken its lowest."""
+    undecided = F.lit(len(CATEGORIES))
+
+    def state(strictest: Column, choice: Column) -> Column:
+        return F.struct(strictest.alias("strictest"), choice.alias("choice"))
+
+    def take_in(so_far: Column, match: Column) -> Column:
+        choice = F.least(so_far["choice"], match["rank"])
+        still_open = state(so_far["strictest"], choice)
+        made = state(F.greatest(so_far["strictest"], choice), undecided)
+        return F.when(match["matches"].endswith(" or"), still_open).otherwise(made)
+
+    matches = F.arrays_zip("matches", ranks.alias("rank"))
+    return F.aggregate(matches, state(F.lit(0), undecided), take_in)["strictest"]
+
+
 def _rule_pattern(rule: Rule) -> str:
     """A pattern over identifiers, each of which stands behind a space."""
 
     def any_of(*identifiers: str) -> str:
         return f"(?: (?:{'|'.join(map(re.escape, identifiers))})(?![^ ]))"
 
-    steps = (any_of(step.rstrip("?")) + "?" * step.endswith("?") for step in rule.sentences.split())
-    return f"{any_of(*OPENINGS)}{{0,8}}{''.join(steps)}{any_of(*CLOSINGS)}*+"
+    steps = [(step.rstrip("?+"), step[-1]) for step in rule.sentences.split()]
+    body = "".join(any_of(name) + {"?": "?", "+": "++"}.get(mark, "") for name, mark in steps)
+    opening = "" if steps[0][0] in OPENINGS else f"{any_of(*OPENINGS)}*+"
+    return f"{opening}{body}{any_of(*CLOSINGS)}*+{any_of('or')}?"
+
+
+def _whole_words(patterns: Iterable[str]) -> str:
+    return f"(?<![^ ])(?:{'|'.join(patterns)})(?![^ ])"
 
 
 def _find_all(text: Column, pattern: str) -> Column:

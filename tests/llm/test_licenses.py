@@ -1,9 +1,13 @@
 """Licence recognition, on the licences' own wording under made-up holders."""
 
 import random
+import re
 
 import pytest
 
+from sheetmill.llm import license_rules as known
+from sheetmill.llm import licenses
+from sheetmill.llm.corpus import read_corpus_table
 from sheetmill.llm.licenses import scan_licenses
 from tests.llm.support import corpus, prose
 from tests.support import rows_of
@@ -75,6 +79,29 @@ CASES = {
     ),
     "said many times": ("Released under the ISC license. " * 3000, ["ISC"], "permissive", 0),
     "denied": ("This is not licensed under the MIT License.", [], "unknown", 1),
+    "denied in short": ("This work isn't licensed under the MIT License.", [], "unknown", 1),
+    "ninety holders": ("\n".join(BSD[:1] * 89 + BSD), ["BSD-3-Clause"], "permissive", 0),
+    "holders alone": ("\n".join(BSD[:1] * 5000), ["All-Rights-Reserved"], "proprietary", 0),
+    "both of two": (
+        "# SPDX-License-Identifier: MIT AND GPL-3.0-only\nimport os",
+        ["MIT", "GPL-3.0-only"], "copyleft", 0,
+    ),
+    "either of two": (
+        "Licensed under the GPL or the MIT license.", ["GPL", "MIT"], "permissive", 0,
+    ),
+    "qualified": (
+        "Licensed under the MIT License for non-commercial use only.", ["MIT"], "unknown", 1,
+    ),
+    "words left over": ("Licensed under the MIT License to my friends.", ["MIT"], "unknown", 1),
+    "a clause behind": (
+        " ".join([*MIT, "The Software may not be used commercially."]), ["MIT"], "unknown", 1,
+    ),
+    "a title and a pointer": (
+        "MIT License\n\nReleased under the MIT License (see COPYING).", ["MIT"], "permissive", 1,
+    ),
+    "dedication": (
+        "This work is dedicated to the public domain.", ["Public-Domain"], "public_domain", 0,
+    ),
     "no notice": ("Under a tree at MIT. Hats are available under mittens.", [], "none", 0),
     "empty": ("", [], "none", 0),
     "null": (None, [], "none", 0),
@@ -102,3 +129,77 @@ def test_every_row_is_scanned_alone(spark):
     docs = corpus(spark, [(None, "All rights reserved.")] * 2)
     assert rows_of(scan_licenses(docs), "doc_id", "category") == [(None, "proprietary")] * 2
     assert scan_licenses(corpus(spark, [])).isEmpty()
+
+
+def whole(patterns) -> str:
+    return f"(?<![^ ])(?:{'|'.join(patterns)})(?![^ ])"
+
+
+def identified_plainly(sentence: str) -> list[str]:
+    normal = " ".join(re.findall(r"(?:[a-z0-9+]|(?<=[0-9])\.(?=[0-9]))+", sentence))
+    normal = normal.replace("licenc", "licens")
+    if re.search(known.GRANT, normal):
+        for joint, marks in ((" and or| or", " | & "), (" and", " & ")):
+            name = whole(known.NAMES.values())
+            normal = re.sub(f"(?:{joint}) (?:under )?(?:the )?(?={name})", marks, normal)
+    found, left, rest = [], [], normal
+    while rest:
+        for name, pattern in [*known.SENTENCES.items(), (None, "[^ ]+")]:
+            if match := re.match(whole([pattern]), rest):
+                found += [name] if name else []
+                left.append("#" if name else match[0])
+                rest = rest[match.end() + 1 :]
+                break
+    left = re.sub(whole(known.STOCK_WORDING), "", " ".join(left))
+    is_qualified = re.search(whole(known.QUALIFIERS), left)
+    if not found:
+        is_legal = re.search(licenses.LEGAL_MATTER, normal)
+        return ["unknown" if is_qualified else "mention"] if is_legal else []
+    tail = re.sub(whole(known.NEUTRAL_WORDS), "", left.rpartition("#")[2]).strip()
+    goes_on = found[-1].startswith("under-") and tail and not re.match(whole(known.POINTERS), tail)
+    return [*found, "unknown"] if is_qualified or goes_on else found
+
+
+def end_of_match(rule: known.Rule, found: list, place: int) -> int | None:
+    while found[place] in known.OPENINGS and not rule.sentences.startswith(found[place]):
+        place += 1
+    for step in rule.sentences.split():
+        start = place
+        while found[place] == step.rstrip("?+") and (place == start or step.endswith("+")):
+            place += 1
+        if place == start and not step.endswith("?"):
+            return None
+    while found[place] in known.CLOSINGS:
+        place += 1
+    return place + (found[place] == "or")
+
+
+def scanned_plainly(text: str | None) -> tuple:
+    lowered = re.sub(licenses.TAG_LINE, r"\g<0>\n", (text or "").lower())
+    sentences = re.split(licenses.SENTENCE_END, lowered, flags=re.ASCII)
+    legal = [sentence for sentence in sentences if any(cue in sentence for cue in licenses.CUES)]
+    found = [*(name for sentence in legal for name in identified_plainly(sentence)), None]
+    names, choices, n_unexplained, is_qualified, place = [], [], 0, False, 0
+    while found[place]:
+        fits = ((rule, end) for rule in known.RULES if (end := end_of_match(rule, found, place)))
+        rule, end = next(fits, (None, place + 1))
+        if rule:
+            names.append(rule.license)
+            choices += [] if found[place - 1] == "or" else [[]]
+            choices[-1].append(known.CATEGORIES.index(rule.category))
+            is_qualified |= "unknown" in (found[place - 1], found[end])
+        n_unexplained, place = n_unexplained + (not rule), end
+    category = known.CATEGORIES[max(map(min, choices))] if names else "none"
+    is_mild = category not in ("restricted", "proprietary")
+    if (is_qualified and is_mild) or (n_unexplained and not names):
+        category = "unknown"
+    return list(dict.fromkeys(names)), category, found[:-1], n_unexplained
+
+
+def test_a_plain_matcher_agrees_on_sample_documents_and_mixed_notices(spark, sample_dir):
+    dice = random.Random(16)
+    notices = [*MIT, *BSD, *(text for text, *_ in CASES.values() if text and len(text) < 2000)]
+    texts = [text for (text,) in rows_of(read_corpus_table(spark, sample_dir, "documents"), "text")]
+    texts += [dice.choice(" \n").join(dice.choices(notices, k=3)) for _ in range(300)]
+    found = sorted(scan_licenses(corpus(spark, enumerate(texts))).collect())
+    assert [row[1:] for row in found] == list(map(scanned_plainly, texts))
