@@ -10,7 +10,7 @@ Those places are counted rather than merged line by line. So the templates do no
 order of the lines, and a leaf of any size is spread over the cluster.
 
 Lines end at a line feed, and tokens at ASCII white space. Blank lines always stay. Rows with the
-same id and text count as one document, whether or not the id is null.
+same text count as one document, whatever their ids, so exact copies take nothing from each other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,18 +30,32 @@ def drop_recurring_lines(
     n_leading: int = 2,
     constant_percent: int = 60,
     distinctive_tokens: int = 5,
+    passage_tokens: int = 30,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``text`` without its ``recurring_lines``, and ``n_dropped``.
 
-    The other lines stay as they are, in order. A null text stays null, one that loses every line
-    becomes empty, and an empty table gives an empty result.
+    What is content rather than boilerplate stays in the first document that holds it. That is a
+    line of fewer than ``min_docs`` documents, and all the lines that a document is the first to
+    hold if together they have ``passage_tokens``, or three quarters of its tokens. So the first of
+    a group of near copies keeps its text.
+
+    The other lines stay as they are, in order, however long the text. A null text stays null, one
+    that loses every line becomes empty, other columns are ignored, and an empty table stays empty.
     """
     found = recurring_lines(docs, min_docs, n_leading, constant_percent, distinctive_tokens)
-    dropped = found.groupBy("doc").agg(F.collect_set("line_no").alias("dropped"))
+    by_doc = found.groupBy("doc").agg(
+        F.expr("collect_set(line_no) FILTER (WHERE NOT is_first) AS repeats"),
+        F.expr("collect_set(struct(line_no, n_docs, n_tokens)) FILTER (WHERE is_first) AS firsts"),
+    )
+    is_original = f"""aggregate(firsts.n_tokens, 0L, (total, n) -> total + n)
+        >= least({passage_tokens}, 0.75 * regexp_count(text, r'\\S+'))"""
+    dropped = f"""if(size(firsts) > 0 AND NOT {is_original},
+        repeats || filter(firsts, line -> line.n_docs >= {min_docs}).line_no, repeats)"""
+    rows = docs.select(_doc(), "text").join(by_doc, "doc", "left")
     # The outer transform gives the lines a name, so that the text is split only once.
     rest = """transform(array(split(text, '\n')), lines -> array_join(transform(
         array_except(sequence(0, size(lines) - 1), dropped), no -> lines[no]), '\n'))[0]"""
-    return docs.select(_doc(), "text").join(dropped, "doc", "left").selectExpr(
+    return compute_once(rows, dropped=F.expr(f"nvl2(firsts, {dropped}, NULL)")).selectExpr(
         "doc.doc_id",
         f"if(dropped IS NULL, text, {rest}) AS text",
         "coalesce(array_size(dropped), 0) AS n_dropped",
@@ -58,10 +72,10 @@ def recurring_lines(
     """The lines whose ``template`` is in ``n_docs`` >= ``min_docs`` documents.
 
     Two different texts are enough for a distinctive template: one whose constant tokens number
-    ``distinctive_tokens`` and make up ``constant_percent`` of it, or more. Near copies are
-    different texts, so drop them first if one of them is to keep the lines that they share.
+    ``distinctive_tokens`` and make up ``constant_percent`` of it, or more.
 
-    Each is named by its ``doc`` (``doc_id`` and a hash of the text) and its ``line_no``, from 0.
+    Each is named by its ``doc`` (``doc_id`` and a hash of the text) and its ``line_no``, from 0. It
+    has ``n_tokens``, and ``is_first`` if no document with a lower id holds its template.
     The tree has ``n_leading`` levels of tokens, and a template keeps ``constant_percent`` of the
     tokens at least. A line of nothing but variables, such as a row of figures, is compared as it
     is.
@@ -70,8 +84,8 @@ def recurring_lines(
         raise ValueError("needs min_docs >= 2, n_leading >= 0 and constant_percent from 1 to 100")
     lines = _parse(docs, n_leading)
     needed = F.when(F.size("tokens") >= distinctive_tokens, 2).otherwise(min_docs)
-    sized = lines.groupBy("leaf").agg((F.count("*") >= F.min(needed)).alias("is_busy"))
-    leaves = materialize(sized.where("is_busy"))
+    is_busy = (F.count("*") >= F.min(needed)) & (F.min("doc.text_hash") != F.max("doc.text_hash"))
+    leaves = materialize(lines.groupBy("leaf").agg(is_busy.alias("is_busy")).where("is_busy"))
     spelled = F.array_join("tokens", " ")
     has_constant = F.btrim(F.replace(_masked(spelled), F.lit(VARIABLE))) != ""
     shape = F.when(has_constant, _masked(spelled)).otherwise(spelled)
@@ -82,19 +96,23 @@ def recurring_lines(
         .withColumn("shape_id", _id_of("shape"))
     )
 
-    n_docs = F.count_distinct("doc").alias("n_docs")
+    n_docs = F.count_distinct("doc.text_hash").alias("n_docs")
     shapes = suspects.select("shape_id", "leaf", "shape").distinct()
     weighed = materialize(shapes.join(suspects.groupBy("shape_id").agg(n_docs), "shape_id"))
     is_distinctive = _is_distinctive(distinctive_tokens, constant_percent).alias("is_distinctive")
-    templates = materialize(_generalize(weighed, constant_percent).select("*", is_distinctive))
+    templates = materialize(
+        _generalize(weighed, constant_percent).select(
+            "*", is_distinctive, F.size(F.split("template", " ")).alias("n_tokens")
+        )
+    )
     uses = suspects.select("doc", "line_no", "shape_id").join(templates, "shape_id")
-    in_two_texts = F.min("doc.text_hash") != F.max("doc.text_hash")
     tallied = uses.groupBy("template_id").agg(
-        n_docs, (F.bool_or("is_distinctive") & in_two_texts).alias("is_shared")
+        n_docs, F.bool_or("is_distinctive").alias("from_two"), F.min("doc.doc_id").alias("first_id")
+    )
+    recurring = tallied.where(f"n_docs >= if(from_two, 2, {min_docs})")
+    return join_skewed(uses, recurring, ["template_id"]).selectExpr(
+        "doc", "line_no", "template", "n_docs", "n_tokens", "doc.doc_id <=> first_id AS is_first"
     )
-    recurring = tallied.where((F.col("n_docs") >= min_docs) | F.col("is_shared"))
-    counted = join_skewed(uses, recurring, ["template_id"])
-    return counted.select("doc", "line_no", "template", "n_docs")
 
 
 def _parse(docs: DataFrame, n_leading: int) -> DataFrame:

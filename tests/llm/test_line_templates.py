@@ -35,7 +35,7 @@ def test_templates_go_and_everything_else_stays(spark):
     )
 
 
-def test_a_distinctive_line_recurs_from_two_different_texts(spark):
+def test_a_distinctive_line_of_two_different_texts_stays_in_the_first(spark):
     dice = random.Random(12)
     paragraph, sentence, copied = prose(dice, 60), prose(dice, 5), prose(dice, 60)
     common = "Thanks for reading this\nfrom 1 2 to 3 4 at 5 6 by 7 8 of 9"
@@ -43,10 +43,21 @@ def test_a_distinctive_line_recurs_from_two_different_texts(spark):
     rows = [(no, f"{text}\n{paragraph if no < 2 else sentence}") for no, text in enumerate(own)]
     copies = [(4, copied), (5, copied)]
     assert rows_of(drop_recurring_lines(corpus(spark, [*rows, *copies]))) == in_order(
-        [*((no, text, 1) for no, text in enumerate(own)), *((*row, 0) for row in copies)]
+        [(1, own[1], 1), (3, own[3], 1), *((*row, 0) for row in (rows[0], rows[2], *copies))]
     )
 
 
+def test_the_first_of_a_group_of_copies_keeps_its_text_while_boilerplate_goes(spark):
+    dice = random.Random(13)
+    article = "\n".join(prose(dice, n_words) for n_words in (2, 40, 3, 25))
+    exact, tiny = f"{prose(dice, 3)}\n{prose(dice, 20)}", prose(dice, 4)
+    kept = [*(prose(dice, 20) for _ in range(5)), article, *[exact] * 6, tiny]
+    near = [text + " " * n_spaces for text in (article, tiny) for n_spaces in range(1, 8)]
+    rows = enumerate(f"{text}\nShare" for text in (*kept, *near))
+    cleaned = sorted(rows_of(drop_recurring_lines(corpus(spark, rows)), "doc_id", "text"))
+    assert [text for _, text in cleaned] == kept + [""] * len(near)
+
+
 def found_plainly(rows: list[tuple], min_docs: int, n_leading: int, percent: int) -> list[tuple]:
     tree = defaultdict(list)
     for doc_id, text in rows:
@@ -55,16 +66,15 @@ def found_plainly(rows: list[tuple], min_docs: int, n_leading: int, percent: int
                 masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
                 shape = tokens if set(masked) == {"<*>"} else masked
                 tree[len(tokens), *masked[:n_leading]].append((doc_id, line_no, tuple(shape)))
-    uses = defaultdict(list)
+    uses, texts = defaultdict(list), dict(rows)
     for (n_tokens, *_), lines in tree.items():
-        distinct = {(doc_id, shape) for doc_id, _, shape in lines}
+        distinct = {(texts[doc_id], shape) for doc_id, _, shape in lines}
         support = Counter(field for _, shape in distinct for field in enumerate(shape))
         for doc_id, line_no, shape in lines:
             counts = [support[field] for field in enumerate(shape)]
             needed = 0.9 * sorted(counts)[-math.ceil(n_tokens * percent / 100)]
             kept = (token if count >= needed else "<*>" for token, count in zip(shape, counts))
             uses[" ".join(kept)].append((doc_id, line_no))
-    texts = dict(rows)
 
     def is_shared(template: str, lines: list[tuple]) -> bool:
         constant = [token != "<*>" for token in template.split(" ")]
@@ -74,7 +84,7 @@ def found_plainly(rows: list[tuple], min_docs: int, n_leading: int, percent: int
     return in_order(
         (*line, template, n_docs)
         for template, lines in uses.items()
-        if (n_docs := len({doc_id for doc_id, _ in lines})) >= min_docs
+        if (n_docs := len({texts[doc_id] for doc_id, _ in lines})) >= min_docs
         or is_shared(template, lines)
         for line in lines
     )
