@@ -13,15 +13,16 @@ from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sheetmill.execution import materialize, screen
+from sheetmill.execution import join_skewed, materialize, screen
 from sheetmill.llm.warc import Archive
 from sheetmill.rendering.files import Folder
 from sheetmill.sources.folders import list_files
 
+_RECORD = ["archive", "record_id", "repeat"]
 _LEAF = pa.schema(
     {
         "replica": pa.string(),
@@ -51,7 +52,7 @@ def list_archives(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
         list_files(spark, folder).withColumn("replica", F.lit(replica))
         for replica, folder in folders.items()
     )
-    files = reduce(DataFrame.union, listings).where(F.col("file_path").rlike(r"\.warc(\.gz)?$"))
+    files = reduce(DataFrame.union, listings).where(F.lower("file_path").rlike(r"\.warc(\.gz)?$"))
     return files.selectExpr("replica", "folder", "file_path AS archive", "n_bytes")
 
 
@@ -60,7 +61,8 @@ def build_trees(
 ) -> Trees:
     """Hash the files that ``list_archives`` gives.
 
-    Repeated rows count once, rows with a null are passed over, and no rows give empty trees.
+    Repeated rows count once, rows with a null are passed over, other columns are ignored, and no
+    rows give empty trees.
     """
     if fanout < 2 or min(range_bytes, split_bytes) < 1:
         raise ValueError("fanout must be at least 2, and the sizes positive")
@@ -96,30 +98,18 @@ def mismatching_records(trees: Trees, n_replicas: int) -> DataFrame:
 def locate_corruption(trees: Trees, replicas: Sequence[str]) -> DataFrame:
     """One row per ``fault`` of a ``replica``, by ``archive``, ``offset`` and ``length``.
 
-    Of each record, the sound version that most replicas hold counts as right, and in a tie that of
+    Of each record, the sound content that most replicas hold counts as right, and in a tie that of
     the replica named first. ``repair_from`` names one that holds it, at ``offset``. The record is
-    ``altered`` in a replica with another sound version, ``moved`` if only its offset differs,
-    ``damaged`` if unreadable bytes start in its place, and else ``missing``. Unreadable bytes in no
-    record's place are ``stray``. Equal replicas give no rows, even if all have the same damage.
+    ``altered`` in a replica with other sound content, ``damaged`` if unreadable bytes start in its
+    place, and else ``missing``. Unreadable bytes in no record's place are ``stray``. Equal replicas
+    give no rows, even if all have the same damage.
+
+    A record that is lost or resized shifts all behind it. Offsets are therefore judged by a file's
+    replica with the fewest such faults, and of equally shifted records only the first is ``moved``.
     """
     spans = materialize(mismatching_records(trees, len(replicas)))
-    repeat = Window.partitionBy("replica", "archive", "record_id").orderBy("offset")
-    held = spans.where("record_id IS NOT NULL").withColumn("repeat", F.row_number().over(repeat))
-    record = ["archive", "record_id", "repeat"]
     names = F.lit(list(replicas))
-
-    versions = held.groupBy(*record, "offset", "length", "digest", "target_uri").agg(
-        (-F.count("*")).alias("lack"),
-        F.min(F.array_position(names, F.col("replica"))).alias("first"),
-    )
-    best = F.min(F.struct("lack", "first", "offset", "length", "digest", "target_uri"))
-    right = versions.groupBy(*record).agg(best.alias("best")).select(*record, "best.*")
-    found = held.selectExpr(*record, "replica", "offset AS found_at", "digest AS found_digest")
-    wrong = (
-        right.withColumn("replica", F.explode(names))
-        .join(found, [*record, "replica"], "left")
-        .where("NOT (digest <=> found_digest AND offset <=> found_at)")
-    )
+    compared = materialize(_compare_contents(spans.where("record_id IS NOT NULL"), names))
 
     alike = Window.partitionBy("archive", "offset", "digest")
     unreadable = (
@@ -128,27 +118,74 @@ def locate_corruption(trees: Trees, replicas: Sequence[str]) -> DataFrame:
         .where(F.col("n_alike") < len(replicas))
         .selectExpr("replica", "archive", "offset", "length AS n_unreadable")
     )
-    return wrong.join(unreadable, ["replica", "archive", "offset"], "full").select(
-        "replica",
-        "archive",
-        "offset",
-        F.coalesce("length", "n_unreadable").alias("length"),
-        F.expr(
+    wrong = compared.where("NOT digest <=> found_digest")
+    faults = materialize(
+        wrong.join(unreadable, ["replica", "archive", "offset"], "full").selectExpr(
+            "replica",
+            "archive",
+            "offset",
+            "coalesce(length, n_unreadable) AS length",
             """CASE WHEN record_id IS NULL THEN 'stray'
-                    WHEN found_digest = digest THEN 'moved'
                     WHEN found_digest IS NOT NULL THEN 'altered'
-                    WHEN n_unreadable > 0 THEN 'damaged' ELSE 'missing' END AS fault"""
-        ),
-        "record_id",
-        "target_uri",
-        F.get(names, F.col("first").cast("int") - 1).alias("repair_from"),
+                    WHEN n_unreadable > 0 THEN 'damaged' ELSE 'missing' END AS fault""",
+            "record_id",
+            "target_uri",
+            "repair_from",
+        )
+    )
+    return faults.unionByName(_shifts(compared.where("digest = found_digest"), faults, names))
+
+
+def _compare_contents(records: DataFrame, names: Column) -> DataFrame:
+    """Each record's right version, with what every replica holds for it and where."""
+    repeat = Window.partitionBy("replica", "archive", "record_id").orderBy("offset")
+    held = records.withColumn("repeat", F.row_number().over(repeat))
+    holder = F.struct(_turn(names), F.col("replica").alias("repair_from"), "offset")
+    versions = held.groupBy(*_RECORD, "length", "digest", "target_uri").agg(
+        (-F.count("*")).alias("lack"), F.min(holder).alias("first")
     )
+    best = F.min(F.struct("lack", "first.*", "length", "digest", "target_uri"))
+    right = versions.groupBy(*_RECORD).agg(best.alias("best")).select(*_RECORD, "best.*")
+    found = held.selectExpr(*_RECORD, "replica", "offset AS found_at", "digest AS found_digest")
+    return right.withColumn("replica", F.explode(names)).join(found, [*_RECORD, "replica"], "left")
+
+
+def _shifts(sound: DataFrame, faults: DataFrame, names: Column) -> DataFrame:
+    """Where sound records start to lie elsewhere than in the most trusted replica of their file."""
+    n_agreeing = F.count("*").over(Window.partitionBy(*_RECORD, "found_at"))
+    evidence = sound.select("archive", "replica", n_agreeing.alias("n_agreeing")).unionByName(
+        faults.select("archive", "replica", "fault"), allowMissingColumns=True
+    )
+    doubts = evidence.groupBy("archive", "replica").agg(
+        F.struct(F.count("fault"), -F.sum("n_agreeing")).alias("doubt"),
+        F.count("n_agreeing").alias("n_sound"),
+    )
+    trusted = (
+        doubts.where("n_sound > 0")
+        .groupBy("archive")
+        .agg(F.min_by("replica", F.struct("doubt", _turn(names))).alias("replica"))
+    )
+    places = join_skewed(sound, trusted, ["archive", "replica"]).selectExpr(
+        *_RECORD, "found_at AS offset", "replica AS repair_from"
+    )
+    placed = sound.drop("offset", "repair_from").join(places, _RECORD)
+    first = F.min(F.struct("offset", "length", "record_id", "target_uri", "repair_from"))
+    return (
+        placed.where("found_at != offset")
+        .groupBy("replica", "archive", F.expr("found_at - offset"))
+        .agg(first.alias("first"))
+        .selectExpr("replica", "archive", "first.*", "'moved' AS fault")
+    )
+
+
+def _turn(names: Column) -> Column:
+    return F.array_position(names, F.col("replica")).alias("turn")
 
 
 def _hash_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split in (row for batch in batches for row in batch.to_pylist()):
         with Folder(split["folder"]).open(split["archive"]) as stream:
-            archive = Archive(stream, split["archive"].endswith(".gz"))
+            archive = Archive(stream, split["archive"].lower().endswith(".gz"))
             spans = archive.spans(split["start"], split["end"])
             leaves = [split | span._asdict() | {"digest": archive.digest(span)} for span in spans]
         yield pa.RecordBatch.from_pylist(leaves, _LEAF)

@@ -105,6 +105,57 @@ def test_each_fault_is_located_and_blamed_on_its_replica(trees):
     )
 
 
+def faults_between(spark, tmp_path, **replicas: dict[str, list[bytes]]) -> list[tuple]:
+    for replica, archives in replicas.items():
+        (tmp_path / replica).mkdir()
+        for name, parts in archives.items():
+            (tmp_path / replica / name).write_bytes(b"".join(parts))
+    listed = list_archives(spark, {replica: tmp_path / replica for replica in replicas})
+    found = locate_corruption(build_trees(listed, range_bytes=2048), list(replicas))
+    return rows_of(found, "archive", "replica", "fault", "record_id", "repair_from")
+
+
+def test_a_shift_is_reported_once_and_against_the_replica_at_fault(spark, tmp_path):
+    lost = [*MEMBERS[:10], *MEMBERS[11:]]
+    added, resized = (
+        [*MEMBERS[:10], gzip.compress(record(no, b"new")), *MEMBERS[rest:]]
+        for no, rest in ((500, 10), (10, 11))
+    )
+    pairs = {
+        "1.warc.gz": (lost, MEMBERS),
+        "2.WARC.GZ": (MEMBERS, lost),
+        "3.warc.gz": (added, MEMBERS),
+        "4.warc.gz": (MEMBERS, resized),
+        "5.warc.gz": ([*MEMBERS[:10], b"junk", *MEMBERS[10:]], MEMBERS),
+    }
+    a, b = ({name: pair[side] for name, pair in pairs.items()} for side in (0, 1))
+    assert faults_between(spark, tmp_path, a=a, b=b) == [
+        ("1.warc.gz", "a", "missing", "<10>", "b"), ("1.warc.gz", "a", "moved", "<11>", "b"),
+        ("2.WARC.GZ", "b", "missing", "<10>", "a"), ("2.WARC.GZ", "b", "moved", "<11>", "a"),
+        ("3.warc.gz", "b", "missing", "<500>", "a"), ("3.warc.gz", "b", "moved", "<10>", "a"),
+        ("4.warc.gz", "b", "altered", "<10>", "a"), ("4.warc.gz", "b", "moved", "<11>", "a"),
+        ("5.warc.gz", "a", "moved", "<10>", "b"), ("5.warc.gz", "a", "stray", None, None),
+    ]
+
+
+def test_the_audit_finds_what_comparing_every_record_finds(spark, tmp_path):
+    dice = random.Random(17)
+
+    def decayed(member: bytes) -> bytes:
+        return flipped(member, len(member) // 2) if dice.random() < 0.05 else member
+
+    sound = {f"{no}.warc.gz": MEMBERS for no in range(6)}
+    mirror = {name: [decayed(one) for one in MEMBERS if dice.random() < 0.97] for name in sound}
+    found = faults_between(spark, tmp_path, mirror=mirror, sound=sound)
+    assert {replica for _, replica, *_ in found} == {"mirror"}
+    assert {(row[0], row[3]) for row in found if row[2] in ("missing", "damaged")} == {
+        (name, f"<{no}>")
+        for name in sound
+        for no, member in enumerate(MEMBERS)
+        if member not in mirror[name]
+    }
+
+
 def test_the_descent_reaches_only_the_ranges_that_differ(trees):
     reached = dict(rows_of(mismatching_records(trees, 3).groupBy("archive").count()))
     assert set(reached) == {"_deep/rotten.warc.gz", "edited.warc", "lost.warc"}
