@@ -16,8 +16,8 @@ from sheetmill.llm.arrays import offsets_of, ranges
 CHUNK, STRIDE = 128, 120
 WIDTH, N_FILTERS, N_HIDDEN = 4, 16, 16
 CHUNKS_PER_STEP = 64
-# This byte never occurs in UTF-8.
-_PADDING = b"\xff"
+# This byte never occurs in UTF-8. Its response is so low that no window with it gives a peak.
+_PADDING, _PADDING_RESPONSE = b"\xff", -1000
 
 
 def cut_chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,12 +89,13 @@ class ByteCnn(NamedTuple):
 
     def _convolve(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """Responses by position, chunk and filter, in steps that fit the processor's cache."""
-        n_positions = CHUNK - WIDTH + 1
+        n_positions, filters = CHUNK - WIDTH + 1, self.filters.copy()
+        filters[:, ord(_PADDING)] = _PADDING_RESPONSE
         for start in range(0, len(chunks), CHUNKS_PER_STEP):
             columns = chunks[start : start + CHUNKS_PER_STEP].T.astype(np.intp, order="C")
-            responses = self.filters[0].take(columns[:n_positions], axis=0)
+            responses = filters[0].take(columns[:n_positions], axis=0)
             for place in range(1, WIDTH):
-                responses += self.filters[place].take(columns[place : place + n_positions], axis=0)
+                responses += filters[place].take(columns[place : place + n_positions], axis=0)
             yield responses
 
     def _combine(self, peaks: np.ndarray, n_chunks: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -12,6 +12,7 @@ from sheetmill.llm.corpus import whole_text
 from sheetmill.llm.labelled import training_sample
 
 SLAB_BYTES = 1 << 20
+_FOUR_LETTERS = r"\p{L}(?:\P{L}*+\p{L}){3}"
 
 
 def train_quality(
@@ -26,7 +27,7 @@ def train_quality(
     """Fit a network to a sample of the documents that ``labels`` (``doc_id``, ``label``) covers.
 
     The sample is gathered in one place, and ``max_rows`` and ``max_bytes`` bound it. Without
-    examples of both classes there is nothing to learn, and every text scores 0.5.
+    examples of both classes, as from an empty table, the network gives every text 0.5.
     """
     sample = training_sample(docs, labels, max_rows, max_bytes).toArrow().sort_by("text")
     zeros, ones = (
@@ -37,7 +38,11 @@ def train_quality(
 
 
 def quality_score(network: ByteCnn, column: str = "text") -> Column:
-    """The probability that a whole text is good. A null text scores like an empty one."""
+    """The probability that a whole text, of any length, is good.
+
+    One with fewer than four letters has nothing to judge and scores 0, as does a null one. Only the
+    text counts, so repeated rows, other columns and empty tables make no difference.
+    """
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
@@ -45,4 +50,5 @@ def quality_score(network: ByteCnn, column: str = "text") -> Column:
         scores = [network.predict(texts[rows].to_pylist()) for rows in parts]
         return pa.array(np.concatenate(scores))
 
-    return quality(whole_text(column).cast("binary"))
+    text = whole_text(column)
+    return F.when(text.rlike(_FOUR_LETTERS), quality(text.cast("binary"))).otherwise(0.0)

@@ -65,7 +65,10 @@ def train_toxicity(
 
 
 def toxicity_score(model: ToxicityModel, column: str = "text") -> Column:
-    """The probability that a whole text is toxic. A null text scores like an empty one."""
+    """The probability that a whole text, of any length, is toxic. A null one scores as if empty.
+
+    Only the text counts, so repeated rows, other columns and empty tables make no difference.
+    """
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

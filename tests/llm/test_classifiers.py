@@ -1,7 +1,9 @@
 """The toxicity and quality classifiers, on made-up texts and on held-out sample documents."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -46,15 +48,71 @@ def test_a_flaw_counts_anywhere_and_odd_rows_score(spark, train, score, flaw, fl
 
 
 @pytest.mark.parametrize(
-    ("train", "score"), [(train_toxicity, toxicity_score), (train_quality, quality_score)]
+    ("train", "score", "of_null"),
+    [(train_toxicity, toxicity_score, 0.5), (train_quality, quality_score, 0)],
 )
-def test_one_class_teaches_nothing(spark, train, score):
+def test_one_class_or_an_empty_table_teaches_nothing(spark, train, score, of_null):
     docs = corpus(spark, [(1, "some words"), (2, None)])
-    model = train(docs, labels_of(spark, [(1, 1)]))
-    assert scores_of(docs, score(model)) == [0.5, 0.5]
+    for known in (docs, corpus(spark, [])):
+        model = train(known, labels_of(spark, [(1, 1)]))
+        assert scores_of(docs, score(model)) == [0.5, of_null]
     assert scores_of(corpus(spark, []), score(model)) == []
 
 
+def test_toxicity_scores_follow_from_plain_ngram_counts_and_ratios(spark):
+    def ngrams(text: str) -> set[str]:
+        spaced = f" {text.lower()} "
+        return {spaced[at : at + n] for n in range(3, 7) for at in range(len(spaced) - n + 1)}
+
+    dice = random.Random(18)
+    texts = [prose(dice, 12) + INSULT.title() * (no % 3 == 0) for no in range(150)]
+    toxic, clean = (
+        Counter(gram for text in texts for gram in ngrams(text) if ("Grump" in text) == is_toxic)
+        for is_toxic in (True, False)
+    )
+    prior = 20 / (toxic.total() + clean.total())
+    ratios = {
+        gram: math.log((n / toxic.total() + prior) / (clean[gram] / clean.total() + prior))
+        for gram, n in toxic.items()
+    }
+    telling = {gram: ratio for gram, ratio in ratios.items() if ratio >= 0.9}
+    held = np.array([[gram in grams for gram in telling] for grams in map(ngrams, texts)])
+    rows = np.column_stack([held * list(telling.values()), np.ones(150)])
+    labels, weights = np.arange(150) % 3 == 0, np.zeros(len(telling) + 1)
+    shares, decay = np.where(labels, 0.5 / 50, 0.5 / 100), np.append([2 / 150] * len(telling), 0)
+    for _ in range(50):
+        plain = 1 / (1 + np.exp(-rows @ weights))
+        slopes = rows.T @ (shares * (plain - labels)) + decay * weights
+        curves = (rows.T * shares * plain * (1 - plain)) @ rows + np.diag(decay)
+        weights -= np.linalg.solve(curves, slopes)
+
+    docs = corpus(spark, enumerate(texts))
+    model = train_toxicity(docs, labels_of(spark, enumerate(map(int, labels))))
+    assert len(model.features) == len(telling)
+    scores = sorted(docs.select("doc_id", toxicity_score(model)).collect())
+    assert [score for _, score in scores] == pytest.approx(plain, abs=0.002)
+
+
+def test_quality_scores_are_those_of_a_plain_forward_pass(spark):
+    chance = np.random.default_rng(19)
+    network = ByteCnn(*(chance.normal(0, 0.3, layer.shape) for layer in ByteCnn.untrained(chance)))
+
+    def forward(text: bytes) -> float:
+        last, states = max(len(text) - 128, 0), []
+        for start in [*range(0, last, 120), last]:
+            chunk = text[start : start + 128]
+            windows = [list(chunk[at : at + 4]) for at in range(len(chunk) - 3)]
+            peaks = np.max([network.filters[range(4), one].sum(axis=0) for one in windows], axis=0)
+            states.append(np.tanh(peaks @ network.hidden + network.hidden_bias))
+        summary = np.append(np.mean(states, axis=0), np.max(states, axis=0))
+        return 1 / (1 + math.exp(-summary @ network.output - network.output_bias[0]))
+
+    texts = [prose(random.Random(n_words), n_words) for n_words in (1, 5, 17, 18, 400)]
+    nothing = ["", " ", "a", "404", "- 1 -\n" * 50]
+    scores = scores_of(corpus(spark, enumerate(texts + nothing)), quality_score(network))
+    assert scores == pytest.approx([forward(text.encode()) for text in texts] + [0] * len(nothing))
+
+
 def test_an_insult_of_everyday_syllables_is_learned_and_length_alone_is_harmless(spark):
     dice = random.Random(9)
     # A made-up insult of which every five letters in a row also stand in a harmless word.
