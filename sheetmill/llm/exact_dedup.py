@@ -30,7 +30,8 @@ _DIGEST_BITS = 60
 def mark_copies(docs: DataFrame, remainder_bits: int = 10) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    One unique text in ``2 ** remainder_bits`` is compared needlessly; the result is the same.
+    One unique text in ``2 ** remainder_bits`` is compared needlessly; the result is the same. Texts
+    of any length are hashed and compared whole.
     """
     texts = docs.select("doc_id", "text")
     digests = _digests(texts)

@@ -67,7 +67,8 @@ def load_vocabulary(path: str) -> Vocabulary:
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For every row: ``doc_id``, and the ``n_bytes`` and ``n_tokens`` of its whole text.
 
-    A null text is empty. A special token written out in a text counts as one; none is added.
+    A null text is empty. A special token written out in a text counts as one; none is added. Each
+    row is counted alone, repeated or not. Other columns are ignored, and no rows give none.
     """
     use_small_batches(docs.sparkSession)
     # The last item is what a worker remembers of its merges, from one task to the next.
