@@ -4,15 +4,18 @@
 2. Equal sets fall together, and each distinct set gets its PartEnum signatures.
 3. Among the sets with one signature, the most typical is compared with the rest. That joins a group
    of near copies, however large, with about one comparison a member.
-4. Where a signature still spans several components, the sets outside its largest one are compared
-   with all others. So no link that would join two components is missed.
+4. Where signatures still span several components, their sets are signed again by how they differ
+   from the typical one (see ``crowds``), until no more pairs are left than there were offers.
+5. The sets outside the largest component of each remaining signature are compared with all its
+   others. So no link that would join two components is missed.
 
 Sets are dealt into tiles of bounded size and visit the tiles that hold their candidates, so a hot
 signature is spread over the cluster and pairs are never listed. The costly case is a crowd of sets
-that come close to each other without linking: each has to visit every tile of the crowd.
+that fall just short of linking and also share their edits: these do have to meet each other.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -24,12 +27,16 @@ from pyspark.sql import functions as F
 from sheetmill.execution import join_skewed, materialize, screen
 from sheetmill.llm.arrays import from_lists, offsets_of, to_lists
 from sheetmill.llm.corpus import whole_text, with_ids, without_ids
+from sheetmill.llm.crowds import split_crowds
 from sheetmill.llm.partenum import SignedSet, Tile, signatures
 from sheetmill.llm.shingles import count_shared, shingle_set
 from sheetmill.operators.components import connected_components
 
 TILE_SHINGLES = 1 << 18
+# Crowds are split again only as long as that leaves at most this share of the pairs.
+MIN_PROGRESS = 0.75
 _LINKS_PER_BATCH = 1 << 16
+_OFFER = ["signature", "node", "component", "tile"]
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -37,8 +44,9 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
 
     Documents link if their sets of ``width``-word shingles have a Jaccard similarity of ``percent``
     or more, and links are followed to any depth. A null text or one without words links with
-    nothing. Rows with one id are one document, whose text is the one with the most shingles. Rows
-    without an id are left out, and an empty table gives an empty result.
+    nothing, and a very long one is compared whole. Rows with one id are one document, whose text
+    is the one with the most shingles; in a tie, the one whose set has the greater hash. Rows
+    without an id are left out, other columns are ignored, and an empty table gives an empty result.
     """
     counts, members, sets = _prepare(docs, width, percent)
     stars = connected_components(_link_to_typical(sets, percent))
@@ -64,7 +72,7 @@ def similar_pairs(
     membership = counts.join(members, "doc_id", "left").selectExpr(
         "doc_id", "coalesce(component, doc_id) AS set_id"
     )
-    return _compare(sets, visits.where("least < node"), percent, Tile.pairs), membership
+    return _compare(sets, sets, visits.where("least < node"), percent, Tile.pairs), membership
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -105,7 +113,10 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
 
 def _sign(nodes: DataFrame, percent: int) -> DataFrame:
-    """The sets that may have a partner: ``size``, ``shared``, ``signatures`` and ``oddity``."""
+    """The sets that may have a partner, with their ``size``, ``signatures`` and ``oddity``.
+
+    ``shared`` are the elements that other sets hold too, and ``frequencies`` how many sets do.
+    """
 
     @F.arrow_udf("array<bigint>")
     def sign(shared: pa.Array, frequencies: pa.Array, sizes: pa.Array) -> pa.Array:
@@ -130,6 +141,7 @@ def _sign(nodes: DataFrame, percent: int) -> DataFrame:
             "size",
             "oddity",
             F.col("core.shingle").alias("shared"),
+            F.col("core.n_sets").alias("frequencies"),
             sign("core.shingle", "core.n_sets", "size").alias("signatures"),
         )
     )
@@ -141,36 +153,100 @@ def _link_to_typical(sets: DataFrame, percent: int) -> DataFrame:
     rank = F.col("oddity") + F.hash("node") * 1e-18
     meetings = offers.groupBy("signature").agg(
         F.min_by("node", rank).alias("node"),
+        F.max_by("node", rank).alias("other"),
         F.max_by("tile", rank).alias("tile"),
         F.count("*").alias("n_sets"),
     )
     # Most signatures are shared by two sets, and then the visit is known without a join.
     found = materialize(
         meetings.where("n_sets > 1")
-        .selectExpr("node", "tile", "if(n_sets > 2, signature, NULL) AS signature")
-        .distinct()
+        .groupBy("node", "other", "tile", F.expr("if(n_sets > 2, signature, NULL) AS crowded"))
+        .agg(F.min("signature").alias("signature"))
     )
-    crowded = found.where("signature IS NOT NULL").drop("tile")
+    crowded = found.where("crowded IS NOT NULL").select("signature", "node")
     homes = screen(offers.select("signature", "tile"), crowded, "signature")
-    visits = found.unionByName(homes.join(crowded, "signature"))
-    return _compare(sets, visits, percent, Tile.link)
+    visits = found.select("signature", "tile", "node").unionByName(homes.join(crowded, "signature"))
+    return _compare(sets, sets, visits, percent, Tile.link)
 
 
 def _link_components(sets: DataFrame, percent: int) -> DataFrame:
+    offers, certain = _divided(_offers(sets)), []
+    n_offers, n_pairs = _workload(offers)
+    while n_pairs > n_offers:
+        by_crowd = offers.where("n_sets > 2").groupBy(F.col("largest").alias("crowd"), "node")
+        members = materialize(by_crowd.agg(F.min("component").alias("component")))
+        links, finer = split_crowds(_among(sets, members), members, percent)
+        finer = _divided(finer.select(_OFFER).union(offers.where("n_sets = 2").select(_OFFER)))
+        n_left = _workload(finer)[1]
+        if n_left > n_pairs * MIN_PROGRESS:
+            break
+        offers, n_pairs = finer, n_left
+        certain.append(links)
+
+    found = _link_outsiders(_among(sets, offers), offers, percent)
+    return reduce(DataFrame.union, certain, found.select("high", "low"))
+
+
+def _link_outsiders(sets: DataFrame, offers: DataFrame, percent: int) -> DataFrame:
+    """Compare each outsider with the other sets of its signatures.
+
+    The signatures with one ``host`` get tiles of their own, as few as hold their sets. So a set
+    travels once for each of its hosts, rather than once for each of its candidates.
+    """
+    guests = materialize(
+        offers.groupBy("host", "node")
+        .agg(
+            F.collect_list("signature").alias("signatures"),
+            F.expr("collect_list(signature) FILTER (WHERE component != largest) AS sought"),
+        )
+        .join(sets.select("node", "size"), "node")
+    )
+    sizes = guests.groupBy("host").agg(F.ceil(F.sum("size") / TILE_SHINGLES).alias("n_tiles"))
+    seated = join_skewed(guests, sizes, ["host"])
+    residents = seated.selectExpr(
+        "node", "signatures", "xxhash64(host, pmod(xxhash64(node), n_tiles)) AS tile"
+    ).join(sets.drop("signatures", "tile"), "node")
+    visits = (
+        seated.where("size(sought) > 0")
+        .selectExpr("*", "explode(sequence(0L, n_tiles - 1)) AS tile_no")
+        .selectExpr("node", "xxhash64(host, tile_no) AS tile", "explode(sought) AS signature")
+    )
+    return _compare(residents, sets, visits, percent, Tile.link)
+
+
+def _divided(offers: DataFrame) -> DataFrame:
+    """The offers of signatures that span components, with the ``largest`` one and ``n_sets``.
+
+    A signature's ``host`` is one of its other components.
+    """
+    # Ties go to the least component in all signatures, so that a set is in few crowds.
+    rank = F.struct("count", F.bitwise_not("component"))
     divided = materialize(
-        _offers(sets)
-        .groupBy("signature", "component")
+        offers.groupBy("signature", "component")
         .count()
         .groupBy("signature")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n_components"))
-        .where("n_components > 1")
+        .agg(
+            F.max_by("component", rank).alias("largest"),
+            F.sum("count").alias("n_sets"),
+            F.min("component").alias("first"),
+            F.max("component").alias("last"),
+        )
+        .where("first != last")
+        .selectExpr("signature", "largest", "n_sets", "if(first = largest, last, first) AS host")
     )
-    offers = materialize(screen(_offers(sets), divided, "signature").join(divided, "signature"))
-    outsiders = offers.where("component != largest").select("signature", "node")
-    visits = join_skewed(outsiders, offers.select("signature", "tile").distinct(), ["signature"])
-    involved = offers.select("node").distinct()
-    concerned = materialize(screen(sets, involved, "node").join(involved, "node"))
-    return _compare(concerned, visits, percent, Tile.link)
+    concerned = screen(offers.select(_OFFER), divided, "signature")
+    return materialize(concerned.join(divided, "signature"))
+
+
+def _workload(offers: DataFrame) -> tuple[int, int]:
+    """The number of divided offers, and of the pairs that their outsiders would have to try."""
+    n_pairs = "zeroifnull(sum(n_sets) FILTER (WHERE component != largest))"
+    return tuple(offers.selectExpr("count(*)", n_pairs).first())
+
+
+def _among(sets: DataFrame, rows: DataFrame) -> DataFrame:
+    nodes = rows.select("node").distinct()
+    return materialize(screen(sets, nodes, "node").join(nodes, "node"))
 
 
 def _offers(sets: DataFrame) -> DataFrame:
@@ -178,8 +254,10 @@ def _offers(sets: DataFrame) -> DataFrame:
     return sets.select("node", "component", "tile", "oddity", signature)
 
 
-def _compare(sets: DataFrame, visits: DataFrame, percent: int, meet: Callable) -> DataFrame:
-    """The links that come of letting each visit's ``node`` ``meet`` the sets of its ``tile``."""
+def _compare(
+    residents: DataFrame, sets: DataFrame, visits: DataFrame, percent: int, meet: Callable
+) -> DataFrame:
+    """Let each visit's ``node`` ``meet`` the residents of its ``tile`` with its ``signature``."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, is_visitor), rows in groupby(_signed_sets(batches), itemgetter(0)):
@@ -193,9 +271,13 @@ def _compare(sets: DataFrame, visits: DataFrame, percent: int, meet: Callable) -
                 columns = [np.maximum(*ends), np.minimum(*ends), similarities]
                 yield pa.record_batch(columns, ["high", "low", "similarity"])
 
-    visitors = visits.select("node", "tile").distinct().join(sets.drop("tile"), "node")
+    visitors = (
+        visits.groupBy("node", "tile")
+        .agg(F.collect_set("signature").alias("signatures"))
+        .join(sets.drop("signatures", "tile"), "node")
+    )
     return (
-        sets.withColumn("is_visitor", F.lit(False))
+        residents.withColumn("is_visitor", F.lit(False))
         .unionByName(visitors.withColumn("is_visitor", F.lit(True)))
         .select("tile", "is_visitor", *SignedSet._fields, "node")
         .repartition("tile")

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from sheetmill.execution import materialize
 from sheetmill.llm import jaccard_join, shingles
 from sheetmill.llm.jaccard_join import near_copy_groups, similar_pairs
 from sheetmill.llm.partenum import SignedSet, Tile, signatures
@@ -144,6 +145,68 @@ def test_the_pairs_are_all_links_between_distinct_sets(spark, rows, monkeypatch)
     assert rows_of(membership) == in_order((no, least.get(sets[no], no)) for no in sets)
 
 
+def crowd(dice: random.Random, original: list[str], n_copies: int) -> list[str]:
+    """Copies with common words put in or words lost, so that many make the same edits."""
+    copies = [original.copy() for _ in range(n_copies)]
+    for copy in copies:
+        for _ in range(dice.randint(1, 10)):
+            place, kind = dice.randrange(len(copy)), dice.random()
+            copy[place : place + (kind > 0.1)] = words(dice, kind < 0.9)
+    return [" ".join(copy) for copy in copies]
+
+
+def crowd_of_own_edits(dice: random.Random, original: list[str], n_copies: int) -> list[str]:
+    copies = [original.copy() for _ in range(n_copies)]
+    for no, copy in enumerate(copies):
+        for place in dice.sample(range(len(copy)), dice.randint(1, 10)):
+            copy[place] = str(no)
+    return [" ".join(copy) for copy in copies]
+
+
+@pytest.mark.parametrize(("make_crowd", "most_growth"), [(crowd_of_own_edits, 7), (crowd, 10)])
+def test_five_times_the_crowd_takes_far_from_25_times_the_work(
+    spark, monkeypatch, make_crowd, most_growth
+):
+    compare, work = jaccard_join._compare, Counter()
+
+    def count_and_compare(residents, sets, visits, *rest):
+        visits = materialize(visits)
+        offers = residents.selectExpr("node AS other", "tile", "explode(signatures) AS signature")
+        compared = visits.join(offers, ["tile", "signature"]).select("node", "other", "tile")
+        work["join rows", n_copies] += visits.count()
+        work["visits", n_copies] += visits.select("node", "tile").distinct().count()
+        work["comparisons", n_copies] += compared.distinct().count()
+        return compare(residents, sets, visits, *rest)
+
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 4000)
+    monkeypatch.setattr(jaccard_join, "_compare", count_and_compare)
+    dice = random.Random(14)
+    original = words(dice, 200)
+    for n_copies in (500, 2500):
+        texts = [" ".join(original), *make_crowd(dice, original, n_copies)]
+        groups = near_copy_groups(corpus(spark, enumerate(texts)))
+        assert groups.where("doc_id = component_id").count() > n_copies / 5
+    for figure in ("join rows", "visits", "comparisons"):
+        assert work[figure, 2500] < most_growth * work[figure, 500], work
+
+
+def test_crowds_that_come_close_to_each_other_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 4000)
+    dice = random.Random(15)
+    first = words(dice, 150)
+    variants = [first, first[:120] + words(dice, 30), first[:105], edited(dice, first, 5)]
+    texts = [text for variant in variants for text in crowd(dice, variant, 150)]
+    rows = list(enumerate([*texts, *(" ".join(first[start:]) for start in range(20, 140, 3))]))
+    assert rows_of(near_copy_groups(corpus(spark, rows))) == grouped_plainly(rows, 5, 75)
+
+
+def test_equally_long_texts_of_one_id_count_as_just_one_of_them(spark):
+    texts = [prose(random.Random(seed), 30) for seed in (1, 2)]
+    rows = [*enumerate(texts), *((2, text) for text in texts), *((3, t) for t in texts[::-1])]
+    found = dict(rows_of(near_copy_groups(corpus(spark, rows)), "doc_id", "component_id"))
+    assert found in ({0: 0, 1: 1, 2: 0, 3: 0}, {0: 0, 1: 1, 2: 1, 3: 1})
+
+
 def test_a_similarity_beyond_its_range_is_refused(spark):
     with pytest.raises(ValueError, match="percent"):
         near_copy_groups(corpus(spark, []), percent=0)
