@@ -2,13 +2,15 @@
 
 Both sides are compared by their letters and digits, case-folded, with one space between words. A
 document holds an item if some part of it is within ``error_percent`` edits per 100 characters of
-the whole item. Null texts and items, and those without letters or digits, match nothing.
+the whole item. Null texts and items, and those without letters or digits, match nothing. Texts of
+any length are searched whole, other columns are ignored, and an empty table holds no item.
 
 Documents are searched where they lie. The items are sent to them in blocks of bounded size, with
 one pass over the documents for each block.
 """
 
 import sys
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,8 @@ from sheetmill.llm.edit_search import PatternIndex
 
 BLOCK_CHARS = 1 << 21
 SLAB_BYTES = 1 << 20
+# An item in this share of the rows, and in so many, is likelier a common phrase than a leak.
+SUSPECT_SHARE, SUSPECT_ROWS = 0.1, 100
 _MATCHES = "doc_id bigint, text_hash bigint, item_id bigint, distance bigint"
 
 
@@ -34,7 +38,8 @@ def find_items(
 ) -> DataFrame:
     """``doc_id``, ``text_hash``, ``item_id`` and edit ``distance`` for each item that a row holds.
 
-    ``text_hash`` tells apart rows that share an id or have none. Repeated items count once.
+    ``text_hash`` tells apart rows that share an id or have none. Repeated items count once. An
+    item that a large share of the rows hold counts like any other, but gives a warning.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be between 0 and 99")
@@ -45,13 +50,25 @@ def find_items(
         shared = spark.sparkContext.broadcast(block)
         _search(texts, shared, error_percent).write.parquet(folder, mode="append")
         shared.destroy()
-    return spark.read.schema(_MATCHES).parquet(folder)
+    matches = spark.read.schema(_MATCHES).parquet(folder)
+    widest = hits_per_item(matches).sort(F.desc("n_rows")).first()
+    if widest and widest.n_rows >= SUSPECT_ROWS and widest.n_rows >= SUSPECT_SHARE * docs.count():
+        warnings.warn(f"item {widest.item_id} is in {widest.n_rows} rows; it may be too short")
+    return matches
 
 
-def mark_contaminated(docs: DataFrame, items: DataFrame, error_percent: int = 10) -> DataFrame:
+def hits_per_item(matches: DataFrame) -> DataFrame:
+    """For each item that ``find_items`` found: its ``n_rows`` and ``least_distance``."""
+    figures = F.count("*").alias("n_rows"), F.min("distance").alias("least_distance")
+    return matches.groupBy("item_id").agg(*figures)
+
+
+def mark_contaminated(
+    docs: DataFrame, items: DataFrame, error_percent: int = 10, block_chars: int = BLOCK_CHARS
+) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, ``item_ids`` and ``least_distance``."""
     found = (
-        find_items(docs, items, error_percent)
+        find_items(docs, items, error_percent, block_chars)
         .groupBy(F.struct("doc_id", "text_hash").alias("row"))
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -67,9 +84,12 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, error_percent: int = 10
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, error_percent: int = 10) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, error_percent: int = 10, block_chars: int = BLOCK_CHARS
+) -> DataFrame:
     """The rows that hold no item, unchanged. Each row is judged by its text alone."""
-    found = find_items(docs, items, error_percent).selectExpr("doc_id AS found_id", "text_hash")
+    matches = find_items(docs, items, error_percent, block_chars)
+    found = matches.selectExpr("doc_id AS found_id", "text_hash")
     is_same_id = F.col("doc_id").eqNullSafe(found["found_id"])
     return docs.join(found, is_same_id & (F.xxhash64("text") == found["text_hash"]), "left_anti")
 

@@ -7,7 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sheetmill.llm import edit_search
-from sheetmill.llm.decontamination import drop_contaminated, find_items, mark_contaminated
+from sheetmill.llm.decontamination import (
+    drop_contaminated,
+    find_items,
+    hits_per_item,
+    mark_contaminated,
+)
 from sheetmill.llm.edit_search import PatternIndex, least_distance
 from tests.llm.support import corpus, in_order, prose
 from tests.support import rows_of
@@ -113,3 +118,10 @@ def test_empty_tables_match_nothing(spark, case):
     docs, items = case
     assert find_items(docs, items.limit(0)).isEmpty()
     assert mark_contaminated(corpus(spark, []), items).isEmpty()
+
+
+def test_an_item_that_most_documents_hold_is_counted_and_warned_of(spark):
+    docs = corpus(spark, [(no, f"a {no}") for no in range(150)])
+    items = spark.createDataFrame([(1, "A"), (2, "a 149")], "item_id long, text string")
+    with pytest.warns(UserWarning, match="item 1 is in 150 rows"):
+        assert rows_of(hits_per_item(find_items(docs, items))) == [(1, 150, 0), (2, 1, 0)]
