@@ -4,11 +4,9 @@ All walks use pointer doubling: every pass makes each node look twice as far up.
 passes reach any depth without recursion, and end even where parents form a loop.
 """
 
+import operator
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,21 +69,53 @@ def node_paths(
 def subtree_counts(parents: Column, states: Column, is_counted: Column) -> Column:
     """For each rooted node, how many nodes at or below it are counted; null for the other nodes.
 
-    Each pass adds to places that the data picks, which no array expression does in linear time.
+    A tour around a tree enters a node, passes all that lie below it, and leaves it. So the count is
+    what lies ahead on entering less what lies ahead on leaving. The tour is walked like a chain.
     """
+    n_nodes = F.size(parents)
+    on_entering = F.transform(is_counted, lambda flag: flag.cast("bigint"))
+    steps = F.concat(on_entering, F.array_repeat(F.lit(0).cast("bigint"), n_nodes))
+    on_tour = F.array_repeat(F.lit("rooted"), 2 * n_nodes)
 
-    @F.arrow_udf("array<bigint>")
-    def add_up(forests: pa.Array, flags: pa.Array) -> pa.Array:
-        offsets = pc.subtract(forests.offsets, forests.offsets[0])
-        starts = np.repeat(offsets.to_numpy()[:-1], np.diff(offsets))
-        above = pc.add(forests.flatten(), starts).fill_null(_AT_ROOT).to_numpy().copy()
-        counts = flags.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        while len(climbing := np.flatnonzero(above != _AT_ROOT)):
-            np.add.at(counts, above[climbing], counts[climbing])
-            above[climbing] = above[above[climbing]]
-        return pa.ListArray.from_arrays(offsets, counts)
-
-    return _if_rooted(add_up(_if_rooted(parents, states), is_counted), states)
+    def between(ahead: Column) -> Column:
+        half = F.shiftright(F.size(ahead), 1)
+        return F.transform(states, lambda _, no: ahead[no] - ahead[half + no])
+
+    tour = _tour(_if_rooted(parents, states))
+    ahead = _with_value(tour, lambda following: node_paths(following, on_tour, steps, operator.add))
+    return _if_rooted(_with_value(ahead, between), states)
+
+
+def _tour(parents: Column) -> Column:
+    """For each step of the tours, the next one. Step i enters node i, and step n + i leaves it.
+
+    Sorted by the node at which it ends, a step is followed by the return from the child to enter
+    next. Where there is none, that node is left.
+    """
+
+    def step(at: Column, child: Column, no: Column) -> Column:
+        return F.struct(at.cast("int").alias("at"), child.alias("child"), no.alias("no"))
+
+    def following(n_nodes: Column) -> Column:
+        entering = F.transform(parents, lambda _, no: step(no, F.lit(-1), no))
+        leaving = F.transform(parents, lambda parent, no: step(parent, no, n_nodes + no))
+
+        def linked(steps: Column) -> Column:
+            def link(one: Column, place: Column) -> Column:
+                then = F.get(steps, place + 1)
+                down = F.when(then["at"] == one["at"], then["child"])
+                return F.struct(one["no"], down.otherwise(n_nodes + one["at"]).alias("next"))
+
+            return F.sort_array(F.transform(steps, link))["next"]
+
+        return _with_value(F.sort_array(F.concat(entering, leaving)), linked)
+
+    return _with_value(F.size(parents), following)
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _if_rooted(values: Column, states: Column) -> Column:
