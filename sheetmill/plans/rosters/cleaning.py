@@ -1,6 +1,6 @@
 """Tidy views of all candidates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.contacts import address_line
@@ -61,8 +61,17 @@ def slice_rosters(spark: SparkSession, data_dir: str, start: int = 9, stop: int
 
     Positions count from 0 and ``stop`` is left out. The default is the batch on the first
     continuation sheet of the leadership form.
+
+    Every task passes on only its first ``stop`` lines of each roster, so a huge one is shuffled no
+    more than a small one. Spark does that up to a limit; beyond it, all lines are numbered.
     """
-    numbered = number_candidates(printed_cells(Tables(spark, data_dir).roster_rows, "name_raw"))
+    rows = printed_cells(Tables(spark, data_dir).roster_rows, "name_raw")
+    if stop <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rank = F.dense_rank().over(Window.partitionBy("roster_id").orderBy("line_no"))
+        leading = rows.withColumn("rank", rank).where(F.col("rank") <= stop).distinct()
+        numbered = leading.withColumn("candidate_no", F.col("rank").cast("bigint"))
+    else:
+        numbered = number_candidates(rows)
     wanted = numbered.where(F.col("candidate_no").between(start + 1, stop))
     return wanted.select(*CANDIDATE_KEY, "candidate_no", "name_raw")
 

@@ -13,7 +13,7 @@ from sheetmill.jobs import JOBS
 from sheetmill.operators import numbering
 from sheetmill.sources.tables import Tables
 from sheetmill.specification import has_sql
-from tests.support import assert_matches_sql, settings_changed
+from tests.support import add_rows, assert_matches_sql, lines, rows_of, settings_changed
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 REPORTS = [
@@ -83,6 +83,23 @@ def test_screening_loses_no_wanted_row_however_full_the_bitmap(spark, monkeypatc
     assert passed.count() < (8000 if n_bits == 1000 else 1200)
 
 
+def test_a_slice_shuffles_no_more_of_a_roster_that_is_ten_times_as_long(spark, tmp_path):
+    def sliced(n_lines: int) -> tuple[list, int]:
+        rows = lines(1, {3 * no: str(no) for no in reversed(range(n_lines))})
+        data = add_rows(tmp_path / str(n_lines), roster_rows=rows * 2)
+        result = JOBS["slice_rosters"](spark, data, 9, 11)
+        found, step = sorted(result.collect()), result._jdf.queryExecution().executedPlan()
+        while step.nodeName() != "Exchange":
+            step = step.child()
+        assert rows_of(JOBS["slice_rosters"](spark, data, 1500, 1501)) == [(1, 4500, 1501, "1500")]
+        return found, step.metrics().apply("shuffleRecordsWritten").value()
+
+    with settings_changed(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found, n_shuffled = sliced(2000)
+        assert sliced(20_000) == (found, n_shuffled)
+    assert found == [(1, 27, 10, "9"), (1, 30, 11, "10")] and n_shuffled <= 2 * 11 + 1
+
+
 def test_size_is_judged_by_all_sources(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     assert is_small(tables.forms.join(tables.form_stems, "form_id"), 100_000)
