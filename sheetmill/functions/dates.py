@@ -37,12 +37,14 @@ _TWO_NUMBERS_THEN_YEAR = r"\A([0-9]{1,2})([/-])[0-9]{1,2}\2[0-9]{4}\z"
 def birth_date(written: Column | str, spellings: Sequence[str] = SPELLINGS) -> Column:
     """The date in the first spelling that gives a real one; null, never an error, if none does.
 
-    A spelling has one day (``d``, ``dd``), month (``M`` to ``MMMM``) and year (``y``, ``yyyy``, or
-    ``yy`` for 1930 to 2029), and may have a time (``H``, ``HH``, ``mm``, ``ss``). Any other is
-    refused. The parser sees only text of the right shape, as each failure costs it an exception.
+    A spelling has one day (``d``, ``dd``), month (``M`` to ``MMMM``, or ``N`` for either name) and
+    year (``y``, ``yyyy``, or ``yy`` for 1930 to 2029), and may have a time (``H``, ``HH``, ``mm``,
+    ``ss``). Any other is refused. Without separators, day and month take two digits. The parser
+    sees only text of the right shape, as each failure costs it an exception.
     """
     text = trimmed(written)
-    return F.coalesce(*(_read(text, spelling) for spelling in spellings))
+    named = (spelling.replace("N", month) for spelling in spellings for month in ("MMM", "MMMM"))
+    return F.coalesce(*(_read(text, spelling) for spelling in dict.fromkeys(named)))
 
 
 def iso_text(date: Column) -> Column:
@@ -98,6 +100,8 @@ def _read(text: Column, spelling: str) -> Column:
     date_parts = sorted(part for part in named if part[0] in "Mdy")
     if not _PART_SHAPES.keys() >= set(named) or [part[0] for part in date_parts] != list("Mdy"):
         raise ValueError(f"{spelling!r} is no usable date spelling")
+    if len(re.findall("[Mdy]+", spelling)) == 1:
+        parts = [part * 2 if part in ("d", "M") else part for part in parts]
     shape = rf"\A{''.join(_PART_SHAPES.get(part, re.escape(part)) for part in parts)}\z"
     if spelling in SPELLINGS:
         return F.when(text.rlike(shape), F.try_to_date(text, spelling))
