@@ -1,12 +1,13 @@
 """The few places where the jobs steer Spark: broadcasts, hot keys, lineage and parallelism."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 
 from sheetmill import storage
 
@@ -28,10 +29,12 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for a block of code. A lost part is computed again."""
+    was_cached = frame.is_cached
     try:
-        yield frame.persist()
+        yield frame if was_cached else frame.persist()
     finally:
-        frame.unpersist()
+        if not was_cached:
+            frame.unpersist()
 
 
 def source_bytes(frame: DataFrame) -> int:
@@ -143,9 +146,24 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select("*", F.inline(F.array(values)))
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        for action in running:
-            action.result()
+        return [action.result() for action in running]
+
+
+def single_row(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    columns = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
+def registered(spark: SparkSession, source: type[DataSource]) -> str:
+    """The format name of a Python data source, made known to this session and this thread."""
+    # Spark looks the name up in the thread's active session, and a new thread has none.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+    marker = f"spark.sheetmill.registered.{source.name()}"
+    if not spark.conf.get(marker, None):
+        spark.dataSource.register(source)
+        spark.conf.set(marker, "true")
+    return source.name()

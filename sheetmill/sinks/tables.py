@@ -1,12 +1,13 @@
-"""Result tables on plain Parquet or JSON that can be replaced and upserted safely.
+"""Result tables as folders of plain Parquet or JSON, none of which is ever changed or deleted.
 
 Every write goes to a new numbered folder inside the table's own, and counts only once the file
-``_CURRENT`` names it. A ``full`` folder holds the whole table; an ``added`` or ``changed`` one
-lists the folders that it amends. So readers never see half a write, a stopped job leaves the table
-as it was, an upsert costs what it changes, and nothing is ever deleted. One job writes at a time.
+``_CURRENT`` names it. So readers never see half a write, and a stopped job leaves the table as it
+was. One job writes at a time.
 
-Every ``FOLD_WIDTH`` amendments are folded into one, and as many of those into one again. A row is
-thus rewritten only a logarithmic number of times, and the ``full`` folder never.
+A table with a key is partitioned by a hash bucket of it. A lookup reads only its keys' buckets, and
+an upsert writes just those again, like a dynamic partition overwrite that keeps the old files. The
+setting ``spark.sheetmill.buckets`` gives a new or replaced table its number of buckets. The default
+is the number of cores.
 """
 
 import json
@@ -15,126 +16,163 @@ import uuid
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetmill import storage
-from sheetmill.execution import join_skewed, run_together
+from sheetmill.execution import cached, join_skewed, run_together
 
-FOLD_WIDTH = 8
-_SORTED_PAGE_ROWS = 2000
-_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|added|changed)-[0-9a-f]{8}")
+BUCKETS_SETTING = "spark.sheetmill.buckets"
+_WRITE_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
 _METADATA_FILE = "_write.json"
-_MARKER_FILE = "_TABLE"
 _POINTER_FILE = "_CURRENT"
 _COMPRESSION = {"parquet": "zstd", "json": "none"}
 
 
-class _Version(NamedTuple):
-    """The table after one write. ``parts`` are its folders, each with how often it was folded."""
+class Write(NamedTuple):
+    """A table as one write leaves it: the ``folders`` that hold its rows, and any ``totals``."""
 
-    number: int
-    format: str
-    key: list[str]
+    name: str
     schema: dict
-    parts: list[tuple[str, int]]
+    folders: list[str]
+    format: str = "parquet"
+    n_buckets: int = 0
+    totals: dict | None = None
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that a job wrote."""
-    version = _current_version(spark, str(path))
-    if not version:
-        raise FileNotFoundError(f"no finished table at {path}")
-    return _read_parts(spark, str(path), version).where("_removed IS NOT TRUE").drop("_removed")
+    return Table(spark, str(path)).read()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table to write. ``key`` names the groups of rows that an upsert exchanges.
-
-    Files are sorted by ``sort_by`` and cut into small pages, so that a filter on it reads little.
-    """
+    """A table to write. ``key`` names the groups of rows that are looked up and exchanged whole."""
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
     format: str = "parquet"
 
     def exists(self) -> bool:
-        return _current_version(self.spark, self.path) is not None
+        return storage.exists(self.spark, f"{self.path}/{_POINTER_FILE}")
+
+    def current(self) -> Write:
+        if not self.exists():
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        metadata = f"{self.path}/{self._current_name()}/{_METADATA_FILE}"
+        return Write(**json.loads(storage.read_text(self.spark, metadata)))
 
-    def read(self) -> DataFrame:
-        return read_table(self.spark, self.path)
+    def next_number(self) -> int:
+        return int(self._current_name()[:8]) + 1 if self.exists() else 1
+
+    def new_name(self) -> str:
+        return f"{self.next_number():08d}-{uuid.uuid4().hex[:8]}"
+
+    def read(self, write: Write | None = None) -> DataFrame:
+        write = write or self.current()
+        schema = StructType.fromJson(write.schema)
+        if not write.folders:
+            return self._no_rows(schema)
+        folders = [f"{self.path}/{folder}" for folder in write.folders]
+        rows = self.spark.read.load(folders, write.format, schema)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The current rows, or none with the given schema before the first write."""
-        return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
+        return self.read() if self.exists() else self._no_rows(schema)
+
+    def lookup(self, wanted: DataFrame, schema: StructType | str) -> DataFrame:
+        """Like ``read_or_empty``, for just the keys that ``wanted`` has."""
+        if not self.exists():
+            return self._no_rows(schema)
+        write = self.current()
+        keys = self._keys_of(wanted, write).distinct()
+        nearby = self.read(write._replace(folders=self._folders_of(keys, write)))
+        return join_skewed(nearby, keys, self.key, "left_semi").select(nearby.columns)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "full", [], _current_version(self.spark, self.path))
+        self.adopt(self.prepare(rows))
 
     def append(self, rows: DataFrame) -> None:
-        if self.exists():
-            self._amend(rows, "added")
-        else:
-            self.replace(rows)
+        self.adopt(self.prepare(rows, self.current() if self.exists() else None))
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys, and of the keys in ``clear``."""
         if not self.exists():
             self.replace(rows)
             return
-        changes = rows.withColumn("_removed", F.lit(False))
+        write = self.current()
+        keys = self._keys_of(rows, write)
         if clear is not None:
-            cleared = clear.select(*self.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(cleared, allowMissingColumns=True)
-        self._amend(changes, "changed")
-
-    def _amend(self, rows: DataFrame, kind: str) -> None:
-        version = _current_version(self.spark, self.path)
-        version = self._write(rows, kind, version.parts, version)
-        while len(version.parts) > FOLD_WIDTH:
-            older, newest = version.parts[:-FOLD_WIDTH], version.parts[-FOLD_WIDTH:]
-            names, n_folds = zip(*newest)
-            if n_folds[0] > n_folds[-1]:
-                break
-            folded = _read_parts(self.spark, self.path, version._replace(parts=newest))
-            kind = "changed" if any(map(_is_change, names)) else "added"
-            version = self._write(folded.hint("rebalance"), kind, older, version, n_folds[0] + 1)
-
-    def _write(
-        self, rows: DataFrame, kind: str, amended: list, last: _Version | None, n_folds: int = 0
-    ) -> _Version:
-        if not last:
-            storage.write_text(self.spark, f"{self.path}/{_MARKER_FILE}", "")
-        number = last.number + 1 if last else 1
-        name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        key = list(self.key or (last.key if amended else ()))
-        schema = rows.drop("_removed").schema.jsonValue()
-        version = _Version(number, self.format, key, schema, [*amended, (name, n_folds)])
-        metadata = json.dumps(version._asdict())
-        storage.write_text(self.spark, f"{self.path}/{name}/{_METADATA_FILE}", metadata)
-
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.sort_by)
-            options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
-        rows.write.options(**options).save(
-            f"{self.path}/{name}",
-            format=self.format,
-            mode="append",
-            partitionBy=list(self.partition_by),
-            compression=_COMPRESSION[self.format],
+            keys = keys.union(self._keys_of(clear, write))
+        with cached(rows), cached(keys.distinct()) as keys:
+            touched = self._folders_of(keys, write)
+            nearby = self.read(write._replace(folders=touched))
+            staying = join_skewed(nearby, keys, self.key, "left_anti")
+            untouched = write._replace(folders=sorted(set(write.folders) - set(touched)))
+            self.adopt(self.prepare(rows.unionByName(staying), untouched))
+
+    def prepare(self, rows: DataFrame, beside: Write | None = None) -> Write:
+        """Store ``rows``, to be all of the table, or to stand ``beside`` others, once adopted."""
+        name = self.new_name()
+        folder = f"{self.path}/{name}"
+        write = Write(name, rows.schema.jsonValue(), [name], self.format)
+        options = {"mode": "append", "compression": _COMPRESSION[self.format]}
+        if self.key:
+            n_buckets = beside.n_buckets if beside else self._default_buckets()
+            dealt = rows.withColumn("key_bucket", self._bucket(n_buckets))
+            writer = dealt.hint("rebalance", "key_bucket").write.partitionBy("key_bucket")
+            writer.save(folder, self.format, **options)
+            buckets = [part for part in storage.list_names(self.spark, folder) if "=" in part]
+            folders = [f"{name}/{bucket}" for bucket in buckets]
+            write = write._replace(folders=folders, n_buckets=n_buckets)
+        else:
+            rows.write.save(folder, self.format, partitionBy=list(self.partition_by), **options)
+        return write._replace(folders=beside.folders + write.folders) if beside else write
+
+    def adopt(self, write: Write) -> None:
+        """Make a finished write the current one."""
+        metadata = json.dumps(write._asdict())
+        storage.write_text(self.spark, f"{self.path}/{write.name}/{_METADATA_FILE}", metadata)
+        storage.write_text(self.spark, f"{self.path}/{_POINTER_FILE}", write.name)
+
+    def _current_name(self) -> str:
+        """The folder is listed only if the pointer was caught while it was being written."""
+        with suppress(Py4JJavaError):
+            name = storage.read_text(self.spark, f"{self.path}/{_POINTER_FILE}")
+            if _WRITE_NAME.fullmatch(name):
+                return name
+        return max(
+            name
+            for name in filter(_WRITE_NAME.fullmatch, storage.list_names(self.spark, self.path))
+            if storage.exists(self.spark, f"{self.path}/{name}/{_METADATA_FILE}")
         )
-        storage.write_text(self.spark, f"{self.path}/{_POINTER_FILE}", name)
-        return version
+
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _default_buckets(self) -> int:
+        n_cores = self.spark.sparkContext.defaultParallelism
+        return int(self.spark.conf.get(BUCKETS_SETTING, None) or n_cores)
+
+    def _keys_of(self, rows: DataFrame, write: Write) -> DataFrame:
+        """The keys in their stored types, on which the hash depends."""
+        schema = StructType.fromJson(write.schema)
+        return rows.select(*(F.col(name).cast(schema[name].dataType) for name in self.key))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), n_buckets)
+
+    def _folders_of(self, keys: DataFrame, write: Write) -> list[str]:
+        buckets = {no for (no,) in keys.select(self._bucket(write.n_buckets)).distinct().collect()}
+        return [folder for folder in write.folders if int(folder.rpartition("=")[2]) in buckets]
 
 
 class Output:
@@ -162,42 +200,3 @@ class Output:
         """Replace each of the named tables."""
         writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
         run_together(self.spark, *writes)
-
-
-def _current_version(spark: SparkSession, path: str) -> _Version | None:
-    if not storage.exists(spark, f"{path}/{_MARKER_FILE}") or not (name := _newest(spark, path)):
-        return None
-    return _Version(**json.loads(storage.read_text(spark, f"{path}/{name}/{_METADATA_FILE}")))
-
-
-def _newest(spark: SparkSession, path: str) -> str | None:
-    """The last finished write. The folder is listed only if the pointer cannot be read."""
-    with suppress(Py4JJavaError):
-        if _WRITE_NAME.fullmatch(name := storage.read_text(spark, f"{path}/{_POINTER_FILE}")):
-            return name
-    names = filter(_WRITE_NAME.fullmatch, reversed(storage.list_names(spark, path)))
-    return next((name for name in names if storage.exists(spark, f"{path}/{name}/_SUCCESS")), None)
-
-
-def _read_parts(spark: SparkSession, path: str, version: _Version) -> DataFrame:
-    """The rows that no later part displaces.
-
-    ``_removed`` is true for the mark of a cleared key, false for an upserted row and else null.
-    """
-    schema = StructType.fromJson(version.schema).add("_removed", "boolean")
-    columns = [f"`{name}`" for name in schema.names]
-    reader = spark.read.format(version.format).schema(schema)
-    parts = {
-        name: reader.load(f"{path}/{name}").selectExpr(*columns, f"{no} AS _part")
-        for no, (name, _) in enumerate(version.parts)
-    }
-    rows = reduce(DataFrame.union, parts.values())
-    if changes := [part for name, part in parts.items() if _is_change(name)]:
-        changed = reduce(DataFrame.union, changes).where("_removed IS NOT NULL")
-        last = changed.groupBy(*version.key).agg(F.max("_part").alias("_last_change"))
-        rows = join_skewed(rows, last, version.key, "left").where("_part >= nvl(_last_change, 0)")
-    return rows.selectExpr(*columns)
-
-
-def _is_change(name: str) -> bool:
-    return _WRITE_NAME.fullmatch(name)["kind"] == "changed"

@@ -38,6 +38,12 @@ def to_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path with its scheme, spelt as Spark's own readers expect it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)

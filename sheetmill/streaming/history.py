@@ -1,26 +1,21 @@
 """Looking up a batch's keys in what a stream has seen, without reading the rest of it.
 
-Earlier batches are kept in tables sorted by key, as they are more than one key's state could hold.
-A batch that runs again is added again, so readers must not mind repeated rows.
+Earlier batches are kept in keyed tables, as they are more than one key's state could hold. A batch
+that runs again meets its own rows there, so readers must not mind repeated rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.execution import join_skewed
 from sheetmill.sinks.tables import Table
 
 MAX_NAMED_KEYS = 256
 _KEY_RANGES = 32
 
 
-def recall(history: Table, batch: DataFrame, touched: Column | None = None) -> DataFrame:
-    """The batch, together with the earlier rows of its keys. ``touched`` is ``near`` those keys."""
-    if not history.exists():
-        return batch
-    keys = batch.select(history.sort_by[0]).distinct()
-    nearby = history.read().where(near(keys) if touched is None else touched)
-    return batch.unionByName(join_skewed(nearby, keys, keys.columns, "left_semi"))
+def recall(history: Table, batch: DataFrame) -> DataFrame:
+    """The batch, together with the earlier rows of its keys."""
+    return batch.unionByName(history.lookup(batch, batch.schema))
 
 
 def near(wanted: DataFrame) -> Column:

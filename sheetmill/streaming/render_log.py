@@ -33,7 +33,7 @@ def stream_render_progress(
     """
     output = Output(spark, output_dir)
     progress = output.table("progress", key=["form_id", "hour_start"])
-    sizes = output.table("blocks", sort_by=["hour_no"])
+    sizes = output.table("blocks", key=["form_id", "hour_no"])
     ids = Tables(spark, data_dir).stream("render_log").selectExpr(
         "form_id",
         "floor(unix_seconds(logged_at) / 3600) AS hour_no",
@@ -52,7 +52,7 @@ def stream_render_progress(
             for figure in ("written", "failed", "rosters")
         )
         progress.upsert(hours.agg(*figures))
-        sizes.append(changed)
+        sizes.upsert(latest)
 
     run_stream(counts, apply_batch, output, every_seconds)
     return progress.read_or_empty(PROGRESS_SCHEMA)
@@ -74,7 +74,7 @@ def stream_overdue_requests(
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     alerts = output.table("alerts", key=_REQUEST_KEY)
-    seen = output.table("events", sort_by=["roster_id"])
+    seen = output.table("events", key=_REQUEST_KEY)
     wanted = wanted_forms(tables.stream("rosters"))
     requests = with_form(wanted, tables.forms).select(*_REQUEST_KEY, "host_id", "exported_at")
     entries = tables.stream("render_log").selectExpr(
@@ -90,7 +90,7 @@ def stream_overdue_requests(
             .withColumn("due_at", hours_after("exported_at", due_after_hours))
         )
         alerts.upsert(_unserved(periods, events.where("log_id IS NOT NULL")), clear=periods)
-        seen.append(arrived)
+        seen.upsert(events.distinct())
 
     events = requests.unionByName(entries, allowMissingColumns=True)
     run_stream(events, apply_batch, output, every_seconds)

@@ -1,9 +1,11 @@
 """Streams over arriving roster lines. ``rosters`` and ``forms`` stand still while they run."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import cached, join_skewed
+from sheetmill.execution import cached, join_skewed, run_together
 from sheetmill.functions.names import display_name
 from sheetmill.functions.text import cell
 from sheetmill.operators.candidates import CANDIDATE_KEY
@@ -43,24 +45,22 @@ def stream_roster_totals(
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     totals = output.table("totals", key=["form_id", "roster_id"])
-    sizes = output.table("blocks", sort_by=BLOCK_KEY)
+    sizes = output.table("blocks", key=["roster_id"])
     requests = all_requests(tables)
     by_block = tables.stream("roster_rows").groupBy("roster_id", block_of_line())
     counts = by_block.agg(count_lines().alias("n_lines"), F.max("loaded_at").alias("loaded_at"))
 
     def apply_batch(changed: DataFrame) -> None:
         touched = near(changed.select("roster_id").distinct()) if sizes.exists() else F.lit(True)
-        rosters = (
-            recall(sizes, changed, touched)
-            .groupBy(*BLOCK_KEY)
-            .agg(F.max("n_lines").alias("n_lines"), F.max("loaded_at").alias("loaded_at"))
-            .groupBy("roster_id")
-            .agg(F.sum("n_lines").alias("n_candidates"), F.max("loaded_at").alias("last_loaded_at"))
+        by_block = recall(sizes, changed).groupBy(*BLOCK_KEY)
+        blocks = by_block.agg(*(F.max(name).alias(name) for name in ("n_lines", "loaded_at")))
+        rosters = blocks.groupBy("roster_id").agg(
+            F.sum("n_lines").alias("n_candidates"), F.max("loaded_at").alias("last_loaded_at")
         )
         asked = rosters.join(requests.where(touched), "roster_id")
         n_sheets = sheet_of("n_candidates").alias("n_sheets")
-        totals.upsert(asked.select(*totals.key, "n_candidates", n_sheets, "last_loaded_at"))
-        sizes.append(changed)
+        counted = asked.select(*totals.key, "n_candidates", n_sheets, "last_loaded_at")
+        run_together(spark, partial(totals.upsert, counted), partial(sizes.upsert, blocks))
 
     run_stream(counts, apply_batch, output, every_seconds)
     return totals.read_or_empty(TOTALS_SCHEMA)
@@ -82,27 +82,32 @@ def stream_sheet_assembly(
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     sheets = output.table("sheets", key=SHEET_KEY)
-    seen = output.table("lines", sort_by=CANDIDATE_KEY)
-    sizes = output.table("blocks", sort_by=BLOCK_KEY)
+    seen = output.table("lines", key=BLOCK_KEY)
+    sizes = output.table("blocks", key=["roster_id"])
     requests = all_requests(tables)
     lines = tables.stream("roster_rows").select(
-        *CANDIDATE_KEY, display_name(cell("attendee_name")).alias("name")
+        *CANDIDATE_KEY, block_of_line(), display_name(cell("attendee_name")).alias("name")
     )
     capacity = tables.forms.selectExpr("max(greatest(first_capacity, next_capacity))").first()[0]
 
     def apply_batch(arrived: DataFrame) -> None:
         firsts = arrived.groupBy("roster_id").agg(F.min("line_no").alias("first_arrived"))
         touched = near(firsts.select("roster_id"))
-        known = sizes.read_or_empty(_SIZES_SCHEMA).where(touched)
+        known = sizes.lookup(firsts, _SIZES_SCHEMA)
         with cached(_starting_points(firsts, known, capacity or 0)) as starts:
-            wanted = near(starts.selectExpr("roster_id", "from_line AS line_no"))
-            nearby = seen.read_or_empty(arrived.schema).where(wanted)
-            earlier = join_skewed(nearby, starts, ["roster_id"]).where("line_no >= from_line")
-            with cached(arrived.union(earlier.select(arrived.columns))) as rows:
-                sheets.upsert(_assemble(rows, requests.where(touched).join(starts, "roster_id")))
-                by_block = rows.groupBy("roster_id", block_of_line())
-                sizes.append(by_block.agg(count_lines().alias("n_lines")))
-        seen.append(arrived)
+            wanted = join_skewed(known, starts, ["roster_id"])
+            wanted = wanted.where(F.col("block") >= F.shiftright("from_line", BLOCK_BITS))
+            earlier = seen.lookup(wanted, arrived.schema)
+            with cached(arrived.unionByName(earlier).distinct()) as rows:
+                asking = requests.where(touched).join(starts, "roster_id")
+                grown = rows.groupBy(*BLOCK_KEY).agg(count_lines().alias("n_lines"))
+                by_block = grown.unionByName(known).groupBy(*BLOCK_KEY)
+                run_together(
+                    spark,
+                    partial(sheets.upsert, _assemble(rows.drop("block"), asking)),
+                    partial(sizes.upsert, by_block.agg(F.max("n_lines").alias("n_lines"))),
+                    partial(seen.upsert, rows),
+                )
 
     run_stream(lines, apply_batch, output, every_seconds)
     return sheets.read_or_empty(SHEETS_SCHEMA)

@@ -3,8 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from sheetmill.sinks import tables
-from sheetmill.sinks.tables import Table, read_table
+from sheetmill.sinks.tables import BUCKETS_SETTING, Table, read_table
 from tests.support import rows_of
 
 
@@ -43,24 +42,48 @@ def test_a_write_that_fails_changes_nothing(table, frame):
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_many_amendments_are_folded_into_one_write(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_WIDTH", 2)
+def test_many_upserts_leave_one_folder_for_each_bucket(table, frame):
     for value in range(5):
         table.upsert(frame(("a", value), (f"k{value}", value)))
     assert rows_of(table.read()) == [("a", 4), *((f"k{value}", value) for value in range(5))]
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 2
+    buckets = [path.split("/")[-2] for path in table.read().inputFiles()]
+    assert len(buckets) == len(set(buckets))
 
 
-def test_folding_keeps_removals_and_additions_and_spares_the_full_write(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_WIDTH", 2)
+def test_removals_and_additions_leave_plain_parquet_with_just_the_current_rows(spark, table, frame):
     table.replace(frame(("a", 1), ("b", 1), ("c", 1)))
     table.upsert(frame(), clear=frame(("a", 0)))
     table.append(frame(("b", 2)))
     table.upsert(frame(("c", 2)))
     table.append(frame(("c", 3)))
-    assert rows_of(table.read()) == [("b", 1), ("b", 2), ("c", 2), ("c", 3)]
-    folders = {path.split("/")[-2][:13] for path in table.read().inputFiles()}
-    assert folders == {"00000001-full", "00000008-chan"}
+    plain = spark.read.parquet(*(f"{table.path}/{folder}" for folder in table.current().folders))
+    assert rows_of(plain) == rows_of(table.read()) == [("b", 1), ("b", 2), ("c", 2), ("c", 3)]
+    table.upsert(frame(), clear=plain)
+    assert (table.read().columns, table.read().collect()) == (["key", "value"], [])
+
+
+def test_a_lookup_and_an_upsert_read_only_the_buckets_of_their_keys(spark, table, out):
+    spark.conf.set(BUCKETS_SETTING, 20)
+    try:
+        table.replace(spark.range(1000).selectExpr("id AS key", "0 AS value"))
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    batch = spark.range(7, 9).selectExpr("int(id) AS key", "1 AS value")
+    found = table.lookup(batch, batch.schema)
+    needed = {path.split("/")[-2] for path in found.inputFiles()}
+    assert (len(needed), len(table.read().inputFiles())) == (2, 20)
+
+    # The other buckets are spoilt on purpose for a while, so that reading one would fail.
+    others = [path for path in out.glob("*/*/*.parquet") if path.parent.name not in needed]
+    contents = {path: path.read_bytes() for path in others}
+    for path in others:
+        path.write_text("spoilt")
+    assert rows_of(found) == [(7, 0), (8, 0)]
+    table.upsert(batch)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert {path.name for path in out.glob("00000002-*/key_bucket=*")} == needed
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 998), (1, 2)]
 
 
 def test_a_half_written_pointer_loses_nothing(table, frame, out):
