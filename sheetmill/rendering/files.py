@@ -1,11 +1,13 @@
 """Named files, as executors see them, on any file system that Arrow can reach."""
 
 import io
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from typing import BinaryIO
+from contextlib import suppress
+from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
 
@@ -13,6 +15,19 @@ _OBJECT_STORES = ("s3", "gcs", "abfs")
 _BUFFER_BYTES = 1 << 20
 
 
+class Entry(NamedTuple):
+    """A name in a folder, and its details as far as they are known. Times are in microseconds.
+
+    Only a disk knows ``changed_at``, which also moves when a file is put back with its old time.
+    """
+
+    file_path: str
+    is_folder: bool
+    n_bytes: int | None = None
+    modified_at: int | None = None
+    changed_at: int | None = None
+
+
 class Folder:
     """A folder, given by its URI, in which a file is either complete or absent."""
 
@@ -21,10 +36,27 @@ class Folder:
         self._root = root.rstrip("/")
         self._last_made = None
 
-    def entries(self, subfolder: str) -> Iterator[tuple[str, fs.FileInfo]]:
-        """The path and the details of everything directly inside a subfolder, hidden or not."""
-        for entry in self._system.get_file_info(fs.FileSelector(f"{self._root}/{subfolder}")):
-            yield posixpath.join(subfolder, entry.base_name), entry
+    def entries(self, subfolder: str) -> Iterator[Entry]:
+        """Everything directly inside a subfolder, hidden or not.
+
+        A disk gives its names one by one, and without details. Other systems give all at once.
+        """
+        if self._system.type_name == "local":
+            with os.scandir(f"{self._root}/{subfolder}") as found:
+                for entry in found:
+                    yield Entry(posixpath.join(subfolder, entry.name), entry.is_dir())
+        else:
+            for info in self._system.get_file_info(fs.FileSelector(f"{self._root}/{subfolder}")):
+                yield _entry(posixpath.join(subfolder, info.base_name), info)
+
+    def details(self, path: str) -> Entry | None:
+        """A file's details, or None if there is no such file. It is not opened."""
+        info = self._system.get_file_info(f"{self._root}/{path}")
+        if not info.is_file:
+            return None
+        if self._system.type_name == "local":
+            return _entry(path, info)._replace(changed_at=os.stat(info.path).st_ctime_ns // 1000)
+        return _entry(path, info)
 
     def open(self, path: str) -> BinaryIO:
         """A file to read at any offset."""
@@ -37,18 +69,47 @@ class Folder:
 
     def write(self, path: str, content: bytes) -> None:
         """Create or replace a file. A retried task writes the same bytes to the same name."""
-        target = f"{self._root}/{path}"
+        target = self._with_parents(path)
         if self._system.type_name in _OBJECT_STORES:
             self._put(target, content)
             return
+        draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.part"
+        self._put(draft, content)
+        self._system.move(draft, target)
+
+    def create(self, path: str) -> BinaryIO:
+        """A file to write bit by bit. Give it a name that nobody reads before it is complete."""
+        return self._system.open_output_stream(self._with_parents(path), compression=None)
+
+    def make_way(self, path: str) -> None:
+        """Make the folders for a file that is to be moved here, and fail if it could not be."""
+        if self._system.type_name in _OBJECT_STORES:
+            return
+        if self._system.get_file_info(self._with_parents(path)).type == fs.FileType.Directory:
+            raise IsADirectoryError(path)
+
+    def move(self, path: str, target: "Folder", new_path: str) -> None:
+        """Rename a file within one file system, in place of any that has its new name."""
+        self._system.move(f"{self._root}/{path}", target._with_parents(new_path))
+
+    def remove(self) -> None:
+        """Delete this folder, as far as tasks that are still writing to it allow."""
+        with suppress(OSError):
+            self._system.delete_dir(self._root)
+
+    def _with_parents(self, path: str) -> str:
+        target = f"{self._root}/{path}"
         parent = posixpath.dirname(target)
-        if parent != self._last_made:
+        if parent != self._last_made and self._system.type_name not in _OBJECT_STORES:
             self._system.create_dir(parent)
             self._last_made = parent
-        draft = f"{parent}/.{uuid.uuid4().hex}.part"
-        self._put(draft, content)
-        self._system.move(draft, target)
+        return target
 
     def _put(self, path: str, content: bytes) -> None:
         with self._system.open_output_stream(path, compression=None) as stream:
             stream.write(content)
+
+
+def _entry(path: str, info: fs.FileInfo) -> Entry:
+    modified_at = info.mtime_ns and info.mtime_ns // 1000
+    return Entry(path, info.type == fs.FileType.Directory, info.size, modified_at)

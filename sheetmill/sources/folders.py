@@ -2,13 +2,18 @@
 
 Executors list and open the files themselves. Spark's own file sources would pass over empty files
 and every name that starts with a dot or an underscore, and hold all the names in one process.
+
+A disk's names are passed on in batches, and their details are looked up by many tasks. Arrow lists
+a folder of any other file system in one piece. So give a huge flat one a Parquet table called
+``INVENTORY.parquet``, with each file's ``file_path`` and, if known, its ``n_bytes`` and
+``modified_at``. A folder that has this table is not listed at all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -16,49 +21,66 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from sheetmill import storage
 from sheetmill.execution import materialize
-from sheetmill.rendering.files import Folder
+from sheetmill.rendering.files import Entry, Folder
 
 TASK_BYTES = 128 << 20
 BATCH_BYTES = 2 << 20
-_ENTRY = pa.schema(
+BATCH_NAMES = 4096
+INVENTORY = "INVENTORY.parquet"
+# A file counts as unchanged for as long as these are.
+FILE_VERSION = ["file_path", "n_bytes", "modified_at"]
+ENTRY = pa.schema(
     {
         "file_path": pa.string(),
+        "is_folder": pa.bool_(),
         "n_bytes": pa.int64(),
         "modified_at": pa.timestamp("us", "UTC"),
-        "is_folder": pa.bool_(),
+        "changed_at": pa.timestamp("us", "UTC"),
     }
 )
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
+def list_files(spark: SparkSession, location: str, ending: str = "") -> DataFrame:
     """``folder``, ``file_path`` below it, ``n_bytes`` and ``modified_at`` of files at any depth.
 
-    ``location`` is a folder or a single file. A missing one is an error.
+    ``location`` is a folder or a single file. A missing one is an error. ``ending`` is given in
+    lower case, and matches in any.
     """
     if not storage.exists(spark, str(location)):
         raise FileNotFoundError(location)
     uri = storage.to_uri(spark, str(location))
-    top = spark.range(1, numPartitions=1).select(F.lit(""))
+    one_row = spark.range(1, numPartitions=1)
     if storage.is_file(spark, str(location)):
         uri, _, name = uri.rpartition("/")
-        found = _list_folders(top, uri).where(F.col("file_path") == unquote(name))
+        found = one_row.select(F.lit(unquote(name)).alias("file_path"))
+    elif storage.exists(spark, inventory := f"{location}/{INVENTORY}"):
+        listed = spark.read.schema(from_arrow_schema(ENTRY)).parquet(inventory)
+        newest = F.max(F.struct("modified_at", "n_bytes")).alias("newest")
+        found = listed.groupBy("file_path").agg(newest).select("file_path", "newest.*")
     else:
-        found = level = _list_folders(top, uri)
+        found = level = _list_folders(one_row.select(F.lit("")), uri)
         n_tasks = spark.sparkContext.defaultParallelism
         while not (subfolders := level.where("is_folder").select("file_path")).isEmpty():
             level = _list_folders(subfolders.repartition(n_tasks), uri)
             found = found.union(level)
-    return found.where("NOT is_folder").drop("is_folder").withColumn("folder", F.lit(uri))
+        found = found.where("NOT is_folder")
+    files = _with_details(found.where(F.lower("file_path").endswith(ending)), uri)
+    return files.withColumn("folder", F.lit(uri))
 
 
-def read_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
-    """``file_path``, ``modified_at`` and ``content`` of the files with an ending, in any case."""
-    files = list_files(spark, folder).where(F.lower("file_path").endswith(ending))
+def read_files(files: DataFrame) -> DataFrame:
+    """Exchange the ``folder`` of listed files for their ``content``."""
     n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
-    n_tasks = max(n_bytes // TASK_BYTES, spark.sparkContext.defaultParallelism)
+    n_tasks = max(n_bytes // TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism)
     fetched = fetch_files(files.repartition(n_tasks, "file_path"), "file_path")
     # Stored, the files are read once, and every step of a job sees the same bytes.
-    return materialize(fetched.select("file_path", "modified_at", "content"))
+    return materialize(fetched.drop("folder"))
+
+
+def in_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
+    entries = iter(entries)
+    while some := list(islice(entries, BATCH_NAMES)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=ENTRY)
 
 
 def fetch_files(files: DataFrame, path: str) -> DataFrame:
@@ -83,12 +105,21 @@ def fetch_files(files: DataFrame, path: str) -> DataFrame:
 def _list_folders(subfolders: DataFrame, uri: str) -> DataFrame:
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(uri)
-        for subfolder in (path for batch in batches for path in batch[0].to_pylist()):
-            entries = [
-                (path, entry.size, entry.mtime, entry.type == FileType.Directory)
-                for path, entry in folder.entries(subfolder)
-            ]
-            if entries:
-                yield pa.record_batch(list(map(list, zip(*entries))), schema=_ENTRY)
-
-    return materialize(subfolders.mapInArrow(list_entries, from_arrow_schema(_ENTRY)))
+        paths = (path for batch in batches for path in batch[0].to_pylist())
+        return in_batches(entry for path in paths for entry in folder.entries(path))
+
+    return materialize(subfolders.mapInArrow(list_entries, from_arrow_schema(ENTRY)))
+
+
+def _with_details(files: DataFrame, uri: str) -> DataFrame:
+    """Look up the sizes and times that are not known yet. Files that have gone are left out."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (path for batch in batches for path in batch[0].to_pylist())
+        return in_batches(filter(None, map(Folder(uri).details, paths)))
+
+    files, is_known = files.to(from_arrow_schema(ENTRY)), "n_bytes >= 0 AND isnotnull(modified_at)"
+    unknown = files.where(f"({is_known}) IS NOT TRUE").select("file_path")
+    dealt = unknown.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    detailed = files.where(is_known).union(dealt.mapInArrow(look_up, from_arrow_schema(ENTRY)))
+    return materialize(detailed.select(FILE_VERSION))

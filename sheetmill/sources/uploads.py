@@ -1,13 +1,16 @@
 """Uploaded CSV rosters: which can be read, which is the newest, and the candidates in them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.execution import broadcast_if_small, compute_once, distribute, spread
+from sheetmill.execution import broadcast_if_small, compute_once, distribute, materialize, spread
 from sheetmill.functions import csv_text
-from sheetmill.functions.text import cell
+from sheetmill.functions.text import MISSING_MARKERS, cell
 from sheetmill.operators.candidates import STORED_COLUMNS, with_default_province
-from sheetmill.sources.folders import read_folder
+from sheetmill.sinks.tables import Table
+from sheetmill.sources.folders import FILE_VERSION, list_files, read_files
 from sheetmill.sources.headers import EXPORT_HEADER, HeaderNames, header_place
 from sheetmill.sources.tables import Tables
 
@@ -16,37 +19,59 @@ RECORDS_PER_CHUNK = 1024
 VERSION_ORDER = ("uploaded_at", "file_id")
 
 
-def read_upload_folder(
-    spark: SparkSession, folder: str, form_id: str | None = None, host_id: int | None = None
+def as_uploads(
+    files: DataFrame, form_id: str | None = None, host_id: int | None = None
 ) -> DataFrame:
-    """The CSV files below ``folder`` as uploads by one host for one form.
+    """Read listed files as uploads by one host for one form. They also keep their ``n_bytes``.
 
     ``file_id`` follows from a file's path and bytes, so the same file always gets the same id.
     """
-    return read_folder(spark, folder, ".csv").select(
+    return read_files(files).select(
         F.xxhash64("file_path", "content").alias("file_id"),
         F.lit(host_id).cast("bigint").alias("host_id"),
         "file_path",
         F.lit(form_id).cast("string").alias("form_id"),
         F.col("modified_at").alias("uploaded_at"),
         "content",
+        "n_bytes",
     )
 
 
-def read_uploads(tables: Tables, folder: str | None) -> DataFrame:
-    """The CSV files in ``folder`` if one is given, and else the table ``roster_files``."""
-    return tables.roster_files if folder is None else read_upload_folder(tables.spark, folder)
+def file_versions(uploads: DataFrame) -> DataFrame:
+    """What to remember of uploads from a folder, so that they need not be opened again."""
+    return uploads.withColumnRenamed("uploaded_at", "modified_at").select(FILE_VERSION)
 
 
-def uploads_to_fill(
-    tables: Tables, folder: str | None, form_id: str | None, host_id: int | None
+def read_uploads(
+    tables: Tables, folder: str | None, opened: Table | None = None, **request
 ) -> DataFrame:
-    """Like ``read_uploads``, for jobs that must also know each upload's form and host."""
+    """The CSV files in ``folder`` if one is given, and else the table ``roster_files``.
+
+    Files whose versions are in the table ``opened`` are neither read nor copied.
+    """
     if folder is None:
         return tables.roster_files
-    if form_id is None or host_id is None:
+    files = list_files(tables.spark, folder, ".csv")
+    if opened and opened.exists():
+        files = materialize(files.join(opened.read(), FILE_VERSION, "left_anti"))
+    return as_uploads(files, **request)
+
+
+def uploads_to_fill(
+    tables: Tables,
+    folder: str | None,
+    form_id: str | None,
+    host_id: int | None,
+    opened: Table | None = None,
+) -> DataFrame:
+    """Like ``read_uploads``, for jobs that must also know each upload's form and host."""
+    require_request(folder, form_id, host_id)
+    return read_uploads(tables, folder, opened, form_id=form_id, host_id=host_id)
+
+
+def require_request(folder: str | None, form_id: str | None, host_id: int | None) -> None:
+    if folder is not None and (form_id is None or host_id is None):
         raise ValueError("a CSV file names no form or host; give form_id and host_id with csv_dir")
-    return read_upload_folder(tables.spark, folder, form_id, host_id)
 
 
 def inspect_uploads(uploads: DataFrame) -> DataFrame:
@@ -109,22 +134,42 @@ def in_chunks(uploads: DataFrame) -> DataFrame:
     return distribute(chunks, "file_id", "n_before")
 
 
-def upload_candidates(valid: DataFrame, header_names: HeaderNames | None = None) -> DataFrame:
+def upload_cells(valid: DataFrame) -> DataFrame:
+    """``file_id``, ``column_no`` from 1 and ``cell`` of every value in valid uploads' records."""
+    chunks = in_chunks(compute_once(valid, records=_records()).select("file_id", "records"))
+    records = chunks.select("file_id", F.explode("records").alias("record"))
+    values = records.select("file_id", F.posexplode(csv_text.raw_values(F.col("record"))))
+    return compute_once(values, value=csv_text.unquoted(F.col("col"))).select(
+        "file_id", (F.col("pos") + 1).alias("column_no"), cell("value").alias("cell")
+    )
+
+
+def upload_candidates(
+    valid: DataFrame,
+    header_names: HeaderNames | None = None,
+    markers: Sequence[str] = MISSING_MARKERS,
+) -> DataFrame:
     """One row per record in the ``content`` of valid uploads, with the upload's other columns.
 
     Adds the printed cells, ``candidate_no`` and ``roster_total``. A record's number is its place in
-    the file, so it needs no ranking.
+    the file, so it needs no ranking. An upload may bring a map of ``own_names``, which are tried
+    after the ``header_names``.
     """
-    kept = [column for column in valid.columns if column != "content"]
+
+    def place_of(name: str) -> Column:
+        place = header_place(name, header_names)
+        if "own_names" not in valid.columns:
+            return place
+        own = F.array_position("header", F.col("own_names")[name]).cast("int") - 1
+        return F.when((place < 0) & (own >= 0), own).otherwise(place)
+
+    kept = [column for column in valid.columns if column not in ("content", "own_names")]
     places = {column: f"{column}_at" for column in HEADER_NAMES}
     files = compute_once(_with_header(valid), records=_records()).select(
         *kept,
         "records",
         F.expr("bigint(size(records)) AS roster_total"),
-        *(
-            header_place(name, header_names).alias(places[column])
-            for column, name in HEADER_NAMES.items()
-        ),
+        *(place_of(name).alias(places[column]) for column, name in HEADER_NAMES.items()),
     )
     records = (
         in_chunks(files)
@@ -138,7 +183,7 @@ def upload_candidates(valid: DataFrame, header_names: HeaderNames | None = None)
         (F.col(places["prov"]) >= 0).alias("has_province"),
         *(csv_text.unquoted(F.get("values", at)).alias(column) for column, at in places.items()),
     )
-    return with_default_province(stored.withColumns({column: cell(column) for column in places}))
+    return with_default_province(stored.withColumns({one: cell(one, markers) for one in places}))
 
 
 def _text() -> Column:

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from sheetmill.rendering.files import Folder
 from sheetmill.session import build_session
 from tests import awkward
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Half an hour off UTC and with summer time, so that no result can lean on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -43,3 +45,23 @@ def data_dir(tmp_path) -> Path:
 @pytest.fixture
 def out(tmp_path) -> Path:
     return tmp_path / "out #1 100%"
+
+
+@pytest.fixture
+def opened(monkeypatch, tmp_path):
+    """A function that gives the CSV files which executors have read since it was last called."""
+    log, read = str(tmp_path / "opened.log"), Folder.read
+
+    def note_and_read(folder, path):
+        with open(log, "a") as notes:
+            notes.write(f"{path}\n")
+        return read(folder, path)
+
+    def since_last_call() -> list[str]:
+        paths = Path(log).read_text().splitlines()
+        Path(log).write_text("")
+        return sorted(path for path in paths if path.endswith(".csv"))
+
+    Path(log).touch()
+    monkeypatch.setattr(Folder, "read", note_and_read)
+    return since_last_call
