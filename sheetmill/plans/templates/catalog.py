@@ -11,7 +11,6 @@ from sheetmill.execution import compute_once, join_skewed, materialize, not_in,
 from sheetmill.functions.trees import node_paths, subtree_counts
 from sheetmill.operators.documents import fetch_documents, fill_blanks, template_columns
 from sheetmill.operators.versions import comparison_roles, version_pairs
-from sheetmill.rendering.pdf_template import PDF_MAGIC
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.templates import (
@@ -19,8 +18,8 @@ from sheetmill.sources.templates import (
     boxes,
     decode_collection,
     decode_templates,
+    list_templates,
     read_templates,
-    with_description,
 )
 
 
@@ -84,6 +83,12 @@ def template_inventory(
     )
 
 
+def template_id_clashes(spark: SparkSession, data_dir: str, *, template_dir: str) -> DataFrame:
+    """The files of a folder that lose their number to another, each with the id it gets instead."""
+    files = list_templates(spark, template_dir).where("clash_with IS NOT NULL")
+    return files.select("file_path", "clash_with", "template_id")
+
+
 def audit_field_trees(
     spark: SparkSession, data_dir: str, template_dir: str | None = None
 ) -> DataFrame:
@@ -120,7 +125,7 @@ def proof_sheets(
 ) -> DataFrame:
     """A proof of every template, each box showing its own name, so people see which is where.
 
-    Writes ``proofs/<template id>.json``, or ``.pdf``, and replaces the tables ``manifest`` and
+    Writes ``proofs/<template id>.json``, and replaces the tables ``manifest`` and
     ``corrupt_templates``. Returns each page's labels in reading order, as read back from the files.
     """
     output = Output(spark, output_dir)
@@ -129,12 +134,11 @@ def proof_sheets(
     own_names = F.transform(
         box_names(), lambda name: F.struct(name.alias("field_name"), name.alias("value"))
     )
-    ending = F.when(F.startswith("content", F.lit(PDF_MAGIC)), "pdf").otherwise("json")
     proofs = templates.select(
         "template_id",
         "series",
         _fault().alias("reason"),
-        F.when(F.col("is_readable"), F.format_string("%d.%s", "template_id", ending)).alias("path"),
+        F.when(F.col("is_readable"), F.format_string("%d.json", "template_id")).alias("path"),
         own_names.alias("fields"),
         F.lit(False).alias("is_continuation"),
         F.lit(True).alias("need_appearances"),
@@ -146,7 +150,7 @@ def proof_sheets(
     manifest = output.read("manifest")
     output.publish(corrupt_templates=_corrupt(manifest))
     written = spread(manifest.where("n_filled IS NOT NULL"), "template_id")
-    return _labels_by_page(decode_templates(with_description(fetch_documents(written, folder))))
+    return _labels_by_page(decode_templates(fetch_documents(written, folder)))
 
 
 def template_revision_diff(

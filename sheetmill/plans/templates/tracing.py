@@ -24,7 +24,6 @@ from sheetmill.sources.templates import (
     decode_templates,
     read_template_folder,
     template_choices,
-    with_description,
 )
 
 N_CANDIDATES = 20
@@ -71,7 +70,7 @@ def print_tracers(templates: DataFrame, settings: FormSettings, output: Output)
         unprinted=_unprinted(blanks, pairs),
     )
     written = spread(output.read("manifest").where("error IS NULL"), "path")
-    documents = decode_templates(with_description(fetch_documents(written, folder)))
+    documents = decode_templates(fetch_documents(written, folder))
     shown = documents.select(*key, F.inline(boxes()))
     return shown.select(*key, "node_no", "page_no", "field_name", "value")
 

@@ -8,9 +8,8 @@ from itertools import islice
 import pyarrow as pa
 from pyspark import Broadcast
 
-from sheetmill.rendering.blank import Options
 from sheetmill.rendering.files import Folder
-from sheetmill.rendering.formats import open_blank
+from sheetmill.rendering.json_form import JsonForm, Options
 
 # The columns that ``render_batches`` consumes, and those it adds in their place.
 TEMPLATE_COLUMNS = ["template_content", "template_nodes"]
@@ -38,7 +37,7 @@ def render_batches(
         first_page = 2 if options.drop_front_page else 1
         names, pages = json.loads(nodes).values()
         box_names = {no: names[no] for no, page in enumerate(pages) if page and page >= first_page}
-        return open_blank(content, box_names, options), list(box_names.values())
+        return JsonForm(content, box_names, options), list(box_names.values())
 
     def render(template: tuple[bytes | None, str], options: Options, values: dict) -> dict:
         content, nodes = template
@@ -59,13 +58,13 @@ def render_batches(
             templates = zip(*(_to_list(batch[name]) for name in TEMPLATE_COLUMNS))
             batch = batch.drop_columns(TEMPLATE_COLUMNS)
         options = map(Options, *(_to_list(batch[name]) for name in _OPTION_COLUMNS))
-        results = list(map(render, templates, options, _maps(batch["fields"])))
+        results = list(map(render, templates, options, field_dicts(batch["fields"])))
         if folder:
             for path, result in zip(_to_list(batch["path"]), results):
                 if "content" in result:
                     folder.write(path, result.pop("content"))
         added = pa.RecordBatch.from_pylist(results, RENDERED)
-        yield _side_by_side(batch, added)
+        yield side_by_side(batch, added)
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +74,7 @@ def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _DOCUMENTS_PER_SLICE)
 
 
-def _maps(fields: pa.ListArray) -> Iterator[dict[str, str]]:
+def field_dicts(fields: pa.ListArray) -> Iterator[dict[str, str]]:
     entries = zip(*(_to_list(column) for column in fields.flatten().flatten()))
     return (dict(islice(entries, size)) for size in _to_list(fields.value_lengths()))
 
@@ -85,5 +84,5 @@ def _to_list(column: pa.Array) -> list:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
-def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
+def side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(left.columns + right.columns, left.column_names + right.column_names)

@@ -3,11 +3,20 @@
 import json
 from collections.abc import Mapping
 from json.encoder import encode_basestring
+from typing import NamedTuple
 
-from sheetmill.rendering.blank import Options
+dump = json.JSONEncoder(separators=(",", ":")).encode
 
 
-def _describe_document(content: bytes, options: Options) -> dict:
+class Options(NamedTuple):
+    """How a document differs from its template, apart from the values."""
+
+    drop_front_page: bool
+    need_appearances: bool
+    keep_layers: bool
+
+
+def describe_document(content: bytes, options: Options) -> dict:
     """The template's description as it is for a document with these options, still unfilled.
 
     A box on a dropped page stays behind as a bare name. So all nodes keep their numbers, and the
@@ -27,10 +36,10 @@ class JsonForm:
     """Keeps the blank document as pieces of text, so that filling only exchanges some of them."""
 
     def __init__(self, content: bytes, box_names: Mapping[int, str], options: Options) -> None:
-        document = _describe_document(content, options)
+        document = describe_document(content, options)
         nodes = document.pop("nodes")
-        self._head = _dump(document)[:-1] + ',"nodes":['
-        self._nodes = [_dump(node) for node in nodes]
+        self._head = dump(document)[:-1] + ',"nodes":['
+        self._nodes = [dump(node) for node in nodes]
         self._boxes = [
             (node_no, name, _up_to_value(nodes[node_no]))
             for node_no, name in box_names.items()
@@ -53,7 +62,4 @@ def _without_front_page(node: dict) -> dict:
 
 def _up_to_value(node: dict) -> str:
     unfilled = {key: value for key, value in node.items() if key != "value"}
-    return _dump(unfilled)[:-1] + ',"value":'
-
-
-_dump = json.JSONEncoder(separators=(",", ":")).encode
+    return dump(unfilled)[:-1] + ',"value":'

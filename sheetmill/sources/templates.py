@@ -5,15 +5,15 @@ has a ``name`` and the position of its ``parent``. Its full name joins the names
 with dots. A node with a full name is a box if it stands on a page, and otherwise a group.
 """
 
+import warnings
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import compute_once, materialize, spread
+from sheetmill.execution import compute_once, join_skewed, materialize, spread
 from sheetmill.functions.trees import node_paths, node_states
-from sheetmill.rendering import pdf_template
-from sheetmill.sources.folders import read_folder
+from sheetmill.sources.folders import list_files, read_files
 from sheetmill.sources.tables import Tables
 
 _DESCRIPTION = """struct<pages: int, hidden_layers: array<string>, nodes: array<struct<
@@ -23,30 +23,44 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 _MAX_PUSHED_IDS = 1000
 
 
-def read_template_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder`` as a templates table.
+def list_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of a folder, in which every file has a ``template_id`` of its own.
 
-    A file called ``<number>.<ending>`` has that number as its id; any other gets one from its
-    path. The files of one subfolder are the revisions of one series, in order of modification.
-    PDF files are described by ``pypdf``, and count as corrupt where it is not installed.
+    A file called ``<number>.<ending>`` claims that number. Of several, such as ``7.json`` and
+    ``7.json.bak``, one that ends in ``.json`` gets it, the shortest and then first name winning.
+    The others name that file as the one they ``clash_with``. They, and all files without a number,
+    get negative ids from their paths.
     """
     number = F.regexp_extract("file_path", r"^([0-9]+)\.[^/]*$", 1).try_cast("bigint")
-    templates = read_folder(spark, folder).select(
-        F.coalesce(number, F.xxhash64("file_path")).alias("template_id"),
+    own_id = F.xxhash64("file_path").bitwiseOR(-(2**63))
+    files = list_files(spark, folder).withColumn("claim", F.coalesce(number, own_id))
+    is_other = ~F.lower("file_path").endswith(".json")
+    owner = F.min_by("file_path", F.struct(is_other, F.length("file_path"), "file_path"))
+    is_owner = F.col("file_path") == F.col("owner")
+    return materialize(
+        join_skewed(files, files.groupBy("claim").agg(owner.alias("owner")), ["claim"]).select(
+            F.when(is_owner, F.col("claim")).otherwise(own_id).alias("template_id"),
+            *files.drop("claim").columns,
+            F.when(~is_owner, F.col("owner")).alias("clash_with"),
+        )
+    )
+
+
+def read_template_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder`` as a templates table, with a warning if their numbers clash.
+
+    The files of one subfolder are the revisions of one series, in order of modification.
+    """
+    files = list_templates(spark, folder)
+    if clash := files.where("clash_with IS NOT NULL").first():
+        warnings.warn(f"{clash.file_path} has the number of {clash.clash_with}, which keeps it")
+    return read_files(files).select(
+        "template_id",
         F.regexp_replace("file_path", "/[^/]*$", "").alias("series"),
         F.col("modified_at").alias("published_at"),
         "content",
         "file_path",
     )
-    return with_description(templates)
-
-
-def with_description(templates: DataFrame) -> DataFrame:
-    """Where ``pypdf`` is installed, add the JSON ``description`` that is decoded for a PDF."""
-    if not pdf_template.is_available():
-        return templates
-    describe = F.udf(pdf_template.describe, "binary", useArrow=True)
-    return templates.withColumn("description", describe("content"))
 
 
 def read_templates(tables: Tables, folder: str | None) -> DataFrame:
@@ -62,8 +76,7 @@ def decode_templates(templates: DataFrame, full_names: bool = True) -> DataFrame
     this takes no shuffle. Full names grow with the square of a tree's depth; without
     ``full_names``, a node's ``field_name`` is just its own name.
     """
-    source = "description" if "description" in templates.columns else "content"
-    text = F.try_validate_utf8(F.col(source).cast("string"))
+    text = F.try_validate_utf8(F.col("content").cast("string"))
     # The parser forgives text that is cut off or goes on after the object. So the object must be
     # followed directly by a mark, which the text cannot forge because it is the text's own hash.
     mark = F.xxhash64(text)

@@ -5,9 +5,8 @@ import json
 import pytest
 
 from sheetmill.plans.filling.bulk import render_documents
-from sheetmill.rendering.blank import Options
 from sheetmill.rendering.files import Folder
-from sheetmill.rendering.json_form import JsonForm
+from sheetmill.rendering.json_form import JsonForm, Options
 from tests.support import add_rows, box, card_settings, lines, roster, rows_of, template
 
 

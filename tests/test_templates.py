@@ -4,13 +4,26 @@ import json
 
 import pytest
 
+from sheetmill.plans.filling.courses import fill_form
 from sheetmill.plans.templates.catalog import (
     catalog_template_fields,
     proof_sheets,
+    template_id_clashes,
     template_inventory,
 )
 from sheetmill.sinks.tables import read_table
-from tests.support import add_rows, box, files_in, form, rows_of, shown, template
+from tests.support import (
+    add_rows,
+    box,
+    card_settings,
+    files_in,
+    form,
+    lines,
+    roster,
+    rows_of,
+    shown,
+    template,
+)
 
 
 @pytest.fixture
@@ -48,3 +61,22 @@ def test_proofs_show_each_name_and_are_overwritten(spark, data_dir, folder, out)
     proof_sheets(spark, data_dir, out, str(folder))
     assert files_in(out / "proofs") == ["7.json"]
     assert shown(out / "proofs/7.json") == {"New": "New"}
+
+
+def test_files_that_claim_one_number_get_different_ids_and_are_reported(
+    spark, data_dir, folder, out
+):
+    for name in ("7.json.bak", "007.json", "7.old"):
+        (folder / name).write_bytes(template(7, [box("Outdated")])["content"])
+    rows = {"rosters": [roster(1, "card")], "roster_rows": lines(1, {1: "Ada"})}
+    data = add_rows(data_dir, **card_settings() | {"forms": [form("card", 7, 2)]}, **rows)
+
+    with pytest.warns(UserWarning, match="has the number of 7.json,"):
+        values = fill_form(spark, data, out, form_id="card", template_dir=folder)
+    assert rows_of(values, "field_name") == [("Host",), ("Name 1",)]
+    assert "Paid" in shown(out / "documents/card/1/card_1.pdf")
+    clashes = rows_of(template_id_clashes(spark, data, template_dir=folder))
+    assert [row[:2] for row in clashes] == [
+        ("007.json", "7.json"), ("7.json.bak", "7.json"), ("7.old", "7.json"),
+    ]
+    assert len({template_id for *_, template_id in clashes if template_id < 0}) == 3
