@@ -16,6 +16,7 @@ from sheetmill.functions.names import display_name, first_name, last_name
 from sheetmill.functions.text import cell
 
 CANDIDATE_KEY = ("roster_id", "line_no")
+STORED_NUMBERS = ("block", "candidate_no", "roster_total")
 DEFAULT_PROVINCE = "ON"
 
 # The column of roster_rows behind each cell that forms print.
@@ -58,15 +59,22 @@ def distinct_candidates(roster_rows: DataFrame, **columns: Column) -> DataFrame:
     return computed.select(*CANDIDATE_KEY, "wanted.*").distinct()
 
 
+def line_columns(roster_rows: DataFrame) -> list[str]:
+    """The key of these rows, and their numbers if they are stored lines that bring them."""
+    return [name for name in (*CANDIDATE_KEY, *STORED_NUMBERS) if name in roster_rows.columns]
+
+
 def printed_cells(roster_rows: DataFrame, *names: str) -> DataFrame:
     """Each row's key and the named cells; all printed cells if none is named."""
     cells = (cell(STORED_COLUMNS[name]).alias(name) for name in names or STORED_COLUMNS)
     return roster_rows.select(*CANDIDATE_KEY, *cells)
 
 
-def with_default_province(candidates: DataFrame) -> DataFrame:
+def with_default_province(
+    candidates: DataFrame, default: Column | str = DEFAULT_PROVINCE
+) -> DataFrame:
     """Default ``prov`` where the export has no such column. A blank cell stays blank."""
-    province = F.when(F.col("has_province"), F.col("prov")).otherwise(DEFAULT_PROVINCE)
+    province = F.when(F.col("has_province"), F.col("prov")).otherwise(default)
     return candidates.withColumn("prov", province)
 
 

@@ -53,6 +53,17 @@ def number_candidates(
     return with_numbers(unpack_blocks(join_offsets(gather_blocks(rows), offsets)))
 
 
+def stored_block() -> Column:
+    """The block of a numbered line. Unlike those by line number, these leave no gaps."""
+    return F.shiftright(F.col("candidate_no") - 1, BLOCK_BITS)
+
+
+def join_stored(lines: DataFrame, per_roster: DataFrame) -> DataFrame:
+    """Join lines that are stored in buckets by block. Only ``per_roster`` moves, once per block."""
+    blocks = lines.where(F.col("candidate_no") % BLOCK_LINES == 1).select(BLOCK_KEY)
+    return join_offsets(lines, blocks.join(per_roster, "roster_id"))
+
+
 def join_offsets(by_block: DataFrame, offsets: DataFrame) -> DataFrame:
     """Bring each block its small row of offsets, without sorting the lines again."""
     return by_block.join(offsets.hint("shuffle_hash"), BLOCK_KEY)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.execution import screen
 from sheetmill.operators.candidates import printed_cells, with_default_province
-from sheetmill.operators.numbering import number_candidates, roster_totals
+from sheetmill.operators.numbering import join_stored, number_candidates, roster_totals
 
 SHEET_KEY = ["form_id", "roster_id", "sheet_no"]
 SHEETS_PER_CHUNK = 1024
@@ -56,7 +56,8 @@ def place(candidates: DataFrame) -> DataFrame:
 
 def place_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """One placed row per request and distinct line among ``rows``, with the columns of both."""
-    return place(number_candidates(rows, requests))
+    is_numbered = "candidate_no" in rows.columns
+    return place((join_stored if is_numbered else number_candidates)(rows, requests))
 
 
 def place_printed(roster_rows: DataFrame, requests: DataFrame) -> DataFrame:

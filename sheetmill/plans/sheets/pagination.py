@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.execution import join_skewed
 from sheetmill.functions.dates import utc_month
-from sheetmill.operators.candidates import CANDIDATE_KEY
+from sheetmill.operators.candidates import CANDIDATE_KEY, line_columns
 from sheetmill.operators.placement import (
     SHEET_KEY,
     list_sheets,
@@ -18,19 +18,48 @@ from sheetmill.operators.placement import (
 from sheetmill.operators.requests import all_requests, only_readable, ready_requests
 from sheetmill.operators.sections import number_sections
 from sheetmill.sinks.tables import Output
+from sheetmill.sources.numbered import is_up_to_date, store_numbered, with_numbered
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.templates import form_templates
 
 
-def place_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheet and slot of every candidate, on each form that their roster asks for."""
-    tables = Tables(spark, data_dir)
-    placed = place_rows(tables.roster_rows.select(*CANDIDATE_KEY), all_requests(tables))
-    return placed.select(
+def place_candidates(
+    spark: SparkSession, data_dir: str, numbered_dir: str | None = None
+) -> DataFrame:
+    """The sheet and slot of every candidate, on each form that their roster asks for.
+
+    With the output of ``store_numbered_rosters`` as ``numbered_dir``, no line is shuffled.
+    """
+    tables = with_numbered(Tables(spark, data_dir), numbered_dir)
+    lines = tables.roster_rows.select(line_columns(tables.roster_rows))
+    return place_rows(lines, all_requests(tables)).select(
         "form_id", *CANDIDATE_KEY, "candidate_no", "sheet_no", "sheet_kind", "slot", "roster_total"
     )
 
 
+def store_numbered_rosters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Number all lines once, and keep them in buckets for the jobs that take a ``numbered_dir``.
+
+    Replaces the table ``numbered``, unless the rows are still those that it was made from. Forms,
+    requests and reading rules may change freely. Returns each line's number and its roster's total.
+    """
+    tables, stored = Tables(spark, data_dir), Output(spark, output_dir).table("numbered")
+    if not is_up_to_date(tables, stored):
+        store_numbered(tables, stored)
+    return stored.read().select(*CANDIDATE_KEY, "candidate_no", "roster_total")
+
+
+def place_stored_candidates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Like ``place_candidates``, from lines kept in the output folder and renewed when needed."""
+    folder = Output(spark, output_dir).folder
+    store_numbered_rosters(spark, data_dir, folder)
+    return place_candidates(spark, data_dir, folder)
+
+
 def place_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place candidates so that every class inside an export starts on a sheet of its own.
 
