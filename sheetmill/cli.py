@@ -12,6 +12,7 @@ from typing import get_args, get_origin
 from pyspark.errors import AnalysisException
 
 from sheetmill.jobs import JOBS
+from sheetmill.operators.reading import ReadingRules
 from sheetmill.plans.filling.courses import fill_form
 from sheetmill.session import build_session
 from sheetmill.sinks.tables import Output
@@ -40,7 +41,8 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] =
         Output(spark, report_dir).publish(**{name: result})
     if folder := options.get("output_dir", report_dir):
         for table in Output(spark, folder).tables():
-            print(f"{table.path}: {table.read().count()} rows")
+            totals = table.current().totals or {"n_rows": table.read().count()}
+            print(f"{table.path}:", *(f"{figure}={total}" for figure, total in totals.items()))
     else:
         result.show(_PREVIEW_ROWS, _PREVIEW_CHARS)
     return 0
@@ -77,6 +79,9 @@ def _interface(job: Callable) -> tuple[str, dict[str, inspect.Parameter]]:
         del parameters["form_id"]
         return f"{description}\n\n{details}", parameters
     del parameters["spark"]
+    if parameters.pop("rules", None):
+        description += f"\n\n{inspect.getdoc(ReadingRules)}"
+        parameters |= inspect.signature(ReadingRules).parameters
     return description, parameters
 
 

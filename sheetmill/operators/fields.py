@@ -41,15 +41,21 @@ def field_values(
     return field_writes(placed, settings, plan).where("is_kept")
 
 
-def field_maps(placed: DataFrame, settings: FormSettings, keep: Sequence[str] = ()) -> DataFrame:
+def field_maps(
+    placed: DataFrame,
+    settings: FormSettings,
+    keep: Sequence[str] = (),
+    together: Sequence[str] = SHEET_KEY,
+) -> DataFrame:
     """One described row per sheet, with ``fields``: its names and last values, sorted by name.
 
-    ``keep`` names further columns that are the same for a whole sheet.
+    ``keep`` names further columns that are the same for a whole sheet. Sheets that are equal in
+    ``together`` end in one task, so that grouping them takes no further shuffle.
     """
     sheet = ["roster_id", "sheet_no", "form_id", "host_id", "roster_total", *keep]
     seats = with_birth_text(placed).select(*sheet, F.struct(*ATTRIBUTE_SOURCES).alias("occupant"))
     in_slot_order = F.sort_array(F.collect_list("occupant")).alias("occupants")
-    sheets = distribute(seats, *SHEET_KEY).groupBy(*sheet).agg(in_slot_order)
+    sheets = distribute(seats, *together).groupBy(*sheet).agg(in_slot_order)
     write = F.struct("field_name", "due_slot", "replaced_at", "host_key", "attr_no")
     by_start = write_plan(settings).groupBy("form_id", "first_slot")
     planned = by_start.agg(F.sort_array(F.collect_list(write)).alias("writes"))

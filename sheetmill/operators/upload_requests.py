@@ -3,21 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.operators.placement import place
 from sheetmill.operators.requests import only_ready, with_form
-from sheetmill.sources.headers import HeaderNames
 from sheetmill.sources.tables import FormSettings
-from sheetmill.sources.uploads import upload_candidates, with_content
 
 
 def ready_uploads(valid: DataFrame, settings: FormSettings) -> DataFrame:
     """The valid uploads whose request is ready, with their form's settings."""
     requests = with_form(valid.withColumn("roster_id", F.col("file_id")), settings.forms)
     return only_ready(requests, settings)
-
-
-def place_uploads(
-    requests: DataFrame, uploads: DataFrame, header_names: HeaderNames | None = None
-) -> DataFrame:
-    """The placed candidates of the uploads in ``requests``. No other upload is cut into records."""
-    return place(upload_candidates(with_content(requests, uploads), header_names))

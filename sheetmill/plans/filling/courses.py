@@ -3,20 +3,19 @@
 All forms go through ``fill_form``; what differs between them is data in the form tables.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.execution import materialize
-from sheetmill.operators.candidates import birth_text
 from sheetmill.operators.documents import MANIFEST_COLUMNS, document_path, render_sheets
 from sheetmill.operators.fields import field_maps
-from sheetmill.operators.placement import narrow_to, place_printed
+from sheetmill.operators.placement import narrow_to
+from sheetmill.operators.reading import ReadingRules
 from sheetmill.operators.requests import ready_requests, skipped, wanted_forms, with_obstacle
-from sheetmill.operators.upload_requests import place_uploads, ready_uploads
+from sheetmill.operators.upload_requests import ready_uploads
+from sheetmill.sinks.documents import publish_documents
 from sheetmill.sinks.tables import Output
-from sheetmill.sources.headers import HeaderNames, with_header_names
+from sheetmill.sources.numbered import with_numbered
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.templates import form_templates
 from sheetmill.sources.uploads import is_valid, quarantined, upload_verdicts, uploads_to_fill
@@ -31,54 +30,50 @@ def fill_form(
     csv_dir: str | None = None,
     host_id: int | None = None,
     template_dir: str | None = None,
-    header_names: HeaderNames | None = None,
-    date_spellings: Sequence[str] = (),
+    numbered_dir: str | None = None,
     as_table: bool = False,
+    **rules,
 ) -> DataFrame:
     """Fill one form for every roster that asks for it, and return the values of every sheet.
 
     With ``csv_dir``, the rosters are instead the CSV files in that folder, all run by ``host_id``.
-    With ``template_dir``, the templates are the files in that folder. A document has its template's
-    format. ``header_names`` maps standard header names to the ones that exports use instead, and
-    ``date_spellings``, such as ``d/M/yy`` or ``d/M/y HH:mm``, are tried after the standard ones.
+    With ``template_dir``, the templates are the files in that folder. With ``numbered_dir``, the
+    lines are those that ``store_numbered_rosters`` left there.
 
     Writes ``documents/<form>/<roster>/<file name>``, replacing files of the same name; the table
     ``manifest``, with each sheet's candidates, field map and outcome; ``skipped``, the requests
     that gave no documents and why; and for CSV files ``quarantine``, those that cannot be read.
     With ``as_table``, the documents go into the manifest's ``content`` column instead of files,
-    which suits runs of millions of sheets.
+    which suits runs of millions of sheets. A run that fails changes none of these. The manifest
+    keeps the run's totals, and the folder its reading rules, for ``resume_stopped_run``.
     """
-    tables = Tables(spark, data_dir)
+    reading, reports = ReadingRules(**rules), {}
+    tables = with_numbered(Tables(spark, data_dir), numbered_dir)
     tables = tables.replace(forms=tables.forms.where(F.col("form_id") == form_id))
-    born, reports = birth_text(date_spellings), {}
     if csv_dir is None:
-        tables = with_header_names(tables, header_names)
         wanted = wanted_forms(tables.rosters).where(F.col("form_id") == form_id)
-        placed = place_printed(narrow_to(tables.roster_rows, wanted), ready_requests(tables))
+        rows = narrow_to(tables.roster_rows, wanted)
+        placed = reading.place_rosters(rows, ready_requests(tables), tables)
         roster_name = F.col("roster_id").cast("string")
     else:
         uploads = uploads_to_fill(tables, csv_dir, form_id, host_id)
         verdicts = materialize(upload_verdicts(uploads))
         reports["quarantine"] = quarantined(verdicts)
         wanted = verdicts.where(is_valid())
-        placed = place_uploads(ready_uploads(wanted, tables), uploads, header_names)
+        placed = reading.place_uploads(ready_uploads(wanted, tables), uploads, tables)
         roster_name = F.col("file_path")
 
     output = Output(spark, output_dir)
     templates = form_templates(tables, template_dir)
-    named = placed.withColumns({"roster": roster_name, "born": born})
-    sheets = field_maps(named, tables, keep=["roster"])
-    rendered = render_sheets(
-        sheets.withColumn("path", document_path("form_id", "roster")),
-        templates,
-        folder=None if as_table else output.path("documents"),
+    sheets = field_maps(placed.withColumn("roster", roster_name), tables, keep=["roster"])
+    located = sheets.withColumn("path", document_path("form_id", "roster"))
+    manifest = render_sheets(located, templates).select(
+        *MANIFEST_COLUMNS, "roster", "path", "fields", "content"
     )
     checked = with_obstacle(wanted.withColumn("roster", roster_name), tables, templates)
-    output.publish(
-        manifest=rendered.select(*MANIFEST_COLUMNS, "roster", "path", "fields", "content"),
-        skipped=skipped(checked, "roster"),
-        **reports,
-    )
+    reports["skipped"] = skipped(checked, "roster")
+    reading.record(output)
+    publish_documents(output, manifest, reports, folder=None if as_table else "documents")
     return output.read("manifest").select("roster_id", "sheet_no", F.inline("fields"), "file_name")
 
 

@@ -10,31 +10,32 @@ from sheetmill.functions.dates import hours_after
 from sheetmill.operators.candidates import CANDIDATE_KEY
 from sheetmill.operators.fields import field_maps, field_values
 from sheetmill.operators.layouts import unserved_slots
-from sheetmill.operators.placement import (
-    SHEET_KEY,
-    narrow_to,
-    place_printed,
-    place_rows,
-    with_totals,
-)
+from sheetmill.operators.placement import SHEET_KEY, narrow_to, place_rows, with_totals
+from sheetmill.operators.reading import ReadingRules
 from sheetmill.operators.requests import ready_requests, skipped, wanted_forms, with_obstacle
 from sheetmill.sinks.tables import Output
+from sheetmill.sources.numbered import with_numbered
 from sheetmill.sources.tables import Tables
 
 
 def fill_requested_forms(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    numbered_dir: str | None = None,
+    **rules,
 ) -> DataFrame:
     """Fill every form that any roster asks for in one run, and publish the field values.
 
     Replaces the tables ``field_values`` (a folder per form), ``quarantine`` (what was asked for
     or loaded but cannot be filled, and why) and ``overfull_forms`` (forms that take more
-    candidates than they have slots for).
+    candidates than they have slots for). ``numbered_dir`` is as for ``fill_form``.
     """
-    tables = Tables(spark, data_dir)
+    tables = with_numbered(Tables(spark, data_dir), numbered_dir)
     output = Output(spark, output_dir)
     stored = output.table("field_values", partition_by=["form_id"])
-    values = field_values(place_printed(tables.roster_rows, ready_requests(tables)), tables)
+    placed = ReadingRules(**rules).place_rosters(tables.roster_rows, ready_requests(tables), tables)
+    values = field_values(placed, tables)
     unlisted = (
         tables.roster_rows.select("roster_id")
         .distinct()
@@ -56,16 +57,21 @@ def fill_requested_forms(
 
 
 def sheet_field_maps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    numbered_dir: str | None = None,
+    **rules,
 ) -> DataFrame:
     """Export one self-contained record per sheet for an outside renderer.
 
     Replaces ``sheets``: JSON lines in a folder per form, each with the sheet's file name,
     template, viewer options and whole field map. The file ``sheets/_CURRENT`` names the folder
-    that holds the newest finished export.
+    that holds the newest finished export. ``numbered_dir`` is as for ``fill_form``.
     """
-    tables = Tables(spark, data_dir)
-    sheets = field_maps(place_printed(tables.roster_rows, ready_requests(tables)), tables)
+    tables = with_numbered(Tables(spark, data_dir), numbered_dir)
+    placed = ReadingRules(**rules).place_rosters(tables.roster_rows, ready_requests(tables), tables)
+    sheets = field_maps(placed, tables)
     export = Output(spark, output_dir).table("sheets", partition_by=["form"], format="json")
     export.replace(
         sheets.select(
@@ -84,7 +90,11 @@ def sheet_field_maps(
 
 
 def merge_late_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, late_after_hours: int = 24
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    late_after_hours: int = 24,
+    **rules,
 ) -> DataFrame:
     """Merge late roster lines into the stored field values, and list the sheets to reprint.
 
@@ -93,7 +103,8 @@ def merge_late_rows(
     sheet's values; if there is none yet, it is first made from the punctual lines. ``merged``
     notes each request's total and last load time, and only rosters in which these have changed
     since are filled again. The sheets that then differ are upserted, returned, and added to
-    ``reprints``. So merging the same rows twice changes nothing.
+    ``reprints``. So merging the same rows twice changes nothing. The reading rules stay with the
+    output.
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
@@ -104,6 +115,7 @@ def merge_late_rows(
             "form_id", "roster_id", "roster_total", "n_sheets", "last_loaded_at"
         )
     )
+    sheet_values = partial(_sheet_values, tables, ReadingRules(**rules).continuing(output))
     is_late = F.col("loaded_at") > hours_after("exported_at", late_after_hours)
     if stored.exists():
         before = merged.read_or_empty(state.schema)
@@ -113,7 +125,7 @@ def merge_late_rows(
         timed = join_skewed(tables.roster_rows, exports, ["roster_id"])
         outdated = materialize(timed.where(is_late).select(*CANDIDATE_KEY).distinct())
         punctual = tables.roster_rows.join(outdated, list(CANDIDATE_KEY), "left_anti")
-        stored.replace(_sheet_values(punctual, requests, tables))
+        stored.replace(sheet_values(punctual, requests))
 
     affected = materialize(outdated.select("roster_id").distinct())
     rows, old = narrow_to(tables.roster_rows, affected), narrow_to(stored.read(), affected)
@@ -123,7 +135,7 @@ def merge_late_rows(
         .groupBy(*SHEET_KEY)
         .agg(F.count_if(is_late).alias("n_late"))
     )
-    changes = _changed_sheets(old, _sheet_values(rows, requests, tables))
+    changes = _changed_sheets(old, sheet_values(rows, requests))
     reprints = materialize(changes.join(late_counts, SHEET_KEY))
     has_changed = not affected.isEmpty()
     if has_changed:
@@ -137,8 +149,11 @@ def merge_late_rows(
     return reprints.drop("fields")
 
 
-def _sheet_values(roster_rows: DataFrame, requests: DataFrame, tables: Tables) -> DataFrame:
-    return field_maps(place_printed(roster_rows, requests), tables).select(*SHEET_KEY, "fields")
+def _sheet_values(
+    tables: Tables, reading: ReadingRules, roster_rows: DataFrame, requests: DataFrame
+) -> DataFrame:
+    placed = reading.place_rosters(roster_rows, requests, tables)
+    return field_maps(placed, tables).select(*SHEET_KEY, "fields")
 
 
 def _changed_sheets(before: DataFrame, after: DataFrame) -> DataFrame:

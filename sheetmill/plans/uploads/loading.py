@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from sheetmill.execution import materialize, not_in
 from sheetmill.functions import csv_text
 from sheetmill.operators.candidates import PERSONAL_COLUMNS
+from sheetmill.operators.reading import ReadingRules
 from sheetmill.operators.versions import comparison_roles, version_pairs
 from sheetmill.sinks.tables import Output
-from sheetmill.sources.headers import EXPORT_HEADER, HeaderNames
+from sheetmill.sources.headers import EXPORT_HEADER
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.uploads import (
     HEADER_NAMES,
+    file_versions,
     in_chunks,
     inspect_uploads,
     is_valid,
@@ -53,26 +55,31 @@ def ingest_roster_files(
     data_dir: str,
     output_dir: str | None = None,
     csv_dir: str | None = None,
-    header_names: HeaderNames | None = None,
+    **rules,
 ) -> DataFrame:
     """Load uploads with differing headers into one ordered table, setting bad files aside.
 
     Adds the records of valid uploads to ``candidates`` and the other uploads to ``quarantine``.
-    An upload that either table already holds is not read again.
+    An upload that either table already holds adds nothing. The table ``opened`` remembers the size
+    and time of the files of ``csv_dir``, so that only new and changed ones are read.
     """
-    output = Output(spark, output_dir)
+    tables, output = Tables(spark, data_dir), Output(spark, output_dir)
     candidates, quarantine = output.table("candidates"), output.table("quarantine")
-    uploads = read_uploads(Tables(spark, data_dir), csv_dir)
+    opened = output.table("opened", key=["file_path"])
+    uploads = fetched = read_uploads(tables, csv_dir, opened)
+    reading = ReadingRules(**rules).continuing(output)
     for table in (candidates, quarantine):
         if table.exists():
             uploads = not_in(uploads, table.read(), "file_id")
-    valid = inspect_uploads(uploads).where(is_valid()).select("file_id", "content")
-    records = upload_candidates(valid, header_names)
+    valid = inspect_uploads(uploads).where(is_valid()).select("file_id", "host_id", "content")
+    records = reading.read_uploads(valid, tables)
     candidates.append(records.select("file_id", "candidate_no", *HEADER_NAMES))
     # Only the few uploads that gave no candidate are looked at a second time, for the reason.
     loaded = candidates.read()
     fruitless = not_in(uploads, loaded.where("candidate_no = 1"), "file_id")
     quarantine.append(quarantined(inspect_uploads(fruitless)))
+    if csv_dir is not None:
+        opened.upsert(file_versions(fetched))
     return loaded
 
 

@@ -1,13 +1,10 @@
 """From uploaded CSV rosters to files, in one folder for each upload path."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import broadcast_if_small, join_skewed, materialize, spread
+from sheetmill.execution import broadcast_if_small, join_skewed, materialize, run_together, spread
 from sheetmill.functions.paths import relative_path
-from sheetmill.operators.candidates import birth_text
 from sheetmill.operators.documents import (
     MANIFEST_COLUMNS,
     document_path,
@@ -17,14 +14,16 @@ from sheetmill.operators.documents import (
 )
 from sheetmill.operators.fields import field_maps
 from sheetmill.operators.placement import SHEET_KEY, list_sheets, sheet_of
+from sheetmill.operators.reading import ReadingRules
 from sheetmill.operators.requests import only_readable, skipped, with_obstacle
-from sheetmill.operators.upload_requests import place_uploads, ready_uploads
+from sheetmill.operators.upload_requests import ready_uploads
+from sheetmill.sinks.documents import publish_documents
 from sheetmill.sinks.tables import Output
-from sheetmill.sources.headers import HeaderNames
 from sheetmill.sources.tables import Tables
 from sheetmill.sources.templates import form_boxes, form_templates
 from sheetmill.sources.uploads import (
     VERSION_ORDER,
+    file_versions,
     is_valid,
     newest_valid,
     quarantined,
@@ -47,37 +46,29 @@ def csv_rosters_to_documents(
     form_id: str | None = None,
     host_id: int | None = None,
     template_dir: str | None = None,
-    header_names: HeaderNames | None = None,
-    date_spellings: Sequence[str] = (),
+    **rules,
 ) -> DataFrame:
     """Turn the newest valid upload of each path into one named file per sheet.
 
     Reads ``roster_files``, or the files in ``csv_dir`` as uploads by ``host_id`` for ``form_id``.
     Writes ``documents/<path>/<file name>`` and replaces the tables ``manifest``, ``quarantine``
     (unreadable uploads) and ``skipped`` (requests that cannot be served). Returns what the filled
-    boxes hold, as read back from the files. The further options are those of ``fill_form``.
+    boxes hold, as read back from the files. A run that fails changes nothing.
     """
-    tables = Tables(spark, data_dir)
+    reading, tables = ReadingRules(**rules), Tables(spark, data_dir)
     output = Output(spark, output_dir)
-    folder = output.path("documents")
     uploads = uploads_to_fill(tables, csv_dir, form_id, host_id)
-    born, templates = birth_text(date_spellings), form_templates(tables, template_dir)
-    verdicts = materialize(upload_verdicts(uploads).drop("n_records"))
+    templates, verdicts = _templates_and_verdicts(tables, template_dir, uploads)
     newest = newest_valid(verdicts)
 
     requests = only_readable(ready_uploads(newest, tables), templates)
-    placed = place_uploads(requests, uploads, header_names).withColumn("born", born)
-    sheets = field_maps(placed, tables, keep=["file_path"])
-    located = sheets.withColumn("path", document_path("file_path"))
-    rendered = render_sheets(located, templates, folder)
-    output.publish(
-        manifest=rendered.select(
-            *MANIFEST_COLUMNS, "file_path", "path", F.col("fields.field_name").alias("field_names")
-        ),
-        quarantine=quarantined(verdicts),
-        skipped=skipped(with_obstacle(newest, tables, templates), "file_path", "file_id"),
+    sheets = field_maps(reading.place_uploads(requests, uploads, tables), tables, ["file_path"])
+    rendered = render_sheets(sheets.withColumn("path", document_path("file_path")), templates)
+    manifest = rendered.selectExpr(
+        *MANIFEST_COLUMNS, "file_path", "path", "fields.field_name AS field_names", "content"
     )
-    return _filled_boxes(output.read("manifest"), folder, templates)
+    publish_documents(output, manifest, _reports(verdicts, tables, templates))
+    return _filled_boxes(output.read("manifest"), output.path("documents"), templates)
 
 
 def rerun_reuploaded_rosters(
@@ -88,23 +79,25 @@ def rerun_reuploaded_rosters(
     form_id: str | None = None,
     host_id: int | None = None,
     template_dir: str | None = None,
-    header_names: HeaderNames | None = None,
-    date_spellings: Sequence[str] = (),
+    **rules,
 ) -> DataFrame:
     """Bring each path's folder up to date with its uploads, and tell current files from leftovers.
 
     Every upload that can be printed is a run. A run replaces files by name and deletes none, so a
     shorter roster leaves some behind; ``manifest`` says which. The table ``runs`` remembers what
     was applied. Uploads may arrive in any order or twice: each file ends up as its newest run made
-    it, and only that version is rendered. How that went is added to ``outcomes``.
+    it, and only that version is rendered. How that went is added to ``outcomes``. A file of
+    ``csv_dir`` that has been printed is not opened again. The reading rules stay with the output.
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
     manifest, applied = output.table("manifest", key=["file_path"]), output.table("runs")
-    uploads = uploads_to_fill(tables, csv_dir, form_id, host_id)
-    born, templates = birth_text(date_spellings), form_templates(tables, template_dir)
+    opened = output.table("opened", key=["file_path"])
+    uploads = uploads_to_fill(tables, csv_dir, form_id, host_id, opened)
+    templates = form_templates(tables, template_dir)
+    reading = ReadingRules(**rules).continuing(output)
 
-    valid = upload_verdicts(uploads).where(is_valid())
+    valid = upload_verdicts(uploads).where(is_valid()).drop("n_bytes")
     runs = only_readable(ready_uploads(valid, tables), templates)
     old_runs = applied.read_or_empty(runs.schema)
     new_runs = materialize(runs.join(old_runs, list(VERSION_ORDER), "left_anti"))
@@ -116,7 +109,7 @@ def rerun_reuploaded_rosters(
 
     due = files.where("is_new").select("file_id", "sheet_no")
     requests = new_runs.join(due.select("file_id").distinct(), "file_id")
-    placed = place_uploads(requests, uploads, header_names).withColumn("born", born)
+    placed = reading.place_uploads(requests, uploads, tables)
     sheets = field_maps(placed.join(due, due.columns, "left_semi"), tables, keep=["file_path"])
     located = sheets.withColumn("path", relative_path("file_path", "file_name"))
     rendered = render_sheets(located, templates, output.path("documents"))
@@ -124,6 +117,8 @@ def rerun_reuploaded_rosters(
     output.table("outcomes").append(rendered.select(*MANIFEST_COLUMNS, "file_path", "path"))
     manifest.upsert(files.drop("is_new"))
     applied.append(new_runs)
+    if csv_dir is not None:
+        opened.upsert(file_versions(uploads.join(new_runs, "file_id", "left_semi")))
     return manifest.read()
 
 
@@ -135,38 +130,33 @@ def mend_misread_rosters(
     form_id: str | None = None,
     host_id: int | None = None,
     template_dir: str | None = None,
-    header_names: HeaderNames | None = COMMON_HEADER_NAMES,
-    date_spellings: Sequence[str] = COMMON_DATE_SPELLINGS,
+    **rules,
 ) -> DataFrame:
-    """Reprint the sheets that come out differently with further header names and date spellings.
+    """Reprint the sheets that come out differently by the reading rules given.
 
     Fills each path's newest valid upload by the standard rules and with these options, and returns
-    the fields whose ``old_value`` and ``new_value`` differ. With both options empty, none does.
+    the fields whose ``old_value`` and ``new_value`` differ. Without any options, none does.
     Only the documents of changed sheets are written, to the places that
     ``csv_rosters_to_documents`` gives them. Replaces the tables ``mended``, with their outcomes,
     ``quarantine`` and ``skipped``.
     """
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
-    born, templates = birth_text(date_spellings), form_templates(tables, template_dir)
+    reading = ReadingRules(**rules)
     uploads = uploads_to_fill(tables, csv_dir, form_id, host_id)
-    verdicts = materialize(upload_verdicts(uploads).drop("n_records"))
-    newest = newest_valid(verdicts)
-    requests = ready_uploads(newest, tables)
+    templates, verdicts = _templates_and_verdicts(tables, template_dir, uploads)
+    requests = ready_uploads(newest_valid(verdicts), tables)
 
-    standard = field_maps(place_uploads(requests, uploads), tables)
+    standard = field_maps(ReadingRules().place_uploads(requests, uploads, tables), tables)
     old = standard.selectExpr(*SHEET_KEY, "fields.value AS old_values").hint("merge")
-    placed = place_uploads(requests, uploads, header_names).withColumn("born", born)
+    placed = reading.place_uploads(requests, uploads, tables)
     compared = field_maps(placed, tables, keep=["file_path"]).join(old, SHEET_KEY)
     changed = materialize(compared.where("fields.value != old_values"))
 
     located = spread(changed, *SHEET_KEY).withColumn("path", document_path("file_path"))
-    rendered = render_sheets(located, templates, output.path("documents"))
-    output.publish(
-        mended=rendered.select(*MANIFEST_COLUMNS, "file_path", "path"),
-        quarantine=quarantined(verdicts),
-        skipped=skipped(with_obstacle(newest, tables, templates), "file_path", "file_id"),
-    )
+    rendered = render_sheets(located, templates)
+    mended = rendered.select(*MANIFEST_COLUMNS, "file_path", "path", "content")
+    publish_documents(output, mended, _reports(verdicts, tables, templates), table="mended")
     # No candidate changes place, so both field maps have the same names in the same order.
     fields = changed.selectExpr("*", "posexplode(fields) AS (no, field)")
     return fields.selectExpr(
@@ -180,6 +170,33 @@ def mend_misread_rosters(
     ).where("old_value != new_value")
 
 
+def mend_common_misreadings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    template_dir: str | None = None,
+) -> DataFrame:
+    """Run ``mend_misread_rosters`` with the names and spellings that exports most often use."""
+    common = {"header_names": COMMON_HEADER_NAMES, "date_spellings": COMMON_DATE_SPELLINGS}
+    return mend_misread_rosters(spark, data_dir, output_dir, template_dir=template_dir, **common)
+
+
+def _templates_and_verdicts(
+    tables: Tables, template_dir: str | None, uploads: DataFrame
+) -> list[DataFrame]:
+    return run_together(
+        tables.spark,
+        lambda: form_templates(tables, template_dir),
+        lambda: materialize(upload_verdicts(uploads).drop("n_records")),
+    )
+
+
+def _reports(verdicts: DataFrame, tables: Tables, templates: DataFrame) -> dict[str, DataFrame]:
+    checked = with_obstacle(newest_valid(verdicts), tables, templates)
+    unserved = skipped(checked, "file_path", "file_id")
+    return {"quarantine": quarantined(verdicts), "skipped": unserved}
+
+
 def _files_after(old_runs: DataFrame, new_runs: DataFrame) -> DataFrame:
     """The files that all runs leave in each folder, and whether their last writer ``is_new``."""
     runs = old_runs.selectExpr("*", "false AS is_new").unionByName(

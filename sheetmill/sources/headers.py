@@ -5,14 +5,10 @@ name counts only in an export that lacks the standard one.
 """
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetmill.execution import join_skewed
-from sheetmill.sources.tables import Tables
-
 HeaderNames = Mapping[str, str]
 
 # The header name under which an export holds each text column of roster_rows.
@@ -40,37 +36,25 @@ _COLUMN_OF = {name: column for column, name in EXPORT_HEADER.items()}
 def header_place(name: str, header_names: HeaderNames | None = None) -> Column:
     """Where the column ``name`` first stands in the array ``header``, from 0; -1 if nowhere."""
     place = F.array_position("header", name)
-    if own := _checked(header_names).get(name):
+    if own := checked(header_names).get(name):
         place = F.when(place > 0, place).otherwise(F.array_position("header", own))
     return place.cast("int") - 1
 
 
-def with_header_names(tables: Tables, header_names: HeaderNames | None) -> Tables:
-    """The tables as if their rosters had been loaded with these names.
+def stands_in(name: str, own: str) -> Column:
+    """Whether a roster's ``header_names`` have the user's own name, and lack the standard one."""
+    names = F.array_compact("header_names")
+    return F.array_contains(names, own) & ~F.array_contains(names, name)
+
 
-    Only the columns of ``EXPORT_HEADER`` were loaded, so only they can stand in for another.
-    """
-    if not _checked(header_names):
-        return tables
-    if unloaded := sorted(set(header_names.values()) - _COLUMN_OF.keys()):
-        raise ValueError(f"roster_rows has no column {unloaded}; give such names when loading")
-    has = partial(F.array_contains, F.array_compact("header_names"))
-    names = (F.when(has(own) & ~has(name), name) for name, own in header_names.items())
-    taken = F.array_compact(F.array(*names))
-    renaming = tables.rosters.select("roster_id", taken.alias("taken")).where("size(taken) > 0")
-    rows = join_skewed(tables.roster_rows, renaming, ["roster_id"], "left").withColumns(
-        {
-            _COLUMN_OF[name]: F.expr(
-                f"if(array_contains(taken, '{name}'), {_COLUMN_OF[own]}, {_COLUMN_OF[name]})"
-            )
-            for name, own in header_names.items()
-        }
-    )
-    rosters = tables.rosters.withColumn("header_names", F.concat("header_names", taken))
-    return tables.replace(roster_rows=rows.drop("taken"), rosters=rosters)
+def stored_column(name: str) -> str:
+    """The column of roster_rows for a header name. Only those of ``EXPORT_HEADER`` were loaded."""
+    if name not in _COLUMN_OF:
+        raise ValueError(f"roster_rows has no column {name!r}; give such names when loading")
+    return _COLUMN_OF[name]
 
 
-def _checked(header_names: HeaderNames | None) -> HeaderNames:
+def checked(header_names: HeaderNames | None) -> HeaderNames:
     if unknown := sorted((header_names or {}).keys() - _COLUMN_OF.keys()):
         raise ValueError(f"no standard header name: {unknown}")
     return header_names or {}

@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from sheetmill.execution import cached
 from sheetmill.operators.fields import field_values
-from sheetmill.operators.upload_requests import place_uploads, ready_uploads
+from sheetmill.operators.reading import ReadingRules
+from sheetmill.operators.upload_requests import ready_uploads
 from sheetmill.sinks.tables import Output, Table
 from sheetmill.sources.tables import Tables
-from sheetmill.sources.uploads import VERSION_ORDER, newest_valid, quarantined, upload_verdicts
-from sheetmill.streaming.history import near
+from sheetmill.sources.uploads import (
+    VERSION_ORDER,
+    as_uploads,
+    newest_valid,
+    quarantined,
+    require_request,
+    upload_verdicts,
+)
+from sheetmill.sources.watching import watch_folder
 from sheetmill.streaming.runner import run_stream
 
 VALUES_SCHEMA = """file_path string, sheet_no bigint, field_name string, file_id bigint,
@@ -21,31 +29,45 @@ def stream_uploads_to_sheets(
     data_dir: str,
     output_dir: str | None = None,
     every_seconds: int | None = None,
+    csv_dir: str | None = None,
+    form_id: str | None = None,
+    host_id: int | None = None,
+    **rules,
 ) -> DataFrame:
     """Fill sheets as rosters are uploaded, keeping only each path's newest valid version.
 
     A new version replaces all of its path's rows in ``field_values``, with none if it cannot be
     filled. ``versions`` records which upload that was, so that an older one arriving later is
-    passed over. Invalid uploads go to ``quarantine``.
+    passed over. Invalid uploads go to ``quarantine``. With ``csv_dir``, the uploads are the new and
+    overwritten files of that folder, by ``host_id`` for ``form_id``. The reading rules stay with
+    the output.
     """
+    require_request(csv_dir, form_id, host_id)
     tables = Tables(spark, data_dir)
     output = Output(spark, output_dir)
+    arrivals = watch_folder(spark, csv_dir, ".csv") if csv_dir else tables.stream("roster_files")
+    reading = ReadingRules(**rules).continuing(output)
     values = output.table("field_values", key=["file_path"])
-    versions = output.table("versions", key=["file_path"], sort_by=["file_path"])
+    versions = output.table("versions", key=["file_path"])
     quarantine = output.table("quarantine", key=["file_id"])
 
     def fill(newest: DataFrame, uploads: DataFrame) -> None:
-        filled = field_values(place_uploads(ready_uploads(newest, tables), uploads), tables)
+        placed = reading.place_uploads(ready_uploads(newest, tables), uploads, tables)
+        filled = field_values(placed, tables)
         rows = filled.select("file_path", "sheet_no", "field_name", "file_id", "form_id", "value")
         values.upsert(rows, clear=newest)
         versions.upsert(newest)
 
     def apply_batch(uploads: DataFrame) -> None:
+        if csv_dir:
+            if not uploads.count():
+                return
+            uploads = as_uploads(uploads, form_id, host_id)
         with cached(upload_verdicts(uploads).drop("n_records")) as verdicts:
             quarantine.upsert(quarantined(verdicts))
             fill(_not_superseded(newest_valid(verdicts), versions), uploads)
 
-    run_stream(tables.stream("roster_files"), apply_batch, output, every_seconds)
+    run_stream(arrivals, apply_batch, output, every_seconds)
     return values.read_or_empty(VALUES_SCHEMA)
 
 
@@ -53,7 +75,6 @@ def _not_superseded(newest: DataFrame, versions: Table) -> DataFrame:
     if not versions.exists():
         return newest
     version = F.struct(*VERSION_ORDER)
-    nearby = versions.read().where(near(newest.select("file_path")))
-    stored = nearby.select("file_path", version.alias("stored"))
+    stored = versions.lookup(newest, newest.schema).select("file_path", version.alias("stored"))
     compared = newest.join(stored, "file_path", "left")
     return compared.where(F.isnull("stored") | (version >= F.col("stored"))).drop("stored")

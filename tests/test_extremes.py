@@ -13,7 +13,7 @@ from tests.support import add_rows, box, rows_of, template
 
 def needs_only_data(job) -> bool:
     further = list(inspect.signature(job).parameters.values())[2:]
-    return all(parameter.default is not parameter.empty for parameter in further)
+    return all(one.default is not one.empty or one.name == "rules" for one in further)
 
 
 def test_empty_tables_give_empty_results(spark, data_dir):

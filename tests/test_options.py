@@ -1,13 +1,20 @@
-"""A user's own header names, date spellings and template file names, through the fills."""
+"""A user's own reading rules and template file names, through the fills."""
 
 import pytest
 
 from sheetmill.plans.filling.bulk import render_documents
 from sheetmill.plans.filling.courses import fill_form
+from sheetmill.plans.filling.resuming import resume_stopped_run
+from sheetmill.plans.filling.values import fill_requested_forms, merge_late_rows, sheet_field_maps
 from sheetmill.plans.layouts.settings import validate_forms
 from sheetmill.plans.templates.tracing import tracer_sheets
-from sheetmill.plans.uploads.printing import csv_rosters_to_documents, mend_misread_rosters
+from sheetmill.plans.uploads.printing import (
+    csv_rosters_to_documents,
+    mend_common_misreadings,
+    mend_misread_rosters,
+)
 from sheetmill.sinks.tables import read_table
+from sheetmill.streaming.uploads import stream_uploads_to_sheets
 from tests.support import (
     add_rows,
     box,
@@ -77,9 +84,56 @@ def test_loaded_rosters_are_filled_by_the_users_names_and_spellings(spark, data,
     assert rows_of(validate_forms(spark, data, blanks), "template_status") == [("readable",)]
 
 
+RULES = {
+    "header_names": {"Province": "State/Provicne"},
+    "date_spellings": ["yyyy-dd-MMTHH:mm"],
+    "missing_markers": ["BC", "it's \\ \0"],
+    "default_province": "NS",
+}
+BY_RULES = [{"E1": "", "P1": province, "Y1": "1999"} for province in ("QC", "", "NS")]
+
+
+def test_the_tables_of_values_follow_the_rules_too(spark, data, out):
+    def maps(sheets) -> list[dict]:
+        return [dict(fields) for _, fields in rows_of(sheets, "roster_id", "fields")]
+
+    assert maps(sheet_field_maps(spark, data, **RULES)) == BY_RULES
+    merge_late_rows(spark, data, out, **RULES)
+    assert maps(read_table(spark, out / "field_maps")) == BY_RULES
+    values = rows_of(fill_requested_forms(spark, data, **RULES), "roster_id", "field_name", "value")
+    assert values == [(no, *field) for no, one in enumerate(BY_RULES, 1) for field in one.items()]
+
+
+def test_a_resumed_run_prints_by_the_rules_of_the_one_that_stopped(
+    spark, data, data_dir, out, monkeypatch
+):
+    add_rows(data_dir, render_log=[])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("sheetmill.plans.filling.courses.publish_documents", None)
+        fill_form(spark, data, out, form_id="card", **RULES)
+    with pytest.raises(ValueError, match="other reading rules"):
+        resume_stopped_run(spark, data, out, default_province="YT")
+    resume_stopped_run(spark, data, out)
+    assert [shown(path) for path in sorted(out.glob("documents/card/*/*"))] == BY_RULES
+
+
+def test_a_hosts_own_province_and_the_users_markers_alone_reach_a_stream(spark, data, data_dir):
+    export = b"E-mail\nNA\n-"
+    add_rows(
+        data_dir,
+        host_settings=[{"host_id": 2, "host_key": "prov", "host_value": "PE"}],
+        roster_files=[upload(no, str(no), "", content=export, host_id=no - 1) for no in (3, 4)],
+    )
+    rules = {"province_setting": "prov", "missing_markers": ["-"], "only_these_markers": True}
+    values = stream_uploads_to_sheets(spark, data, **rules).where("file_id > 2 AND value != ''")
+    assert rows_of(values, "file_id", "sheet_no", "value") == [
+        (3, 1, "NA"), (3, 1, "PE"), (3, 2, "PE"), (4, 1, "NA"), (4, 1, "ON"), (4, 2, "ON"),
+    ]
+
+
 def test_mending_reprints_exactly_the_sheets_that_change(spark, data, blanks, out):
     csv_rosters_to_documents(spark, data, out)
-    changes = mend_misread_rosters(spark, data, out, template_dir=blanks)
+    changes = mend_common_misreadings(spark, data, out, template_dir=blanks)
     assert rows_of(changes, "sheet_no", "field_name", "old_value", "new_value") == [
         (2, "E1", "", "ada@example.org"), (2, "P1", "ON", "QC"), (2, "Y1", "", "2007"),
         (3, "P1", "ON", ""), (3, "Y1", "", "2029"),
@@ -89,7 +143,7 @@ def test_mending_reprints_exactly_the_sheets_that_change(spark, data, blanks, ou
         ("2007", False), ("2007", True), ("2029", True), ("", False),
     ]
     assert rows_of(read_table(spark, out / "quarantine"), "file_id", "reason") == [(2, "empty")]
-    assert mend_misread_rosters(spark, data, header_names={}, date_spellings=[]).isEmpty()
+    assert mend_misread_rosters(spark, data).isEmpty()
 
 
 @pytest.mark.parametrize(
