@@ -4,13 +4,13 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
-from sheetmill.learning import boxes, drafts, routing
-from sheetmill.plans.filling import bulk, courses, resuming, values
+from sheetmill.learning import boxes, columns, drafts, routing, spellings
+from sheetmill.plans.filling import bulk, courses, packets, resuming, values
 from sheetmill.plans.layouts import audits, settings
 from sheetmill.plans.rosters import cleaning, people, quality
 from sheetmill.plans.sheets import pagination, preflight
 from sheetmill.plans.templates import catalog, matching, tracing
-from sheetmill.plans.uploads import consolidated, loading, printing
+from sheetmill.plans.uploads import consolidated, drop_folder, loading, printing
 from sheetmill.streaming import render_log, rosters, uploads
 
 
@@ -27,8 +27,8 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
 
 
 JOBS = jobs_in(
-    courses, values, bulk, resuming, loading, consolidated, printing,
+    courses, values, bulk, packets, resuming, loading, consolidated, printing, drop_folder,
     cleaning, pagination, preflight, settings, audits, quality, people, catalog, matching, tracing,
-    boxes, drafts, routing,
+    boxes, drafts, routing, columns, spellings,
     rosters, uploads, render_log,
 )
