@@ -1,7 +1,7 @@
 """From raw documents to a training mix: ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 
-Each stage takes the documents that the one before kept. The filters return their rows unchanged,
-with any extra columns, and give an empty table for an empty one.
+Each stage takes the documents that the one before kept. All read whole texts, return their rows
+unchanged, with any extra columns, and give an empty table for an empty one.
 """
 
 import argparse
@@ -14,7 +14,7 @@ from sheetmill.llm.decontamination import drop_contaminated
 from sheetmill.llm.exact_dedup import drop_copies
 from sheetmill.llm.jaccard_join import drop_near_copies
 from sheetmill.llm.jobs import TOXIC_FROM, learn_toxicity
-from sheetmill.llm.mixing import mix_sources, with_topic_and_tokens
+from sheetmill.llm.mixing import draw_documents
 from sheetmill.llm.toxicity import drop_toxic
 from sheetmill.session import build_session
 
@@ -42,9 +42,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample to evened-out shares of source, language and topic, where null is a value too.
 
-    Sets the columns ``topic``, ``n_tokens`` and ``probability``.
+    A text weighs its number of words, a null one nothing. Rows with one id, or none, draw alike.
     """
-    return mix_sources(with_topic_and_tokens(docs)).where("kept").drop("kept")
+    return draw_documents(docs)
 
 
 STAGES = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.execution import materialize, spread
 from sheetmill.llm.corpus import read_corpus_table
-from sheetmill.llm.decontamination import mark_contaminated
+from sheetmill.llm.decontamination import BLOCK_CHARS, find_items, hits_per_item, mark_contaminated
 from sheetmill.llm.exact_dedup import mark_copies
 from sheetmill.llm.fixity import build_trees, list_archives, locate_corruption
 from sheetmill.llm.jaccard_join import near_copy_groups
@@ -25,6 +25,7 @@ from sheetmill.llm.quality import quality_score, train_quality
 from sheetmill.llm.token_counts import count_tokens, load_vocabulary
 from sheetmill.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
 from sheetmill.llm.warc import resource_record, write_archives
+from sheetmill.sources.tables import table_path
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
@@ -64,15 +65,39 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(spread(_documents(spark, data_dir)))
 
 
-def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the items of the benchmark that it holds."""
+def find_benchmark_leaks(
+    spark: SparkSession, data_dir: str, block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """For every document, the items of the benchmark that it holds.
+
+    The documents are read once for every ``block_chars`` characters of the benchmark.
+    """
     items = read_corpus_table(spark, data_dir, "benchmark")
-    return mark_contaminated(_documents(spark, data_dir), items)
+    return mark_contaminated(_documents(spark, data_dir), items, block_chars=block_chars)
 
 
-def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability in an evened-out mix, and whether it was drawn."""
-    described = with_topic_and_tokens(spread(_documents(spark, data_dir)))
+def count_benchmark_leaks(
+    spark: SparkSession, data_dir: str, block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """For every item of the benchmark that has leaked, the number of documents that hold it."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return hits_per_item(find_items(_documents(spark, data_dir), items, block_chars=block_chars))
+
+
+def plan_source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    topic_column: str | None = None,
+    tokens_column: str | None = None,
+) -> DataFrame:
+    """Every document's probability in an evened-out mix, and whether it was drawn.
+
+    Name the columns with each document's topic and token count, if the table has such.
+    """
+    docs = _documents(spark, data_dir)
+    if topic_column or tokens_column:
+        docs = spark.read.parquet(table_path(data_dir, "documents"))
+    described = with_topic_and_tokens(spread(docs), topic_column, tokens_column)
     return mix_sources(materialize(described.select("doc_id", *DIMENSIONS, "n_tokens")))
 
 

@@ -5,24 +5,25 @@ Documents are summed into cells, one per combination of values. Iterative propor
 all of them hold. A cell's weight, at most 1, is the probability that its documents are kept.
 
 Cells, targets and margins are all tables, so a dimension may have any number of values. The
-documents are shuffled only if the fitted cells are too many to broadcast.
+documents are shuffled only if the fitted cells are too many to broadcast. Cells that measure under
+``FEW_CELLS_BYTES`` are raked without any shuffle, several sweeps to a job.
 """
 
 import warnings
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetmill.execution import broadcast_if_small, join_skewed, materialize
+from sheetmill.execution import broadcast_if_small, is_small, join_skewed, materialize
 
 Weights = Mapping[str | None, float] | DataFrame
 Targets = Mapping[str, Weights]
 
 DIMENSIONS = ("source", "lang", "topic")
-SWEEPS_PER_CHECK = 8
+FEW_CELLS_BYTES = 1 << 20
+SWEEPS_PER_JOB = 4
 MAX_WEIGHT = 1e9
 
 # Lower-case cues for a coarse topic, for corpora that come without one.
@@ -36,10 +37,14 @@ TOPIC_CUES = {
 
 
 def with_topic_and_tokens(
-    docs: DataFrame, cues: Mapping[str, Sequence[str]] = TOPIC_CUES
+    docs: DataFrame,
+    topic_column: str | None = None,
+    tokens_column: str | None = None,
+    cues: Mapping[str, Sequence[str]] = TOPIC_CUES,
 ) -> DataFrame:
-    """Set ``n_tokens``, the words of ``text``, and ``topic``, the one with the most cues in it.
+    """Set ``topic`` and ``n_tokens`` from the columns named, or else estimate them from ``text``.
 
+    The estimates are the topic with the most cues in the whole text, and its number of words.
     Ties go to the earlier topic. A text without cues, or a null one, is ``general``.
     """
     text = F.coalesce("text", F.lit(""))
@@ -47,12 +52,15 @@ def with_topic_and_tokens(
     found = (sum(lowered.contains(cue).cast("int") for cue in listed) for listed in cues.values())
     scores = F.array(F.lit(0), *found)
     best = F.array_position(scores, F.array_max(scores)).cast("int")
-    return docs.withColumns(
-        {
-            "topic": F.element_at(F.lit(["general", *cues]), best),
-            "n_tokens": F.regexp_count(text, F.lit(r"\S+")).cast("bigint"),
-        }
-    )
+    topic = F.col(topic_column) if topic_column else F.element_at(F.lit(["general", *cues]), best)
+    n_tokens = F.col(tokens_column) if tokens_column else F.regexp_count(text, F.lit(r"\S+"))
+    return docs.withColumns({"topic": topic, "n_tokens": n_tokens.cast("bigint")})
+
+
+def draw_documents(docs: DataFrame) -> DataFrame:
+    """The rows that the default mix keeps, by estimated topics and tokens, all unchanged."""
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
+    return mix_sources(with_topic_and_tokens(packed)).where("kept").select("row.*")
 
 
 def mix_sources(
@@ -79,7 +87,7 @@ def mix_sources(
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
     tokens = F.sum(F.coalesce("n_tokens", F.lit(0))).alias("n_tokens")
-    cells = materialize(docs.groupBy(*(targets or DIMENSIONS)).agg(tokens))
+    cells = _stored(docs.groupBy(*(targets or DIMENSIONS)).agg(tokens))
     targets = targets or tempered_targets(cells)
     keyed = cells.groupBy(_cell_of(targets)).agg(tokens)
     fitted = rake(keyed, targets, token_share, tolerance, max_sweeps)
@@ -114,17 +122,20 @@ def rake(
     margins = {name: f"margin_{no}" for no, name in enumerate(targets)}
     for name, margin in margins.items():
         cells = _with_margin(cells, name, margin, _as_table(cells.sparkSession, targets[name]))
-    cells = materialize(cells)
+    cells = _stored(cells)
     fitted = cells.withColumn("weight", F.lit(float(token_share)))
     for margin in margins.values():
         goals = broadcast_if_small(_token_goals(cells, margin, token_share))
         fitted = join_skewed(fitted, goals, [margin]).drop(f"{margin}_weight")
-    fitted = materialize(fitted)
-
-    for _ in range(0, max_sweeps, SWEEPS_PER_CHECK):
-        for margin in [*margins.values()] * SWEEPS_PER_CHECK:
-            # A step reads the table twice, so the plan would double each time if it were not cut.
-            fitted = materialize(_scale(fitted, margin))
+    fitted = _stored(fitted)
+
+    are_few = is_small(fitted, FEW_CELLS_BYTES)
+    n_sweeps = SWEEPS_PER_JOB if are_few else 1
+    for _ in range(0, max_sweeps, n_sweeps):
+        for margin in [*margins.values()] * n_sweeps:
+            # A join reads the table twice, so the plan would double each time if it were not cut.
+            fitted = _scale_in_place(fitted, margin) if are_few else _stored(_scale(fitted, margin))
+        fitted = _stored(fitted) if are_few else fitted
         missed = max(_missed_share(fitted, margin) for margin in margins.values())
         if missed <= tolerance:
             break
@@ -133,6 +144,11 @@ def rake(
     return fitted.select("cell", _probability().alias("probability"))
 
 
+def _stored(cells: DataFrame) -> DataFrame:
+    stored = materialize(cells)
+    return stored.coalesce(1) if is_small(stored, FEW_CELLS_BYTES) else stored
+
+
 def _cell_of(targets: Targets) -> Column:
     return F.struct(*(F.col(name).cast("string").alias(name) for name in targets)).alias("cell")
 
@@ -183,10 +199,20 @@ def _token_goals(cells: DataFrame, margin: str, token_share: float) -> DataFrame
 
 def _scale(fitted: DataFrame, margin: str) -> DataFrame:
     """Scale the weights of each value's cells by how far the value is from its goal."""
-    factor = F.coalesce(F.try_divide("goal", "reached"), F.lit(1.0)).alias("factor")
-    factors = broadcast_if_small(_totals(fitted, margin).select(margin, factor))
-    scaled = F.least(F.col("weight") * F.col("factor"), F.lit(MAX_WEIGHT))
-    return join_skewed(fitted, factors, [margin]).withColumn("weight", scaled).drop("factor")
+    totals = broadcast_if_small(_totals(fitted, margin).drop("goal"))
+    scaled = _scaled_weight(margin, F.col("reached"))
+    return join_skewed(fitted, totals, [margin]).withColumn("weight", scaled).drop("reached")
+
+
+def _scale_in_place(fitted: DataFrame, margin: str) -> DataFrame:
+    """Like ``_scale``, for cells that lie in one partition."""
+    reached = F.sum(_probability() * F.col("n_tokens")).over(Window.partitionBy(margin))
+    return fitted.withColumn("weight", _scaled_weight(margin, reached))
+
+
+def _scaled_weight(margin: str, reached: Column) -> Column:
+    factor = F.coalesce(F.try_divide(f"{margin}_goal", reached), F.lit(1.0))
+    return F.least(F.col("weight") * factor, F.lit(MAX_WEIGHT))
 
 
 def _missed_share(fitted: DataFrame, margin: str) -> float:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sheetmill.llm import mixing
 from sheetmill.llm.mixing import mix_sources, tempered_targets, with_topic_and_tokens
 from tests.llm.support import corpus
 from tests.support import rows_of
@@ -30,7 +31,11 @@ def shares(mixed, name: str, weight: str) -> list[float]:
     return (tokens / tokens.sum()).tolist()
 
 
-def test_probabilities_are_those_of_plain_fitting_and_the_draw_meets_them(docs, capsys):
+@pytest.mark.parametrize("few_cells_bytes", [0, mixing.FEW_CELLS_BYTES])
+def test_probabilities_are_those_of_plain_fitting_and_the_draw_meets_them(
+    docs, capsys, monkeypatch, few_cells_bytes
+):
+    monkeypatch.setattr(mixing, "FEW_CELLS_BYTES", few_cells_bytes)
     goals = {"source": [0.4, 0.4, 0.2], "lang": [0.5, 0.5], "topic": [0.6, 0.4]}
     targets = {name: {str(no): 5 * w for no, w in enumerate(goal)} for name, goal in goals.items()}
     result = mix_sources(docs, targets, token_share=0.3, tolerance=1e-9)
@@ -102,3 +107,9 @@ def test_odd_rows_are_all_kept_when_the_whole_corpus_is_asked_for(spark):
         (1, "general", 0), (2, "general", 0), (3, "web", 200_002),
         (4, "legal", 2), (4, "legal", 2), (None, "general", 3),
     ]
+
+
+def test_the_callers_own_topics_and_token_counts_are_taken_as_they_are(spark):
+    docs = corpus(spark, [(7, "Copyright")])
+    described = with_topic_and_tokens(docs, topic_column="label", tokens_column="doc_id")
+    assert rows_of(described, "topic", "n_tokens") == [("mine", 7)]

@@ -59,6 +59,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
             expected.remove(doc_id)
         assert (docs.columns, ids_of(docs)) == (columns, expected)
 
+    drawn = mix(spark, docs, data)
+    assert drawn.columns == columns and drawn.exceptAll(docs).isEmpty() and not drawn.isEmpty()
     mixed = ids_of(mix(spark, docs.where("doc_id IS DISTINCT FROM 305"), data))
     assert set(mixed) < set(expected)
     assert len(mixed) == pytest.approx(0.6 * len(expected), rel=0.25)
