@@ -73,7 +73,7 @@ _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 # each further name of a list, and a bar for the "or" between two.
 GRANT = (
     "(?:(?:licensed|released|distributed|published|provided|available|modify it|to you) under"
-    "|is subject to|governed by|spdx license identifier|&)"
+    "|(?:is|are) subject to|governed by|spdx license identifier|&)"
     "(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 )
 
@@ -145,6 +145,8 @@ STOCK_WORDING = (
     "unless required by applicable law",
     "you may not use this file except in compliance with the license",
     "if not (?:see|write)",
+    "comes with absolutely no warranty",
+    "if it is not possible or desirable",
 )
 # What may follow a licence's name: these words, and then a pointer or credit with any words at all.
 NEUTRAL_WORDS = ("the", "licenses?", "version", "international", "unported", "universal", "[0-9.]+")

@@ -63,6 +63,13 @@ CASES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         ["MPL-2.0"], "copyleft", 0,
     ),
+    "header that reserves rights": (
+        'The contents of this file are subject to the Mozilla Public License Version 1.1. You may '
+        'obtain a copy of the License at example.org. Software distributed under the License is '
+        'distributed on an "AS IS" basis. See the License for the specific language governing '
+        "rights and limitations under the License. Copyright Example Inc. All Rights Reserved.",
+        ["MPL-1.1"], "copyleft", 0,
+    ),
     "tag": ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"], "copyleft", 0),
     "short name": ("Licenced under GPLv2.", ["GPL-2.0-only"], "copyleft", 0),
     "two licences": (
