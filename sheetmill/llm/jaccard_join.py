@@ -193,24 +193,16 @@ def _link_outsiders(sets: DataFrame, offers: DataFrame, percent: int) -> DataFra
     The signatures with one ``host`` get tiles of their own, as few as hold their sets. So a set
     travels once for each of its hosts, rather than once for each of its candidates.
     """
-    guests = materialize(
-        offers.groupBy("host", "node")
-        .agg(
-            F.collect_list("signature").alias("signatures"),
-            F.expr("collect_list(signature) FILTER (WHERE component != largest) AS sought"),
-        )
-        .join(sets.select("node", "size"), "node")
-    )
+    guests = offers.groupBy("host", "node").agg(F.collect_list("signature").alias("signatures"))
+    guests = materialize(guests.join(sets.select("node", "size"), "node"))
     sizes = guests.groupBy("host").agg(F.ceil(F.sum("size") / TILE_SHINGLES).alias("n_tiles"))
-    seated = join_skewed(guests, sizes, ["host"])
-    residents = seated.selectExpr(
+    seated = join_skewed(guests, sizes, ["host"]).selectExpr(
         "node", "signatures", "xxhash64(host, pmod(xxhash64(node), n_tiles)) AS tile"
-    ).join(sets.drop("signatures", "tile"), "node")
-    visits = (
-        seated.where("size(sought) > 0")
-        .selectExpr("*", "explode(sequence(0L, n_tiles - 1)) AS tile_no")
-        .selectExpr("node", "xxhash64(host, tile_no) AS tile", "explode(sought) AS signature")
     )
+    homes = seated.selectExpr("explode(signatures) AS signature", "tile").distinct()
+    outsiders = offers.where("component != largest").select("signature", "node")
+    visits = join_skewed(outsiders, homes, ["signature"])
+    residents = seated.join(sets.drop("signatures", "tile"), "node")
     return _compare(residents, sets, visits, percent, Tile.link)
 
 
