@@ -61,10 +61,11 @@ def build_manifest(
         F.col("doc_id").cast("bigint"),
         leaf_digest(fields).alias("digest"),
         F.lit(1).alias("n_leaves"),
+        # Equal rows may stand in any order, but need one to be cut into several ranges.
+        F.monotonically_increasing_id().alias("copy_no"),
     )
-    ordered = materialize(
-        with_sums_before(materialize(described), ["n_leaves"], ["tree", "doc_id", "digest"])
-    )
+    order = ["tree", "doc_id", "digest", "copy_no"]
+    ordered = materialize(with_sums_before(materialize(described), ["n_leaves"], order))
     extent = F.min("n_leaves_before").alias("start"), F.count("*").alias("width")
     trees = materialize(ordered.groupBy("tree").agg(*extent))
     n_trees, widest = trees.agg(F.count("*"), F.max("width")).first()
