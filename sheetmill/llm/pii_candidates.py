@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
+# How many digits each kind of number has, and into how many groups at most people break them.
 DIGIT_COUNTS = {"card": range(12, 20), "phone": range(7, 16), "ssn": range(9, 10)}
 MAX_GROUPS = 6
 CONTEXT_CHARS = 40
@@ -56,6 +57,7 @@ _AT_MARK = re.compile(r"[@\[({](?:(?<=@)|(?:at|AT)[\])}])")
 _DOT = r"(?:\.| ?[\[({](?:dot|DOT|\.)[\])}] ?| dot )"
 _LOOSE_LOCAL = re.compile(rf"(?<![\w%+-])[\w%+-]++(?:{_DOT}[\w%+-]++)*+ ?\Z")
 _LOOSE_DOMAIN = re.compile(rf" ?[\w-]++(?:{_DOT}[\w-]++)++")
+# The longest name before an at sign that RFC 5321 allows. Strict matches have no such limit.
 _MAX_LOCAL_CHARS = 64
 _IPV6_REST = re.compile(r":[0-9A-Fa-f]{0,4}+:[0-9A-Fa-f:]*+")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")

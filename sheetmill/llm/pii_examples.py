@@ -23,6 +23,8 @@ EXAMPLE = pa.schema(
     }
 )
 VALUES_PER_EXAMPLE = 4
+# So many documents draw each example's number on average, so that few examples go without one.
+_DOCS_PER_PASSAGE = 4
 
 # How each kind is written. # is a digit, ^ a digit from 2, % a number below 256, & a group of
 # hexadecimal digits, * a word, ! a capital letter, and ~ a top-level domain.
@@ -68,15 +70,22 @@ _AFTER_CUE = (" ", ": ", ":", " no. ", " is ", " # ", "=", " me on ", ":\n")
 _FRAMES = ("{} ", "{} ", "{} ", "{}. ", "{}, ", "{}\n", "({}) ", '"{}" ', "<{}> ")
 
 
-def planted_examples(docs: DataFrame, n_examples: int = 4000, seed: int = 0) -> DataFrame:
+def planted_examples(
+    docs: DataFrame, n_examples: int = 4000, passage_chars: int = 400, seed: int = 0
+) -> DataFrame:
     """``n_examples`` rows with a ``text`` and the ``spans`` of the personal data planted in it.
 
-    The passages come from a sample of the documents, and keep just their plain words, so that they
-    hold no personal data of their own. Where documents are too few, the values stand alone.
+    Each has a passage of ``passage_chars`` from anywhere in a random document. Just its plain words
+    are kept, so that it holds no personal data of its own. Where documents are too few, or null or
+    empty, the values stand alone.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), max(docs.count() // 4, n_examples))
+    draw, text = F.xxhash64(F.lit(seed), "doc_id"), whole_text()
+    start = F.pmod(F.xxhash64(draw), F.greatest(F.length(text) - passage_chars, F.lit(1)))
     passages = (
-        docs.select(draw.alias("id"), F.substring(whole_text(), 1, 400).alias("passage"))
+        docs.select(
+            F.pmod(draw, max(docs.count() // _DOCS_PER_PASSAGE, n_examples)).alias("id"),
+            F.substr(text, start.cast("int") + 1, F.lit(passage_chars)).alias("passage"),
+        )
         .where(F.col("id") < n_examples)
         .groupBy("id")
         .agg(F.max("passage").alias("passage"))
