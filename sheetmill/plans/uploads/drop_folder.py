@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmill import storage
 from sheetmill.execution import materialize, run_together, single_row, spread
 from sheetmill.operators.documents import document_path, fetch_documents, render_sheets
 from sheetmill.operators.fields import field_maps
@@ -13,7 +14,7 @@ from sheetmill.operators.requests import with_form, with_obstacle
 from sheetmill.sinks.documents import DocumentRuns
 from sheetmill.sinks.tables import Output, Write
 from sheetmill.sources.folders import FILE_VERSION
-from sheetmill.sources.tables import Tables
+from sheetmill.sources.tables import Tables, table_path
 from sheetmill.sources.templates import boxes, decode_templates, form_templates
 from sheetmill.sources.uploads import as_uploads, upload_verdicts
 from sheetmill.sources.watching import watch_folder
@@ -62,24 +63,33 @@ def print_drop_folder(
         raise ValueError("a CSV file names no form or host; give both, or a table of requests")
     given, output = ReadingRules(**rules), Output(spark, output_dir)
     arrivals = watch_folder(spark, drop_dir, ".csv")
-    Tables(spark, data_dir).read("forms")
+    if not storage.exists(spark, forms := table_path(data_dir, "forms")):
+        raise FileNotFoundError(forms)
     printer = _Printer(output, given.continuing(output))
-    first_run_no = printer.runs.table.next_number()
+    log = printer.runs.table
+    n_earlier_runs = log.next_number() - 1
 
     def apply_batch(arrived: DataFrame) -> None:
         if stopped := printer.runs.unfinished():
             printer.publish(stopped)
-        if arrived.count() and not (due := printer.not_yet_opened(arrived)).isEmpty():
-            # Settings and requests are read for each run, as they may change while the job watches.
-            tables, uploads = Tables(spark, data_dir), as_uploads(due, form_id, host_id)
-            if requests_dir is not None:
-                requests = spark.read.schema(REQUESTS_SCHEMA).parquet(str(requests_dir))
-                uploads = _with_own_requests(uploads, requests)
-            outcomes = printer.outcomes(uploads, tables, form_templates(tables, template_dir))
-            printer.publish(printer.runs.commit(outcomes))
+        if not arrived.count():
+            return
+        uploads = as_uploads(printer.not_yet_opened(arrived), form_id, host_id)
+        if uploads.isEmpty():
+            return
+        # Settings and requests are read for each run, as they may change while the job watches.
+        tables = Tables(spark, data_dir)
+        if requests_dir is not None:
+            requests = spark.read.schema(REQUESTS_SCHEMA).parquet(str(requests_dir))
+            uploads = _with_own_requests(uploads, requests)
+        outcomes = printer.outcomes(uploads, tables, form_templates(tables, template_dir))
+        printer.publish(printer.runs.commit(outcomes))
 
     run_stream(arrivals, apply_batch, output, every_seconds)
-    return printer.runs.table.read_or_empty(OUTCOME_SCHEMA).where(F.col("run_no") >= first_run_no)
+    if not log.exists():
+        return log.read_or_empty(OUTCOME_SCHEMA)
+    logged = log.current()
+    return log.read(logged._replace(folders=logged.folders[n_earlier_runs:]))
 
 
 def with_shown_fields(outcomes: DataFrame, output_dir: str) -> DataFrame:

@@ -67,12 +67,11 @@ def ingest_roster_files(
     candidates, quarantine = output.table("candidates"), output.table("quarantine")
     opened = output.table("opened", key=["file_path"])
     uploads = fetched = read_uploads(tables, csv_dir, opened)
-    reading = ReadingRules(**rules).continuing(output)
     for table in (candidates, quarantine):
         if table.exists():
             uploads = not_in(uploads, table.read(), "file_id")
     valid = inspect_uploads(uploads).where(is_valid()).select("file_id", "host_id", "content")
-    records = reading.read_uploads(valid, tables)
+    records = ReadingRules(**rules).read_uploads(valid, tables)
     candidates.append(records.select("file_id", "candidate_no", *HEADER_NAMES))
     # Only the few uploads that gave no candidate are looked at a second time, for the reason.
     loaded = candidates.read()

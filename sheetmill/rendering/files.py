@@ -4,6 +4,7 @@ import io
 import os
 import posixpath
 import re
+import stat
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
@@ -51,12 +52,14 @@ class Folder:
 
     def details(self, path: str) -> Entry | None:
         """A file's details, or None if there is no such file. It is not opened."""
-        info = self._system.get_file_info(f"{self._root}/{path}")
-        if not info.is_file:
-            return None
-        if self._system.type_name == "local":
-            return _entry(path, info)._replace(changed_at=os.stat(info.path).st_ctime_ns // 1000)
-        return _entry(path, info)
+        if self._system.type_name != "local":
+            info = self._system.get_file_info(f"{self._root}/{path}")
+            return _entry(path, info) if info.is_file else None
+        with suppress(FileNotFoundError):
+            if stat.S_ISREG((found := os.stat(f"{self._root}/{path}")).st_mode):
+                times = found.st_mtime_ns // 1000, found.st_ctime_ns // 1000
+                return Entry(path, False, found.st_size, *times)
+        return None
 
     def open(self, path: str) -> BinaryIO:
         """A file to read at any offset."""

@@ -69,12 +69,12 @@ def list_files(spark: SparkSession, location: str, ending: str = "") -> DataFram
 
 
 def read_files(files: DataFrame) -> DataFrame:
-    """Exchange the ``folder`` of listed files for their ``content``."""
+    """Exchange the ``folder`` of listed files for their ``content``. Some may have gone since."""
     n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
     n_tasks = max(n_bytes // TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism)
-    fetched = fetch_files(files.repartition(n_tasks, "file_path"), "file_path")
+    fetched = fetch_files(files.repartition(n_tasks, "file_path"), "file_path", must_exist=False)
     # Stored, the files are read once, and every step of a job sees the same bytes.
-    return materialize(fetched.drop("folder"))
+    return materialize(fetched.where("content IS NOT NULL").drop("folder"))
 
 
 def in_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
@@ -83,16 +83,24 @@ def in_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(list, zip(*some))), schema=ENTRY)
 
 
-def fetch_files(files: DataFrame, path: str) -> DataFrame:
+def fetch_files(files: DataFrame, path: str, must_exist: bool = True) -> DataFrame:
     """Add the ``content`` of the file that each row's column ``path`` names in its ``folder``."""
 
+    def read(folder: Folder, name: str) -> bytes | None:
+        try:
+            return folder.read(name)
+        except FileNotFoundError:
+            if must_exist:
+                raise
+            return None
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             folders = {uri: Folder(uri) for uri in batch["folder"].unique().to_pylist()}
             contents, n_bytes = [], 0
             for end, row in enumerate(batch.select(["folder", path]).to_pylist(), 1):
-                contents.append(folders[row["folder"]].read(row[path]))
-                n_bytes += len(contents[-1])
+                contents.append(read(folders[row["folder"]], row[path]))
+                n_bytes += len(contents[-1] or b"")
                 if n_bytes >= BATCH_BYTES or end == len(batch):
                     rows = batch[end - len(contents) : end]
                     yield rows.append_column("content", pa.array(contents, pa.binary()))

@@ -10,7 +10,7 @@ from sheetmill.plans.uploads.loading import ingest_roster_files
 from sheetmill.plans.uploads.printing import rerun_reuploaded_rosters
 from sheetmill.rendering.files import Folder
 from sheetmill.sources import folders
-from sheetmill.sources.folders import INVENTORY, in_batches, list_files
+from sheetmill.sources.folders import INVENTORY, in_batches, list_files, read_files
 from tests.support import add_rows, card_settings, rows_of
 
 
@@ -44,6 +44,7 @@ def test_an_inventory_gives_the_rows_of_a_listing_without_one(spark, tmp_path, m
     known = {"file_path": ["far away"], "n_bytes": [7], "modified_at": [datetime.now(UTC)]}
     pq.write_table(pa.table(known), tmp_path / INVENTORY)
     assert rows_of(list_files(spark, tmp_path), "file_path", "n_bytes") == [("far away", 7)]
+    assert read_files(list_files(spark, tmp_path)).isEmpty()
 
 
 def test_loading_a_folder_again_opens_only_new_and_changed_files(spark, data_dir, out, opened):
