@@ -14,7 +14,17 @@ from sheetmill.functions.dates import birth_date
 from sheetmill.learning.spellings import induce_date_spellings
 from sheetmill.plans.filling.values import fill_requested_forms
 from sheetmill.sinks.tables import read_table
-from tests.support import add_rows, card_settings, form, lines, roster, rows_of, stems
+from sheetmill.sources.tables import SCHEMAS
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    card_settings,
+    form,
+    lines,
+    roster,
+    rows_of,
+    stems,
+)
 
 STANDARD = ["d/M/y", "M/d/y", "d-M-y", "M-d-y", "d.M.y", "y-M-d", "y/M/d", "d N y", "N d, y"]
 SEPARATORS = [("", ""), *product(["/", "-", " ", ":", ", ", "年$\\"], repeat=2)]
@@ -97,6 +107,8 @@ def test_the_choices_are_those_of_a_plain_greedy_cover(spark, data_dir):
     found = induce_date_spellings(spark, with_birth_dates(data_dir, by_host))
     expected = [(no, *choice) for no, texts in by_host.items() for choice in covered_plainly(texts)]
     assert len(expected) > 80 and sorted(rows_of(found)) == expected
+    others = dict.fromkeys(SCHEMAS.keys() - {"rosters", "roster_rows"}, [])
+    assert_matches_sql(found.toArrow(), induce_date_spellings, add_rows(data_dir, **others))
 
 
 def test_planted_spellings_are_recovered_and_a_fill_takes_each_hosts_own(spark, data_dir, out):
