@@ -5,9 +5,9 @@ Every write goes to a new numbered folder inside the table's own, and counts onl
 was. One job writes at a time.
 
 A table with a key is partitioned by a hash bucket of it. A lookup reads only its keys' buckets, and
-an upsert writes just those again, like a dynamic partition overwrite that keeps the old files. The
-setting ``spark.sheetmill.buckets`` gives a new or replaced table its number of buckets. The default
-is the number of cores.
+an upsert writes just those again, like a dynamic partition overwrite that keeps the old files. It
+starts with a bucket for each core, and is partitioned anew whenever they outgrow ``BUCKET_BYTES``.
+So what a key costs does not grow with the table.
 """
 
 import json
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetmill import storage
-from sheetmill.execution import cached, join_skewed, run_together
+from sheetmill.execution import cached, join_skewed, run_together, source_bytes
 
-BUCKETS_SETTING = "spark.sheetmill.buckets"
+BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 100_000
 _WRITE_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
 _METADATA_FILE = "_write.json"
 _POINTER_FILE = "_CURRENT"
@@ -42,6 +43,7 @@ class Write(NamedTuple):
     folders: list[str]
     format: str = "parquet"
     n_buckets: int = 0
+    n_bytes: int = 0
     totals: dict | None = None
 
 
@@ -108,7 +110,7 @@ class Table:
         if not self.exists():
             self.replace(rows)
             return
-        write = self.current()
+        write = self._with_enough_buckets(self.current())
         keys = self._keys_of(rows, write)
         if clear is not None:
             keys = keys.union(self._keys_of(clear, write))
@@ -116,7 +118,10 @@ class Table:
             touched = self._folders_of(keys, write)
             nearby = self.read(write._replace(folders=touched))
             staying = join_skewed(nearby, keys, self.key, "left_anti")
-            untouched = write._replace(folders=sorted(set(write.folders) - set(touched)))
+            untouched = write._replace(
+                folders=sorted(set(write.folders) - set(touched)),
+                n_bytes=write.n_bytes - (source_bytes(nearby) if touched else 0),
+            )
             self.adopt(self.prepare(rows.unionByName(staying), untouched))
 
     def prepare(self, rows: DataFrame, beside: Write | None = None) -> Write:
@@ -126,13 +131,16 @@ class Table:
         write = Write(name, rows.schema.jsonValue(), [name], self.format)
         options = {"mode": "append", "compression": _COMPRESSION[self.format]}
         if self.key:
-            n_buckets = beside.n_buckets if beside else self._default_buckets()
+            n_buckets = beside.n_buckets if beside else self.spark.sparkContext.defaultParallelism
             dealt = rows.withColumn("key_bucket", self._bucket(n_buckets))
             writer = dealt.hint("rebalance", "key_bucket").write.partitionBy("key_bucket")
             writer.save(folder, self.format, **options)
             buckets = [part for part in storage.list_names(self.spark, folder) if "=" in part]
-            folders = [f"{name}/{bucket}" for bucket in buckets]
-            write = write._replace(folders=folders, n_buckets=n_buckets)
+            write = write._replace(
+                folders=[f"{name}/{bucket}" for bucket in buckets],
+                n_buckets=n_buckets,
+                n_bytes=source_bytes(self.read(write)) + (beside.n_bytes if beside else 0),
+            )
         else:
             rows.write.save(folder, self.format, partitionBy=list(self.partition_by), **options)
         return write._replace(folders=beside.folders + write.folders) if beside else write
@@ -158,9 +166,14 @@ class Table:
     def _no_rows(self, schema: StructType | str) -> DataFrame:
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def _default_buckets(self) -> int:
-        n_cores = self.spark.sparkContext.defaultParallelism
-        return int(self.spark.conf.get(BUCKETS_SETTING, None) or n_cores)
+    def _with_enough_buckets(self, write: Write) -> Write:
+        """New buckets are a quarter full, so a table is rewritten once as it grows fourfold."""
+        if write.n_bytes > BUCKET_BYTES * write.n_buckets and write.n_buckets < MAX_BUCKETS:
+            n_buckets = min(4 * write.n_bytes // BUCKET_BYTES, MAX_BUCKETS)
+            empty = write._replace(folders=[], n_buckets=n_buckets, n_bytes=0)
+            write = self.prepare(self.read(write), empty)
+            self.adopt(write)
+        return write
 
     def _keys_of(self, rows: DataFrame, write: Write) -> DataFrame:
         """The keys in their stored types, on which the hash depends."""

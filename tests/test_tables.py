@@ -3,7 +3,9 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from sheetmill.sinks.tables import BUCKETS_SETTING, Table, read_table
+from sheetmill.execution import source_bytes
+from sheetmill.sinks import tables
+from sheetmill.sinks.tables import Table, read_table
 from tests.support import rows_of
 
 
@@ -62,16 +64,18 @@ def test_removals_and_additions_leave_plain_parquet_with_just_the_current_rows(s
     assert (table.read().columns, table.read().collect()) == (["key", "value"], [])
 
 
-def test_a_lookup_and_an_upsert_read_only_the_buckets_of_their_keys(spark, table, out):
-    spark.conf.set(BUCKETS_SETTING, 20)
-    try:
-        table.replace(spark.range(1000).selectExpr("id AS key", "0 AS value"))
-    finally:
-        spark.conf.unset(BUCKETS_SETTING)
+def test_a_batch_reads_only_its_keys_buckets_of_a_table_that_has_grown(
+    spark, table, out, monkeypatch
+):
+    table.replace(spark.range(1000).selectExpr("id AS key", "0 AS value"))
+    first = table.current()
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "BUCKET_BYTES", first.n_bytes // first.n_buckets - 1)
+        table.upsert(table.read().limit(0))
     batch = spark.range(7, 9).selectExpr("int(id) AS key", "1 AS value")
     found = table.lookup(batch, batch.schema)
     needed = {path.split("/")[-2] for path in found.inputFiles()}
-    assert (len(needed), len(table.read().inputFiles())) == (2, 20)
+    assert len(found.inputFiles()) <= 2 < 3 * first.n_buckets < len(table.read().inputFiles())
 
     # The other buckets are spoilt on purpose for a while, so that reading one would fail.
     others = [path for path in out.glob("*/*/*.parquet") if path.parent.name not in needed]
@@ -82,7 +86,8 @@ def test_a_lookup_and_an_upsert_read_only_the_buckets_of_their_keys(spark, table
     table.upsert(batch)
     for path, content in contents.items():
         path.write_bytes(content)
-    assert {path.name for path in out.glob("00000002-*/key_bucket=*")} == needed
+    assert {path.name for path in out.glob(f"{table.current().name}/key_bucket=*")} == needed
+    assert table.current().n_bytes == source_bytes(table.read())
     assert rows_of(table.read().groupBy("value").count()) == [(0, 998), (1, 2)]
 
 
