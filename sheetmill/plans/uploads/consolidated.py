@@ -9,6 +9,7 @@ from sheetmill import storage
 from sheetmill.execution import materialize
 from sheetmill.operators.candidates import CANDIDATE_KEY
 from sheetmill.operators.placement import narrow_to
+from sheetmill.sinks.tables import Output
 from sheetmill.sources.exports import SPLIT_BYTES, export_rows, scan_exports
 from sheetmill.sources.folders import list_files
 from sheetmill.sources.headers import HeaderNames, header_place
@@ -29,12 +30,21 @@ def load_exports(
 
     Each file becomes one roster that wants ``form_ids``. Returns each file's ``status``, and if it
     is valid its ``roster_id`` and ``n_records``. An invalid file is refused whole. A load that
-    stopped can be repeated, and loading a file again adds nothing.
+    stopped can be repeated, and loading a file again adds nothing. The table ``opened_exports``
+    remembers the files by size and time, so that one whose roster is listed is not even opened.
     """
-    files = list_files(spark, csv_path).withColumns(
-        {"host_id": F.lit(host_id), "form_ids": F.lit(list(form_ids))}
-    )
-    return load_files(files, data_dir, header_names, split_bytes)
+    opened = Output(spark, data_dir).table("opened_exports", key=["folder", "file_path"])
+    request = {"host_id": F.lit(host_id), "form_ids": F.lit(list(form_ids))}
+    files = _typed(list_files(spark, csv_path).withColumns(request))
+    due = files
+    if opened.exists() and storage.exists(spark, table_path(data_dir, "rosters")):
+        listed = Tables(spark, data_dir).rosters.selectExpr("roster_id", "true AS is_listed")
+        earlier = opened.read().join(listed, "roster_id", "left")
+        done = earlier.where("is_listed OR status != 'valid'")
+        due = materialize(files.join(done, files.columns, "left_anti"))
+    verdicts = load_files(due, data_dir, header_names, split_bytes)
+    opened.upsert(due.join(verdicts.drop("host_id"), "file_path"))
+    return opened.read().join(files, files.columns, "left_semi").select(verdicts.columns)
 
 
 def load_files(
@@ -48,8 +58,7 @@ def load_files(
     A roster's id follows from its file's host, forms, path and records. Its rows are stored first,
     but for those that are there already, and only then is it listed.
     """
-    typed = {"host_id": F.expr("bigint(host_id)"), "form_ids": F.expr("form_ids::array<string>")}
-    exports = scan_exports(files.withColumns(typed), split_bytes)
+    exports = scan_exports(_typed(files), split_bytes)
     roster_id = "if(status = 'valid', xxhash64(host_id, form_ids, file_path, digest), NULL)"
     verdicts = exports.files.withColumn("roster_id", F.expr(roster_id))
     valid = materialize(verdicts.where("status = 'valid'").dropDuplicates(["roster_id"]))
@@ -70,6 +79,11 @@ def load_files(
     return verdicts.selectExpr("file_path", "host_id", "status", "roster_id", n_records)
 
 
+def _typed(files: DataFrame) -> DataFrame:
+    typed = {"host_id": F.expr("bigint(host_id)"), "form_ids": F.expr("form_ids::array<string>")}
+    return files.withColumns(typed)
+
+
 def _append_missing(
     rows: DataFrame, data_dir: str, name: str, key: Sequence[str], rosters: DataFrame
 ) -> None:
