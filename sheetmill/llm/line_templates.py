@@ -13,6 +13,9 @@ Lines end at a line feed, and tokens at ASCII white space. Blank lines always st
 same text count as one document, whatever their ids, so exact copies take nothing from each other.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +50,9 @@ def drop_recurring_lines(
         F.expr("collect_set(line_no) FILTER (WHERE NOT is_first) AS repeats"),
         F.expr("collect_set(struct(line_no, n_docs, n_tokens)) FILTER (WHERE is_first) AS firsts"),
     )
-    is_original = f"""aggregate(firsts.n_tokens, 0L, (total, n) -> total + n)
-        >= least({passage_tokens}, 0.75 * regexp_count(text, r'\\S+'))"""
+    n_first = "aggregate(firsts.n_tokens, 0L, (total, n) -> total + n)"
+    n_all = r"regexp_count(text, r'\S+')"
+    is_original = f"({n_first} >= {passage_tokens} OR {n_first} >= 0.75 * {n_all})"
     dropped = f"""if(size(firsts) > 0 AND NOT {is_original},
         repeats || filter(firsts, line -> line.n_docs >= {min_docs}).line_no, repeats)"""
     rows = docs.select(_doc(), "text").join(by_doc, "doc", "left")
@@ -57,7 +61,7 @@ def drop_recurring_lines(
         array_except(sequence(0, size(lines) - 1), dropped), no -> lines[no]), '\n'))[0]"""
     return compute_once(rows, dropped=F.expr(f"nvl2(firsts, {dropped}, NULL)")).selectExpr(
         "doc.doc_id",
-        f"if(dropped IS NULL, text, {rest}) AS text",
+        f"if(array_size(dropped) > 0, {rest}, text) AS text",
         "coalesce(array_size(dropped), 0) AS n_dropped",
     )
 
@@ -83,16 +87,17 @@ def recurring_lines(
     if min_docs < 2 or n_leading < 0 or not 0 < constant_percent <= 100:
         raise ValueError("needs min_docs >= 2, n_leading >= 0 and constant_percent from 1 to 100")
     lines = _parse(docs, n_leading)
-    needed = F.when(F.size("tokens") >= distinctive_tokens, 2).otherwise(min_docs)
+    needed = F.when(F.col("n_tokens") >= distinctive_tokens, 2).otherwise(min_docs)
     is_busy = (F.count("*") >= F.min(needed)) & (F.min("doc.text_hash") != F.max("doc.text_hash"))
     leaves = materialize(lines.groupBy("leaf").agg(is_busy.alias("is_busy")).where("is_busy"))
-    spelled = F.array_join("tokens", " ")
+    spelled = F.col("spelled")
     has_constant = F.btrim(F.replace(_masked(spelled), F.lit(VARIABLE))) != ""
-    shape = F.when(has_constant, _masked(spelled)).otherwise(spelled)
+    is_masked = spelled.rlike("[0-9@:]") & has_constant
+    shape = F.when(is_masked, _masked(spelled)).otherwise(spelled)
     # Lines of smaller leaves that slip through cannot reach enough documents, and fall away below.
     suspects = materialize(
         screen(lines, leaves, "leaf")
-        .select("doc", "line_no", "leaf", shape.alias("shape"))
+        .select("doc", "line_no", "n_tokens", "leaf", shape.alias("shape"))
         .withColumn("shape_id", _id_of("shape"))
     )
 
@@ -100,12 +105,8 @@ def recurring_lines(
     shapes = suspects.select("shape_id", "leaf", "shape").distinct()
     weighed = materialize(shapes.join(suspects.groupBy("shape_id").agg(n_docs), "shape_id"))
     is_distinctive = _is_distinctive(distinctive_tokens, constant_percent).alias("is_distinctive")
-    templates = materialize(
-        _generalize(weighed, constant_percent).select(
-            "*", is_distinctive, F.size(F.split("template", " ")).alias("n_tokens")
-        )
-    )
-    uses = suspects.select("doc", "line_no", "shape_id").join(templates, "shape_id")
+    templates = materialize(_generalize(weighed, constant_percent).select("*", is_distinctive))
+    uses = suspects.select("doc", "line_no", "n_tokens", "shape_id").join(templates, "shape_id")
     tallied = uses.groupBy("template_id").agg(
         n_docs, F.bool_or("is_distinctive").alias("from_two"), F.min("doc.doc_id").alias("first_id")
     )
@@ -116,14 +117,20 @@ def recurring_lines(
 
 
 def _parse(docs: DataFrame, n_leading: int) -> DataFrame:
-    """Each line that has ``tokens``, with the ``leaf`` in which its path through the tree ends."""
-    spaced = F.regexp_replace("text", r"[\t\x0B\f\r]", " ")
+    """Each line ``spelled`` with single spaces, its ``n_tokens``, and the ``leaf`` that it ends in.
+
+    Most lines are alone in their leaves, so none is cut into tokens yet.
+    """
+    text, spelled = F.col("text"), F.col("spelled")
+    is_irregular = reduce(operator.or_, map(text.contains, ("  ", *"\t\v\f\r")))
+    spaced = F.when(is_irregular, F.regexp_replace(text, r"[ \t\x0B\f\r]+", " ")).otherwise(text)
     lines = spread(docs.select("doc_id", "text")).select(_doc(), "text").select(
         "doc", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line")
     )
-    cut = compute_once(lines, tokens=F.array_remove(F.split("line", " "), ""))
-    leading = _masked(F.array_join(F.slice("tokens", 1, n_leading), " "))
-    return compute_once(cut.where("size(tokens) > 0"), leaf=F.xxhash64(F.size("tokens"), leading))
+    filled = lines.withColumn("spelled", F.trim("line")).where(spelled != "")
+    n_spaces = F.octet_length(spelled) - F.octet_length(F.replace(spelled, F.lit(" ")))
+    leaf = F.xxhash64("n_tokens", _masked(F.substring_index(spelled, " ", n_leading)))
+    return compute_once(compute_once(filled, n_tokens=n_spaces + 1), leaf=leaf)
 
 
 def _generalize(shapes: DataFrame, constant_percent: int) -> DataFrame:
