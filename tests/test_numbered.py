@@ -10,6 +10,7 @@ from sheetmill.plans.sheets.pagination import (
     place_stored_candidates,
     store_numbered_rosters,
 )
+from sheetmill.sinks.tables import read_table
 from tests.support import (
     add_rows,
     assert_matches_sql,
@@ -38,7 +39,8 @@ def test_placing_stored_lines_neither_shuffles_nor_sorts_them(spark, data_dir, o
     data = add_rows(data_dir, **card_settings(), rosters=rosters, roster_rows=rows + rows[::9])
     folder = out / "it's"
     store_numbered_rosters(spark, data, folder)
-    assert len(list(folder.glob("numbered/*/*.parquet"))) > 3
+    long_roster = read_table(spark, folder / "numbered").where("roster_id = 1")
+    assert long_roster.selectExpr("input_file_name()").distinct().count() > 1
     # A later session starts with an empty catalog. Dropping an external table keeps its files.
     for table in spark.catalog.listTables(pattern="sheetmill_numbered_*"):
         spark.sql(f"DROP TABLE {table.name}")

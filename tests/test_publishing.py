@@ -1,5 +1,6 @@
 """A run's documents and manifest are published together, however the run goes."""
 
+import time
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -28,14 +29,21 @@ def fill(spark, tmp_path, out):
 
 
 @contextmanager
-def failing_halfway(monkeypatch):
-    """The first of two tasks stores its documents, and the second fails a second later."""
+def failing_halfway(monkeypatch, out):
+    """The second of two tasks fails once the first has stored its documents."""
+
+    def stop_in_the_second_task(batches):
+        for batch in batches:
+            if 1 not in batch["sheet_no"].to_pylist():
+                deadline = time.monotonic() + 60
+                while not any(out.glob("*/*/_staged/*/rows")) and time.monotonic() < deadline:
+                    time.sleep(0.05)
+                raise InterruptedError("stopped halfway")
+            yield batch
 
     def render_in_two_tasks(sheets, *rest):
-        pause = "reflect('java.lang.Thread', 'sleep', if(sheet_no = 20, 1000L, 0L))"
-        checked = F.assert_true(F.expr(f"{pause} IS NOT NULL AND sheet_no < 20"), "stopped halfway")
-        halves = render(sheets, *rest).repartitionByRange(2, "sheet_no")
-        return halves.withColumn("error", F.coalesce(checked.cast("string"), "error"))
+        halves = sheets.repartitionByRange(2, "sheet_no")
+        return render(halves.mapInArrow(stop_in_the_second_task, sheets.schema), *rest)
 
     render = courses.render_sheets
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped halfway"):
@@ -53,7 +61,7 @@ def published(spark, out) -> list[str]:
 
 def test_a_fill_that_fails_halfway_changes_nothing(spark, fill, out, monkeypatch):
     fill("Ada", 6)
-    with failing_halfway(monkeypatch):
+    with failing_halfway(monkeypatch, out):
         fill("Bo", 40)
     assert published(spark, out) == ["Ada"] * 3
     assert len(files_in(out / "documents")) == 3
@@ -79,7 +87,7 @@ def test_a_committed_run_is_finished_by_the_next_even_if_that_fails(spark, fill,
         patch.setattr(DocumentRuns, "move_into_place", None)
         fill("Bo", 8)
     assert published(spark, out) == ["Ada"] * 3
-    with failing_halfway(monkeypatch):
+    with failing_halfway(monkeypatch, out):
         fill("Cy", 40)
     assert published(spark, out) == ["Bo"] * 4
     assert Output(spark, out).table("manifest").current().totals["n_candidates"] == 8
@@ -111,7 +119,11 @@ def test_the_totals_take_no_job_beside_the_write(spark, out):
         "X'00' AS content",
     )
     runs = DocumentRuns(Output(spark, out).table("manifest"), str(out), SHEET_TOTALS)
-    tracker = spark.sparkContext.statusTracker()
-    before = set(tracker.getJobIdsForGroup())
+
+    def jobs_so_far() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    before = jobs_so_far()
     assert runs.commit(sheets).totals == {"n_candidates": 45, "n_sheets": 10, "n_failures": 1}
-    assert len(set(tracker.getJobIdsForGroup()) - before) == 1
+    assert len(jobs_so_far() - before) == 1
