@@ -94,11 +94,12 @@ def join_skewed(
     return joined.drop("key_hash")
 
 
-def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def screen(rows: DataFrame, wanted: DataFrame, key: str, passing: bool = True) -> DataFrame:
     """Drop most rows whose ``key`` is not in ``wanted`` where they are read, ahead of any shuffle.
 
     The wanted keys are hashed into a bitmap of at most 32 MiB, which is broadcast. No wanted row is
-    lost, but a few others pass, so an exact join must follow. The keys must be of one type.
+    lost, but a few others pass, so an exact join must follow. The keys must be of one type. Without
+    ``passing``, the result is instead the rows that are dropped.
     """
     row_bits = 64 * _BITMAP_ROW_WORDS
     bit = F.pmod(F.xxhash64(key), min(row_bits + 8 * source_bytes(wanted), MAX_BITMAP_BITS))
@@ -113,7 +114,7 @@ def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     )
     word = bitmap["bitmap_words"][(bit % row_bits / 64).cast("int")]
     is_set = (bitmap["bitmap_row"] == F.floor(bit / row_bits)) & (F.bit_get(word, bit % 64) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi" if passing else "left_anti")
 
 
 def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
