@@ -46,16 +46,22 @@ def drop_recurring_lines(
     that loses every line becomes empty, other columns are ignored, and an empty table stays empty.
     """
     found = recurring_lines(docs, min_docs, n_leading, constant_percent, distinctive_tokens)
-    by_doc = found.groupBy("doc").agg(
-        F.expr("collect_set(line_no) FILTER (WHERE NOT is_first) AS repeats"),
-        F.expr("collect_set(struct(line_no, n_docs, n_tokens)) FILTER (WHERE is_first) AS firsts"),
+    first = F.when(F.col("is_first"), F.struct("line_no", "n_docs", "n_tokens"))
+    by_doc = materialize(
+        found.groupBy("doc").agg(
+            F.expr("collect_set(line_no) FILTER (WHERE NOT is_first) AS repeats"),
+            F.collect_set(first).alias("firsts"),
+        )
     )
     n_first = "aggregate(firsts.n_tokens, 0L, (total, n) -> total + n)"
     n_all = r"regexp_count(text, r'\S+')"
     is_original = f"({n_first} >= {passage_tokens} OR {n_first} >= 0.75 * {n_all})"
     dropped = f"""if(size(firsts) > 0 AND NOT {is_original},
         repeats || filter(firsts, line -> line.n_docs >= {min_docs}).line_no, repeats)"""
-    rows = docs.select(_doc(), "text").join(by_doc, "doc", "left")
+    texts = docs.select(_doc(), "text")
+    concerned = screen(texts, by_doc, "doc").join(by_doc, "doc", "left")
+    untouched = screen(texts, by_doc, "doc", passing=False)
+    rows = concerned.unionByName(untouched, allowMissingColumns=True)
     # The outer transform gives the lines a name, so that the text is split only once.
     rest = """transform(array(split(text, '\n')), lines -> array_join(transform(
         array_except(sequence(0, size(lines) - 1), dropped), no -> lines[no]), '\n'))[0]"""
@@ -102,11 +108,11 @@ def recurring_lines(
     )
 
     n_docs = F.count_distinct("doc.text_hash").alias("n_docs")
-    shapes = suspects.select("shape_id", "leaf", "shape").distinct()
+    shapes = suspects.select("shape_id", "leaf", "n_tokens", "shape").dropDuplicates(["shape_id"])
     weighed = materialize(shapes.join(suspects.groupBy("shape_id").agg(n_docs), "shape_id"))
     is_distinctive = _is_distinctive(distinctive_tokens, constant_percent).alias("is_distinctive")
     templates = materialize(_generalize(weighed, constant_percent).select("*", is_distinctive))
-    uses = suspects.select("doc", "line_no", "n_tokens", "shape_id").join(templates, "shape_id")
+    uses = suspects.select("doc", "line_no", "shape_id").join(templates, "shape_id")
     tallied = uses.groupBy("template_id").agg(
         n_docs, F.bool_or("is_distinctive").alias("from_two"), F.min("doc.doc_id").alias("first_id")
     )
@@ -135,7 +141,8 @@ def _parse(docs: DataFrame, n_leading: int) -> DataFrame:
 
 def _generalize(shapes: DataFrame, constant_percent: int) -> DataFrame:
     """The ``template`` of each distinct line, from how many documents share each of its tokens."""
-    fields = shapes.selectExpr(
+    mixed = materialize(shapes.groupBy("leaf").count().where("count > 1"))
+    fields = screen(shapes, mixed, "leaf").selectExpr(
         "shape_id", "leaf", "n_docs", "posexplode(split(shape, ' ')) AS (place, token)"
     ).withColumn("field", F.xxhash64("leaf", "place", "token"))
     counted = fields.groupBy("field").agg(F.sum("n_docs").alias("support"), F.count("*").alias("n"))
@@ -147,27 +154,29 @@ def _generalize(shapes: DataFrame, constant_percent: int) -> DataFrame:
         .groupBy("shape_id")
         .agg(F.collect_list(F.struct("place", "support")).alias("shared"))
     )
-    lines = shapes.join(gathered, "shape_id", "left").selectExpr(
-        "shape_id", "n_docs", "split(shape, ' ') AS tokens", "coalesce(shared, array()) AS shared"
-    )
-    own = """transform(array_except(sequence(0, size(tokens) - 1), shared.place),
+    # A line that shares fewer tokens than must stay constant is its own template.
+    n_constant = F.ceil(F.col("n_tokens").cast("bigint") * constant_percent / 100).cast("int")
+    own = """transform(array_except(sequence(0, n_tokens - 1), shared.place),
         place -> named_struct('place', place, 'support', n_docs))"""
-    supported = compute_once(lines, supports=F.expr(f"sort_array(shared || {own}).support"))
+    in_order = F.expr(f"sort_array(shared || {own}).support")
+    supports = F.when(F.size("shared") >= n_constant, in_order)
+    supported = compute_once(shapes.join(gathered, "shape_id", "left"), supports=supports)
 
-    n_constant = F.ceil(F.size("tokens").cast("bigint") * constant_percent / 100).cast("int")
     weakest = F.element_at(F.sort_array("supports", asc=False), n_constant)
-    kept = f"zip_with(tokens, supports, (token, n) -> if(n >= needed, token, '{VARIABLE}'))"
+    kept = f"""zip_with(supports, split(shape, ' '),
+        (n, token) -> if(n >= needed, token, '{VARIABLE}'))"""
     return (
         compute_once(supported, needed=weakest * _AS_CONSTANT)
-        .selectExpr("shape_id", f"array_join({kept}, ' ') AS template")
+        .selectExpr("shape_id", "n_tokens", f"coalesce(array_join({kept}, ' '), shape) AS template")
         .withColumn("template_id", _id_of("template"))
     )
 
 
 def _is_distinctive(min_tokens: int, min_percent: int) -> Column:
-    tokens = F.split("template", " ")
-    n_constant = F.size(F.array_remove(tokens, VARIABLE))
-    return (n_constant >= min_tokens) & (n_constant * 100.0 / F.size(tokens) >= min_percent)
+    template, n_tokens = F.col("template"), F.col("n_tokens")
+    n_left = F.size(F.array_remove(F.split(template, " "), VARIABLE))
+    n_constant = F.when(template.contains(VARIABLE), n_left).otherwise(n_tokens)
+    return (n_constant >= min_tokens) & (n_constant * 100.0 / n_tokens >= min_percent)
 
 
 def _doc() -> Column:
