@@ -25,8 +25,9 @@ WHITE_SPACE = "".join(
 def is_missing_marker(name: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Whether the column ``name`` holds exactly one of the markers; null where it is null."""
     # One expression, because a call into the JVM for each marker of each column adds up.
-    literals = ", ".join(f"string(X'{marker.encode().hex()}')" for marker in markers)
-    return F.expr(f"`{name}` IN ({literals})" if markers else f"`{name}` != `{name}`")
+    if markers == MISSING_MARKERS:
+        return F.expr(f"`{name}` IN {MISSING_MARKERS}")
+    return F.when(F.isnotnull(name), F.col(name).isin(*markers))
 
 
 def cell(name: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:

@@ -6,7 +6,7 @@ All forms go through ``fill_form``; what differs between them is data in the for
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import materialize
+from sheetmill.execution import materialize, run_together
 from sheetmill.operators.documents import MANIFEST_COLUMNS, document_path, render_sheets
 from sheetmill.operators.fields import field_maps
 from sheetmill.operators.placement import narrow_to
@@ -64,8 +64,11 @@ def fill_form(
         roster_name = F.col("file_path")
 
     output = Output(spark, output_dir)
-    templates = form_templates(tables, template_dir)
-    sheets = field_maps(placed.withColumn("roster", roster_name), tables, keep=["roster"])
+    templates, sheets = run_together(
+        spark,
+        lambda: form_templates(tables, template_dir),
+        lambda: field_maps(placed.withColumn("roster", roster_name), tables, keep=["roster"]),
+    )
     located = sheets.withColumn("path", document_path("form_id", "roster"))
     manifest = render_sheets(located, templates).select(
         *MANIFEST_COLUMNS, "roster", "path", "fields", "content"
