@@ -94,7 +94,8 @@ def test_a_committed_run_is_finished_by_the_next_even_if_that_fails(spark, fill,
 
 def test_only_the_accepted_attempt_of_a_task_counts(tmp_path):
     batch = pa.record_batch({"path": ["a", "b"], "content": [b"text", None]})
-    source = StagedDocuments({"table": tmp_path.as_uri(), "prefix": "run-"})
+    uri = tmp_path.as_uri()
+    source = StagedDocuments({"table": uri, "prefix": "run-", "target": uri})
     writer = source.writer(from_arrow_schema(batch.schema), overwrite=False)
     _, *accepted = (writer.write(iter(batches)) for batches in ([batch], [batch], []))
     writer.commit(accepted)
