@@ -89,9 +89,9 @@ def search(
         totals = postings.selectExpr("count_if(n_terms > 0)", "sum(n_terms)").first()
         scoring = _Scoring(*totals, k1_tenths, b_percent)
         weights = _weights(postings, len(vocabulary.value), scoring.n_docs)
-        queries = spark.sparkContext.broadcast(
-            list(zip(item_ids, _queries(item_texts, vocabulary.value, weights)))
-        )
+        # A broadcast cannot carry this library's classes to executors that do not have it.
+        plain = list(map(tuple, _queries(item_texts, vocabulary.value, weights)))
+        queries = spark.sparkContext.broadcast((item_ids, plain))
         hits = spread(postings).mapInArrow(partial(_find_leaders, queries, scoring, k), _HITS)
         merge_no = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
         merged = _ranked(hits.withColumn("merge_no", merge_no), k, "merge_no")
@@ -149,7 +149,8 @@ def _find_leaders(
     queries: Broadcast, scoring: _Scoring, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's best documents. What one block has found raises the bar for the next ones."""
-    item_ids, sought = zip(*queries.value)
+    item_ids, plain = queries.value
+    sought = list(map(Query._make, plain))
     leaders = [Leaders(k) for _ in sought]
     for batch in batches:
         for block in _blocks(batch, scoring):
