@@ -1,10 +1,15 @@
 """Folders and file metadata, reached with the same file systems and credentials as Spark's own."""
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHORT_LIVED_BY_THREAD: dict[int, list[str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, which the cluster names in ``spark.checkpoint.dir``."""
@@ -29,9 +34,24 @@ def new_scratch_folder(spark: SparkSession) -> str:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _SHORT_LIVED_BY_THREAD.get(threading.get_ident(), []).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a block, once it has run through."""
+    made = _SHORT_LIVED_BY_THREAD[threading.get_ident()] = []
+    try:
+        yield
+    finally:
+        _SHORT_LIVED_BY_THREAD.pop(threading.get_ident(), None)
+    for folder in made:
+        file_system, path = _resolve(spark, folder)
+        if file_system.delete(path, True):
+            file_system.cancelDeleteOnExit(path)
+
+
 def to_uri(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute URI, which means the same on every machine."""
     file_system, path = _resolve(spark, location)

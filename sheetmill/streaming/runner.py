@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from sheetmill import storage
 from sheetmill.execution import cached
 from sheetmill.sinks.tables import Output
 
@@ -22,10 +23,11 @@ def run_stream(
     """Apply all that has arrived and return, or with ``every_seconds`` go on until stopped.
 
     Progress is kept with the output, so the next run over that folder starts where this one ended.
+    What a batch stores for its own use goes when it is done, so a stream can run for months.
     """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
+        with storage.short_lived_scratch(output.spark), cached(batch):
             apply_batch(batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
