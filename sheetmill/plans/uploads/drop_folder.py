@@ -17,7 +17,7 @@ from sheetmill.sources.folders import FILE_VERSION
 from sheetmill.sources.tables import Tables, table_path
 from sheetmill.sources.templates import boxes, decode_templates, form_templates
 from sheetmill.sources.uploads import as_uploads, upload_verdicts
-from sheetmill.sources.watching import watch_folder
+from sheetmill.sources.watching import newest_versions, watch_folder
 from sheetmill.streaming.runner import run_stream
 
 REQUESTS_SCHEMA = "file_path string, form_id string, host_id bigint"
@@ -74,7 +74,7 @@ def print_drop_folder(
             printer.publish(stopped)
         if not arrived.count():
             return
-        uploads = as_uploads(printer.not_yet_opened(arrived), form_id, host_id)
+        uploads = as_uploads(printer.not_yet_opened(newest_versions(arrived)), form_id, host_id)
         if uploads.isEmpty():
             return
         # Settings and requests are read for each run, as they may change while the job watches.

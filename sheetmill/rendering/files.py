@@ -50,6 +50,10 @@ class Folder:
             for info in self._system.get_file_info(fs.FileSelector(f"{self._root}/{subfolder}")):
                 yield _entry(posixpath.join(subfolder, info.base_name), info)
 
+    def has(self, path: str) -> bool:
+        """Whether there is a file or a folder of this name."""
+        return self._system.get_file_info(f"{self._root}/{path}").type != fs.FileType.NotFound
+
     def details(self, path: str) -> Entry | None:
         """A file's details, or None if there is no such file. It is not opened."""
         if self._system.type_name != "local":

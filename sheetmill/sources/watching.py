@@ -4,13 +4,19 @@ Spark's own file streams know a file by its name alone, so they miss every re-up
 over hidden and empty files. This source instead scans the folder once for each micro-batch, and the
 stream's checkpoint remembers which versions it has seen. No clock is trusted: a file that arrives
 with an old time, or in a folder that is moved in whole, is found like any other.
+
+A folder that has an inventory (see ``folders``) is not listed. Tasks share out the inventory's row
+groups instead, so that none holds all the names, however they are spread over subfolders.
 """
 
 import time
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -20,9 +26,10 @@ from pyspark.sql.types import StructType
 from sheetmill import storage
 from sheetmill.execution import registered
 from sheetmill.rendering.files import Entry, Folder
-from sheetmill.sources.folders import ENTRY, FILE_VERSION, in_batches
+from sheetmill.sources.folders import BATCH_NAMES, ENTRY, FILE_VERSION, INVENTORY, in_batches
 
 MAX_SCAN_TASKS = 64
+INVENTORY_TASK_BYTES = 16 << 20
 
 
 def watch_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
@@ -38,13 +45,23 @@ def watch_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFram
         format=registered(spark, FolderScans),
         folder=uri,
         n_tasks=min(spark.sparkContext.defaultParallelism, MAX_SCAN_TASKS),
+        task_bytes=INVENTORY_TASK_BYTES,
     )
     versions = scans.where(F.lower("file_path").endswith(ending)).distinct()
     return versions.select(*FILE_VERSION, F.lit(uri).alias("folder"))
 
 
+def newest_versions(arrived: DataFrame) -> DataFrame:
+    """One row for each file of a batch, as an inventory may name several versions of it."""
+    newest = F.max(F.struct("modified_at", "n_bytes", "folder")).alias("newest")
+    return arrived.groupBy("file_path").agg(newest).select("file_path", "newest.*")
+
+
 class FolderScans(DataSource):
-    """Every file below the URI ``folder``, in every micro-batch. ``n_tasks`` share a scan."""
+    """Every file below the URI ``folder``, in every micro-batch.
+
+    ``n_tasks`` share a listing, and an inventory takes one for each ``task_bytes`` of it.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -54,12 +71,22 @@ class FolderScans(DataSource):
         return from_arrow_schema(ENTRY)
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _Scanner(self.options["folder"], int(self.options["n_tasks"]))
+        sizes = (int(self.options[name]) for name in ("n_tasks", "task_bytes"))
+        return _Scanner(self.options["folder"], *sizes)
+
+
+@dataclass
+class _Share(InputPartition):
+    """One of ``n_shares`` of a file of the inventory, or without one, of the folder's listing."""
+
+    no: int
+    n_shares: int
+    inventory_file: str | None = None
 
 
 class _Scanner(DataSourceStreamReader):
-    def __init__(self, uri: str, n_tasks: int) -> None:
-        self._uri, self._n_tasks = uri, n_tasks
+    def __init__(self, uri: str, n_tasks: int, task_bytes: int) -> None:
+        self._uri, self._n_tasks, self._task_bytes = uri, n_tasks, task_bytes
 
     def initialOffset(self) -> dict:
         return {"scan": 0}
@@ -68,23 +95,68 @@ class _Scanner(DataSourceStreamReader):
         """Any new offset asks for another scan; its value is never compared with a file's time."""
         return {"scan": time.time_ns()}
 
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return list(map(InputPartition, range(self._n_tasks)))
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        """Each task takes its share of the names at the top, with all that lies below them."""
+    def partitions(self, start: dict, end: dict) -> list[_Share]:
         folder = Folder(self._uri)
-        share = (
-            entry
-            for entry in folder.entries("")
-            if zlib.crc32(entry.file_path.encode()) % self._n_tasks == partition.value
-        )
-        return in_batches(filter(None, _files_among(share, folder)))
+        if not folder.has(INVENTORY):
+            return [_Share(no, self._n_tasks) for no in range(self._n_tasks)]
+        shares = []
+        for part in _inventory_files(folder):
+            n_shares = 1 + part.n_bytes // self._task_bytes
+            shares += (_Share(no, n_shares, part.file_path) for no in range(n_shares))
+        return shares
+
+    def read(self, share: _Share | None) -> Iterator[pa.RecordBatch]:
+        if share is None:
+            return iter(())
+        find = _inventoried if share.inventory_file else _listed
+        return in_batches(filter(None, find(Folder(self._uri), share)))
+
+
+def _listed(folder: Folder, share: _Share) -> Iterator[Entry | None]:
+    """A share of the names at the top, with all that lies below them."""
+    own = (
+        entry
+        for entry in folder.entries("")
+        if zlib.crc32(entry.file_path.encode()) % share.n_shares == share.no
+    )
+    return _files_among(own, folder)
 
 
 def _files_among(entries: Iterable[Entry], folder: Folder) -> Iterator[Entry | None]:
     for entry in entries:
         if entry.is_folder:
-            yield from _files_among(folder.entries(entry.file_path), folder)
+            with suppress(FileNotFoundError):
+                yield from _files_among(folder.entries(entry.file_path), folder)
         else:
             yield folder.details(entry.file_path) if entry.n_bytes is None else entry
+
+
+def _inventory_files(folder: Folder) -> list[Entry]:
+    """The inventory is one file, or a folder of them. As in any table, hidden ones don't count."""
+    whole = folder.details(INVENTORY) or Entry(INVENTORY, is_folder=True)
+    parts = filter(None, _files_among([whole], folder))
+    return [part for part in parts if not any(mark in part.file_path for mark in ("/_", "/."))]
+
+
+def _inventoried(folder: Folder, share: _Share) -> Iterator[Entry | None]:
+    """The files in a share of row groups. Details that the inventory lacks are looked up.
+
+    If the inventory has been replaced since the scan began, the next scan reads the new one.
+    """
+    with suppress(FileNotFoundError), folder.open(share.inventory_file) as stream:
+        table = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us")
+        if row_groups := range(share.no, table.num_row_groups, share.n_shares):
+            for batch in table.iter_batches(BATCH_NAMES, row_groups, FILE_VERSION):
+                for path, n_bytes, modified_at in zip(*_version_columns(batch)):
+                    if path and modified_at is not None and n_bytes is not None and n_bytes >= 0:
+                        yield Entry(path, False, n_bytes, modified_at)
+                    elif path:
+                        yield folder.details(path)
+
+
+def _version_columns(batch: pa.RecordBatch) -> Iterator[list]:
+    """Paths, sizes and times in microseconds. A column that is absent is all null."""
+    for name in FILE_VERSION:
+        given = batch[name] if name in batch.column_names else pa.nulls(len(batch))
+        values = given.cast(ENTRY.field(name).type, safe=False)
+        yield (values.cast(pa.int64()) if name == "modified_at" else values).to_pylist()

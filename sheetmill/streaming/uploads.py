@@ -17,7 +17,7 @@ from sheetmill.sources.uploads import (
     require_request,
     upload_verdicts,
 )
-from sheetmill.sources.watching import watch_folder
+from sheetmill.sources.watching import newest_versions, watch_folder
 from sheetmill.streaming.runner import run_stream
 
 VALUES_SCHEMA = """file_path string, sheet_no bigint, field_name string, file_id bigint,
@@ -62,7 +62,7 @@ def stream_uploads_to_sheets(
         if csv_dir:
             if not uploads.count():
                 return
-            uploads = as_uploads(uploads, form_id, host_id)
+            uploads = as_uploads(newest_versions(uploads), form_id, host_id)
         with cached(upload_verdicts(uploads).drop("n_records")) as verdicts:
             quarantine.upsert(quarantined(verdicts))
             fill(_not_superseded(newest_valid(verdicts), versions), uploads)

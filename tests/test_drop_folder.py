@@ -3,15 +3,22 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sheetmill import storage
+from sheetmill.execution import materialize
 from sheetmill.plans.uploads import drop_folder
 from sheetmill.plans.uploads.drop_folder import REQUESTS_SCHEMA, print_drop_folder
 from sheetmill.sinks.tables import read_table
+from sheetmill.sources.folders import INVENTORY
+from sheetmill.sources.watching import FolderScans
 from sheetmill.streaming.uploads import stream_uploads_to_sheets
-from tests.support import add_rows, card_settings, files_in, rows_of, shown
+from tests.support import add_rows, at, card_settings, files_in, rows_of, shown
 
 
 @pytest.fixture
@@ -142,6 +149,61 @@ def test_the_stream_of_field_values_can_watch_a_folder(spark, data_dir, folder,
     assert (stream(), opened()) == ([("_b.csv", "c"), ("a.csv", "d")], ["a.csv"])
 
 
+def test_a_folder_with_an_inventory_is_watched_through_it(spark, run, folder, out, opened):
+    def take_stock(*rows: tuple) -> None:
+        schema = "file_path string, n_bytes bigint, modified_at timestamp"
+        spark.createDataFrame(rows, schema).write.parquet(str(folder / INVENTORY), "append")
+
+    for name, names in {"a.csv": "a", "_week/b.csv": "b", "later.csv": "c"}.items():
+        drop(folder / name, names)
+    versions = [("a.csv", 14, at(0)), ("a.csv", 14, at(0)), ("a.csv", 14, at(1))]
+    take_stock(*versions, ("_week/b.csv", None, None), ("gone.csv", 5, at(0)), (None, 1, at(0)))
+    assert run() == [("_week/b.csv", 1, "printed"), ("a.csv", 1, "printed")]
+    assert opened() == ["_week/b.csv", "a.csv", "gone.csv"]
+
+    drop(folder / "a.csv", "d")
+    take_stock(("a.csv", 14, at(2)), ("later.csv", None, None))
+    assert (len(run()), opened()) == (2, ["a.csv", "later.csv"])
+    assert current(spark, out) == [("_week/b.csv", "b"), ("a.csv", "d"), ("later.csv", "c")]
+
+
+def test_no_task_holds_all_the_names_of_an_inventory(tmp_path):
+    def scan() -> list[list[dict]]:
+        options = {"folder": tmp_path.as_uri(), "n_tasks": 1, "task_bytes": 10_000}
+        reader = FolderScans(options).streamReader(None)
+        shares = map(reader.read, reader.partitions({}, {}))
+        return [[row for batch in share for row in batch.to_pylist()] for share in shares]
+
+    names = [f"one folder/{no:05d}.csv" for no in range(10_000)]
+    listed = {"file_path": names, "n_bytes": [0] * len(names), "modified_at": [at(0)] * len(names)}
+    pq.write_table(pa.table(listed), tmp_path / INVENTORY, row_group_size=500)
+    shares = scan()
+    assert sorted(row["file_path"] for share in shares for row in share) == names
+    assert {row["modified_at"] for share in shares for row in share} == {at(0)}
+    assert max(map(len, shares)) <= len(names) / 4
+
+    (tmp_path / "here.csv").write_text("abc")
+    pq.write_table(pa.table({"file_path": ["here.csv", "gone.csv"]}), tmp_path / INVENTORY)
+    assert [(row["file_path"], row["n_bytes"]) for [row] in scan()] == [("here.csv", 3)]
+
+
+def test_an_inventory_that_is_not_written_yet_names_no_file(run, folder):
+    (folder / INVENTORY / "_temporary").mkdir(parents=True)
+    (folder / INVENTORY / "_temporary/part-0.parquet").write_text("half written")
+    drop(folder / "a.csv", "a")
+    assert run() == []
+
+
+def test_a_run_keeps_no_copies_of_its_files_and_spares_those_of_others(spark, run, folder):
+    def scratch() -> set[Path]:
+        return set(Path(storage.shared_folder(spark)).glob("sheetmill/scratch-*"))
+
+    stored, before = materialize(spark.range(3)), scratch()
+    drop(folder / "a.csv", "abc")
+    assert len(run()) == 2
+    assert before and scratch() == before and stored.count() == 3
+
+
 def test_a_missing_folder_or_request_is_an_error(spark, data_dir, folder, out):
     with pytest.raises(FileNotFoundError):
         print_drop_folder(spark, data_dir, out, drop_dir=folder / "none", form_id="card", host_id=1)
