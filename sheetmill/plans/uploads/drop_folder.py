@@ -12,8 +12,8 @@ from sheetmill.operators.fields import field_maps
 from sheetmill.operators.reading import ReadingRules
 from sheetmill.operators.requests import with_form, with_obstacle
 from sheetmill.sinks.documents import DocumentRuns
-from sheetmill.sinks.tables import Output, Write
-from sheetmill.sources.folders import FILE_VERSION
+from sheetmill.sinks.tables import Output, Table, Write
+from sheetmill.sources.folders import FILE_VERSION, find_files, list_files
 from sheetmill.sources.tables import Tables, table_path
 from sheetmill.sources.templates import boxes, decode_templates, form_templates
 from sheetmill.sources.uploads import as_uploads, upload_verdicts
@@ -70,8 +70,7 @@ def print_drop_folder(
     n_earlier_runs = log.next_number() - 1
 
     def apply_batch(arrived: DataFrame) -> None:
-        if stopped := printer.runs.unfinished():
-            printer.publish(stopped)
+        printer.finish_stopped_run()
         if not arrived.count():
             return
         uploads = as_uploads(printer.not_yet_opened(newest_versions(arrived)), form_id, host_id)
@@ -79,17 +78,72 @@ def print_drop_folder(
             return
         # Settings and requests are read for each run, as they may change while the job watches.
         tables = Tables(spark, data_dir)
-        if requests_dir is not None:
-            requests = spark.read.schema(REQUESTS_SCHEMA).parquet(str(requests_dir))
-            uploads = _with_own_requests(uploads, requests)
+        uploads = _with_own_requests(uploads, requests_dir)
         outcomes = printer.outcomes(uploads, tables, form_templates(tables, template_dir))
         printer.publish(printer.runs.commit(outcomes))
 
     run_stream(arrivals, apply_batch, output, every_seconds)
-    if not log.exists():
-        return log.read_or_empty(OUTCOME_SCHEMA)
-    logged = log.current()
-    return log.read(logged._replace(folders=logged.folders[n_earlier_runs:]))
+    return _runs_after(log, n_earlier_runs)
+
+
+def retry_quarantined_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    *,
+    drop_dir: str,
+    requests_dir: str | None = None,
+    template_dir: str | None = None,
+) -> DataFrame:
+    """Print the quarantined files of a drop folder whose settings or template have been mended.
+
+    Nobody has to upload them again. Each keeps the form and host that it was refused for, unless
+    ``requests_dir`` now gives it others. Only files that nothing stands in the way of are opened,
+    as they are by now. Those that were ``invalid``, or have left the folder, stay in quarantine.
+
+    This is one more run over the output of ``print_drop_folder``, by the same reading rules and
+    published in the same way, so stop any job that is watching first. Returns the outcomes.
+    """
+    output, tables = _printed_output(spark, output_dir), Tables(spark, data_dir)
+    printer = _Printer(output, ReadingRules().continuing(output))
+    n_earlier_runs = printer.runs.table.next_number() - 1
+    printer.finish_stopped_run()
+
+    templates = form_templates(tables, template_dir)
+    refused = output.read("quarantine").where("status != 'invalid'")
+    asked = refused.select("file_path", "form_id", "host_id").distinct()
+    checked = with_obstacle(_with_own_requests(asked, requests_dir), tables, templates)
+    mended = materialize(checked.where("obstacle IS NULL").select(asked.columns))
+    files = find_files(mended, drop_dir)
+    uploads = as_uploads(files).drop("form_id", "host_id")
+    if not uploads.isEmpty():
+        outcomes = printer.outcomes(uploads.join(mended, "file_path"), tables, templates)
+        printer.publish(printer.runs.commit(outcomes))
+    return _runs_after(printer.runs.table, n_earlier_runs)
+
+
+def reconcile_drop_folder(spark: SparkSession, data_dir: str, *, drop_dir: str) -> DataFrame:
+    """Compare a drop folder with what was printed from it into ``data_dir``, opening no file.
+
+    A file's ``state`` is ``new`` or ``changed`` while it waits for a run, ``removed`` once it has
+    left the folder, and otherwise the status of its last run. ``n_current`` counts its documents
+    in the manifest, and ``n_lost`` those of them that are not there any more; overwrite the file
+    to have them printed again. ``n_superseded`` counts its older documents, which may be expired.
+    """
+    output = _printed_output(spark, data_dir)
+    manifest, quarantine = output.read("manifest"), output.read("quarantine")
+    # Where only some sheets of a run have failed, the failure counts.
+    outcome = F.struct("run_no", ~F.expr(_IS_ACCEPTED), "status", "n_bytes", "modified_at")
+    by_file = manifest.unionByName(quarantine).groupBy("file_path")
+    handled = by_file.agg(F.max(outcome).alias("last"))
+    state = """CASE WHEN folder IS NULL THEN 'removed' WHEN last IS NULL THEN 'new'
+        WHEN last.n_bytes <=> n_bytes AND last.modified_at <=> modified_at THEN last.status
+        ELSE 'changed' END AS state"""
+    files = list_files(spark, drop_dir, ".csv").join(handled, "file_path", "full")
+    counts = _count_documents(output)
+    return files.join(counts, "file_path", "left").selectExpr(
+        "file_path", state, *(f"coalesce({name}, 0) AS {name}" for name in counts.columns[1:])
+    )
 
 
 def with_shown_fields(outcomes: DataFrame, output_dir: str) -> DataFrame:
@@ -115,6 +169,10 @@ class _Printer:
         self._quarantine = output.table("quarantine", key=["file_path"])
         self._totals = output.table("totals", key=["run_no"])
 
+    def finish_stopped_run(self) -> None:
+        if stopped := self.runs.unfinished():
+            self.publish(stopped)
+
     def not_yet_opened(self, files: DataFrame) -> DataFrame:
         """Leave out what the stream gives again, because it was published just before a stop."""
         known = (one.lookup(files, OUTCOME_SCHEMA) for one in (self._manifest, self._quarantine))
@@ -174,8 +232,48 @@ class _Printer:
         log.adopt(run._replace(folders=earlier + run.folders))
 
 
-def _with_own_requests(uploads: DataFrame, requests: DataFrame) -> DataFrame:
+def _printed_output(spark: SparkSession, folder: str) -> Output:
+    output = Output(spark, folder)
+    if not output.table("runs").exists():
+        raise FileNotFoundError(f"no drop folder has been printed into {folder}")
+    return output
+
+
+def _runs_after(log: Table, n_runs: int) -> DataFrame:
+    if not log.exists():
+        return log.read_or_empty(OUTCOME_SCHEMA)
+    logged = log.current()
+    return log.read(logged._replace(folders=logged.folders[n_runs:]))
+
+
+def _count_documents(output: Output) -> DataFrame:
+    """How many of the documents ever printed for each file are current, lost and superseded."""
+    spark, folder = output.spark, output.path("documents")
+    logged, listed = (
+        output.read(name).where("path IS NOT NULL").select("path", "file_path")
+        for name in ("runs", "manifest")
+    )
+    stored = list_files(spark, folder) if storage.exists(spark, folder) else listed.limit(0)
+    sightings = (
+        logged.selectExpr("*", "false AS is_current", "false AS is_stored")
+        .union(listed.selectExpr("*", "true", "false"))
+        .union(stored.selectExpr("file_path AS path", "NULL", "false", "true"))
+    )
+    documents = sightings.groupBy("path").agg(
+        *(F.max(name).alias(name) for name in sightings.columns[1:])
+    )
+    return documents.groupBy("file_path").agg(
+        F.count_if("is_current").alias("n_current"),
+        F.expr("count_if(is_current AND NOT is_stored)").alias("n_lost"),
+        F.expr("count_if(is_stored AND NOT is_current)").alias("n_superseded"),
+    )
+
+
+def _with_own_requests(uploads: DataFrame, requests_dir: str | None) -> DataFrame:
     """Of several requests for one path, the greatest counts."""
+    if requests_dir is None:
+        return uploads
+    requests = uploads.sparkSession.read.schema(REQUESTS_SCHEMA).parquet(str(requests_dir))
     own = requests.groupBy("file_path").agg(F.max(F.struct("form_id", "host_id")).alias("own"))
     chosen = {name: F.coalesce(f"own.{name}", name) for name in ("form_id", "host_id")}
     return uploads.join(own, "file_path", "left").withColumns(chosen).drop("own")

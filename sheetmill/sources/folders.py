@@ -54,9 +54,7 @@ def list_files(spark: SparkSession, location: str, ending: str = "") -> DataFram
         uri, _, name = uri.rpartition("/")
         found = one_row.select(F.lit(unquote(name)).alias("file_path"))
     elif storage.exists(spark, inventory := f"{location}/{INVENTORY}"):
-        listed = spark.read.schema(from_arrow_schema(ENTRY)).parquet(inventory)
-        newest = F.max(F.struct("modified_at", "n_bytes")).alias("newest")
-        found = listed.groupBy("file_path").agg(newest).select("file_path", "newest.*")
+        found = _read_inventory(spark, inventory)
     else:
         found = level = _list_folders(one_row.select(F.lit("")), uri)
         n_tasks = spark.sparkContext.defaultParallelism
@@ -68,6 +66,17 @@ def list_files(spark: SparkSession, location: str, ending: str = "") -> DataFram
     return files.withColumn("folder", F.lit(uri))
 
 
+def find_files(wanted: DataFrame, folder: str) -> DataFrame:
+    """Like ``list_files``, for just the distinct ``file_path`` of ``wanted``. Nothing is listed."""
+    spark, found = wanted.sparkSession, wanted.select("file_path")
+    if not storage.exists(spark, str(folder)):
+        raise FileNotFoundError(folder)
+    if storage.exists(spark, inventory := f"{folder}/{INVENTORY}"):
+        found = _read_inventory(spark, inventory).join(found, "file_path", "left_semi")
+    uri = storage.to_uri(spark, str(folder))
+    return _with_details(found, uri).withColumn("folder", F.lit(uri))
+
+
 def read_files(files: DataFrame) -> DataFrame:
     """Exchange the ``folder`` of listed files for their ``content``. Some may have gone since."""
     n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
@@ -110,6 +119,12 @@ def fetch_files(files: DataFrame, path: str, must_exist: bool = True) -> DataFra
     return files.mapInArrow(fetch, schema)
 
 
+def _read_inventory(spark: SparkSession, path: str) -> DataFrame:
+    listed = spark.read.schema(from_arrow_schema(ENTRY)).parquet(path)
+    newest = F.max(F.struct("modified_at", "n_bytes")).alias("newest")
+    return listed.groupBy("file_path").agg(newest).select("file_path", "newest.*")
+
+
 def _list_folders(subfolders: DataFrame, uri: str) -> DataFrame:
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(uri)

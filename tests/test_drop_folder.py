@@ -13,12 +13,17 @@ from pyspark.errors import StreamingQueryException
 from sheetmill import storage
 from sheetmill.execution import materialize
 from sheetmill.plans.uploads import drop_folder
-from sheetmill.plans.uploads.drop_folder import REQUESTS_SCHEMA, print_drop_folder
+from sheetmill.plans.uploads.drop_folder import (
+    REQUESTS_SCHEMA,
+    print_drop_folder,
+    reconcile_drop_folder,
+    retry_quarantined_files,
+)
 from sheetmill.sinks.tables import read_table
 from sheetmill.sources.folders import INVENTORY
 from sheetmill.sources.watching import FolderScans
 from sheetmill.streaming.uploads import stream_uploads_to_sheets
-from tests.support import add_rows, at, card_settings, files_in, rows_of, shown
+from tests.support import add_rows, at, box, card_settings, files_in, rows_of, shown, template
 
 
 @pytest.fixture
@@ -204,9 +209,68 @@ def test_a_run_keeps_no_copies_of_its_files_and_spares_those_of_others(spark, ru
     assert before and scratch() == before and stored.count() == 3
 
 
+def test_a_retry_opens_only_the_files_whose_obstacle_has_gone(
+    spark, run, data_dir, folder, out, opened, tmp_path
+):
+    def retry() -> list[tuple]:
+        outcomes = retry_quarantined_files(spark, data_dir, out, drop_dir=folder)
+        return rows_of(outcomes, "run_no", "file_path", "status")
+
+    own = [
+        *((f"{name}.csv", None, 2) for name in ("host", "cut", "gone", "newer")),
+        ("lost.csv", "lost", None), ("torn.csv", "torn", None), ("fine.csv", None, None),
+    ]
+    for name, *_ in own:
+        drop(folder / name, name[0])
+    (folder / "cut.csv").write_text('AttendeeName\n"cut off')
+    spark.createDataFrame(own, REQUESTS_SCHEMA).write.parquet(f"{tmp_path}/requests")
+    run(missing_markers=["h"], requests_dir=tmp_path / "requests")
+
+    setting = {"host_id": 2, "host_key": "name", "host_value": "Village of Example"}
+    add_rows(data_dir, host_settings=[setting], templates=[template(2, [box("Name 1")])])
+    (folder / "gone.csv").unlink()
+    drop(folder / "newer.csv", "xy")
+    opened()
+    mended = ["host.csv", "lost.csv", "newer.csv"]
+    assert (retry(), opened()) == ([(2, name, "printed") for name in mended], mended)
+    assert current(spark, out) == [
+        ("fine.csv", "f"), ("host.csv", ""), ("lost.csv", "l"), ("newer.csv", "x"),
+    ]
+    assert rows_of(read_table(spark, out / "quarantine"), "file_path", "run_no") == [
+        ("cut.csv", 1), ("gone.csv", 1), ("torn.csv", 1),
+    ]
+    assert (retry(), run(), opened()) == ([], [], [])
+    assert rows_of(read_table(spark, out / "totals")) == [(1, 7, 1, 1, 6), (2, 3, 4, 3, 0)]
+
+
+def test_reconciling_tells_each_files_state_and_what_became_of_its_documents(
+    spark, run, folder, out, opened
+):
+    for name in ("again", "changed", "cut", "lost", "removed"):
+        drop(folder / f"{name}.csv", "abc")
+    run()
+    drop(folder / "again.csv", "d")
+    (folder / "cut.csv").write_text('AttendeeName\n"cut off')
+    run()
+    drop(folder / "changed.csv", "abd")
+    drop(folder / "_week/new.csv", "e")
+    (folder / "removed.csv").unlink()
+    next(out.glob("documents/lost.csv/*/card_2.pdf")).unlink()
+    (out / "documents/notes.txt").touch()
+    opened()
+    assert rows_of(reconcile_drop_folder(spark, out, drop_dir=folder)) == [
+        ("_week/new.csv", "new", 0, 0, 0), ("again.csv", "printed", 1, 0, 2),
+        ("changed.csv", "changed", 2, 0, 0), ("cut.csv", "invalid", 2, 0, 0),
+        ("lost.csv", "printed", 2, 1, 0), ("removed.csv", "removed", 2, 0, 0),
+    ]
+    assert opened() == []
+
+
 def test_a_missing_folder_or_request_is_an_error(spark, data_dir, folder, out):
     with pytest.raises(FileNotFoundError):
         print_drop_folder(spark, data_dir, out, drop_dir=folder / "none", form_id="card", host_id=1)
     with pytest.raises(ValueError, match="form or host"):
         print_drop_folder(spark, data_dir, out, drop_dir=folder)
+    with pytest.raises(FileNotFoundError, match="no drop folder has been printed"):
+        retry_quarantined_files(spark, data_dir, out, drop_dir=folder)
     assert not out.exists()
