@@ -17,7 +17,14 @@ from sheetmill.llm.labelled import in_fold
 from sheetmill.llm.lexical_search import search
 from sheetmill.llm.licenses import scan_licenses
 from sheetmill.llm.line_templates import drop_recurring_lines
-from sheetmill.llm.manifest import build_manifest, inclusion_proofs, verify_rows
+from sheetmill.llm.manifest import (
+    build_manifest,
+    differences,
+    inclusion_proofs,
+    load_manifest,
+    save_manifest,
+    verify_rows,
+)
 from sheetmill.llm.mixing import DIMENSIONS, mix_sources, with_topic_and_tokens
 from sheetmill.llm.pii import personal_spans, redact, train_detector
 from sheetmill.llm.pii_examples import planted_examples
@@ -153,6 +160,24 @@ def verify_copy(spark: SparkSession, data_dir: str, *, copy_dir: str) -> DataFra
     return verify_rows(_documents(spark, copy_dir), build_manifest(_documents(spark, data_dir)))
 
 
+def publish_manifest(spark: SparkSession, data_dir: str, *, manifest_dir: str) -> DataFrame:
+    """Save the documents' Merkle manifest in the new folder ``manifest_dir``, and give its root."""
+    save_manifest(build_manifest(_documents(spark, data_dir)), manifest_dir)
+    saved = load_manifest(spark, manifest_dir)
+    root = F.lit(saved.root).cast("string").alias("root")
+    return saved.leaves.agg(F.count("*").alias("n_documents")).select(root, "n_documents")
+
+
+def compare_with_manifest(
+    spark: SparkSession, data_dir: str, *, manifest_dir: str, root: str | None = None
+) -> DataFrame:
+    """The documents that were removed, added or altered since a manifest was published.
+
+    The originals are not needed. With a ``root``, a manifest that names another one is refused.
+    """
+    return differences(_documents(spark, data_dir), load_manifest(spark, manifest_dir, root))
+
+
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ``spans`` of personal data, as ``kind:start:end`` joined by commas.
 

@@ -13,18 +13,21 @@ are seven eighths of a tree, and so jump only once, last, when their parents hav
 No group is ever in one task, and the descendants of a high ancestor are salted by position.
 """
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmill import storage
 from sheetmill.execution import join_skewed, materialize, spread
 from sheetmill.operators.running import with_sums_before
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 LEAVES_PER_SALT = 1 << 12
+ROOT_FILE = "root.json"
 
 # A node's siblings to either side, given its ``place`` among its parent's ``children``.
 _OWN_SEGMENT = """array(named_struct(
@@ -107,6 +110,25 @@ def build_manifest(
     )
 
 
+def save_manifest(manifest: Manifest, folder: str) -> None:
+    """Keep a manifest in a new folder. Its root is written last, so half of one is never loaded."""
+    manifest.leaves.write.parquet(f"{folder}/leaves")
+    manifest.paths.write.parquet(f"{folder}/paths")
+    head = json.dumps({"root": manifest.root, "fields": manifest.fields})
+    storage.write_text(manifest.leaves.sparkSession, f"{folder}/{ROOT_FILE}", head)
+
+
+def load_manifest(spark: SparkSession, folder: str, root: str | None = None) -> Manifest:
+    """A saved manifest. If a ``root`` is given, one that names another is refused."""
+    if not storage.exists(spark, path := f"{folder}/{ROOT_FILE}"):
+        raise FileNotFoundError(path)
+    head = json.loads(storage.read_text(spark, path))
+    if root not in (None, head["root"]):
+        raise ValueError(f"{folder} is the manifest of another dataset, with root {head['root']}")
+    tables = (spark.read.parquet(f"{folder}/{name}") for name in ("leaves", "paths"))
+    return Manifest(head["root"], tuple(head["fields"]), *tables)
+
+
 def inclusion_proofs(manifest: Manifest) -> DataFrame:
     """For every leaf: ``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
@@ -139,6 +161,24 @@ def verify_rows(docs: DataFrame, manifest: Manifest) -> DataFrame:
     return folded.selectExpr("*", "coalesce(folded_root = root, false) AS verified")
 
 
+def differences(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    """The ids under which a copy differs from a manifest's leaves; proofs cannot show a lost row.
+
+    ``n_missing`` counts an id's leaves that no row gives, and ``n_extra`` its rows that have no
+    leaf, or repeat one too often. The ``change`` is ``removed``, ``added``, or with both,
+    ``altered``. Null is an id like any other. A faithful copy gives no rows, in whatever order.
+    """
+    leaf = leaf_digest(manifest.fields).alias("leaf")
+    presented = spread(docs).select(F.col("doc_id").cast("bigint"), leaf, F.lit(1).alias("n"))
+    both = presented.union(manifest.leaves.select("doc_id", "leaf", F.lit(-1)))
+    unmatched = both.groupBy("doc_id", "leaf").agg(F.sum("n").alias("n")).where("n != 0")
+    by_id = unmatched.groupBy("doc_id").agg(
+        F.expr("sum(greatest(-n, 0)) AS n_missing"), F.expr("sum(greatest(n, 0)) AS n_extra")
+    )
+    change = "CASE 0 WHEN n_extra THEN 'removed' WHEN n_missing THEN 'added' ELSE 'altered' END"
+    return by_id.withColumn("change", F.expr(change))
+
+
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     """The digest of a row: each field as ``-`` if null, or else as ``<bytes>:<text>``."""
     texts = (F.col(name).cast("string") for name in fields)

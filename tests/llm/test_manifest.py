@@ -8,7 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetmill.llm import manifest
-from sheetmill.llm.manifest import FIELDS, build_manifest, inclusion_proofs, verify_rows
+from sheetmill.llm.jobs import compare_with_manifest, publish_manifest
+from sheetmill.llm.manifest import (
+    FIELDS,
+    build_manifest,
+    differences,
+    inclusion_proofs,
+    load_manifest,
+    save_manifest,
+    verify_rows,
+)
 from tests.llm.support import CLASHING_NAMES, in_order
 from tests.support import rows_of
 
@@ -106,6 +115,37 @@ def test_just_the_unchanged_rows_are_verified(spark, built):
     assert (failed[600].leaf, failed[600].folded_root) == (leaf_of(ROWS[-7]), folded)
 
 
+def test_a_saved_manifest_gives_the_same_proofs_under_its_own_root_only(spark, built, out):
+    with pytest.raises(FileNotFoundError):
+        load_manifest(spark, out)
+    save_manifest(built, out)
+    assert proofs_of(load_manifest(spark, out, built.root)) == proved_plainly(ROWS)
+    with pytest.raises(ValueError, match="another dataset"):
+        load_manifest(spark, out, digest("other"))
+
+
+def test_lost_added_and_altered_rows_are_told_apart(spark, built):
+    assert differences(table_of(spark, ROWS[::-1]), built).isEmpty()
+    # This copy is damaged for the test.
+    copy = [*ROWS, ROWS[0], (600, None, "en", None, ""), (999, "web", "en", 1, "a")]
+    for lost in (ROWS[-7], ROWS[-4], ROWS[-2]):
+        copy.remove(lost)
+    assert rows_of(differences(table_of(spark, copy), built)) == [
+        (-500, 0, 1, "added"), (600, 1, 1, "altered"), (603, 1, 0, "removed"),
+        (999, 0, 1, "added"), (None, 1, 0, "removed"),
+    ]
+    all_lost = differences(table_of(spark, []), built).collect()
+    assert sum(row.n_missing for row in all_lost) == len(ROWS)
+
+
+def test_all_is_added_to_a_published_manifest_of_no_rows(spark, data_dir, out):
+    table_of(spark, []).write.parquet(f"{data_dir}/documents.parquet")
+    assert rows_of(publish_manifest(spark, data_dir, manifest_dir=out)) == [(None, 0)]
+    table_of(spark, ROWS[:1]).write.parquet(f"{data_dir}/documents.parquet", "append")
+    found = compare_with_manifest(spark, data_dir, manifest_dir=out)
+    assert rows_of(found) == [(-500, 0, 1, "added")]
+
+
 @pytest.mark.parametrize("n_rows", [1, 9])
 def test_one_group_is_its_own_root(spark, n_rows):
     docs = table_of(spark, ROWS[:n_rows])
