@@ -30,6 +30,7 @@ from sheetmill.llm.pii import personal_spans, redact, train_detector
 from sheetmill.llm.pii_examples import planted_examples
 from sheetmill.llm.quality import quality_score, train_quality
 from sheetmill.llm.token_counts import count_tokens, load_vocabulary
+from sheetmill.llm.topics import with_learned_topics
 from sheetmill.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
 from sheetmill.llm.warc import resource_record, write_archives
 from sheetmill.sources.tables import table_path
@@ -96,15 +97,22 @@ def plan_source_mix(
     data_dir: str,
     topic_column: str | None = None,
     tokens_column: str | None = None,
+    n_topics: int | None = None,
 ) -> DataFrame:
     """Every document's probability in an evened-out mix, and whether it was drawn.
 
-    Name the columns with each document's topic and token count, if the table has such.
+    Name the columns with each document's topic and token count, if the table has such. With
+    ``n_topics``, so many are learned for each language. Otherwise cue words give a rough topic.
     """
+    if topic_column and n_topics:
+        raise ValueError("topics are either taken from a column or learned")
     docs = _documents(spark, data_dir)
     if topic_column or tokens_column:
         docs = spark.read.parquet(table_path(data_dir, "documents"))
     described = with_topic_and_tokens(spread(docs), topic_column, tokens_column)
+    if n_topics:
+        kept = ["doc_id", "source", "lang", "n_tokens"]
+        described = with_learned_topics(described, kept, n_topics)
     return mix_sources(materialize(described.select("doc_id", *DIMENSIONS, "n_tokens")))
 
 
