@@ -134,6 +134,35 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     return docs.withColumn("text", F.when(F.isnotnull("text"), replace_spans(whole_text())))
 
 
+def measure_detector(examples: DataFrame, detector: Detector) -> DataFrame:
+    """Each ``kind`` with its ``precision`` and ``recall`` on all rows like those of a training.
+
+    Of ``n_found`` spans and ``n_labelled`` ones, ``n_right`` agree in kind and both ends. Repeated
+    rows each count, but a span that a row lists twice counts once. Null spans mean none. A share of
+    no spans is null, and a kind that is neither found nor labelled has no row.
+    """
+
+    def plain(spans: str) -> str:
+        span = "struct(span.kind, bigint(span.start) AS start, bigint(span.end) AS end)"
+        listed = f"array_distinct(transform(array_compact({spans}), span -> {span}))"
+        return f"coalesce({listed}, array()) AS {spans}"
+
+    use_small_batches(examples.sparkSession)
+    judged = examples.select("spans", personal_spans(detector).alias("found"))
+    compared = judged.selectExpr(plain("found"), plain("spans")).selectExpr(
+        """stack(3, 'n_found', found.kind, 'n_labelled', spans.kind,
+                    'n_right', array_intersect(found, spans).kind) AS (figure, kinds)"""
+    )
+    listed = compared.select("figure", F.explode("kinds").alias("kind"))
+    figures = ("n_found", "n_labelled", "n_right")
+    counts = (F.count_if(F.col("figure") == name).alias(name) for name in figures)
+    return listed.groupBy("kind").agg(*counts).selectExpr(
+        "*",
+        "try_divide(n_right, n_found) AS precision",
+        "try_divide(n_right, n_labelled) AS recall",
+    )
+
+
 def _label_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def labelled(draw: int, text: str, spans: list[dict] | None) -> Iterator[tuple]:
         true = {(span["start"], span["end"], span["kind"]) for span in spans or () if span}

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from sheetmill.llm.boosted_trees import calibrate, fit_forest, threshold_for
 from sheetmill.llm.corpus import read_corpus_table
 from sheetmill.llm.jobs import find_personal_data
-from sheetmill.llm.pii import personal_spans, redact, train_detector
+from sheetmill.llm.pii import measure_detector, personal_spans, redact, train_detector
 from sheetmill.llm.pii_candidates import KINDS, propose
 from sheetmill.llm.pii_examples import plant, planted_examples
 from tests.llm.support import corpus, in_order, prose
@@ -125,6 +125,24 @@ def test_unseen_examples_are_found_with_the_precision_asked_for(detector):
     assert len({key[:4] for key in chances if key[4]} & true) < 0.5 * len(true)
 
 
+def test_a_detector_is_measured_against_spans_labelled_by_hand(spark, detector):
+    # The addresses are made up, and some labels are wrong on purpose.
+    rows = [
+        *[("Mail ada@example.org", [("email", 5, 20), ("email", 5, 20), None])] * 2,
+        ("Mail bo@example.org", [("email", 5, 15)]),
+        ("Mail cy@example.org", None),
+        ("Call five five five", [("phone", 5, 19)]),
+        (None, None),
+        ("", []),
+    ]
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    examples = spark.createDataFrame(rows, schema).selectExpr("*", "'mine' AS found")
+    assert sorted(map(tuple, measure_detector(examples, detector).collect())) == [
+        ("email", 4, 3, 2, 0.5, 2 / 3), ("phone", 0, 1, 0, None, 0.0),
+    ]
+    assert measure_detector(examples.limit(0), detector).isEmpty()
+
+
 def test_without_examples_only_strict_matches_are_selected(spark):
     examples = planted_examples(corpus(spark, []), 3)
     assert examples.count() == 3
