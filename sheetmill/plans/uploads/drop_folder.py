@@ -45,6 +45,7 @@ def print_drop_folder(
     requests_dir: str | None = None,
     template_dir: str | None = None,
     every_seconds: int | None = None,
+    without_stream: bool = False,
     **rules,
 ) -> DataFrame:
     """Print the CSV files that were added to a folder, or overwritten, since the last run.
@@ -52,6 +53,8 @@ def print_drop_folder(
     A file is for the form and host that the Parquet table ``requests_dir`` gives its ``file_path``,
     or else for ``form_id`` and ``host_id``. No other file is opened, and if there is none there is
     no run. With ``every_seconds`` the job keeps watching. The reading rules stay with the output.
+    A single run can do ``without_stream``, to the same effect. It then needs less memory where it
+    is submitted, but looks up all of the folder's files in the manifest, not just the changed ones.
 
     A run writes ``documents/<file>/<run>/<file name>`` and so replaces no document. The table
     ``manifest`` says which are current, and takes in all of a run's at once. A file that is
@@ -61,8 +64,10 @@ def print_drop_folder(
     """
     if requests_dir is None and (form_id is None or host_id is None):
         raise ValueError("a CSV file names no form or host; give both, or a table of requests")
+    if without_stream and every_seconds is not None:
+        raise ValueError("only a stream can keep watching")
     given, output = ReadingRules(**rules), Output(spark, output_dir)
-    arrivals = watch_folder(spark, drop_dir, ".csv")
+    arrivals = (list_files if without_stream else watch_folder)(spark, drop_dir, ".csv")
     if not storage.exists(spark, forms := table_path(data_dir, "forms")):
         raise FileNotFoundError(forms)
     printer = _Printer(output, given.continuing(output))
@@ -82,7 +87,10 @@ def print_drop_folder(
         outcomes = printer.outcomes(uploads, tables, form_templates(tables, template_dir))
         printer.publish(printer.runs.commit(outcomes))
 
-    run_stream(arrivals, apply_batch, output, every_seconds)
+    if without_stream:
+        apply_batch(arrivals)
+    else:
+        run_stream(arrivals, apply_batch, output, every_seconds)
     return _runs_after(log, n_earlier_runs)
 
 

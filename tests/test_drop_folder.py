@@ -209,6 +209,15 @@ def test_a_run_keeps_no_copies_of_its_files_and_spares_those_of_others(spark, ru
     assert before and scratch() == before and stored.count() == 3
 
 
+def test_runs_with_and_without_a_stream_go_on_from_each_other(spark, run, folder, out, opened):
+    drop(folder / "a.csv", "a")
+    assert (run(without_stream=True), opened()) == ([("a.csv", 1, "printed")], ["a.csv"])
+    drop(folder / "_week/b.csv", "b")
+    assert (run(), opened()) == ([("_week/b.csv", 1, "printed")], ["_week/b.csv"])
+    assert (run(without_stream=True), opened()) == ([], [])
+    assert current(spark, out) == [("_week/b.csv", "b"), ("a.csv", "a")]
+
+
 def test_a_retry_opens_only_the_files_whose_obstacle_has_gone(
     spark, run, data_dir, folder, out, opened, tmp_path
 ):
