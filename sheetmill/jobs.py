@@ -5,7 +5,7 @@ from collections.abc import Callable
 from types import ModuleType
 
 from sheetmill.learning import boxes, columns, drafts, routing, spellings
-from sheetmill.plans.filling import bulk, courses, packets, resuming, values
+from sheetmill.plans.filling import bulk, courses, packets, refreshing, resuming, values
 from sheetmill.plans.layouts import audits, settings
 from sheetmill.plans.rosters import cleaning, people, quality
 from sheetmill.plans.sheets import pagination, preflight
@@ -27,7 +27,8 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
 
 
 JOBS = jobs_in(
-    courses, values, bulk, packets, resuming, loading, consolidated, printing, drop_folder,
+    courses, values, bulk, packets, refreshing, resuming,
+    loading, consolidated, printing, drop_folder,
     cleaning, pagination, preflight, settings, audits, quality, people, catalog, matching, tracing,
     boxes, drafts, routing, columns, spellings,
     rosters, uploads, render_log,

@@ -91,14 +91,15 @@ def publish_documents(
     reports: Mapping[str, DataFrame],
     table: str = "manifest",
     folder: str | None = "documents",
+    totals: Mapping[str, str] = SHEET_TOTALS,
 ) -> dict[str, int]:
     """Replace ``table`` by the rendered sheets, and the ``reports``, or else change nothing.
 
     The documents replace files of their names in ``folder``. Without one, they stay in the table.
-    Returns the ``SHEET_TOTALS``, which the table also keeps with its write.
+    Returns the ``totals``, which the table also keeps with its write.
     """
-    runs = settled_runs(output, table, folder or "documents")
-    store = runs.commit if folder else partial(_prepare_with_totals, runs.table)
+    runs = settled_runs(output, table, folder or "documents", totals)
+    store = runs.commit if folder else partial(_prepare_with_totals, runs)
     run, *writes = run_together(
         output.spark,
         partial(store, rendered),
@@ -112,18 +113,20 @@ def publish_documents(
     return run.totals
 
 
-def settled_runs(output: Output, table: str, folder: str) -> DocumentRuns:
+def settled_runs(
+    output: Output, table: str, folder: str, totals: Mapping[str, str] = SHEET_TOTALS
+) -> DocumentRuns:
     """An output's runs of sheets, after finishing any that was committed and then left."""
-    runs = DocumentRuns(output.table(table), output.path(folder), SHEET_TOTALS)
+    runs = DocumentRuns(output.table(table), output.path(folder), totals)
     if stopped := runs.unfinished():
         runs.move_into_place(stopped)
         runs.table.adopt(stopped)
     return runs
 
 
-def _prepare_with_totals(table: Table, rendered: DataFrame) -> Write:
+def _prepare_with_totals(runs: DocumentRuns, rendered: DataFrame) -> Write:
     observation = Observation()
-    write = table.prepare(rendered.observe(observation, *_aggregates(SHEET_TOTALS)))
+    write = runs.table.prepare(rendered.observe(observation, *_aggregates(runs.totals)))
     return write._replace(totals=observation.get)
 
 
