@@ -58,15 +58,15 @@ def stored_block() -> Column:
     return F.shiftright(F.col("candidate_no") - 1, BLOCK_BITS)
 
 
-def join_stored(lines: DataFrame, per_roster: DataFrame) -> DataFrame:
+def join_stored(lines: DataFrame, per_roster: DataFrame, how: str = "inner") -> DataFrame:
     """Join lines that are stored in buckets by block. Only ``per_roster`` moves, once per block."""
     blocks = lines.where(F.col("candidate_no") % BLOCK_LINES == 1).select(BLOCK_KEY)
-    return join_offsets(lines, blocks.join(per_roster, "roster_id"))
+    return join_offsets(lines, blocks.join(per_roster, "roster_id"), how)
 
 
-def join_offsets(by_block: DataFrame, offsets: DataFrame) -> DataFrame:
+def join_offsets(by_block: DataFrame, offsets: DataFrame, how: str = "inner") -> DataFrame:
     """Bring each block its small row of offsets, without sorting the lines again."""
-    return by_block.join(offsets.hint("shuffle_hash"), BLOCK_KEY)
+    return by_block.join(offsets.hint("shuffle_hash"), BLOCK_KEY, how)
 
 
 def with_numbers(lines: DataFrame) -> DataFrame:

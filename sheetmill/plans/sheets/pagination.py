@@ -42,8 +42,9 @@ def store_numbered_rosters(
 ) -> DataFrame:
     """Number all lines once, and keep them in buckets for the jobs that take a ``numbered_dir``.
 
-    Replaces the table ``numbered``, unless the rows are still those that it was made from. Forms,
-    requests and reading rules may change freely. Returns each line's number and its roster's total.
+    Replaces the table ``numbered``, unless the rows are still those that it was made from. If they
+    have only gained files, just the rosters in these are numbered again. Forms, requests and
+    reading rules may change freely. Returns each line's number and its roster's total.
     """
     tables, stored = Tables(spark, data_dir), Output(spark, output_dir).table("numbered")
     if not is_up_to_date(tables, stored):

@@ -2,20 +2,27 @@
 
 They are a bucketed and sorted Parquet table. Its buckets are by roster and block of candidates, so
 a consolidated export is spread over all of them, and the requests are sent to the lines instead.
+
+Each write notes the files that it was made from. Where files have only been added since, just these
+are read, and just their rosters numbered again. All other lines are copied within their buckets.
 """
 
 import hashlib
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetmill import storage
-from sheetmill.execution import source_bytes
-from sheetmill.operators.numbering import BLOCK_KEY, number_candidates, stored_block
+from sheetmill.execution import materialize, source_bytes
+from sheetmill.operators.numbering import BLOCK_KEY, join_stored, number_candidates, stored_block
 from sheetmill.sinks.tables import Output, Table, Write
 from sheetmill.sources.tables import Tables
 
 BUCKET_BYTES = 64 << 20
+# With more new files than a filter should name, all lines are numbered again.
+MAX_ADDED_FILES = 10_000
+_SOURCE_FILE = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
 _SORT_KEY = [*BLOCK_KEY, "candidate_no"]
 
 
@@ -26,12 +33,22 @@ def store_numbered(tables: Tables, table: Table) -> None:
         max(n_bytes // BUCKET_BYTES, spark.sparkContext.defaultParallelism),
         int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
     )
-    lines = number_candidates(tables.roster_rows).withColumn("block", stored_block())
-    name = table.new_name()
+    rows, staying, name = tables.roster_rows, None, table.new_name()
+    rows.select(_SOURCE_FILE).distinct().write.parquet(_sources_folder(table, name))
+    # Buckets that have grown to twice their size are dealt out anew, and that takes all the lines.
+    if table.exists() and n_buckets < 2 * (earlier := table.current()).n_buckets:
+        if (added := _added_files(table, earlier.name, name)) is not None:
+            new_rows = rows.where(F.col("_metadata.file_path").isin(added))
+            rows, staying = _set_apart(_open(table, earlier), new_rows)
+            n_buckets = earlier.n_buckets
+
+    lines = number_candidates(rows).withColumn("block", stored_block())
     location = storage.qualified(spark, f"{table.path}/{name}")
     # Dealt out by the buckets' own hash, each bucket is written by one task, as one file.
-    writer = lines.repartition(n_buckets, *BLOCK_KEY).write.bucketBy(n_buckets, *BLOCK_KEY)
-    writer.sortBy(*_SORT_KEY).saveAsTable(
+    lines = lines.repartition(n_buckets, *BLOCK_KEY)
+    if staying is not None:
+        lines = lines.unionByName(staying)
+    lines.write.bucketBy(n_buckets, *BLOCK_KEY).sortBy(*_SORT_KEY).saveAsTable(
         _catalog_name(location), "parquet", path=location, compression="zstd"
     )
     write = Write(name, lines.schema.toNullable().jsonValue(), [name], n_buckets=n_buckets)
@@ -49,11 +66,16 @@ def with_numbered(tables: Tables, numbered_dir: str | None) -> Tables:
     """
     if numbered_dir is None:
         return tables
-    spark, table = tables.spark, Output(tables.spark, numbered_dir).table("numbered")
+    table = Output(tables.spark, numbered_dir).table("numbered")
     write = table.current()
     if not is_up_to_date(tables, table):
         raise ValueError(f"roster_rows has changed since it was numbered into {numbered_dir}")
-    # Only a catalog can tell Spark about buckets, and a session may have an empty one of its own.
+    return tables.replace(roster_rows=_open(table, write))
+
+
+def _open(table: Table, write: Write) -> DataFrame:
+    """Only a catalog can tell Spark about buckets, and a session's own may be empty."""
+    spark = table.spark
     location = storage.qualified(spark, f"{table.path}/{write.name}")
     quoted = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
@@ -62,7 +84,30 @@ def with_numbered(tables: Tables, numbered_dir: str | None) -> Tables:
             CLUSTERED BY ({", ".join(BLOCK_KEY)}) SORTED BY ({", ".join(_SORT_KEY)})
             INTO {write.n_buckets} BUCKETS LOCATION '{quoted}'"""
     )
-    return tables.replace(roster_rows=spark.table(_catalog_name(location)))
+    return spark.table(_catalog_name(location))
+
+
+def _sources_folder(table: Table, write_name: str) -> str:
+    return f"{table.path}/sources/{write_name}"
+
+
+def _added_files(table: Table, *write_names: str) -> list[str] | None:
+    """The files that the second write has beyond the first's. None if any other differs."""
+    folders = [_sources_folder(table, name) for name in write_names]
+    if not storage.exists(table.spark, folders[0]):
+        return None
+    before, now = map(table.spark.read.parquet, folders)
+    if not before.subtract(now).isEmpty():
+        return None
+    added = [source.file_path for source in now.subtract(before).take(MAX_ADDED_FILES + 1)]
+    return added if len(added) <= MAX_ADDED_FILES else None
+
+
+def _set_apart(stored: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows of the rosters that have new ones, and the stored lines of the other rosters."""
+    touched = materialize(new_rows.select("roster_id").distinct())
+    moving = join_stored(stored, touched, "left_semi").select(new_rows.columns)
+    return moving.union(new_rows), join_stored(stored, touched, "left_anti")
 
 
 def _fingerprint(rows: DataFrame) -> dict:

@@ -11,6 +11,8 @@ from sheetmill.plans.sheets.pagination import (
     store_numbered_rosters,
 )
 from sheetmill.sinks.tables import read_table
+from sheetmill.sources import numbered
+from sheetmill.sources.tables import Tables
 from tests.support import (
     add_rows,
     assert_matches_sql,
@@ -71,3 +73,62 @@ def test_outdated_lines_are_refused_and_current_ones_not_stored_again(spark, dat
     with pytest.raises(ValueError, match="has changed"):
         place_candidates(spark, data, out)
     assert rows_of(place_stored_candidates(spark, data, out), "line_no", "slot") == [(2, 1), (5, 2)]
+
+
+@pytest.fixture
+def store(spark, data_dir, out, monkeypatch):
+    """A function that stores the lines, and gives the rosters which were numbered for that."""
+    number, given = numbered.number_candidates, []
+
+    def note_and_number(rows):
+        given.append(rows)
+        return number(rows)
+
+    def store_and_compare() -> list[int]:
+        store_numbered_rosters(spark, data_dir, out)
+        stored, fresh = place_candidates(spark, data_dir, out), place_candidates(spark, data_dir)
+        assert rows_of(stored) == rows_of(fresh)
+        return [no for (no,) in rows_of(given.pop().select("roster_id").distinct())]
+
+    monkeypatch.setattr(numbered, "number_candidates", note_and_number)
+    add_rows(data_dir, **card_settings(), rosters=[roster(no, "card") for no in range(1, 5)])
+    return store_and_compare
+
+
+def test_added_files_have_only_their_rosters_numbered_again(spark, store, data_dir, out):
+    long_roster = lines(1, dict.fromkeys(range(0, 4 * BLOCK_LINES, 2), "a"))
+    add_rows(data_dir, roster_rows=long_roster + lines(2, {5: "b"}) + lines(3, {1: "c", 2: "d"}))
+    assert store() == [1, 2, 3]
+    # An early line pushes one candidate of every block into the next, and opens a third block.
+    add_rows(data_dir, roster_rows=lines(1, {-1: "late", 0: "a"}) + lines(4, {9: "new"}))
+    assert store() == [1, 4]
+    add_rows(data_dir, roster_rows=lines(2, {5: "b", 4: "late"}))
+    assert store() == [2]
+    add_rows(data_dir, roster_rows=[])
+    assert store() == []
+    n_files = len(read_table(spark, out / "numbered").inputFiles())
+    assert n_files <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_lines_that_stay_are_not_shuffled(spark, data_dir, out):
+    data = add_rows(data_dir, roster_rows=lines(1, {1: "a"}) + lines(2, {1: "b"}))
+    store_numbered_rosters(spark, data, out)
+    tables = Tables(spark, data)
+    large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings_changed(spark, large | {"spark.sql.shuffle.partitions": "11"}):
+        stored = numbered.with_numbered(tables, out).roster_rows
+        _, staying = numbered._set_apart(stored, tables.roster_rows.where("roster_id = 1"))
+        assert not {"Exchange", "Sort"} & set(steps_above_lines(staying))
+        assert rows_of(staying, "roster_id") == [(2,)]
+
+
+def test_a_lost_file_or_a_flood_of_files_has_all_lines_numbered_again(store, data_dir, monkeypatch):
+    add_rows(data_dir, roster_rows=lines(1, {1: "withdrawn"}))
+    [first] = data_dir.glob("roster_rows.parquet/*")
+    add_rows(data_dir, roster_rows=lines(1, {2: "a"}) + lines(2, {1: "b"}))
+    assert store() == [1, 2]
+    first.unlink()
+    assert store() == [1, 2]
+    monkeypatch.setattr(numbered, "MAX_ADDED_FILES", 0)
+    add_rows(data_dir, roster_rows=lines(3, {1: "c"}))
+    assert store() == [1, 2, 3]
