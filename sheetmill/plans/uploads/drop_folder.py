@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheetmill import storage
 from sheetmill.execution import materialize, run_together, single_row, spread
@@ -24,7 +25,7 @@ REQUESTS_SCHEMA = "file_path string, form_id string, host_id bigint"
 OUTCOME_SCHEMA = """run_no int, file_path string, n_bytes bigint, modified_at timestamp,
     form_id string, host_id bigint, sheet_no bigint, status string, reason string,
     n_candidates bigint, path string, field_names array<string>"""
-_IS_ACCEPTED = "status IN ('printed', 'empty')"
+_IS_ACCEPTED = "status IN ('printed', 'empty', 'removed')"
 _TOTALS = {
     "run_no": "max(run_no)",
     "n_files_opened": "count_if(sheet_no <= 1)",
@@ -130,6 +131,40 @@ def retry_quarantined_files(
     return _runs_after(printer.runs.table, n_earlier_runs)
 
 
+def withdraw_removed_files(
+    spark: SparkSession, data_dir: str, *, drop_dir: str, max_share: float = 0.5
+) -> DataFrame:
+    """Take the files that have left a drop folder out of what was printed into ``data_dir``.
+
+    Their documents stop being current, though none is deleted, and they leave the quarantine. If
+    more than ``max_share`` of the known files have gone, nothing is done: that is more likely a
+    disk that is not mounted, or the wrong folder. No file is opened.
+
+    This is one more run, so stop any job that is watching first. A file that returns is printed
+    again; if it is untouched, as in a folder that is moved back, by a run ``without_stream``.
+    Returns each such file with the number of documents withdrawn, ``n_withdrawn``.
+    """
+    output = _printed_output(spark, data_dir)
+    printer = _Printer(output, ReadingRules().continuing(output))
+    printer.finish_stopped_run()
+    handled = output.read("manifest").unionByName(output.read("quarantine"))
+    by_file = handled.where("status != 'removed'").groupBy("file_path")
+    known = by_file.agg(F.count("path").alias("n_withdrawn"))
+    gone = materialize(known.join(list_files(spark, drop_dir, ".csv"), "file_path", "left_anti"))
+    if n_gone := gone.count():
+        if n_gone > max_share * (n_known := known.count()):
+            raise ValueError(f"{n_gone} of {n_known} files have left {drop_dir}; see max_share")
+        outcomes = gone.selectExpr(
+            "file_path",
+            f"{printer.runs.table.next_number()} AS run_no",
+            "'removed' AS status",
+            "0L AS n_candidates",
+        )
+        schema = StructType.fromDDL(f"{OUTCOME_SCHEMA}, content binary")
+        printer.publish(printer.runs.commit(outcomes.to(schema)))
+    return gone
+
+
 def reconcile_drop_folder(spark: SparkSession, data_dir: str, *, drop_dir: str) -> DataFrame:
     """Compare a drop folder with what was printed from it into ``data_dir``, opening no file.
 

@@ -18,6 +18,7 @@ from sheetmill.plans.uploads.drop_folder import (
     print_drop_folder,
     reconcile_drop_folder,
     retry_quarantined_files,
+    withdraw_removed_files,
 )
 from sheetmill.sinks.tables import read_table
 from sheetmill.sources.folders import INVENTORY
@@ -283,3 +284,27 @@ def test_a_missing_folder_or_request_is_an_error(spark, data_dir, folder, out):
     with pytest.raises(FileNotFoundError, match="no drop folder has been printed"):
         retry_quarantined_files(spark, data_dir, out, drop_dir=folder)
     assert not out.exists()
+
+
+def test_removed_files_are_withdrawn_once_and_printed_if_they_return(spark, run, folder, out):
+    def withdraw(**options) -> list[tuple]:
+        return rows_of(withdraw_removed_files(spark, out, drop_dir=folder, **options))
+
+    for name, names in {"a.csv": "abc", "b.csv": "d", "bad.csv": '"'}.items():
+        drop(folder / name, names)
+    run(without_stream=True)
+    for name in ("a.csv", "bad.csv"):
+        (folder / name).unlink()
+    with pytest.raises(ValueError, match="2 of 3 files"):
+        withdraw()
+    assert withdraw(max_share=1) == [("a.csv", 2), ("bad.csv", 0)]
+    assert current(spark, out) == [("b.csv", "d")]
+    assert read_table(spark, out / "quarantine").isEmpty()
+    assert len(files_in(out / "documents")) == 3
+    assert withdraw() == []
+
+    drop(folder / "a.csv", "e")
+    assert run(without_stream=True) == [("a.csv", 1, "printed")]
+    assert current(spark, out) == [("a.csv", "e"), ("b.csv", "d")]
+    totals = rows_of(read_table(spark, out / "totals"), "run_no", "n_files_opened", "n_failures")
+    assert totals == [(1, 3, 1), (2, 0, 0), (3, 1, 0)]
