@@ -16,7 +16,7 @@ and only the best documents of each task and item are shuffled. So a frequent te
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -37,8 +37,8 @@ BATCH_CHARS = 1 << 22
 SLAB_BYTES = 4 << 20
 BLOCK_BITS = 1 << 27
 TASKS_PER_MERGE = 1024
+POSTINGS = "doc_id bigint, n_terms bigint, terms array<int>, counts array<int>"
 _HITS = "item_id bigint, doc_id bigint, score bigint"
-_POSTINGS = "doc_id bigint, n_terms bigint, terms array<int>, counts array<int>"
 _FOLDED = np.array(
     [code if code > 127 or chr(code).isalnum() else ord(" ") for code in bytes(range(256)).lower()],
     np.uint8,
@@ -74,18 +74,38 @@ def search(
     one id, or with none, share one list. Documents without an id are left out, other columns are
     ignored, and either table being empty gives an empty result.
     """
+
+    def post(vocabulary: Broadcast) -> DataFrame:
+        return searchable_texts(docs).mapInArrow(partial(_post, vocabulary), POSTINGS)
+
+    return rank_postings(post, items, k, k1_tenths, b_percent, batch_chars)
+
+
+def searchable_texts(docs: DataFrame) -> DataFrame:
+    use_small_batches(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    return spread(texts.where("doc_id IS NOT NULL"))
+
+
+def rank_postings(
+    post: Callable[[Broadcast], DataFrame],
+    items: DataFrame,
+    k: int = 10,
+    k1_tenths: int = 8,
+    b_percent: int = 75,
+    batch_chars: int = BATCH_CHARS,
+) -> DataFrame:
+    """Like ``search``, where ``post`` gives every document's ``POSTINGS`` for an array of terms."""
     if k < 1 or k1_tenths < 0 or not 0 <= b_percent <= 100:
         raise ValueError("needs k >= 1, k1_tenths >= 0 and b_percent from 0 to 100")
-    spark, folder = docs.sparkSession, storage.new_scratch_folder(docs.sparkSession)
+    spark, folder = items.sparkSession, storage.new_scratch_folder(items.sparkSession)
     use_small_batches(spark)
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    texts = spread(texts.where("doc_id IS NOT NULL"))
 
     for batch in item_batches(items, batch_chars):
         item_ids, item_texts = zip(*batch)
         item_texts = pa.array(item_texts, pa.string())
-        vocabulary = spark.sparkContext.broadcast(pc.unique(_split_terms(item_texts)[0]))
-        postings = materialize(texts.mapInArrow(partial(_post, vocabulary), _POSTINGS))
+        vocabulary = spark.sparkContext.broadcast(pc.unique(split_terms(item_texts)[0]))
+        postings = materialize(post(vocabulary))
         totals = postings.selectExpr("count_if(n_terms > 0)", "sum(n_terms)").first()
         scoring = _Scoring(*totals, k1_tenths, b_percent)
         weights = _weights(postings, len(vocabulary.value), scoring.n_docs)
@@ -101,7 +121,7 @@ def search(
     return _ranked(spark.read.schema(_HITS).parquet(folder), k)
 
 
-def _split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All terms of the texts in order, and how many each text has."""
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
@@ -114,7 +134,7 @@ def _split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
     """Each text's number of terms, the vocabulary's among them by number, and their counts."""
-    spelled, lengths = _split_terms(texts)
+    spelled, lengths = split_terms(texts)
     numbers = pc.index_in(spelled, vocabulary).fill_null(-1).to_numpy()
     keys = (np.repeat(np.arange(len(texts)) << 32, lengths) | numbers)[numbers >= 0]
     keys.sort()
