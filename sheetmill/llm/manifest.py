@@ -28,6 +28,7 @@ from sheetmill.operators.running import with_sums_before
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 LEAVES_PER_SALT = 1 << 12
 ROOT_FILE = "root.json"
+_DIGEST_CHARS = 64
 
 # A node's siblings to either side, given its ``place`` among its parent's ``children``.
 _OWN_SEGMENT = """array(named_struct(
@@ -161,6 +162,36 @@ def verify_rows(docs: DataFrame, manifest: Manifest) -> DataFrame:
     return folded.selectExpr("*", "coalesce(folded_root = root, false) AS verified")
 
 
+def attach_proofs(docs: DataFrame, manifest: Manifest, column: str = "proof") -> DataFrame:
+    """The rows, each with its proof in ``column``, so that any of them can be passed on alone.
+
+    A column of that name is replaced, and all others stay. A row that is not in the manifest as it
+    stands has a null proof, and repeated rows share that of their first leaf. The rows are shuffled
+    once, by their digests.
+    """
+    seat = F.min(F.struct("parent", "place", "doc_id")).alias("seat")
+    seats = manifest.leaves.groupBy("leaf").agg(seat).select("leaf", "seat.*")
+    proofs = _with_proofs(seats, manifest).select("leaf", "proof")
+    leaf = leaf_digest(manifest.fields).alias("leaf")
+    packed = docs.drop(column).select(F.struct("*").alias("row"), leaf)
+    proved = join_skewed(packed, proofs.hint("merge"), ["leaf"], "left")
+    return proved.select("row.*", F.col("proof").alias(column))
+
+
+def belongs_to(root: str | None, fields: Sequence[str] = FIELDS, column: str = "proof") -> Column:
+    """Whether a row and its attached proof lead to ``root``. It takes no manifest and no shuffle.
+
+    The proof is not trusted: its siblings must be whole digests. Otherwise a text that quotes the
+    digest of a forged row could pose as that row's parent. Without a proof or a root it is false.
+    """
+
+    def is_digests(side: Column) -> Column:
+        return (F.length(side) % _DIGEST_CHARS == 0) & ~side.rlike("[^0-9a-f]")
+
+    is_formed = F.forall(column, lambda step: is_digests(step["left"]) & is_digests(step["right"]))
+    return (is_formed & (fold_proof(leaf_digest(fields), column) == F.lit(root))).eqNullSafe(True)
+
+
 def differences(docs: DataFrame, manifest: Manifest) -> DataFrame:
     """The ids under which a copy differs from a manifest's leaves; proofs cannot show a lost row.
 
