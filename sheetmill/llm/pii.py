@@ -9,17 +9,21 @@ overlap each other or add nothing to a strict one.
 Every text is searched whole and where it lies, so nothing is shuffled but the training sample.
 """
 
+import hmac
+import json
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from sheetmill import storage
 from sheetmill.llm.boosted_trees import (
     N_VALUES,
     Calibration,
@@ -29,11 +33,13 @@ from sheetmill.llm.boosted_trees import (
     threshold_for,
 )
 from sheetmill.llm.corpus import use_small_batches, whole_text
-from sheetmill.llm.pii_candidates import KINDS, Span, describe, propose
+from sheetmill.llm.pii_candidates import KINDS, Span, canonical, describe, propose
 
 CANDIDATES_PER_STEP = 4096
+ALIAS_BYTES = 8
 _N_FEATURES = len(describe("0", Span(0, 1, "card")))
 _CALIBRATION_FOLDS = 3
+_PARTS = {"forest": Forest, "calibration": Calibration}
 _CANDIDATE = pa.schema(
     {
         "draw": pa.int64(),
@@ -104,6 +110,25 @@ def train_detector(
     return Detector(forest, calibration, thresholds)
 
 
+def save_detector(spark: SparkSession, detector: Detector, path: str) -> None:
+    """Keep a detector as a JSON file, so that all parts of a corpus are redacted alike."""
+    parts = {name: [array.tolist() for array in part] for name, part in zip(_PARTS, detector)}
+    reachable = {kind: least for kind, least in detector.thresholds.items() if least <= 1}
+    saved = parts | {"thresholds": reachable, "n_features": _N_FEATURES}
+    storage.write_text(spark, str(path), json.dumps(saved))
+
+
+def load_detector(spark: SparkSession, path: str) -> Detector:
+    """A saved detector. One that was trained on another number of features is refused."""
+    if not storage.exists(spark, str(path)):
+        raise FileNotFoundError(path)
+    saved = json.loads(storage.read_text(spark, str(path)))
+    if saved.get("n_features") != _N_FEATURES:
+        raise ValueError(f"{path} is no detector of this version; train it again")
+    parts = (kind._make(map(np.array, saved[name])) for name, kind in _PARTS.items())
+    return Detector(*parts, dict.fromkeys(KINDS, np.inf) | saved["thresholds"])
+
+
 def personal_spans(detector: Detector, column: str = "text") -> Column:
     """A text's spans: ``start``, ``end``, ``kind``, ``is_strict`` and ``probability``, in order.
 
@@ -120,16 +145,23 @@ def personal_spans(detector: Detector, column: str = "text") -> Column:
     return find_spans(whole_text(column))
 
 
-def redact(docs: DataFrame, detector: Detector) -> DataFrame:
+def redact(docs: DataFrame, detector: Detector, alias_key: bytes | None = None) -> DataFrame:
     """The rows with each span of ``personal_spans`` in their ``text`` made a tag like ``<CARD>``.
 
     Spans that overlap become one tag. A null text stays null, and other columns are unchanged.
+
+    With a secret ``alias_key``, tags look like ``<CARD:9f86d081884c7d65>``. A value then has the
+    same alias in every text and run, whatever its case and separators, so that texts still tell two
+    people apart. Whoever has the key can try values against an alias, so do not release it.
     """
+    if alias_key is not None and not alias_key:
+        raise ValueError("an empty key would let anyone work out the aliases")
+    tagged = partial(_tagged, alias_key=alias_key)
 
     @F.arrow_udf("string")
     def replace_spans(texts: pa.Array) -> pa.Array:
         plain = texts.to_pylist()
-        return pa.array(map(_tagged, plain, detector.find(plain)), pa.string())
+        return pa.array(map(tagged, plain, detector.find(plain)), pa.string())
 
     return docs.withColumn("text", F.when(F.isnotnull("text"), replace_spans(whole_text())))
 
@@ -191,10 +223,24 @@ def _select(ranked: list[tuple], n_chars: int) -> list[tuple[Span, float]]:
     return sorted(chosen, key=lambda one: (one[0].start, KINDS.index(one[0].kind), one[0].end))
 
 
-def _tagged(text: str, spans: list[tuple[Span, float]]) -> str:
+def _tagged(text: str, spans: list[tuple[Span, float]], alias_key: bytes | None) -> str:
     pieces, done = [], 0
-    for span, _ in spans:
-        if span.start >= done:
-            pieces += [text[done : span.start], f"<{span.kind.upper()}>"]
-        done = max(done, span.end)
+    for start, end, kind, _ in _merged([span for span, _ in spans]):
+        tag = kind.upper()
+        if alias_key:
+            value = f"{kind}:{canonical(kind, text[start:end])}".encode()
+            tag += ":" + hmac.digest(alias_key, value, "sha256")[:ALIAS_BYTES].hex()
+        pieces += [text[done:start], f"<{tag}>"]
+        done = end
     return "".join(pieces) + text[done:]
+
+
+def _merged(spans: list[Span]) -> list[Span]:
+    """Spans in order, with those that overlap as one of the first's kind."""
+    merged = []
+    for span in spans:
+        if merged and span.start < merged[-1].end:
+            merged[-1] = merged[-1]._replace(end=max(merged[-1].end, span.end))
+        else:
+            merged.append(span)
+    return merged

@@ -148,6 +148,15 @@ def is_valid(kind: str, value: str) -> bool:
     return "@" in value
 
 
+def canonical(kind: str, value: str) -> str:
+    """One spelling for a value, whatever its case, separators or disguised marks."""
+    if kind == "email":
+        return _AT_MARK.sub("@", re.sub(_DOT, ".", value)).replace(" ", "").lower()
+    if kind == "ip":
+        return ipaddress.IPv6Address(value).compressed if _is_ipv6(value) else value
+    return "".join(_PIECE.findall(value))
+
+
 def luhn_remainder(digits: str) -> int:
     return sum(map(int, digits[::-2] + digits[-2::-2].translate(_DOUBLED))) % 10
 
