@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmill import storage
 from sheetmill.execution import materialize, spread
 from sheetmill.llm.corpus import read_corpus_table
 from sheetmill.llm.decontamination import BLOCK_CHARS, find_items, hits_per_item, mark_contaminated
@@ -18,6 +19,8 @@ from sheetmill.llm.lexical_search import search
 from sheetmill.llm.licenses import scan_licenses
 from sheetmill.llm.line_templates import drop_recurring_lines
 from sheetmill.llm.manifest import (
+    attach_proofs,
+    belongs_to,
     build_manifest,
     differences,
     inclusion_proofs,
@@ -26,9 +29,10 @@ from sheetmill.llm.manifest import (
     verify_rows,
 )
 from sheetmill.llm.mixing import DIMENSIONS, mix_sources, with_topic_and_tokens
-from sheetmill.llm.pii import personal_spans, redact, train_detector
+from sheetmill.llm.pii import load_detector, personal_spans, redact, save_detector, train_detector
 from sheetmill.llm.pii_examples import planted_examples
 from sheetmill.llm.quality import quality_score, train_quality
+from sheetmill.llm.search_index import add_to_index, search_index
 from sheetmill.llm.token_counts import count_tokens, load_vocabulary
 from sheetmill.llm.topics import with_learned_topics
 from sheetmill.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
@@ -158,6 +162,19 @@ def search_benchmark_items(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return search(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), k)
 
 
+def index_documents(spark: SparkSession, data_dir: str, *, index_dir: str) -> DataFrame:
+    """Add the folder's documents to the search index in ``index_dir``, and count them."""
+    add_to_index(docs := _documents(spark, data_dir), index_dir)
+    return docs.agg(F.count("doc_id").alias("n_added"))
+
+
+def search_indexed_documents(
+    spark: SparkSession, data_dir: str, k: int = 10, *, index_dir: str
+) -> DataFrame:
+    """Like ``search_benchmark_items``, among the documents of an index. No text is read."""
+    return search_index(index_dir, read_corpus_table(spark, data_dir, "benchmark"), k=k)
+
+
 def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Merkle root of all documents, and for each the proof that it is one of them."""
     return inclusion_proofs(build_manifest(_documents(spark, data_dir)))
@@ -186,6 +203,25 @@ def compare_with_manifest(
     return differences(_documents(spark, data_dir), load_manifest(spark, manifest_dir, root))
 
 
+def release_with_proofs(
+    spark: SparkSession, data_dir: str, *, manifest_dir: str, release_dir: str
+) -> DataFrame:
+    """Copy the documents into the new data folder ``release_dir``, each with its proof.
+
+    They may be any part of what a manifest was published for. Returns as ``verify_release`` does.
+    """
+    manifest = load_manifest(spark, manifest_dir)
+    proved = attach_proofs(_documents(spark, data_dir), manifest)
+    proved.write.parquet(table_path(release_dir, "documents"))
+    return verify_release(spark, release_dir, root=manifest.root)
+
+
+def verify_release(spark: SparkSession, data_dir: str, *, root: str) -> DataFrame:
+    """For every document of a release, whether its own proof leads to the published ``root``."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return docs.select("doc_id", belongs_to(root).alias("verified"))
+
+
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ``spans`` of personal data, as ``kind:start:end`` joined by commas.
 
@@ -210,10 +246,29 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def redact_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents with a tag in place of each span of personal data."""
-    docs = _documents(spark, data_dir)
-    return redact(spread(docs), train_detector(planted_examples(docs)))
+def redact_personal_data(
+    spark: SparkSession,
+    data_dir: str,
+    detector_file: str | None = None,
+    alias_key_file: str | None = None,
+) -> DataFrame:
+    """The documents with a tag in place of each span of personal data.
+
+    The first run saves its detector as ``detector_file``, and later ones use that. With a secret
+    text in ``alias_key_file``, each tag also holds an alias that is the same for equal values.
+    """
+    docs, key = _documents(spark, data_dir), None
+    if alias_key_file:
+        if not storage.exists(spark, str(alias_key_file)):
+            raise FileNotFoundError(alias_key_file)
+        key = storage.read_text(spark, str(alias_key_file)).strip().encode()
+    if detector_file and storage.exists(spark, str(detector_file)):
+        detector = load_detector(spark, detector_file)
+    else:
+        detector = train_detector(planted_examples(docs))
+        if detector_file:
+            save_detector(spark, detector, detector_file)
+    return redact(spread(docs), detector, key)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

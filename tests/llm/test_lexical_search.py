@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sheetmill.llm import lexical_search
+from sheetmill.llm import lexical_search, search_index
+from sheetmill.llm.jobs import index_documents, search_benchmark_items, search_indexed_documents
 from sheetmill.llm.lexical_search import search
 from sheetmill.llm.presence_masks import Block, Leaders, Query
 from tests.llm.support import corpus, in_order, prose, words
@@ -107,3 +108,42 @@ def test_the_search_stops_long_before_all_documents_are_scored(impacts):
     weights, leaders = np.arange(12, 0, -1), Leaders(10)
     assert block_of(impacts).search(Query(np.arange(12), weights), leaders) < 250
     assert leaders.ids.tolist() == np.argsort(-(impacts @ weights), kind="stable")[:10].tolist()
+
+
+def test_an_index_that_grows_gives_the_hits_of_scoring_everything(spark, out, monkeypatch):
+    monkeypatch.setattr(search_index, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(search_index, "N_SHELVES", 5)
+    dice = random.Random(23)
+    texts = [prose(dice, dice.randint(1, 80)) for _ in range(300)] + ["same text"] * 15
+    texts += [None, "", "...", "Éa ÉA x_Y", f"{prose(dice, 50_000)} needle"]
+    rows = [*enumerate(texts, -5), (None, "needle"), *[(900, "x y")] * 2]
+    items = [(no, prose(dice, 12)) for no in range(8)]
+    items += [(10, "NEEDLE"), (11, "same"), (12, "Éa y"), (None, "x"), (13, None), (14, "unheard")]
+
+    search_index.add_to_index(corpus(spark, []), out)
+    assert search_index.search_index(out, items_of(spark, items)).isEmpty()
+    for part in (rows[::2], rows[1::2]):
+        search_index.add_to_index(corpus(spark, part), out)
+    found = search_index.search_index(out, items_of(spark, items))
+    assert rows_of(found) == ranked_plainly(rows, items, 10, 8, 75)
+    assert search_index.search_index(out, items_of(spark, [(1, "!")])).isEmpty()
+
+
+def test_a_search_opens_only_the_shelves_of_its_terms(spark, out):
+    with pytest.raises(FileNotFoundError):
+        search_index.search_index(out, items_of(spark, []))
+    search_index.add_to_index(corpus(spark, [(1, "needle")]), out)
+    needed = {shelf.name for shelf in out.glob("*/shelf=*")}
+    search_index.add_to_index(corpus(spark, [(2, "hay and straw")]), out)
+    # The other shelves are spoilt on purpose, so that reading one would fail.
+    others = [path for path in out.glob("*/*/*.parquet") if path.parent.name not in needed]
+    for path in others:
+        path.write_text("spoilt")
+    found = search_index.search_index(out, items_of(spark, [(7, "needle")]))
+    assert others and rows_of(found, "item_id", "doc_id") == [(7, 1)]
+
+
+def test_the_indexed_sample_gives_the_hits_of_its_texts(spark, sample_dir, out):
+    index_documents(spark, sample_dir, index_dir=out)
+    found = rows_of(search_indexed_documents(spark, sample_dir, index_dir=out))
+    assert found and found == rows_of(search_benchmark_items(spark, sample_dir))

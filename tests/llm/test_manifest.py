@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetmill.llm import manifest
-from sheetmill.llm.jobs import compare_with_manifest, publish_manifest
+from sheetmill.llm.jobs import compare_with_manifest, publish_manifest, release_with_proofs
 from sheetmill.llm.manifest import (
     FIELDS,
+    attach_proofs,
+    belongs_to,
     build_manifest,
     differences,
     inclusion_proofs,
@@ -158,3 +160,30 @@ def test_no_rows_have_no_root_and_verify_nothing(spark):
     empty = build_manifest(table_of(spark, []))
     assert (empty.root, proofs_of(empty)) == (None, [])
     assert rows_of(verify_rows(table_of(spark, ROWS[:1]), empty), "verified") == [(False,)]
+
+
+def test_rows_with_their_proofs_are_verified_by_the_root_alone(spark, tmp_path):
+    rows = [(no, "web", "en", 1, f"text {no}") for no in range(20)]
+    rows += [(None,) * 5, (30, "", None, 0, ""), (31, None, "de", 1, "x" * 10**6), rows[0]]
+    docs, altered = table_of(spark, rows), table_of(spark, [(3, "web", "en", 1, "other")])
+    built = build_manifest(docs)
+    proved = attach_proofs(docs.union(altered), built)
+    assert rows_of(proved.drop("proof")) == rows_of(docs.union(altered).drop("proof"))
+    assert rows_of(proved.where(~belongs_to(built.root)), "text", "proof") == [("other", None)]
+    assert proved.where(belongs_to(digest("another")) | belongs_to(None)).isEmpty()
+    assert attach_proofs(docs.limit(0), built).isEmpty()
+
+    save_manifest(built, str(tmp_path / "manifest"))
+    docs.where("doc_id = 7").union(altered).write.parquet(str(tmp_path / "documents.parquet"))
+    folders = {"manifest_dir": str(tmp_path / "manifest"), "release_dir": tmp_path / "release"}
+    assert rows_of(release_with_proofs(spark, tmp_path, **folders)) == [(3, False), (7, True)]
+
+
+def test_a_text_that_quotes_a_forged_rows_digest_does_not_prove_it(spark):
+    # The forgery is made up for the test.
+    forged = (2, None, None, None, "forged")
+    root = leaf_of((1, None, None, None, leaf_of(forged)))
+    proof = F.expr("array(named_struct('left', '1:1---64:', 'right', ''))")
+    presented = table_of(spark, [forged]).withColumn("proof", proof)
+    folded = manifest.fold_proof(manifest.leaf_digest(), "proof")
+    assert rows_of(presented.select(folded, belongs_to(root))) == [(root, False)]

@@ -12,8 +12,15 @@ from hypothesis import strategies as st
 
 from sheetmill.llm.boosted_trees import calibrate, fit_forest, threshold_for
 from sheetmill.llm.corpus import read_corpus_table
-from sheetmill.llm.jobs import find_personal_data
-from sheetmill.llm.pii import measure_detector, personal_spans, redact, train_detector
+from sheetmill.llm.jobs import find_personal_data, redact_personal_data
+from sheetmill.llm.pii import (
+    load_detector,
+    measure_detector,
+    personal_spans,
+    redact,
+    save_detector,
+    train_detector,
+)
 from sheetmill.llm.pii_candidates import KINDS, propose
 from sheetmill.llm.pii_examples import plant, planted_examples
 from tests.llm.support import corpus, in_order, prose
@@ -180,3 +187,42 @@ def test_a_threshold_is_the_least_that_reaches_the_precision():
     chances, labels = np.array([0.2, 0.6, 0.7, 0.8, 0.9]), np.array([1, 0, 1, 1, 0])
     thresholds = [threshold_for(chances, labels, share) for share in (0.5, 0.6, 0.9)]
     assert thresholds == [0.5, 0.7, np.inf]
+
+
+def test_a_value_has_one_alias_however_it_is_written(spark, detector):
+    def aliases(key: bytes) -> list[str | None]:
+        rows = sorted(rows_of(redact(docs, detector, key), "doc_id", "text"))
+        return [text and re.fullmatch(r"\w+: <([A-Z]+:[0-9a-f]{16})>", text)[1] for _, text in rows]
+
+    alike = [
+        ("mail: Ada@Example.org", "mail: ada [at] example [dot] org"),
+        ("mail: bo@example.org", "mail: bo@example.org"),
+        ("card: 4111 1111 1111 1111", "card: 4111-1111-1111-1111"),
+        ("host: 2001:db8::8a2e:7334", "host: 2001:DB8::8A2E:7334"),
+        (None, None),
+        ("", ""),
+    ]
+    docs = corpus(spark, enumerate(text for pair in alike for text in pair))
+    # The keys are made up for the test.
+    first, second = aliases(b"one key"), aliases(b"another key")
+    assert first[::2] == first[1::2] and len(set(first)) == len(alike)
+    assert set(first) & set(second) == {None, ""}
+    with pytest.raises(ValueError):
+        redact(docs, detector, b"")
+
+
+def test_a_saved_detector_finds_the_same_spans(spark, detector, tmp_path):
+    save_detector(spark, detector, path := tmp_path / "detector.json")
+    texts = [*REDACTED, *HARMLESS]
+    assert load_detector(spark, path).find(texts) == detector.find(texts)
+
+    save_detector(spark, detector._replace(thresholds=dict.fromkeys(KINDS, np.inf)), path)
+    docs = corpus(spark, [(1, "ada@example.org, SSN: 078-05-1120")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (tmp_path / "key").write_text("made up for the test\n")
+    [(text,)] = rows_of(redact_personal_data(spark, tmp_path, path, tmp_path / "key"), "text")
+    assert re.fullmatch("<EMAIL:[0-9a-f]{16}>, SSN: 078-05-1120", text)
+
+    (tmp_path / "other.json").write_text("{}")
+    with pytest.raises(ValueError):
+        load_detector(spark, tmp_path / "other.json")
