@@ -37,7 +37,7 @@ def learn_box_attributes(
     Stores the model, and its ``accuracy`` per label on the later templates.
     """
     tables = Tables(spark, data_dir)
-    items = describe_boxes(tables.templates).join(tables.field_labels, BOX_KEY, "left").select(
+    items = with_labels(describe_boxes(tables.templates), tables.field_labels).select(
         *BOX_KEY,
         "field_name",
         "clues",
@@ -58,6 +58,12 @@ def score_templates(
     )
 
 
+def with_labels(items: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add what ``labels`` says about each box, if anything."""
+    # Labels compress so well that Spark would take millions of them for a table to broadcast.
+    return items.join(labels.hint("merge"), BOX_KEY, "left")
+
+
 def describe_boxes(templates: DataFrame) -> DataFrame:
     """One row per box, with its place and its ``clues``.
 

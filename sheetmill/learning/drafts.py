@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetmill.execution import broadcast_if_small, materialize, not_in
-from sheetmill.learning.boxes import BOX_KEY, describe_boxes
+from sheetmill.learning.boxes import BOX_KEY, describe_boxes, with_labels
 from sheetmill.learning.classifier import HELD_OUT_FROM, clue, is_recent, predict, train
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.tables import Tables, table_path
@@ -43,12 +43,10 @@ def draft_layouts(
     ``recovery``, the share of the held-out labels that the drafts contain.
     """
     tables = Tables(spark, data_dir)
-    labelled = materialize(
-        describe_boxes(tables.templates)
-        .join(tables.field_labels, BOX_KEY, "left")
-        .join(tables.host_labels, BOX_KEY, "left")
-        .withColumn("is_held_out", is_recent("published_at", held_out_from))
-    )
+    boxes = describe_boxes(tables.templates)
+    boxes = with_labels(with_labels(boxes, tables.field_labels), tables.host_labels)
+    is_held_out = is_recent("published_at", held_out_from)
+    labelled = materialize(boxes.withColumn("is_held_out", is_held_out))
     mapped = broadcast_if_small(tables.forms.select("template_id"))
     unlabelled = labelled.drop("label", "slot", "host_key").join(mapped, "template_id", "left_anti")
     drafts = materialize(layouts_from_boxes(_assign(unlabelled, labelled.where("NOT is_held_out"))))
@@ -156,7 +154,7 @@ def _assign(boxes: DataFrame, examples: DataFrame) -> DataFrame:
         train(examples.select(host_clues.alias("clues"), F.col("host_key").alias("label"))),
         purposes.where("predicted = 'host'").selectExpr(*BOX_KEY, "host_clues AS clues"),
     )
-    return purposes.join(keys.selectExpr(*BOX_KEY, "predicted AS host_key"), BOX_KEY, "left")
+    return with_labels(purposes, keys.selectExpr(*BOX_KEY, "predicted AS host_key"))
 
 
 def _assigned_fields(drafts: DataFrame) -> DataFrame:
@@ -187,9 +185,10 @@ def _recovery(labelled: DataFrame, fields: DataFrame) -> DataFrame:
         "entries": entries.selectExpr("template_id", "field_name", "slot", "label AS attr"),
         "host_fields": labelled.select("template_id", "field_name", "host_key").dropna(),
     }
+    # Spark's size estimate overlooks how many fields a draft has, and might broadcast them all.
     shares = (
         labels.distinct()
-        .join(fields, labels.columns, "left")
+        .join(fields.hint("merge"), labels.columns, "left")
         .selectExpr(f"'{kind}' AS kind", "count(*) AS n_labelled", "count(capacity) AS n_recovered")
         for kind, labels in kinds.items()
     )
