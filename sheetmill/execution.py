@@ -17,6 +17,7 @@ BROADCAST_LIMIT_BYTES = 10 << 20
 MIN_SPLIT_BYTES = 4 << 20
 MAX_SALTS = 256
 MAX_BITMAP_BITS = 1 << 28
+MAX_OPEN_FILES = 32
 PYTHON_BATCH_BYTES = 4 << 20
 _BITMAP_ROW_WORDS = 8
 _SETTING_USERS: Counter[tuple[SparkSession, str]] = Counter()
@@ -192,6 +193,14 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return _by_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", PYTHON_BATCH_BYTES)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the tasks of a block keep a file open for each folder, rather than sort and spill.
+
+    A task that meets more than ``MAX_OPEN_FILES`` folders sorts the rest of its rows.
+    """
+    return _by_default(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+
+
 def single_row(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
     columns = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
     return spark.range(1, numPartitions=1).select(*columns)

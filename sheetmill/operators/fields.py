@@ -46,16 +46,19 @@ def field_maps(
     settings: FormSettings,
     keep: Sequence[str] = (),
     together: Sequence[str] = SHEET_KEY,
+    deal: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One described row per sheet, with ``fields``: its names and last values, sorted by name.
 
     ``keep`` names further columns that are the same for a whole sheet. Sheets that are equal in
-    ``together`` end in one task, so that grouping them takes no further shuffle.
+    ``together`` end in one task, so that grouping them takes no further shuffle. Or else ``deal``
+    shuffles the candidates by their sheet, and the columns that it adds are kept.
     """
     sheet = ["roster_id", "sheet_no", "form_id", "host_id", "roster_total", *keep]
     seats = with_birth_text(placed).select(*sheet, F.struct(*ATTRIBUTE_SOURCES).alias("occupant"))
     in_slot_order = F.sort_array(F.collect_list("occupant")).alias("occupants")
-    sheets = distribute(seats, *together).groupBy(*sheet).agg(in_slot_order)
+    dealt = deal(seats) if deal else distribute(seats, *together)
+    sheets = dealt.groupBy(*dealt.drop("occupant").columns).agg(in_slot_order)
     write = F.struct("field_name", "due_slot", "replaced_at", "host_key", "attr_no")
     by_start = write_plan(settings).groupBy("form_id", "first_slot")
     planned = by_start.agg(F.sort_array(F.collect_list(write)).alias("writes"))

@@ -1,11 +1,19 @@
 """The field values of all requested forms, as tables for other systems to read."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import compute_once, join_skewed, materialize, run_together
+from sheetmill.execution import (
+    compute_once,
+    join_skewed,
+    materialize,
+    run_together,
+    source_bytes,
+    without_keys,
+)
 from sheetmill.functions.dates import hours_after
 from sheetmill.operators.candidates import CANDIDATE_KEY
 from sheetmill.operators.fields import field_maps, field_values
@@ -17,6 +25,10 @@ from sheetmill.sinks.tables import Output
 from sheetmill.sources.numbered import with_numbered
 from sheetmill.sources.tables import Tables
 
+_DEALT_KEY = ["key_bucket", *SHEET_KEY]
+# A first guess at the size of stored field maps. A table that outgrows it gets more buckets.
+_MAP_BYTES_PER_ROSTER_BYTE = 2
+
 
 def fill_requested_forms(
     spark: SparkSession,
@@ -115,7 +127,11 @@ def merge_late_rows(
             "form_id", "roster_id", "roster_total", "n_sheets", "last_loaded_at"
         )
     )
-    sheet_values = partial(_sheet_values, tables, ReadingRules(**rules).continuing(output))
+    reading = ReadingRules(**rules).continuing(output)
+    # Field maps are far wider than their candidates, so they are made in their bucket's task.
+    n_buckets = stored.settle_buckets(_MAP_BYTES_PER_ROSTER_BYTE * source_bytes(tables.roster_rows))
+    deal = partial(stored.deal, n_buckets=n_buckets)
+    sheet_values = partial(_sheet_values, tables, reading, deal)
     is_late = F.col("loaded_at") > hours_after("exported_at", late_after_hours)
     if stored.exists():
         before = merged.read_or_empty(state.schema)
@@ -124,8 +140,8 @@ def merge_late_rows(
         exports = tables.rosters.select("roster_id", "exported_at")
         timed = join_skewed(tables.roster_rows, exports, ["roster_id"])
         outdated = materialize(timed.where(is_late).select(*CANDIDATE_KEY).distinct())
-        punctual = tables.roster_rows.join(outdated, list(CANDIDATE_KEY), "left_anti")
-        stored.replace(sheet_values(punctual, requests))
+        punctual = without_keys(tables.roster_rows, outdated)
+        stored.replace(sheet_values(punctual, requests).drop("key_bucket"), n_buckets)
 
     affected = materialize(outdated.select("roster_id").distinct())
     rows, old = narrow_to(tables.roster_rows, affected), narrow_to(stored.read(), affected)
@@ -135,14 +151,21 @@ def merge_late_rows(
         .groupBy(*SHEET_KEY)
         .agg(F.count_if(is_late).alias("n_late"))
     )
-    changes = _changed_sheets(old, sheet_values(rows, requests))
-    reprints = materialize(changes.join(late_counts, SHEET_KEY))
+    # Two lists of texts shuffle in fewer bytes than one list of pairs.
+    lists = old.selectExpr(*SHEET_KEY, "fields.field_name AS names", "fields.value AS old_values")
+    changes = _changed_sheets(deal(lists), sheet_values(rows, requests))
+    reprints = changes.join(deal(late_counts).hint("shuffle_hash"), _DEALT_KEY).drop("key_bucket")
     has_changed = not affected.isEmpty()
     if has_changed:
         counted = old.select(*SHEET_KEY).join(state, ["form_id", "roster_id"], "left")
         gone = counted.where("sheet_no > coalesce(n_sheets, 0)")
-        output.table("reprints").append(reprints.withColumn("merged_at", F.now()))
-        stored.upsert(reprints.select(*SHEET_KEY, "fields"), clear=gone)
+        log = output.table("reprints")
+        log.append(reprints.withColumn("merged_at", F.now()))
+        added = log.current()
+        reprints = log.read(added._replace(folders=[added.name])).drop("merged_at")
+        stored.upsert(reprints.select(*SHEET_KEY, "fields"), clear=gone, is_dealt=True)
+    else:
+        reprints = reprints.limit(0)
     # This is written last, so a job that stops before then is simply done again.
     if has_changed or not merged.exists():
         merged.replace(state)
@@ -150,24 +173,28 @@ def merge_late_rows(
 
 
 def _sheet_values(
-    tables: Tables, reading: ReadingRules, roster_rows: DataFrame, requests: DataFrame
+    tables: Tables,
+    reading: ReadingRules,
+    deal: Callable[[DataFrame], DataFrame],
+    roster_rows: DataFrame,
+    requests: DataFrame,
 ) -> DataFrame:
     placed = reading.place_rosters(roster_rows, requests, tables)
-    return field_maps(placed, tables).select(*SHEET_KEY, "fields")
+    return field_maps(placed, tables, deal=deal).select(*_DEALT_KEY, "fields")
 
 
 def _changed_sheets(before: DataFrame, after: DataFrame) -> DataFrame:
     """The sheets of ``after`` that are new or differ. Whole sheets are joined, not values."""
-    old = before.withColumnRenamed("fields", "old_fields").hint("merge")
     outcomes = """map_values(map_zip_with(
-        map_from_entries(coalesce(old_fields, array())), map_from_entries(fields),
+        map_from_arrays(coalesce(names, array()), coalesce(old_values, array())),
+        map_from_entries(fields),
         (name, old, new) ->
             CASE WHEN old IS NULL THEN 'added' WHEN old != new THEN 'changed' END))"""
-    compared = after.join(old, SHEET_KEY, "left")
+    compared = after.join(before.hint("merge"), _DEALT_KEY, "left")
     return compute_once(compared, outcomes=F.array_compact(F.expr(outcomes))).selectExpr(
-        *SHEET_KEY,
+        *_DEALT_KEY,
         "fields",
-        "if(old_fields IS NULL, 'inserted', 'updated') AS change",
+        "if(names IS NULL, 'inserted', 'updated') AS change",
         "bigint(size(array_remove(outcomes, 'changed'))) AS n_added",
         "size(outcomes) - n_added AS n_changed",
     ).where("change = 'inserted' OR n_added + n_changed > 0")

@@ -14,7 +14,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,10 +25,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetmill import storage
-from sheetmill.execution import cached, join_skewed, run_together, source_bytes
+from sheetmill.execution import (
+    cached,
+    join_skewed,
+    run_together,
+    source_bytes,
+    unsorted_writes,
+    without_keys,
+)
 
 BUCKET_BYTES = 32 << 20
 MAX_BUCKETS = 100_000
+MAX_BUCKET_FILES = 8
+# Every open file holds a row group in memory, and a task may write to many folders at once.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20}
 _WRITE_NAME = re.compile(r"\d{8}-[0-9a-f]{8}")
 _METADATA_FILE = "_write.json"
 _POINTER_FILE = "_CURRENT"
@@ -99,14 +109,37 @@ class Table:
         nearby = self.read(write._replace(folders=self._folders_of(keys, write)))
         return join_skewed(nearby, keys, self.key, "left_semi").select(nearby.columns)
 
-    def replace(self, rows: DataFrame) -> None:
-        self.adopt(self.prepare(rows))
+    def settle_buckets(self, expected_bytes: int) -> int:
+        """The number of buckets for the next upsert, or for a first write of about this size."""
+        if self.exists():
+            return self._with_enough_buckets(self.current()).n_buckets
+        return max(_buckets_for(expected_bytes), self.spark.sparkContext.defaultParallelism)
+
+    def deal(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        """Add ``key_bucket``, and give each bucket a task.
+
+        Deal rows while they are narrow. What is made from them can then be joined by bucket and
+        key, and written, without another shuffle.
+        """
+        bucket = self._bucket(n_buckets).cast("int")
+        return rows.withColumn("key_bucket", bucket).repartitionById(n_buckets, F.col("key_bucket"))
+
+    def replace(self, rows: DataFrame, dealt_into: int = 0) -> None:
+        """Make ``rows`` the whole table. They may have been dealt into so many buckets already."""
+        empty = Write("", {}, [], n_buckets=dealt_into) if dealt_into else None
+        self.adopt(self.prepare(rows, empty, is_dealt=bool(dealt_into)))
 
     def append(self, rows: DataFrame) -> None:
         self.adopt(self.prepare(rows, self.current() if self.exists() else None))
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
-        """Make ``rows`` the only rows of their keys, and of the keys in ``clear``."""
+    def upsert(
+        self, rows: DataFrame, clear: DataFrame | None = None, is_dealt: bool = False
+    ) -> None:
+        """Make ``rows`` the only rows of their keys, and of the keys in ``clear``.
+
+        If ``rows`` were dealt and then stored, the buckets are written again without a shuffle.
+        That adds files to them, so they are still gathered once they have ``MAX_BUCKET_FILES``.
+        """
         if not self.exists():
             self.replace(rows)
             return
@@ -114,27 +147,31 @@ class Table:
         keys = self._keys_of(rows, write)
         if clear is not None:
             keys = keys.union(self._keys_of(clear, write))
-        with cached(rows), cached(keys.distinct()) as keys:
+        with nullcontext() if is_dealt else cached(rows), cached(keys.distinct()) as keys:
             touched = self._folders_of(keys, write)
             nearby = self.read(write._replace(folders=touched))
-            staying = join_skewed(nearby, keys, self.key, "left_anti")
+            if in_place := is_dealt and len(nearby.inputFiles()) < MAX_BUCKET_FILES * len(touched):
+                staying = without_keys(nearby, keys, partial(self.deal, n_buckets=write.n_buckets))
+            else:
+                staying = without_keys(nearby, keys)
             untouched = write._replace(
                 folders=sorted(set(write.folders) - set(touched)),
                 n_bytes=write.n_bytes - (source_bytes(nearby) if touched else 0),
             )
-            self.adopt(self.prepare(rows.unionByName(staying), untouched))
+            self.adopt(self.prepare(rows.unionByName(staying), untouched, in_place))
 
-    def prepare(self, rows: DataFrame, beside: Write | None = None) -> Write:
+    def prepare(
+        self, rows: DataFrame, beside: Write | None = None, is_dealt: bool = False
+    ) -> Write:
         """Store ``rows``, to be all of the table, or to stand ``beside`` others, once adopted."""
         name = self.new_name()
         folder = f"{self.path}/{name}"
         write = Write(name, rows.schema.jsonValue(), [name], self.format)
-        options = {"mode": "append", "compression": _COMPRESSION[self.format]}
         if self.key:
             n_buckets = beside.n_buckets if beside else self.spark.sparkContext.defaultParallelism
             dealt = rows.withColumn("key_bucket", self._bucket(n_buckets))
-            writer = dealt.hint("rebalance", "key_bucket").write.partitionBy("key_bucket")
-            writer.save(folder, self.format, **options)
+            gathered = dealt if is_dealt else dealt.hint("rebalance", "key_bucket")
+            self._save(gathered, folder, ["key_bucket"])
             buckets = [part for part in storage.list_names(self.spark, folder) if "=" in part]
             write = write._replace(
                 folders=[f"{name}/{bucket}" for bucket in buckets],
@@ -142,7 +179,7 @@ class Table:
                 n_bytes=source_bytes(self.read(write)) + (beside.n_bytes if beside else 0),
             )
         else:
-            rows.write.save(folder, self.format, partitionBy=list(self.partition_by), **options)
+            self._save(rows, folder, self.partition_by)
         return write._replace(folders=beside.folders + write.folders) if beside else write
 
     def adopt(self, write: Write) -> None:
@@ -151,6 +188,13 @@ class Table:
         storage.write_text(self.spark, f"{self.path}/{write.name}/{_METADATA_FILE}", metadata)
         storage.write_text(self.spark, f"{self.path}/{_POINTER_FILE}", write.name)
 
+    def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        options = {"compression": _COMPRESSION[self.format]}
+        if partition_by:
+            options |= _SMALL_ROW_GROUPS
+        with unsorted_writes(rows.sparkSession) if partition_by else nullcontext():
+            rows.write.save(folder, self.format, "append", list(partition_by), **options)
+
     def _current_name(self) -> str:
         """The folder is listed only if the pointer was caught while it was being written."""
         with suppress(Py4JJavaError):
@@ -169,8 +213,7 @@ class Table:
     def _with_enough_buckets(self, write: Write) -> Write:
         """New buckets are a quarter full, so a table is rewritten once as it grows fourfold."""
         if write.n_bytes > BUCKET_BYTES * write.n_buckets and write.n_buckets < MAX_BUCKETS:
-            n_buckets = min(4 * write.n_bytes // BUCKET_BYTES, MAX_BUCKETS)
-            empty = write._replace(folders=[], n_buckets=n_buckets, n_bytes=0)
+            empty = write._replace(folders=[], n_buckets=_buckets_for(write.n_bytes), n_bytes=0)
             write = self.prepare(self.read(write), empty)
             self.adopt(write)
         return write
@@ -213,3 +256,7 @@ class Output:
         """Replace each of the named tables."""
         writes = (partial(self.table(name).replace, rows) for name, rows in tables.items())
         run_together(self.spark, *writes)
+
+
+def _buckets_for(n_bytes: int) -> int:
+    return min(4 * n_bytes // BUCKET_BYTES, MAX_BUCKETS)
