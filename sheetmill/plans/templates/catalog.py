@@ -166,9 +166,10 @@ def template_revision_diff(
         templates.select("template_id", "series", "published_at", places.alias("places"))
     )
     pairs = version_pairs(revisions, "series", "published_at", "template_id")
+    # Revisions compress so well that Spark would broadcast all their fields to the roles.
     compared = (
         spread(revisions, "template_id")
-        .join(comparison_roles(pairs, "template_id"), "template_id")
+        .join(comparison_roles(pairs, "template_id").hint("shuffle_hash"), "template_id")
         .selectExpr("inline(roles)", "places")
         .selectExpr("later_id AS template_id", "previous_id", "is_later", "inline(places)")
     )
