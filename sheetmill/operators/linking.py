@@ -44,7 +44,10 @@ def _links(nodes: DataFrame, keys: list[str]) -> DataFrame:
         for part in (F.lit(choice), *chosen)
     ]
     stacked = F.stack(F.lit(len(choices) // len(group)), *choices).alias(*group)
-    memberships = nodes.select("node", stacked).dropna()
-    hubs = memberships.groupBy(*group).agg(F.min("node").alias("low"), F.count("*").alias("n"))
-    spokes = join_skewed(memberships, hubs.where("n > 1"), group).where("node > low")
+    # The keys meet as 128 bits of their SHA-256. Their lengths tell where each of them ends.
+    spelt = F.concat_ws(":", *map(F.octet_length, group[1:]), *group)
+    digest = F.unhex(F.substring(F.sha2(spelt, 256), 1, 32)).alias("digest")
+    memberships = nodes.select("node", stacked).dropna().select("node", digest)
+    hubs = memberships.groupBy("digest").agg(F.min("node").alias("low"), F.count("*").alias("n"))
+    spokes = join_skewed(memberships, hubs.where("n > 1"), ["digest"]).where("node > low")
     return spokes.selectExpr("node AS high", "low")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import join_skewed, materialize
+from sheetmill.execution import compute_once, join_skewed, materialize, screen
 from sheetmill.functions.contacts import postal_key
 from sheetmill.functions.dates import birth_date
 from sheetmill.functions.names import name_key
@@ -93,17 +93,35 @@ def suggest_missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     person's most recently loaded line with that cell filled, which is named so staff can check it.
     """
     rows = Tables(spark, data_dir).roster_rows
-    details = distinct_candidates(
-        rows, loaded_at=F.col("loaded_at"), **{column: cell(column) for column in PERSONAL_COLUMNS}
+    key, detail = list(CANDIDATE_KEY), ["person", "column_name"]
+    cells = {column: cell(column) for column in PERSONAL_COLUMNS}
+    blanks = (F.when(is_blank(value), column) for column, value in cells.items())
+    lines = compute_once(rows, blanks=F.array_compact(F.array(*blanks)))
+    incomplete = distinct_candidates(
+        lines.where("size(blanks) > 0"),
+        blanks=F.col("blanks"),
+        loaded_at=F.col("loaded_at"),
+        **cells,
     )
-    cells = details.join(link_people(rows), list(CANDIDATE_KEY)).unpivot(
-        ["person", "loaded_at", *CANDIDATE_KEY], PERSONAL_COLUMNS, "column_name", "value"
+    # Keys compress so well that Spark would take millions of them for a table to broadcast.
+    members = materialize(link_people(rows)).hint("merge")
+    gaps = materialize(incomplete.select(*key, "blanks").join(members, key))
+    gaps = gaps.select(*key, "person", F.explode("blanks").alias("column_name"))
+
+    # Only the lines of people who lack something move, and then only the cells that they lack.
+    needs = gaps.groupBy("person").agg(F.collect_set("column_name").alias("needed"))
+    line_hash = F.xxhash64(*key).alias("line_hash")
+    sources = materialize(join_skewed(members, needs, ["person"]).select("*", line_hash))
+    offers = screen(rows.select("*", line_hash), sources, "line_hash").withColumns(cells)
+    latest = F.max(F.struct("loaded_at", *key, "value")).alias("latest")
+    known = (
+        offers.join(sources.drop("line_hash").hint("merge"), key)
+        .unpivot(["person", "needed", "loaded_at", *key], PERSONAL_COLUMNS, "column_name", "value")
+        .where(F.expr("array_contains(needed, column_name)") & ~is_blank(F.col("value")))
+        .groupBy(*detail)
+        .agg(latest)
     )
-    blank = is_blank(F.col("value"))
-    detail = ["person", "column_name"]
-    latest = F.max(F.struct("loaded_at", *CANDIDATE_KEY, "value")).alias("latest")
-    known = cells.where(~blank).groupBy(*detail).agg(latest)
-    return join_skewed(cells.where(blank), known, detail).selectExpr(
+    return join_skewed(gaps, known.hint("merge"), detail).selectExpr(
         *CANDIDATE_KEY,
         "column_name",
         "latest.value AS suggestion",
