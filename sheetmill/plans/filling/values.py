@@ -21,6 +21,7 @@ from sheetmill.operators.layouts import unserved_slots
 from sheetmill.operators.placement import SHEET_KEY, narrow_to, place_rows, with_totals
 from sheetmill.operators.reading import ReadingRules
 from sheetmill.operators.requests import ready_requests, skipped, wanted_forms, with_obstacle
+from sheetmill.sinks.compression import choose_compression
 from sheetmill.sinks.tables import Output
 from sheetmill.sources.numbered import with_numbered
 from sheetmill.sources.tables import Tables
@@ -73,6 +74,7 @@ def sheet_field_maps(
     data_dir: str,
     output_dir: str | None = None,
     numbered_dir: str | None = None,
+    compression: str | None = None,
     **rules,
 ) -> DataFrame:
     """Export one self-contained record per sheet for an outside renderer.
@@ -80,11 +82,19 @@ def sheet_field_maps(
     Replaces ``sheets``: JSON lines in a folder per form, each with the sheet's file name,
     template, viewer options and whole field map. The file ``sheets/_CURRENT`` names the folder
     that holds the newest finished export. ``numbered_dir`` is as for ``fill_form``.
+
+    ``compression`` is ``none``, or ``gzip`` for files that end in ``.json.gz``. Without it, an
+    export of more than 500,000 roster lines takes gzip.
     """
     tables = with_numbered(Tables(spark, data_dir), numbered_dir)
     placed = ReadingRules(**rules).place_rosters(tables.roster_rows, ready_requests(tables), tables)
     sheets = field_maps(placed, tables)
-    export = Output(spark, output_dir).table("sheets", partition_by=["form"], format="json")
+    export = Output(spark, output_dir).table(
+        "sheets",
+        partition_by=["form"],
+        format="json",
+        compression=choose_compression(tables.roster_rows, compression),
+    )
     export.replace(
         sheets.select(
             *SHEET_KEY,

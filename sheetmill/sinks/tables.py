@@ -71,6 +71,7 @@ class Table:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    compression: str | None = None
 
     def exists(self) -> bool:
         return storage.exists(self.spark, f"{self.path}/{_POINTER_FILE}")
@@ -189,7 +190,7 @@ class Table:
         storage.write_text(self.spark, f"{self.path}/{_POINTER_FILE}", write.name)
 
     def _save(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-        options = {"compression": _COMPRESSION[self.format]}
+        options = {"compression": self.compression or _COMPRESSION[self.format]}
         if partition_by:
             options |= _SMALL_ROW_GROUPS
         with unsorted_writes(rows.sparkSession) if partition_by else nullcontext():
