@@ -7,7 +7,14 @@ template never stops one.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import compute_once, join_skewed, materialize, not_in, spread
+from sheetmill.execution import (
+    compute_once,
+    join_skewed,
+    materialize,
+    not_in,
+    small_batches,
+    spread,
+)
 from sheetmill.functions.trees import node_paths, subtree_counts
 from sheetmill.operators.documents import fetch_documents, fill_blanks, template_columns
 from sheetmill.operators.versions import comparison_roles, version_pairs
@@ -146,7 +153,8 @@ def proof_sheets(
         *(column.alias(name) for name, column in template_columns().items()),
     )
     outcomes = ["template_id", "series", "reason", "path", "n_filled", "error"]
-    output.publish(manifest=fill_blanks(proofs, folder).select(outcomes))
+    with small_batches(spark):
+        output.publish(manifest=fill_blanks(proofs, folder).select(outcomes))
     manifest = output.read("manifest")
     output.publish(corrupt_templates=_corrupt(manifest))
     written = spread(manifest.where("n_filled IS NOT NULL"), "template_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.execution import broadcast_if_small, distribute, materialize, spread
+from sheetmill.execution import broadcast_if_small, distribute, materialize, small_batches, spread
 from sheetmill.operators.candidates import DEFAULT_PROVINCE
 from sheetmill.operators.documents import (
     document_path,
@@ -65,10 +65,11 @@ def print_tracers(templates: DataFrame, settings: FormSettings, output: Output)
     sheets = paired.drop("template_id", "names").join(maps, "form_id")
     located = sheets.withColumn("path", document_path("template_file", "form_id"))
     key = ["template_file", "form_id", "sheet_no"]
-    output.publish(
-        manifest=fill_blanks(located, folder).select(*key, "path", "n_filled", "error"),
-        unprinted=_unprinted(blanks, pairs),
-    )
+    with small_batches(output.spark):
+        output.publish(
+            manifest=fill_blanks(located, folder).select(*key, "path", "n_filled", "error"),
+            unprinted=_unprinted(blanks, pairs),
+        )
     written = spread(output.read("manifest").where("error IS NULL"), "path")
     documents = decode_templates(fetch_documents(written, folder))
     shown = documents.select(*key, F.inline(boxes()))
