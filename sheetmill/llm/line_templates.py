@@ -7,21 +7,35 @@ from the start. In each leaf, a line keeps the tokens that most documents have i
 and the others become variable too. What remains is its template.
 
 Those places are counted rather than merged line by line. So the templates do not depend on the
-order of the lines, and a leaf of any size is spread over the cluster.
+order of the lines. The lines of a small leaf meet in one task and are counted there. A large leaf
+is cut into tokens, which are spread over the cluster.
 
 Lines end at a line feed, and tokens at ASCII white space. Blank lines always stay. Rows with the
 same text count as one document, whatever their ids, so exact copies take nothing from each other.
 """
 
 import operator
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.execution import compute_once, join_skewed, materialize, screen, spread
+from sheetmill.execution import (
+    compute_once,
+    join_skewed,
+    materialize,
+    screen,
+    small_batches,
+    spread,
+)
 
 VARIABLE = "<*>"
+# The distinct lines of a small leaf have at most this many tokens together.
+SMALL_LEAF_TOKENS = 100_000
 _VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*+"
 # A token is as constant as another if it has this share of the other's documents.
 _AS_CONSTANT = 0.9
@@ -111,7 +125,8 @@ def recurring_lines(
     shapes = suspects.select("shape_id", "leaf", "n_tokens", "shape").dropDuplicates(["shape_id"])
     weighed = materialize(shapes.join(suspects.groupBy("shape_id").agg(n_docs), "shape_id"))
     is_distinctive = _is_distinctive(distinctive_tokens, constant_percent).alias("is_distinctive")
-    templates = materialize(_generalize(weighed, constant_percent).select("*", is_distinctive))
+    with small_batches(docs.sparkSession):
+        templates = materialize(_generalize(weighed, constant_percent).select("*", is_distinctive))
     uses = suspects.select("doc", "line_no", "shape_id").join(templates, "shape_id")
     tallied = uses.groupBy("template_id").agg(
         n_docs, F.bool_or("is_distinctive").alias("from_two"), F.min("doc.doc_id").alias("first_id")
@@ -141,6 +156,63 @@ def _parse(docs: DataFrame, n_leading: int) -> DataFrame:
 
 def _generalize(shapes: DataFrame, constant_percent: int) -> DataFrame:
     """The ``template`` of each distinct line, from how many documents share each of its tokens."""
+    sizes = shapes.groupBy("leaf").agg(F.sum("n_tokens").alias("n"))
+    large = materialize(sizes.where(F.col("n") > SMALL_LEAF_TOKENS))
+    n_constant = F.ceil(F.col("n_tokens").cast("bigint") * constant_percent / 100).cast("int")
+    by_leaf = _supports_by_leaf(screen(shapes, large, "leaf", passing=False), n_constant)
+    by_token = _supports_by_token(screen(shapes, large, "leaf"), n_constant)
+    supported = by_leaf.union(by_token.select(by_leaf.columns))
+
+    weakest = F.element_at(F.sort_array("supports", asc=False), n_constant)
+    kept = f"""zip_with(supports, split(shape, ' '),
+        (n, token) -> if(n >= needed, token, '{VARIABLE}'))"""
+    return (
+        compute_once(supported, needed=weakest * _AS_CONSTANT)
+        .selectExpr("shape_id", "n_tokens", f"coalesce(array_join({kept}, ' '), shape) AS template")
+        .withColumn("template_id", _id_of("template"))
+    )
+
+
+def _supports_by_leaf(shapes: DataFrame, n_constant: Column) -> DataFrame:
+    """Each line's ``supports``: for each token, the documents of its leaf with it in that place.
+
+    They are null for a line that shares fewer tokens than must stay constant.
+    """
+    line = F.struct("shape_id", "n_tokens", "shape", "n_docs", n_constant.alias("n_constant"))
+    leaves = shapes.repartition("leaf").groupBy("leaf").agg(F.collect_list(line).alias("lines"))
+    schema = "shape_id binary, n_tokens int, shape string, supports array<bigint>"
+    return leaves.select("lines").mapInArrow(_count_supports, schema)
+
+
+def _count_supports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines, n_lines = batch["lines"].flatten(), batch["lines"].value_lengths().to_numpy()
+        tokens = pc.split_pattern(lines.field("shape"), " ")
+        sizes, starts = tokens.value_lengths().to_numpy(), tokens.offsets.to_numpy()[:-1]
+        # A place in a leaf is numbered like the token that its first line has there.
+        shifts = starts - np.repeat(starts[np.cumsum(n_lines) - n_lines], n_lines)
+        places = np.arange(sizes.sum(), dtype=np.int64) - np.repeat(shifts, sizes)
+        fields = _numbered(pa.array(places << 32 | _numbered(tokens.flatten())))
+        own = np.repeat(lines.field("n_docs").to_numpy(), sizes)
+        supports = np.bincount(fields, own).astype(np.int64)[fields]
+
+        n_shared = np.add.reduceat(supports > own, starts, dtype=np.int64)
+        is_alike = n_shared >= lines.field("n_constant").to_numpy()
+        lists = pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(sizes * is_alike)), pa.int32()),
+            supports[np.repeat(is_alike, sizes)],
+            mask=pa.array(~is_alike),
+        )
+        kept = {name: lines.field(name) for name in ("shape_id", "n_tokens", "shape")}
+        yield pa.record_batch(kept | {"supports": lists})
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy()
+
+
+def _supports_by_token(shapes: DataFrame, n_constant: Column) -> DataFrame:
+    """Like ``_supports_by_leaf``, for leaves of any size."""
     mixed = materialize(shapes.groupBy("leaf").count().where("count > 1"))
     fields = screen(shapes, mixed, "leaf").selectExpr(
         "shape_id", "leaf", "n_docs", "posexplode(split(shape, ' ')) AS (place, token)"
@@ -155,21 +227,11 @@ def _generalize(shapes: DataFrame, constant_percent: int) -> DataFrame:
         .agg(F.collect_list(F.struct("place", "support")).alias("shared"))
     )
     # A line that shares fewer tokens than must stay constant is its own template.
-    n_constant = F.ceil(F.col("n_tokens").cast("bigint") * constant_percent / 100).cast("int")
     own = """transform(array_except(sequence(0, n_tokens - 1), shared.place),
         place -> named_struct('place', place, 'support', n_docs))"""
     in_order = F.expr(f"sort_array(shared || {own}).support")
     supports = F.when(F.size("shared") >= n_constant, in_order)
-    supported = compute_once(shapes.join(gathered, "shape_id", "left"), supports=supports)
-
-    weakest = F.element_at(F.sort_array("supports", asc=False), n_constant)
-    kept = f"""zip_with(supports, split(shape, ' '),
-        (n, token) -> if(n >= needed, token, '{VARIABLE}'))"""
-    return (
-        compute_once(supported, needed=weakest * _AS_CONSTANT)
-        .selectExpr("shape_id", "n_tokens", f"coalesce(array_join({kept}, ' '), shape) AS template")
-        .withColumn("template_id", _id_of("template"))
-    )
+    return compute_once(shapes.join(gathered, "shape_id", "left"), supports=supports)
 
 
 def _is_distinctive(min_tokens: int, min_percent: int) -> Column:

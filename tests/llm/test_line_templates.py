@@ -5,6 +5,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
+from sheetmill.llm import line_templates
 from sheetmill.llm.corpus import read_corpus_table
 from sheetmill.llm.line_templates import drop_recurring_lines, recurring_lines
 from tests.llm.support import corpus, in_order, prose
@@ -97,5 +100,19 @@ def test_sample_documents_give_the_templates_of_a_plain_tree(spark, sample_dir):
     assert any("<*>" in template for _, _, template, _ in found)
 
 
+@pytest.mark.parametrize("n_tokens", [0, 60, 10_000])
+def test_small_and_large_leaves_give_the_templates_of_a_plain_tree(spark, monkeypatch, n_tokens):
+    monkeypatch.setattr(line_templates, "SMALL_LEAF_TOKENS", n_tokens)
+    dice = random.Random(14)
+
+    def line() -> str:
+        return " ".join(dice.choices(["a", "b", "é", "7"], [6, 2, 1, 1], k=dice.randint(1, 8)))
+
+    rows = [(no, "\n".join(line() for _ in range(4))) for no in range(80)]
+    found = recurring_lines(corpus(spark, rows), 3, 1, 70)
+    expected = found_plainly(rows, 3, 1, 70)
+    assert rows_of(found, "doc.doc_id", "line_no", "template", "n_docs") == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_recurring_lines(corpus(spark, [])).isEmpty()
