@@ -21,6 +21,7 @@ MAX_OPEN_FILES = 32
 PYTHON_BATCH_BYTES = 4 << 20
 _BITMAP_ROW_WORDS = 8
 _SETTING_USERS: Counter[tuple[SparkSession, str]] = Counter()
+_SETTINGS_BEFORE: dict[tuple[SparkSession, str], str | None] = {}
 _SETTING_LOCK = threading.Lock()
 
 
@@ -190,9 +191,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Have the actions of a block send rows to Python a few megabytes at a time.
 
-    Spark's own batches hold thousands of rows, which is too many where each is a whole file.
+    Spark's own batches hold thousands of rows, which is too many where each is a whole file. So a
+    size that the session sets counts only if it is smaller still.
     """
-    return _by_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", PYTHON_BATCH_BYTES)
+    return _by_default(
+        spark,
+        "spark.sql.execution.arrow.maxBytesPerBatch",
+        PYTHON_BATCH_BYTES,
+        own_will_do=lambda: 0 < spark._jconf.arrowMaxBytesPerBatch() <= PYTHON_BATCH_BYTES,
+    )
 
 
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
@@ -220,11 +227,15 @@ def registered(spark: SparkSession, source: type[DataSource]) -> str:
 
 
 @contextmanager
-def _by_default(spark: SparkSession, name: str, value: int) -> Iterator[None]:
-    """Give a setting a value until the last thread leaves the block, unless the user has set it."""
+def _by_default(
+    spark: SparkSession, name: str, value: int, own_will_do: Callable[[], bool] = lambda: True
+) -> Iterator[None]:
+    """Give a setting a value until the last thread leaves the block, unless the user's will do."""
     setting = spark, name
     with _SETTING_LOCK:
-        if is_ours := setting in _SETTING_USERS or spark.conf.get(name, None) is None:
+        own = spark.conf.get(name, None)
+        if is_ours := setting in _SETTING_USERS or own is None or not own_will_do():
+            _SETTINGS_BEFORE.setdefault(setting, own)
             spark.conf.set(name, value)
             _SETTING_USERS[setting] += 1
     try:
@@ -235,4 +246,7 @@ def _by_default(spark: SparkSession, name: str, value: int) -> Iterator[None]:
                 _SETTING_USERS[setting] -= 1
                 if not _SETTING_USERS[setting]:
                     del _SETTING_USERS[setting]
-                    spark.conf.unset(name)
+                    if (before := _SETTINGS_BEFORE.pop(setting)) is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, before)

@@ -19,6 +19,7 @@ RENDERED = pa.schema(
 _OPTION_COLUMNS = ("is_continuation", "need_appearances", "keep_layers")
 _OPEN_BLANKS = 64
 _DOCUMENTS_PER_SLICE = 64
+_PORTION_BYTES = 1 << 20
 
 
 def render_batches(
@@ -61,13 +62,13 @@ def render_batches(
             templates = zip(*(_to_list(batch[name]) for name in TEMPLATE_COLUMNS))
             batch = batch.drop_columns(TEMPLATE_COLUMNS)
         options = map(Options, *(_to_list(batch[name]) for name in _OPTION_COLUMNS))
-        results = list(map(render, templates, options, field_dicts(batch["fields"])))
-        if folder:
-            for path, result in zip(_to_list(batch["path"]), results):
-                if "content" in result:
-                    folder.write(path, result.pop("content"))
-        added = pa.RecordBatch.from_pylist(results, RENDERED)
-        yield side_by_side(batch, added)
+        for results in _in_portions(map(render, templates, options, field_dicts(batch["fields"]))):
+            sheets, batch = batch[: len(results)], batch[len(results) :]
+            if folder:
+                for path, result in zip(_to_list(sheets["path"]), results):
+                    if "content" in result:
+                        folder.write(path, result.pop("content"))
+            yield side_by_side(sheets, pa.RecordBatch.from_pylist(results, RENDERED))
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,6 +78,19 @@ def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _DOCUMENTS_PER_SLICE)
 
 
+def _in_portions(results: Iterator[dict]) -> Iterator[list[dict]]:
+    """Pass documents on once they fill a portion, as each is as large as its whole template."""
+    portion, n_bytes = [], 0
+    for result in results:
+        portion.append(result)
+        n_bytes += len(result.get("content", b""))
+        if n_bytes >= _PORTION_BYTES:
+            yield portion
+            portion, n_bytes = [], 0
+    if portion:
+        yield portion
+
+
 def field_dicts(fields: pa.ListArray) -> Iterator[dict[str, str]]:
     entries = zip(*(_to_list(column) for column in fields.flatten().flatten()))
     return (dict(islice(entries, size)) for size in _to_list(fields.value_lengths()))
