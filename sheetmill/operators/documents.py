@@ -9,7 +9,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from sheetmill import storage
-from sheetmill.execution import broadcast_if_small, collect_if_small, join_bulky
+from sheetmill.execution import (
+    broadcast_if_small,
+    collect_if_small,
+    join_bulky,
+    materialize,
+    spread,
+)
 from sheetmill.functions.paths import path_segment, relative_path
 from sheetmill.operators.placement import SHEET_KEY
 from sheetmill.rendering.batches import RENDERED, TEMPLATE_COLUMNS, render_batches
@@ -97,6 +103,18 @@ def fetch_documents(manifest: DataFrame, folder: str, unpack: bool = False) -> D
     return fetch_files(located, "path", unpack=unpack).drop("folder")
 
 
+def fetch_filled(manifest: DataFrame, folder: str) -> DataFrame:
+    """Like ``fetch_documents``, on every core, for rows that list their ``field_names``.
+
+    The names are most of a row, and the caller's action sends Python thousands of rows at once. A
+    layout gives only a few different lists, so they stay behind and are joined again by digest.
+    """
+    keyed = manifest.withColumn("names_digest", F.sha2(F.to_json(F.struct("field_names")), 256))
+    lists = materialize(keyed.select("names_digest", "field_names").distinct())
+    fetched = fetch_documents(spread(keyed.drop("field_names"), "path"), folder)
+    return join_bulky(fetched, lists, "names_digest", ["path"]).drop("names_digest")
+
+
 def stored_nodes() -> Column:
     """The ``page`` and ``value`` of every node in a JSON document's ``content``, by node number."""
     schema = "nodes array<struct<page: int, value: string>>"

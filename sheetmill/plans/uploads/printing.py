@@ -8,7 +8,7 @@ from sheetmill.functions.paths import relative_path
 from sheetmill.operators.documents import (
     MANIFEST_COLUMNS,
     document_path,
-    fetch_documents,
+    fetch_filled,
     render_sheets,
     stored_nodes,
 )
@@ -226,7 +226,7 @@ def _filled_boxes(manifest: DataFrame, folder: str, templates: DataFrame) -> Dat
     written = manifest.where("status = 'written'").select(
         "form_id", "file_path", "sheet_no", "file_name", "path", "field_names"
     )
-    documents = fetch_documents(spread(written, "path"), folder).withColumn("nodes", stored_nodes())
+    documents = fetch_filled(written, folder).withColumn("nodes", stored_nodes())
     return (
         documents.withColumn("field_name", F.explode("field_names"))
         .join(broadcast_if_small(form_boxes(templates)), ["form_id", "field_name"])

@@ -18,6 +18,7 @@ from tests.support import (
     shown,
     stems,
     template,
+    upload,
 )
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -71,3 +72,29 @@ def test_a_course_holds_few_large_documents_at_once(
     paths = rows_of(read_table(spark, out / "manifest"), "sheet_no", "path")
     assert {no: shown(out / "documents" / path)["Name 1"] for no, path in paths} == names
     assert max(map(int, (tmp_path / "sizes.log").read_text().split())) < 2 << 20
+
+
+def sent_to_python(frame, capsys) -> str:
+    frame.explain()
+    (step,) = (line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line)
+    return step
+
+
+@pytest.mark.parametrize("limit", [execution.BROADCAST_LIMIT_BYTES, -1])
+def test_fetched_documents_keep_their_own_field_names(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", limit)
+    lists = [["a", "b"], ["a", "b"], ["b", "a"], ["a,b"], [None], [""], [], None]
+    rows = [(str(no), names) for no, names in enumerate(lists)] * 2
+    for path, _ in rows:
+        (tmp_path / path).write_text(path)
+    manifest = spark.createDataFrame(rows, "path string, field_names array<string>")
+    fetched = documents.fetch_filled(manifest, str(tmp_path))
+    assert rows_of(fetched.selectExpr("string(content)", "field_names")) == sorted(rows, key=repr)
+
+
+def test_printed_uploads_are_read_back_without_names_in_python(spark, data_dir, capsys):
+    data = add_rows(data_dir, **card_settings(), roster_files=[upload(1, "a.csv", "abc")])
+    boxes = JOBS["csv_rosters_to_documents"](spark, data)
+    names = rows_of(boxes.where("field_name != 'Host'"), "sheet_no", "field_name", "value")
+    assert names == [(1, "Name 1", "a"), (1, "Name 2", "b"), (2, "Name 1", "c")]
+    assert "field_names" not in sent_to_python(boxes, capsys)
