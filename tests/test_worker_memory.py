@@ -25,6 +25,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 LARGE_BLANK = template(1, [box("Name 1"), box("Terms", value="x" * 400_000)])
 COURSES = {
     "fill_bronze_medallion": "bronze_medallion",
+    "fill_emergency_first_aid": "efa",
 }
 
 
