@@ -26,6 +26,7 @@ LARGE_BLANK = template(1, [box("Name 1"), box("Terms", value="x" * 400_000)])
 COURSES = {
     "fill_bronze_medallion": "bronze_medallion",
     "fill_emergency_first_aid": "efa",
+    "fill_bronze_cross_draft": "bronze_cross_draft",
 }
 
 
