@@ -27,6 +27,7 @@ COURSES = {
     "fill_bronze_medallion": "bronze_medallion",
     "fill_emergency_first_aid": "efa",
     "fill_bronze_cross_draft": "bronze_cross_draft",
+    "fill_bronze_cross": "bronze_cross",
 }
 
 
