@@ -28,6 +28,7 @@ COURSES = {
     "fill_emergency_first_aid": "efa",
     "fill_bronze_cross_draft": "bronze_cross_draft",
     "fill_bronze_cross": "bronze_cross",
+    "fill_lifeguard": "national_lifeguard",
 }
 
 
