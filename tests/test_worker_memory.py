@@ -29,6 +29,7 @@ COURSES = {
     "fill_bronze_cross_draft": "bronze_cross_draft",
     "fill_bronze_cross": "bronze_cross",
     "fill_lifeguard": "national_lifeguard",
+    "fill_bronze_star": "bronze_star",
 }
 
 
