@@ -4,7 +4,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -19,6 +19,8 @@ MAX_SALTS = 256
 MAX_BITMAP_BITS = 1 << 28
 MAX_OPEN_FILES = 32
 PYTHON_BATCH_BYTES = 4 << 20
+SORT_SPLIT_BYTES = 16 << 20
+MAX_SORT_TASKS = 50_000
 _BITMAP_ROW_WORDS = 8
 _SETTING_USERS: Counter[tuple[SparkSession, str]] = Counter()
 _SETTINGS_BEFORE: dict[tuple[SparkSession, str], str | None] = {}
@@ -210,6 +212,26 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return _by_default(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
 
 
+@contextmanager
+def small_sorts(rows: DataFrame) -> Iterator[None]:
+    """Give each task of a block no more of ``rows`` than it can sort without spilling.
+
+    Stored rows take many times the room once they are unpacked. So they are read in small splits,
+    and shuffled into as many partitions, which Spark merges again where they turn out tiny.
+    """
+    spark = rows.sparkSession
+    n_tasks = min(source_bytes(rows) // SORT_SPLIT_BYTES, MAX_SORT_TASKS)
+    splits = _by_default(
+        spark,
+        "spark.sql.files.maxPartitionBytes",
+        SORT_SPLIT_BYTES,
+        own_will_do=lambda: spark._jconf.filesMaxPartitionBytes() <= SORT_SPLIT_BYTES,
+    )
+    tasks = _by_default(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", n_tasks)
+    with splits, tasks if n_tasks > spark._jconf.numShufflePartitions() else nullcontext():
+        yield
+
+
 def single_row(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
     columns = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
     return spark.range(1, numPartitions=1).select(*columns)

@@ -11,6 +11,7 @@ from sheetmill.execution import (
     join_skewed,
     materialize,
     run_together,
+    small_sorts,
     source_bytes,
     without_keys,
 )
@@ -57,15 +58,16 @@ def fill_requested_forms(
         .selectExpr("roster_id", "'unlisted_roster' AS reason")
     )
     unserved = skipped(with_obstacle(wanted_forms(tables.rosters), tables), "roster_id")
-    run_together(
-        spark,
-        partial(stored.replace, values.select(*SHEET_KEY, "field_name", "value")),
-        partial(
-            output.publish,
-            quarantine=unserved.unionByName(unlisted, allowMissingColumns=True),
-            overfull_forms=unserved_slots(tables).where("n_unserved_slots > 0"),
-        ),
-    )
+    with small_sorts(tables.roster_rows):
+        run_together(
+            spark,
+            partial(stored.replace, values.select(*SHEET_KEY, "field_name", "value")),
+            partial(
+                output.publish,
+                quarantine=unserved.unionByName(unlisted, allowMissingColumns=True),
+                overfull_forms=unserved_slots(tables).where("n_unserved_slots > 0"),
+            ),
+        )
     return stored.read()
 
 
