@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetmill import storage
-from sheetmill.execution import materialize, run_together, single_row, spread
-from sheetmill.operators.documents import document_path, fetch_documents, render_sheets
+from sheetmill.execution import materialize, run_together, single_row
+from sheetmill.operators.documents import document_path, fetch_filled, render_sheets
 from sheetmill.operators.fields import field_maps
 from sheetmill.operators.reading import ReadingRules
 from sheetmill.operators.requests import with_form, with_obstacle
@@ -191,8 +191,8 @@ def reconcile_drop_folder(spark: SparkSession, data_dir: str, *, drop_dir: str)
 
 def with_shown_fields(outcomes: DataFrame, output_dir: str) -> DataFrame:
     """Add ``fields``: the names and values that each outcome's filled boxes hold in its file."""
-    printed = spread(outcomes.where("status = 'printed'"), "path")
-    documents = decode_templates(fetch_documents(printed, f"{output_dir}/documents"))
+    printed = outcomes.where("status = 'printed'")
+    documents = decode_templates(fetch_filled(printed, f"{output_dir}/documents"))
     filled = F.filter(boxes(), lambda box: F.array_contains("field_names", box["field_name"]))
     shown = F.transform(
         filled, lambda box: F.struct(*(box[name].alias(name) for name in ("field_name", "value")))

@@ -5,6 +5,7 @@ import pytest
 from sheetmill import execution
 from sheetmill.jobs import JOBS
 from sheetmill.operators import documents
+from sheetmill.plans.uploads.drop_folder import with_shown_fields
 from sheetmill.rendering.batches import render_batches
 from sheetmill.sinks.tables import read_table
 from tests.support import (
@@ -97,6 +98,19 @@ def test_fetched_documents_keep_their_own_field_names(spark, tmp_path, monkeypat
     assert rows_of(fetched.selectExpr("string(content)", "field_names")) == sorted(rows, key=repr)
 
 
+def test_retried_files_are_read_back_without_names_in_python(spark, data_dir, out, capsys):
+    data, folder = add_rows(data_dir, **card_settings()), data_dir / "dropped"
+    folder.mkdir()
+    (folder / "a.csv").write_text("AttendeeName\nAda")
+    request = {"form_id": "card", "host_id": 2, "without_stream": True}
+    JOBS["print_drop_folder"](spark, data, out, drop_dir=folder, **request)
+    add_rows(data_dir, host_settings=[{"host_id": 2, "host_key": "name", "host_value": "Pool"}])
+    outcomes = JOBS["retry_quarantined_files"](spark, data, out, drop_dir=folder)
+    read_back = with_shown_fields(outcomes, str(out))
+    assert rows_of(read_back, "fields") == [([("Host", "Pool"), ("Name 1", "Ada")],)]
+    assert "field_names" not in sent_to_python(read_back, capsys)
+
+
 def test_printed_uploads_are_read_back_without_names_in_python(spark, data_dir, capsys):
     data = add_rows(data_dir, **card_settings(), roster_files=[upload(1, "a.csv", "abc")])
     boxes = JOBS["csv_rosters_to_documents"](spark, data)
