@@ -31,6 +31,7 @@ COURSES = {
     "fill_bronze_cross": "bronze_cross",
     "fill_lifeguard": "national_lifeguard",
     "fill_bronze_star": "bronze_star",
+    "fill_airway": "airway",
 }
 
 
