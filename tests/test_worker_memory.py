@@ -32,6 +32,7 @@ COURSES = {
     "fill_lifeguard": "national_lifeguard",
     "fill_bronze_star": "bronze_star",
     "fill_airway": "airway",
+    "fill_leadership": "leadership",
 }
 
 
